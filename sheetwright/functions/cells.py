@@ -1,6 +1,6 @@
 """One view of a column's values, whether it holds mixed worksheet cells or an ordinary Spark type."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +10,18 @@ from pyspark.sql import types as T
 from sheetwright.functions.dates import millisecond_text, parsed_date_text, timestamp_text
 from sheetwright.functions.fragments import Fragment, case, identifier, string
 from sheetwright.functions.numbers import decimal_text, double_text, integer_text
-from sheetwright.functions.text import trim
+from sheetwright.functions.text import WHITESPACE_PATTERN, is_white, trim
 from sheetwright.functions.tsql import datetime_literal, plain_literal, string_literal
 from sheetwright.schema import CELL
 
+View = Callable[["Cell"], Fragment]
+
 _Renderer = Callable[[Fragment], Fragment]
 _NO_TEXT: Fragment = "CAST(NULL AS STRING)"
 
+# Most text has nothing to trim, no quote and no date separator. One test of that is cheaper than the three steps.
+_PLAIN_TEXT = string(rf"\A\w[^'/-]*+(?<!{WHITESPACE_PATTERN})\z")
+
 
 class ColumnError(ValueError):
     """A column that a job needs is absent, ambiguous or of a type that has no literal."""
@@ -24,11 +29,13 @@ class ColumnError(ValueError):
 
 @dataclass(frozen=True)
 class Cell:
-    """Where to find a column's text, number, timestamp and boolean; a kind it cannot hold is None.
+    """Where to find the text, number, timestamp and boolean of ``value``; a kind it cannot hold is None.
 
-    A value is *missing* if it is null, unset or NaN, and *blank* if it is missing or only white space.
+    A value is *missing* if it is null, unset or NaN, and *blank* if it is missing or only white space. Each method
+    is a *view* of the value, to be applied to columns by ``view_column`` or ``map_cells``.
     """
 
+    value: Fragment
     text: Fragment | None = None
     number: Fragment | None = None
     timestamp: Fragment | None = None
@@ -36,71 +43,90 @@ class Cell:
     number_text: _Renderer = double_text
 
     @classmethod
-    def of(cls, rows: DataFrame, name: str) -> "Cell":
-        """The cells of the column with exactly this name."""
+    def of(cls, rows: DataFrame, name: str, value: Fragment | None = None) -> "Cell":
+        """The cells of the column with exactly this name, or of another ``value`` of that column's type."""
         if name not in rows.columns:
             raise ColumnError(f"Missing column: {name}")
-        value, data_type = identifier(name), rows.schema[name].dataType
+        value, data_type = value or identifier(name), rows.schema[name].dataType
         match data_type:
             case T.StructType() if data_type.simpleString() == CELL.simpleString():
-                return cls(f"{value}.s", f"{value}.n", f"{value}.ts", f"{value}.b")
+                return cls(value, f"{value}.s", f"{value}.n", f"{value}.ts", f"{value}.b")
             case T.StringType() | T.CharType() | T.VarcharType():
-                return cls(text=value)
+                return cls(value, text=value)
             case T.NullType() | T.TimeType():
-                return cls(text=f"string({value})")
+                return cls(value, text=f"string({value})")
             case T.DoubleType():
-                return cls(number=value)
+                return cls(value, number=value)
             case T.FloatType():
-                return cls(number=f"if({value} = rint({value}), double({value}), double(string({value})))")
+                return cls(value, number=f"if({value} = rint({value}), double({value}), double(string({value})))")
             case T.IntegralType():
-                return cls(number=value, number_text=integer_text)
+                return cls(value, number=value, number_text=integer_text)
             case T.DecimalType():
-                return cls(number=value, number_text=decimal_text)
+                return cls(value, number=value, number_text=decimal_text)
             case T.TimestampNTZType() | T.TimestampType() | T.DateType():
-                return cls(timestamp=f"CAST({value} AS TIMESTAMP_NTZ)")
+                return cls(value, timestamp=f"CAST({value} AS TIMESTAMP_NTZ)")
             case T.BooleanType():
-                return cls(boolean=value)
+                return cls(value, boolean=value)
         raise ColumnError(f"Column {name} is of type {data_type.simpleString()}, which has no SQL literal")
 
-    def is_missing(self) -> Column:
+    @property
+    def is_mixed(self) -> bool:
+        return self.text is not None and self.number is not None
+
+    def is_missing(self) -> Fragment:
         return self._by_kind(text="false", number="false", timestamp="false", boolean="false", missing="true")
 
-    def is_blank(self) -> Column:
-        return self._by_kind(text=_is_white, number="false", timestamp="false", boolean="false", missing="true")
+    def is_blank(self) -> Fragment:
+        return self._by_kind(text=is_white, number="false", timestamp="false", boolean="false", missing="true")
+
+    def unless_blank(self, na_tokens: Collection[str] = ()) -> Fragment:
+        """The value itself, in its own type; null if it is blank or is text equal to one of ``na_tokens``."""
+        is_token = f"{self.text} IN ({', '.join(map(string, na_tokens))})" if na_tokens and self.text else "false"
+        return f"if({self.is_blank()} OR {is_token}, NULL, {self.value})"
 
-    def kind(self) -> Column:
+    def parts(self) -> list[Fragment]:
+        """The kinds that the value can hold, with NaN as null. Two values are equal exactly if all their parts are."""
+        number = self.number and f"if(isnan({self.number}), NULL, {self.number})"
+        return [part for part in (self.text, number, self.timestamp, self.boolean) if part]
+
+    def kind(self) -> Fragment:
         """missing, blank_text, date_text, text, whole_number, other_number, timestamp or boolean."""
+
+        def text_kind(s: Fragment) -> Fragment:
+            is_date = f"{parsed_date_text(s)} IS NOT NULL"
+            return case([(is_white(s), "'blank_text'"), (is_date, "'date_text'")], otherwise="'text'")
+
         return self._by_kind(
-            text=lambda s: case(
-                [(_is_white(s), "'blank_text'"), (f"{parsed_date_text(s)} IS NOT NULL", "'date_text'")], "'text'"
-            ),
+            text=text_kind,
             number=lambda n: f"if({n} % 1 = 0, 'whole_number', 'other_number')",
             timestamp="'timestamp'",
             boolean="'boolean'",
             missing="'missing'",
         )
 
-    def clean_text(self) -> Column:
+    def clean_text(self) -> Fragment:
         """What the value stands for: trimmed, any date in one format, and the empty string for a blank."""
-        return self._by_kind(text=lambda s: f"coalesce({parsed_date_text(s)}, {trim(s)})", missing="''")
+        return self._by_kind(
+            text=lambda s: f"if({s} RLIKE {_PLAIN_TEXT}, {s}, coalesce({parsed_date_text(s)}, {trim(s)}))", missing="''"
+        )
 
-    def trimmed_text(self) -> Column:
+    def trimmed_text(self) -> Fragment:
         """The value as trimmed text, never read as a date; null for a blank."""
-        return self._by_kind(text=lambda s: f"nullif({trim(s)}, '')")
+        return self._by_kind(text=lambda s: f"if({is_white(s)}, NULL, {trim(s)})")
 
-    def raw_text(self) -> Column:
+    def raw_text(self) -> Fragment:
         """The value as text, exactly as typed; null if it is missing."""
         return self._by_kind(text=lambda s: s)
 
-    def stored_text(self) -> Column:
-        """The value as a database compares it: text as it is, and the empty string for a missing value."""
+    def stored_text(self) -> Fragment:
+        """The value as stored rules are compared: text as it is, and the empty string for a missing value."""
         return self._by_kind(text=lambda s: s, missing="''")
 
-    def date_text(self) -> Column:
+    def date_text(self) -> Fragment:
         """``YYYY-MM-DD HH:MM:SS`` for a timestamp or for text in an accepted date format; otherwise null."""
         return self._by_kind(text=parsed_date_text, number=_NO_TEXT, boolean=_NO_TEXT)
 
-    def literal(self, *, blank_as_null: bool = False, read_dates: bool = True) -> Column:
+    def literal(self, blank_as_null: bool = False, read_dates: bool = True) -> Fragment:
         """The T-SQL literal that the value's own kind calls for. Never null.
 
         A blank gives ``N''``, or ``NULL`` with ``blank_as_null``. Without ``read_dates``, text stays text.
@@ -111,15 +137,19 @@ class Cell:
             literal = string_literal(trim(s))
             if read_dates:
                 literal = f"coalesce({datetime_literal(parsed_date_text(s))}, {literal})"
-            return f"if({_is_white(s)}, {blank}, {literal})" if blank_as_null else literal
+            return case([(f"{s} RLIKE {_PLAIN_TEXT}", plain_literal(s)), (is_white(s), blank)], otherwise=literal)
 
         return self._literal_by_kind(text_literal, timestamp_text, blank)
 
-    def exact_literal(self) -> Column:
+    def text_literal(self) -> Fragment:
+        """The value's trimmed text in ``N'...'``, even if it is a date. Never null."""
+        return string_literal(self._by_kind(text=trim, missing="''"))
+
+    def exact_literal(self) -> Fragment:
         """The T-SQL literal that restores the value: text untouched, milliseconds kept, ``NULL`` if missing."""
         return self._literal_by_kind(string_literal, millisecond_text, string("NULL"))
 
-    def _literal_by_kind(self, text: _Renderer, time_text: _Renderer, missing: Fragment) -> Column:
+    def _literal_by_kind(self, text: _Renderer, time_text: _Renderer, missing: Fragment) -> Fragment:
         return self._by_kind(
             text=text,
             number=lambda n: plain_literal(self.number_text(n)),
@@ -128,7 +158,7 @@ class Cell:
             missing=missing,
         )
 
-    def _by_kind(self, missing: Fragment = _NO_TEXT, **results: _Renderer | Fragment) -> Column:
+    def _by_kind(self, missing: Fragment = _NO_TEXT, **results: _Renderer | Fragment) -> Fragment:
         """Choose a result by the kind of value. A kind without a result of its own gives its clean text."""
         results = {"number": self.number_text, "timestamp": timestamp_text, "boolean": _boolean_text, **results}
         values = {"text": self.text, "number": self.number, "timestamp": self.timestamp, "boolean": self.boolean}
@@ -137,16 +167,30 @@ class Cell:
             if value is not None:
                 is_set = f"{value} IS NOT NULL" + (f" AND NOT isnan({value})" if kind == "number" else "")
                 branches.append((is_set, results[kind](value) if callable(results[kind]) else results[kind]))
-        return F.expr(case(branches, missing))
+        return case(branches, missing)
+
 
+def view_column(rows: DataFrame, name: str, view: View) -> Column:
+    """A view of one column, such as ``Cell.clean_text``."""
+    return F.expr(view(Cell.of(rows, name)))
 
-def map_cells(rows: DataFrame, columns: Iterable[str], view: Callable[[Cell], Column]) -> DataFrame:
-    """Replace each of the columns by a view of its cells, such as ``Cell.clean_text``."""
-    return rows.withColumns({name: view(Cell.of(rows, name)) for name in columns})
+
+def view_array(rows: DataFrame, names: Sequence[str], view: View) -> Column:
+    """The same view of several columns of one type, as an array.
+
+    The plan holds the view once rather than once per column. Ten copies make a method too large for the JVM to
+    compile, and take longer to optimize than a small table takes to render.
+    """
+    return F.expr(f"transform(array({', '.join(map(identifier, names))}), cell -> {view(Cell.of(rows, names[0], 'cell'))})")
 
 
-def _is_white(text: Fragment) -> Fragment:
-    return f"{trim(text)} = ''"
+def map_cells(rows: DataFrame, columns: Iterable[str], view: View) -> DataFrame:
+    """Replace each of the columns by a view of it."""
+    cells = {name: Cell.of(rows, name) for name in columns}
+    mixed = [name for name, cell in cells.items() if cell.is_mixed]
+    views = {name: f"_views[{mixed.index(name)}]" if cell.is_mixed else view(cell) for name, cell in cells.items()}
+    viewed = rows.withColumn("_views", view_array(rows, mixed, view)) if mixed else rows
+    return viewed.selectExpr(*(f"{views[name]} AS {identifier(name)}" if name in views else identifier(name) for name in rows.columns))
 
 
 def _boolean_text(boolean: Fragment) -> Fragment:

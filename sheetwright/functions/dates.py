@@ -13,6 +13,7 @@ _DAY = r"(?: (?!\d\d))?(\d\d?)"
 _DASHED = rf"{_YEAR}-{_MONTH}-{_DAY}(?:{WHITESPACE_PATTERN}+(\d\d?:\d\d?:\d\d?))?"
 _SLASHED = rf"{_MONTH}/{_DAY}/{_YEAR}(?:{WHITESPACE_PATTERN}+(\d\d?:\d\d?))?"
 _DATE_PATTERN = string(rf"\A(?:{_DASHED}|{_SLASHED})\z")
+_CLEAN_DATE_PATTERN = string(rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z")
 
 # Rewrites either form as Y-M-D and a time; the groups of the other form are empty.
 _YEAR_FIRST = string("$1$7-$2$5-$3$6 $4$8")
@@ -29,6 +30,12 @@ def millisecond_text(timestamp: Fragment) -> Fragment:
     return f"concat({timestamp_text(timestamp)}, replace({milliseconds}, '.000', ''))"
 
 
+def is_date_text(clean_text: Fragment) -> Fragment:
+    """Whether a cell's clean text is that of a date."""
+    has_form = f"{clean_text} RLIKE {_CLEAN_DATE_PATTERN}"
+    return f"({clean_text} = '{OPEN_END}' OR ({has_form} AND try_cast({clean_text} AS TIMESTAMP_NTZ) IS NOT NULL))"
+
+
 def parsed_date_text(text: Fragment) -> Fragment:
     """The date that a text spells in an accepted format, as ``YYYY-MM-DD HH:MM:SS``; otherwise null.
 

@@ -6,9 +6,6 @@ into the JVM, which adds seconds to planning a ten-column row; parsed from text,
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 Fragment = str
 
 
@@ -16,11 +13,6 @@ def identifier(name: str) -> Fragment:
     return "`" + name.replace("`", "``") + "`"
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots."""
-    return F.col(identifier(name))
-
-
 def string(value: str) -> Fragment:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -13,9 +13,9 @@ def double_text(x: Fragment) -> Fragment:
         [
             (f"abs({x}) < {2**63}D AND {x} = rint({x})", f"string(bigint({x}))"),
             (f"abs({x}) >= 1e-3 AND abs({x}) < 1e7", f"string({x})"),
-            (f"abs({x}) = double('Infinity')", f"if({x} > 0, 'inf', '-inf')"),
-            (f"abs({x}) >= {2**63}D", f"concat(if({x} < 0, '-', ''), {_exact_digits(f'abs({x})')})"),
-            (f"abs({x}) < 1e-4", _shortest_scientific(x)),
+            (f"abs({x}) = double('Infinity')", _signed(x, "'inf'")),
+            (f"abs({x}) >= {2**63}D", _signed(x, _exact_digits(f"abs({x})"))),
+            (f"abs({x}) < 1e-4", _signed(x, _shortest_scientific(f"abs({x})"))),
         ],
         otherwise=f"trim(TRAILING '0' FROM string(CAST({x} AS DECIMAL(38, 21))))",
     )
@@ -30,10 +30,20 @@ def decimal_text(x: Fragment) -> Fragment:
     return f"format_number({x}, '0.{'#' * 38}')"
 
 
+def _signed(x: Fragment, magnitude: Fragment) -> Fragment:
+    return f"concat(if({x} < 0, '-', ''), {magnitude})"
+
+
 def _shortest_scientific(x: Fragment) -> Fragment:
-    """Tries each precision in turn, because the JVM's own choice of digits is not always the shortest."""
-    candidates = f"transform(sequence(0, 16), digits -> format_string(concat('%.', digits, 'e'), {x}))"
-    return f"filter({candidates}, candidate -> double(candidate) = {x})[0]"
+    """Tries each precision in turn, because the JVM's own choice of digits is not always the shortest.
+
+    A power of two lies closer to the double below it than to the one above, so its sixteen digits may read back
+    only if they are rounded up. That is tried before seventeen.
+    """
+    nearest = f"transform(sequence(0, 16), digits -> format_string(concat('%.', digits, 'e'), {x}))"
+    sixteen = f"format_string('%.15e', {x})"
+    rounded_up = f"concat(CAST(left({sixteen}, 17) AS DECIMAL(16, 15)) + 1e-15BD, substr({sixteen}, 18))"
+    return f"filter(array_insert({nearest}, 17, {rounded_up}), candidate -> double(candidate) = {x})[0]"
 
 
 def _exact_digits(x: Fragment) -> Fragment:

@@ -16,6 +16,11 @@ def trim(text: Fragment) -> Fragment:
     return f"btrim({text}, {string(WHITESPACE)})"
 
 
+def is_white(text: Fragment) -> Fragment:
+    """Whether the text trims to nothing. Text that starts with a visible ASCII character need not be trimmed."""
+    return f"(({text} < '!' OR {text} > '~') AND {trim(text)} = '')"
+
+
 def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 

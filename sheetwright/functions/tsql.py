@@ -1,6 +1,6 @@
 """How T-SQL spells names and literals."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions.fragments import Fragment, string, wrap
 
 # Columns to export: their names, or a mapping from each one's name to its name in the target table.
-Columns = Iterable[str] | Mapping[str, str]
+Columns = Sequence[str] | Mapping[str, str]
 
 
 def column_list(columns: Columns) -> str:

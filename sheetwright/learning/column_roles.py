@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell
+from sheetwright.functions.cells import Cell, view_column
 from sheetwright.learning.decision_list import DecisionList
 from sheetwright.operators.headers import header_cells
 from sheetwright.schema import COLUMNS
@@ -52,7 +52,7 @@ def learn_column_roles(grid_cells: DataFrame, held_out: Column, output: str) ->
 
 def _describe_columns(grid_cells: DataFrame) -> DataFrame:
     """Each column's commonest ``shape`` of value, the commonest value of that shape, and how full and varied it is."""
-    data = grid_cells.where("row_no >= 1").withColumn("text", Cell.of(grid_cells, "cell").clean_text())
+    data = grid_cells.where("row_no >= 1").withColumn("text", view_column(grid_cells, "cell", Cell.clean_text))
     values = data.groupBy(*_COLUMN, "text").agg(F.expr("count_if(text != '') AS n"), F.max("row_no").alias("last_row"))
     letters_and_digits = F.regexp_replace(F.regexp_replace("text", r"\p{L}", "a"), r"\p{Nd}", "9")
     shapes = values.groupBy(*_COLUMN, F.regexp_replace(letters_and_digits, "(?s).*a{4}.*", "words").alias("shape")).agg(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.functions.fragments import identifier
 from sheetwright.functions.tsql import Columns, column_list
 from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, row_tuple
 from sheetwright.operators.ordering import add_row_id
@@ -63,9 +64,14 @@ def insert_batches(
     batch_size: int = DEFAULT_BATCH_SIZE,
     partition_by: Sequence[str] = (),
     style: LiteralStyle = DEFAULT_STYLE,
-    **extras: Column,
 ) -> DataFrame:
-    """Render rows as INSERT statements of ``batch_size`` rows each, in the order of ``order_by``."""
-    rendered = row_tuple(rows, columns, style)
-    batched = assign_batches(rows, order_by, batch_size, partition_by)
-    return insert_statements(batched.withColumn("row_tuple", rendered), table, columns, partition_by, **extras)
+    """Render rows as INSERT statements of ``batch_size`` rows each, in the order of ``order_by``.
+
+    Besides the columns of ``insert_statements``, ``first_row`` holds the ``order_by`` values at which a batch starts.
+    """
+    check_batch_size(batch_size)
+    rendered = row_tuple(rows, columns, style).alias("row_tuple")
+    numbered = add_row_id(rows, order_by, partition_by, name="_row_id")
+    tuples = numbered.select(*partition_by, "_row_id", F.struct(*map(identifier, order_by)).alias("_order"), rendered)
+    batched = batches_by_row_id(tuples, "_row_id", batch_size)
+    return insert_statements(batched, table, columns, partition_by, first_row=F.min("_order"))

@@ -1,14 +1,12 @@
 """Table-wide cleaning of blanks, codes and dates."""
 
 from collections.abc import Collection, Iterable
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.functions.cells import Cell, map_cells
-from sheetwright.functions.fragments import column
+from sheetwright.functions.fragments import identifier
 
 # The words that pandas reads as "no value" by default. Here they are ordinary text unless a caller opts in,
 # because NA is also the code of a country.
@@ -36,15 +34,7 @@ CUSTOMARY_NA_TOKENS = (
 
 def blank_to_null(rows: DataFrame, columns: Iterable[str], na_tokens: Collection[str] = ()) -> DataFrame:
     """Replace every kind of blank, and text equal to one of ``na_tokens``, by null. Types are kept."""
-
-    def cleaned(name: str) -> Column:
-        cell = Cell.of(rows, name)
-        is_blank = cell.is_blank()
-        if na_tokens and cell.text:
-            is_blank |= F.expr(cell.text).isin(*na_tokens)
-        return F.when(is_blank, None).otherwise(column(name))
-
-    return rows.withColumns({name: cleaned(name) for name in columns})
+    return map_cells(rows, columns, lambda cell: cell.unless_blank(na_tokens))
 
 
 def clean_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -57,31 +47,29 @@ def normalize_codes(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return map_cells(rows, columns, Cell.trimmed_text)
 
 
-def parse_dates(rows: DataFrame, columns: Iterable[str], count_column: str | None = None) -> DataFrame:
+def parse_dates(rows: DataFrame, columns: Collection[str], count_column: str | None = None) -> DataFrame:
     """Replace values by their date as ``YYYY-MM-DD HH:MM:SS``, or by null if they are none.
 
     ``count_column`` adds the number of values per row that were not blank, yet gave null.
     """
-    cells = {name: Cell.of(rows, name) for name in columns}
-    dates = {name: cell.date_text() for name, cell in cells.items()}
     if count_column is None:
-        return rows.withColumns(dates)
-    parsed = rows.withColumns({**dates, count_column: count_blanks(rows, cells)})
-    n_nulls = reduce(add, (column(name).isNull().cast("int") for name in cells))
-    return parsed.withColumn(count_column, n_nulls - column(count_column))
+        return map_cells(rows, columns, Cell.date_text)
+    parsed = map_cells(rows.withColumn(count_column, count_blanks(rows, columns)), columns, Cell.date_text)
+    n_nulls = " + ".join(f"int({identifier(name)} IS NULL)" for name in columns)
+    return parsed.withColumn(count_column, F.expr(f"{n_nulls} - {identifier(count_column)}"))
 
 
 def count_blanks(rows: DataFrame, columns: Iterable[str]) -> Column:
-    return reduce(add, (Cell.of(rows, name).is_blank().cast("int") for name in columns))
+    return F.expr(" + ".join(f"int({Cell.of(rows, name).is_blank()})" for name in columns))
 
 
 def all_blank(rows: DataFrame, columns: Iterable[str]) -> Column:
-    return reduce(and_, (Cell.of(rows, name).is_blank() for name in columns))
+    return F.expr(" AND ".join(Cell.of(rows, name).is_blank() for name in columns))
 
 
 def drop_blank(rows: DataFrame, name: str) -> DataFrame:
     """The rows that have a value in the column."""
-    return rows.where(~Cell.of(rows, name).is_blank())
+    return rows.where(f"NOT {Cell.of(rows, name).is_blank()}")
 
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:

@@ -8,59 +8,71 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sheetwright.functions.cells import Cell
-from sheetwright.functions.fragments import identifier
+from sheetwright.functions.fragments import Fragment, identifier
+from sheetwright.schema import CELL
 
 
-def dedup_keep_first(rows: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep the first of the rows whose raw values in ``columns`` are equal, and count them in ``n_copies``.
+def unify_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give null, unset and NaN one representation, so that they group together."""
+
+    def unified(cell: Cell) -> Fragment:
+        if cell.is_mixed:
+            return f"struct({', '.join(f'{part} AS {name}' for part, name in zip(cell.parts(), CELL.names))})"
+        return f"if({cell.is_missing()}, NULL, {cell.value})"
+
+    return rows.withColumns({name: F.expr(unified(Cell.of(rows, name))) for name in columns})
+
+
+def dedup_keep_first(
+    rows: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    render: Callable[[DataFrame, Sequence[str]], DataFrame] = unify_missing,
+) -> DataFrame:
+    """Keep the first of a partition's rows whose raw values in ``columns`` are equal, and count them in ``n_copies``.
 
     Raw values are equal if kind and value are: ``'TW'`` differs from ``'TW '`` and 232 from ``'232'``, while
     all missing values are alike and 0 equals -0.
+
+    If the columns are to be rendered anyway, pass that operator, such as ``values_tuples``, as ``render``. It then
+    runs before the shuffle, which moves a third of the bytes, and a hash keeps apart the rows that render alike.
     """
-    return first_per_key(unify_missing(rows, columns), columns, order_by, count_column="n_copies")
+    spelled = rows.withColumn("_spelling", spelling_hash(rows, columns))
+    rendered = render(spelled, columns)
+    values = [name for name in rendered.columns if name in columns or name not in spelled.columns]
+    return first_per_key(rendered, ["_spelling", *partition_by, *values], order_by, "n_copies").drop("_spelling")
 
 
-def unify_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give null, unset and NaN one representation, so that they group together."""
-    unified = {}
-    for name in columns:
-        cell, value = Cell.of(rows, name), identifier(name)
-        match rows.schema[name].dataType:
-            case T.StructType():
-                number = f"nanvl({cell.number}, NULL)"
-                unified[name] = f"struct({cell.text} AS s, {number} AS n, {cell.timestamp} AS ts, {cell.boolean} AS b)"
-            case T.DoubleType() | T.FloatType():
-                unified[name] = f"if(isnan({value}), NULL, {value})"
-    return rows.withColumns({name: F.expr(value) for name, value in unified.items()})
+def spelling_hash(rows: DataFrame, columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's raw values. Spark's hash skips nulls, so each part is followed by its position."""
+    parts = (part for name in columns for part in Cell.of(rows, name).parts())
+    return F.expr(f"xxhash64({seed}, {', '.join(f'{part}, {position}' for position, part in enumerate(parts, 2))})")
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_column: str | None = None
 ) -> DataFrame:
-    """Each key's first row, with all its columns; ``count_column`` adds how many rows the key had."""
-    return _one_per_key(rows, keys, order_by, F.min, count_column)
+    """Each key's first row, with all its columns; ``count_column`` adds how many rows the key had.
+
+    Spark sorts by the keys to do this, which is quickest if the most varied one is named first.
+    """
+    return _one_per_key(rows, keys, order_by, "min", count_column)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's last row, with all its columns."""
-    return _one_per_key(rows, keys, order_by, F.max, None)
+    return _one_per_key(rows, keys, order_by, "max", None)
 
 
 def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    pick: Callable[[Column], Column],
-    count_column: str | None,
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str, count_column: str | None
 ) -> DataFrame:
-    key_columns = [identifier(name) for name in keys]
     carried = dict.fromkeys([*order_by, *(name for name in rows.columns if name not in keys)])
-    # Spark sorts to aggregate a struct. A leading hash settles nearly every comparison by its eight bytes.
-    picked = rows.groupBy(F.xxhash64(*key_columns), *key_columns).agg(
-        pick(F.struct(*map(identifier, carried))).alias("_picked"), F.count("*").alias("_n_rows")
+    picked = rows.groupBy(*map(identifier, dict.fromkeys(keys))).agg(
+        F.expr(f"{pick}(struct({', '.join(map(identifier, carried))})) AS _picked"), F.expr("count(*) AS _n_rows")
     )
     restored = [identifier(name) if name in keys else f"_picked.{identifier(name)}" for name in rows.columns]
     return picked.selectExpr(*restored, *([f"_n_rows AS {identifier(count_column)}"] if count_column else []))

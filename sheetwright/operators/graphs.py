@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.operators.joins import lookup
-from sheetwright.storage import materialize, scratch_folder, write_table
+from sheetwright.storage import materialize, scratch_table, write_table
 
 _JUMPS_PER_PASS = 3
 
@@ -27,7 +27,7 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     )
     n_walking_before = None
     while True:
-        folder = scratch_folder(links.sparkSession, "walks")
+        folder = scratch_table(links.sparkSession, "walks")
         walks, figures = write_table(walks, folder, n_walking=F.count_if(~F.col("at_root")))
         # As long as any walk can end, every pass ends at least one; the rest go around cycles.
         if figures["n_walking"] in (0, n_walking_before):
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(links, "links")
         if _is_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links), "links"))
+        links = _small_star(_large_star(links))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell, ColumnError
+from sheetwright.functions.cells import Cell, ColumnError, view_column
 from sheetwright.functions.fragments import Fragment, identifier, string
 from sheetwright.operators.joins import lookup
 
@@ -75,7 +75,7 @@ def grid_rows(grid: DataFrame, valid_sheets: DataFrame, columns: Sequence[str],
 
     Rows run from 1 to the last that holds a cell in any column, so empty rows in between are kept.
     """
-    data = grid.where(F.col("row_no") >= 1).where(~Cell.of(grid, "cell").is_missing())
+    data = grid.where("row_no >= 1").where(~view_column(grid, "cell", Cell.is_missing))
     positions = header_cells(grid, columns, sheet_key).where("column_position IS NOT NULL").drop("header")
     placed = lookup(data, positions.join(valid_sheets, list(sheet_key), "left_semi"), [*sheet_key, "col_no"])
     extents = data.groupBy(*sheet_key).agg(F.max("row_no").alias("last_row"))
@@ -91,7 +91,7 @@ def grid_rows(grid: DataFrame, valid_sheets: DataFrame, columns: Sequence[str],
 
 def header_cells(grid: DataFrame, columns: Sequence[str], sheet_key: Sequence[str]) -> DataFrame:
     """Like ``grid_headers``, for just the columns that have a cell in the header row."""
-    header = Cell.of(grid, "cell").trimmed_text().alias("header")
+    header = view_column(grid, "cell", Cell.trimmed_text).alias("header")
     position = f"int(nullif(array_position(array({', '.join(map(string, columns))}), header), 0))"
     return grid.where("row_no = 0").select(*sheet_key, "col_no", header).withColumn("column_position", F.expr(position))
 

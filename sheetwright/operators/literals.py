@@ -1,14 +1,15 @@
 """Table-wide rendering of values as T-SQL literals and tuples."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell, ColumnError, map_cells
-from sheetwright.functions.fragments import identifier
-from sheetwright.functions.tsql import string_literal, values_tuple
+from sheetwright.functions.cells import Cell, ColumnError, View, map_cells, view_array, view_column
+from sheetwright.functions.tsql import values_tuple
 
 
 @dataclass(frozen=True)
@@ -22,40 +23,49 @@ class LiteralStyle:
     null_columns: Collection[str] = ()
     date_columns: Collection[str] | None = None
 
-    def literal(self, rows: DataFrame, name: str) -> Column:
-        return Cell.of(rows, name).literal(
-            blank_as_null=name in self.null_columns,
-            read_dates=self.date_columns is None or name in self.date_columns,
-        )
-
 
 DEFAULT_STYLE = LiteralStyle()
 
 
 def sql_literals(rows: DataFrame, columns: Iterable[str], style: LiteralStyle = DEFAULT_STYLE) -> DataFrame:
     """Replace each value by the literal that its own kind calls for."""
-    return rows.withColumns({name: style.literal(rows, name) for name in columns})
+    rendered = rows
+    for names, literal in _runs(rows, columns, style):
+        rendered = map_cells(rendered, names, literal)
+    return rendered
 
 
 def datetime_literals(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Replace the values of date and timestamp columns by ``CAST(N'...' AS DATETIME)``, and nulls by ``N''``."""
-    undated = [name for name in columns if Cell.of(rows, name).timestamp is None]
-    if undated:
+    if undated := [name for name in columns if Cell.of(rows, name).timestamp is None]:
         raise ColumnError(f"Not a date or timestamp column: {', '.join(undated)}")
-    return sql_literals(rows, columns)
+    return map_cells(rows, columns, Cell.literal)
 
 
-def string_literals(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+def string_literals(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace each value, even a date, by its trimmed text in ``N'...'``."""
-    texts = map_cells(rows, columns, Cell.trimmed_text)
-    return texts.withColumns({name: F.expr(string_literal(f"coalesce({identifier(name)}, '')")) for name in columns})
+    return map_cells(rows, columns, Cell.text_literal)
+
+
+def values_tuples(rows: DataFrame, columns: Collection[str], style: LiteralStyle = DEFAULT_STYLE) -> DataFrame:
+    """Replace the columns by one, ``row_tuple``."""
+    return rows.withColumn("row_tuple", row_tuple(rows, columns, style)).drop(*(set(columns) - {"row_tuple"}))
 
 
-def row_tuple(rows: DataFrame, columns: Iterable[str], style: LiteralStyle = DEFAULT_STYLE) -> Column:
+def row_tuple(rows: DataFrame, columns: Collection[str], style: LiteralStyle = DEFAULT_STYLE) -> Column:
     """A row's literals as ``(v1, v2, ...)``."""
-    return values_tuple(style.literal(rows, name) for name in columns)
+    return values_tuple(
+        view_array(rows, names, literal) if len(names) > 1 else view_column(rows, names[0], literal)
+        for names, literal in _runs(rows, columns, style)
+    )
 
 
-def values_tuples(rows: DataFrame, columns: Collection[str], style: LiteralStyle = DEFAULT_STYLE) -> DataFrame:
-    """Replace the columns by one, ``row_tuple``."""
-    return rows.withColumn("row_tuple", row_tuple(rows, columns, style)).drop(*columns)
+def _runs(rows: DataFrame, columns: Iterable[str], style: LiteralStyle) -> Iterator[tuple[list[str], View]]:
+    """Each run of neighbouring columns that are rendered by the same expression, and that expression."""
+
+    def treatment(name: str) -> tuple[Cell, bool, bool]:
+        read_dates = style.date_columns is None or name in style.date_columns
+        return Cell.of(rows, name, "cell"), name in style.null_columns, read_dates
+
+    for (_, blank_as_null, read_dates), names in groupby(columns, treatment):
+        yield list(names), partial(Cell.literal, blank_as_null=blank_as_null, read_dates=read_dates)

@@ -10,42 +10,37 @@ input should be materialized first.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetwright.functions.fragments import column
+from sheetwright.functions.fragments import Fragment, identifier
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 30
+
+# How an aggregate over a row's own range combines with that over the other ranges. Either may be null.
+_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows before a row, or after it; null if there are none."""
+    """An aggregate of a SQL expression over the rows before a row, or ``following`` it; null if there are none."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Literal["sum", "min", "max"]
+    value: Fragment
     following: bool = False
 
-
-def sum_before(value: Column) -> Running:
-    return Running(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
-
-
-def max_before(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
-
-
-def min_after(value: Column) -> Running:
-    return Running(value, F.min, F.least, following=True)
+    def over(self, value: Fragment, partition: Sequence[Fragment], order: Sequence[Fragment]) -> Fragment:
+        """Always a growing frame, reversed if need be: Spark recomputes a shrinking one for every row."""
+        keys = ", ".join(f"{key} DESC" if self.following else key for key in order)
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{self.aggregate}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {keys} {frame})"
 
 
 def add_row_id(
@@ -53,15 +48,14 @@ def add_row_id(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     name: str = "row_id",
-    weight: Column | None = None,
+    weight: Fragment = "1",
 ) -> DataFrame:
     """Number each partition's rows 1 to n by ``order_by``, which must be unique within it.
 
-    With ``weight``, a row takes up that many numbers and is given the first of them.
+    With ``weight``, a SQL expression, a row takes up that many numbers and is given the first of them.
     """
-    before = sum_before(F.lit(1) if weight is None else weight)
-    counted = with_running(rows, order_by, partition_by, {name: before})
-    return counted.withColumn(name, F.coalesce(column(name), F.lit(0)) + 1)
+    counted = with_running(rows, order_by, partition_by, {name: Running("sum", weight)})
+    return counted.withColumn(name, F.expr(f"coalesce({identifier(name)}, 0) + 1"))
 
 
 def with_running(
@@ -69,51 +63,49 @@ def with_running(
 ) -> DataFrame:
     """Add a column for each running aggregate."""
     ranged, n_ranges = _with_range(rows, [*partition_by, *order_by])
-    group = [column(name) for name in partition_by]
-    order = [column(name) for name in order_by]
-    piece = [F.col("_range"), *group]
-    piece_key = F.struct(*piece).alias("_piece")
-    carried = {f"_carried_{name}": running for name, running in aggregates.items()}
+    group, order = list(map(identifier, partition_by)), list(map(identifier, order_by))
+    piece = ["_range", *group]
+    piece_key = f"struct({', '.join(piece)}) AS _piece"
+    numbered = list(enumerate(aggregates.values()))
 
-    totals = ranged.groupBy(*piece).agg(*(r.aggregate(r.value).alias(name) for name, r in carried.items()))
+    totals = ranged.groupBy(*piece).agg(*(F.expr(f"{r.aggregate}({r.value}) AS _total_{i}") for i, r in numbered))
     # A group has at most one total per range, so even without groups this window holds at most MAX_RANGES rows.
-    all_ranges = group or [F.col("_range") < MAX_RANGES]
-    carries = totals.select(
-        piece_key,
-        *(r.aggregate(column(name)).over(_frame(all_ranges, piece[:1], r)).alias(name) for name, r in carried.items()),
-    ).where(reduce(or_, (column(name).isNotNull() for name in carried)))
-
-    within = ranged.repartitionById(n_ranges, "_range").withColumns(
-        {name: r.aggregate(r.value).over(_frame(piece, order, r)) for name, r in aggregates.items()}
-    )
+    all_ranges = group or [f"_range < {MAX_RANGES}"]
+    elsewhere = (f"{r.over(f'_total_{i}', all_ranges, ['_range'])} AS _far_{i}" for i, r in numbered)
     # Only a range's first and last group can continue in another, so there are at most 2 * MAX_RANGES carries.
+    carries = totals.selectExpr(piece_key, *elsewhere).where(" OR ".join(f"_far_{i} IS NOT NULL" for i, _ in numbered))
+
+    nearby = (f"{r.over(r.value, piece, order)} AS _near_{i}" for i, r in numbered)
+    combined = (_COMBINE[r.aggregate].format(f"_near_{i}", f"_far_{i}") for i, r in numbered)
     return (
-        within.select("*", piece_key)
+        ranged.repartitionById(n_ranges, "_range")
+        .selectExpr("*", *nearby)
+        .selectExpr("*", piece_key)
         .join(F.broadcast(carries), "_piece", "left")
-        .withColumns({name: r.combine(column(name), column(f"_carried_{name}")) for name, r in aggregates.items()})
-        .drop("_piece", "_range", *carried)
+        .selectExpr(
+            *(identifier(name) for name in rows.columns if name not in aggregates),
+            *(f"{value} AS {identifier(name)}" for name, value in zip(aggregates, combined)),
+        )
     )
 
 
-def _frame(partition: Sequence[Column], order: Sequence[Column], running: Running) -> WindowSpec:
-    """Always a growing frame, reversed if need be: Spark recomputes a shrinking one for every row."""
-    keys = [key.desc() for key in order] if running.following else order
-    return Window.partitionBy(*partition).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _with_range(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Add ``_range``, which never falls as the keys rise, and say how many ranges there can be."""
     n_rows = rows.count()
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_ranges = min(MAX_RANGES, max(2, n_cores, math.ceil(n_rows / ROWS_PER_RANGE)))
+    fields = ", ".join(f"{identifier(name)} AS key_{i}" for i, name in enumerate(keys))
+    keyed = rows.selectExpr("*", f"struct({fields}) AS _order", "0 AS _range")
 
-    keyed = rows.withColumn("_order", F.struct(*(column(name).alias(f"k{i}") for i, name in enumerate(keys))))
     sample = keyed.select("_order").sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
-    quantiles = f"transform(sequence(1L, {n_ranges - 1}), i -> get(sorted, int(i * size(sorted) div {n_ranges})))"
-    [(cuts,)] = sample.selectExpr("sort_array(collect_list(_order)) AS sorted").selectExpr(f"to_json({quantiles})").collect()
-
-    strides = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
-    binary_search = f"aggregate(array({strides}), 0, (n, stride) -> if(_order >= get(_cuts, n + stride - 1), n + stride, n))"
-    cut_points = F.sort_array(F.from_json(F.lit(cuts), T.ArrayType(keyed.schema["_order"].dataType)))
-    ranged = keyed.withColumn("_cuts", cut_points).withColumn("_range", F.expr(binary_search))
+    in_order = sample.selectExpr("sort_array(collect_list(_order)) AS keys")
+    quantiles = f"transform(sequence(1L, {n_ranges - 1}), i -> get(keys, int(i * size(keys) div {n_ranges})))"
+    [(cuts,)] = in_order.selectExpr(f"to_json({quantiles})").collect()
+    cut_points = F.sort_array(F.from_json(F.lit(cuts), T.ArrayType(sample.schema["_order"].dataType)))
+
+    # A binary search among the cut points, one projection per step so that it stays in generated code.
+    ranged = keyed.withColumn("_cuts", cut_points)
+    for stride in (1 << bit for bit in reversed(range((n_ranges - 1).bit_length()))):
+        step = f"if(_order >= get(_cuts, _range + {stride - 1}), _range + {stride}, _range)"
+        ranged = ranged.withColumn("_range", F.expr(step))
     return ranged.drop("_order", "_cuts"), n_ranges

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.operators.batching import check_batch_size
+from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.storage import materialize
 
@@ -57,7 +58,7 @@ def size_limited_batches(
         entered = chunks.withColumn("state", F.lit(0).cast("long"))
     else:
         transitions = materialize(chunks.select(*partition_by, "chunk", exit_states(sizes).alias("exits")), "chunk-exits")
-        entered = chunks.join(_entry_states(transitions, partition_by, n_chunks, max_rows), [*partition_by, "chunk"])
+        entered = lookup(chunks, _entry_states(transitions, partition_by, n_chunks, max_rows), [*partition_by, "chunk"])
 
     batches = entered.withColumn("bounds", batch_bounds(sizes, "state")).selectExpr(
         *partition_by,
@@ -107,7 +108,7 @@ def _entry_states(transitions: DataFrame, partition_by: Sequence[str], n_chunks:
     )
     path = f"aggregate(steps, array(state), (path, exits) -> array_append(path, {advanced('element_at(path, -1)')}))"
     return (
-        blocks.join(block_states.withColumnRenamed("chunk", "block"), [*partition_by, "block"])
+        lookup(blocks, block_states.withColumnRenamed("chunk", "block"), [*partition_by, "block"])
         .selectExpr(*partition_by, "block", f"posexplode(slice({path}, 1, size(steps)))")
         .selectExpr(*partition_by, f"block * {CHUNKS_PER_BLOCK} + pos AS chunk", "col AS state")
     )

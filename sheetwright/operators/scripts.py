@@ -10,27 +10,21 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions import tuples
 from sheetwright.functions.tsql import Columns, column_list
-from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, row_tuple
 from sheetwright.operators.ordering import add_row_id
 
 HEADER_LINES = 2
 
 
 def select_into_script(
-    rows: DataFrame,
-    table: str,
-    columns: Columns,
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    style: LiteralStyle = DEFAULT_STYLE,
+    rows: DataFrame, table: str, columns: Columns, order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One executable ``SELECT ... INTO table FROM (VALUES ...)`` per partition, with a RowId in every tuple.
+    """One executable ``SELECT ... INTO table FROM (VALUES ...)`` per partition, with a RowId in every ``row_tuple``.
 
     ``row_id`` is null on the lines that hold no tuple. Without rows there is no script.
     """
     numbered = add_row_id(rows, order_by, partition_by, name="_row_id")
     row_id = F.col("_row_id")
-    line = _tuple_line(tuples.insert_row_id(row_tuple(rows, columns, style), row_id), row_id)
+    line = _tuple_line(tuples.insert_row_id(F.col("row_tuple"), row_id), row_id)
     body = numbered.select(*partition_by, *_line(row_id + HEADER_LINES, line, row_id))
 
     closing = f") AS T([{tuples.ROW_ID_COLUMN}], {column_list(columns)});"
@@ -58,7 +52,7 @@ def index_tuples(lines: DataFrame, order_by: Sequence[str], partition_by: Sequen
     """
     line, row_id = F.col("line"), F.col("row_id")
     marked = lines.withColumn("_is_tuple", tuples.is_tuple_line(line))
-    numbered = add_row_id(marked, order_by, partition_by, weight=F.col("_is_tuple").cast("int"))
+    numbered = add_row_id(marked, order_by, partition_by, weight="int(_is_tuple)")
     return numbered.withColumns(
         {
             "line": F.when(F.col("_is_tuple"), tuples.insert_row_id(line, row_id)).otherwise(line),

@@ -74,7 +74,7 @@ def _near_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     # Counting from a set's commonest block, its rarest block in common with a similar set comes at or after the
     # point where the weights reach the overlap that the threshold demands.
     by_rarity = blocks.withColumn("rarity", -F.col("n_holders"))
-    counted = add_row_id(by_rarity, ["rarity", *_BLOCK], ["id"], name="first_element", weight=F.col("weight"))
+    counted = add_row_id(by_rarity, ["rarity", *_BLOCK], ["id"], name="first_element", weight="weight")
     rarest = counted.where(reaches("first_element + weight - 1", "size")).select(*_BLOCK, "n_holders", "id", "size")
     others = rarest.withColumnsRenamed({"id": "other_id", "size": "other_size"})
     candidates = (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell
+from sheetwright.functions.cells import Cell, view_column
 from sheetwright.functions.text import fill
 from sheetwright.functions.tsql import column_list, comment_text, values_tuple
 from sheetwright.operators.batching import (
@@ -75,7 +75,7 @@ def deployment_preview(staged: DataFrame, rules: DataFrame) -> DataFrame:
     A row is *repeated* if an earlier one has its rule key, *new* if no stored rule has it, *identical* if a stored
     rule equals it throughout, and otherwise *conflicting*: it would be skipped although the table disagrees.
     """
-    per_item = first_per_key(staged, ["work_item_id", *RULE_KEY], SHEET_ORDER, count_column="n_rows")
+    per_item = first_per_key(staged, [*RULE_KEY, "work_item_id"], SHEET_ORDER, count_column="n_rows")
     per_item = materialize(per_item, "staged-keys")
     stored_keys = stored_text(rules, fields=RULE_KEY).distinct().withColumn("has_key", F.lit(True))
     stored_rules = stored_text(rules).distinct().withColumn("has_rule", F.lit(True))
@@ -116,7 +116,7 @@ def export_deployment_scripts(
     to run. The result's rows are the scripts' sections in order: an opening, the batches of rows, and a closing.
     """
     check_batch_size(batch_size)
-    approved = materialize(first_per_key(staged, ["work_item_id", *RULE_KEY], SHEET_ORDER), "approved-rules")
+    approved = materialize(first_per_key(staged, [*RULE_KEY, "work_item_id"], SHEET_ORDER), "approved-rules")
     batches = insert_batches(approved, _WORK_TABLE, FIELD_TO_COLUMN, SHEET_ORDER, batch_size, ["work_item_id"], _DEPLOYED_STYLE)
     body = batches.selectExpr("work_item_id", "batch_id + 2 AS section_no", "'rows' AS section", "n_rows", "statement AS sql_text")
 
@@ -148,7 +148,7 @@ def export_backup_script(
     written equals the table's.
     """
     check_batch_size(batch_size)
-    rendered = values_tuple(Cell.of(rules, name).exact_literal() for name in FIELDS).alias("row_tuple")
+    rendered = values_tuple(view_column(rules, name, Cell.exact_literal) for name in FIELDS).alias("row_tuple")
     # Equal tuples may come in any order; telling them apart lets a much-repeated one span several tasks.
     tuples = materialize(rules.select(rendered, F.monotonically_increasing_id().alias("copy")), "rule-tuples")
     version = OutputFolder(rules.sparkSession, output).begin()

@@ -1,14 +1,23 @@
 """Exporting tables as SQL: INSERT batches and SELECT INTO scripts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.functions.fragments import identifier
 from sheetwright.functions.tsql import Columns
 from sheetwright.operators import packing
-from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, VALUES_ROW_LIMIT, check_batch_size, insert_batches
-from sheetwright.operators.dedup import dedup_keep_first, unify_missing
+from sheetwright.operators.batching import (
+    DEFAULT_BATCH_SIZE,
+    VALUES_ROW_LIMIT,
+    assign_batches,
+    check_batch_size,
+    insert_batches,
+    insert_statements,
+)
+from sheetwright.operators.dedup import dedup_keep_first, spelling_hash
 from sheetwright.operators.headers import normalize_headers, select_contract
 from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, row_tuple, values_tuples
 from sheetwright.operators.scripts import select_into_script
@@ -39,10 +48,12 @@ def export_insert_batches(
     check_batch_size(batch_size)
     rows = select_contract(normalize_headers(rows), columns, keep=order_by)
     if distinct:
-        rows = materialize(dedup_keep_first(rows, list(columns), order_by), "distinct-rows")
+        tuples, positions = _distinct_tuples(rows, columns, order_by, (), style)
+        batches = insert_statements(assign_batches(tuples, positions, batch_size), table, columns)
+    else:
+        batches = insert_batches(rows, table, columns, order_by, batch_size, style=style).drop("first_row")
     version = OutputFolder(rows.sparkSession, output).begin()
-    manifest = version.write_batches(insert_batches(rows, table, columns, order_by, batch_size, style=style))
-    return version.publish(read_texts(manifest, "statement"))
+    return version.publish(read_texts(version.write_batches(batches), "statement"))
 
 
 def export_resumably(
@@ -57,13 +68,13 @@ def export_resumably(
 
     A restart keeps each file that already holds exactly its statement, and writes the others. It takes over a
     stopped run's folder only if that run was to have the same number of batches, so none can be left over.
+    Each attempt writes a manifest of its own; the report names the one that counts.
     """
     check_batch_size(batch_size)
     rows = select_contract(normalize_headers(rows), columns, keep=order_by)
     n_batches = -(-rows.count() // batch_size)
     version = OutputFolder(rows.sparkSession, output).resume(f"{n_batches}-batches")
-    first_row = {f"first_{name}": F.min(F.struct(*order_by))[name] for name in order_by}
-    batches = insert_batches(rows, table, columns, order_by, batch_size, **first_row)
+    batches = insert_batches(rows, table, columns, order_by, batch_size)
     return version.publish(version.write_batches(batches, keep_finished=True))
 
 
@@ -80,10 +91,9 @@ def export_select_into_scripts(
     The manifest tells the rows written per script. The result's rows are the lines.
     """
     rows = select_contract(normalize_headers(rows), columns, keep=[script_key, *order_by])
-    distinct = materialize(dedup_keep_first(rows, [script_key, *columns], order_by), "distinct-rows")
-    lines = select_into_script(distinct, table, columns, order_by, [script_key])
+    tuples, positions = _distinct_tuples(rows.withColumn("_script", rows[script_key]), columns, order_by, ["_script"])
+    lines = select_into_script(tuples, table, columns, positions, ["_script"]).withColumnRenamed("_script", script_key)
     version = OutputFolder(rows.sparkSession, output).begin()
-    lines = version.write_table("lines", lines)
     version.write_scripts(lines, [script_key], F.format_string("%s.sql", script_key), n_rows_written=F.count("row_id"))
     return version.publish(lines)
 
@@ -92,7 +102,9 @@ def export_summary(rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> Dat
     """One row that says what ``export_insert_batches`` would read, drop and write."""
     check_batch_size(batch_size)
     read = rows.agg(F.count_distinct("sheet_id").alias("n_sheets"), F.count("*").alias("n_rows_read"))
-    written = unify_missing(rows.select(*FIELDS), FIELDS).distinct().agg(F.count("*").alias("n_rows_written"))
+    # Only 128 bits of hash per row need to be shuffled to count the distinct ones.
+    hashes = rows.select(*(spelling_hash(rows, FIELDS, seed).alias(f"hash_{seed}") for seed in range(2)))
+    written = hashes.distinct().agg(F.count("*").alias("n_rows_written"))
     both = read.unionByName(written, allowMissingColumns=True)
     return both.agg(*(F.sum(name).alias(name) for name in both.columns)).selectExpr(
         "*",
@@ -106,15 +118,17 @@ def dedup_rendered_tuples(rows: DataFrame) -> DataFrame:
     """Each work item's distinct tuples, at their first position, with ``n_copies`` and ``n_spellings``.
 
     More than one spelling marks rows that were typed differently, and so survive de-duplication of raw cells,
-    yet insert the same values. Each spelling is rendered only once.
+    yet insert the same values.
     """
-    spellings = dedup_keep_first(rows.select(*SHEET_ORDER, "work_item_id", *FIELDS), ["work_item_id", *FIELDS], SHEET_ORDER)
-    return (
-        values_tuples(spellings, FIELDS)
-        .groupBy("row_tuple", "work_item_id")
-        .agg(F.min(F.struct(*SHEET_ORDER)).alias("first"), F.sum("n_copies").alias("n_copies"), F.count("*").alias("n_spellings"))
-        .select("first.*", "work_item_id", "row_tuple", "n_copies", "n_spellings")
+    rows = rows.select(*SHEET_ORDER, "work_item_id", *FIELDS)
+    spellings = dedup_keep_first(rows, FIELDS, SHEET_ORDER, ["work_item_id"], render=values_tuples)
+    # Tuples start much alike; a leading hash lets the aggregate's sort tell them apart by eight bytes.
+    tuples = spellings.groupBy(F.xxhash64("row_tuple"), "work_item_id", "row_tuple").agg(
+        F.min(F.struct(*SHEET_ORDER)).alias("first"),
+        F.sum("n_copies").alias("n_copies"),
+        F.count("*").alias("n_spellings"),
     )
+    return tuples.select("first.*", "work_item_id", "row_tuple", "n_copies", "n_spellings")
 
 
 def size_limited_batches(
@@ -124,3 +138,21 @@ def size_limited_batches(
     sized = rows.withColumn("n_bytes", F.octet_length(row_tuple(rows, FIELDS)))
     batches = packing.size_limited_batches(sized, "n_bytes", SHEET_ORDER, max_rows, max_bytes, ["work_item_id"])
     return batches.withColumnsRenamed({name: f"first_{name}" for name in SHEET_ORDER})
+
+
+def _distinct_tuples(
+    rows: DataFrame,
+    columns: Columns,
+    order_by: Sequence[str],
+    partition_by: Sequence[str],
+    style: LiteralStyle = DEFAULT_STYLE,
+) -> tuple[DataFrame, list[str]]:
+    """The distinct rows, rendered and stored, and the columns that now hold their order.
+
+    The order is copied first, because it may well be given by exported columns, which rendering replaces.
+    """
+    positions = {f"_position_{i}": rows[identifier(name)] for i, name in enumerate(order_by)}
+    render = partial(values_tuples, style=style)
+    placed = rows.withColumns(positions).select(*partition_by, *positions, *map(identifier, columns))
+    distinct = dedup_keep_first(placed, list(columns), list(positions), partition_by, render)
+    return materialize(distinct.drop("n_copies"), "distinct-rows"), list(positions)

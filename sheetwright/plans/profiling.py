@@ -2,14 +2,16 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell
-from sheetwright.operators.cleaning import CUSTOMARY_NA_TOKENS
+from sheetwright.functions.cells import Cell, view_column
+from sheetwright.functions.dates import is_date_text
+from sheetwright.functions.fragments import string
+from sheetwright.operators.cleaning import CUSTOMARY_NA_TOKENS, clean_text
 from sheetwright.operators.literals import row_tuple
 from sheetwright.plans.worksheets import approved_rows, coded_rows
-from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, RULE_KEY
+from sheetwright.schema import DATE_FIELDS, FIELD_TO_COLUMN, FIELDS, RULE_KEY, SHEET_ORDER
 
 # 2^15 registers give a standard error of 0.6%, and small counts are all but exact.
 _SKETCH_BITS = 15
@@ -20,12 +22,24 @@ _PERCENTILE_ACCURACY = 10_000
 # Tariff codes have 6, 8 or 10 digits, so a number of one digit less has probably lost a leading zero.
 _SHORTENED_CODE_LENGTHS = (5, 7, 9)
 
+# SQL Server's DATETIME starts with the first full year of the Gregorian calendar in Britain.
+_FIRST_DATETIME = "1753-01-01"
+
+# Text that is acted on even inside quotes: T-SQL drops a backslash together with the line break after it, and
+# sqlcmd substitutes $(name) and ends the batch at a line that reads GO.
+_HAZARDOUS_TEXT = {
+    "line_continuation": r"\\\r?\n",
+    "sqlcmd_variable": r"\$\(",
+    "batch_separator": r"(?i)\n[ \t]*GO[ \t]*\r?\n",
+}
+_HAZARD_SIGNS = r"[\n$:]"
+
 
 def column_type_profile(rows: DataFrame) -> DataFrame:
     """Per column and kind of cell: how many there are, in how many sheets, and how long their clean text gets."""
     cells = _one_row_per_cell(rows)
     cell = Cell.of(cells, "cell")
-    described = cells.select("sheet_id", "column_name", cell.kind().alias("kind"), F.length(cell.clean_text()).alias("length"))
+    described = cells.selectExpr("sheet_id", "column_name", f"{cell.kind()} AS kind", f"length({cell.clean_text()}) AS length")
     return described.groupBy("column_name", "kind").agg(
         F.count("*").alias("n_cells"),
         F.count_distinct("sheet_id").alias("n_sheets"),
@@ -76,7 +90,7 @@ def heading_count_rollup(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 def approx_distinct_rules(rows: DataFrame) -> DataFrame:
     """Per heading, its rows and estimates of its distinct rule keys and codes. Only sketches are shuffled."""
 
-    def estimate(*columns: str) -> F.Column:
+    def estimate(*columns: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
 
     return (
@@ -89,7 +103,7 @@ def approx_distinct_rules(rows: DataFrame) -> DataFrame:
 def approx_tuple_sizes(rows: DataFrame) -> DataFrame:
     """Per tariff type, estimated percentiles and the exact maximum of a tuple's size in UTF-8 bytes."""
     sizes = rows.select(
-        Cell.of(rows, "tarifftype").clean_text().alias("tarifftype"),
+        view_column(rows, "tarifftype", Cell.clean_text).alias("tarifftype"),
         F.octet_length(row_tuple(rows, FIELDS)).cast("long").alias("n_bytes"),
     )
     summary = sizes.groupBy("tarifftype").agg(
@@ -100,6 +114,23 @@ def approx_tuple_sizes(rows: DataFrame) -> DataFrame:
     return summary.selectExpr("tarifftype", "n_rows", "at[0] AS p50_bytes", "at[1] AS p99_bytes", "at[2] AS p999_bytes", "max_bytes")
 
 
+def literal_hazards(rows: DataFrame) -> DataFrame:
+    """The cells whose literal is well formed, yet would be refused or silently changed on the way into SQL Server."""
+    cells = _one_row_per_cell(clean_text(rows.select(*SHEET_ORDER, *FIELDS), FIELDS))
+    tests = {hazard: f"cell RLIKE {string(pattern)}" for hazard, pattern in _HAZARDOUS_TEXT.items()}
+    date_columns = ", ".join(string(FIELD_TO_COLUMN[name]) for name in DATE_FIELDS)
+    is_date, in_date_column = is_date_text("cell"), f"column_name IN ({date_columns})"
+    tests |= {
+        "date_out_of_range": f"cell < '{_FIRST_DATETIME}' AND {is_date}",
+        "date_in_text_column": f"NOT {in_date_column} AND {is_date}",
+        "text_in_date_column": f"{in_date_column} AND cell != '' AND NOT {is_date}",
+    }
+    suspects = cells.where(f"{in_date_column} OR cell RLIKE {string(_HAZARD_SIGNS)}")
+    found = ", ".join(f"if({test}, '{hazard}', NULL)" for hazard, test in tests.items())
+    hazard = f"explode(array_compact(array({found}))) AS hazard"
+    return suspects.selectExpr(*SHEET_ORDER, "column_name", hazard, "cell AS cell_text")
+
+
 def _one_row_per_cell(rows: DataFrame) -> DataFrame:
     cells = ", ".join(f"struct('{column}' AS column_name, {name} AS cell)" for name, column in FIELD_TO_COLUMN.items())
     return rows.selectExpr(*(name for name in rows.columns if name not in FIELDS), f"inline(array({cells}))")

@@ -6,10 +6,10 @@ padding matter, null equals the empty string, and timestamps count to the second
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell, map_cells
+from sheetwright.functions.cells import Cell, map_cells, view_column
 from sheetwright.functions.dates import OPEN_END_TIMESTAMP
 from sheetwright.operators.dedup import first_per_key, last_per_key
 from sheetwright.operators.joins import lookup
@@ -89,8 +89,8 @@ def upsert_rules(table: RuleTable, staged: DataFrame) -> JobResult:
     corrections = version.write_table("corrections", last_per_key(staged, _PERIOD_KEY, SHEET_ORDER))
 
     def comparable(rows: DataFrame) -> DataFrame:
-        def texts(names: Sequence[str]) -> F.Column:
-            return F.struct(*(Cell.of(rows, name).stored_text().alias(name) for name in names))
+        def texts(names: Sequence[str]) -> Column:
+            return F.struct(*(view_column(rows, name, Cell.stored_text).alias(name) for name in names))
 
         return rows.withColumns({"period_key": texts(_PERIOD_KEY), "details": texts(_CORRECTABLE)})
 
@@ -148,7 +148,7 @@ def dedup_rule_table(table: RuleTable) -> JobResult:
     """Keep one stored row of each rule that was loaded several times: that of the lowest work item, if any has one."""
     version = table.begin_change("dedup")
     rules = table.read()
-    texts = {f"{name}_text": Cell.of(rules, name).stored_text() for name in FIELDS}
+    texts = {f"{name}_text": view_column(rules, name, Cell.stored_text) for name in FIELDS}
     keyed = rules.withColumns({**texts, "is_unowned": F.isnull("work_item_id")})
     kept = first_per_key(keyed, list(texts), ["is_unowned", "work_item_id"], count_column="n_copies")
     return table.replace(version, kept.select(*RULE_COLUMNS, "n_copies"), n_kept=F.count("*"), n_removed=total("n_copies - 1"))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions import tuples
 from sheetwright.functions.text import trimmed
-from sheetwright.operators.batching import batches_by_row_id, check_batch_size, insert_statements, VALUES_ROW_LIMIT
+from sheetwright.operators.batching import (
+    DEFAULT_BATCH_SIZE,
+    VALUES_ROW_LIMIT,
+    batches_by_row_id,
+    check_batch_size,
+    insert_statements,
+)
 from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import split_tuples
@@ -61,8 +67,8 @@ def describe_files(files: DataFrame) -> DataFrame:
 def audit_batch_folders(files: DataFrame) -> DataFrame:
     """Per folder, the batches that are missing, stale, oversized or malformed. ``files`` also needs ``modified_at``.
 
-    A batch is stale if it is older than the folder's first, which an export writes before the others. It is malformed
-    unless it starts as an INSERT and ends with a tuple and one semicolon.
+    Meant for folders that a tool fills in order without clearing them: a batch is stale if it is older than the
+    folder's first. It is malformed unless it starts as an INSERT and ends with a tuple and one semicolon.
     """
     numbered = files.withColumn("batch_no", _batch_number())
     script = F.when(F.col("batch_no").isNotNull(), trimmed(F.col("content")))
@@ -115,7 +121,9 @@ def load_batch_scripts(files: DataFrame, output: str) -> JobResult:
     return version.publish(stored.where("kind = 'tuple'").drop("kind"))
 
 
-def rebatch_script_folders(files: DataFrame, output: str, batch_size: int, table: str = RULES_TABLE) -> JobResult:
+def rebatch_script_folders(
+    files: DataFrame, output: str, batch_size: int = DEFAULT_BATCH_SIZE, table: str = RULES_TABLE
+) -> JobResult:
     """Cut each folder's tuples anew into whole statements, as ``batches/<folder>/batch_<n>.sql``.
 
     Only the files' tuple counts are put in order; each tuple then goes straight to its new batch.
@@ -123,7 +131,7 @@ def rebatch_script_folders(files: DataFrame, output: str, batch_size: int, table
     check_batch_size(batch_size)
     old_batches = _batch_files(files).select("folder", "batch_no", _file_tuples().alias("tuples"))
     sizes = materialize(old_batches.selectExpr("folder", "batch_no", "size(tuples) AS n_tuples"), "tuple-counts")
-    starts = add_row_id(sizes, ["batch_no"], ["folder"], name="first_row_id", weight=F.col("n_tuples"))
+    starts = add_row_id(sizes, ["batch_no"], ["folder"], name="first_row_id", weight="n_tuples")
     rows = (
         old_batches.join(starts, ["folder", "batch_no"], "left")
         .selectExpr("folder", "first_row_id", "posexplode(tuples) AS (pos, row_tuple)")

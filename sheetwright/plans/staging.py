@@ -7,7 +7,7 @@ a real one. Nothing is repaired on the way: a dotted code or an end at midnight
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell
+from sheetwright.functions.dates import is_date_text
 from sheetwright.functions.text import is_digits
 from sheetwright.operators.cleaning import clean_text, keep_where
 from sheetwright.plans.worksheets import approved_rows
@@ -19,10 +19,7 @@ STAGED_COLUMNS = (*SHEET_ORDER, "work_item_id", *FIELDS)
 
 def check_rows(rows: DataFrame) -> DataFrame:
     """Each row as clean text, with ``is_valid`` and its ``faults``: a column_name, reason and cell_text apiece."""
-    dated = rows.select(*STAGED_COLUMNS, *(Cell.of(rows, name).date_text().alias(f"{name}_date") for name in DATE_FIELDS))
-    texts = clean_text(dated, [name for name in FIELDS if name not in DATE_FIELDS]).withColumns(
-        {name: F.coalesce(f"{name}_date", Cell.of(rows, name).trimmed_text(), F.lit("")) for name in DATE_FIELDS}
-    )
+    texts = clean_text(rows.select(*STAGED_COLUMNS), FIELDS)
     reasons = _fault_reasons()
     findings = ", ".join(
         f"struct('{FIELD_TO_COLUMN[name]}' AS column_name, {name}_fault AS reason, {name} AS cell_text)" for name in reasons
@@ -83,11 +80,11 @@ def _fault_reasons() -> dict[str, Column]:
     code = F.col("htsnum")
 
     def required_date(name: str) -> Column:
-        return F.when(F.col(name) == "", "blank").when(F.isnull(f"{name}_date"), "not_a_date")
+        return F.when(F.col(name) == "", "blank").when(~F.expr(is_date_text(name)), "not_a_date")
 
     return {
         "htsnum": F.when(code == "", "blank").when(code.contains("."), "dot").when(~is_digits(code), "not_digits"),
         "starteffdate": required_date("starteffdate"),
         "endeffdate": required_date("endeffdate").when(F.col("endeffdate") != OPEN_END, "wrong_end"),
-        "exportdate": F.when(F.expr("exportdate != '' AND exportdate_date IS NULL"), "not_a_date"),
+        "exportdate": F.when(F.expr(f"exportdate != '' AND NOT {is_date_text('exportdate')}"), "not_a_date"),
     }

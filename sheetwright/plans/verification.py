@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions.dates import OPEN_END_TIMESTAMP, timestamp_text
 from sheetwright.functions.text import fill, is_digits
 from sheetwright.functions.tsql import comment_text, string_literal
-from sheetwright.operators.ordering import add_row_id, max_before, min_after, with_running
+from sheetwright.operators.ordering import Running, add_row_id, with_running
 from sheetwright.plans.rule_table import stored_text
 from sheetwright.schema import FIELDS, OPEN_END, RULE_KEY, RULES_TABLE
 from sheetwright.sinks.output import JobResult, OutputFolder, total
@@ -148,7 +148,7 @@ def rule_period_overlaps(rules: DataFrame) -> DataFrame:
     """
     period = ["starteffdate", "endeffdate"]
     periods = stored_text(rules.where("starteffdate <= endeffdate"), *period, fields=RULE_KEY).distinct()
-    neighbours = {"earlier_end": max_before(F.col("endeffdate")), "next_start": min_after(F.col("starteffdate"))}
+    neighbours = {"earlier_end": Running("max", "endeffdate"), "next_start": Running("min", "starteffdate", following=True)}
     return (
         with_running(materialize(periods, "periods"), period, RULE_KEY, neighbours)
         .groupBy(*RULE_KEY)

@@ -6,11 +6,11 @@ Every job here sets the workbooks that it cannot use aside in ``quarantine``, wi
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetwright.functions.cells import Cell
+from sheetwright.functions.cells import Cell, view_column
 from sheetwright.functions.text import natural_sort_key
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, batches_by_row_id, check_batch_size, insert_statements
 from sheetwright.operators.cleaning import clean_text
-from sheetwright.operators.dedup import first_per_key
+from sheetwright.operators.dedup import dedup_keep_first
 from sheetwright.operators.literals import values_tuples
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import HEADER_LINES, rows_script
@@ -50,7 +50,7 @@ def extract_cells(spark: SparkSession, folder: str, output: str, tab: str = DATA
     version.write_table("quarantine", faults, **{f"n_{s}": F.expr(f"count_if(status = '{s}')") for s in ("unreadable", "no_tab")})
     kind = """CASE WHEN cell.s IS NOT NULL THEN 'text' WHEN cell.n IS NOT NULL THEN 'number'
                    WHEN cell.ts IS NOT NULL THEN 'datetime' ELSE 'boolean' END"""
-    described = {"kind": F.expr(kind), "cell_text": Cell.of(decoded, "cell").raw_text()}
+    described = {"kind": F.expr(kind), "cell_text": view_column(decoded, "cell", Cell.raw_text)}
     return version.publish(data_rows(decoded).withColumns(described))
 
 
@@ -139,8 +139,8 @@ def write_rows_files(version: Version, lines: DataFrame) -> DataFrame:
 
 def _distinct_tuples(rows: DataFrame, *keep: str) -> DataFrame:
     """Each workbook's distinct rows in tab order: ``row_tuple``, ``row_id`` from 1, and ``is_last``."""
-    distinct = first_per_key(rows.select("workbook_id", *keep, "row_no", *FIELDS), ["workbook_id", *FIELDS], ["row_no"])
+    rows = rows.select("workbook_id", *keep, "row_no", *FIELDS)
+    distinct = dedup_keep_first(rows, FIELDS, ["row_no"], ["workbook_id"], render=values_tuples)
     # A plain window is safe here: no worksheet has more than MAX_ROWS rows.
     in_tab = Window.partitionBy("workbook_id").orderBy("row_no")
-    numbered = distinct.withColumns({"row_id": F.row_number().over(in_tab), "is_last": F.lead("row_no").over(in_tab).isNull()})
-    return values_tuples(numbered, FIELDS)
+    return distinct.withColumns({"row_id": F.row_number().over(in_tab), "is_last": F.lead("row_no").over(in_tab).isNull()})

@@ -17,8 +17,12 @@ def statement_names() -> list[str]:
 
 
 def load_statement(name: str, folder: Path = _SQL) -> str:
-    """The statement in ``<name>.sql``, made self-contained by the shared relations that it uses."""
-    body, definitions = (folder / f"{name}.sql").read_text(encoding="utf-8"), []
+    return with_shared_relations((folder / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_relations(body: str) -> str:
+    """Make a statement self-contained by defining the shared relations that it uses."""
+    definitions = []
     for shared in reversed(_SHARED):
         if any(re.search(rf"\b{shared}\b", text) for text in (body, *definitions)):
             definitions.insert(0, f"{shared} AS MATERIALIZED (\n{_shared(shared)})")

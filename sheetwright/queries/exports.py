@@ -76,4 +76,5 @@ def resumable_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rows of approved sheets as batches of 1,000, and return the manifest."""
     rows = approved_rows(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "sheets"))
     job = exports.export_resumably(rows, scratch_folder(spark, "approved-batches"))
-    return job.rows.select("batch_id", "first_sheet_id", "first_row_no", "n_rows", "n_bytes", "sha256")
+    first_row = (f"first_row.{name} AS first_{name}" for name in SHEET_ORDER)
+    return job.rows.selectExpr("batch_id", *first_row, "n_rows", "n_bytes", "sha256")

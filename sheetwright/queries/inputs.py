@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetwright.plans.staging import staged_rows
 from sheetwright.schema import SHEET_ORDER
-from sheetwright.sources.tables import read_table, spread
+from sheetwright.sources.tables import read_table
 
 
 def spread_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sheet_rows``, for work that renders most of a row's cells."""
-    return spread(read_table(spark, data_dir, "sheet_rows"), *SHEET_ORDER)
+    return read_table(spark, data_dir, "sheet_rows", spread_by=SHEET_ORDER)
 
 
 def staged_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:

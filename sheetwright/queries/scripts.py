@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetwright.plans import reconciliation, rows_files, script_folders
 from sheetwright.schema import FIELDS
-from sheetwright.sources.tables import read_table, spread
+from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_folder
 
 
 def parse_rows_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuples of the rows files as a table of ten columns; broken ones are quarantined."""
-    lines = spread(read_table(spark, data_dir, "rows_lines"), "file_id", "line_no")
+    lines = read_table(spark, data_dir, "rows_lines", spread_by=["file_id", "line_no"])
     return rows_files.parse_rows_files(lines, scratch_folder(spark, "parsed-rows")).rows
 
 
@@ -44,4 +44,4 @@ def reconcile_scripts_with_rules(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _script_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "script_files"), "script_id")
+    return read_table(spark, data_dir, "script_files", spread_by=["script_id"])

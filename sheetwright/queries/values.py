@@ -48,6 +48,12 @@ def sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered.withColumn("row_tuple", values_tuple(map(F.col, FIELDS)))
 
 
+def values_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of an ordinary typed table, ``lineitem``, as a tuple of all its columns."""
+    items = read_table(spark, data_dir, "lineitem", spread_by=["l_orderkey", "l_partkey"])
+    return literals.values_tuples(items, items.columns)
+
+
 def null_aware_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row as a tuple in which blanks are NULL and only the date columns are read as dates."""
     rows = spread_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *FIELDS)

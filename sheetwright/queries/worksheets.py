@@ -7,13 +7,14 @@ from sheetwright.operators.cleaning import clean_text
 from sheetwright.plans import profiling, revisions, sheet_checks, staging, workbooks, worksheets
 from sheetwright.queries.inputs import spread_sheet_rows
 from sheetwright.schema import COLUMNS, FIELDS
-from sheetwright.sources.tables import read_table, spread
+from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_folder
 
 
 def workbook_tab_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tab of every readable workbook, with its length and how many of the ten headers it has."""
-    return workbooks.catalog_tabs(spread(read_table(spark, data_dir, "workbooks"), "workbook_id").select("workbook_id", "content"))
+    attached = read_table(spark, data_dir, "workbooks", spread_by=["workbook_id"])
+    return workbooks.catalog_tabs(attached.select("workbook_id", "content"))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def lost_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.lost_leading_zeros(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "tariff_rules"))
 
 
+def literal_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that SQL Server or sqlcmd would refuse or silently change."""
+    return profiling.literal_hazards(spread_sheet_rows(spark, data_dir))
+
+
 def heading_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved rules per work item, heading and country, with subtotals."""
     return profiling.heading_count_rollup(spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))

@@ -64,7 +64,11 @@ class Version:
         """Create the folder ``name``, write each ``content`` under its ``file_name``, and return the manifest."""
         folder = f"{self.path}/{name}"
         create_folder(folder)
-        return self.write_table(f"{name}_manifest", file_sink.writing(files, folder, self._drafts, keep_finished), **figures)
+        manifest = f"{name}_manifest"
+        if keep_finished:
+            attempt = 1 + sum(entry.startswith(manifest) for entry in names_in(self.path))
+            manifest = self.report["manifest"] = f"{manifest}-{attempt}"
+        return self.write_table(manifest, file_sink.writing(files, folder, self._drafts, keep_finished), **figures)
 
     def write_batches(self, batches: DataFrame, subfolder: Column | None = None, keep_finished: bool = False) -> DataFrame:
         """Write each ``statement`` to ``batches/[subfolder/]batch_<batch_id>.sql`` and return the manifest."""

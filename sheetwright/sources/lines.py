@@ -56,7 +56,7 @@ def merge_files(
     sort_key = natural_sort_key(F.col("file_name")) if order == "natural" else F.col("file_name")
     counted = materialize(_with_line_counts(_splits(files, split_bytes)).withColumn("sort_key", sort_key), "line-counts")
     in_folder = ["sort_key", "file_name", "byte_offset", "path"]
-    return _read_splits(add_row_id(counted, in_folder, ["folder"], name="first_line", weight=F.col("n_lines")))
+    return _read_splits(add_row_id(counted, in_folder, ["folder"], name="first_line", weight="n_lines"))
 
 
 def _splits(files: DataFrame, split_bytes: int) -> DataFrame:

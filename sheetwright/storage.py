@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from os.path import abspath
 from typing import Any
 
@@ -18,6 +20,7 @@ _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _filesystems: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -105,6 +108,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{qualify(spark, root)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_table(spark: SparkSession, label: str) -> str:
+    """A fresh scratch folder that the enclosing ``scratch_scope``, if there is one, will remove."""
+    location = scratch_folder(spark, label)
+    _scratch_tables.get([]).append(location)
+    return location
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Store rows in a scratch table, so that later passes neither recompute them nor lose them with an executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))[0]
+    return write_table(rows, scratch_table(rows.sparkSession, label))[0]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch tables that were made inside, and nothing else. Published output stays."""
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for filesystem, path in map(open_filesystem, filter(is_folder, made)):
+            filesystem.delete_dir(path)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sheetwright.schema import SHEET_ROWS
 from sheetwright.sinks.output import OutputFolder, Version
+from sheetwright.storage import scratch_scope
 
 # State that grows with the data belongs on disk rather than on the heap. A session's own choice is respected.
 _STATE_SETTINGS = {
@@ -74,7 +75,8 @@ class StreamingJob(ABC):
             # The stream's state advances only if the delivery is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.deliver(rows, self.output.begin(label))
+            with scratch_scope():
+                self.deliver(rows, self.output.begin(label))
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetwright.functions.cells import Cell
+from sheetwright.functions.cells import Cell, view_column
 from sheetwright.functions.text import is_digits
 from sheetwright.operators.cleaning import all_blank
 from sheetwright.operators.dedup import last_per_key
@@ -30,8 +30,8 @@ class DailyQuality(StreamingJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         signs = {
             "n_empty": all_blank(arrivals, FIELDS),
-            "n_bad_codes": ~is_digits(Cell.of(arrivals, "htsnum").clean_text()),
-            "n_bad_end_dates": ~Cell.of(arrivals, "endeffdate").date_text().eqNullSafe(OPEN_END),
+            "n_bad_codes": ~is_digits(view_column(arrivals, "htsnum", Cell.clean_text)),
+            "n_bad_end_dates": ~view_column(arrivals, "endeffdate", Cell.date_text).eqNullSafe(OPEN_END),
         }
         days = arrivals.withColumns(signs).groupBy(F.expr("date(saved_at) AS saved_day"))
         return days.agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in signs))
