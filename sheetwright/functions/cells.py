@@ -181,7 +181,8 @@ def view_array(rows: DataFrame, names: Sequence[str], view: View) -> Column:
     The plan holds the view once rather than once per column. Ten copies make a method too large for the JVM to
     compile, and take longer to optimize than a small table takes to render.
     """
-    return F.expr(f"transform(array({', '.join(map(identifier, names))}), cell -> {view(Cell.of(rows, names[0], 'cell'))})")
+    element = Cell.of(rows, names[0], "cell")
+    return F.expr(f"transform(array({', '.join(map(identifier, names))}), cell -> {view(element)})")
 
 
 def map_cells(rows: DataFrame, columns: Iterable[str], view: View) -> DataFrame:
@@ -190,7 +191,8 @@ def map_cells(rows: DataFrame, columns: Iterable[str], view: View) -> DataFrame:
     mixed = [name for name, cell in cells.items() if cell.is_mixed]
     views = {name: f"_views[{mixed.index(name)}]" if cell.is_mixed else view(cell) for name, cell in cells.items()}
     viewed = rows.withColumn("_views", view_array(rows, mixed, view)) if mixed else rows
-    return viewed.selectExpr(*(f"{views[name]} AS {identifier(name)}" if name in views else identifier(name) for name in rows.columns))
+    results = {name: f"{value} AS {identifier(name)}" for name, value in views.items()}
+    return viewed.selectExpr(*(results.get(name, identifier(name)) for name in rows.columns))
 
 
 def _boolean_text(boolean: Fragment) -> Fragment:

@@ -54,7 +54,8 @@ def _exact_digits(x: Fragment) -> Fragment:
     """
     halvings = f"(int(log2({x})) - 60)"
     reduced = f"bigint({x} / pow(2, {halvings}))"
-    limbs = f"concat(array_repeat(0L, {_LIMBS_OF_LARGEST_DOUBLE - 2}), array({reduced} div {_LIMB}, {reduced} % {_LIMB}))"
+    zeros = f"array_repeat(0L, {_LIMBS_OF_LARGEST_DOUBLE - 2})"
+    limbs = f"concat({zeros}, array({reduced} div {_LIMB}, {reduced} % {_LIMB}))"
     doubled = f"transform(limbs, (limb, i) -> limb * 2 % {_LIMB} + coalesce(get(limbs, i + 1), 0L) * 2 div {_LIMB})"
     restored = f"aggregate(sequence(1, {halvings}), {limbs}, (limbs, step) -> {doubled})"
     return f"trim(LEADING '0' FROM array_join(transform({restored}, limb -> lpad(limb, {_LIMB_DIGITS}, '0')), ''))"

@@ -28,7 +28,8 @@ def learn_column_roles(grid_cells: DataFrame, held_out: Column, output: str) ->
     Learns from the columns whose header is one of the names and that are not held out.
     """
     headers = header_cells(grid_cells, COLUMNS, ["grid_id"]).where("column_position IS NOT NULL")
-    columns = _describe_columns(grid_cells).join(headers.selectExpr(*_COLUMN, "header AS known_role"), list(_COLUMN), "left")
+    roles = headers.selectExpr(*_COLUMN, "header AS known_role")
+    columns = _describe_columns(grid_cells).join(roles, list(_COLUMN), "left")
     columns = materialize(columns.withColumn("held_out", held_out), "column-features")
 
     version = OutputFolder(grid_cells.sparkSession, output).begin()
@@ -73,6 +74,6 @@ def _describe_columns(grid_cells: DataFrame) -> DataFrame:
         "commonest.typical_value",
         "left(commonest.typical_value, 2) AS opening",
         "CASE WHEN n >= 0.9 * last_row THEN 'full' WHEN n > 0.5 * last_row THEN 'gappy' ELSE 'sparse' END AS fullness",
-        "CASE WHEN n = 1 THEN 'single' WHEN n_values = 1 THEN 'constant' WHEN n_values <= 0.5 * n THEN 'repeating' ELSE 'varied' END"
-        " AS variety",
+        """CASE WHEN n = 1 THEN 'single' WHEN n_values = 1 THEN 'constant'
+                WHEN n_values <= 0.5 * n THEN 'repeating' ELSE 'varied' END AS variety""",
     )

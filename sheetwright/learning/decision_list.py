@@ -31,9 +31,11 @@ class DecisionList:
         """Learn from labelled rows. The empty context is always added, as the rule of last resort."""
         contexts = [*contexts, ()]
         cases = examples.groupBy(*_features(contexts), label).count()
-        votes = cases.select(_each_context(contexts), label, "count").groupBy("context", label).agg(F.sum("count").alias("n"))
-        rules = votes.groupBy("context").agg(
-            F.expr(f"max(struct(n, {label})).{label} AS prediction"), F.expr(f"max(n) / (sum(n) + {_DOUBT}) AS confidence")
+        votes = cases.select(_each_context(contexts), label, "count")
+        tallies = votes.groupBy("context", label).agg(F.sum("count").alias("n"))
+        rules = tallies.groupBy("context").agg(
+            F.expr(f"max(struct(n, {label})).{label} AS prediction"),
+            F.expr(f"max(n) / (sum(n) + {_DOUBT}) AS confidence"),
         )
         return cls(contexts, rules)
 
@@ -41,7 +43,8 @@ class DecisionList:
         """Add ``prediction`` and ``confidence``; they are null only if there was nothing to learn from."""
         features = _features(self.contexts)
         cases = rows.select(*features).distinct().select("*", _each_context(self.contexts))
-        best = lookup(cases, self.rules, ["context"]).groupBy(*features).agg(F.expr("max(struct(confidence, prediction)) AS best"))
+        applicable = lookup(cases, self.rules, ["context"])
+        best = applicable.groupBy(*features).agg(F.expr("max(struct(confidence, prediction)) AS best"))
         return lookup(rows, best.select(*features, "best.prediction", "best.confidence"), features, "left")
 
 

@@ -28,36 +28,40 @@ def learn_sheet_rejection(rows: DataFrame, sheets: DataFrame, held_out: Column,
     Learns from the approved and rejected sheets that are not held out. Reports the area under the ROC curve on the
     held-out ones: the chance that a rejected sheet ranks above an approved one.
     """
-    verdicts = sheets.selectExpr("sheet_id", "CASE review WHEN 'rejected' THEN true WHEN 'approved' THEN false END AS was_rejected")
+    was_rejected = "CASE review WHEN 'rejected' THEN true WHEN 'approved' THEN false END"
+    verdicts = sheets.selectExpr("sheet_id", f"{was_rejected} AS was_rejected", f"double({was_rejected}) AS label")
     version = OutputFolder(rows.sparkSession, output).begin()
     examples = version.write_table(
         "features",
         _describe_sheets(rows).join(verdicts, "sheet_id").withColumn("held_out", held_out),
         could_learn=_has_both_verdicts("NOT held_out"),
         could_evaluate=_has_both_verdicts("held_out"),
-    ).withColumns({"features": array_to_vector("signs"), "label": F.expr("double(was_rejected)")})
+    )
 
-    if version.report["could_learn"]:
-        model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples.where("NOT held_out AND label IS NOT NULL"))
-        weights = model.coefficients.toArray().tolist()
-        version.report |= {"intercept": model.intercept, "weights": weights}
-        log_odds = " + ".join([f"{model.intercept!r}D", *(f"{weight!r}D * signs[{i}]" for i, weight in enumerate(weights))])
-        scored = examples.withColumn("risk", F.expr(f"1 / (1 + exp(-({log_odds})))"))
-    else:
-        scored = examples.withColumn("risk", F.lit(0.5))
-    risks = version.write_table("risks", scored.select("sheet_id", "was_rejected", "held_out", "risk"))
+    intercept, weights = _fit(examples.where("NOT held_out")) if version.report["could_learn"] else (0.0, [])
+    log_odds = " + ".join([f"{intercept!r}D", *(f"{weight!r}D * signs[{i}]" for i, weight in enumerate(weights))])
+    scored = examples.withColumn("risk", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+    risks = version.write_table("risks", scored.drop("signs"))
 
-    judged = risks.where("held_out AND was_rejected IS NOT NULL").withColumn("label", F.expr("double(was_rejected)"))
+    judged = risks.where("held_out AND label IS NOT NULL")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    version.report["held_out_auc"] = evaluator.evaluate(judged) if version.report["could_evaluate"] else None
-    return version.publish(risks)
+    auc = evaluator.evaluate(judged) if version.report["could_evaluate"] else None
+    version.report |= {"intercept": intercept, "weights": weights, "held_out_auc": auc}
+    return version.publish(risks.select("sheet_id", "was_rejected", "held_out", "risk"))
+
+
+def _fit(examples: DataFrame) -> tuple[float, list[float]]:
+    labelled = examples.where("label IS NOT NULL").withColumn("features", array_to_vector("signs"))
+    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(labelled)
+    return model.intercept, model.coefficients.toArray().tolist()
 
 
 def _describe_sheets(rows: DataFrame) -> DataFrame:
     """Per sheet and sign: whether any row shows it, and the square root of the share that do, as a few weigh much."""
     checked = check_rows(rows).withColumn("faulty_columns", F.col("faults.column_name"))
     shares = checked.groupBy("sheet_id").agg(*(F.expr(f"avg(int({sign})) AS {name}") for name, sign in _SIGNS.items()))
-    return shares.selectExpr("sheet_id", f"array({', '.join(f'sign({name}), sqrt({name})' for name in _SIGNS)}) AS signs")
+    features = ", ".join(f"double({name} > 0), sqrt({name})" for name in _SIGNS)
+    return shares.selectExpr("sheet_id", f"array({features}) AS signs")
 
 
 def _has_both_verdicts(among: str) -> Column:

@@ -21,7 +21,8 @@ def check_batch_size(batch_size: int) -> None:
     if isinstance(batch_size, bool) or not isinstance(batch_size, int) or batch_size < 1:
         raise ValueError(f"The batch size must be a whole number of at least 1, not {batch_size!r}")
     if batch_size > VALUES_ROW_LIMIT:
-        warnings.warn(f"SQL Server refuses more than {VALUES_ROW_LIMIT} rows per INSERT; got {batch_size}", stacklevel=3)
+        message = f"SQL Server refuses more than {VALUES_ROW_LIMIT} rows per INSERT; got {batch_size}"
+        warnings.warn(message, stacklevel=3)
 
 
 def assign_batches(
@@ -69,9 +70,14 @@ def insert_batches(
 
     Besides the columns of ``insert_statements``, ``first_row`` holds the ``order_by`` values at which a batch starts.
     """
-    check_batch_size(batch_size)
-    rendered = row_tuple(rows, columns, style).alias("row_tuple")
-    numbered = add_row_id(rows, order_by, partition_by, name="_row_id")
-    tuples = numbered.select(*partition_by, "_row_id", F.struct(*map(identifier, order_by)).alias("_order"), rendered)
-    batched = batches_by_row_id(tuples, "_row_id", batch_size)
-    return insert_statements(batched, table, columns, partition_by, first_row=F.min("_order"))
+    positions = position_columns(order_by)
+    rendered = positions | {"row_tuple": row_tuple(rows, columns, style)}
+    tuples = rows.withColumns(rendered).select(*partition_by, *rendered)
+    first_row = F.min(F.struct(*(F.col(position).alias(name) for position, name in zip(positions, order_by))))
+    batched = assign_batches(tuples, list(positions), batch_size, partition_by)
+    return insert_statements(batched, table, columns, partition_by, first_row=first_row)
+
+
+def position_columns(order_by: Sequence[str]) -> dict[str, Column]:
+    """Copies of the order columns under reserved names, since the originals may be among those that get rendered."""
+    return {f"_position_{i}": F.col(identifier(name)) for i, name in enumerate(order_by)}

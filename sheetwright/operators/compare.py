@@ -12,8 +12,12 @@ def differing_keys(sides: DataFrame, keys: Sequence[str], values: Sequence[str])
     ``sides`` holds the rows of both, told apart by ``is_left``. Two aggregates stand in for a full outer join, so a
     key with very many rows is never gathered in one task.
     """
-    variants = sides.groupBy(*keys, *values).agg(F.expr("any(is_left) AS in_left"), F.expr("any(NOT is_left) AS in_right"))
+    variants = sides.groupBy(*keys, *values).agg(
+        F.expr("any(is_left) AS in_left"), F.expr("any(NOT is_left) AS in_right")
+    )
     counted = variants.groupBy(*keys).agg(
-        F.expr("count_if(in_left) AS n_left"), F.expr("count_if(in_right) AS n_right"), F.expr("any(in_left != in_right) AS differs")
+        F.expr("count_if(in_left) AS n_left"),
+        F.expr("count_if(in_right) AS n_right"),
+        F.expr("any(in_left != in_right) AS differs"),
     )
     return counted.where("differs").drop("differs")

@@ -31,7 +31,7 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
         walks, figures = write_table(walks, folder, n_walking=F.count_if(~F.col("at_root")))
         # As long as any walk can end, every pass ends at least one; the rest go around cycles.
         if figures["n_walking"] in (0, n_walking_before):
-            return walks.selectExpr(node, "if(at_root, reached, NULL) AS root_id", "if(at_root, n_steps, NULL) AS n_steps")
+            break
         n_walking_before = figures["n_walking"]
         ahead = walks.selectExpr(f"{node} AS reached", "reached AS next", "n_steps AS more", "at_root AS arrives")
         walking = walks.where("NOT at_root")
@@ -39,6 +39,7 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
             jumped = lookup(walking, ahead, ["reached"])
             walking = jumped.selectExpr(node, "next AS reached", "n_steps + more AS n_steps", "arrives AS at_root")
         walks = walks.where("at_root").unionByName(walking)
+    return walks.selectExpr(node, "if(at_root, reached, NULL) AS root_id", "if(at_root, n_steps, NULL) AS n_steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

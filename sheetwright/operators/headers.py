@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions.cells import Cell, ColumnError, view_column
 from sheetwright.functions.fragments import Fragment, identifier, string
 from sheetwright.operators.joins import lookup
+from sheetwright.operators.tasks import share_out
 
 _ROWS_PER_BLOCK = 65_536
 
@@ -80,11 +81,11 @@ def grid_rows(grid: DataFrame, valid_sheets: DataFrame, columns: Sequence[str],
     placed = lookup(data, positions.join(valid_sheets, list(sheet_key), "left_semi"), [*sheet_key, "col_no"])
     extents = data.groupBy(*sheet_key).agg(F.max("row_no").alias("last_row"))
     every_row = _row_numbers(extents.join(valid_sheets, list(sheet_key), "left_semi"), sheet_key)
-    by_position = "map_from_entries(collect_list(struct(column_position, cell)) FILTER (WHERE cell IS NOT NULL)) AS cells"
+    entries = "collect_list(struct(column_position, cell)) FILTER (WHERE cell IS NOT NULL)"
     return (
         placed.unionByName(every_row, allowMissingColumns=True)
         .groupBy(*sheet_key, "row_no")
-        .agg(F.expr(by_position))
+        .agg(F.expr(f"map_from_entries({entries}) AS cells"))
         .selectExpr(*sheet_key, "row_no", *(f"cells[{i}] AS {identifier(name)}" for i, name in enumerate(columns, 1)))
     )
 
@@ -100,5 +101,4 @@ def _row_numbers(extents: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
     """1 to ``last_row`` for each worksheet, made block by block so that a long one is shared among tasks."""
     blocks = extents.selectExpr("*", f"explode(sequence(1L, last_row, {_ROWS_PER_BLOCK})) AS first_row")
     numbers = f"explode(sequence(first_row, least(last_row, first_row + {_ROWS_PER_BLOCK - 1}))) AS row_no"
-    n_tasks = int(extents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(n_tasks, *sheet_key, "first_row").selectExpr(*sheet_key, numbers)
+    return share_out(blocks, *sheet_key, "first_row").selectExpr(*sheet_key, numbers)

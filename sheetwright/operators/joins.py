@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.operators.tasks import share_out
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key. Null keys match each other.
@@ -18,7 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size_column: str, tile_rows: int = 256) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size_column: str, tile_rows: int = 256
+) -> DataFrame:
     """Inner join for keys that have many rows on both sides, where the output rather than the input is large.
 
     ``size_column``, on both sides, is the number of right rows with the key. These are cut into tiles of about
@@ -26,7 +30,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size_colu
     """
     n_tiles = F.ceil(F.col(size_column) / tile_rows)
     tile = [*keys, size_column, "_tile"]
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visitors = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     tiles = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), n_tiles))
-    return visitors.repartition(n_tasks, *tile).join(tiles, tile).drop("_tile")
+    return share_out(visitors, *tile).join(tiles, tile).drop("_tile")

@@ -6,7 +6,6 @@ from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sheetwright.functions.cells import Cell, ColumnError, View, map_cells, view_array, view_column
 from sheetwright.functions.tsql import values_tuple

@@ -57,25 +57,29 @@ def size_limited_batches(
     if n_chunks == 1:
         entered = chunks.withColumn("state", F.lit(0).cast("long"))
     else:
-        transitions = materialize(chunks.select(*partition_by, "chunk", exit_states(sizes).alias("exits")), "chunk-exits")
-        entered = lookup(chunks, _entry_states(transitions, partition_by, n_chunks, max_rows), [*partition_by, "chunk"])
+        exits = materialize(chunks.select(*partition_by, "chunk", exit_states(sizes).alias("exits")), "chunk-exits")
+        entered = lookup(chunks, _entry_states(exits, partition_by, n_chunks, max_rows), [*partition_by, "chunk"])
 
+    cut = "transform(slice(bounds, 2, size(bounds)), (stop, i) -> slice(members, bounds[i] + 1, stop - bounds[i]))"
     batches = entered.withColumn("bounds", batch_bounds(sizes, "state")).selectExpr(
-        *partition_by,
-        f"state div {max_rows} AS batches_before",
-        "posexplode(transform(slice(bounds, 2, size(bounds)), (stop, i) -> slice(members, bounds[i] + 1, stop - bounds[i])))",
+        *partition_by, f"state div {max_rows} AS batches_before", f"posexplode({cut}) AS (pos, batch)"
     )
     return batches.selectExpr(
         *partition_by,
         "batches_before + pos AS batch_id",
-        *(f"col[0].{name} AS {name}" for name in order_by),
-        "bigint(size(col)) AS n_rows",
-        f"aggregate(col.{size_column}, 0L, (total, size) -> total + size) AS {size_column}",
+        *(f"batch[0].{name} AS {name}" for name in order_by),
+        "bigint(size(batch)) AS n_rows",
+        f"aggregate(batch.{size_column}, 0L, (total, size) -> total + size) AS {size_column}",
     )
 
 
 def _chunks(
-    sized: DataFrame, size_column: str, order_by: Sequence[str], partition_by: Sequence[str], chunk_rows: int, max_rows: int
+    sized: DataFrame,
+    size_column: str,
+    order_by: Sequence[str],
+    partition_by: Sequence[str],
+    chunk_rows: int,
+    max_rows: int,
 ) -> DataFrame:
     """Each chunk's ``members`` in order, followed by the rows of the next chunk that its last batch could reach."""
     own = f"(row_id - 1) div {chunk_rows}"
@@ -99,7 +103,8 @@ def _entry_states(transitions: DataFrame, partition_by: Sequence[str], n_chunks:
     blocks = transitions.groupBy(*partition_by, F.expr(f"chunk div {CHUNKS_PER_BLOCK} AS block")).agg(
         F.expr("sort_array(collect_list(struct(chunk, exits))).exits AS steps")
     )
-    composed = f"aggregate(steps, sequence(0L, {max_rows - 1}), (states, exits) -> transform(states, s -> {advanced('s')}))"
+    every_offset = f"sequence(0L, {max_rows - 1})"
+    composed = f"aggregate(steps, {every_offset}, (states, exits) -> transform(states, s -> {advanced('s')}))"
     block_states = _entry_states(
         blocks.selectExpr(*partition_by, "block AS chunk", f"{composed} AS exits"),
         partition_by,

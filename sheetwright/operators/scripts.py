@@ -79,8 +79,8 @@ def extract_tuples(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def split_tuples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``row_tuple``, a complete tuple, by one text column per value."""
     values = F.transform(tuples.value_tokens(F.col("row_tuple")), tuples.token_value)
-    split = rows.withColumn("_values", values).withColumns({name: F.expr(f"_values[{i}]") for i, name in enumerate(columns)})
-    return split.drop("row_tuple", "_values")
+    by_name = {name: F.expr(f"_values[{i}]") for i, name in enumerate(columns)}
+    return rows.withColumn("_values", values).withColumns(by_name).drop("row_tuple", "_values")
 
 
 def _header(table: str, columns: Columns) -> list[Column]:

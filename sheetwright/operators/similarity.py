@@ -64,7 +64,8 @@ def _shared_blocks(elements: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_holders"), *(F.bit_xor(name).alias(name) for name in _BLOCK))
         .where("n_holders > 1")
     )
-    return lookup(elements, holders, _ELEMENT).groupBy("id", "size", *_BLOCK, "n_holders").agg(F.count("*").alias("weight"))
+    shared = lookup(elements, holders, _ELEMENT)
+    return shared.groupBy("id", "size", *_BLOCK, "n_holders").agg(F.count("*").alias("weight"))
 
 
 def _near_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:

@@ -25,9 +25,6 @@ from sheetwright.storage import materialize
 
 BACKUP_TABLE = "[dbo].[tariff_rules_backup]"
 
-# SQL Server would store N'' in a DATETIME column as 1900-01-01, so a missing export date must be a true NULL.
-_DEPLOYED_STYLE = LiteralStyle(null_columns=["exportdate"])
-
 _WORK_TABLE = "#approved_rules"
 
 _OPENING = """\
@@ -83,7 +80,9 @@ def deployment_preview(staged: DataFrame, rules: DataFrame) -> DataFrame:
         first_of_each_key(per_item.drop("n_rows"))
         .join(stored_keys, list(RULE_KEY), "left")
         .join(stored_rules, list(FIELDS), "left")
-        .selectExpr("work_item_id", "CASE WHEN has_rule THEN 'identical' WHEN has_key THEN 'conflicting' ELSE 'new' END AS fate")
+        .selectExpr(
+            "work_item_id", "CASE WHEN has_rule THEN 'identical' WHEN has_key THEN 'conflicting' ELSE 'new' END AS fate"
+        )
     )
     return (
         classified.unionByName(per_item.select("work_item_id", "n_rows"), allowMissingColumns=True)
@@ -102,13 +101,17 @@ def export_delta_batches(
     """Write INSERT batches for just the rule keys that the table lacks, as ``batches/<work item>/batch_<n>.sql``."""
     check_batch_size(batch_size)
     lacking = materialize(not_yet_stored(first_of_each_key(staged), rules), "new-rules")
-    batches = insert_batches(lacking, table, FIELD_TO_COLUMN, SHEET_ORDER, batch_size, ["work_item_id"], _DEPLOYED_STYLE)
+    batches = _batches_per_work_item(lacking, table, batch_size)
     version = OutputFolder(staged.sparkSession, output).begin()
     return version.publish(read_texts(version.write_batches(batches, F.col("work_item_id")), "statement"))
 
 
 def export_deployment_scripts(
-    staged: DataFrame, work_items: DataFrame, output: str, table: str = RULES_TABLE, batch_size: int = DEFAULT_BATCH_SIZE
+    staged: DataFrame,
+    work_items: DataFrame,
+    output: str,
+    table: str = RULES_TABLE,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> JobResult:
     """Write ``scripts/deploy_<work item>.sql``: backup, guarded insert, transaction and error handling.
 
@@ -117,8 +120,9 @@ def export_deployment_scripts(
     """
     check_batch_size(batch_size)
     approved = materialize(first_per_key(staged, [*RULE_KEY, "work_item_id"], SHEET_ORDER), "approved-rules")
-    batches = insert_batches(approved, _WORK_TABLE, FIELD_TO_COLUMN, SHEET_ORDER, batch_size, ["work_item_id"], _DEPLOYED_STYLE)
-    body = batches.selectExpr("work_item_id", "batch_id + 2 AS section_no", "'rows' AS section", "n_rows", "statement AS sql_text")
+    body = _batches_per_work_item(approved, _WORK_TABLE, batch_size).selectExpr(
+        "work_item_id", "batch_id + 2 AS section_no", "'rows' AS section", "n_rows", "statement AS sql_text"
+    )
 
     scripts = approved.groupBy("work_item_id").count().join(work_items, "work_item_id", "left")
     values = _template_values(table)
@@ -151,18 +155,26 @@ def export_backup_script(
     rendered = values_tuple(view_column(rules, name, Cell.exact_literal) for name in FIELDS).alias("row_tuple")
     # Equal tuples may come in any order; telling them apart lets a much-repeated one span several tasks.
     tuples = materialize(rules.select(rendered, F.monotonically_increasing_id().alias("copy")), "rule-tuples")
+    batched = assign_batches(tuples, ["row_tuple", "copy"], batch_size)
     version = OutputFolder(rules.sparkSession, output).begin()
-    manifest = version.write_batches(insert_statements(assign_batches(tuples, ["row_tuple", "copy"], batch_size), table, COLUMNS))
+    manifest = version.write_batches(insert_statements(batched, table, COLUMNS))
     n_written, n_stored = version.report["n_rows_written"], rules.count()
     if n_written != n_stored:
         raise RuntimeError(f"The backup holds {n_written} rows, but the table has {n_stored}")
     return version.publish(read_texts(manifest, "statement"))
 
 
+def _batches_per_work_item(staged: DataFrame, table: str, batch_size: int) -> DataFrame:
+    # SQL Server would store N'' in a DATETIME column as 1900-01-01, so a missing export date must be a true NULL.
+    style = LiteralStyle(null_columns=["exportdate"])
+    return insert_batches(staged, table, FIELD_TO_COLUMN, SHEET_ORDER, batch_size, ["work_item_id"], style)
+
+
 def _template_values(table: str) -> dict[str, Column | str]:
     stem, bracket = (table[:-1], "]") if table.endswith("]") else (table, "")
     backup = F.concat(F.lit(f"{stem}_backup_"), F.col("work_item_id").cast("string"), F.lit(bracket))
     key_columns = (FIELD_TO_COLUMN[name] for name in RULE_KEY)
+    key_tests = (f"COALESCE(existing.[{name}], N'') = approved.[{name}]" for name in key_columns)
     return {
         "work_item_id": F.col("work_item_id"),
         "title": comment_text(F.col("title")),
@@ -173,5 +185,5 @@ def _template_values(table: str) -> dict[str, Column | str]:
         "columns": column_list(COLUMNS),
         "backup": backup,
         "backup_name": F.replace(backup, F.lit("'"), F.lit("''")),
-        "same_key": "\n      AND ".join(f"COALESCE(existing.[{name}], N'') = approved.[{name}]" for name in key_columns),
+        "same_key": "\n      AND ".join(key_tests),
     }

@@ -16,6 +16,7 @@ from sheetwright.operators.batching import (
     check_batch_size,
     insert_batches,
     insert_statements,
+    position_columns,
 )
 from sheetwright.operators.dedup import dedup_keep_first, spelling_hash
 from sheetwright.operators.headers import normalize_headers, select_contract
@@ -147,11 +148,8 @@ def _distinct_tuples(
     partition_by: Sequence[str],
     style: LiteralStyle = DEFAULT_STYLE,
 ) -> tuple[DataFrame, list[str]]:
-    """The distinct rows, rendered and stored, and the columns that now hold their order.
-
-    The order is copied first, because it may well be given by exported columns, which rendering replaces.
-    """
-    positions = {f"_position_{i}": rows[identifier(name)] for i, name in enumerate(order_by)}
+    """The distinct rows, rendered and stored, and the columns that now hold their order."""
+    positions = position_columns(order_by)
     render = partial(values_tuples, style=style)
     placed = rows.withColumns(positions).select(*partition_by, *positions, *map(identifier, columns))
     distinct = dedup_keep_first(placed, list(columns), list(positions), partition_by, render)

@@ -32,6 +32,8 @@ _HAZARDOUS_TEXT = {
     "sqlcmd_variable": r"\$\(",
     "batch_separator": r"(?i)\n[ \t]*GO[ \t]*\r?\n",
 }
+
+# A cheap first test: hazardous text holds one of the first two characters, and a date the third.
 _HAZARD_SIGNS = r"[\n$:]"
 
 
@@ -39,7 +41,9 @@ def column_type_profile(rows: DataFrame) -> DataFrame:
     """Per column and kind of cell: how many there are, in how many sheets, and how long their clean text gets."""
     cells = _one_row_per_cell(rows)
     cell = Cell.of(cells, "cell")
-    described = cells.selectExpr("sheet_id", "column_name", f"{cell.kind()} AS kind", f"length({cell.clean_text()}) AS length")
+    described = cells.selectExpr(
+        "sheet_id", "column_name", f"{cell.kind()} AS kind", f"length({cell.clean_text()}) AS length"
+    )
     return described.groupBy("column_name", "kind").agg(
         F.count("*").alias("n_cells"),
         F.count_distinct("sheet_id").alias("n_sheets"),
@@ -77,8 +81,9 @@ def lost_leading_zeros(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def heading_count_rollup(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """Approved rows, rules and codes per work item, heading and country, with exact subtotals at every depth."""
     levels = ["work_item_id", "chapter99", "countryoforigin"]
-    keys = coded_rows(approved_rows(rows, sheets), "work_item_id", fields=RULE_KEY).groupBy("work_item_id", *RULE_KEY).count()
-    subtotals = keys.withColumn("rule", F.struct(*RULE_KEY)).rollup(*levels).agg(
+    approved = coded_rows(approved_rows(rows, sheets), "work_item_id", fields=RULE_KEY)
+    keys = approved.groupBy("work_item_id", *RULE_KEY).count().withColumn("rule", F.struct(*RULE_KEY))
+    subtotals = keys.rollup(*levels).agg(
         F.expr(f"{len(levels)} - bit_count(grouping_id()) AS group_depth"),
         F.sum("count").alias("n_rows"),
         F.count_distinct("rule").alias("n_rules"),
@@ -96,7 +101,11 @@ def approx_distinct_rules(rows: DataFrame) -> DataFrame:
     return (
         coded_rows(rows, fields=RULE_KEY)
         .groupBy("chapter99")
-        .agg(F.count("*").alias("n_rows"), estimate(*RULE_KEY).alias("approx_rules"), estimate("htsnum").alias("approx_codes"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            estimate(*RULE_KEY).alias("approx_rules"),
+            estimate("htsnum").alias("approx_codes"),
+        )
     )
 
 
@@ -111,7 +120,9 @@ def approx_tuple_sizes(rows: DataFrame) -> DataFrame:
         F.percentile_approx("n_bytes", [0.5, 0.99, 0.999], _PERCENTILE_ACCURACY).alias("at"),
         F.max("n_bytes").alias("max_bytes"),
     )
-    return summary.selectExpr("tarifftype", "n_rows", "at[0] AS p50_bytes", "at[1] AS p99_bytes", "at[2] AS p999_bytes", "max_bytes")
+    return summary.selectExpr(
+        "tarifftype", "n_rows", "at[0] AS p50_bytes", "at[1] AS p99_bytes", "at[2] AS p999_bytes", "max_bytes"
+    )
 
 
 def literal_hazards(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def reconcile_sheets_with_rules(staged: DataFrame, rules: DataFrame, work_items:
     approved = staged.selectExpr("work_item_id", *FIELDS, "true AS is_left")
     stored = stored_text(rules, "work_item_id").withColumn("is_left", F.lit(False))
     deployed = work_items.where("item_state = 'deployed'").select("work_item_id")
-    sides = approved.unionByName(stored).join(deployed, "work_item_id", "left_semi")
+    sides = lookup(approved.unionByName(stored), deployed, ["work_item_id"], "left_semi")
     return differing_keys(sides, ["work_item_id", *RULE_KEY], NON_KEY_FIELDS).selectExpr(
         "work_item_id",
         *RULE_KEY,

@@ -38,7 +38,9 @@ def sheet_lineage(sheets: DataFrame) -> DataFrame:
     """
     traced = trace_roots(sheets, "sheet_id", "replaces_id")
     approved = traced.where("root_id IS NOT NULL").join(sheets.where("review = 'approved'"), "sheet_id")
-    current = approved.groupBy("root_id").agg(F.expr("max(struct(n_steps, received_at, sheet_id)).sheet_id AS current_id"))
+    current = approved.groupBy("root_id").agg(
+        F.expr("max(struct(n_steps, received_at, sheet_id)).sheet_id AS current_id")
+    )
     return lookup(traced, current, ["root_id"], "left")
 
 
@@ -54,10 +56,12 @@ def linked_work_items(rows: DataFrame) -> DataFrame:
     Only complete keys with a code of digits link. A group is named after its lowest work item.
     """
     is_complete = F.expr(" AND ".join(f"{name} != ''" for name in RULE_KEY)) & is_digits(F.col("htsnum"))
-    uses = materialize(keep_where(coded_rows(rows, "work_item_id", fields=RULE_KEY), is_complete).distinct(), "key-uses")
+    keys = keep_where(coded_rows(rows, "work_item_id", fields=RULE_KEY), is_complete)
+    uses = materialize(keys.distinct(), "key-uses")
     # Linking each user of a key to its lowest user connects them all with as many links as there are users.
-    shared = uses.groupBy(*RULE_KEY).agg(F.min("work_item_id").alias("lowest"), F.count("*").alias("n_users")).where("n_users > 1")
-    followers = connected_components(lookup(uses, shared, RULE_KEY).select("work_item_id", "lowest")).toDF("work_item_id", "group_id")
+    users = uses.groupBy(*RULE_KEY).agg(F.min("work_item_id").alias("lowest"), F.count("*").alias("n_users"))
+    links = lookup(uses, users.where("n_users > 1"), RULE_KEY).select("work_item_id", "lowest")
+    followers = connected_components(links).toDF("work_item_id", "group_id")
 
     items = rows.select("work_item_id").distinct().join(followers, "work_item_id", "left")
     grouped = items.withColumn("group_id", F.coalesce("group_id", "work_item_id"))

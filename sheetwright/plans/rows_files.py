@@ -62,16 +62,18 @@ def lint_rows_files(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
             "is_header": line.rlike(r"\A[ \t]*+SELECT "),
             "row_tuple": tuples.leading_tuple(line, COLUMNS),
         }
-    ).withColumn("terminates", F.expr("row_tuple != '' AND substr(line, instr(line, '(') + length(row_tuple), 2) = ');'"))
+    )
+    terminates = "row_tuple != '' AND substr(line, instr(line, '(') + length(row_tuple), 2) = ');'"
     first_has_comma = "min_by(has_comma, tuple_line_no)"
+    n_without_comma = "count(tuple_line_no) FILTER (WHERE NOT has_comma)"
     return marked.groupBy(*file_key).agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count(tuple_line_no) AS n_tuple_lines"),
         F.expr("count(tuple_line_no) FILTER (WHERE row_tuple = '') AS n_broken"),
         F.expr("any(is_header) AS has_header"),
         F.expr(f"{first_has_comma} IS TRUE AS first_has_comma"),
-        F.expr(f"count(tuple_line_no) FILTER (WHERE NOT has_comma) - int({first_has_comma} IS FALSE) AS n_missing_commas"),
-        F.expr("max_by(terminates, tuple_line_no) IS TRUE AS is_terminated"),
+        F.expr(f"{n_without_comma} - int({first_has_comma} IS FALSE) AS n_missing_commas"),
+        F.expr(f"max_by({terminates}, tuple_line_no) IS TRUE AS is_terminated"),
     )
 
 

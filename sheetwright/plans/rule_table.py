@@ -15,7 +15,7 @@ from sheetwright.operators.dedup import first_per_key, last_per_key
 from sheetwright.operators.joins import lookup
 from sheetwright.plans.staging import with_typed_dates
 from sheetwright.schema import FIELDS, RULE_KEY, SHEET_ORDER, TARIFF_RULES
-from sheetwright.sinks.output import JobResult, Version, total
+from sheetwright.sinks.output import JobResult, Version, count_each, total
 from sheetwright.sinks.tables import VersionedTable
 
 RULE_COLUMNS = tuple(TARIFF_RULES.names)
@@ -76,7 +76,8 @@ def idempotent_insert(table: RuleTable, staged: DataFrame) -> JobResult:
     additions = with_typed_dates(not_yet_stored(offered, before)).select(*RULE_COLUMNS)
     n_inserted = F.count("*")
     result = table.append(version, additions, n_inserted=n_inserted, n_skipped=version.report["n_staged"] - n_inserted)
-    return result.with_rows(before.withColumn("inserted", F.lit(False)).union(result.rows.withColumn("inserted", F.lit(True))))
+    stored, inserted = before.withColumn("inserted", F.lit(False)), result.rows.withColumn("inserted", F.lit(True))
+    return result.with_rows(stored.union(inserted))
 
 
 def upsert_rules(table: RuleTable, staged: DataFrame) -> JobResult:
@@ -88,21 +89,16 @@ def upsert_rules(table: RuleTable, staged: DataFrame) -> JobResult:
     rules = table.read()
     corrections = version.write_table("corrections", last_per_key(staged, _PERIOD_KEY, SHEET_ORDER))
 
-    def comparable(rows: DataFrame) -> DataFrame:
-        def texts(names: Sequence[str]) -> Column:
-            return F.struct(*(view_column(rows, name, Cell.stored_text).alias(name) for name in names))
-
-        return rows.withColumns({"period_key": texts(_PERIOD_KEY), "details": texts(_CORRECTABLE)})
-
     replaced = [*_CORRECTABLE, "work_item_id"]
-    offers = with_typed_dates(comparable(corrections)).select("period_key", F.struct("details", *replaced).alias("offer"))
+    offer = F.struct("details", *replaced).alias("offer")
+    offers = with_typed_dates(_comparable(corrections)).select("period_key", offer)
     differs = "details != offer.details"
-    merged = lookup(comparable(rules), offers, ["period_key"], "left").selectExpr(
+    merged = lookup(_comparable(rules), offers, ["period_key"], "left").selectExpr(
         *(f"if({differs}, offer.{name}, {name}) AS {name}" if name in replaced else name for name in RULE_COLUMNS),
         f"if({differs}, 'updated', 'kept') AS outcome",
     )
     additions = with_typed_dates(not_yet_stored(corrections, rules, _PERIOD_KEY))
-    figures = {f"n_{outcome}": F.expr(f"count_if(outcome = '{outcome}')") for outcome in ("kept", "updated", "inserted")}
+    figures = count_each("outcome", "kept", "updated", "inserted")
     return table.replace(version, merged.union(additions.selectExpr(*RULE_COLUMNS, "'inserted' AS outcome")), **figures)
 
 
@@ -141,7 +137,8 @@ def repair_rule_table(table: RuleTable) -> JobResult:
     }
     values = {name: value for (name, _), value in repairs.items()}
     flags = {flag: ~value.eqNullSafe(F.col(name)) for (name, flag), value in repairs.items()}
-    return table.replace(version, table.read().withColumns(values | flags), **{f"n_{flag}": F.count_if(flag) for flag in flags})
+    figures = {f"n_{flag}": F.count_if(flag) for flag in flags}
+    return table.replace(version, table.read().withColumns(values | flags), **figures)
 
 
 def dedup_rule_table(table: RuleTable) -> JobResult:
@@ -151,4 +148,14 @@ def dedup_rule_table(table: RuleTable) -> JobResult:
     texts = {f"{name}_text": view_column(rules, name, Cell.stored_text) for name in FIELDS}
     keyed = rules.withColumns({**texts, "is_unowned": F.isnull("work_item_id")})
     kept = first_per_key(keyed, list(texts), ["is_unowned", "work_item_id"], count_column="n_copies")
-    return table.replace(version, kept.select(*RULE_COLUMNS, "n_copies"), n_kept=F.count("*"), n_removed=total("n_copies - 1"))
+    collapsed = kept.select(*RULE_COLUMNS, "n_copies")
+    return table.replace(version, collapsed, n_kept=F.count("*"), n_removed=total("n_copies - 1"))
+
+
+def _comparable(rules: DataFrame) -> DataFrame:
+    """Add, as stored text, the ``period_key`` by which a merge matches rules and the ``details`` that it corrects."""
+
+    def texts(names: Sequence[str]) -> Column:
+        return F.struct(*(view_column(rules, name, Cell.stored_text).alias(name) for name in names))
+
+    return rules.withColumns({"period_key": texts(_PERIOD_KEY), "details": texts(_CORRECTABLE)})

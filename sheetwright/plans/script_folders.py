@@ -45,7 +45,9 @@ def merge_script_folders(
     lines = merge_files(list_files(spark, folder, subfolders), order)
     version = OutputFolder(spark, output).begin()
     name = F.expr("concat_ws('/', nullif(folder, ''), 'merged.sql')")
-    version.write_scripts(lines, ["folder"], name, n_files_found=F.expr("count_if(byte_offset = 0)"), n_lines=F.count("*"))
+    version.write_scripts(
+        lines, ["folder"], name, n_files_found=F.expr("count_if(byte_offset = 0)"), n_lines=F.count("*")
+    )
     return version.publish(lines)
 
 
@@ -80,7 +82,7 @@ def audit_batch_folders(files: DataFrame) -> DataFrame:
             "batch_no",
             "if(batch_no IS NULL, NULL, modified_at) AS modified_at",
             "array_size(gaps) - 1 AS n_found",
-            "array_size(gaps) > 1 AND startswith(script, 'INSERT INTO ') AND element_at(gaps, -1) = ';' AS is_well_formed",
+            "startswith(script, 'INSERT INTO ') AND element_at(gaps, -1) = ';' AS is_well_formed",
         )
     )
     starts = numbered.groupBy("folder").agg(F.min_by("modified_at", "batch_no").alias("started_at"))

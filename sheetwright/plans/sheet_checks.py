@@ -11,7 +11,9 @@ from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, NON_KEY_FIELDS, RULE_KEY
 
 def sheet_key_conflicts(rows: DataFrame) -> DataFrame:
     """Rule keys that one sheet lists with different values, of which a guarded insert would keep only the first."""
-    variants = coded_rows(rows, *SHEET_ORDER).groupBy("sheet_id", *FIELDS).agg(
+    # Only whether values differ matters. Their hashes are of fixed width, so Spark aggregates them without sorting.
+    hashed = coded_rows(rows, *SHEET_ORDER).withColumns({name: F.xxhash64(name) for name in NON_KEY_FIELDS})
+    variants = hashed.groupBy("sheet_id", *FIELDS).agg(
         F.count("*").alias("n_rows"), F.min("row_no").alias("first_row_no")
     )
     differing = ", ".join(f"if(min({name}) != max({name}), '{FIELD_TO_COLUMN[name]}', NULL)" for name in NON_KEY_FIELDS)
@@ -21,7 +23,9 @@ def sheet_key_conflicts(rows: DataFrame) -> DataFrame:
         F.min("first_row_no").alias("first_row_no"),
         F.expr(f"concat_ws(',', {differing}) AS differing_columns"),
     )
-    return keys.where("n_variants > 1").select("sheet_id", *RULE_KEY, "n_rows", "n_variants", "first_row_no", "differing_columns")
+    return keys.where("n_variants > 1").select(
+        "sheet_id", *RULE_KEY, "n_rows", "n_variants", "first_row_no", "differing_columns"
+    )
 
 
 def sheet_scope_check(rows: DataFrame, work_items: DataFrame, criteria: DataFrame) -> DataFrame:
@@ -31,16 +35,14 @@ def sheet_scope_check(rows: DataFrame, work_items: DataFrame, criteria: DataFram
     """
     scoped = ["countryoforigin", "tarifftype", "chapter99"]
     marked = rows.select("sheet_id", "work_item_id", *scoped, all_blank(rows, FIELDS).alias("is_empty"))
-    groups = clean_text(marked, scoped).groupBy("sheet_id", "work_item_id", *scoped).agg(F.expr("count_if(NOT is_empty) AS n"))
+    texts = clean_text(marked, scoped)
+    groups = texts.groupBy("sheet_id", "work_item_id", *scoped).agg(F.expr("count_if(NOT is_empty) AS n"))
 
     scopes = work_items.selectExpr("work_item_id", "countryoforigin AS item_country", "tarifftype AS item_type")
-    declared = criteria.where("chapter99 IS NOT NULL")
-    for table, key in (
-        (scopes, ["work_item_id"]),
-        (declared.selectExpr("work_item_id", "true AS has_headings").distinct(), ["work_item_id"]),
-        (declared.selectExpr("work_item_id", "chapter99", "true AS is_declared").distinct(), ["work_item_id", "chapter99"]),
-    ):
-        groups = lookup(groups, table, key, "left")
+    headings = criteria.where("chapter99 IS NOT NULL").selectExpr("work_item_id", "chapter99", "true AS is_declared")
+    restricted = headings.selectExpr("work_item_id", "true AS has_headings")
+    groups = lookup(groups, scopes.join(restricted.distinct(), "work_item_id", "full"), ["work_item_id"], "left")
+    groups = lookup(groups, headings.distinct(), ["work_item_id", "chapter99"], "left")
 
     failures = {
         "n_other_country": "countryoforigin != item_country",

@@ -12,7 +12,7 @@ from sheetwright.functions.text import is_digits
 from sheetwright.operators.cleaning import clean_text, keep_where
 from sheetwright.plans.worksheets import approved_rows
 from sheetwright.schema import DATE_FIELDS, FIELD_TO_COLUMN, FIELDS, OPEN_END, SHEET_ORDER
-from sheetwright.sinks.output import JobResult, OutputFolder, Version
+from sheetwright.sinks.output import JobResult, OutputFolder, Version, count_each
 
 STAGED_COLUMNS = (*SHEET_ORDER, "work_item_id", *FIELDS)
 
@@ -22,7 +22,8 @@ def check_rows(rows: DataFrame) -> DataFrame:
     texts = clean_text(rows.select(*STAGED_COLUMNS), FIELDS)
     reasons = _fault_reasons()
     findings = ", ".join(
-        f"struct('{FIELD_TO_COLUMN[name]}' AS column_name, {name}_fault AS reason, {name} AS cell_text)" for name in reasons
+        f"struct('{FIELD_TO_COLUMN[name]}' AS column_name, {name}_fault AS reason, {name} AS cell_text)"
+        for name in reasons
     )
     return texts.withColumns({f"{name}_fault": reason for name, reason in reasons.items()}).selectExpr(
         *STAGED_COLUMNS,
@@ -66,13 +67,8 @@ def stage_approved_rows(rows: DataFrame, sheets: DataFrame, output: str) -> JobR
 
 def write_by_status(version: Version, name: str, checked: DataFrame) -> DataFrame:
     """Write valid and quarantined rows in one pass, each kind into a folder of its own."""
-    return version.write_table(
-        name,
-        checked.withColumn("status", F.expr("if(is_valid, 'valid', 'quarantined')")).drop("is_valid"),
-        partition_by=["status"],
-        n_valid=F.expr("count_if(status = 'valid')"),
-        n_quarantined=F.expr("count_if(status = 'quarantined')"),
-    )
+    rows = checked.withColumn("status", F.expr("if(is_valid, 'valid', 'quarantined')")).drop("is_valid")
+    return version.write_table(name, rows, partition_by=["status"], **count_each("status", "valid", "quarantined"))
 
 
 def _fault_reasons() -> dict[str, Column]:

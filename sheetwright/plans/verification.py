@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions.dates import OPEN_END_TIMESTAMP, timestamp_text
 from sheetwright.functions.text import fill, is_digits
 from sheetwright.functions.tsql import comment_text, string_literal
+from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import Running, add_row_id, with_running
 from sheetwright.plans.rule_table import stored_text
 from sheetwright.schema import FIELDS, OPEN_END, RULE_KEY, RULES_TABLE
@@ -91,14 +92,18 @@ def verify_end_dates(rules: DataFrame) -> DataFrame:
 def verify_duplicate_keys(rules: DataFrame) -> DataFrame:
     """The rule keys that one work item loaded more than once. Several ``n_variants`` mean that the copies disagree."""
     variants = stored_text(_owned(rules), "work_item_id").groupBy("work_item_id", *FIELDS).count()
-    keys = variants.groupBy("work_item_id", *RULE_KEY).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
+    keys = variants.groupBy("work_item_id", *RULE_KEY).agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_variants")
+    )
     return keys.where("n_rows > 1")
 
 
 def verify_code_digits(rules: DataFrame) -> DataFrame:
     """Per work item, the codes that are not digits only, with the ``reason``: empty, dot or other."""
     faulty = stored_text(_owned(rules), "work_item_id", fields=["htsnum"]).where(~is_digits(F.col("htsnum")))
-    reason = F.expr("CASE WHEN htsnum = '' THEN 'empty' WHEN contains(htsnum, '.') THEN 'dot' ELSE 'other' END AS reason")
+    reason = F.expr(
+        "CASE WHEN htsnum = '' THEN 'empty' WHEN contains(htsnum, '.') THEN 'dot' ELSE 'other' END AS reason"
+    )
     return faulty.groupBy("work_item_id", "htsnum").agg(reason, F.count("*").alias("n_rows"))
 
 
@@ -107,7 +112,10 @@ def acceptance_rollup(work_items: DataFrame, rules: DataFrame, criteria: DataFra
     keys = (
         stored_text(_owned(rules), "work_item_id", "endeffdate", fields=RULE_KEY)
         .groupBy("work_item_id", *RULE_KEY)
-        .agg(F.count("*").alias("n_rules"), F.expr(f"count_if(NOT endeffdate <=> {OPEN_END_TIMESTAMP}) AS n_bad_end_dates"))
+        .agg(
+            F.count("*").alias("n_rules"),
+            F.expr(f"count_if(NOT endeffdate <=> {OPEN_END_TIMESTAMP}) AS n_bad_end_dates"),
+        )
         .withColumns(
             {
                 "n_duplicate_keys": F.expr("int(n_rules > 1)"),
@@ -124,7 +132,8 @@ def acceptance_rollup(work_items: DataFrame, rules: DataFrame, criteria: DataFra
     )
     counts = ["n_rules", *_FAULT_COUNTS]
     every_item = work_items.select("work_item_id").join(items, "work_item_id", "left").select("work_item_id", *counts)
-    return every_item.fillna(0, counts).withColumn("verdict", _verdict(f"n_rules > 0 AND {' + '.join(_FAULT_COUNTS)} = 0"))
+    is_faultless = " AND ".join(f"{name} = 0" for name in _FAULT_COUNTS)
+    return every_item.fillna(0, counts).withColumn("verdict", _verdict(f"n_rules > 0 AND {is_faultless}"))
 
 
 def write_acceptance_report(work_items: DataFrame, rules: DataFrame, criteria: DataFrame, output: str) -> JobResult:
@@ -148,7 +157,10 @@ def rule_period_overlaps(rules: DataFrame) -> DataFrame:
     """
     period = ["starteffdate", "endeffdate"]
     periods = stored_text(rules.where("starteffdate <= endeffdate"), *period, fields=RULE_KEY).distinct()
-    neighbours = {"earlier_end": Running("max", "endeffdate"), "next_start": Running("min", "starteffdate", following=True)}
+    neighbours = {
+        "earlier_end": Running("max", "endeffdate"),
+        "next_start": Running("min", "starteffdate", following=True),
+    }
     return (
         with_running(materialize(periods, "periods"), period, RULE_KEY, neighbours)
         .groupBy(*RULE_KEY)
@@ -162,13 +174,15 @@ def rule_period_overlaps(rules: DataFrame) -> DataFrame:
     )
 
 
-def export_verification_scripts(work_items: DataFrame, criteria: DataFrame, output: str, table: str = RULES_TABLE) -> JobResult:
+def export_verification_scripts(
+    work_items: DataFrame, criteria: DataFrame, output: str, table: str = RULES_TABLE
+) -> JobResult:
     """Write ``scripts/verify_<work item>.sql``: one read-only query that runs the same checks on the database.
 
     The result's rows are the scripts' sections in order: an opening, one per declared heading, and a closing.
     """
-    declared = _declared(criteria).join(work_items, "work_item_id", "left_semi").groupBy(*_HEADING).agg(F.expr(_DECLARED_ROWS))
-    declared = materialize(declared, "declared-headings")
+    declared = _declared(criteria).groupBy(*_HEADING).agg(F.expr(_DECLARED_ROWS))
+    declared = materialize(lookup(declared, work_items.select("work_item_id"), ["work_item_id"]), "declared-headings")
     criterion = fill(
         "        ,({heading}, {n_rules})",
         heading=F.expr(string_literal("chapter99")),
@@ -178,7 +192,12 @@ def export_verification_scripts(work_items: DataFrame, criteria: DataFrame, outp
         "work_item_id", "row_id + 1 AS section_no", "'criterion' AS section", "sql_text"
     )
 
-    values = {"work_item_id": F.col("work_item_id"), "title": comment_text(F.col("title")), "table": table, "open_end": OPEN_END}
+    values = {
+        "work_item_id": F.col("work_item_id"),
+        "title": comment_text(F.col("title")),
+        "table": table,
+        "open_end": OPEN_END,
+    }
     frame = (
         work_items.join(declared.groupBy("work_item_id").count(), "work_item_id", "left")
         .withColumns({"opening": fill(_SCRIPT_OPENING, **values), "closing": fill(_SCRIPT_CLOSING, **values)})

@@ -3,6 +3,8 @@
 Every job here sets the workbooks that it cannot use aside in ``quarantine``, with the reason, and carries on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,16 @@ from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import HEADER_LINES, rows_script
 from sheetwright.schema import COLUMNS, DATA_TAB, FIELD_TO_COLUMN, FIELDS, RULES_TABLE
 from sheetwright.sinks.files import LINES_PER_FILE
-from sheetwright.sinks.output import JobResult, OutputFolder, Version
+from sheetwright.sinks.output import JobResult, OutputFolder, Version, count_each
 from sheetwright.sources.files import read_texts
 from sheetwright.sources.workbooks import (
     data_rows,
+    decode_cells,
+    decode_sheet,
+    decode_summaries,
+    decode_tabs,
     intake_report,
     list_workbooks,
-    read_cells,
-    read_sheet,
-    read_summaries,
-    read_tabs,
 )
 from sheetwright.sources.xlsx import MAX_ROWS
 from sheetwright.storage import materialize
@@ -33,21 +35,21 @@ from sheetwright.storage import materialize
 
 def check_workbooks(spark: SparkSession, folder: str, tab: str = DATA_TAB) -> DataFrame:
     """Whether each workbook in a folder can be converted, and why not."""
-    return intake_report(read_summaries(list_workbooks(spark, folder), tab), COLUMNS)
+    return intake_report(decode_summaries(list_workbooks(spark, folder), tab), COLUMNS)
 
 
 def catalog_tabs(workbooks: DataFrame) -> DataFrame:
     """Every tab with its length and how many of the ten headers it has, to find data that is on another tab."""
     n_known = F.size(F.array_intersect("headers", F.lit(list(COLUMNS))))
-    return read_tabs(workbooks).withColumn("n_known_columns", n_known).drop("headers")
+    return decode_tabs(workbooks).withColumn("n_known_columns", n_known).drop("headers")
 
 
 def extract_cells(spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB) -> JobResult:
     """Store every cell of a tab with its ``kind`` and its ``cell_text``, whatever the headers say."""
     version = OutputFolder(spark, output).begin()
-    decoded = version.write_table("cells", read_cells(list_workbooks(spark, folder), tab))
-    faults = decoded.where("summary.fault IS NOT NULL").selectExpr("workbook_id", "file_name", "summary.fault AS status")
-    version.write_table("quarantine", faults, **{f"n_{s}": F.expr(f"count_if(status = '{s}')") for s in ("unreadable", "no_tab")})
+    decoded = version.write_table("cells", decode_cells(list_workbooks(spark, folder), tab))
+    faults = decoded.selectExpr("workbook_id", "file_name", "summary.fault AS status").where("status IS NOT NULL")
+    version.write_table("quarantine", faults, **count_each("status", "unreadable", "no_tab"))
     kind = """CASE WHEN cell.s IS NOT NULL THEN 'text' WHEN cell.n IS NOT NULL THEN 'number'
                    WHEN cell.ts IS NOT NULL THEN 'datetime' ELSE 'boolean' END"""
     described = {"kind": F.expr(kind), "cell_text": view_column(decoded, "cell", Cell.raw_text)}
@@ -61,14 +63,17 @@ def load_workbook_rows(spark: SparkSession, folder: str, output: str, tab: str =
     loads no workbook twice. The result's rows are the whole table.
     """
     table = OutputFolder(spark, output)
-    unseen = list_workbooks(spark, folder).join(table.read_all("intake", "workbook_id string"), "workbook_id", "left_anti")
+    seen = table.read_all("intake", "workbook_id string")
+    unseen = list_workbooks(spark, folder).join(seen, "workbook_id", "left_anti")
     version = table.begin()
     rows, _ = take_in(version, unseen, tab)
     added = version.write_table("rows", clean_text(rows, FIELDS), n_rows=F.count("*"))
     return version.publish(added).with_rows(table.read_all("rows", added.schema))
 
 
-def convert_workbooks(spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, table: str = RULES_TABLE) -> JobResult:
+def convert_workbooks(
+    spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, table: str = RULES_TABLE
+) -> JobResult:
     """Turn a workbook, or each in a folder, into a rows file of its distinct rows: ``scripts/<workbook>.sql``.
 
     The manifest tells the rows written per script. The result's rows are the lines.
@@ -76,7 +81,7 @@ def convert_workbooks(spark: SparkSession, folder: str, output: str, tab: str =
     workbooks = list_workbooks(spark, folder)
     version = OutputFolder(spark, output).begin()
     rows, _ = take_in(version, workbooks, tab)
-    lines = version.write_table("lines", rows_file_lines(rows, table))
+    lines = rows_file_lines(rows, table)
     write_rows_files(version, lines)
     return version.publish(lines)
 
@@ -105,10 +110,11 @@ def merge_workbook_batches(
 
     batched = batches_by_row_id(_distinct_tuples(rows, "work_item_id", "received_at"), "row_id", batch_size)
     batches = insert_statements(batched, table, COLUMNS, ["workbook_id", "work_item_id", "received_at"])
-    manifest = version.write_batches(batches, F.col("workbook_id")).withColumn("name_order", natural_sort_key(F.col("workbook_id")))
+    manifest = version.write_batches(batches, F.col("workbook_id"))
 
+    sortable = manifest.withColumn("name_order", natural_sort_key(F.col("workbook_id")))
     in_script = ["received_at", "name_order", "workbook_id", "batch_id"]
-    statements = read_texts(add_row_id(manifest, in_script, ["work_item_id"], name="statement_no"), "statement")
+    statements = read_texts(add_row_id(sortable, in_script, ["work_item_id"], name="statement_no"), "statement")
     version.write_scripts(
         statements.withColumnsRenamed({"statement_no": "line_no", "statement": "line"}),
         ["work_item_id"],
@@ -121,7 +127,7 @@ def merge_workbook_batches(
 
 def take_in(version: Version, workbooks: DataFrame, tab: str) -> tuple[DataFrame, DataFrame]:
     """Decode each workbook once, and write ``intake`` and ``quarantine``. Returns the data rows and the intake log."""
-    decoded = materialize(read_sheet(workbooks, tab, FIELD_TO_COLUMN), "workbook-rows")
+    decoded = materialize(decode_sheet(workbooks, tab, FIELD_TO_COLUMN), "workbook-rows")
     intake = version.write_table("intake", intake_report(decoded, COLUMNS), n_workbooks=F.count("*"))
     version.write_table("quarantine", intake.where("status != 'ok'"), n_rejected=F.count("*"))
     return data_rows(decoded), intake
@@ -134,13 +140,20 @@ def rows_file_lines(rows: DataFrame, table: str) -> DataFrame:
 def write_rows_files(version: Version, lines: DataFrame) -> DataFrame:
     """One file per workbook, which is never too long for a task. Returns the manifest."""
     name = F.format_string("%s.sql", "workbook_id")
-    return version.write_scripts(lines, ["workbook_id"], name, MAX_ROWS + HEADER_LINES, n_rows_written=F.count("row_id"))
+    return version.write_scripts(
+        lines, ["workbook_id"], name, MAX_ROWS + HEADER_LINES, n_rows_written=F.count("row_id")
+    )
 
 
 def _distinct_tuples(rows: DataFrame, *keep: str) -> DataFrame:
     """Each workbook's distinct rows in tab order: ``row_tuple``, ``row_id`` from 1, and ``is_last``."""
+
+    def by_workbook(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+        # No worksheet has more than MAX_ROWS rows, so this one shuffle can serve every later step of a workbook.
+        return values_tuples(cells, columns).repartition("workbook_id")
+
     rows = rows.select("workbook_id", *keep, "row_no", *FIELDS)
-    distinct = dedup_keep_first(rows, FIELDS, ["row_no"], ["workbook_id"], render=values_tuples)
-    # A plain window is safe here: no worksheet has more than MAX_ROWS rows.
+    distinct = dedup_keep_first(rows, FIELDS, ["row_no"], ["workbook_id"], render=by_workbook)
     in_tab = Window.partitionBy("workbook_id").orderBy("row_no")
-    return distinct.withColumns({"row_id": F.row_number().over(in_tab), "is_last": F.lead("row_no").over(in_tab).isNull()})
+    is_last = F.lead("row_no").over(in_tab).isNull()
+    return distinct.withColumns({"row_id": F.row_number().over(in_tab), "is_last": is_last})

@@ -6,7 +6,16 @@ from pathlib import Path
 _SQL = Path(__file__).parent / "sql"
 
 # Relations that the statements share, in sql/shared. Each may use those before it.
-_SHARED = ("sheet_cells", "grid_values", "order_cells", "clean_rows", "staged_rows", "stored_rules", "line_tuples", "file_tuples")
+_SHARED = (
+    "sheet_cells",
+    "grid_values",
+    "order_cells",
+    "clean_rows",
+    "staged_rows",
+    "stored_rules",
+    "line_tuples",
+    "file_tuples",
+)
 
 # DESCRIBE_CELLS(source) stands for the query that adds kind, clean text and literal to a relation with a cell column.
 _DESCRIBE_CALL = re.compile(r"DESCRIBE_CELLS\((\w+)\)")

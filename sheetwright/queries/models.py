@@ -1,4 +1,7 @@
-"""Training the models and applying them. Whole worksheets or work items are held out, so that none is judged on itself."""
+"""Training the models and applying them to all rows.
+
+Whole worksheets or work items are held out of training, because rows of one and the same are nearly copies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,5 +26,6 @@ def learn_tariff_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_sheet_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every worksheet's risk of rejection, with every third worksheet held out."""
-    rows, sheets, held_out = spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"), F.col("sheet_id") % 3 == 0
+    rows, sheets = spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets")
+    held_out = F.col("sheet_id") % 3 == 0
     return sheet_rejection.learn_sheet_rejection(rows, sheets, held_out, scratch_folder(spark, "sheet-risks")).rows

@@ -19,12 +19,14 @@ def stage_approved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule table after inserting the approved rule keys that it lacks."""
-    return _dates_as_text(rule_table.idempotent_insert(_copy_of_rules(spark, data_dir), staged_sheet_rows(spark, data_dir)).rows)
+    job = rule_table.idempotent_insert(_copy_of_rules(spark, data_dir), staged_sheet_rows(spark, data_dir))
+    return _dates_as_text(job.rows)
 
 
 def upsert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule table after merging the approved corrections."""
-    return _dates_as_text(rule_table.upsert_rules(_copy_of_rules(spark, data_dir), staged_sheet_rows(spark, data_dir)).rows)
+    job = rule_table.upsert_rules(_copy_of_rules(spark, data_dir), staged_sheet_rows(spark, data_dir))
+    return _dates_as_text(job.rows)
 
 
 def rollback_withdrawn_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,8 @@ def acceptance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def verification_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each work item's read-only verification script, and return the scripts section by section."""
     work_items, criteria = read_table(spark, data_dir, "work_items"), read_table(spark, data_dir, "heading_criteria")
-    return verification.export_verification_scripts(work_items, criteria, scratch_folder(spark, "verification-scripts")).rows
+    output = scratch_folder(spark, "verification-scripts")
+    return verification.export_verification_scripts(work_items, criteria, output).rows
 
 
 def rule_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +112,9 @@ def rule_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_sheets_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rule table departs from the approved rows of deployed work items."""
     work_items = read_table(spark, data_dir, "work_items")
-    return reconciliation.reconcile_sheets_with_rules(staged_sheet_rows(spark, data_dir), _rules(spark, data_dir), work_items)
+    return reconciliation.reconcile_sheets_with_rules(
+        staged_sheet_rows(spark, data_dir), _rules(spark, data_dir), work_items
+    )
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:

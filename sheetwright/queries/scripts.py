@@ -33,7 +33,9 @@ def batch_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebatch_script_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each folder's tuples anew into batches of 500, and return the statements."""
-    job = script_folders.rebatch_script_folders(_script_files(spark, data_dir), scratch_folder(spark, "rebatched"), batch_size=500)
+    job = script_folders.rebatch_script_folders(
+        _script_files(spark, data_dir), scratch_folder(spark, "rebatched"), batch_size=500
+    )
     return job.rows.select("folder", "batch_id", "n_rows", "statement")
 
 

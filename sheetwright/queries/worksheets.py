@@ -45,7 +45,9 @@ def na_token_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that lost their leading zero by being stored as numbers, with the full code to propose."""
-    return profiling.lost_leading_zeros(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "tariff_rules"))
+    return profiling.lost_leading_zeros(
+        read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "tariff_rules")
+    )
 
 
 def literal_hazards(spark: SparkSession, data_dir: str) -> DataFrame:

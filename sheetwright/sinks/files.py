@@ -70,7 +70,9 @@ def writing(files: DataFrame, folder: str, drafts: str, keep_finished: bool = Fa
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            written = [write_file(name.as_py(), data.as_py()) for name, data in zip(batch["file_name"], batch["content"])]
+            written = [
+                write_file(name.as_py(), data.as_py()) for name, data in zip(batch["file_name"], batch["content"])
+            ]
             yield batch.drop_columns(["content"]).append_column("was_written", pa.array(written, pa.bool_()))
 
     return described.mapInArrow(write, described.drop("content").withColumn("was_written", F.lit(True)).schema)

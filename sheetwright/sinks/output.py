@@ -70,7 +70,9 @@ class Version:
             manifest = self.report["manifest"] = f"{manifest}-{attempt}"
         return self.write_table(manifest, file_sink.writing(files, folder, self._drafts, keep_finished), **figures)
 
-    def write_batches(self, batches: DataFrame, subfolder: Column | None = None, keep_finished: bool = False) -> DataFrame:
+    def write_batches(
+        self, batches: DataFrame, subfolder: Column | None = None, keep_finished: bool = False
+    ) -> DataFrame:
         """Write each ``statement`` to ``batches/[subfolder/]batch_<batch_id>.sql`` and return the manifest."""
         return self.write_files(
             "batches",
@@ -142,6 +144,11 @@ class OutputFolder:
         return sorted((Version(self.path, int(match[1]), match[2]) for match in matches), key=lambda v: v.number)
 
 
+def count_each(name: str, *values: str) -> dict[str, Column]:
+    """For each value, the figure ``n_<value>``: how many rows have it in the column."""
+    return {f"n_{value}": F.count_if(F.col(name) == value) for value in values}
+
+
 def total(name: str) -> Column:
     """A column's sum, which is 0 rather than null without rows."""
     return F.expr(f"coalesce(sum({name}), 0)")

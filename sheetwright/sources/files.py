@@ -11,6 +11,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwright.operators.tasks import share_out
 from sheetwright.sinks.files import CONTINUATION_MARK
 from sheetwright.storage import is_folder, open_filesystem, qualify, read_bytes
 
@@ -66,11 +67,6 @@ def list_inputs(spark: SparkSession, path: str, recursive: bool = False) -> Data
     return list_files(spark, folder).where((file_name == name) | file_name.startswith(name + CONTINUATION_MARK))
 
 
-def share_out(work: DataFrame, *key: str) -> DataFrame:
-    """Deal small rows that each stand for much work to a fixed number of tasks, which Spark will not coalesce."""
-    return work.repartition(int(work.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
 def read_texts(files: DataFrame, name: str = "content") -> DataFrame:
     """Add the whole UTF-8 text of the file at each ``path``, for a listing or a manifest."""
     schema = files.withColumn("_bytes", F.lit(None).cast("binary")).schema

@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.text import natural_sort_key
 from sheetwright.operators.ordering import add_row_id
+from sheetwright.operators.tasks import share_out
 from sheetwright.sinks.files import CONTINUATION_MARK
-from sheetwright.sources.files import share_out
-from sheetwright.storage import materialize, open_filesystem
+from sheetwright.storage import materialize, open_file
 
 SPLIT_BYTES = 32 << 20
 
 _CONTINUATION = re.escape(CONTINUATION_MARK) + r"[0-9]+\z"
 _LINES = "folder string, file_name string, line_no long, byte_offset long, line binary"
 _ARROW_LINES = pa.schema(
-    {"folder": pa.string(), "file_name": pa.string(), "line_no": pa.int64(), "byte_offset": pa.int64(), "line": pa.binary()}
+    {
+        "folder": pa.string(),
+        "file_name": pa.string(),
+        "line_no": pa.int64(),
+        "byte_offset": pa.int64(),
+        "line": pa.binary(),
+    }
 )
 _LINES_PER_BATCH = 10_000
 
@@ -54,7 +60,8 @@ def merge_files(
     if order not in ("natural", "name"):
         raise ValueError(f"The order must be 'natural' or 'name', not {order!r}")
     sort_key = natural_sort_key(F.col("file_name")) if order == "natural" else F.col("file_name")
-    counted = materialize(_with_line_counts(_splits(files, split_bytes)).withColumn("sort_key", sort_key), "line-counts")
+    splits = _splits(files, split_bytes).withColumn("sort_key", sort_key)
+    counted = materialize(_with_line_counts(splits), "line-counts")
     in_folder = ["sort_key", "file_name", "byte_offset", "path"]
     return _read_splits(add_row_id(counted, in_folder, ["folder"], name="first_line", weight="n_lines"))
 
@@ -69,7 +76,8 @@ def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
             "is_last_part": F.lead("path").over(parts).isNull(),
         }
     )
-    return placed.selectExpr("*", f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {split_bytes})) AS start").selectExpr(
+    starts = placed.selectExpr("*", f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {split_bytes})) AS start")
+    return starts.selectExpr(
         "folder",
         "file_name",
         "path",
@@ -105,18 +113,25 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _lines_of(split: dict) -> Iterator[tuple]:
-    pieces = _read_range(split["path"], split["start"], split["stop"], finish_line=True).split(b"\n")
+    content = _read_range(split["path"], split["start"], split["stop"])
+    owns_a_line = split["opens_file"] or b"\n" in content
+    if owns_a_line and not split["closes_file"]:
+        content += _rest_of_line(split["path"], split["stop"])
+    pieces = content.split(b"\n")
     offsets = accumulate((len(piece) + 1 for piece in pieces), initial=split["byte_offset"])
     owned = islice(zip(offsets, pieces), 0 if split["opens_file"] else 1, None)
     for line_no, (offset, piece) in enumerate(owned, split["first_line"]):
         yield split["folder"], split["file_name"], line_no, offset, piece
 
 
-def _read_range(location: str, start: int, stop: int, finish_line: bool = False) -> bytes:
+def _read_range(location: str, start: int, stop: int) -> bytes:
     if start == stop:
         return b""
-    filesystem, path = open_filesystem(location)
-    with filesystem.open_input_file(path) as source:
+    with open_file(location) as source:
+        return source.read_at(stop - start, start)
+
+
+def _rest_of_line(location: str, start: int) -> bytes:
+    with open_file(location) as source:
         source.seek(start)
-        content = source.read(stop - start)
-        return content + io.BufferedReader(source).readline().removesuffix(b"\n") if finish_line else content
+        return io.BufferedReader(source).readline().removesuffix(b"\n")

@@ -1,10 +1,10 @@
 """Workbooks as tables.
 
-Each reader takes a DataFrame with one row per workbook, holding either its bytes as ``content`` or its ``path``,
+Each decoder takes a DataFrame with one row per workbook, holding either its bytes as ``content`` or its ``path``,
 and repeats that row's other columns on every row it returns. A zip stream cannot be split, so a workbook is
-decoded by one task, and the work is parallel across workbooks. A bad file never fails a job.
+decoded by one task, and the work is parallel across workbooks. A bad file never fails a task.
 
-The readers of one tab return, besides its data, one *summary* row per workbook, on which ``row_no`` is null. That
+The decoders of one tab return, besides its data, one *summary* row per workbook, on which ``row_no`` is null. That
 way one pass over the files yields both; ``data_rows`` and ``intake_report`` tell them apart.
 """
 
@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheetwright.functions.fragments import string
 from sheetwright.operators.headers import header_problems
+from sheetwright.operators.tasks import share_out
 from sheetwright.schema import CELL
-from sheetwright.sources.files import list_inputs, share_out
+from sheetwright.sources.files import list_inputs
 from sheetwright.sources.xlsx import READ_ERRORS, Value, Workbook
 from sheetwright.storage import read_bytes
 
@@ -34,6 +35,18 @@ _ROWS_PER_BATCH = 10_000
 _Tab = dict[int, dict[int, Value]]
 
 
+def read_sheet(spark: SparkSession, source: str, tab: str, columns: Mapping[str, str]) -> DataFrame:
+    """One tab of a workbook, or of all in a folder, as one table of cells with each row's origin.
+
+    A strict reader for use in a chain of operators: computing it fails, naming the file, if a workbook is
+    unreadable or lacks the tab or a column. The jobs in ``plans.workbooks`` quarantine such workbooks instead.
+    """
+    decoded = _with_status(decode_sheet(list_workbooks(spark, source), tab, columns), list(columns.values()))
+    problem = "raise_error(concat_ws(' ', 'Cannot read', concat(file_name, ':'), status, problem_columns))"
+    is_data = f"CASE WHEN row_no IS NOT NULL THEN true WHEN status = 'ok' THEN false ELSE {problem} END"
+    return decoded.where(is_data).drop("summary", "status", "problem_columns")
+
+
 def list_workbooks(spark: SparkSession, source: str) -> DataFrame:
     """One workbook, or those in a folder and its subfolders, as ``identify_workbooks`` describes them."""
     return identify_workbooks(list_inputs(spark, source, recursive=True).drop("folder", "n_bytes"))
@@ -53,7 +66,7 @@ def identify_workbooks(files: DataFrame) -> DataFrame:
     return workbooks.withColumns(identity).withColumnRenamed("modified_at", "received_at")
 
 
-def read_sheet(workbooks: DataFrame, tab: str, columns: Mapping[str, str]) -> DataFrame:
+def decode_sheet(workbooks: DataFrame, tab: str, columns: Mapping[str, str]) -> DataFrame:
     """The data rows of a tab, with ``row_no`` from 1 and one cell column per entry of ``columns`` (name to header).
 
     Headers are matched after trimming, in any order. Empty rows between data rows are kept. A workbook in which a
@@ -71,24 +84,24 @@ def read_sheet(workbooks: DataFrame, tab: str, columns: Mapping[str, str]) -> Da
             for row_no in range(1, max(rows, default=0) + 1)
         ]
 
-    return _read_tab(workbooks, tab, table, [T.StructField(name, CELL) for name in columns])
+    return _decode_tab(workbooks, tab, table, [T.StructField(name, CELL) for name in columns])
 
 
-def read_cells(workbooks: DataFrame, tab: str) -> DataFrame:
+def decode_cells(workbooks: DataFrame, tab: str) -> DataFrame:
     """Every cell of a tab that holds a value, whatever its header: ``row_no`` and ``col_no`` from 0, and ``cell``."""
 
     def cells(rows: _Tab) -> list[tuple]:
         return [(row_no, col_no, _cell(value)) for row_no, values in rows.items() for col_no, value in values.items()]
 
-    return _read_tab(workbooks, tab, cells, [T.StructField("col_no", T.IntegerType()), T.StructField("cell", CELL)])
+    return _decode_tab(workbooks, tab, cells, [T.StructField("col_no", T.IntegerType()), T.StructField("cell", CELL)])
 
 
-def read_summaries(workbooks: DataFrame, tab: str) -> DataFrame:
+def decode_summaries(workbooks: DataFrame, tab: str) -> DataFrame:
     """Only the summary rows, for an ``intake_report`` without the data."""
-    return _read_tab(workbooks, tab, lambda rows: [], [])
+    return _decode_tab(workbooks, tab, lambda rows: [], [])
 
 
-def read_tabs(workbooks: DataFrame) -> DataFrame:
+def decode_tabs(workbooks: DataFrame) -> DataFrame:
     """Every worksheet tab of the readable workbooks: ``tab_no``, ``tab_name``, ``n_rows`` and trimmed ``headers``."""
 
     def tabs(workbook: Workbook) -> list[tuple]:
@@ -111,22 +124,24 @@ def intake_report(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
 
     The status is the first that applies of unreadable, no_tab, missing_column, repeated_column and ok.
     """
+    carried = decoded.columns[: decoded.columns.index("summary")]
+    summaries = _with_status(decoded.where("row_no IS NULL"), headers)
+    return summaries.select(*carried, "status", "problem_columns", "summary.n_rows")
+
+
+def _with_status(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
     matches = [f"size(summary.headers) - size(array_remove(summary.headers, {string(name)}))" for name in headers]
-    summaries = decoded.where("row_no IS NULL").withColumns(header_problems(matches, headers))
-    return summaries.selectExpr(
-        *decoded.columns[: decoded.columns.index("summary")],
-        """CASE WHEN summary.fault IS NOT NULL THEN summary.fault
-                WHEN missing_columns != '' THEN 'missing_column'
-                WHEN repeated_columns != '' THEN 'repeated_column'
-                ELSE 'ok' END AS status""",
-        """CASE WHEN summary.fault IS NOT NULL THEN NULL
-                WHEN missing_columns != '' THEN missing_columns
-                WHEN repeated_columns != '' THEN repeated_columns END AS problem_columns""",
-        "summary.n_rows",
-    )
-
-
-def _read_tab(
+    status = """CASE WHEN summary.fault IS NOT NULL THEN summary.fault
+                     WHEN missing_columns != '' THEN 'missing_column'
+                     WHEN repeated_columns != '' THEN 'repeated_column'
+                     ELSE 'ok' END"""
+    names = "CASE status WHEN 'missing_column' THEN missing_columns WHEN 'repeated_column' THEN repeated_columns END"
+    problems = header_problems(matches, headers)
+    judged = decoded.withColumns(problems).withColumn("status", F.expr(status))
+    return judged.withColumn("problem_columns", F.expr(names)).drop(*problems)
+
+
+def _decode_tab(
     workbooks: DataFrame, tab: str, shape: Callable[[_Tab], list[tuple]], fields: Sequence[T.StructField]
 ) -> DataFrame:
     """Decode one tab into a summary row and the rows that ``shape`` makes of it: ``row_no``, then ``fields``."""
@@ -158,6 +173,10 @@ def _decode(
         except READ_ERRORS:
             return if_unreadable
 
+    def as_table(carried_values: pa.RecordBatch, rows: list[tuple]) -> pa.Table:
+        decoded = pa.table(list(zip(*rows)), schema=arrow_schema)
+        return pa.table([*carried_values.columns, *decoded.columns], names=[*carried.names, *schema.names])
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, rows = [], []
@@ -165,9 +184,7 @@ def _decode(
                 rows += rows_of(source.as_py())
                 origins += [index] * (len(rows) - len(origins))
                 if len(rows) >= _ROWS_PER_BATCH or (rows and index == batch.num_rows - 1):
-                    columns = {name: batch[name].take(origins) for name in carried.names}
-                    columns |= {field.name: pa.array(values, field.type) for field, values in zip(arrow_schema, zip(*rows))}
-                    yield from pa.table(columns).to_batches(_ROWS_PER_BATCH)
+                    yield from as_table(batch.select(carried.names).take(origins), rows).to_batches(_ROWS_PER_BATCH)
                     origins, rows = [], []
 
     tasks = workbooks if has_content else share_out(workbooks, "path")

@@ -1,6 +1,7 @@
 """The part of the .xlsx format (ECMA-376) that a task needs to get typed cell values out of one file."""
 
 import io
+import math
 import posixpath
 import re
 import zipfile
@@ -64,7 +65,8 @@ class Workbook:
         is_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self._epoch = _EPOCH_1904 if is_1904 else _EPOCH_1900
         self._ns = book.tag.removesuffix("workbook")
-        self._strings = list(map(self._rich_text, self._parse(parts["sharedStrings"]))) if "sharedStrings" in parts else []
+        shared = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
+        self._strings = [self._rich_text(item) for item in shared]
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
 
     @property
@@ -109,7 +111,9 @@ class Workbook:
             case "s":
                 return self._strings[int(stored)]
             case "n":
-                return self._from_serial(float(stored)) if cell.get("s", "0") in self._date_styles else float(stored)
+                if math.isnan(number := float(stored)):
+                    return None
+                return self._from_serial(number) if cell.get("s", "0") in self._date_styles else number
             case "str":
                 return _unescape(stored)
             case "b":

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from os.path import abspath
 from typing import Any
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -67,9 +68,13 @@ def names_in(location: str) -> list[str]:
     return sorted(entry.base_name for entry in entries)
 
 
-def read_bytes(location: str) -> bytes:
+def open_file(location: str) -> pa.NativeFile:
     filesystem, path = open_filesystem(location)
-    with filesystem.open_input_file(path) as source:
+    return filesystem.open_input_file(path)
+
+
+def read_bytes(location: str) -> bytes:
+    with open_file(location) as source:
         return source.read()
 
 

@@ -14,11 +14,12 @@ from sheetwright.storage import materialize
 from sheetwright.streaming.job import StreamingJob
 
 _ITEM = "work_item_id"
+_MANIFEST = "work_item_id long, batch_id long, n_rows long, path string"
 
-# What a version hands to the next: the last row id of each work item, and the rows of its unfinished batch.
+# What a version hands to the next: the last row id of each work item, and the rows that are still waiting.
 _STATE = {
     "progress": "work_item_id long, last_row_id long",
-    "open_rows": "work_item_id long, row_id long, row_tuple string",
+    "rows": "work_item_id long, row_id long, row_tuple string, is_waiting boolean",
 }
 
 
@@ -29,7 +30,9 @@ class BatchExport(StreamingJob):
     send all of a work item's rows through one task.
     """
 
-    def __init__(self, spark: SparkSession, output: str, batch_size: int = DEFAULT_BATCH_SIZE, table: str = RULES_TABLE) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, batch_size: int = DEFAULT_BATCH_SIZE, table: str = RULES_TABLE
+    ) -> None:
         check_batch_size(batch_size)
         super().__init__(OutputFolder(spark, output))
         current = self.output.current()
@@ -42,34 +45,34 @@ class BatchExport(StreamingJob):
 
     def deliver(self, rows: DataFrame, version: Version) -> None:
         rows = materialize(rows, "delivery")
-        counts = rows.selectExpr(_ITEM, "0L AS n_before", "1L AS n_new").union(self._state("progress").selectExpr("*", "0L"))
-        progress = counts.groupBy(_ITEM).agg(F.sum("n_before").alias("n_before"), F.expr("sum(n_before + n_new) AS last_row_id"))
-        progress = version.write_table("progress", progress)
+        arrivals = rows.selectExpr(_ITEM, "0L AS n_before", "1L AS n_new")
+        counts = arrivals.union(self._state("progress").selectExpr(_ITEM, "last_row_id", "0L"))
+        totals = [F.expr("sum(n_before) AS n_before"), F.expr("sum(n_before + n_new) AS last_row_id")]
+        progress = version.write_table("progress", counts.groupBy(_ITEM).agg(*totals))
 
         arrived = add_row_id(rows, SHEET_ORDER, [_ITEM], name="place").drop(*SHEET_ORDER)
-        placed = lookup(arrived.unionByName(self._state("open_rows"), allowMissingColumns=True), progress, [_ITEM]).selectExpr(
+        unwritten = arrived.unionByName(self._state("rows").where("is_waiting"), allowMissingColumns=True)
+        placed = lookup(unwritten, progress, [_ITEM]).selectExpr(
             _ITEM,
             "coalesce(row_id, n_before + place) AS row_id",
             "row_tuple",
-            f"last_row_id - last_row_id % {self._batch_size} AS last_full_row_id",
+            f"coalesce(row_id, n_before + place) > last_row_id - last_row_id % {self._batch_size} AS is_waiting",
         )
-        placed = materialize(placed, "placed-rows")
-        version.write_table("open_rows", placed.where("row_id > last_full_row_id"), n_rows_waiting=F.count("*"))
-        self._publish_batches(version, placed.where("row_id <= last_full_row_id"))
+        placed = version.write_table("rows", placed, ["is_waiting"], n_rows_waiting=F.count_if("is_waiting"))
+        self._publish_batches(version, placed.where("NOT is_waiting"))
 
     def finish(self) -> None:
         """With the stream stopped, write each unfinished batch as it is. Later rows start a new batch."""
         version = self.output.begin("remainders")
-        waiting = self._state("open_rows")
+        waiting = self._state("rows").where("is_waiting")
         closed = f"last_row_id + pmod(-last_row_id, {self._batch_size}) AS last_row_id"
         version.write_table("progress", self._state("progress").selectExpr(_ITEM, closed))
-        version.write_table("open_rows", waiting.where("false"))
+        version.write_table("rows", waiting.where("false"), ["is_waiting"])
         self._publish_batches(version, waiting)
 
     def read(self) -> DataFrame:
         """Every batch written so far, with the ``statement`` that its file holds."""
-        manifest = self.output.read_all("batches_manifest", "work_item_id long, batch_id long, n_rows long, path string")
-        return read_texts(manifest, "statement")
+        return read_texts(self.output.read_all("batches_manifest", _MANIFEST), "statement")
 
     def _publish_batches(self, version: Version, rows: DataFrame) -> None:
         batches = insert_statements(batches_by_row_id(rows, "row_id", self._batch_size), self._table, COLUMNS, [_ITEM])

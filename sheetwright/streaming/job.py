@@ -1,8 +1,9 @@
 """What the streaming jobs share: each delivery, a micro-batch, becomes exactly one version of an output folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -11,11 +12,7 @@ from sheetwright.schema import SHEET_ROWS
 from sheetwright.sinks.output import OutputFolder, Version
 from sheetwright.storage import scratch_scope
 
-# State that grows with the data belongs on disk rather than on the heap. A session's own choice is respected.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def file_stream(spark: SparkSession, files_per_delivery: int | None = None) -> DataStreamReader:
@@ -37,6 +34,8 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
+    # Settings for this stream alone; the session keeps its own.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, output: OutputFolder) -> None:
         self.output = output
@@ -62,7 +61,10 @@ class StreamingJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._deliver_once)
         )
-        with _default_settings(arrivals.sparkSession, _STATE_SETTINGS):
+        spark = arrivals.sparkSession
+        # Left alone, Spark starts one task per arriving file just to look up its size.
+        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with _temporary_settings(spark, {**listing, **self.settings}):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
@@ -80,13 +82,16 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,8 +8,9 @@ from sheetwright.functions.cells import Cell, view_column
 from sheetwright.functions.text import is_digits
 from sheetwright.operators.cleaning import all_blank
 from sheetwright.operators.dedup import last_per_key
+from sheetwright.operators.joins import lookup
 from sheetwright.operators.literals import values_tuples
-from sheetwright.plans.rule_table import RULE_COLUMNS, RuleTable, first_of_each_key, not_yet_stored
+from sheetwright.plans.rule_table import RULE_COLUMNS, RuleTable, first_of_each_key, not_yet_stored, stored_text
 from sheetwright.plans.staging import STAGED_COLUMNS, check_rows, with_typed_dates, write_by_status
 from sheetwright.plans.worksheets import approved_rows, coded_rows
 from sheetwright.schema import FIELDS, OPEN_END, RULE_KEY, SHEET_ORDER, TARIFF_RULES
@@ -17,11 +18,15 @@ from sheetwright.sinks.output import Version
 from sheetwright.sinks.tables import VersionedTable
 from sheetwright.streaming.job import StreamingJob
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class DailyQuality(StreamingJob):
     """Per calendar day of ``saved_at``: its rows, and how many are empty, have a bad code or a wrong end date."""
 
     output_mode = "complete"
+    # The state is one row per day.
+    settings = {"spark.sql.shuffle.partitions": "8"}
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = "saved_day date, n_rows long, n_empty long, n_bad_codes long, n_bad_end_dates long"
@@ -51,14 +56,20 @@ class DistinctTuples(StreamingJob):
     """
 
     output_mode = "update"
+    # The state grows with the data, so it belongs on disk rather than on the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(VersionedTable(spark, output, "row_tuple string, sheet_id long, row_no long"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
+        tuples = values_tuples(arrivals.select(*SHEET_ORDER, *FIELDS), FIELDS)
         # In a stream, current_timestamp is the delivery's own time, which a repeat of the delivery keeps.
-        tuples = values_tuples(arrivals.select(*SHEET_ORDER, *FIELDS), FIELDS).withColumn("seen_at", F.current_timestamp())
-        return tuples.groupBy("row_tuple").agg(
+        sightings = tuples.withColumn("seen_at", F.current_timestamp())
+        return sightings.groupBy("row_tuple").agg(
             *(F.first(name).alias(name) for name in SHEET_ORDER), F.expr("min(seen_at) = max(seen_at) AS is_new")
         )
 
@@ -118,7 +129,10 @@ class RuleInserter(StreamingJob):
     def deliver(self, rows: DataFrame, version: Version) -> None:
         checked = write_by_status(version, "checked", check_rows(approved_rows(rows, self._sheets)))
         staged = checked.where("status = 'valid'").select(*STAGED_COLUMNS)
-        additions = with_typed_dates(not_yet_stored(first_of_each_key(staged), self.output.read()))
+        # Only the stored keys that the delivery mentions are shuffled, as long as the delivery is small.
+        stored_keys = stored_text(self.output.read(), fields=RULE_KEY)
+        mentioned = lookup(stored_keys, staged.select(*RULE_KEY).distinct(), RULE_KEY, "left_semi")
+        additions = with_typed_dates(not_yet_stored(first_of_each_key(staged), mentioned))
         self.output.append(version, additions.select(*SHEET_ORDER, *RULE_COLUMNS), n_inserted=F.count("*"))
 
     def read(self) -> DataFrame:

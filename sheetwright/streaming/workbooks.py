@@ -18,16 +18,20 @@ _LOG = "workbook_id string, status string, problem_columns string, n_tuples long
 class WorkbookExport(StreamingJob):
     """Convert each workbook once: a delivery's version holds its ``scripts``, ``quarantine`` and ``log``.
 
-    Workbooks must be moved into the folder whole; a file is not read again when it changes.
+    Workbooks must be moved into the folder whole; a file is not read again when it changes. One whose name starts
+    with ``_`` or ``.`` starts no delivery of its own, and is converted with the next.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, table: str = RULES_TABLE) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, table: str = RULES_TABLE
+    ) -> None:
         super().__init__(OutputFolder(spark, output))
         self._folder, self._tab, self._table = qualify(spark, folder), tab, table
 
     def arrivals(self, files_per_delivery: int | None = None) -> DataFrame:
         """The stream of new files. Only their paths travel; the tasks that decode them read them."""
-        return file_stream(self.output.spark, files_per_delivery).load(self._folder, "binaryFile", _BINARY_FILE).select("path")
+        reader = file_stream(self.output.spark, files_per_delivery)
+        return reader.load(self._folder, "binaryFile", _BINARY_FILE).select("path")
 
     def deliver(self, rows: DataFrame, version: Version) -> None:
         delivered = rows.withColumn("file_name", F.expr(f"substr(path, {len(self._folder) + 2})"))
@@ -46,4 +50,5 @@ class WorkbookExport(StreamingJob):
     def _overlooked_files(self) -> DataFrame:
         """Spark's file source gives no row for an empty file, nor for a name that it considers hidden."""
         files = list_files(self.output.spark, self._folder, recursive=True)
-        return files.where((F.col("n_bytes") == 0) | F.col("file_name").rlike(r"(\A|/)[._]")).select("path", "file_name")
+        is_hidden = F.col("file_name").rlike(r"(\A|/)[._]")
+        return files.where((F.col("n_bytes") == 0) | is_hidden).select("path", "file_name")

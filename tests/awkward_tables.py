@@ -16,14 +16,16 @@ from sheetwright.schema import CELL, COLUMNS, DATE_FIELDS, FIELDS, SHEET_ROWS, T
 from tests.helpers import END, INSERT, START, cell, sheet_row, stored_rule, valid_tuple
 from tests.xlsx_builder import rule_workbook
 
-BLANKS = [None, {}, nan, "", " ", " \t\n", "\xa0　", "\x1c\x85"]
+BLANKS = [None, {}, nan, "", " ", " \t\n", "\xa0\u3000", "\x1c\x85"]
 NUMBERS = [0.0, -0.0, -7.0, 1.0, 417.0, 12345.0, 1234567.0, 8501.32, 23456789.5, 1e-4, 2e-5, 1e20, 1e23, inf, -inf]
-TEXTS = ["NA", "NULL", "n/a", " NA", "417", "0101", "4417.10", "４４１７", "qb", "QB ", "​", "True", "𝔘 暫定枠"]
+TEXTS = ["NA", "NULL", "n/a", " NA", "417", "0101", "4417.10", "４４１７", "qb", "QB ", "\u200b", "True", "𝔘 暫定枠"]
 SQL_LIKE = [" O'Brien ", "a\nb\r", "x');--", ",(N'", "a\\\nb", "$(name)", "a\ngo\nb", "q'" * 3000, "é" * 70_000]
 DATES = ["2026-05-01", "5/1/2026", " 2026-5- 1\xa00:0:0", "3/8/2026  2:30", "1582-10-10", "0001-01-01", "12/31/9999"]
 NEAR_DATES = ["2026-02-30 00:00:00", "0000-01-01 00:00:00", "2026-05-01 24:00:00", "2026-05-01 23:59:60", "5/ 11/2026"]
 TIMES = [START, START + timedelta(microseconds=1), datetime(2026, 3, 8, 2, 30, 0, 120_500), datetime(1900, 1, 1)]
-ENDS = [END, END + timedelta(milliseconds=997), datetime(9999, 12, 31), datetime(1, 1, 1), datetime(2026, 4, 30, 23, 59)]
+ENDS = [
+    END, END + timedelta(milliseconds=997), datetime(9999, 12, 31), datetime(1, 1, 1), datetime(2026, 4, 30, 23, 59)
+]
 CELLS = [*BLANKS, *NUMBERS, *TEXTS, *SQL_LIKE, *DATES, *NEAR_DATES, *TIMES, *ENDS, "9999-12-31 23:59:59", True, False]
 
 _CODES = [441710, 441711, 441712, 441713, 12345]
@@ -33,10 +35,21 @@ _TUPLES = [
     valid_tuple().replace(", ", ","),
     valid_tuple().replace(", ", ",   "),
 ]
-_BROKEN_TUPLES = [valid_tuple()[:40], "(N'a')", "(N'extra', " + valid_tuple()[1:], valid_tuple().replace(", ", " , "), "("]
+_BROKEN_TUPLES = [
+    valid_tuple()[:40], "(N'a')", "(N'extra', " + valid_tuple()[1:], valid_tuple().replace(", ", " , "), "("
+]
 _FILE_NAMES = [
     *(f"batch_{n}.sql" for n in (0, 1, 2, 10, 11, "00", "09", "9" * 18, "9" * 19)),
-    *("Batch_3.sql", "batch_2 - Copy.sql", "_prologue.sql", ".hidden", "old/batch_0.sql", "é 100%+[1].txt", "7", "a.gz"),
+    *(
+        "Batch_3.sql",
+        "batch_2 - Copy.sql",
+        "_prologue.sql",
+        ".hidden",
+        "old/batch_0.sql",
+        "é 100%+[1].txt",
+        "7",
+        "a.gz",
+    ),
 ]
 
 
@@ -79,7 +92,9 @@ def _sheet_rows(rng):
 
 
 def _tariff_rules(rng):
-    texts = [None, "", " ", "441710\n", "441710.0", "44.17.10.0", "441710.00", ".", ".0", "012345", *TEXTS, *SQL_LIKE[:4]]
+    texts = [
+        None, "", " ", "441710\n", "441710.0", "44.17.10.0", "441710.00", ".", ".0", "012345", *TEXTS, *SQL_LIKE[:4]
+    ]
     for _ in range(250):
         odd = rng.sample(FIELDS, rng.choice([0, 1, 1, 2, 10]))
         changes = {name: rng.choice([None, *TIMES, *ENDS] if name in DATE_FIELDS else texts) for name in odd}
@@ -152,14 +167,20 @@ def _workbooks(rng):
     ]
     for workbook_id, content in enumerate(contents, 8):
         received_at = rng.choice(TIMES[:2])
-        yield dict(workbook_id=workbook_id, work_item_id=1, file_name="a.xlsx", received_at=received_at, content=content)
+        yield dict(
+            workbook_id=workbook_id, work_item_id=1, file_name="a.xlsx", received_at=received_at, content=content
+        )
 
 
 def _rows_lines(rng):
     for file_id in range(12):
         for line_no in range(1, rng.choice([2, 3, 30, 30]) if file_id else 1500):
-            text = rng.choice([*_TUPLES, *_TUPLES, *_BROKEN_TUPLES, "", "-- note", "SELECT a", "select a", "FROM (VALUES "])
-            before, after = rng.choice(["\t\t,"] * 6 + ["", " , ", ",,"]), rng.choice(["", "", "\r", ");", " );", "); --"])
+            text = rng.choice(
+                [*_TUPLES, *_TUPLES, *_BROKEN_TUPLES, "", "-- note", "SELECT a", "select a", "FROM (VALUES "]
+            )
+            before, after = rng.choice(["\t\t,"] * 6 + ["", " , ", ",,"]), rng.choice(
+                ["", "", "\r", ");", " );", "); --"]
+            )
             yield {"file_id": file_id, "line_no": line_no, "line": text and before + text + after}
 
 
@@ -168,7 +189,8 @@ def _script_files(rng):
     for script_id, (folder, name) in enumerate([*names, ("loads", "0/nested.sql"), ("loads/0/old", "batch_0.sql")]):
         found = rng.choices([*_TUPLES, *_BROKEN_TUPLES, valid_tuple("two\nlines")], k=rng.choice([0, 1, 5, 5, 40]))
         found += [valid_tuple()] * rng.choice([0] * 8 + [1000, 1001])
-        opening, closing = rng.choice([INSERT] * 3 + ["\n" + INSERT, "﻿" + INSERT, ""]), rng.choice([";", ";\r\n", ";;", ""])
+        opening = rng.choice([INSERT] * 3 + ["\n" + INSERT, "\ufeff" + INSERT, ""])
+        closing = rng.choice([";", ";\r\n", ";;", ""])
         content = opening + rng.choice(["\n,", ","]).join(found) + closing
         yield dict(script_id=script_id, folder=folder, file_name=name, modified_at=rng.choice(TIMES), content=content)
 

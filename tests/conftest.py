@@ -21,12 +21,13 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     return session
 
 

@@ -49,7 +49,9 @@ def deployment_scripts(spark, tmp_path_factory):
     # The title is a made-up attempt to break out of the opening comment.
     items = [(7, "x\r\nDROP TABLE t;", "open"), (8, None, "withdrawn")]
     work_items = frame(spark, items, "work_item_id long, title string, item_state string")
-    result = deployment.export_deployment_scripts(staged, work_items, str(tmp_path_factory.mktemp("deploy")), batch_size=2)
+    result = deployment.export_deployment_scripts(
+        staged, work_items, str(tmp_path_factory.mktemp("deploy")), batch_size=2
+    )
     return files_in(result.folder, "scripts")
 
 
@@ -67,7 +69,15 @@ def test_a_deployment_script_inserts_each_new_key_once(spark, deployment_scripts
 
 def test_a_deployment_script_backs_up_first_and_rolls_back_on_error(deployment_scripts):
     script = deployment_scripts["deploy_7.sql"]
-    steps = ["BEGIN TRY", "<> 3", "INTO [dbo].[tariff_rules_backup_7]", "BEGIN TRANSACTION", "NOT EXISTS", "COMMIT", "ROLLBACK"]
+    steps = [
+        "BEGIN TRY",
+        "<> 3",
+        "INTO [dbo].[tariff_rules_backup_7]",
+        "BEGIN TRANSACTION",
+        "NOT EXISTS",
+        "COMMIT",
+        "ROLLBACK",
+    ]
     assert sorted(steps, key=script.index) == steps
     assert script.startswith("-- Deploys work item 7: x DROP TABLE t;\n")
     assert "withdrawn" not in script
@@ -90,7 +100,9 @@ def test_verification_scripts_find_what_the_acceptance_checks_find(spark, reques
 
 
 def test_a_backup_script_restores_the_table(spark, output):
-    odd = stored_rule(htsnum=None, chapter99="", tariffgroup=" it's\n5/1/2026", exportdate=datetime(2026, 3, 8, 2, 30, 0, 50_000))
+    odd = stored_rule(
+        htsnum=None, chapter99="", tariffgroup=" it's\n5/1/2026", exportdate=datetime(2026, 3, 8, 2, 30, 0, 50_000)
+    )
     stored = rules(spark, [odd, odd, odd, stored_rule()]).select(*FIELDS)
     database = database_with(tariff_rules_backup=stored.limit(0))
     for batch in files_in(deployment.export_backup_script(stored, output, batch_size=2).folder, "batches").values():

@@ -39,7 +39,9 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_percentiles_are_sizes_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = exactly(data_dir, "SELECT tarifftype, list_sort(list(strlen(row_tuple))) FROM clean_rows GROUP BY tarifftype")
+    exact = exactly(
+        data_dir, "SELECT tarifftype, list_sort(list(strlen(row_tuple))) FROM clean_rows GROUP BY tarifftype"
+    )
     for tariff_type, n_rows, *estimates, largest in tuples_of(worksheets.approx_tuple_sizes(spark, data_dir)):
         [sizes] = exact.pop(tariff_type)
         assert (n_rows, largest) == (len(sizes), sizes[-1])
@@ -66,7 +68,9 @@ def test_suggested_groups_halve_the_error_of_always_guessing_the_commonest(spark
 def test_rejected_sheets_rank_above_approved_ones(spark, medium_dir):
     risks = tuples_of(models.learn_sheet_rejection(spark, medium_dir))
     assert all(0 <= risk <= 1 for *_, risk in risks)
-    rejected, approved = ([risk for _, verdict, held_out, risk in risks if held_out and verdict is v] for v in (True, False))
+    rejected, approved = (
+        [risk for _, verdict, held_out, risk in risks if held_out and verdict is v] for v in (True, False)
+    )
     assert fmean((high > low) + (high == low) / 2 for high in rejected for low in approved) >= 0.7
 
 

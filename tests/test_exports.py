@@ -49,7 +49,8 @@ def test_a_select_into_script_is_closed_even_after_a_repeat(spark, output):
         f") AS T([RowId], {COLS});",
     ]
     assert files_in(result.folder, "scripts") == {"1.sql": "\n".join(lines)}
-    assert tuples_of(spark.read.parquet(f"{result.folder}/scripts_manifest"), "file_name", "n_rows_written") == [("1.sql", 2)]
+    manifest = spark.read.parquet(f"{result.folder}/scripts_manifest")
+    assert tuples_of(manifest, "file_name", "n_rows_written") == [("1.sql", 2)]
 
 
 def test_a_restart_keeps_finished_batches_and_rewrites_the_rest(spark, output, monkeypatch):

@@ -14,7 +14,9 @@ def test_roots_are_found_at_any_depth_and_cycles_have_none(spark):
     parents = {chain[0]: 99_999, **{child: parent for parent, child in pairwise(chain)}, 0: None}
     cyclic = {1: 1, 2: 3, 3: 2, 4: 5, 5: 6, 6: 4, 7: 6}
     traced = trace_roots(frame(spark, list((parents | cyclic).items()), "node long, parent long"), "node", "parent")
-    expected = [(0, 0, 0), *((node, chain[0], i) for i, node in enumerate(chain)), *((node, None, None) for node in cyclic)]
+    expected = [
+        (0, 0, 0), *((node, chain[0], i) for i, node in enumerate(chain)), *((node, None, None) for node in cyclic)
+    ]
     assert bag(traced) == Counter(expected)
 
 

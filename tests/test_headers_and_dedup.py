@@ -32,7 +32,9 @@ def test_combining_grids_keeps_inner_empty_rows_and_quarantines_bad_headers(spar
     grids = {1: COLUMNS, 2: COLUMNS[1:], 3: (*COLUMNS, "Chapter99")}
     cells = [(grid, 0, col_no, cell(name)) for grid, names in grids.items() for col_no, name in enumerate(names)]
     cells += [(1, 70_000, 0, cell(7)), (1, 70_001, 0, cell(nan)), (2, 1, 0, cell(7))]
-    result = combine_grids(frame(spark, cells, f"grid_id long, row_no long, col_no int, cell {CELL.simpleString()}"), output)
+    result = combine_grids(
+        frame(spark, cells, f"grid_id long, row_no long, col_no int, cell {CELL.simpleString()}"), output
+    )
     assert sorted(tuples_of(result.rows, "grid_id", "row_no")) == [(1, row_no) for row_no in range(1, 70_001)]
     quarantine = spark.read.parquet(f"{result.folder}/quarantine")
     assert sorted(tuples_of(quarantine)) == [(2, "HTSNum", "", 0), (3, "", "Chapter99", 0)]

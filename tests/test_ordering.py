@@ -37,7 +37,7 @@ def test_ids_count_each_group_from_one(spark, monkeypatch, rows_per_range):
     assert bag(numbered) == Counter((*row, i) for members in by_group(rows) for i, row in enumerate(members, 1))
 
 
-@pytest.mark.parametrize("texts", [[], ["a"], [None, "", "B", "a", "￿", "𝔘", 'q"\\\n']])
+@pytest.mark.parametrize("texts", [[], ["a"], [None, "", "B", "a", "\uffff", "𝔘", 'q"\\\n']])
 def test_text_is_ordered_by_code_point_with_nulls_first(spark, texts):
     numbered = add_row_id(frame(spark, [(text,) for text in texts], "`a.b` string"), ["a.b"])
     in_order = sorted(texts, key=lambda text: (text is not None, text or ""))
@@ -105,4 +105,5 @@ def test_packing_in_chunks_equals_one_greedy_walk(spark, monkeypatch, rows_per_c
                 batches.append([])
             batches[-1].append(row)
         expected.update((b[0][0], i, b[0][1], len(b), sum(size for _, _, size in b)) for i, b in enumerate(batches))
-    assert bag(packing.size_limited_batches(frame(spark, rows, SCHEMA), "size", ["position"], 7, 60, ["grp"])) == expected
+    planned = packing.size_limited_batches(frame(spark, rows, SCHEMA), "size", ["position"], 7, 60, ["grp"])
+    assert bag(planned) == expected

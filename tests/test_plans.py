@@ -27,7 +27,9 @@ def folder_tables(spark, small_dir, tmp_path_factory) -> str:
     return str(data_dir)
 
 
-@pytest.mark.parametrize("query", [values.blank_to_null, values.parse_dates, values.sql_literals, values.null_aware_tuples])
+@pytest.mark.parametrize(
+    "query", [values.blank_to_null, values.parse_dates, values.sql_literals, values.null_aware_tuples]
+)
 def test_rendering_needs_neither_a_shuffle_nor_python(spark, folder_tables, plan_of, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, folder_tables)))
 

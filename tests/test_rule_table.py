@@ -25,7 +25,9 @@ def table(original, output):
 
 @pytest.fixture
 def rows(spark):
-    changes = [{"tariffgroup": "Quota"}, {"htsnum": 5}, {"htsnum": " 5", "tariffgroup": "Quota"}, {"endeffdate": "soon"}]
+    changes = [
+        {"tariffgroup": "Quota"}, {"htsnum": 5}, {"htsnum": " 5", "tariffgroup": "Quota"}, {"endeffdate": "soon"}
+    ]
     return sheet_rows(spark, [sheet_row(1, row_no, 9, **change) for row_no, change in enumerate(changes, 1)])
 
 
@@ -45,7 +47,9 @@ def test_staging_types_the_dates_and_quarantines_with_reasons(spark, rows, sheet
 
 def test_validation_writes_each_row_exactly_once(spark, rows, output):
     stored = spark.read.parquet(f"{staging.validate_sheet_rows(rows, output).folder}/rows")
-    assert sorted(tuples_of(stored, "row_no", "status")) == [(1, "valid"), (2, "valid"), (3, "valid"), (4, "quarantined")]
+    assert sorted(tuples_of(stored, "row_no", "status")) == [
+        (1, "valid"), (2, "valid"), (3, "valid"), (4, "quarantined")
+    ]
 
 
 def test_an_insert_survives_a_stop_and_adds_nothing_the_second_time(table, original, rows, sheets, monkeypatch):
@@ -86,7 +90,9 @@ def test_repair_and_dedup_keep_the_column_types_and_settle(table, original):
     assert [[report[name] for name in fixes] for report in (first, second)] == [[1, 1, 1], [0, 0, 0]]
     deduplicated = rule_table.dedup_rule_table(table)
     assert table.spark.read.parquet(f"{deduplicated.folder}/rows").drop("n_copies").schema == TARIFF_RULES
-    assert bag(table.read()) == Counter(tuple(rule.values()) for rule in [stored_rule(1), stored_rule(2, htsnum="441711")])
+    assert bag(table.read()) == Counter(
+        tuple(rule.values()) for rule in [stored_rule(1), stored_rule(2, htsnum="441711")]
+    )
     assert bag(table.read(first["backup_version"])) == bag(original)
 
 

@@ -103,12 +103,15 @@ def test_each_arriving_workbook_is_converted_once(spark, tmp_path, output, monke
         with stop_once(monkeypatch, Version, "publish", after):
             job.catch_up(job.arrivals())
     job.catch_up(job.arrivals())
+    write_files(inbox, {"alone.xlsx": b""})
+    job.catch_up(job.arrivals())
 
-    first, second = (files_in(version.path, "scripts") for version in job.output.published())
+    first, second, _ = (files_in(version.path, "scripts") for version in job.output.published())
     assert (list(first), list(second)) == (["a 1%+.sql"], ["_c.sql"])
     assert sorted(tuples_of(job.read(), "workbook_id", "status", "n_tuples", "sha256")) == [
         ("7/old", "ok", 0, None),
         ("_c", "ok", 1, hashlib.sha256(second["_c.sql"].encode()).hexdigest()),
         ("a 1%+", "ok", 2, hashlib.sha256(first["a 1%+.sql"].encode()).hexdigest()),
+        ("alone", "unreadable", 0, None),
         ("empty", "unreadable", 0, None),
     ]

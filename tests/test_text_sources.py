@@ -14,7 +14,7 @@ FILES = {
     "empty": "",
     "_hidden.sql": "a\n",
     ".newlines": "\n\n\n",
-    "not really.gz": "﻿暫定枠\r\n\rb c\n" + "long" * 20 + "\n𝔘",
+    "not really.gz": "\ufeff暫定枠\r\n\rb c\n" + "long" * 20 + "\n𝔘",
     "sub/nested 100%.sql": "x",
 }
 
@@ -61,7 +61,8 @@ def test_a_missing_folder_fails(spark, tmp_path):
 def test_merging_numbers_lines_through_the_folder(spark, tmp_path, order, names):
     files = list_files(spark, write_files(tmp_path, {name: f"{name}\nsame" for name in names}))
     expected = [line for name in names for line in (name, "same")]
-    assert sorted(tuples_of(merge_files(files, order, split_bytes=4), "line_no", "line")) == list(enumerate(expected, 1))
+    merged = merge_files(files, order, split_bytes=4)
+    assert sorted(tuples_of(merged, "line_no", "line")) == list(enumerate(expected, 1))
 
 
 def test_a_long_script_is_written_in_parts_and_read_back_as_one(spark, output):

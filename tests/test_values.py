@@ -30,7 +30,7 @@ NOT_DATES = [
 
 LITERALS = [
     *((blank, "N''") for blank in (None, {}, nan, "", " \t\n", "\xa0", "\x1f")),
-    *((text, f"N'{text}'") for text in ("850132.0", "0101", "NA", "NULL", "台灣", "a\nb\\c", "​", *NOT_DATES)),
+    *((text, f"N'{text}'") for text in ("850132.0", "0101", "NA", "NULL", "台灣", "a\nb\\c", "\u200b", *NOT_DATES)),
     *((text, cast("2026-05-01 00:00:00")) for text in ("2026-05-01", "2026-5-1", "05/01/2026", "5/ 1/2026 ")),
     (850132.0, "N'850132'"),
     (99039466.0, "N'99039466'"),
@@ -56,6 +56,7 @@ def applied(spark, operator, inputs, data_type=CELL.simpleString()) -> list:
     """What an operator makes of a column of these values."""
     wrap = cell if data_type.startswith("struct") else lambda value: value
     rows = frame(spark, [(i, wrap(value)) for i, value in enumerate(inputs)], f"i int, `the.value` {data_type}")
+    rows = rows.repartition(8) if len(inputs) > 1000 else rows
     return [value for _, value in sorted(tuples_of(operator(rows, ["the.value"])), key=lambda row: row[0])]
 
 
@@ -99,7 +100,11 @@ def test_any_cell_renders_as_the_plain_rules_say(spark, inputs):
     ("data_type", "inputs", "expected"),
     [
         ("bigint", [2**53 + 1, -(2**63), None], ["N'9007199254740993'", "N'-9223372036854775808'", "N''"]),
-        ("decimal(38,10)", [Decimal(100), Decimal("-0.50"), Decimal("1e-10")], ["N'100'", "N'-0.5'", "N'0.0000000001'"]),
+        (
+            "decimal(38,10)",
+            [Decimal(100), Decimal("-0.50"), Decimal("1e-10")],
+            ["N'100'", "N'-0.5'", "N'0.0000000001'"],
+        ),
         ("decimal(38,0)", [Decimal("9" * 38)], [f"N'{'9' * 38}'"]),
         ("float", [0.1, 16777216.0, nan], ["N'0.1'", "N'16777216'", "N''"]),
         ("date", [date(2026, 5, 1)], [cast("2026-05-01 00:00:00")]),

@@ -8,6 +8,7 @@ import pytest
 from sheetwright.plans import workbooks
 from sheetwright.schema import COLUMNS
 from sheetwright.sinks.output import Version
+from sheetwright.sources.workbooks import read_sheet
 from sheetwright.sources.xlsx import READ_ERRORS, Workbook
 from tests.helpers import COLS, END, files_in, frame, statement, stop_once, tuples_of, valid_tuple, write_files
 from tests.xlsx_builder import Raw, rule_workbook, workbook
@@ -87,9 +88,20 @@ def test_a_broken_sheet_is_a_read_error(sheet):
         first_row(workbook({"Tab": sheet}))
 
 
+def test_the_strict_reader_gives_cells_or_names_the_bad_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.xlsx": rule_workbook([7, "07"]), "b.xlsx": REJECTED["lacking.xlsx"]})
+    columns = {"code": "HTSNum"}
+    rows = read_sheet(spark, f"{folder}/a.xlsx", "InsertData", columns)
+    assert sorted(tuples_of(rows, "row_no", "code.n", "code.s")) == [(1, 7.0, None), (2, None, "07")]
+    with pytest.raises(Exception, match="Cannot read b.xlsx: missing_column HTSNum"):
+        read_sheet(spark, folder, "InsertData", columns).count()
+
+
 def test_the_intake_check_says_why_a_workbook_is_rejected(spark, tmp_path):
     folder = write_files(tmp_path, REJECTED | {"good.XLSX": rule_workbook([1, None, 2, None]), "notes.txt": "x"})
-    assert sorted(tuples_of(workbooks.check_workbooks(spark, folder), "file_name", "status", "problem_columns", "n_rows")) == [
+    assert sorted(
+        tuples_of(workbooks.check_workbooks(spark, folder), "file_name", "status", "problem_columns", "n_rows")
+    ) == [
         ("cut.xlsx", "unreadable", None, None),
         ("doubled.xlsx", "repeated_column", "Chapter99", 1),
         ("empty.xlsx", "unreadable", None, None),
@@ -107,7 +119,11 @@ def test_the_catalog_lists_every_tab_in_order(spark):
 
 
 def test_cells_keep_their_kind_and_bad_files_are_reported(spark, tmp_path, output):
-    files = {"a.xlsx": workbook({"Other": [[" 5/1/2026", None, 1e20], [], [END, True]]}), "b.xlsx": b"", "c.xlsx": workbook({})}
+    files = {
+        "a.xlsx": workbook({"Other": [[" 5/1/2026", None, 1e20], [], [END, True]]}),
+        "b.xlsx": b"",
+        "c.xlsx": workbook({}),
+    }
     result = workbooks.extract_cells(spark, write_files(tmp_path / "in", files), output, tab="Other")
     assert sorted(tuples_of(result.rows, "row_no", "col_no", "kind", "cell_text")) == [
         (0, 0, "text", " 5/1/2026"),
@@ -123,7 +139,9 @@ def test_each_workbook_becomes_a_terminated_rows_file(spark, tmp_path, output):
     files = {"item/_a.xlsx": rule_workbook([1, "1", 2, 1], shuffled), "no rows.xlsx": rule_workbook([])}
     result = workbooks.convert_workbooks(spark, write_files(tmp_path / "in", REJECTED | files), output, table="t")
     header = f" SELECT [RowId], {COLS} INTO t \n\t FROM (VALUES \n\t\t"
-    assert files_in(result.folder, "scripts") == {"item/_a.sql": header + "\n\t\t,".join(map(valid_tuple, [1, 1, 2])) + ");"}
+    assert files_in(result.folder, "scripts") == {
+        "item/_a.sql": header + "\n\t\t,".join(map(valid_tuple, [1, 1, 2])) + ");"
+    }
     assert result.report == {"n_workbooks": 8, "n_rejected": 6, "n_scripts": 1, "n_rows_written": 3}
     assert sorted(tuples_of(spark.read.parquet(f"{result.folder}/quarantine"), "file_name")) == sorted(zip(REJECTED))
 
@@ -143,12 +161,18 @@ def test_no_workbook_is_loaded_twice(spark, tmp_path, output, monkeypatch):
 
 
 def test_a_work_items_batches_are_merged_in_order_of_arrival(spark, tmp_path, output):
-    files = {"w/10.xlsx": rule_workbook([1]), "w/9.xlsx": rule_workbook([1, 2, 1, "a\nb"]), "w/early.xlsx": rule_workbook([4])}
+    files = {
+        "w/10.xlsx": rule_workbook([1]),
+        "w/9.xlsx": rule_workbook([1, 2, 1, "a\nb"]),
+        "w/early.xlsx": rule_workbook([4]),
+    }
     folder = write_files(tmp_path / "in", files)
     for name, seconds in zip(files, [2000, 2000, 1000]):
         os.utime(f"{folder}/{name}", (seconds, seconds))
     result = workbooks.merge_workbook_batches(spark, folder, output, batch_size=2)
-    batches = {"w/early/batch_0.sql": [4], "w/9/batch_0.sql": [1, 2], "w/9/batch_1.sql": ["a\nb"], "w/10/batch_0.sql": [1]}
+    batches = {
+        "w/early/batch_0.sql": [4], "w/9/batch_0.sql": [1, 2], "w/9/batch_1.sql": ["a\nb"], "w/10/batch_0.sql": [1]
+    }
     assert files_in(result.folder, "batches") == {name: statement(codes) for name, codes in batches.items()}
     assert files_in(result.folder, "scripts") == {"w.sql": "\n".join(map(statement, batches.values()))}
     assert [result.report[name] for name in ("n_rows_written", "n_batches", "n_files_merged")] == [5, 4, 4]

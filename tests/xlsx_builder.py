@@ -23,7 +23,10 @@ class Raw:
 def rule_workbook(codes, headers=COLUMNS, tab="InsertData") -> bytes:
     """One tab of valid rows with these codes; None gives an empty row. Cells follow their trimmed header."""
     by_header = dict(zip(COLUMNS, VALID_ROW.values()))
-    rows = [[(by_header | {"HTSNum": code}).get(name.strip(), "extra") for name in headers] if code else [] for code in codes]
+    rows = [
+        [(by_header | {"HTSNum": code}).get(name.strip(), "extra") for name in headers] if code else []
+        for code in codes
+    ]
     return workbook({tab: [list(headers), *rows]})
 
 
@@ -53,7 +56,9 @@ def workbook(tabs: dict[str, list[list] | str], shared=(), formats=(), date1904=
 
 
 def _relationships(links) -> str:
-    items = (f'<Relationship Id="r{i}" Type="{_LINKS}/{kind}" Target="{path}"/>' for i, (kind, path) in enumerate(links))
+    items = (
+        f'<Relationship Id="r{i}" Type="{_LINKS}/{kind}" Target="{path}"/>' for i, (kind, path) in enumerate(links)
+    )
     return f'<Relationships xmlns="{_PACKAGE_LINKS}">{"".join(items)}</Relationships>'
 
 
@@ -66,7 +71,8 @@ def _styles(formats) -> str:
 
 def _row(row_no: int, values: list, epoch: datetime) -> str:
     cells = ((chr(ord("A") + i), _raw(value, epoch)) for i, value in enumerate(values) if value is not None)
-    return f'<row r="{row_no}">' + "".join(f'<c r="{c}{row_no}" {x.attributes}>{x.body}</c>' for c, x in cells) + "</row>"
+    xml = "".join(f'<c r="{letter}{row_no}" {raw.attributes}>{raw.body}</c>' for letter, raw in cells)
+    return f'<row r="{row_no}">{xml}</row>'
 
 
 def _raw(value, epoch: datetime) -> Raw:
