@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.operators.tasks import share_out
+from sheetwright.operators.tasks import task_count
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,4 +32,5 @@ def tiled_join(
     tile = [*keys, size_column, "_tile"]
     visitors = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     tiles = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), n_tiles))
-    return share_out(visitors, *tile).join(tiles, tile).drop("_tile")
+    n_tasks = task_count(left.sparkSession)
+    return visitors.repartition(n_tasks, *tile).join(tiles.repartition(n_tasks, *tile), tile).drop("_tile")

@@ -1,13 +1,17 @@
 """Spreading work that Spark cannot see from the size of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def task_count(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def share_out(work: DataFrame, *key: str) -> DataFrame:
     """Deal out small rows that each stand for much work, such as file paths.
 
-    The number of tasks is fixed, because adaptive execution would merge such light partitions into one.
+    Adaptive execution would merge such light partitions into one, so their number is fixed. Hashing the key keeps
+    Spark from taking an earlier shuffle by the same key, which it may merge, in place of this one.
     """
-    spark = work.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work.repartition(n_tasks, *key)
+    return work.repartition(task_count(work.sparkSession), F.xxhash64(*key))

@@ -9,6 +9,9 @@ RECOMMENDED_SETTINGS = {
     # Rules and tuples compress about twentyfold, so a table's size on disk says little about its size in memory.
     "spark.sql.sources.fileCompressionFactor": "20",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job has many stages, and a stream repeats them; compiled code should outlast them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Noting the Python line behind every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

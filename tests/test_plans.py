@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwright.operators.joins import lookup
+from sheetwright.operators.joins import lookup, tiled_join
 from sheetwright.queries import exports, rules, scripts, values, worksheets
+from sheetwright.sources.files import list_files
 from sheetwright.sources.tables import read_table
+from tests.helpers import write_files
 
 
 @pytest.fixture
@@ -53,6 +55,20 @@ def test_linting_is_one_aggregate(spark, small_dir, plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(scripts.rows_file_lint(spark, small_dir)))) == 1
 
 
+def test_many_folders_are_listed_by_many_tasks(spark, tmp_path):
+    root = write_files(tmp_path, {f"{n}/batch_0.sql": "" for n in range(40)})
+    folders = spark.range(40).selectExpr("string(id)").distinct()
+    assert list_files(spark, root, folders).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_the_output_of_one_key_is_made_by_many_tasks(spark):
+    members = spark.range(2000, numPartitions=1).selectExpr("id", "id div 2000 AS key", "2000L AS size")
+    pairs = tiled_join(members, members.withColumnRenamed("id", "other_id"), ["key"], "size", tile_rows=20)
+    per_task = [n_pairs for _, n_pairs in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_hot_key_is_split_even_against_a_table_that_was_just_aggregated(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
