@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE
+from sheetwright.operators.literals import LiteralStyle
 from sheetwright.plans import exports, rows_files, script_folders, workbooks
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.session import session_builder
@@ -23,6 +24,11 @@ def _names(text: str) -> list[str]:
     return [name.strip().removeprefix("[").removesuffix("]") for name in text.split(",")]
 
 
+def _null_style(text: str) -> LiteralStyle:
+    """The rule columns may be named as worksheets spell them, although Spark holds them in lower case."""
+    return LiteralStyle(null_columns={*_names(text), *_names(text.lower())})
+
+
 def _on_table(job: _Job) -> _Job:
     return lambda spark, source, output, **options: job(spark.read.parquet(source), output, **options)
 
@@ -36,6 +42,12 @@ _OPTIONS = {
     "table": {"help": f"the target table, written as given (default: {RULES_TABLE})"},
     "batch-size": {"type": int, "help": f"rows per INSERT (default: {DEFAULT_BATCH_SIZE})"},
     "columns": {"type": _names, "help": "comma-separated column names (default: the ten rule columns)"},
+    "null-columns": {
+        "type": _null_style,
+        "dest": "style",
+        "metavar": "COLUMNS",
+        "help": "the columns in which a blank is written as NULL rather than N''",
+    },
     "order-by": {"type": _names, "help": "the columns that give the source order (default: sheet_id,row_no)"},
     "script-key": {"help": "the column with one script per value (default: work_item_id)"},
     "order": {"choices": ["natural", "name"], "help": "natural, the default, puts batch_2 before batch_10"},
@@ -43,14 +55,14 @@ _OPTIONS = {
 
 # Each command's job, what it does, and its options besides the source and the output folder.
 _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
-    "convert": (workbooks.convert_workbooks, "turn workbooks into rows files", ["tab", "table"]),
+    "convert": (workbooks.convert_workbooks, "turn workbooks into rows files", ["tab", "table", "null-columns"]),
     "index": (rows_files.index_rows_files, "give the tuples of rows files a RowId", []),
     "batch": (rows_files.batch_rows_files, "cut rows files into INSERT batches", ["batch-size", "table", "columns"]),
     "merge": (script_folders.merge_script_folders, "concatenate the files of a folder", ["order"]),
     "workflow": (
         workbooks.merge_workbook_batches,
         "turn workbooks into INSERT batches and one merged script per work item",
-        ["batch-size", "tab", "table"],
+        ["batch-size", "tab", "table", "null-columns"],
     ),
     "load": (workbooks.load_workbook_rows, "add new workbooks to a Parquet table", ["tab"]),
     "rebatch": (
@@ -61,7 +73,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "export": (
         _on_table(exports.export_insert_batches),
         "write the distinct rows of a Parquet table as INSERT batches",
-        ["batch-size", "table", "columns", "order-by"],
+        ["batch-size", "table", "columns", "order-by", "null-columns"],
     ),
     "select-into": (
         _on_table(exports.export_select_into_scripts),

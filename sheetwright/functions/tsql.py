@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import Fragment, string, wrap
 
-# Columns to export: their names, or a mapping from each one's name to its name in the target table.
+# Some columns: their names, or a mapping from each one's name in Spark to that in worksheets and the database.
 Columns = Sequence[str] | Mapping[str, str]
 
 
+def outer_names(columns: Columns) -> list[str]:
+    """The names under which worksheets and the database know the columns."""
+    return list(columns.values() if isinstance(columns, Mapping) else columns)
+
+
 def column_list(columns: Columns) -> str:
-    """``[a], [b]``, under the names that the target table uses."""
-    names = columns.values() if isinstance(columns, Mapping) else columns
-    return ", ".join("[" + name.replace("]", "]]") + "]" for name in names)
+    """``[a], [b]``, with each closing bracket in a name doubled."""
+    return ", ".join("[" + name.replace("]", "]]") + "]" for name in outer_names(columns))
 
 
 def plain_literal(text: Fragment) -> Fragment:

@@ -20,6 +20,7 @@ from sheetwright.plans.rule_table import first_of_each_key, not_yet_stored, stor
 from sheetwright.schema import COLUMNS, FIELD_TO_COLUMN, FIELDS, RULE_KEY, RULES_TABLE, SHEET_ORDER
 from sheetwright.sinks.files import LINES_PER_FILE
 from sheetwright.sinks.output import JobResult, OutputFolder
+from sheetwright.sinks.sql import write_batches
 from sheetwright.sources.files import read_texts
 from sheetwright.storage import materialize
 
@@ -101,9 +102,7 @@ def export_delta_batches(
     """Write INSERT batches for just the rule keys that the table lacks, as ``batches/<work item>/batch_<n>.sql``."""
     check_batch_size(batch_size)
     lacking = materialize(not_yet_stored(first_of_each_key(staged), rules), "new-rules")
-    batches = _batches_per_work_item(lacking, table, batch_size)
-    version = OutputFolder(staged.sparkSession, output).begin()
-    return version.publish(read_texts(version.write_batches(batches, F.col("work_item_id")), "statement"))
+    return write_batches(_batches_per_work_item(lacking, table, batch_size), output, F.col("work_item_id"))
 
 
 def export_deployment_scripts(

@@ -24,7 +24,7 @@ from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, row_tupl
 from sheetwright.operators.scripts import select_into_script
 from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, RULES_TABLE, SHEET_ORDER
 from sheetwright.sinks.output import JobResult, OutputFolder
-from sheetwright.sources.files import read_texts
+from sheetwright.sinks.sql import write_batches
 from sheetwright.storage import materialize
 
 # The size of a batch's tuples above which it is cut short.
@@ -53,8 +53,7 @@ def export_insert_batches(
         batches = insert_statements(assign_batches(tuples, positions, batch_size), table, columns)
     else:
         batches = insert_batches(rows, table, columns, order_by, batch_size, style=style).drop("first_row")
-    version = OutputFolder(rows.sparkSession, output).begin()
-    return version.publish(read_texts(version.write_batches(batches), "statement"))
+    return write_batches(batches, output)
 
 
 def export_resumably(

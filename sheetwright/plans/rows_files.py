@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions import tuples
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_size, insert_statements
-from sheetwright.operators.scripts import extract_tuples, index_tuples, split_tuples
+from sheetwright.operators.scripts import extract_tuples, index_tuples, select_into_script, split_tuples
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
 from sheetwright.sinks.output import JobResult, OutputFolder, Version
 from sheetwright.sources.files import list_inputs, read_texts
@@ -46,6 +46,19 @@ def batch_rows_files(
     return version.publish(read_texts(manifest, "statement"))
 
 
+def make_rows_files_executable(lines: DataFrame, file_key: str, output: str, table: str = RULES_TABLE) -> JobResult:
+    """Reframe each rows file as a SELECT INTO that runs: ``scripts/<file>.sql``. The result's rows are the lines.
+
+    A rows file as it stands lacks the RowIds and the closing alias, and editing costs it commas and terminators.
+    Only its complete tuples are taken over; broken ones are quarantined.
+    """
+    version = OutputFolder(lines.sparkSession, output).begin()
+    complete = _write_by_kind(version, extract_tuples(lines, COLUMNS))
+    script = select_into_script(complete, table, COLUMNS, ["line_no"], [file_key])
+    version.write_scripts(script, [file_key], F.format_string("%s.sql", file_key), n_rows_written=F.count("row_id"))
+    return version.publish(script)
+
+
 def parse_rows_files(lines: DataFrame, output: str) -> JobResult:
     """Read the lines of rows files back into a table of the ten columns, quarantining broken tuples."""
     version = OutputFolder(lines.sparkSession, output).begin()

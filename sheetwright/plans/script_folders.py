@@ -23,7 +23,8 @@ from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import split_tuples
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
 from sheetwright.sinks.output import JobResult, OutputFolder
-from sheetwright.sources.files import Subfolders, list_files, read_texts
+from sheetwright.sinks.sql import write_batches
+from sheetwright.sources.files import Subfolders, list_files
 from sheetwright.sources.lines import merge_files
 from sheetwright.storage import materialize
 
@@ -140,8 +141,7 @@ def rebatch_script_folders(
         .withColumn("row_id", F.expr("first_row_id + pos"))
     )
     batches = insert_statements(batches_by_row_id(rows, "row_id", batch_size), table, COLUMNS, ["folder"])
-    version = OutputFolder(files.sparkSession, output).begin()
-    return version.publish(read_texts(version.write_batches(batches, F.col("folder")), "statement"))
+    return write_batches(batches, output, F.col("folder"))
 
 
 def _batch_number() -> Column:

@@ -13,7 +13,7 @@ from sheetwright.functions.text import natural_sort_key
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, batches_by_row_id, check_batch_size, insert_statements
 from sheetwright.operators.cleaning import clean_text
 from sheetwright.operators.dedup import dedup_keep_first
-from sheetwright.operators.literals import values_tuples
+from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, values_tuples
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import HEADER_LINES, rows_script
 from sheetwright.schema import COLUMNS, DATA_TAB, FIELD_TO_COLUMN, FIELDS, RULES_TABLE
@@ -72,7 +72,12 @@ def load_workbook_rows(spark: SparkSession, folder: str, output: str, tab: str =
 
 
 def convert_workbooks(
-    spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, table: str = RULES_TABLE
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    tab: str = DATA_TAB,
+    table: str = RULES_TABLE,
+    style: LiteralStyle = DEFAULT_STYLE,
 ) -> JobResult:
     """Turn a workbook, or each in a folder, into a rows file of its distinct rows: ``scripts/<workbook>.sql``.
 
@@ -81,7 +86,7 @@ def convert_workbooks(
     workbooks = list_workbooks(spark, folder)
     version = OutputFolder(spark, output).begin()
     rows, _ = take_in(version, workbooks, tab)
-    lines = rows_file_lines(rows, table)
+    lines = rows_file_lines(rows, table, style)
     write_rows_files(version, lines)
     return version.publish(lines)
 
@@ -93,6 +98,7 @@ def merge_workbook_batches(
     batch_size: int = DEFAULT_BATCH_SIZE,
     tab: str = DATA_TAB,
     table: str = RULES_TABLE,
+    style: LiteralStyle = DEFAULT_STYLE,
     arrivals: DataFrame | None = None,
 ) -> JobResult:
     """The whole workflow: ``batches/<workbook>/batch_<n>.sql``, merged into ``scripts/<work item>.sql``.
@@ -108,7 +114,7 @@ def merge_workbook_batches(
     version = OutputFolder(spark, output).begin()
     rows, _ = take_in(version, workbooks, tab)
 
-    batched = batches_by_row_id(_distinct_tuples(rows, "work_item_id", "received_at"), "row_id", batch_size)
+    batched = batches_by_row_id(_distinct_tuples(rows, style, "work_item_id", "received_at"), "row_id", batch_size)
     batches = insert_statements(batched, table, COLUMNS, ["workbook_id", "work_item_id", "received_at"])
     manifest = version.write_batches(batches, F.col("workbook_id"))
 
@@ -133,8 +139,8 @@ def take_in(version: Version, workbooks: DataFrame, tab: str) -> tuple[DataFrame
     return data_rows(decoded), intake
 
 
-def rows_file_lines(rows: DataFrame, table: str) -> DataFrame:
-    return rows_script(_distinct_tuples(rows), table, COLUMNS, ["workbook_id"])
+def rows_file_lines(rows: DataFrame, table: str, style: LiteralStyle = DEFAULT_STYLE) -> DataFrame:
+    return rows_script(_distinct_tuples(rows, style), table, COLUMNS, ["workbook_id"])
 
 
 def write_rows_files(version: Version, lines: DataFrame) -> DataFrame:
@@ -145,12 +151,12 @@ def write_rows_files(version: Version, lines: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_tuples(rows: DataFrame, *keep: str) -> DataFrame:
+def _distinct_tuples(rows: DataFrame, style: LiteralStyle, *keep: str) -> DataFrame:
     """Each workbook's distinct rows in tab order: ``row_tuple``, ``row_id`` from 1, and ``is_last``."""
 
     def by_workbook(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         # No worksheet has more than MAX_ROWS rows, so this one shuffle can serve every later step of a workbook.
-        return values_tuples(cells, columns).repartition("workbook_id")
+        return values_tuples(cells, columns, style).repartition("workbook_id")
 
     rows = rows.select("workbook_id", *keep, "row_no", *FIELDS)
     distinct = dedup_keep_first(rows, FIELDS, ["row_no"], ["workbook_id"], render=by_workbook)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetwright.operators import batching, dedup, ordering
+from sheetwright.operators import batching, dedup, ordering, scripts
 from sheetwright.operators.cleaning import clean_text
+from sheetwright.operators.literals import row_tuple
 from sheetwright.plans import exports
 from sheetwright.plans.worksheets import approved_rows
 from sheetwright.queries.inputs import spread_sheet_rows
 from sheetwright.schema import FIELDS, SHEET_ORDER
+from sheetwright.sinks import sql
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_folder
 
@@ -72,6 +74,14 @@ def select_into_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.rows.select("work_item_id", "line_no", "line")
 
 
+def write_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a whole typed table, ``orders``, as one SELECT INTO script, and return the lines that its files hold."""
+    orders = read_table(spark, data_dir, "orders")
+    tuples = orders.select("o_orderkey", row_tuple(orders, _ORDER_COLUMNS).alias("row_tuple"))
+    lines = scripts.select_into_script(tuples, "[dbo].[orders]", _ORDER_COLUMNS, ["o_orderkey"])
+    return sql.write_script(lines, scratch_folder(spark, "order-script")).rows.select("line_no", "line")
+
+
 def resumable_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rows of approved sheets as batches of 1,000, and return the manifest."""
     rows = approved_rows(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "sheets"))

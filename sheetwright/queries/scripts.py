@@ -14,6 +14,13 @@ def parse_rows_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_files.parse_rows_files(lines, scratch_folder(spark, "parsed-rows")).rows
 
 
+def executable_rows_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reframe each rows file as a SELECT INTO script that runs, and return the lines."""
+    lines = read_table(spark, data_dir, "rows_lines", spread_by=["file_id", "line_no"])
+    job = rows_files.make_rows_files_executable(lines, "file_id", scratch_folder(spark, "executable-scripts"))
+    return job.rows.select("file_id", "line_no", "line")
+
+
 def rows_file_lint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rows file's framing faults."""
     return rows_files.lint_rows_files(read_table(spark, data_dir, "rows_lines"), ["file_id"])

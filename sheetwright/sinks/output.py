@@ -45,10 +45,13 @@ class JobResult:
 
 
 class Version:
-    """One run's folder. The figures measured while writing collect in ``report``."""
+    """One run's folder. The figures measured while writing collect in ``report``.
 
-    def __init__(self, root: str, number: int, label: str) -> None:
-        self.number, self.label = number, label
+    ``follows`` is the number of the version that was current when this one was begun.
+    """
+
+    def __init__(self, root: str, number: int, label: str, follows: int = 0) -> None:
+        self.number, self.label, self.follows = number, label, follows
         self.path = f"{root}/v{number:06d}-{label}"
         self.report: dict[str, Any] = {}
         self._marker = f"{root}/_published/v{number:06d}-{label}.json"
@@ -125,8 +128,9 @@ class OutputFolder:
 
     def begin(self, label: str | None = None) -> Version:
         """A fresh version, numbered after every earlier one, finished or not."""
-        last = max((version.number for version in [*self._versions_in(self.path), *self.published()]), default=0)
-        return Version(self.path, last + 1, label or uuid.uuid4().hex[:8])
+        current = max((version.number for version in self.published()), default=0)
+        last = max([current, *(version.number for version in self._versions_in(self.path))])
+        return Version(self.path, last + 1, label or uuid.uuid4().hex[:8], follows=current)
 
     def resume(self, label: str) -> Version:
         """The latest version if it has this label and was never published; otherwise a fresh one."""

@@ -47,5 +47,7 @@ class VersionedTable(OutputFolder):
 
     def _commit(self, version: Version, rows: DataFrame, base: int, figures: dict[str, Column]) -> JobResult:
         stored = version.write_table(_ROWS, rows, **figures)
+        if (current := self.current()) and current.number > version.follows:
+            raise RuntimeError(f"{self.path} was changed by another run; nothing was published")
         version.report[_BASE] = base
         return version.publish(stored)

@@ -8,7 +8,7 @@ The decoders of one tab return, besides its data, one *summary* row per workbook
 way one pass over the files yields both; ``data_rows`` and ``intake_report`` tell them apart.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheetwright.functions.fragments import string
+from sheetwright.functions.tsql import Columns, outer_names
 from sheetwright.operators.headers import header_problems
 from sheetwright.operators.tasks import share_out
 from sheetwright.schema import CELL
@@ -30,18 +31,19 @@ UNASSIGNED = "unassigned"
 _EXTENSION = r"(?i)\.xls[xm]\z"
 _SUMMARY = T.StructType().add("fault", "string").add("headers", T.ArrayType(T.StringType())).add("n_rows", "long")
 _CELL_FIELDS = {str: "s", float: "n", datetime: "ts", bool: "b"}
+_MISSING: dict[str, Value] = {}
 _ROWS_PER_BATCH = 10_000
 
 _Tab = dict[int, dict[int, Value]]
 
 
-def read_sheet(spark: SparkSession, source: str, tab: str, columns: Mapping[str, str]) -> DataFrame:
+def read_sheet(spark: SparkSession, source: str, tab: str, columns: Columns) -> DataFrame:
     """One tab of a workbook, or of all in a folder, as one table of cells with each row's origin.
 
     A strict reader for use in a chain of operators: computing it fails, naming the file, if a workbook is
     unreadable or lacks the tab or a column. The jobs in ``plans.workbooks`` quarantine such workbooks instead.
     """
-    decoded = _with_status(decode_sheet(list_workbooks(spark, source), tab, columns), list(columns.values()))
+    decoded = _with_status(decode_sheet(list_workbooks(spark, source), tab, columns), outer_names(columns))
     problem = "raise_error(concat_ws(' ', 'Cannot read', concat(file_name, ':'), status, problem_columns))"
     is_data = f"CASE WHEN row_no IS NOT NULL THEN true WHEN status = 'ok' THEN false ELSE {problem} END"
     return decoded.where(is_data).drop("summary", "status", "problem_columns")
@@ -55,7 +57,7 @@ def list_workbooks(spark: SparkSession, source: str) -> DataFrame:
 def identify_workbooks(files: DataFrame) -> DataFrame:
     """Keep the .xlsx and .xlsm files, and name each by where it lies.
 
-    ``workbook_id`` is its relative path without the extension, ``work_item_id`` the first subfolder of that path
+    ``workbook_id`` is its relative path without ``.xlsx``, ``work_item_id`` the first subfolder of that path
     (``unassigned`` if there is none), and ``received_at`` its modification time.
     """
     identity = {
@@ -66,13 +68,13 @@ def identify_workbooks(files: DataFrame) -> DataFrame:
     return workbooks.withColumns(identity).withColumnRenamed("modified_at", "received_at")
 
 
-def decode_sheet(workbooks: DataFrame, tab: str, columns: Mapping[str, str]) -> DataFrame:
-    """The data rows of a tab, with ``row_no`` from 1 and one cell column per entry of ``columns`` (name to header).
+def decode_sheet(workbooks: DataFrame, tab: str, columns: Columns) -> DataFrame:
+    """The data rows of a tab, with ``row_no`` from 1 and one cell column per entry of ``columns``.
 
     Headers are matched after trimming, in any order. Empty rows between data rows are kept. A workbook in which a
     header is missing or repeated gives only its summary row.
     """
-    headers = list(columns.values())
+    headers = outer_names(columns)
 
     def table(rows: _Tab) -> list[tuple]:
         header_row = _headers(rows)
@@ -196,4 +198,4 @@ def _headers(rows: _Tab) -> dict[int, str]:
 
 
 def _cell(value: Value | None) -> dict[str, Value]:
-    return {} if value is None else {_CELL_FIELDS[type(value)]: value}
+    return _MISSING if value is None else {_CELL_FIELDS[type(value)]: value}

@@ -1,9 +1,11 @@
 """The part of the .xlsx format (ECMA-376) that a task needs to get typed cell values out of one file."""
 
 import io
+import lzma
 import math
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -17,7 +19,10 @@ Value = str | float | datetime | bool
 READ_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -25,8 +30,9 @@ READ_ERRORS = (
     ValueError,
 )
 
-# The format allows no more rows per worksheet, which bounds all work that is done per workbook.
+# The largest worksheet that the format allows, which bounds all work that is done per workbook.
 MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
 
 # The built-in number formats that show a date or a time, the East Asian ones included.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
@@ -178,6 +184,8 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
+    if not 1 <= number <= MAX_COLUMNS:
+        raise ValueError(f"Cell {address} lies outside a worksheet")
     return number - 1
 
 

@@ -20,6 +20,9 @@ _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*)
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# These have no folders to create, and show an object only once its upload is complete.
+_OBJECT_STORES = ("s3", "gcs")
+
 _filesystems: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
@@ -81,15 +84,22 @@ def read_bytes(location: str) -> bytes:
 def write_bytes(location: str, content: bytes, drafts: str) -> None:
     """Write a file in the folder ``drafts`` and move it into place, so nobody sees it half written."""
     filesystem, path = open_filesystem(location)
+    if filesystem.type_name in _OBJECT_STORES:
+        _put(filesystem, path, content)
+        return
     _, draft_folder = open_filesystem(drafts)
     filesystem.create_dir(draft_folder)
     filesystem.create_dir(path.rpartition("/")[0])
     draft = f"{draft_folder}/{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(draft, compression=None) as sink:
-        sink.write(content)
+    _put(filesystem, draft, content)
     filesystem.move(draft, path)
 
 
+def _put(filesystem: arrow_fs.FileSystem, path: str, content: bytes) -> None:
+    with filesystem.open_output_stream(path, compression=None) as sink:
+        sink.write(content)
+
+
 def write_table(
     rows: DataFrame, location: str, partition_by: Sequence[str] = (), **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -4,10 +4,22 @@ import hashlib
 
 import pytest
 
-from sheetwright.functions.cells import ColumnError
+import sheetwright as sw
 from sheetwright.plans import exports
 from sheetwright.sinks.output import OutputFolder, Version
-from tests.helpers import COLS, coded_sheet, files_in, frame, local, statement, stop_once, tuples_of, valid_tuple
+from tests.helpers import (
+    COLS,
+    coded_sheet,
+    files_in,
+    frame,
+    local,
+    statement,
+    stop_once,
+    tuples_of,
+    valid_tuple,
+    write_files,
+)
+from tests.xlsx_builder import workbook
 
 
 def test_batches_are_files_of_distinct_rows_in_source_order(spark, output):
@@ -26,7 +38,7 @@ def test_a_shorter_export_leaves_no_earlier_batch_and_a_stopped_one_is_never_cur
 
 
 def test_an_absent_column_fails_the_export_by_name(spark, output):
-    with pytest.raises(ColumnError, match="tariffgroup"):
+    with pytest.raises(sw.ColumnError, match="tariffgroup"):
         exports.export_insert_batches(coded_sheet(spark, [1]).drop("tariffgroup"), output)
 
 
@@ -39,6 +51,17 @@ def test_any_table_can_be_exported_under_any_names(spark, output, distinct):
     assert tuples_of(result.rows, "statement") == [(expected,)]
 
 
+def test_operators_compose_from_workbooks_to_batches(spark, tmp_path, output):
+    tab = [["ValidFrom", " Code"], ["5/1/2026", 7], ["n/a", 8], [None, 8]]
+    columns, order = ["Code", "ValidFrom"], ["workbook_id", "row_no"]
+    rows = sw.read_sheet(spark, write_files(tmp_path / "in", {"a.xlsx": workbook({"Prices": tab})}), "Prices", columns)
+    rows = sw.blank_to_null(rows, columns, na_tokens=["n/a"])
+    rows = sw.materialize(sw.dedup_keep_first(rows, columns, order), "distinct-prices")
+    result = sw.write_batches(sw.insert_batches(rows, "t", columns, order, batch_size=500), output)
+    tuples = "(N'7', CAST(N'2026-05-01 00:00:00' AS DATETIME))\n,(N'8', N'')"
+    assert tuples_of(result.rows, "statement") == [(f"INSERT INTO t ([Code], [ValidFrom]) VALUES \n {tuples};",)]
+
+
 def test_a_select_into_script_is_closed_even_after_a_repeat(spark, output):
     result = exports.export_select_into_scripts(coded_sheet(spark, [7, 8, 7]), output, table="t")
     lines = [

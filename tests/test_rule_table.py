@@ -96,6 +96,14 @@ def test_repair_and_dedup_keep_the_column_types_and_settle(table, original):
     assert bag(table.read(first["backup_version"])) == bag(original)
 
 
+def test_a_change_that_another_run_overtook_is_not_published(table, original):
+    slow = table.begin_change("slow")
+    rule_table.dedup_rule_table(table)
+    with pytest.raises(RuntimeError, match="another run"):
+        table.replace(slow, original)
+    assert table.read().count() == 2
+
+
 def test_an_unknown_version_cannot_be_restored(table):
     table.backup()
     with pytest.raises(LookupError, match="version 5"):

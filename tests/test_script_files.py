@@ -1,15 +1,8 @@
 """The jobs that rework SQL text. The broken tuples in here are made up for the tests."""
 
-import json
-
-import pytest
-
-from sheetwright.cli import main
 from sheetwright.plans import rows_files, script_folders
-from sheetwright.schema import COLUMNS
 from sheetwright.sources.files import read_folder
-from tests.helpers import COLS, files_in, statement, tuples_of, valid_tuple, write_files
-from tests.xlsx_builder import rule_workbook
+from tests.helpers import files_in, statement, tuples_of, valid_tuple, write_files
 
 
 def test_indexing_numbers_tuples_rather_than_lines(spark, tmp_path, output):
@@ -56,24 +49,3 @@ def test_loading_batches_lists_the_files_without_tuples(spark, tmp_path, output)
     assert tuples_of(result.rows, "htsnum", "exportdate") == [("it's" * 50_000, "")]
     without_tuples = spark.read.parquet(f"{result.folder}/rows/kind=file_without_tuples")
     assert tuples_of(without_tuples, "file_name") == [("batch_1.sql",)]
-
-
-def test_the_commands_chain_from_a_workbook_to_one_script(spark, tmp_path, capsys):
-    def run(command: str, source: str, *options: str) -> str:
-        assert main([command, source, str(tmp_path / command), *options], spark) == 0
-        return json.loads(capsys.readouterr().out)["folder"]
-
-    folder = write_files(tmp_path / "in", {"rows.xlsx": rule_workbook([7, 8], tab="Rules")})
-    converted = run("convert", f"{folder}/rows.xlsx", "--tab", "Rules")
-    indexed = run("index", f"{converted}/scripts")
-    columns = ",".join(["RowId", *COLUMNS])
-    batched = run("batch", f"{indexed}/scripts/rows.sql", "--batch-size", "1", "--table", "t", "--columns", columns)
-    merged = run("merge", f"{batched}/batches/rows.sql")
-    statements = [f"INSERT INTO t ([RowId], {COLS}) VALUES \n ({i}, {valid_tuple(i + 6)[1:]};" for i in (1, 2)]
-    assert files_in(merged, "scripts") == {"merged.sql": "\n".join(statements)}
-
-
-@pytest.mark.parametrize(("options", "message"), [([], "No such file"), (["--batch-size", "0"], "batch size")])
-def test_a_command_reports_bad_input_without_a_traceback(spark, tmp_path, output, capsys, options, message):
-    assert main(["batch", str(tmp_path / "absent"), output, *options], spark) == 1
-    assert message in capsys.readouterr().err

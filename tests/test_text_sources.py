@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwright.sinks.output import OutputFolder
+from sheetwright.sinks.sql import write_script
 from sheetwright.sources.files import list_files, list_inputs, read_folder
 from sheetwright.sources.lines import SPLIT_BYTES, merge_files, read_lines
 from tests.helpers import bag, files_in, frame, tuples_of, write_files
@@ -65,6 +66,11 @@ def test_merging_numbers_lines_through_the_folder(spark, tmp_path, order, names)
     assert sorted(tuples_of(merged, "line_no", "line")) == list(enumerate(expected, 1))
 
 
+def test_lines_are_written_in_any_given_order(spark, output):
+    result = write_script(frame(spark, [("b", "second"), ("a", "first")], "key string, line string"), output, ["key"])
+    assert files_in(result.folder, "scripts") == {"script.sql": "first\nsecond"}
+
+
 def test_a_long_script_is_written_in_parts_and_read_back_as_one(spark, output):
     lines = ["a", "", "", "b\r", "暫", "", ""]
     version = OutputFolder(spark, output).begin()

@@ -1,6 +1,10 @@
 """Decoding workbooks, and the jobs that start from a folder of them."""
 
+import io
 import os
+import random
+import zipfile
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -88,6 +92,25 @@ def test_a_broken_sheet_is_a_read_error(sheet):
         first_row(workbook({"Tab": sheet}))
 
 
+def test_random_damage_raises_nothing_but_read_errors():
+    rng, intact = random.Random(0), rule_workbook([1, "a", True])
+    archive = zipfile.ZipFile(io.BytesIO(intact))
+
+    def damaged(content: bytes) -> bytes:
+        at = rng.randrange(len(content))
+        return content[:at] + rng.choice([b"", b"9" * 30, b"Z" * 9, b"-", rng.randbytes(1)]) + content[at + 1 :]
+
+    for _ in range(2000):
+        repacked, victim = io.BytesIO(), rng.choice(archive.namelist())
+        with zipfile.ZipFile(repacked, "w") as copy:
+            for name in archive.namelist():
+                copy.writestr(name, damaged(archive.read(name)) if name == victim else archive.read(name))
+        for content in (damaged(intact), repacked.getvalue()):
+            with suppress(*READ_ERRORS):
+                rows = dict(Workbook(content).rows("InsertData"))
+                assert all(0 <= col_no < 2**31 for values in rows.values() for col_no in values)
+
+
 def test_the_strict_reader_gives_cells_or_names_the_bad_file(spark, tmp_path):
     folder = write_files(tmp_path, {"a.xlsx": rule_workbook([7, "07"]), "b.xlsx": REJECTED["lacking.xlsx"]})
     columns = {"code": "HTSNum"}
