@@ -92,10 +92,10 @@ def with_running(
 def _with_range(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Add ``_range``, which never falls as the keys rise, and say how many ranges there can be."""
     n_rows = rows.count()
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(MAX_RANGES, max(2, n_cores, math.ceil(n_rows / ROWS_PER_RANGE)))
+    n_busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _SAMPLES_PER_RANGE)
+    n_ranges = min(MAX_RANGES, max(2, n_busy_cores, math.ceil(n_rows / ROWS_PER_RANGE)))
     fields = ", ".join(f"{identifier(name)} AS key_{i}" for i, name in enumerate(keys))
-    keyed = rows.selectExpr("*", f"struct({fields}) AS _order", "0 AS _range")
+    keyed = rows.selectExpr("*", f"struct({fields}) AS _order")
 
     sample = keyed.select("_order").sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
     in_order = sample.selectExpr("sort_array(collect_list(_order)) AS keys")
@@ -103,9 +103,8 @@ def _with_range(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     [(cuts,)] = in_order.selectExpr(f"to_json({quantiles})").collect()
     cut_points = F.sort_array(F.from_json(F.lit(cuts), T.ArrayType(sample.schema["_order"].dataType)))
 
-    # A binary search among the cut points, one projection per step so that it stays in generated code.
-    ranged = keyed.withColumn("_cuts", cut_points)
-    for stride in (1 << bit for bit in reversed(range((n_ranges - 1).bit_length()))):
-        step = f"if(_order >= get(_cuts, _range + {stride - 1}), _range + {stride}, _range)"
-        ranged = ranged.withColumn("_range", F.expr(step))
-    return ranged.drop("_order", "_cuts"), n_ranges
+    # One expression rather than a projection per step: the optimizer would inline those to an exponential size.
+    strides = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
+    step = "if(_order >= get(_cuts, passed + stride - 1), passed + stride, passed)"
+    binary_search = F.expr(f"aggregate(array({strides}), 0, (passed, stride) -> {step})")
+    return keyed.withColumn("_cuts", cut_points).withColumn("_range", binary_search).drop("_order", "_cuts"), n_ranges

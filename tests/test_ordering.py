@@ -73,6 +73,12 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, monkeypatch):
     assert max(last for _, _, last in per_task) == 90_000
 
 
+def test_the_plan_stays_small_with_the_most_ranges_allowed(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 1)
+    add_row_id(spark.range(2 * ordering.MAX_RANGES), ["id"]).explain()
+    assert len(capsys.readouterr().out) < 20 * ordering.MAX_RANGES
+
+
 @pytest.mark.parametrize(("n_rows", "sizes"), [(386, [386]), (712, [712]), (713, [712, 1]), (1424, [712, 712])])
 def test_only_the_last_batch_is_short(spark, n_rows, sizes):
     batched = assign_batches(spark.range(n_rows), ["id"])
