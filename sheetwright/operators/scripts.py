@@ -14,6 +14,9 @@ from sheetwright.operators.ordering import add_row_id
 
 HEADER_LINES = 2
 
+# 1 on a framed or indexed line that holds a tuple, and 0 on any other.
+TUPLES_ON_LINE = "int(row_id IS NOT NULL)"
+
 
 def select_into_script(
     rows: DataFrame, table: str, columns: Columns, order_by: Sequence[str], partition_by: Sequence[str] = ()

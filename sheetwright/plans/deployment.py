@@ -18,7 +18,6 @@ from sheetwright.operators.dedup import first_per_key
 from sheetwright.operators.literals import LiteralStyle
 from sheetwright.plans.rule_table import first_of_each_key, not_yet_stored, stored_text
 from sheetwright.schema import COLUMNS, FIELD_TO_COLUMN, FIELDS, RULE_KEY, RULES_TABLE, SHEET_ORDER
-from sheetwright.sinks.files import LINES_PER_FILE
 from sheetwright.sinks.output import JobResult, OutputFolder
 from sheetwright.sinks.sql import write_batches
 from sheetwright.sources.files import read_texts
@@ -136,8 +135,8 @@ def export_deployment_scripts(
         sections.withColumnsRenamed({"section_no": "line_no", "sql_text": "line"}),
         ["work_item_id"],
         F.format_string("deploy_%s.sql", "work_item_id"),
-        lines_per_file=max(1, LINES_PER_FILE // batch_size),
-        n_rows_written=F.sum("n_rows"),
+        lines_before=f"(line_no - 1) * {batch_size}",
+        n_rows_written="n_rows",
     )
     return version.publish(sections)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import identifier
+from sheetwright.functions.text import fill
 from sheetwright.functions.tsql import Columns
 from sheetwright.operators import packing
 from sheetwright.operators.batching import (
@@ -21,7 +22,7 @@ from sheetwright.operators.batching import (
 from sheetwright.operators.dedup import dedup_keep_first, spelling_hash
 from sheetwright.operators.headers import normalize_headers, select_contract
 from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, row_tuple, values_tuples
-from sheetwright.operators.scripts import select_into_script
+from sheetwright.operators.scripts import TUPLES_ON_LINE, select_into_script
 from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, RULES_TABLE, SHEET_ORDER
 from sheetwright.sinks.output import JobResult, OutputFolder
 from sheetwright.sinks.sql import write_batches
@@ -94,7 +95,7 @@ def export_select_into_scripts(
     tuples, positions = _distinct_tuples(rows.withColumn("_script", rows[script_key]), columns, order_by, ["_script"])
     lines = select_into_script(tuples, table, columns, positions, ["_script"]).withColumnRenamed("_script", script_key)
     version = OutputFolder(rows.sparkSession, output).begin()
-    version.write_scripts(lines, [script_key], F.format_string("%s.sql", script_key), n_rows_written=F.count("row_id"))
+    version.write_scripts(lines, [script_key], fill("{key}.sql", key=F.col(script_key)), n_rows_written=TUPLES_ON_LINE)
     return version.publish(lines)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.functions import tuples
+from sheetwright.functions.text import fill
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_size, insert_statements
-from sheetwright.operators.scripts import extract_tuples, index_tuples, select_into_script, split_tuples
+from sheetwright.operators.scripts import TUPLES_ON_LINE, extract_tuples, index_tuples, select_into_script, split_tuples
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
 from sheetwright.sinks.output import JobResult, OutputFolder, Version
 from sheetwright.sources.files import list_inputs, read_texts
@@ -20,7 +21,7 @@ def index_rows_files(spark: SparkSession, source: str, output: str) -> JobResult
     lines = materialize(_read_rows_files(spark, source), "lines")
     indexed = index_tuples(lines, ["line_no"], ["rows_file"])
     version = OutputFolder(spark, output).begin()
-    version.write_scripts(indexed, ["rows_file"], F.col("rows_file"), n_lines=F.count("*"), n_tuples=F.count("row_id"))
+    version.write_scripts(indexed, ["rows_file"], F.col("rows_file"), n_lines="1", n_tuples=TUPLES_ON_LINE)
     return version.publish(indexed)
 
 
@@ -55,7 +56,7 @@ def make_rows_files_executable(lines: DataFrame, file_key: str, output: str, tab
     version = OutputFolder(lines.sparkSession, output).begin()
     complete = _write_by_kind(version, extract_tuples(lines, COLUMNS))
     script = select_into_script(complete, table, COLUMNS, ["line_no"], [file_key])
-    version.write_scripts(script, [file_key], F.format_string("%s.sql", file_key), n_rows_written=F.count("row_id"))
+    version.write_scripts(script, [file_key], fill("{key}.sql", key=F.col(file_key)), n_rows_written=TUPLES_ON_LINE)
     return version.publish(script)
 
 

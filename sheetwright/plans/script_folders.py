@@ -46,9 +46,7 @@ def merge_script_folders(
     lines = merge_files(list_files(spark, folder, subfolders), order)
     version = OutputFolder(spark, output).begin()
     name = F.expr("concat_ws('/', nullif(folder, ''), 'merged.sql')")
-    version.write_scripts(
-        lines, ["folder"], name, n_files_found=F.expr("count_if(byte_offset = 0)"), n_lines=F.count("*")
-    )
+    version.write_scripts(lines, ["folder"], name, n_files_found="int(byte_offset = 0)", n_lines="1")
     return version.publish(lines)
 
 

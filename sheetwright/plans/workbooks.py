@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwright.functions.cells import Cell, view_column
-from sheetwright.functions.text import natural_sort_key
+from sheetwright.functions.text import fill, natural_sort_key
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, batches_by_row_id, check_batch_size, insert_statements
 from sheetwright.operators.cleaning import clean_text
 from sheetwright.operators.dedup import dedup_keep_first
 from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, values_tuples
-from sheetwright.operators.ordering import add_row_id
-from sheetwright.operators.scripts import HEADER_LINES, rows_script
+from sheetwright.operators.ordering import Running, with_running
+from sheetwright.operators.scripts import TUPLES_ON_LINE, rows_script
+from sheetwright.operators.tasks import task_count
 from sheetwright.schema import COLUMNS, DATA_TAB, FIELD_TO_COLUMN, FIELDS, RULES_TABLE
-from sheetwright.sinks.files import LINES_PER_FILE
 from sheetwright.sinks.output import JobResult, OutputFolder, Version, count_each
 from sheetwright.sources.files import read_texts
 from sheetwright.sources.workbooks import (
@@ -29,7 +29,6 @@ from sheetwright.sources.workbooks import (
     intake_report,
     list_workbooks,
 )
-from sheetwright.sources.xlsx import MAX_ROWS
 from sheetwright.storage import materialize
 
 
@@ -120,15 +119,17 @@ def merge_workbook_batches(
 
     sortable = manifest.withColumn("name_order", natural_sort_key(F.col("workbook_id")))
     in_script = ["received_at", "name_order", "workbook_id", "batch_id"]
-    statements = read_texts(add_row_id(sortable, in_script, ["work_item_id"], name="statement_no"), "statement")
+    earlier = {"n_statements": Running("sum", "1"), "n_tuples": Running("sum", "n_rows")}
+    placed = with_running(sortable, in_script, ["work_item_id"], earlier).fillna(0, list(earlier))
+    statements = read_texts(placed.withColumn("statement_no", F.col("n_statements") + 1), "statement")
     version.write_scripts(
         statements.withColumnsRenamed({"statement_no": "line_no", "statement": "line"}),
         ["work_item_id"],
         F.format_string("%s.sql", "work_item_id"),
-        lines_per_file=max(1, LINES_PER_FILE // batch_size),
-        n_files_merged=F.count("*"),
+        lines_before="n_tuples",
+        n_files_merged="1",
     )
-    return version.publish(statements.drop("name_order"))
+    return version.publish(statements.drop("name_order", *earlier))
 
 
 def take_in(version: Version, workbooks: DataFrame, tab: str) -> tuple[DataFrame, DataFrame]:
@@ -145,18 +146,16 @@ def rows_file_lines(rows: DataFrame, table: str, style: LiteralStyle = DEFAULT_S
 
 def write_rows_files(version: Version, lines: DataFrame) -> DataFrame:
     """One file per workbook, which is never too long for a task. Returns the manifest."""
-    name = F.format_string("%s.sql", "workbook_id")
-    return version.write_scripts(
-        lines, ["workbook_id"], name, MAX_ROWS + HEADER_LINES, n_rows_written=F.count("row_id")
-    )
+    name = fill("{workbook}.sql", workbook=F.col("workbook_id"))
+    return version.write_scripts(lines, ["workbook_id"], name, lines_before=None, n_rows_written=TUPLES_ON_LINE)
 
 
 def _distinct_tuples(rows: DataFrame, style: LiteralStyle, *keep: str) -> DataFrame:
     """Each workbook's distinct rows in tab order: ``row_tuple``, ``row_id`` from 1, and ``is_last``."""
 
     def by_workbook(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-        # No worksheet has more than MAX_ROWS rows, so this one shuffle can serve every later step of a workbook.
-        return values_tuples(cells, columns, style).repartition("workbook_id")
+        # The file format limits a worksheet to a million rows, so this one shuffle can serve every later step.
+        return values_tuples(cells, columns, style).repartition(task_count(cells.sparkSession), "workbook_id")
 
     rows = rows.select("workbook_id", *keep, "row_no", *FIELDS)
     distinct = dedup_keep_first(rows, FIELDS, ["row_no"], ["workbook_id"], render=by_workbook)

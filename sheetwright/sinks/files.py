@@ -2,14 +2,23 @@
 
 Spark's text writer picks its own file names and ends every record with a newline; a DBA expects ``batch_7.sql``
 and a checksum that matches. Each file appears whole or not at all, and a retried task writes the same bytes.
+
+The writers return a *manifest*, with each file's ``file_name``, ``path``, ``n_bytes``, ``sha256`` and
+``was_written``. Computing the manifest is what writes the files.
 """
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sheetwright.functions.fragments import Fragment
+from sheetwright.operators.tasks import task_count
 from sheetwright.storage import open_filesystem, read_bytes, write_bytes
 
 # A script of more lines goes on in files named like x.sql.continued-000000001, so that no task holds all of it.
@@ -17,65 +26,86 @@ from sheetwright.storage import open_filesystem, read_bytes, write_bytes
 LINES_PER_FILE = 50_000
 CONTINUATION_MARK = ".continued-"
 
-
-def batch_files(batches: DataFrame, subfolder: Column | None = None) -> DataFrame:
-    """Turn each ``statement`` into the ``content`` of the file ``batch_<batch_id>.sql``, within ``subfolder``."""
-    name = F.format_string("batch_%d.sql", "batch_id")
-    if subfolder is not None:
-        name = F.concat_ws("/", F.nullif(subfolder.cast("string"), F.lit("")), name)
-    return batches.withColumn("file_name", name).withColumnRenamed("statement", "content")
+_RECEIPT = (
+    T.StructField("path", T.StringType()),
+    T.StructField("n_bytes", T.LongType()),
+    T.StructField("sha256", T.StringType()),
+    T.StructField("was_written", T.BooleanType()),
+)
 
 
-def script_files(
-    lines: DataFrame, script_key: Sequence[str], name: Column, lines_per_file: int = LINES_PER_FILE, **extras: Column
-) -> DataFrame:
-    """Join each script's lines by newlines, in ``line_no`` order, into rows of ``file_name`` and ``content``.
+@dataclass(frozen=True)
+class Destination:
+    """The folder that receives the files, and the one for their drafts.
 
-    ``name`` is computed from the key. ``extras`` are further aggregates per file.
+    With ``keep_finished``, a file that already holds exactly its content is left alone.
     """
-    part = F.col("part")
-    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')")
-    parts = lines.groupBy(*script_key, F.expr(f"(line_no - 1) div {lines_per_file} AS part")).agg(
-        *(extra.alias(key) for key, extra in extras.items()), text.alias("content")
-    )
-    return parts.withColumns(
-        {
-            "file_name": F.when(part == 0, name).otherwise(F.format_string(f"%s{CONTINUATION_MARK}%09d", name, part)),
-            "content": F.expr(r"if(part = 0, content, concat('\n', content))"),
-        }
-    )
-
-
-def writing(files: DataFrame, folder: str, drafts: str, keep_finished: bool = False) -> DataFrame:
-    """The manifest of writing each ``content`` to ``folder/file_name``. Computing it writes the files.
-
-    It has the other columns of ``files``, and ``path``, ``n_bytes``, ``sha256`` and ``was_written``. With
-    ``keep_finished``, a file that already holds exactly its content is left alone.
-    """
-    described = files.withColumn("content", F.col("content").cast("binary")).withColumns(
-        {
-            "path": F.concat(F.lit(f"{folder}/"), "file_name"),
-            "n_bytes": F.expr("bigint(length(content))"),
-            "sha256": F.sha2("content", 256),
-        }
-    )
-
-    def write_file(name: str, content: bytes) -> bool:
+
+    folder: str
+    drafts: str
+    keep_finished: bool = False
+
+    def store(self, name: str, content: bytes) -> dict:
+        """Write one file, and return its part of the manifest."""
         if not name or {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"Not a file name within the output folder: {name!r}")
-        if keep_finished and _holds(f"{folder}/{name}", content):
-            return False
-        write_bytes(f"{folder}/{name}", content, drafts)
-        return True
+        location = f"{self.folder}/{name}"
+        is_needed = not (self.keep_finished and _holds(location, content))
+        if is_needed:
+            write_bytes(location, content, self.drafts)
+        checksum = hashlib.sha256(content).hexdigest()
+        return {"path": location, "n_bytes": len(content), "sha256": checksum, "was_written": is_needed}
+
+
+def writing_files(files: DataFrame, destination: Destination) -> DataFrame:
+    """Write each row's ``content``, text or bytes, under its ``file_name``. The manifest keeps the other columns."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            written = [
-                write_file(name.as_py(), data.as_py()) for name, data in zip(batch["file_name"], batch["content"])
-            ]
-            yield batch.drop_columns(["content"]).append_column("was_written", pa.array(written, pa.bool_()))
+        for batch in filter(len, batches):
+            contents = zip(batch["file_name"], batch["content"])
+            receipts = pa.RecordBatch.from_pylist([destination.store(n.as_py(), c.as_py()) for n, c in contents])
+            kept = batch.drop_columns(["content"])
+            yield pa.record_batch(kept.columns + receipts.columns, names=kept.column_names + receipts.column_names)
+
+    manifest = T.StructType([*files.drop("content").schema, *_RECEIPT])
+    return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, manifest)
+
+
+def writing_scripts(
+    lines: DataFrame,
+    destination: Destination,
+    script_key: Sequence[str],
+    name: Column,
+    counts: Mapping[str, Fragment],
+    lines_before: Fragment | None = "line_no - 1",
+) -> DataFrame:
+    """Write each script's lines in ``line_no`` order, joined by newlines, under a ``name`` computed from its key.
 
-    return described.mapInArrow(write, described.drop("content").withColumn("was_written", F.lit(True)).schema)
+    The manifest has the key, the file's ``part`` from 0, and each of ``counts`` summed over the file's lines.
+    Where one ``line`` is a whole statement, ``lines_before`` says about how many lines of text precede it. It is None
+    for scripts of bounded length whose lines are already partitioned by script, and which become one file each.
+
+    A task holds one file at a time, whereas ``collect_list`` would keep over a hundred in memory.
+    """
+    part = F.expr(f"bigint(({lines_before or 0}) div {LINES_PER_FILE})")
+    file_name = F.concat_ws(CONTINUATION_MARK, name, F.when(part > 0, F.lpad(part.cast("string"), 9, "0")))
+    file_key = [*script_key, "part", "file_name"]
+    numbers = [F.expr(f"bigint({count})").alias(figure) for figure, count in counts.items()]
+    placed = lines.select(*script_key, part.alias("part"), file_name.alias("file_name"), *numbers, "line_no", "line")
+    if lines_before is not None:
+        # Opening many small files takes time that their bytes do not show, so the number of tasks is fixed.
+        placed = placed.repartition(task_count(lines.sparkSession), *file_key)
+
+    def write(file: pa.Table) -> pa.Table:
+        entry = {column: file[column][:1] for column in file_key}
+        entry |= {figure: [pc.sum(file[figure]).as_py()] for figure in counts}
+        texts = file["line"].take(pc.sort_indices(file["line_no"])).cast(pa.large_binary()).to_pylist()
+        content = b"\n".join(texts if file["part"][0].as_py() == 0 else [b"", *texts])
+        receipt = destination.store(file["file_name"][0].as_py(), content)
+        return pa.table(entry | {field: [value] for field, value in receipt.items()})
+
+    manifest = T.StructType([*placed.drop("line_no", "line").schema, *_RECEIPT])
+    return placed.groupBy(*file_key).applyInArrow(write, manifest)
 
 
 def _holds(location: str, content: bytes) -> bool:

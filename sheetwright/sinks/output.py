@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetwright.sinks import files as file_sink
+from sheetwright.functions.fragments import Fragment
+from sheetwright.sinks.files import Destination, writing_files, writing_scripts
 from sheetwright.storage import create_folder, names_in, qualify, read_bytes, write_bytes, write_table
 
 _log = logging.getLogger(__name__)
@@ -63,44 +64,39 @@ class Version:
         self.report |= measured
         return stored
 
-    def write_files(self, name: str, files: DataFrame, keep_finished: bool = False, **figures: Column) -> DataFrame:
-        """Create the folder ``name``, write each ``content`` under its ``file_name``, and return the manifest."""
-        folder = f"{self.path}/{name}"
-        create_folder(folder)
-        manifest = f"{name}_manifest"
-        if keep_finished:
-            attempt = 1 + sum(entry.startswith(manifest) for entry in names_in(self.path))
-            manifest = self.report["manifest"] = f"{manifest}-{attempt}"
-        return self.write_table(manifest, file_sink.writing(files, folder, self._drafts, keep_finished), **figures)
-
     def write_batches(
         self, batches: DataFrame, subfolder: Column | None = None, keep_finished: bool = False
     ) -> DataFrame:
-        """Write each ``statement`` to ``batches/[subfolder/]batch_<batch_id>.sql`` and return the manifest."""
-        return self.write_files(
-            "batches",
-            file_sink.batch_files(batches, subfolder),
-            keep_finished,
-            n_batches=F.count("*"),
-            n_rows_written=total("n_rows"),
-            **({"n_batches_kept": F.expr("count_if(NOT was_written)")} if keep_finished else {}),
-        )
+        """Write each ``statement`` to ``batches/[subfolder/]batch_<batch_id>.sql`` and return the manifest.
+
+        ``keep_finished`` is for a version that may be attempted several times; each attempt has its own manifest.
+        """
+        name = F.format_string("batch_%d.sql", "batch_id")
+        if subfolder is not None:
+            name = F.concat_ws("/", F.nullif(subfolder.cast("string"), F.lit("")), name)
+        files = batches.withColumn("file_name", name).withColumnRenamed("statement", "content")
+        manifest, figures = "batches_manifest", {"n_batches": F.count("*"), "n_rows_written": total("n_rows")}
+        if keep_finished:
+            attempt = 1 + sum(entry.startswith(manifest) for entry in names_in(self.path))
+            manifest = self.report["manifest"] = f"{manifest}-{attempt}"
+            figures["n_batches_kept"] = F.expr("count_if(NOT was_written)")
+        return self.write_table(manifest, writing_files(files, self._create("batches", keep_finished)), **figures)
 
     def write_scripts(
         self,
         lines: DataFrame,
         script_key: Sequence[str],
         name: Column,
-        lines_per_file: int = file_sink.LINES_PER_FILE,
-        **counts: Column,
+        lines_before: Fragment | None = "line_no - 1",
+        **counts: Fragment,
     ) -> DataFrame:
         """Write each script's lines in order to ``scripts/<name>`` and return the manifest.
 
-        ``counts`` are aggregates of the lines: the manifest has them per file, and the report in total.
+        ``counts`` are numbers per line: the manifest sums them per file, and the report in total.
         """
-        files = file_sink.script_files(lines, script_key, name, lines_per_file, **counts)
+        manifest = writing_scripts(lines, self._create("scripts"), script_key, name, counts, lines_before)
         totals = {figure: total(figure) for figure in counts}
-        return self.write_files("scripts", files, n_scripts=F.expr("count_if(part = 0)"), **totals)
+        return self.write_table("scripts_manifest", manifest, n_scripts=F.expr("count_if(part = 0)"), **totals)
 
     def publish(self, rows: DataFrame) -> JobResult:
         """Make this version the current one."""
@@ -111,6 +107,10 @@ class Version:
     def published_report(self) -> dict[str, Any]:
         return json.loads(read_bytes(self._marker))
 
+    def _create(self, name: str, keep_finished: bool = False) -> Destination:
+        create_folder(f"{self.path}/{name}")
+        return Destination(f"{self.path}/{name}", self._drafts, keep_finished)
+
 
 class OutputFolder:
     """The versions under one output path."""

@@ -28,5 +28,5 @@ def write_script(lines: DataFrame, output: str, order_by: Sequence[str] = (), na
     spark = lines.sparkSession
     numbered = add_row_id(lines, order_by, name="line_no") if order_by else lines
     version = OutputFolder(spark, output).begin()
-    version.write_scripts(numbered, [], F.lit(name), n_lines=F.count("*"))
+    version.write_scripts(numbered, [], F.lit(name), n_lines="1")
     return version.publish(read_lines(list_files(spark, f"{version.path}/scripts")))

@@ -61,15 +61,16 @@ class StreamingJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._deliver_once)
         )
-        spark = arrivals.sparkSession
-        # Left alone, Spark starts one task per arriving file just to look up its size.
-        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        with _temporary_settings(spark, {**listing, **self.settings}):
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with _temporary_settings(arrivals.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Handle what has arrived since the last run, and return when that is done."""
-        self.start(arrivals).awaitTermination()
+        spark = arrivals.sparkSession
+        # Left alone, Spark starts one task per arriving file just to look up its size.
+        with _temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            self.start(arrivals).awaitTermination()
 
     def _deliver_once(self, rows: DataFrame, delivery_id: int) -> None:
         label = f"delivery-{delivery_id}"
@@ -82,8 +83,7 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -102,7 +102,7 @@ def test_a_stopped_longer_export_leaves_no_stale_batch(spark, output, monkeypatc
     assert list(files_in(result.folder, "batches")) == ["batch_0.sql"]
 
 
-def test_a_file_name_from_the_data_cannot_leave_the_output_folder(spark, output):
-    files = frame(spark, [("../../escaped.sql", "x")], "file_name string, content string")
+def test_a_file_name_cannot_leave_the_output_folder(spark, output):
+    lines = frame(spark, [(1, "x")], "line_no long, line string")
     with pytest.raises(Exception, match="Not a file name within"):
-        OutputFolder(spark, output).begin().write_files("scripts", files)
+        sw.write_script(lines, output, name="../../escaped.sql")

@@ -3,9 +3,7 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from sheetwright.sinks.output import OutputFolder
 from sheetwright.sinks.sql import write_script
 from sheetwright.sources.files import list_files, list_inputs, read_folder
 from sheetwright.sources.lines import SPLIT_BYTES, merge_files, read_lines
@@ -71,12 +69,12 @@ def test_lines_are_written_in_any_given_order(spark, output):
     assert files_in(result.folder, "scripts") == {"script.sql": "first\nsecond"}
 
 
-def test_a_long_script_is_written_in_parts_and_read_back_as_one(spark, output):
+def test_a_long_script_is_written_in_parts_and_read_back_as_one(spark, output, monkeypatch):
+    monkeypatch.setattr("sheetwright.sinks.files.LINES_PER_FILE", 2)
     lines = ["a", "", "", "b\r", "暫", "", ""]
-    version = OutputFolder(spark, output).begin()
-    version.write_scripts(frame(spark, list(enumerate(lines, 1)), "line_no long, line string"), [], F.lit("x.sql"), 2)
-    parts = files_in(version.path, "scripts")
+    result = write_script(frame(spark, list(enumerate(lines, 1)), "line_no long, line string"), output, name="x.sql")
+    parts = files_in(result.folder, "scripts")
     assert len(parts) == 4
     assert "".join(parts[name] for name in sorted(parts)) == "\n".join(lines)
-    read_back = read_lines(list_inputs(spark, f"{version.path}/scripts/x.sql"), split_bytes=3)
+    read_back = read_lines(list_inputs(spark, f"{result.folder}/scripts/x.sql"), split_bytes=3)
     assert bag(read_back.drop("folder")) == lines_of({"x.sql": "\n".join(lines)})
