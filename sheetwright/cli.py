@@ -1,19 +1,30 @@
-"""Run the file jobs from a shell or with spark-submit. Each prints its published folder and its report as JSON."""
+"""Run the jobs from a shell or with spark-submit. Each prints its published folder and its report as JSON."""
 
 import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE
 from sheetwright.operators.literals import LiteralStyle
-from sheetwright.plans import exports, rows_files, script_folders, workbooks
+from sheetwright.plans import (
+    deployment,
+    exports,
+    rows_files,
+    rule_table,
+    script_folders,
+    staging,
+    verification,
+    workbooks,
+)
+from sheetwright.queries.inputs import staged_sheet_rows
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.session import session_builder
 from sheetwright.sinks.output import JobResult
 from sheetwright.sources.files import read_folder
+from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_scope
 
 _Job = Callable[..., JobResult]
@@ -37,6 +48,25 @@ def _on_files(job: _Job) -> _Job:
     return lambda spark, source, output, **options: job(read_folder(spark, source), output, **options)
 
 
+def _on_standard_tables(job: _Job, *names: str) -> _Job:
+    return lambda spark, source, output, **options: job(*_standard_tables(spark, source, names), output, **options)
+
+
+def _on_rule_table(change: _Job, *names: str) -> _Job:
+    """For a change to the rule table kept in the output folder, which starts as a copy of the source's."""
+
+    def job(spark: SparkSession, source: str, output: str) -> JobResult:
+        table = rule_table.RuleTable(output, read_table(spark, source, "tariff_rules"))
+        return change(table, *_standard_tables(spark, source, names))
+
+    return job
+
+
+def _standard_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+    """Tables of a data folder. ``staged`` stands for the worksheet rows that may be deployed."""
+    return [staged_sheet_rows(spark, folder) if name == "staged" else read_table(spark, folder, name) for name in names]
+
+
 _OPTIONS = {
     "tab": {"help": f"the worksheet to read (default: {DATA_TAB})"},
     "table": {"help": f"the target table, written as given (default: {RULES_TABLE})"},
@@ -80,6 +110,40 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
         "write the distinct rows of a Parquet table as SELECT INTO scripts",
         ["table", "script-key", "columns", "order-by"],
     ),
+    "stage": (
+        _on_standard_tables(staging.stage_approved_rows, "sheet_rows", "sheets"),
+        "stage the valid rows of approved sheets",
+        [],
+    ),
+    "insert": (_on_rule_table(rule_table.idempotent_insert, "staged"), "insert the rule keys that are new", []),
+    "upsert": (_on_rule_table(rule_table.upsert_rules, "staged"), "merge approved corrections", []),
+    "rollback": (
+        _on_rule_table(rule_table.rollback_withdrawn_items, "work_items"),
+        "take out the rules of withdrawn work items",
+        [],
+    ),
+    "repair": (_on_rule_table(rule_table.repair_rule_table), "correct known load faults", []),
+    "dedup": (_on_rule_table(rule_table.dedup_rule_table), "store each rule once", []),
+    "verify": (
+        _on_standard_tables(verification.write_acceptance_report, "work_items", "tariff_rules", "heading_criteria"),
+        "run the acceptance checks",
+        [],
+    ),
+    "delta-batches": (
+        _on_standard_tables(deployment.export_delta_batches, "staged", "tariff_rules"),
+        "write INSERT batches of the rules that the table lacks",
+        ["batch-size", "table"],
+    ),
+    "deploy-scripts": (
+        _on_standard_tables(deployment.export_deployment_scripts, "staged", "work_items"),
+        "write each work item's production script",
+        ["batch-size", "table"],
+    ),
+    "verify-scripts": (
+        _on_standard_tables(verification.export_verification_scripts, "work_items", "heading_criteria"),
+        "write each work item's verification script",
+        ["table"],
+    ),
 }
 
 

@@ -36,9 +36,8 @@ def assign_batches(
 
 def batches_by_row_id(rows: DataFrame, row_id: str, batch_size: int) -> DataFrame:
     """``assign_batches`` for rows that are already numbered from 1 without gaps."""
-    return rows.selectExpr(
-        "*", f"({row_id} - 1) div {batch_size} AS batch_id", f"int(({row_id} - 1) % {batch_size}) + 1 AS place_in_batch"
-    )
+    batch_id, place = f"({row_id} - 1) div {batch_size}", f"int(({row_id} - 1) % {batch_size}) + 1"
+    return rows.withColumns({"batch_id": F.expr(batch_id), "place_in_batch": F.expr(place)})
 
 
 def insert_statements(

@@ -4,7 +4,7 @@ import pytest
 
 from sheetwright.cli import main
 from sheetwright.schema import COLUMNS
-from tests.helpers import COLS, coded_sheet, files_in, statement, valid_tuple, write_files
+from tests.helpers import COLS, coded_sheet, files_in, local, statement, valid_tuple, write_files
 from tests.xlsx_builder import rule_workbook
 
 
@@ -45,6 +45,29 @@ def test_a_parquet_table_is_exported_and_cut_anew(spark, tmp_path, run):
     assert script.endswith("(1, N'1')\n\t\t,(2, N'2')\n) AS T([RowId], [htsnum]);")
 
 
+def test_changes_to_one_rule_table_build_on_each_other(spark, small_dir, output, capsys):
+    reports = {}
+    for command in ("repair", "rollback", "dedup", "upsert", "insert"):
+        assert main([command, small_dir, output], spark) == 0
+        reports[command] = json.loads(capsys.readouterr().out)
+    assert reports["dedup"]["n_kept"] + reports["dedup"]["n_removed"] == reports["rollback"]["n_remaining"]
+    assert reports["upsert"]["n_inserted"] > reports["insert"]["n_inserted"] == 0
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("stage", "rows"),
+        ("verify", "report"),
+        ("delta-batches", "batches"),
+        ("deploy-scripts", "scripts"),
+        ("verify-scripts", "scripts"),
+    ],
+)
+def test_commands_on_the_standard_tables_publish_their_output(small_dir, run, command, written):
+    assert any((local(run(command, small_dir)) / written).iterdir())
+
+
 @pytest.mark.parametrize(("options", "message"), [([], "No such file"), (["--batch-size", "0"], "batch size")])
 def test_bad_input_is_reported_without_a_traceback(spark, tmp_path, output, capsys, options, message):
     assert main(["batch", str(tmp_path / "absent"), output, *options], spark) == 1

@@ -1,4 +1,4 @@
-"""Each streaming job gets two deliveries, and is stopped both before and after it publishes the second."""
+"""The streaming jobs, each of them stopped both before and after it publishes a delivery."""
 
 import hashlib
 import os
@@ -50,6 +50,19 @@ def test_late_rows_count_once_toward_their_own_day(spark, output, deliver):
     assert sorted(tuples_of(job.read())) == [(date(2020, 1, 1), 2, 0, 1, 1), (date(2026, 5, 1), 1, 0, 0, 0)]
 
 
+def test_a_job_can_keep_watching_and_leaves_the_session_as_it_was(spark, tmp_path, output):
+    inbox, job, settings = write_files(tmp_path / "inbox", {}), DistinctTuples(spark, output), spark.conf.getAll
+    watching = job.start(sheet_rows_stream(spark, inbox, files_per_delivery=1), every="100 milliseconds")
+    try:
+        for row_no, code in enumerate([1, 2, 1]):
+            sheet_rows(spark, [sheet_row(1, row_no, htsnum=code)]).coalesce(1).write.parquet(inbox, mode="append")
+            watching.processAllAvailable()
+    finally:
+        watching.stop()
+    assert sorted(tuples_of(job.read(), "row_no")) == [(0,), (1,)]
+    assert spark.conf.getAll == settings
+
+
 def test_a_tuple_is_emitted_once_however_it_is_spelled(spark, output, deliver):
     job = DistinctTuples(spark, output)
     deliver(job, [sheet_row(1, 1, htsnum=1)])
