@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.functions.fragments import identifier
 from sheetwright.operators.tasks import task_count
 
 
@@ -15,7 +16,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table that was just aggregated by the keys would skip its own. Joining on the keys packed into one struct
     keeps that shuffle.
     """
-    packed = F.struct(*keys)
+    packed = F.struct(*map(identifier, keys))
     joined = rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how)
     return joined.drop("_key")
 

@@ -14,16 +14,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetwright.functions.fragments import Fragment, identifier
+from sheetwright.operators.joins import lookup
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 30
 
+# Cut points travel as JSON, which by default would keep only the milliseconds of a timestamp.
+_TO_THE_MICROSECOND = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
+
 # How an aggregate over a row's own range combines with that over the other ranges. Either may be null.
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -62,23 +69,28 @@ def with_running(
     rows: DataFrame, order_by: Sequence[str], partition_by: Sequence[str], aggregates: dict[str, Running]
 ) -> DataFrame:
     """Add a column for each running aggregate."""
-    ranged, n_ranges = _with_range(rows, [*partition_by, *order_by])
+    keys = ", ".join(f"{identifier(name)} AS key_{i}" for i, name in enumerate([*partition_by, *order_by]))
+    keyed = rows.selectExpr("*", f"struct({keys}) AS _order")
+    cut_points, n_ranges = _choose_cut_points(keyed.select("_order"))
+
     group, order = list(map(identifier, partition_by)), list(map(identifier, order_by))
     piece = ["_range", *group]
     piece_key = f"struct({', '.join(piece)}) AS _piece"
     numbered = list(enumerate(aggregates.values()))
 
-    totals = ranged.groupBy(*piece).agg(*(F.expr(f"{r.aggregate}({r.value}) AS _total_{i}") for i, r in numbered))
-    # A group has at most one total per range, so even without groups this window holds at most MAX_RANGES rows.
+    # Only a range's first and last group can continue in another, so whatever the data, there are at most
+    # 2 * MAX_RANGES totals. That is few enough to broadcast and, without groups, for a single window partition.
+    divided = _with_range(_in_divided_groups(keyed, partition_by, cut_points), cut_points, n_ranges)
+    totals = divided.groupBy(*piece).agg(*(F.expr(f"{r.aggregate}({r.value}) AS _total_{i}") for i, r in numbered))
     all_ranges = group or [f"_range < {MAX_RANGES}"]
     elsewhere = (f"{r.over(f'_total_{i}', all_ranges, ['_range'])} AS _far_{i}" for i, r in numbered)
-    # Only a range's first and last group can continue in another, so there are at most 2 * MAX_RANGES carries.
-    carries = totals.selectExpr(piece_key, *elsewhere).where(" OR ".join(f"_far_{i} IS NOT NULL" for i, _ in numbered))
+    carries = totals.selectExpr(piece_key, *elsewhere)
 
     nearby = (f"{r.over(r.value, piece, order)} AS _near_{i}" for i, r in numbered)
     combined = (_COMBINE[r.aggregate].format(f"_near_{i}", f"_far_{i}") for i, r in numbered)
     return (
-        ranged.repartitionById(n_ranges, "_range")
+        _with_range(keyed, cut_points, n_ranges)
+        .repartitionById(n_ranges, "_range")
         .selectExpr("*", *nearby)
         .selectExpr("*", piece_key)
         .join(F.broadcast(carries), "_piece", "left")
@@ -89,22 +101,31 @@ def with_running(
     )
 
 
-def _with_range(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``_range``, which never falls as the keys rise, and say how many ranges there can be."""
-    n_rows = rows.count()
-    n_busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _SAMPLES_PER_RANGE)
+def _choose_cut_points(keys: DataFrame) -> tuple[Column, int]:
+    """A constant, sorted array of the keys at which a new range starts, and the number of ranges."""
+    n_rows = keys.count()
+    n_busy_cores = min(keys.sparkSession.sparkContext.defaultParallelism, n_rows // _SAMPLES_PER_RANGE)
     n_ranges = min(MAX_RANGES, max(2, n_busy_cores, math.ceil(n_rows / ROWS_PER_RANGE)))
-    fields = ", ".join(f"{identifier(name)} AS key_{i}" for i, name in enumerate(keys))
-    keyed = rows.selectExpr("*", f"struct({fields}) AS _order")
-
-    sample = keyed.select("_order").sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
+    sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
     in_order = sample.selectExpr("sort_array(collect_list(_order)) AS keys")
     quantiles = f"transform(sequence(1L, {n_ranges - 1}), i -> get(keys, int(i * size(keys) div {n_ranges})))"
-    [(cuts,)] = in_order.selectExpr(f"to_json({quantiles})").collect()
-    cut_points = F.sort_array(F.from_json(F.lit(cuts), T.ArrayType(sample.schema["_order"].dataType)))
+    [(as_json,)] = in_order.select(F.to_json(F.expr(quantiles), _TO_THE_MICROSECOND)).collect()
+    return F.sort_array(F.from_json(F.lit(as_json), T.ArrayType(keys.schema["_order"].dataType))), n_ranges
 
+
+def _with_range(keyed: DataFrame, cut_points: Column, n_ranges: int) -> DataFrame:
+    """Replace ``_order`` by ``_range``, the number of cut points that it has reached."""
     # One expression rather than a projection per step: the optimizer would inline those to an exponential size.
     strides = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
     step = "if(_order >= get(_cuts, passed + stride - 1), passed + stride, passed)"
     binary_search = F.expr(f"aggregate(array({strides}), 0, (passed, stride) -> {step})")
-    return keyed.withColumn("_cuts", cut_points).withColumn("_range", binary_search).drop("_order", "_cuts"), n_ranges
+    return keyed.withColumn("_cuts", cut_points).withColumn("_range", binary_search).drop("_order", "_cuts")
+
+
+def _in_divided_groups(rows: DataFrame, partition_by: Sequence[str], cut_points: Column) -> DataFrame:
+    """The rows of the groups in which a cut point falls. Every other group lies within one range."""
+    if not partition_by:
+        return rows
+    cuts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(cut_points))
+    groups = cuts.selectExpr(*(f"key_{i} AS {identifier(name)}" for i, name in enumerate(partition_by)))
+    return lookup(rows, F.broadcast(groups), partition_by, "left_semi")

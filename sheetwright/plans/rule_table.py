@@ -23,6 +23,8 @@ RULE_COLUMNS = tuple(TARIFF_RULES.names)
 # What SQL Server stores when the empty string is loaded into a DATETIME column.
 _NO_DATE_PLACEHOLDER = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
 
+_REPAIR_FLAGS = {"htsnum": "code_fixed", "endeffdate": "end_fixed", "exportdate": "export_fixed"}
+
 _PERIOD_KEY = (*RULE_KEY, "starteffdate")
 _CORRECTABLE = tuple(name for name in FIELDS if name not in _PERIOD_KEY)
 
@@ -62,6 +64,7 @@ def first_of_each_key(staged: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(staged: DataFrame, rules: DataFrame, key: Sequence[str] = RULE_KEY) -> DataFrame:
+    """Of staged rows that are one per key, those whose key no stored rule has."""
     return staged.join(stored_text(rules, fields=key).distinct(), list(key), "left_anti")
 
 
@@ -113,9 +116,12 @@ def rollback_withdrawn_items(table: RuleTable, work_items: DataFrame) -> JobResu
 
 
 def undo_rollback(table: RuleTable, rollback_folder: str) -> JobResult:
-    """Put back the rules that the rollback published in ``rollback_folder`` deleted."""
+    """Put back the rules that the rollback published in ``rollback_folder`` deleted. This works once."""
+    label = f"undo-{rollback_folder.rstrip('/').rpartition('/')[2]}"
+    if table.has_published(label):
+        raise ValueError(f"{rollback_folder} has already been undone")
     deleted = table.spark.read.schema(table.schema).parquet(f"{rollback_folder}/backup")
-    return table.append(table.begin_change("undo-rollback"), deleted, n_restored=F.count("*"))
+    return table.append(table.begin_change(label), deleted, n_restored=F.count("*"))
 
 
 def repair_rule_table(table: RuleTable) -> JobResult:
@@ -126,17 +132,14 @@ def repair_rule_table(table: RuleTable) -> JobResult:
     """
     version = table.begin_change("repair")
     code = F.col("htsnum")
-    repairs = {
-        ("htsnum", "code_fixed"): F.when(code.rlike(r"\A[0-9]+\.0\z"), F.substring_index(code, ".", 1))
-        .when(code.rlike(r"\A\.*[0-9][0-9.]*\z"), F.replace(code, F.lit(".")))
-        .otherwise(code),
-        ("endeffdate", "end_fixed"): F.expr(
-            f"if(date(endeffdate) = date({OPEN_END_TIMESTAMP}), {OPEN_END_TIMESTAMP}, endeffdate)"
-        ),
-        ("exportdate", "export_fixed"): F.expr(f"nullif(exportdate, {_NO_DATE_PLACEHOLDER})"),
+    has_float_ending, is_dotted = code.rlike(r"\A[0-9]+\.0\z"), code.rlike(r"\A\.*[0-9][0-9.]*\z")
+    without_dots = F.when(is_dotted, F.replace(code, F.lit("."))).otherwise(code)
+    values = {
+        "htsnum": F.when(has_float_ending, F.substring_index(code, ".", 1)).otherwise(without_dots),
+        "endeffdate": F.expr(f"if(date(endeffdate) = date({OPEN_END_TIMESTAMP}), {OPEN_END_TIMESTAMP}, endeffdate)"),
+        "exportdate": F.expr(f"nullif(exportdate, {_NO_DATE_PLACEHOLDER})"),
     }
-    values = {name: value for (name, _), value in repairs.items()}
-    flags = {flag: ~value.eqNullSafe(F.col(name)) for (name, flag), value in repairs.items()}
+    flags = {flag: ~values[name].eqNullSafe(F.col(name)) for name, flag in _REPAIR_FLAGS.items()}
     figures = {f"n_{flag}": F.count_if(flag) for flag in flags}
     return table.replace(version, table.read().withColumns(values | flags), **figures)
 

@@ -126,6 +126,9 @@ class OutputFolder:
     def current(self) -> Version | None:
         return next(reversed(self.published()), None)
 
+    def has_published(self, label: str) -> bool:
+        return any(version.label == label for version in self.published())
+
     def begin(self, label: str | None = None) -> Version:
         """A fresh version, numbered after every earlier one, finished or not."""
         current = max((version.number for version in self.published()), default=0)

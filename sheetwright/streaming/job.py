@@ -74,7 +74,7 @@ class StreamingJob(ABC):
 
     def _deliver_once(self, rows: DataFrame, delivery_id: int) -> None:
         label = f"delivery-{delivery_id}"
-        if any(version.label == label for version in self.output.published()):
+        if self.output.has_published(label):
             # The stream's state advances only if the delivery is computed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -124,9 +124,3 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def records_of(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
-
-
-def assert_matches_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
-    expected = duckdb_over(data_dir).sql(sql)
-    assert rows.columns == expected.columns
-    assert bag(rows) == Counter(expected.fetchall())

@@ -44,6 +44,26 @@ def test_text_is_ordered_by_code_point_with_nulls_first(spark, texts):
     assert bag(numbered) == Counter((text, i) for i, text in enumerate(in_order, 1))
 
 
+def test_a_group_of_any_type_can_span_ranges(spark):
+    groups = {
+        "moment": "TIMESTAMP_NTZ '2026-03-08 02:30:00.123456'",
+        "instant": "TIMESTAMP '1850-11-01 06:30:00.000001Z'",
+        "number": "double('NaN')",
+        "text": "'暫定枠'",
+        "amount": "1.50BD",
+    }
+    rows = spark.range(500).selectExpr("id", *(f"{value} AS {name}" for name, value in groups.items()))
+    numbered = tuples_of(add_row_id(rows, ["id"], list(groups)).select("id", "row_id", F.spark_partition_id()))
+    assert sorted(row[:2] for row in numbered) == [(i, i + 1) for i in range(500)]
+    assert len({task for *_, task in numbered}) > 1
+
+
+def test_ids_are_right_even_if_a_key_cannot_be_a_cut_point(spark):
+    # The group's name is made up to be invalid UTF-8, which does not survive being written as JSON.
+    numbered = add_row_id(spark.range(500).selectExpr("id", "string(X'ff') AS grp"), ["id"], ["grp"])
+    assert sorted(tuples_of(numbered, "id", "row_id")) == [(i, i + 1) for i in range(500)]
+
+
 def test_running_aggregates_look_both_ways_across_ranges(spark):
     rows = skewed_rows(600)
     aggregates = {

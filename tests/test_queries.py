@@ -1,12 +1,14 @@
 """Every query that SQL can state, against that SQL."""
 
 import inspect
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sheetwright.queries import exports, rules, scripts, values, worksheets
 from sheetwright.queries.duckdb_sql import load_statement, statement_names
-from tests.helpers import assert_matches_sql
+from tests.helpers import bag, duckdb_over
 
 QUERIES = {
     name: function
@@ -16,8 +18,26 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' results. On such small tables a query mostly waits, so several run at once."""
+
+    def compute(name: str, data_dir: str):
+        rows = QUERIES[name](spark, data_dir)
+        return rows.columns, bag(rows)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], request.getfixturevalue(params["tables"])) for params in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compute, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(request, results, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, load_statement(name))
+    expected = duckdb_over(data_dir).sql(load_statement(name))
+    columns, rows = results[name, data_dir].result()
+    assert columns == expected.columns
+    assert rows == Counter(expected.fetchall())

@@ -81,6 +81,8 @@ def test_a_rollback_can_be_undone_even_after_a_second_run(spark, table, original
     first, second = (rule_table.rollback_withdrawn_items(table, work_items) for _ in range(2))
     assert (first.report["n_deleted"], second.report["n_deleted"], table.read().count()) == (1, 0, 2)
     rule_table.undo_rollback(table, first.folder)
+    with pytest.raises(ValueError, match="already been undone"):
+        rule_table.undo_rollback(table, first.folder)
     assert bag(table.read()) == bag(original)
 
 
