@@ -92,9 +92,6 @@ def writing_scripts(
     file_key = [*script_key, "part", "file_name"]
     numbers = [F.expr(f"bigint({count})").alias(figure) for figure, count in counts.items()]
     placed = lines.select(*script_key, part.alias("part"), file_name.alias("file_name"), *numbers, "line_no", "line")
-    if lines_before is not None:
-        # Opening many small files takes time that their bytes do not show, so the number of tasks is fixed.
-        placed = placed.repartition(task_count(lines.sparkSession), *file_key)
 
     def write(file: pa.Table) -> pa.Table:
         entry = {column: file[column][:1] for column in file_key}
@@ -105,7 +102,14 @@ def writing_scripts(
         return pa.table(entry | {field: [value] for field, value in receipt.items()})
 
     manifest = T.StructType([*placed.drop("line_no", "line").schema, *_RECEIPT])
-    return placed.groupBy(*file_key).applyInArrow(write, manifest)
+    if lines_before is None:
+        return placed.groupBy(*file_key).applyInArrow(write, manifest)
+    # The parts of a long script go to the tasks in turn. The number of tasks is fixed, because opening many small
+    # files takes time that their bytes do not show.
+    n_tasks = task_count(lines.sparkSession)
+    task = F.pmod(F.hash(F.lit(0), *script_key) + F.col("part"), F.lit(n_tasks)).cast("int")
+    dealt = placed.withColumn("_task", task).repartitionById(n_tasks, "_task")
+    return dealt.groupBy("_task", *file_key).applyInArrow(write, manifest)
 
 
 def _holds(location: str, content: bytes) -> bool:
