@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from sheetwright.functions.fragments import identifier
 from sheetwright.operators.tasks import task_count
 
+_KEY_SLOTS = 4096
+_SHARES = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table with few rows per key. Null keys match each other.
@@ -21,6 +25,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` that splits hot keys itself, by the column ``salt_by``, which should vary within a key.
+
+    A first pass counts the rows in each of a fixed number of key slots. A slot with more than one share of all rows
+    is cut into as many pieces as it has shares, and the table's rows in that slot are repeated for each piece. So
+    the table grows by about a quarter at most. ``rows`` is read twice.
+    """
+    slot = F.pmod(F.xxhash64(*map(identifier, keys)), F.lit(_KEY_SLOTS)).cast("int")
+    counts = dict(rows.groupBy(slot).count().collect())
+    share = max(1, sum(counts.values()) / _SHARES)
+    pieces = ",".join(str(math.ceil(counts.get(number, 1) / share)) for number in range(_KEY_SLOTS))
+    n_pieces = F.split(F.lit(pieces), ",").cast("array<int>")[slot]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(identifier(salt_by)), n_pieces))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], size_column: str, tile_rows: int = 256
 ) -> DataFrame:
