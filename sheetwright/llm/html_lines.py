@@ -3,8 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from enum import Enum, auto
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -40,12 +40,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-class Verdict(Enum):
-    """What the markup alone tells about a line."""
+class Line(NamedTuple):
+    """``is_article_prose`` tells that the markup vouches for the line, whatever other pages have it too."""
 
-    ARTICLE = auto()
-    FURNITURE = auto()
-    UNDECIDED = auto()
+    text: str
+    is_article_prose: bool
 
 
 @dataclass(frozen=True, slots=True)
@@ -61,8 +60,11 @@ class _Place:
     furniture_depth: int = 0
 
 
-def read_page(html: str) -> list[tuple[str, Verdict]]:
-    """The page's lines in order, with references decoded and white space collapsed. Broken markup is tolerated."""
+def read_page(html: str) -> list[Line]:
+    """The page's lines in order, except those that its markup labels as furniture or places outside the article.
+
+    References are decoded and white space is collapsed. Broken markup is tolerated.
+    """
     reader = _LineReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
@@ -73,15 +75,16 @@ def read_page(html: str) -> list[tuple[str, Verdict]]:
     has_article = any(place.in_article and place.furniture_depth <= level for place in places)
     has_main = any(place.in_main and place.furniture_depth <= level for place in places)
 
-    def verdict(place: _Place, only_links: bool) -> Verdict:
+    def is_furniture(place: _Place, only_links: bool) -> bool:
         outside = not place.in_article if has_article else has_main and not place.in_main
-        if outside or place.furniture_depth > level or place.in_article_header and place.block not in _HEADINGS:
-            return Verdict.FURNITURE
-        if place.in_article:
-            return Verdict.ARTICLE if place.block in _PROSE else Verdict.UNDECIDED
-        return Verdict.FURNITURE if only_links and place.block not in _HEADINGS else Verdict.UNDECIDED
+        byline_or_menu = place.in_article_header or only_links and not place.in_article
+        return outside or place.furniture_depth > level or byline_or_menu and place.block not in _HEADINGS
 
-    return [(text, verdict(place, only_links)) for text, place, only_links in reader.lines]
+    return [
+        Line(text, place.in_article and place.block in _PROSE)
+        for text, place, only_links in reader.lines
+        if not is_furniture(place, only_links)
+    ]
 
 
 class _LineReader(HTMLParser):
@@ -112,6 +115,10 @@ class _LineReader(HTMLParser):
         if not place.unread:
             self._parts.append((data, place))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers skip ``<![...>`` like a comment, whereas the base class raises on keywords that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()

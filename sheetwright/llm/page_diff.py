@@ -7,23 +7,28 @@ from page to page goes too, and prose inside ``<article>`` stays even if the nei
 Pages are paired and aligned as hashes of lines. Only the numbers of the lines to delete are joined back to the texts.
 """
 
-from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from sheetwright.functions.fragments import identifier
 from sheetwright.llm import batches
 from sheetwright.llm.alignment import common_subsequence
 from sheetwright.llm.documents import host_of, path_of, row_key, string_column
-from sheetwright.llm.html_lines import Verdict, read_page
+from sheetwright.llm.html_lines import read_page
+from sheetwright.operators.dedup import first_per_key
+from sheetwright.operators.joins import salted_lookup
 from sheetwright.operators.ordering import add_row_id
-from sheetwright.storage import materialize
+from sheetwright.storage import materialize, materialize_counted
 
-_LINES = pa.list_(pa.struct({"text": pa.string(), "verdict": pa.int8()}))
+_LINES = pa.list_(pa.struct({"text": pa.string(), "is_article_prose": pa.bool_()}))
+
+# Pages of one host that have the same lines, such as one article under several URLs, are compared as one.
+_SAME_PAGE = ("host", "outline")
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -36,8 +41,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     lines = page_lines(pages, page_id, url, html)
     to_delete = materialize(shared_lines(lines), "shared-lines")
 
-    numbers = F.transform("lines", lambda line, i: F.when(line["verdict"] != Verdict.FURNITURE.value, i))
-    staying = F.array_except(F.array_compact(numbers), F.coalesce("shared", F.array()))
+    staying = F.array_except(F.transform("lines", lambda _, i: i), F.coalesce("shared", F.array()))
     text = F.array_join(F.transform(staying, lambda i: F.col("lines")[i]["text"]), "\n")
     cleaned = lines.join(to_delete, "row_key", "left").select("row_key", "url", text.alias("text"))
     identity = F.col("row_key.id").alias(page_id)
@@ -45,60 +49,55 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
 
 
 def page_lines(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Each page's ``row_key``, ``url`` and ``lines``: their text, and the value of the markup's ``Verdict``."""
-
-    def read(part: pa.Array) -> pa.Array:
-        read_pages = map(read_page, part.to_pylist())
-        return pa.array([[(text, verdict.value) for text, verdict in page] for page in read_pages], _LINES)
-
-    lines = batches.text_udf(read, "array<struct<text: string, verdict: tinyint>>")(batches.valid_text(html))
-    key = row_key(page_id, url, html)
+    """Each page's ``row_key``, ``url`` and ``lines``."""
+    read = batches.text_udf(lambda part: pa.array(map(read_page, part.to_pylist()), _LINES), from_arrow_type(_LINES))
+    key, lines = row_key(page_id, url, html), read(batches.valid_text(html))
     return pages.select(key.alias("row_key"), F.col(identifier(url)).alias("url"), lines.alias("lines"))
 
 
 def shared_lines(lines: DataFrame) -> DataFrame:
     """For the pages that lose lines to their partner: ``row_key``, and the numbers of those ``shared`` lines.
 
-    The pages of a host are sorted by path, ties by id. The partner is the neighbour whose path starts most like the
-    page's own, the earlier one if both do alike. A neighbour that would leave nothing of the page is a copy under
-    another URL, and is passed over. Sorting is by ranges, so a very large host is spread over many tasks.
+    The pages of a host are sorted by path. The partner is the neighbour whose path starts most like the page's own,
+    the earlier one if both do alike. A neighbour that would leave nothing of the page holds the same article, and is
+    passed over. Sorting is by ranges, so a very large host is spread over many tasks.
     """
     url = string_column("url")
-    outlines = lines.select(
+    hashed = lines.select(
         "row_key",
         host_of(url).alias("host"),
+        F.xxhash64("lines").alias("outline"),
         path_of(url).alias("path"),
         F.transform("lines.text", lambda text: F.xxhash64(text)).alias("hashes"),
-        F.col("lines.verdict").alias("verdicts"),
+        F.col("lines.is_article_prose").alias("protected"),
     )
-    outlines = materialize(outlines.dropna(subset="host").dropDuplicates(["row_key"]), "page-outlines")
-    placed = add_row_id(outlines.where(F.size("hashes") > 0), ["path", "row_key"], ["host"], "place")
+    hashed = materialize(hashed.dropna(subset="host"), "line-hashes")
+    distinct = first_per_key(hashed.where(F.size("hashes") > 0).drop("row_key"), _SAME_PAGE, ["path"])
+    distinct, n_pages = materialize_counted(distinct, "distinct-pages")
+    placed = add_row_id(distinct, ["path", "outline"], ["host"], "place", n_rows=n_pages)
 
     # Each page visits its own place and the two beside it, so no more than three pages ever meet.
     visitors = placed.select("*", F.explode(F.lit([-1, 0, 1])).alias("side"))
     meetings = visitors.groupBy("host", F.col("place") - F.col("side")).agg(
-        F.max(F.when(F.col("side") == 0, F.col("row_key"))).alias("row_key"),
-        F.sort_array(F.collect_list(F.struct("side", "path", "hashes", "verdicts"))).alias("pages"),
+        F.max(F.when(F.col("side") == 0, F.col("outline"))).alias("outline"),
+        F.sort_array(F.collect_list(F.struct("side", "path", "hashes", "protected"))).alias("pages"),
     )
-    shared = F.arrow_udf(_difference_all, "array<int>")("pages")
-    return meetings.dropna(subset="row_key").select("row_key", F.explode(F.array(shared)).alias("shared")).dropna()
+    shared = F.arrow_udf(_difference_all, "array<int>")("pages").alias("shared")
+    losses = materialize(meetings.dropna(subset="outline").select(*_SAME_PAGE, shared), "differences").dropna()
+    return salted_lookup(hashed, losses, _SAME_PAGE, salt_by="row_key").select("row_key", "shared").distinct()
 
 
-def _difference_all(meetings: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in meetings:
-        yield pa.array([_difference(meeting.values) for meeting in batch], pa.list_(pa.int32()))
+def _difference_all(meetings: pa.Array) -> pa.Array:
+    return pa.array([_difference(meeting.values) for meeting in meetings], pa.list_(pa.int32()))
 
 
 def _difference(pages: pa.StructArray) -> np.ndarray | None:
-    sides, paths, hashes, all_verdicts = pages.flatten()
-    own = sides.to_pylist().index(0)
-    verdicts = all_verdicts[own].values.to_numpy()
-    undecided = verdicts == Verdict.UNDECIDED.value
-    paths = paths.cast(pa.binary()).to_pylist()
+    sides, paths, hashes, protected = pages.flatten()
+    own, paths = sides.to_pylist().index(0), paths.cast(pa.binary()).to_pylist()
     neighbours = (i for i in range(len(pages)) if i != own)
     for neighbour in sorted(neighbours, key=lambda i: -len(commonprefix([paths[i], paths[own]]))):
         shared = common_subsequence(hashes[own].values.to_numpy(), hashes[neighbour].values.to_numpy())
-        if (np.delete(verdicts, shared) != Verdict.FURNITURE.value).any():
-            deleted = shared[undecided[shared]]
+        if len(shared) < len(hashes[own]):
+            deleted = shared[~batches.as_mask(protected[own].values)[shared]]
             return deleted.astype(np.int32) if len(deleted) else None
     return None
