@@ -65,12 +65,17 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings
 
 
 def _bin_edges(rows: np.ndarray, n_bins: int) -> np.ndarray:
-    """For each feature, the upper edges of bins of about equally many rows, halfway to the next value seen."""
+    """For each feature, the upper edges of its bins, each halfway between two values that were seen.
+
+    Half of the edges follow the quantiles. The others are spread evenly over the range, so that a wide gap between
+    the usual values and the outliers gets an edge too, instead of lying inside one bin.
+    """
     edges = np.full((rows.shape[1], n_bins), np.inf, rows.dtype)
-    for feature, column in enumerate(rows.T):
-        values = np.append(np.sort(column), np.inf)
-        tops = values[np.arange(1, n_bins) * len(column) // n_bins]
-        edges[feature, :-1] = (tops + values[np.searchsorted(values[:-1], tops, side="right")]) / 2
+    for feature, values in enumerate(np.sort(rows.T) if len(rows) else ()):
+        quantiles = values[np.arange(n_bins // 2) * len(values) // (n_bins // 2)]
+        wanted = np.append(quantiles, np.linspace(values[0], values[-1], n_bins - n_bins // 2))
+        above = np.setdiff1d(np.searchsorted(values, wanted, side="right"), [len(values)])
+        edges[feature, : len(above)] = (values[above - 1] + values[above]) / 2
     return edges
 
 
