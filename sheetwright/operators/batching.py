@@ -26,11 +26,15 @@ def check_batch_size(batch_size: int) -> None:
 
 
 def assign_batches(
-    rows: DataFrame, order_by: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: Sequence[str],
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    partition_by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``batch_id``, from 0 in each partition, and ``place_in_batch``, from 1. Only a last batch is short."""
     check_batch_size(batch_size)
-    numbered = add_row_id(rows, order_by, partition_by, name="_row_id")
+    numbered = add_row_id(rows, order_by, partition_by, name="_row_id", n_rows=n_rows)
     return batches_by_row_id(numbered, "_row_id", batch_size).drop("_row_id")
 
 
@@ -69,11 +73,35 @@ def insert_batches(
 
     Besides the columns of ``insert_statements``, ``first_row`` holds the ``order_by`` values at which a batch starts.
     """
+    tuples = positioned_tuples(rows, columns, order_by, partition_by, style)
+    return batch_tuples(tuples, table, columns, order_by, batch_size, partition_by)
+
+
+def positioned_tuples(
+    rows: DataFrame,
+    columns: Columns,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    style: LiteralStyle = DEFAULT_STYLE,
+) -> DataFrame:
+    """The first half of ``insert_batches``: each row's partition, ``position_columns`` and ``row_tuple``."""
+    rendered = position_columns(order_by) | {"row_tuple": row_tuple(rows, columns, style)}
+    return rows.withColumns(rendered).select(*partition_by, *rendered)
+
+
+def batch_tuples(
+    tuples: DataFrame,
+    table: str,
+    columns: Columns,
+    order_by: Sequence[str],
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    partition_by: Sequence[str] = (),
+    n_rows: int | None = None,
+) -> DataFrame:
+    """The second half of ``insert_batches``, which reads its input several times."""
     positions = position_columns(order_by)
-    rendered = positions | {"row_tuple": row_tuple(rows, columns, style)}
-    tuples = rows.withColumns(rendered).select(*partition_by, *rendered)
     first_row = F.min(F.struct(*(F.col(position).alias(name) for position, name in zip(positions, order_by))))
-    batched = assign_batches(tuples, list(positions), batch_size, partition_by)
+    batched = assign_batches(tuples, list(positions), batch_size, partition_by, n_rows)
     return insert_statements(batched, table, columns, partition_by, first_row=first_row)
 
 

@@ -24,6 +24,7 @@ from sheetwright.operators.joins import lookup
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 30
+_CUT_POINT_CHARS = 400
 
 # Cut points travel as JSON, which by default would keep only the milliseconds of a timestamp.
 _TO_THE_MICROSECOND = {
@@ -56,22 +57,27 @@ def add_row_id(
     partition_by: Sequence[str] = (),
     name: str = "row_id",
     weight: Fragment = "1",
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Number each partition's rows 1 to n by ``order_by``, which must be unique within it.
 
     With ``weight``, a SQL expression, a row takes up that many numbers and is given the first of them.
     """
-    counted = with_running(rows, order_by, partition_by, {name: Running("sum", weight)})
+    counted = with_running(rows, order_by, partition_by, {name: Running("sum", weight)}, n_rows)
     return counted.withColumn(name, F.expr(f"coalesce({identifier(name)}, 0) + 1"))
 
 
 def with_running(
-    rows: DataFrame, order_by: Sequence[str], partition_by: Sequence[str], aggregates: dict[str, Running]
+    rows: DataFrame,
+    order_by: Sequence[str],
+    partition_by: Sequence[str],
+    aggregates: dict[str, Running],
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Add a column for each running aggregate."""
+    """Add a column for each running aggregate. ``n_rows``, which need only be about right, saves a pass to count."""
     keys = ", ".join(f"{identifier(name)} AS key_{i}" for i, name in enumerate([*partition_by, *order_by]))
     keyed = rows.selectExpr("*", f"struct({keys}) AS _order")
-    cut_points, n_ranges = _choose_cut_points(keyed.select("_order"))
+    cut_points, n_ranges = _choose_cut_points(keyed.select("_order"), rows.count() if n_rows is None else n_rows)
 
     group, order = list(map(identifier, partition_by)), list(map(identifier, order_by))
     piece = ["_range", *group]
@@ -101,13 +107,17 @@ def with_running(
     )
 
 
-def _choose_cut_points(keys: DataFrame) -> tuple[Column, int]:
+def _choose_cut_points(keys: DataFrame, n_rows: int) -> tuple[Column, int]:
     """A constant, sorted array of the keys at which a new range starts, and the number of ranges."""
-    n_rows = keys.count()
     n_busy_cores = min(keys.sparkSession.sparkContext.defaultParallelism, n_rows // _SAMPLES_PER_RANGE)
     n_ranges = min(MAX_RANGES, max(2, n_busy_cores, math.ceil(n_rows / ROWS_PER_RANGE)))
     sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
-    in_order = sample.selectExpr("sort_array(collect_list(_order)) AS keys")
+    # Any value can be a cut point, so shortening long texts bounds the bytes of the sample at no cost to the result.
+    fields = (
+        f"left(_order.{name}, {_CUT_POINT_CHARS}) AS {name}" if kind == "string" else f"_order.{name}"
+        for name, kind in keys.select("_order.*").dtypes
+    )
+    in_order = sample.selectExpr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS keys")
     quantiles = f"transform(sequence(1L, {n_ranges - 1}), i -> get(keys, int(i * size(keys) div {n_ranges})))"
     [(as_json,)] = in_order.select(F.to_json(F.expr(quantiles), _TO_THE_MICROSECOND)).collect()
     return F.sort_array(F.from_json(F.lit(as_json), T.ArrayType(keys.schema["_order"].dataType))), n_ranges

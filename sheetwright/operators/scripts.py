@@ -19,13 +19,18 @@ TUPLES_ON_LINE = "int(row_id IS NOT NULL)"
 
 
 def select_into_script(
-    rows: DataFrame, table: str, columns: Columns, order_by: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: str,
+    columns: Columns,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One executable ``SELECT ... INTO table FROM (VALUES ...)`` per partition, with a RowId in every ``row_tuple``.
 
     ``row_id`` is null on the lines that hold no tuple. Without rows there is no script.
     """
-    numbered = add_row_id(rows, order_by, partition_by, name="_row_id")
+    numbered = add_row_id(rows, order_by, partition_by, name="_row_id", n_rows=n_rows)
     row_id = F.col("_row_id")
     line = _tuple_line(tuples.insert_row_id(F.col("row_tuple"), row_id), row_id)
     body = numbered.select(*partition_by, *_line(row_id + HEADER_LINES, line, row_id))
@@ -48,14 +53,16 @@ def rows_script(numbered: DataFrame, table: str, columns: Columns, partition_by:
     return numbered.select(*partition_by, F.inline(lines))
 
 
-def index_tuples(lines: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def index_tuples(
+    lines: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
     """Number each script's tuple lines from 1 in ``row_id``, and make that number the tuple's first value.
 
     Other lines pass through unchanged, with a null ``row_id``.
     """
     line, row_id = F.col("line"), F.col("row_id")
     marked = lines.withColumn("_is_tuple", tuples.is_tuple_line(line))
-    numbered = add_row_id(marked, order_by, partition_by, weight="int(_is_tuple)")
+    numbered = add_row_id(marked, order_by, partition_by, weight="int(_is_tuple)", n_rows=n_rows)
     return numbered.withColumns(
         {
             "line": F.when(F.col("_is_tuple"), tuples.insert_row_id(line, row_id)).otherwise(line),

@@ -14,10 +14,12 @@ from sheetwright.operators.batching import (
     DEFAULT_BATCH_SIZE,
     VALUES_ROW_LIMIT,
     assign_batches,
+    batch_tuples,
     check_batch_size,
     insert_batches,
     insert_statements,
     position_columns,
+    positioned_tuples,
 )
 from sheetwright.operators.dedup import dedup_keep_first, spelling_hash
 from sheetwright.operators.headers import normalize_headers, select_contract
@@ -26,7 +28,7 @@ from sheetwright.operators.scripts import TUPLES_ON_LINE, select_into_script
 from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, RULES_TABLE, SHEET_ORDER
 from sheetwright.sinks.output import JobResult, OutputFolder
 from sheetwright.sinks.sql import write_batches
-from sheetwright.storage import materialize
+from sheetwright.storage import materialize_counted
 
 # The size of a batch's tuples above which it is cut short.
 DEFAULT_BATCH_BYTES = 122_880
@@ -50,8 +52,8 @@ def export_insert_batches(
     check_batch_size(batch_size)
     rows = select_contract(normalize_headers(rows), columns, keep=order_by)
     if distinct:
-        tuples, positions = _distinct_tuples(rows, columns, order_by, (), style)
-        batches = insert_statements(assign_batches(tuples, positions, batch_size), table, columns)
+        tuples, positions, n_rows = _distinct_tuples(rows, columns, order_by, (), style)
+        batches = insert_statements(assign_batches(tuples, positions, batch_size, n_rows=n_rows), table, columns)
     else:
         batches = insert_batches(rows, table, columns, order_by, batch_size, style=style).drop("first_row")
     return write_batches(batches, output)
@@ -73,9 +75,9 @@ def export_resumably(
     """
     check_batch_size(batch_size)
     rows = select_contract(normalize_headers(rows), columns, keep=order_by)
-    n_batches = -(-rows.count() // batch_size)
-    version = OutputFolder(rows.sparkSession, output).resume(f"{n_batches}-batches")
-    batches = insert_batches(rows, table, columns, order_by, batch_size)
+    tuples, n_rows = materialize_counted(positioned_tuples(rows, columns, order_by), "tuples")
+    version = OutputFolder(rows.sparkSession, output).resume(f"{-(-n_rows // batch_size)}-batches")
+    batches = batch_tuples(tuples, table, columns, order_by, batch_size, n_rows=n_rows)
     return version.publish(version.write_batches(batches, keep_finished=True))
 
 
@@ -86,17 +88,20 @@ def export_select_into_scripts(
     script_key: str = "work_item_id",
     columns: Columns = FIELD_TO_COLUMN,
     order_by: Sequence[str] = SHEET_ORDER,
+    single_file: bool = True,
 ) -> JobResult:
     """Write one executable SELECT INTO script of distinct rows per ``script_key``, as ``scripts/<key>.sql``.
 
     The manifest tells the rows written per script. The result's rows are the lines.
     """
     rows = select_contract(normalize_headers(rows), columns, keep=[script_key, *order_by])
-    tuples, positions = _distinct_tuples(rows.withColumn("_script", rows[script_key]), columns, order_by, ["_script"])
-    lines = select_into_script(tuples, table, columns, positions, ["_script"]).withColumnRenamed("_script", script_key)
+    keyed = rows.withColumn("_script", rows[script_key])
+    tuples, positions, n_rows = _distinct_tuples(keyed, columns, order_by, ["_script"])
+    lines = select_into_script(tuples, table, columns, positions, ["_script"], n_rows)
     version = OutputFolder(rows.sparkSession, output).begin()
-    version.write_scripts(lines, [script_key], fill("{key}.sql", key=F.col(script_key)), n_rows_written=TUPLES_ON_LINE)
-    return version.publish(lines)
+    name, lines = fill("{key}.sql", key=F.col(script_key)), lines.withColumnRenamed("_script", script_key)
+    stored, _ = version.write_scripts(lines, name, single_file, n_rows_written=TUPLES_ON_LINE)
+    return version.publish(stored)
 
 
 def export_summary(rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -147,10 +152,11 @@ def _distinct_tuples(
     order_by: Sequence[str],
     partition_by: Sequence[str],
     style: LiteralStyle = DEFAULT_STYLE,
-) -> tuple[DataFrame, list[str]]:
-    """The distinct rows, rendered and stored, and the columns that now hold their order."""
+) -> tuple[DataFrame, list[str], int]:
+    """The distinct rows, rendered and stored; the columns that now hold their order; and their number."""
     positions = position_columns(order_by)
     render = partial(values_tuples, style=style)
     placed = rows.withColumns(positions).select(*partition_by, *positions, *map(identifier, columns))
     distinct = dedup_keep_first(placed, list(columns), list(positions), partition_by, render)
-    return materialize(distinct.drop("n_copies"), "distinct-rows"), list(positions)
+    tuples, n_rows = materialize_counted(distinct.drop("n_copies"), "distinct-rows")
+    return tuples, list(positions), n_rows

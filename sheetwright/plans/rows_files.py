@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.functions import tuples
@@ -10,19 +10,30 @@ from sheetwright.functions.text import fill
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_size, insert_statements
 from sheetwright.operators.scripts import TUPLES_ON_LINE, extract_tuples, index_tuples, select_into_script, split_tuples
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
-from sheetwright.sinks.output import JobResult, OutputFolder, Version
+from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, require_distinct_names
 from sheetwright.sources.files import list_inputs, read_texts
 from sheetwright.sources.lines import read_lines
-from sheetwright.storage import materialize
+from sheetwright.sources.published import current_version, published_files
+from sheetwright.storage import materialize_counted
 
+_INDEXED = "indexed"
 
-def index_rows_files(spark: SparkSession, source: str, output: str) -> JobResult:
-    """Give every tuple of a rows file, or of each in a folder, its RowId; write them as ``scripts/<same name>``."""
-    lines = materialize(_read_rows_files(spark, source), "lines")
-    indexed = index_tuples(lines, ["line_no"], ["rows_file"])
-    version = OutputFolder(spark, output).begin()
-    version.write_scripts(indexed, ["rows_file"], F.col("rows_file"), n_lines="1", n_tuples=TUPLES_ON_LINE)
-    return version.publish(indexed)
+
+def index_rows_files(
+    spark: SparkSession, source: str, output: str, single_file: bool = True, allow_empty: bool = True
+) -> JobResult:
+    """Give every tuple of some rows files its RowId, and write them as ``scripts/<same name>``.
+
+    ``source`` is a file, a folder with its subfolders, or the output folder of a job that wrote rows files.
+    """
+    lines, n_lines = materialize_counted(_read_rows_files(spark, source), "lines")
+    indexed = index_tuples(lines, ["line_no"], ["rows_file"], n_lines)
+    version = OutputFolder(spark, output).begin(_INDEXED)
+    counts = {"n_files_read": "int(line_no = 1)", "n_lines": "1", "n_tuples": TUPLES_ON_LINE}
+    stored, _ = version.write_scripts(indexed, F.col("rows_file"), single_file, **counts)
+    if not (allow_empty or version.report["n_tuples"]):
+        raise NothingToPublish(f"Found no tuple in the {version.report['n_files_read']} files of {source}")
+    return version.publish(stored)
 
 
 def batch_rows_files(
@@ -31,23 +42,35 @@ def batch_rows_files(
     output: str,
     batch_size: int = DEFAULT_BATCH_SIZE,
     table: str = RULES_TABLE,
-    columns: Sequence[str] = COLUMNS,
+    columns: Sequence[str] | None = None,
+    allow_empty: bool = True,
 ) -> JobResult:
-    """Cut a rows file, or each in a folder, into INSERT statements: ``batches/<its name>/batch_<n>.sql``.
+    """Cut each rows file into INSERT statements: ``batches/<its name without .sql>/batch_<n>.sql``.
 
-    Tuples keep their text. A tuple line that lacks a complete tuple of ``columns`` is quarantined, so that it cannot
-    break a whole statement. For an indexed file, name ``RowId`` as the first column.
+    ``source`` is as for ``index_rows_files``. Tuples keep their text. A tuple line that lacks a complete tuple of
+    ``columns`` is quarantined, so that it cannot break a whole statement. By default the columns are those of a rule,
+    led by ``RowId`` if the source is the output folder of ``index_rows_files``.
     """
     check_batch_size(batch_size)
     lines = _read_rows_files(spark, source)
+    if columns is None:
+        earlier = current_version(spark, source)
+        columns = [tuples.ROW_ID_COLUMN, *COLUMNS] if earlier and earlier.label == _INDEXED else COLUMNS
     version = OutputFolder(spark, output).begin()
-    complete = _write_by_kind(version, extract_tuples(lines, columns))
-    batched = assign_batches(complete, ["line_no"], batch_size, ["rows_file"])
-    manifest = version.write_batches(insert_statements(batched, table, columns, ["rows_file"]), F.col("rows_file"))
+    complete = _write_by_kind(version, extract_tuples(lines, columns), n_files_read=F.expr("count_if(line_no = 1)"))
+    if not (allow_empty or version.report["n_tuples"]):
+        found = "{n_files_read} files and {n_quarantined} other tuple lines".format_map(version.report)
+        raise NothingToPublish(f"Found no complete tuple of {len(columns)} columns in {source}, which has {found}")
+    batched = assign_batches(complete, ["line_no"], batch_size, ["rows_file"], version.report["n_tuples"])
+    stem = F.regexp_replace("rows_file", r"(?<=[^/.])\.sql\z", "")
+    manifest = version.write_batches(insert_statements(batched, table, columns, ["rows_file"]), stem)
+    require_distinct_names(manifest.where("batch_id = 0"))
     return version.publish(read_texts(manifest, "statement"))
 
 
-def make_rows_files_executable(lines: DataFrame, file_key: str, output: str, table: str = RULES_TABLE) -> JobResult:
+def make_rows_files_executable(
+    lines: DataFrame, file_key: str, output: str, table: str = RULES_TABLE, single_file: bool = True
+) -> JobResult:
     """Reframe each rows file as a SELECT INTO that runs: ``scripts/<file>.sql``. The result's rows are the lines.
 
     A rows file as it stands lacks the RowIds and the closing alias, and editing costs it commas and terminators.
@@ -55,9 +78,10 @@ def make_rows_files_executable(lines: DataFrame, file_key: str, output: str, tab
     """
     version = OutputFolder(lines.sparkSession, output).begin()
     complete = _write_by_kind(version, extract_tuples(lines, COLUMNS))
-    script = select_into_script(complete, table, COLUMNS, ["line_no"], [file_key])
-    version.write_scripts(script, [file_key], fill("{key}.sql", key=F.col(file_key)), n_rows_written=TUPLES_ON_LINE)
-    return version.publish(script)
+    script = select_into_script(complete, table, COLUMNS, ["line_no"], [file_key], version.report["n_tuples"])
+    name = fill("{key}.sql", key=F.col(file_key))
+    stored, _ = version.write_scripts(script, name, single_file, n_rows_written=TUPLES_ON_LINE)
+    return version.publish(stored)
 
 
 def parse_rows_files(lines: DataFrame, output: str) -> JobResult:
@@ -92,15 +116,18 @@ def lint_rows_files(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def _read_rows_files(spark: SparkSession, source: str) -> DataFrame:
-    return read_lines(list_inputs(spark, source)).selectExpr("file_name AS rows_file", "line_no", "line")
+    earlier = current_version(spark, source)
+    files = published_files(spark, earlier) if earlier else list_inputs(spark, source, recursive=True)
+    return read_lines(files, byte_offsets=False).selectExpr("file_name AS rows_file", "line_no", "line")
 
 
-def _write_by_kind(version: Version, lines: DataFrame) -> DataFrame:
+def _write_by_kind(version: Version, lines: DataFrame, **figures: Column) -> DataFrame:
     """Store complete tuples and broken ones apart in one pass, the latter as the quarantine; return the former."""
     stored = version.write_table(
         "lines",
         lines.withColumn("kind", F.expr("if(kind = 'broken', 'quarantined', kind)")),
         partition_by=["kind"],
+        **figures,
         n_lines_read=F.count("*"),
         n_tuples=F.expr("count_if(kind = 'tuple')"),
         n_quarantined=F.expr("count_if(kind = 'quarantined')"),

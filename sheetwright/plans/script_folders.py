@@ -22,32 +22,52 @@ from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import split_tuples
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
-from sheetwright.sinks.output import JobResult, OutputFolder
+from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder
 from sheetwright.sinks.sql import write_batches
-from sheetwright.sources.files import Subfolders, list_files
+from sheetwright.sources.files import Subfolders, by_directory, list_files
 from sheetwright.sources.lines import merge_files
+from sheetwright.sources.published import current_version, published_files
 from sheetwright.storage import materialize
 
 _BATCH_FILE_NAME = r"\Abatch_(0|[1-9][0-9]{0,17})\.sql\z"
 
 
+def list_script_folders(spark: SparkSession, source: str, subfolders: Subfolders = ("",)) -> DataFrame:
+    """The files directly in a folder or in its named ``subfolders``; for a job's output folder, all that it wrote."""
+    earlier = current_version(spark, source)
+    return by_directory(published_files(spark, earlier)) if earlier else list_files(spark, source, subfolders)
+
+
 def merge_script_folders(
     spark: SparkSession,
     folder: str,
     output: str,
     subfolders: Subfolders = ("",),
     order: Literal["natural", "name"] = "natural",
+    single_file: bool = True,
+    allow_empty: bool = True,
 ) -> JobResult:
     """Concatenate the files directly in a folder, joined by newlines, as ``scripts/merged.sql``.
 
-    Given ``subfolders``, merges each of them into ``scripts/<subfolder>/merged.sql`` instead. The result's rows are
-    the merged lines, each with the file it came from.
+    Each of the named ``subfolders`` is merged into ``scripts/<subfolder>.sql`` instead, and so is every subfolder if
+    ``folder`` is a job's output folder. The result's rows are the merged lines, each with the file it came from.
     """
-    lines = merge_files(list_files(spark, folder, subfolders), order)
+    lines = merge_files(list_script_folders(spark, folder, subfolders), order)
     version = OutputFolder(spark, output).begin()
-    name = F.expr("concat_ws('/', nullif(folder, ''), 'merged.sql')")
-    version.write_scripts(lines, ["folder"], name, n_files_found="int(byte_offset = 0)", n_lines="1")
-    return version.publish(lines)
+    stored, _ = version.write_scripts(
+        lines.withColumn("is_tuple_line", tuples.is_tuple_line(F.col("line"))),
+        F.expr("concat(if(folder = '', 'merged', folder), '.sql')"),
+        single_file,
+        n_files_found="int(opens_file)",
+        n_folders="int(line_no = 1)",
+        n_lines="1",
+        n_tuple_lines="int(is_tuple_line)",
+    )
+    if version.report["n_folders"] > version.report["n_scripts"]:
+        raise ValueError("A subfolder named 'merged' cannot be merged together with the folder's own files")
+    if not (allow_empty or version.report["n_files_found"]):
+        raise NothingToPublish(f"Found no file directly in {folder}")
+    return version.publish(stored)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -123,7 +143,11 @@ def load_batch_scripts(files: DataFrame, output: str) -> JobResult:
 
 
 def rebatch_script_folders(
-    files: DataFrame, output: str, batch_size: int = DEFAULT_BATCH_SIZE, table: str = RULES_TABLE
+    files: DataFrame,
+    output: str,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    table: str = RULES_TABLE,
+    allow_empty: bool = True,
 ) -> JobResult:
     """Cut each folder's tuples anew into whole statements, as ``batches/<folder>/batch_<n>.sql``.
 
@@ -132,6 +156,8 @@ def rebatch_script_folders(
     check_batch_size(batch_size)
     old_batches = _batch_files(files).select("folder", "batch_no", _file_tuples().alias("tuples"))
     sizes = materialize(old_batches.selectExpr("folder", "batch_no", "size(tuples) AS n_tuples"), "tuple-counts")
+    if not allow_empty and sizes.where("n_tuples > 0").isEmpty():
+        raise NothingToPublish("Found no batch file with a complete tuple")
     starts = add_row_id(sizes, ["batch_no"], ["folder"], name="first_row_id", weight="n_tuples")
     rows = (
         old_batches.join(starts, ["folder", "batch_no"], "left")

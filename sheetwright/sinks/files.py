@@ -8,24 +8,27 @@ The writers return a *manifest*, with each file's ``file_name``, ``path``, ``n_b
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from sheetwright.functions.fragments import Fragment
 from sheetwright.operators.tasks import task_count
-from sheetwright.storage import open_filesystem, read_bytes, write_bytes
+from sheetwright.storage import open_file, open_filesystem, read_bytes, write_bytes
 
-# A script of more lines goes on in files named like x.sql.continued-000000001, so that no task holds all of it.
-# Concatenated in name order, as by `cat x.sql*`, they are exactly the script.
-LINES_PER_FILE = 50_000
-CONTINUATION_MARK = ".continued-"
+# How much of a script one task prepares. It decides how the work is shared out, never what a script's name holds.
+LINES_PER_PART = 50_000
 
+_COPY_BYTES = 8 << 20
 _RECEIPT = (
     T.StructField("path", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
@@ -47,14 +50,29 @@ class Destination:
 
     def store(self, name: str, content: bytes) -> dict:
         """Write one file, and return its part of the manifest."""
+        location = self._locate(name)
+        if not (self.keep_finished and _holds(location, content)):
+            return self.stream(name, [content])
+        checksum = hashlib.sha256(content).hexdigest()
+        return {"path": location, "n_bytes": len(content), "sha256": checksum, "was_written": False}
+
+    def stream(self, name: str, pieces: Iterable[bytes]) -> dict:
+        """``store`` for a file that is never in memory all at once."""
+        checksum = hashlib.sha256()
+
+        def summed() -> Iterator[bytes]:
+            for piece in pieces:
+                checksum.update(piece)
+                yield piece
+
+        location = self._locate(name)
+        n_bytes = write_bytes(location, summed(), self.drafts)
+        return {"path": location, "n_bytes": n_bytes, "sha256": checksum.hexdigest(), "was_written": True}
+
+    def _locate(self, name: str) -> str:
         if not name or {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"Not a file name within the output folder: {name!r}")
-        location = f"{self.folder}/{name}"
-        is_needed = not (self.keep_finished and _holds(location, content))
-        if is_needed:
-            write_bytes(location, content, self.drafts)
-        checksum = hashlib.sha256(content).hexdigest()
-        return {"path": location, "n_bytes": len(content), "sha256": checksum, "was_written": is_needed}
+        return f"{self.folder}/{name}"
 
 
 def writing_files(files: DataFrame, destination: Destination) -> DataFrame:
@@ -71,45 +89,85 @@ def writing_files(files: DataFrame, destination: Destination) -> DataFrame:
     return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, manifest)
 
 
+def part_number(lines_before: Column) -> Column:
+    return F.floor(lines_before / LINES_PER_PART)
+
+
+def writing_parts(lines: DataFrame, destination: Destination, counts: Sequence[str] = ()) -> DataFrame:
+    """Write each script as ``<file_name>.parts/part-<number>``, in parallel. Concatenated, the parts are the script.
+
+    ``lines`` has ``file_name``, ``part``, ``line_no`` and ``line``. The manifest has a row per part, with the sum of
+    each column in ``counts``.
+    """
+    target = F.format_string("%s.parts/part-%09d", "file_name", "part")
+    pieces = lines.withColumn("stored_at", F.lit(None))
+    return _writing_lines(pieces, destination, ["file_name", "part"], target, counts)
+
+
 def writing_scripts(
-    lines: DataFrame,
-    destination: Destination,
-    script_key: Sequence[str],
-    name: Column,
-    counts: Mapping[str, Fragment],
-    lines_before: Fragment | None = "line_no - 1",
+    first_lines: DataFrame, later_parts: DataFrame | None, destination: Destination, counts: Sequence[str] = ()
 ) -> DataFrame:
-    """Write each script's lines in ``line_no`` order, joined by newlines, under a ``name`` computed from its key.
-
-    The manifest has the key, the file's ``part`` from 0, and each of ``counts`` summed over the file's lines.
-    Where one ``line`` is a whole statement, ``lines_before`` says about how many lines of text precede it. It is None
-    for scripts of bounded length whose lines are already partitioned by script, and which become one file each.
+    """Write each script as one file: the lines of its first part, then the parts in a manifest of ``writing_parts``.
 
-    A task holds one file at a time, whereas ``collect_list`` would keep over a hundred in memory.
+    A file is one stream, so one task must write it; but that task only copies what many have sorted and joined, and
+    holds a few megabytes at a time. The manifest has a row per script, with ``n_parts``.
     """
-    part = F.expr(f"bigint(({lines_before or 0}) div {LINES_PER_FILE})")
-    file_name = F.concat_ws(CONTINUATION_MARK, name, F.when(part > 0, F.lpad(part.cast("string"), 9, "0")))
-    file_key = [*script_key, "part", "file_name"]
-    numbers = [F.expr(f"bigint({count})").alias(figure) for figure, count in counts.items()]
-    placed = lines.select(*script_key, part.alias("part"), file_name.alias("file_name"), *numbers, "line_no", "line")
-
-    def write(file: pa.Table) -> pa.Table:
-        entry = {column: file[column][:1] for column in file_key}
-        entry |= {figure: [pc.sum(file[figure]).as_py()] for figure in counts}
-        texts = file["line"].take(pc.sort_indices(file["line_no"])).cast(pa.large_binary()).to_pylist()
-        content = b"\n".join(texts if file["part"][0].as_py() == 0 else [b"", *texts])
-        receipt = destination.store(file["file_name"][0].as_py(), content)
-        return pa.table(entry | {field: [value] for field, value in receipt.items()})
-
-    manifest = T.StructType([*placed.drop("line_no", "line").schema, *_RECEIPT])
-    if lines_before is None:
-        return placed.groupBy(*file_key).applyInArrow(write, manifest)
+    pieces = first_lines.withColumns({"stored_at": F.lit(None), "n_parts": F.lit(0)})
+    if later_parts is not None:
+        stored = later_parts.selectExpr("file_name", "part", *counts, "path AS stored_at", "1 AS n_parts")
+        pieces = pieces.unionByName(stored, allowMissingColumns=True)
+    manifest = _writing_lines(pieces, destination, ["file_name"], F.col("file_name"), [*counts, "n_parts"])
+    return manifest.withColumn("n_parts", F.col("n_parts") + 1)
+
+
+def _writing_lines(
+    pieces: DataFrame, destination: Destination, file_key: Sequence[str], target: Column, counts: Sequence[str]
+) -> DataFrame:
+    """Write one file per key from its pieces, each of which is a ``line`` or the bytes ``stored_at`` some path."""
+    sums = [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in counts]
+    manifest = T.StructType([*pieces.select(*file_key, *sums).schema, *_RECEIPT])
+    arrow_manifest = to_arrow_schema(manifest)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in filter(len, batches) for run in _runs(batch, counts))
+        entries = []
+        for (name, *key), own_runs in groupby(runs, lambda run: [run[column] for column in ("target", *file_key)]):
+            totals = Counter(dict.fromkeys(counts, 0))
+            receipt = destination.stream(name, _contents(own_runs, totals))
+            entries.append(dict(zip(file_key, key)) | dict(totals) | receipt)
+        yield pa.RecordBatch.from_pylist(entries, arrow_manifest)
+
     # The parts of a long script go to the tasks in turn. The number of tasks is fixed, because opening many small
     # files takes time that their bytes do not show.
-    n_tasks = task_count(lines.sparkSession)
-    task = F.pmod(F.hash(F.lit(0), *script_key) + F.col("part"), F.lit(n_tasks)).cast("int")
-    dealt = placed.withColumn("_task", task).repartitionById(n_tasks, "_task")
-    return dealt.groupBy("_task", *file_key).applyInArrow(write, manifest)
+    n_tasks = task_count(pieces.sparkSession)
+    task = F.pmod(F.hash("file_name") + (F.col("part") if "part" in file_key else 0), F.lit(n_tasks)).cast("int")
+    in_order = pieces.repartitionById(n_tasks, task).sortWithinPartitions("file_name", "part", "line_no")
+    content = F.concat(F.lit("\n"), F.coalesce("line", F.lit(""))).cast("binary").alias("content")
+    described = [target.alias("target"), "file_name", "part", F.col("stored_at").cast("string"), *sums, content]
+    return in_order.select(*described).mapInArrow(write, manifest)
+
+
+def _runs(batch: pa.RecordBatch, counts: Sequence[str]) -> Iterator[dict]:
+    """Fold the neighbouring rows of each part into one. Arrow already holds their contents end to end."""
+    changes = (pc.run_end_encode(batch[column].cast(pa.string())).run_ends for column in ("target", "part"))
+    bounds = np.append(0, np.union1d(*changes))
+    _, offsets, data = (contents := batch["content"].cast(pa.large_binary())).buffers()
+    byte_bounds = np.frombuffer(offsets, np.int64)[contents.offset + bounds].tolist()
+    sums = {name: np.add.reduceat(batch[name].to_numpy(), bounds[:-1]).tolist() for name in counts}
+    first_rows = batch.drop_columns(["content", *counts]).take(bounds[:-1]).to_pylist()
+    for i, (row, (start, stop)) in enumerate(zip(first_rows, pairwise(byte_bounds))):
+        yield row | {"content": data[start:stop], "counts": {name: values[i] for name, values in sums.items()}}
+
+
+def _contents(runs: Iterable[dict], totals: Counter) -> Iterator[bytes]:
+    """The bytes of one file. Every line brings the newline before it, which a script's first line does not need."""
+    for position, run in enumerate(runs):
+        totals.update(run["counts"])
+        if run["stored_at"]:
+            with open_file(run["stored_at"]) as part:
+                yield from iter(partial(part.read, _COPY_BYTES), b"")
+        else:
+            yield run["content"][1:] if position == run["part"] == 0 else run["content"]
 
 
 def _holds(location: str, content: bytes) -> bool:

@@ -4,38 +4,50 @@ Each run writes into a fresh *version* folder and publishes it last, by adding o
 
     out/v000001-9f3a61c2/batches/batch_0.sql
     out/v000002-07be44d1/batches/batch_0.sql
-    out/_published/v000001-9f3a61c2.json
-    out/_published/v000002-07be44d1.json
+    out/_published/v000001.json
+    out/_published/v000002.json
 
 The newest published version is the output. It never holds a file of an earlier run, a run that stops midway
 changes nothing that readers see, and nothing needs a folder to be renamed or deleted, which object stores
-cannot do atomically. An output folder has one writer at a time.
+cannot do atomically. Published versions are numbered without gaps, so the newest is found without listing them.
+An output folder has one writer at a time.
 """
 
 import json
 import logging
-import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sheetwright.functions.fragments import Fragment
-from sheetwright.sinks.files import Destination, writing_files, writing_scripts
-from sheetwright.storage import create_folder, names_in, qualify, read_bytes, write_bytes, write_table
+from sheetwright.sinks.files import Destination, part_number, writing_files, writing_parts, writing_scripts
+from sheetwright.storage import (
+    create_folder,
+    exists,
+    materialize,
+    names_in,
+    qualify,
+    read_bytes,
+    scratch_table,
+    write_bytes,
+    write_table,
+)
 
 _log = logging.getLogger(__name__)
 
-_VERSION_NAME = re.compile(r"v([0-9]+)-([\w-]+)(?:\.json)?")
+
+class NothingToPublish(ValueError):
+    """A job found no input or rejected all of it, and was told not to replace its last output by an empty one."""
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """What a job leaves: its published ``folder``, its main ``rows``, and the figures in its ``report``."""
+    """What a job leaves: its published ``folder``, its main ``rows``, which are read from there, and its ``report``."""
 
     folder: str
     rows: DataFrame
@@ -45,18 +57,23 @@ class JobResult:
         return JobResult(self.folder, rows, self.report)
 
 
+@dataclass
 class Version:
     """One run's folder. The figures measured while writing collect in ``report``.
 
-    ``follows`` is the number of the version that was current when this one was begun.
+    ``tables`` says, for each table that grows from version to version, which folders it now consists of.
     """
 
-    def __init__(self, root: str, number: int, label: str, follows: int = 0) -> None:
-        self.number, self.label, self.follows = number, label, follows
-        self.path = f"{root}/v{number:06d}-{label}"
-        self.report: dict[str, Any] = {}
-        self._marker = f"{root}/_published/v{number:06d}-{label}.json"
-        self._drafts = f"{root}/_drafts"
+    root: str
+    number: int
+    label: str
+    name: str
+    report: dict[str, Any] = field(default_factory=dict)
+    tables: dict[str, list] = field(default_factory=dict)
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **figures: Column) -> DataFrame:
         """Store rows as Parquet and return the stored rows. ``figures`` are aggregates for the report."""
@@ -85,31 +102,44 @@ class Version:
     def write_scripts(
         self,
         lines: DataFrame,
-        script_key: Sequence[str],
         name: Column,
-        lines_before: Fragment | None = "line_no - 1",
+        single_file: bool = False,
+        lines_before: Fragment = "line_no - 1",
         **counts: Fragment,
-    ) -> DataFrame:
-        """Write each script's lines in order to ``scripts/<name>`` and return the manifest.
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write each script's lines by ``line_no``, joined by newlines. Returns the stored lines and the manifest.
 
-        ``counts`` are numbers per line: the manifest sums them per file, and the report in total.
+        A script of any length becomes the folder ``scripts/<name>.parts`` or, with ``single_file``, the file
+        ``scripts/<name>``. ``counts`` are numbers per line: the manifest sums them per file, and the report in total.
+        Where one ``line`` is a whole statement, ``lines_before`` says about how many lines of text precede it.
         """
-        manifest = writing_scripts(lines, self._create("scripts"), script_key, name, counts, lines_before)
+        part = part_number(F.expr(lines_before))
+        lines, measured = write_table(lines, f"{self.path}/script_lines", is_divided=F.max(part) > 0)
+        numbers = [F.expr(count).alias(figure) for figure, count in counts.items()]
+        placed = lines.select(name.alias("file_name"), part.alias("part"), "line_no", "line", *numbers)
+        if single_file:
+            later_parts = _in_scratch(placed.where("part > 0"), list(counts)) if measured["is_divided"] else None
+            manifest = writing_scripts(placed.where("part = 0"), later_parts, self._create("scripts"), list(counts))
+            figures = {"n_scripts": F.count("*"), "n_parts": total("n_parts")}
+        else:
+            manifest = writing_parts(placed, self._create("scripts"), list(counts))
+            figures = {"n_scripts": F.expr("count_if(part = 0)"), "n_parts": F.count("*")}
         totals = {figure: total(figure) for figure in counts}
-        return self.write_table("scripts_manifest", manifest, n_scripts=F.expr("count_if(part = 0)"), **totals)
+        return lines, self.write_table("scripts_manifest", manifest, **figures, **totals)
 
     def publish(self, rows: DataFrame) -> JobResult:
         """Make this version the current one."""
-        write_bytes(self._marker, json.dumps(self.report, indent=2).encode(), self._drafts)
+        marker = _marker(self.root, self.number)
+        if exists(marker):
+            raise RuntimeError(f"{self.root} was changed by another run; nothing was published")
+        described = {key: value for key, value in asdict(self).items() if key != "root"}
+        write_bytes(marker, [json.dumps(described, indent=2).encode()], f"{self.root}/_drafts")
         _log.info("Published %s: %s", self.path, self.report)
         return JobResult(self.path, rows, self.report)
 
-    def published_report(self) -> dict[str, Any]:
-        return json.loads(read_bytes(self._marker))
-
     def _create(self, name: str, keep_finished: bool = False) -> Destination:
         create_folder(f"{self.path}/{name}")
-        return Destination(f"{self.path}/{name}", self._drafts, keep_finished)
+        return Destination(f"{self.path}/{name}", f"{self.root}/_drafts", keep_finished)
 
 
 class OutputFolder:
@@ -119,36 +149,36 @@ class OutputFolder:
         self.spark = spark
         self.path = qualify(spark, path)
 
-    def published(self) -> list[Version]:
-        """The published versions, oldest first."""
-        return self._versions_in(f"{self.path}/_published")
+    def version(self, number: int) -> Version:
+        if not exists(_marker(self.path, number)):
+            raise LookupError(f"{self.path} has no published version {number}")
+        return Version(self.path, **json.loads(read_bytes(_marker(self.path, number))))
 
-    def current(self) -> Version | None:
-        return next(reversed(self.published()), None)
+    def history(self) -> Iterator[Version]:
+        """The published versions, newest first. Each is read only when it is reached."""
+        return map(self.version, range(self._count_published(), 0, -1))
 
-    def has_published(self, label: str) -> bool:
-        return any(version.label == label for version in self.published())
+    def current(self) -> Version | None:
+        return next(self.history(), None)
 
-    def begin(self, label: str | None = None) -> Version:
-        """A fresh version, numbered after every earlier one, finished or not."""
-        current = max((version.number for version in self.published()), default=0)
-        last = max([current, *(version.number for version in self._versions_in(self.path))])
-        return Version(self.path, last + 1, label or uuid.uuid4().hex[:8], follows=current)
+    def begin(self, label: str = "") -> Version:
+        """A fresh folder for the next version."""
+        create_folder(f"{self.path}/_published")
+        number = self._count_published() + 1
+        return Version(self.path, number, label, _stem(number, label) + uuid.uuid4().hex[:8])
 
     def resume(self, label: str) -> Version:
-        """The latest version if it has this label and was never published; otherwise a fresh one."""
-        latest, current = next(reversed(self._versions_in(self.path)), None), self.current()
-        if latest and latest.label == label and (current is None or current.number < latest.number):
-            return latest
-        return self.begin(label)
+        """The next version in the folder that a stopped run with this label began, or else in a fresh one."""
+        version = self.begin(label)
+        begun = (name for name in names_in(self.path) if name.startswith(_stem(version.number, label)))
+        version.name = next(begun, version.name)
+        return version
 
-    def read_all(self, name: str, schema: T.StructType | str) -> DataFrame:
-        """The table ``name`` of all published versions together, for jobs that add to their output run by run."""
-        return self.spark.read.schema(schema).parquet(*(f"{version.path}/{name}" for version in self.published()))
-
-    def _versions_in(self, folder: str) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names_in(folder)))
-        return sorted((Version(self.path, int(match[1]), match[2]) for match in matches), key=lambda v: v.number)
+    def _count_published(self) -> int:
+        beyond = 1
+        while exists(_marker(self.path, beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not exists(_marker(self.path, n)))
 
 
 def count_each(name: str, *values: str) -> dict[str, Column]:
@@ -159,3 +189,22 @@ def count_each(name: str, *values: str) -> dict[str, Column]:
 def total(name: str) -> Column:
     """A column's sum, which is 0 rather than null without rows."""
     return F.expr(f"coalesce(sum({name}), 0)")
+
+
+def require_distinct_names(manifest: DataFrame) -> None:
+    """Fail if two inputs were given one output name, so that one has overwritten the other."""
+    if clash := manifest.groupBy("path").count().where("count > 1").first():
+        raise ValueError(f"Several inputs would be written to {clash['path']}; rename one of them")
+
+
+def _in_scratch(lines: DataFrame, counts: Sequence[str]) -> DataFrame:
+    folder = scratch_table(lines.sparkSession, "script-parts")
+    return materialize(writing_parts(lines, Destination(f"{folder}/parts", f"{folder}/drafts"), counts), "parts")
+
+
+def _stem(number: int, label: str) -> str:
+    return f"v{number:06d}-{label}-" if label else f"v{number:06d}-"
+
+
+def _marker(root: str, number: int) -> str:
+    return f"{root}/_published/v{number:06d}.json"

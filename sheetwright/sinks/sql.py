@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.sinks.output import JobResult, OutputFolder
-from sheetwright.sources.files import list_files, read_texts
+from sheetwright.sources.files import read_texts
 from sheetwright.sources.lines import read_lines
+from sheetwright.sources.published import published_files
 
 
 def write_batches(batches: DataFrame, output: str, subfolder: Column | None = None) -> JobResult:
@@ -20,13 +21,16 @@ def write_batches(batches: DataFrame, output: str, subfolder: Column | None = No
     return version.publish(read_texts(version.write_batches(batches, subfolder), "statement"))
 
 
-def write_script(lines: DataFrame, output: str, order_by: Sequence[str] = (), name: str = "script.sql") -> JobResult:
-    """Write every ``line`` to ``scripts/<name>``, by ``order_by`` or else by a ``line_no`` that counts from 1.
+def write_script(
+    lines: DataFrame, output: str, order_by: Sequence[str] = (), name: str = "script.sql", single_file: bool = False
+) -> JobResult:
+    """Write every ``line``, by ``order_by`` or else by a ``line_no`` that counts from 1.
 
-    The result's rows are the lines as they are read back.
+    However long it is, the script becomes the ordered files of ``scripts/<name>.parts`` or, with ``single_file``, the
+    one file ``scripts/<name>``. The result's rows are the lines as they are read back.
     """
     spark = lines.sparkSession
     numbered = add_row_id(lines, order_by, name="line_no") if order_by else lines
     version = OutputFolder(spark, output).begin()
-    version.write_scripts(numbered, [], F.lit(name), n_lines="1")
-    return version.publish(read_lines(list_files(spark, f"{version.path}/scripts")))
+    version.write_scripts(numbered.select("line_no", "line"), F.lit(name), single_file, n_lines="1")
+    return version.publish(read_lines(published_files(spark, version), byte_offsets=False))

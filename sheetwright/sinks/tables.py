@@ -1,12 +1,104 @@
-"""A Parquet table that changes all or nothing and keeps every earlier state."""
+"""Parquet tables that change all or nothing and keep every earlier state."""
+
+import math
+from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheetwright.sinks.output import JobResult, OutputFolder, Version
+from sheetwright.storage import exists, write_table
+
+PARTS_PER_MERGE = 8
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 65_536
+
+
+class Part(NamedTuple):
+    """One Parquet folder of a table, relative to the output folder. With several buckets, it is partitioned by them."""
+
+    folder: str
+    n_rows: int
+    n_buckets: int = 1
+
+    @property
+    def magnitude(self) -> int:
+        return int(math.log2(self.n_rows) / math.log2(PARTS_PER_MERGE))
+
+
+class GrowingTable:
+    """A table to which the versions of an output folder add rows, at a cost that follows those rows.
+
+    Whenever ``PARTS_PER_MERGE`` parts are of like size they are rewritten as one, so both the number of parts and how
+    often a row is rewritten grow only with the logarithm of the table. Given a ``key``, large parts are partitioned by
+    its hash, which lets ``rows_like`` skip most of them.
+    """
 
-_ROWS = "rows"
-_BASE = "base_version"
+    def __init__(self, output: OutputFolder, name: str, schema: T.StructType | str, key: Sequence[str] = ()) -> None:
+        self._output, self._name, self._schema, self._key = output, name, schema, key
+
+    def parts(self, as_of: int | None = None) -> list[Part]:
+        version = self._output.current() if as_of is None else self._output.version(as_of)
+        return [Part(*part) for part in version.tables.get(self._name, ())] if version else []
+
+    def is_current(self) -> bool:
+        """False if the current version was published by a job that does not keep this table."""
+        version = self._output.current()
+        return version is not None and self._name in version.tables
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return self._read([part.folder for part in self.parts(as_of)])
+
+    def rows_like(self, rows: DataFrame) -> DataFrame:
+        """The buckets in which the keys of these rows would lie: at most one per key in each part."""
+        parts, folders = self.parts(), []
+        finest = max((part.n_buckets for part in parts), default=1)
+        wanted = [bucket for (bucket,) in rows.select(self._bucket(finest)).distinct().collect()] if finest > 1 else []
+        for part in parts:
+            buckets = (f"{part.folder}/_bucket={n}" for n in {bucket % part.n_buckets for bucket in wanted})
+            filled = (folder for folder in buckets if exists(f"{self._output.path}/{folder}"))
+            folders += filled if part.n_buckets > 1 else [part.folder]
+        return self._read(folders)
+
+    def add(self, version: Version, rows: DataFrame, replace: bool = False, **figures: Column) -> DataFrame:
+        """Store rows with a version that is yet to be published, and return them. ``figures`` go into its report."""
+        folder = f"{version.name}/{self._name}"
+        stored, measured = write_table(rows, f"{self._output.path}/{folder}", _n_added=F.count("*"), **figures)
+        added = Part(folder, measured.pop("_n_added"))
+        version.report |= measured
+        parts = [] if replace else self.parts()
+        if added.n_rows:
+            merging = [added]
+            while len(alike := [part for part in parts if part.magnitude == added.magnitude]) + 1 >= PARTS_PER_MERGE:
+                parts, merging = [part for part in parts if part not in alike], merging + alike
+                added = Part(f"{folder}_merged", sum(part.n_rows for part in merging))
+            if self._key and added.n_rows > ROWS_PER_BUCKET:
+                n_buckets = min(MAX_BUCKETS, 1 << ((added.n_rows - 1) // ROWS_PER_BUCKET).bit_length())
+                added = Part(f"{folder}_merged", added.n_rows, n_buckets)
+            if added.folder != folder:
+                self._rewrite(merging, added)
+            parts.append(added)
+        version.tables[self._name] = parts
+        return stored
+
+    def _rewrite(self, parts: Sequence[Part], merged: Part) -> None:
+        """Columns beyond the table's schema are kept."""
+        tables = (self._output.spark.read.parquet(f"{self._output.path}/{part.folder}") for part in parts)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).drop("_bucket")
+        partition_by = ["_bucket"] if merged.n_buckets > 1 else []
+        if partition_by:
+            rows = rows.withColumn("_bucket", self._bucket(merged.n_buckets))
+        write_table(rows.hint("rebalance", *partition_by), f"{self._output.path}/{merged.folder}", partition_by)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(n_buckets))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self._output.path}/{folder}" for folder in folders)
+        return self._output.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class VersionedTable(OutputFolder):
@@ -20,34 +112,23 @@ class VersionedTable(OutputFolder):
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
         super().__init__(spark, path)
         self.schema = schema
+        self._rows = GrowingTable(self, "rows", schema)
 
-    def parts(self, as_of: int | None = None) -> list[Version]:
-        """The versions that make up the table, now or at the version numbered ``as_of``."""
-        versions = [version for version in self.published() if as_of is None or version.number <= as_of]
-        if as_of is not None and (not versions or versions[-1].number != as_of):
-            raise LookupError(f"{self.path} has no published version {as_of}")
-        base = versions[-1].published_report()[_BASE] if versions else 0
-        return [version for version in versions if version.number >= base]
+    def parts(self) -> list[Part]:
+        return self._rows.parts()
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        paths = [f"{version.path}/{_ROWS}" for version in self.parts(as_of)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The table now, or at the version numbered ``as_of``."""
+        return self._rows.read(as_of)
 
     def replace(self, version: Version, rows: DataFrame, **figures: Column) -> JobResult:
         """Publish ``version`` with these rows as the whole table."""
-        return self._commit(version, rows, version.number, figures)
+        return version.publish(self._rows.add(version, rows, replace=True, **figures))
 
     def append(self, version: Version, rows: DataFrame, **figures: Column) -> JobResult:
-        """Publish ``version`` with these rows added to the table. The rows it already has are not rewritten."""
-        return self._commit(version, rows, next(iter(self.parts()), version).number, figures)
+        """Publish ``version`` with these rows added to the table."""
+        return version.publish(self._rows.add(version, rows, **figures))
 
     def restore(self, as_of: int) -> JobResult:
         """Make the table again what it was at an earlier version."""
         return self.replace(self.begin(), self.read(as_of))
-
-    def _commit(self, version: Version, rows: DataFrame, base: int, figures: dict[str, Column]) -> JobResult:
-        stored = version.write_table(_ROWS, rows, **figures)
-        if (current := self.current()) and current.number > version.follows:
-            raise RuntimeError(f"{self.path} was changed by another run; nothing was published")
-        version.report[_BASE] = base
-        return version.publish(stored)

@@ -5,6 +5,7 @@ empty workbook must be reported and a ``_prologue.sql`` must be merged, so the l
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.operators.tasks import share_out
-from sheetwright.sinks.files import CONTINUATION_MARK
 from sheetwright.storage import is_folder, open_filesystem, qualify, read_bytes
 
 Subfolders = Sequence[str] | DataFrame
@@ -55,7 +55,7 @@ def list_files(spark: SparkSession, root: str, subfolders: Subfolders = ("",), r
 
 
 def list_inputs(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """The files in a folder or, if ``path`` names a file, that one with its continuation files."""
+    """The files in a folder or, if ``path`` names a file, that one."""
     path = qualify(spark, path)
     if is_folder(path):
         return list_files(spark, path, recursive=recursive)
@@ -63,8 +63,15 @@ def list_inputs(spark: SparkSession, path: str, recursive: bool = False) -> Data
     if not filesystem.get_file_info(plain_path).is_file:
         raise FileNotFoundError(f"No such file or folder: {path}")
     folder, _, name = path.rpartition("/")
-    file_name = F.col("file_name")
-    return list_files(spark, folder).where((file_name == name) | file_name.startswith(name + CONTINUATION_MARK))
+    return list_files(spark, folder).where(F.col("file_name") == name)
+
+
+def by_directory(files: DataFrame) -> DataFrame:
+    """Make each file's ``folder`` the one that it lies directly in, and its ``file_name`` the last step of its path."""
+    relative = F.expr("concat_ws('/', nullif(folder, ''), file_name)")
+    return files.withColumns(
+        {"folder": F.regexp_extract(relative, r"(?s)\A(.*)/", 1), "file_name": F.substring_index(relative, "/", -1)}
+    )
 
 
 def read_texts(files: DataFrame, name: str = "content") -> DataFrame:
@@ -81,14 +88,10 @@ def read_folder(spark: SparkSession, root: str, subfolders: Subfolders = ("",))
 
 def _expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
     """Pass files through and replace each folder by its entries."""
-    entries = []
-    for batch in batches:
-        for entry in batch.to_pylist():
-            entries += [entry] if entry["is_file"] else _entries_of(entry, recursive)
-            if len(entries) >= _ENTRIES_PER_BATCH:
-                yield from pa.Table.from_pylist(entries, _ARROW_ENTRY).to_batches(_ENTRIES_PER_BATCH)
-                entries = []
-    yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    entries = (found for entry in given for found in ([entry] if entry["is_file"] else _entries_of(entry, recursive)))
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _ARROW_ENTRY)
 
 
 def _entries_of(parent: dict, recursive: bool) -> Iterator[dict]:

@@ -2,52 +2,54 @@
 
 A file is split at each U+000A and nowhere else, so an empty file has one empty line and a final newline gives
 an empty last line. Large files are read in byte ranges by many tasks. One pass counts each range's lines and
-the next reads them knowing their numbers, so the text itself is never shuffled.
+the next reads them knowing their numbers, so the text itself is never shuffled. Python only fetches blocks of
+bytes, because Spark's text source passes over empty and hidden files; Spark splits them into lines.
+
+``files`` is a listing, or a manifest in which a ``part`` column orders the pieces of each script. Names mean nothing.
 """
 
 import io
-import re
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from functools import partial
+from itertools import batched
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheetwright.functions.text import natural_sort_key
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.tasks import share_out
-from sheetwright.sinks.files import CONTINUATION_MARK
-from sheetwright.storage import materialize, open_file
+from sheetwright.storage import materialize_counted, open_file
 
 SPLIT_BYTES = 32 << 20
 
-_CONTINUATION = re.escape(CONTINUATION_MARK) + r"[0-9]+\z"
-_LINES = "folder string, file_name string, line_no long, byte_offset long, line binary"
-_ARROW_LINES = pa.schema(
+# Whole lines, the number of the first, whether that is its file's first, and where in the file each line starts.
+_BLOCKS = pa.schema(
     {
         "folder": pa.string(),
         "file_name": pa.string(),
-        "line_no": pa.int64(),
-        "byte_offset": pa.int64(),
-        "line": pa.binary(),
+        "block": pa.binary(),
+        "first_line": pa.int64(),
+        "opens_file": pa.bool_(),
+        "byte_offsets": pa.list_(pa.int64()),
     }
 )
-_LINES_PER_BATCH = 10_000
-
+_BLOCK_BYTES = 1 << 16
+_BLOCKS_PER_BATCH = 64
 
-def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The lines of listed files: ``folder``, ``file_name``, ``line_no`` from 1, ``byte_offset`` and ``line``.
 
-    A long script that was written with continuation files is read as the one file it stands for.
-    """
+def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES, byte_offsets: bool = True) -> DataFrame:
+    """The files' lines: ``folder``, ``file_name``, ``line_no`` from 1, ``byte_offset`` if wanted, and ``line``."""
     splits = _splits(files, split_bytes)
-    in_file = Window.partitionBy("folder", "file_name").orderBy("byte_offset", "path")
+    in_file = Window.partitionBy("folder", "file_name").orderBy("part", "start")
     # No line number depends on a file's last range, so small files are not read twice.
     counted = _with_line_counts(splits, only_if="NOT closes_file")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    return _read_splits(counted.withColumn("first_line", lines_before + 1))
+    return _read_splits(counted.withColumn("first_line", lines_before + 1), byte_offsets).drop("opens_file")
 
 
 def merge_files(
@@ -55,37 +57,45 @@ def merge_files(
 ) -> DataFrame:
     """The lines of each folder's files, one file after another, with ``line_no`` counting through the folder.
 
-    In ``natural`` order ``batch_2`` precedes ``batch_10``; in ``name`` order it follows it.
+    In ``natural`` order ``batch_2`` precedes ``batch_10``; in ``name`` order it follows it. ``opens_file`` marks the
+    first line of each file.
     """
     if order not in ("natural", "name"):
         raise ValueError(f"The order must be 'natural' or 'name', not {order!r}")
     sort_key = natural_sort_key(F.col("file_name")) if order == "natural" else F.col("file_name")
     splits = _splits(files, split_bytes).withColumn("sort_key", sort_key)
-    counted = materialize(_with_line_counts(splits), "line-counts")
-    in_folder = ["sort_key", "file_name", "byte_offset", "path"]
-    return _read_splits(add_row_id(counted, in_folder, ["folder"], name="first_line", weight="n_lines"))
+    counted, n_splits = materialize_counted(_with_line_counts(splits), "line-counts")
+    in_folder = ["sort_key", "file_name", "part", "start"]
+    placed = add_row_id(counted, in_folder, ["folder"], name="first_line", weight="n_lines", n_rows=n_splits)
+    return _read_splits(placed, byte_offsets=False)
 
 
 def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
-    """Byte ranges from ``start`` to ``stop`` in ``path``; ``byte_offset`` is the start within the whole script."""
-    parts = Window.partitionBy("folder", "file_name").orderBy("path")
-    placed = files.withColumn("file_name", F.regexp_replace("file_name", _CONTINUATION, "")).withColumns(
-        {
+    """Byte ranges from ``start`` to ``stop`` in ``path``; ``part_offset`` is where that path starts in its script."""
+    if "part" in files.columns:
+        parts = Window.partitionBy("folder", "file_name").orderBy("part")
+        places = {
             "part_offset": F.sum("n_bytes").over(parts) - F.col("n_bytes"),
-            "is_first_part": F.lag("path").over(parts).isNull(),
-            "is_last_part": F.lead("path").over(parts).isNull(),
+            "is_first_part": F.lag("part").over(parts).isNull(),
+            "is_last_part": F.lead("part").over(parts).isNull(),
         }
-    )
-    starts = placed.selectExpr("*", f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {split_bytes})) AS start")
-    return starts.selectExpr(
-        "folder",
-        "file_name",
-        "path",
-        "start",
-        f"least(start + {split_bytes}, n_bytes) AS stop",
-        "part_offset + start AS byte_offset",
-        "is_first_part AND start = 0 AS opens_file",
-        f"is_last_part AND start + {split_bytes} >= n_bytes AS closes_file",
+    else:
+        places = {"part": F.lit(0), "part_offset": F.lit(0), "is_first_part": F.lit(True), "is_last_part": F.lit(True)}
+    starts = f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {split_bytes})) AS start"
+    return (
+        files.withColumns(places)
+        .selectExpr("*", starts)
+        .selectExpr(
+            "folder",
+            "file_name",
+            "part",
+            "part_offset",
+            "path",
+            "start",
+            f"least(start + {split_bytes}, n_bytes) AS stop",
+            "is_first_part AND start = 0 AS opens_file",
+            f"is_last_part AND start + {split_bytes} >= n_bytes AS closes_file",
+        )
     )
 
 
@@ -101,27 +111,43 @@ def _with_line_counts(splits: DataFrame, only_if: str = "true") -> DataFrame:
     return share_out(splits, "path", "start").withColumn("n_lines", n_newlines + F.col("opens_file").cast("long"))
 
 
-def _read_splits(splits: DataFrame) -> DataFrame:
-    lines = share_out(splits, "path", "start").mapInArrow(_line_batches, _LINES)
-    return lines.withColumn("line", F.expr("make_valid_utf8(string(line))"))
+def _read_splits(splits: DataFrame, byte_offsets: bool) -> DataFrame:
+    fetch = partial(_block_batches, byte_offsets=byte_offsets)
+    blocks = share_out(splits, "path", "start").mapInArrow(fetch, from_arrow_schema(_BLOCKS))
+    return blocks.selectExpr("*", r"posexplode(split(make_valid_utf8(string(block)), '\n')) AS (pos, line)").selectExpr(
+        "folder",
+        "file_name",
+        "first_line + pos AS line_no",
+        *(["byte_offsets[pos] AS byte_offset"] if byte_offsets else []),
+        "line",
+        "opens_file AND pos = 0 AS opens_file",
+    )
 
 
-def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lines = (line for batch in batches for split in batch.to_pylist() for line in _lines_of(split))
-    while chunk := list(islice(lines, _LINES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_ARROW_LINES)
+def _block_batches(batches: Iterator[pa.RecordBatch], byte_offsets: bool) -> Iterator[pa.RecordBatch]:
+    blocks = (block for batch in batches for split in batch.to_pylist() for block in _blocks_of(split, byte_offsets))
+    for some in batched(blocks, _BLOCKS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_BLOCKS)
 
 
-def _lines_of(split: dict) -> Iterator[tuple]:
+def _blocks_of(split: dict, byte_offsets: bool) -> Iterator[tuple]:
+    """The lines that a range owns, in blocks that end at a newline and leave it out."""
     content = _read_range(split["path"], split["start"], split["stop"])
-    owns_a_line = split["opens_file"] or b"\n" in content
-    if owns_a_line and not split["closes_file"]:
+    if not split["opens_file"] and b"\n" not in content:
+        return
+    if not split["closes_file"]:
         content += _rest_of_line(split["path"], split["stop"])
-    pieces = content.split(b"\n")
-    offsets = accumulate((len(piece) + 1 for piece in pieces), initial=split["byte_offset"])
-    owned = islice(zip(offsets, pieces), 0 if split["opens_file"] else 1, None)
-    for line_no, (offset, piece) in enumerate(owned, split["first_line"]):
-        yield split["folder"], split["file_name"], line_no, offset, piece
+    start, line_no = 0 if split["opens_file"] else content.index(b"\n") + 1, split["first_line"]
+    while start <= len(content):
+        stop = content.find(b"\n", start + _BLOCK_BYTES)
+        block = content[start : stop if stop >= 0 else None]
+        offsets = split["part_offset"] + split["start"] + start + _line_starts(block) if byte_offsets else None
+        yield split["folder"], split["file_name"], block, line_no, start == 0, offsets
+        start, line_no = start + len(block) + 1, line_no + block.count(b"\n") + 1
+
+
+def _line_starts(block: bytes) -> np.ndarray:
+    return np.append(0, np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n")) + 1)
 
 
 def _read_range(location: str, start: int, stop: int) -> bytes:

@@ -1,17 +1,21 @@
 """Locations on shared storage, and scratch tables that cut a job's lineage."""
 
+import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from itertools import chain, islice
 from os.path import abspath
 from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +58,11 @@ def open_filesystem(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
+def exists(location: str) -> bool:
+    filesystem, path = open_filesystem(location)
+    return filesystem.get_file_info(path).type != arrow_fs.FileType.NotFound
+
+
 def is_folder(location: str) -> bool:
     filesystem, path = open_filesystem(location)
     return filesystem.get_file_info(path).type == arrow_fs.FileType.Directory
@@ -81,23 +90,26 @@ def read_bytes(location: str) -> bytes:
         return source.read()
 
 
-def write_bytes(location: str, content: bytes, drafts: str) -> None:
-    """Write a file in the folder ``drafts`` and move it into place, so nobody sees it half written."""
+def write_bytes(location: str, pieces: Iterable[bytes], drafts: str) -> int:
+    """Write a file in ``drafts`` and move it into place, so nobody sees it half written. Returns its size."""
     filesystem, path = open_filesystem(location)
-    if filesystem.type_name in _OBJECT_STORES:
-        _put(filesystem, path, content)
-        return
+    pieces = iter(pieces)
+    at_hand = list(islice(pieces, 2))
+    # An upload is completed even if it is closed early, so only content that cannot run dry goes without a draft.
+    if filesystem.type_name in _OBJECT_STORES and len(at_hand) < 2:
+        return _put(filesystem, path, at_hand)
     _, draft_folder = open_filesystem(drafts)
     filesystem.create_dir(draft_folder)
     filesystem.create_dir(path.rpartition("/")[0])
     draft = f"{draft_folder}/{uuid.uuid4().hex}"
-    _put(filesystem, draft, content)
+    n_bytes = _put(filesystem, draft, chain(at_hand, pieces))
     filesystem.move(draft, path)
+    return n_bytes
 
 
-def _put(filesystem: arrow_fs.FileSystem, path: str, content: bytes) -> None:
+def _put(filesystem: arrow_fs.FileSystem, path: str, pieces: Iterable[bytes]) -> int:
     with filesystem.open_output_stream(path, compression=None) as sink:
-        sink.write(content)
+        return sum(map(sink.write, pieces))
 
 
 def write_table(
@@ -118,11 +130,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sheetwright-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _local_scratch()
     return f"{qualify(spark, root)}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch() -> str:
+    """For a session on one machine that names no folder: a temporary one, which goes when this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="sheetwright-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
+
+
 def scratch_table(spark: SparkSession, label: str) -> str:
     """A fresh scratch folder that the enclosing ``scratch_scope``, if there is one, will remove."""
     location = scratch_folder(spark, label)
@@ -135,6 +154,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_table(rows.sparkSession, label))[0]
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, which costs no pass of its own."""
+    stored, figures = write_table(rows, scratch_table(rows.sparkSession, label), n_rows=F.count("*"))
+    return stored, figures["n_rows"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch tables that were made inside, and nothing else. Published output stays."""

@@ -1,6 +1,6 @@
 """Builders for small inputs, and ways to look at results."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
@@ -91,6 +91,14 @@ def files_in(folder: str, name: str) -> dict[str, str]:
     return {str(path.relative_to(root)): path.read_bytes().decode() for path in root.rglob("*") if path.is_file()}
 
 
+def scripts_in(folder: str) -> dict[str, str]:
+    """The text of every script that was written in parts."""
+    scripts = defaultdict(str)
+    for name, text in sorted(files_in(folder, "scripts").items()):
+        scripts[name.rpartition(".parts/")[0]] += text
+    return scripts
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():

@@ -1,5 +1,7 @@
 """The jobs that rework SQL text. The broken tuples in here are made up for the tests."""
 
+import pytest
+
 from sheetwright.plans import rows_files, script_folders
 from sheetwright.sources.files import read_folder
 from tests.helpers import files_in, statement, tuples_of, valid_tuple, write_files
@@ -10,14 +12,15 @@ def test_indexing_numbers_tuples_rather_than_lines(spark, tmp_path, output):
     folder = write_files(tmp_path / "in", {"ROWS": text.format("", "", ""), "other": "(N'z')"})
     result = rows_files.index_rows_files(spark, f"{folder}/ROWS", output)
     assert files_in(result.folder, "scripts") == {"ROWS": text.format("1, ", "2, ", "3, ")}
-    assert result.report == {"n_scripts": 1, "n_lines": 8, "n_tuples": 3}
+    assert result.report == {"n_scripts": 1, "n_parts": 1, "n_files_read": 1, "n_lines": 8, "n_tuples": 3}
 
 
 def test_batching_makes_whole_statements_and_quarantines_broken_tuples(spark, tmp_path, output):
     lines = [" SELECT a", "\t FROM (VALUES ", f"\t\t{valid_tuple(1)}\r", "\t\t,(N'cut", f"\t\t,{valid_tuple(2)});", ""]
     result = rows_files.batch_rows_files(spark, write_files(tmp_path / "in", {"ROWS": "\n".join(lines)}), output, 2)
     assert files_in(result.folder, "batches") == {"ROWS/batch_0.sql": statement([1, 2])}
-    assert result.report == {"n_lines_read": 6, "n_tuples": 2, "n_quarantined": 1, "n_batches": 1, "n_rows_written": 2}
+    read = {"n_files_read": 1, "n_lines_read": 6, "n_tuples": 2, "n_quarantined": 1}
+    assert result.report == read | {"n_batches": 1, "n_rows_written": 2}
     quarantine = spark.read.parquet(f"{result.folder}/lines/kind=quarantined")
     assert tuples_of(quarantine, "rows_file", "line_no", "line") == [("ROWS", 4, lines[3])]
 
@@ -29,6 +32,22 @@ def test_merging_joins_a_folders_own_files_by_newlines(spark, tmp_path, output):
     assert result.report["n_files_found"] == 3
 
 
+def test_a_long_merge_holds_every_statement_in_one_file(spark, tmp_path, output):
+    batches = [statement(range(500 * i, 500 * i + 500)) for i in range(120)]
+    folder = write_files(tmp_path / "in", {f"batch_{i}.sql": batch for i, batch in enumerate(batches)})
+    result = script_folders.merge_script_folders(spark, folder, output)
+    assert files_in(result.folder, "scripts") == {"merged.sql": "\n".join(batches)}
+    assert [result.report[name] for name in ("n_files_found", "n_tuple_lines", "n_parts")] == [120, 60_000, 2]
+
+
+def test_inputs_that_would_overwrite_each_other_are_refused(spark, tmp_path, output):
+    folder = write_files(tmp_path / "in", {"a": valid_tuple(1), "a.sql": valid_tuple(2), "merged/b": valid_tuple(3)})
+    with pytest.raises(ValueError, match="a/batch_0.sql"):
+        rows_files.batch_rows_files(spark, folder, output)
+    with pytest.raises(ValueError, match="named 'merged'"):
+        script_folders.merge_script_folders(spark, folder, output, ["", "merged"])
+
+
 def test_rebatching_its_own_output_changes_nothing(spark, tmp_path, output):
     files = {
         "batch_10.sql": statement([4, "x\n),("]),

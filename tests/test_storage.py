@@ -2,8 +2,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from sheetwright.storage import materialize, qualify, scratch_folder, scratch_scope
-from tests.helpers import local
+from sheetwright.plans import rows_files, script_folders, workbooks
+from sheetwright.queries import exports, rules
+from sheetwright.sinks import output as output_module
+from sheetwright.sinks.output import OutputFolder
+from sheetwright.sinks.tables import GrowingTable
+from sheetwright.storage import exists, materialize, qualify, scratch_folder, scratch_scope
+from tests.helpers import local, tuples_of, write_files
+from tests.xlsx_builder import rule_workbook
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -36,3 +42,44 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         assert inside.exists()
     assert not inside.parent.exists()
     assert outside.count() == 3
+
+
+def test_the_rows_of_a_job_outlast_its_scratch_tables(spark, small_dir, tmp_path, output):
+    inbox = write_files(tmp_path / "in", {"a.xlsx": rule_workbook([1, 2])})
+    with scratch_scope():
+        results = [
+            exports.select_into_script(spark, small_dir),
+            rules.deployment_script(spark, small_dir),
+            workbooks.convert_workbooks(spark, inbox, output).rows,
+            workbooks.merge_workbook_batches(spark, inbox, f"{output}-workflow").rows,
+            rows_files.index_rows_files(spark, output, f"{output}-indexed").rows,
+            script_folders.merge_script_folders(spark, output, f"{output}-merged").rows,
+        ]
+    assert all(tuples_of(rows) for rows in results)
+
+
+def test_the_current_version_is_found_in_a_few_probes(spark, output, monkeypatch):
+    folder, probes = OutputFolder(spark, output), []
+    monkeypatch.setattr(output_module, "exists", lambda location: probes.append(location) or exists(location))
+    for number in range(1, 301):
+        folder.begin().publish(None)
+        probes.clear()
+        assert folder.current().number == number
+        assert len(probes) <= 2 * number.bit_length() + 2
+
+
+def test_the_paths_read_per_delivery_stay_few_however_many_came_before(spark, output, monkeypatch):
+    monkeypatch.setattr("sheetwright.sinks.tables.ROWS_PER_BUCKET", 20)
+    folder = OutputFolder(spark, output)
+    table = GrowingTable(folder, "keys", "id long", ["id"])
+    for start, stop in [(-500, 0), *((3 * i, 3 * i + 3) for i in range(40))]:
+        version = folder.begin()
+        version.publish(table.add(version, spark.range(start, stop, numPartitions=1)))
+        assert len(table.parts()) <= 12
+    assert sorted(tuples_of(table.read())) == list(zip(range(-500, 120)))
+    assert table.read(as_of=2).count() == 503
+    for key in (-500, 0, 119):
+        found = table.rows_like(spark.range(key, key + 1))
+        assert len(found.inputFiles()) <= len(table.parts()) == 6
+        assert (key,) in tuples_of(found)
+        assert found.count() < 620 / 5

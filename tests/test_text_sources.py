@@ -1,13 +1,15 @@
 """Listing, reading and merging text files."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
 from sheetwright.sinks.sql import write_script
 from sheetwright.sources.files import list_files, list_inputs, read_folder
 from sheetwright.sources.lines import SPLIT_BYTES, merge_files, read_lines
-from tests.helpers import bag, files_in, frame, tuples_of, write_files
+from sheetwright.sources.published import current_version, published_files
+from tests.helpers import bag, files_in, frame, scripts_in, tuples_of, write_files
 
 FILES = {
     "empty": "",
@@ -64,17 +66,43 @@ def test_merging_numbers_lines_through_the_folder(spark, tmp_path, order, names)
     assert sorted(tuples_of(merged, "line_no", "line")) == list(enumerate(expected, 1))
 
 
+def test_lines_do_not_depend_on_how_a_range_is_cut_into_blocks(spark, tmp_path):
+    files = {"many": "".join(f"{'é' * (i % 50)}\n" for i in range(9000)), "long": "x" * 200_000 + "\n\n" + "y" * 65_536}
+    assert bag(read_lines(list_files(spark, write_files(tmp_path, files)), 150_000).drop("folder")) == lines_of(files)
+
+
+def test_no_name_makes_a_file_part_of_another(spark, tmp_path):
+    files = {"a.sql": "A1\nA2", "a.sql.continued-1": "B1\nB2", "a.sql.parts/part-000000001": "C", "z.continued-7": "Z"}
+    folder = write_files(tmp_path, files)
+    assert bag(read_lines(list_inputs(spark, folder, recursive=True)).drop("folder")) == lines_of(files)
+    assert bag(read_lines(list_inputs(spark, f"{folder}/a.sql")).drop("folder")) == lines_of({"a.sql": "A1\nA2"})
+    merged = tuples_of(merge_files(list_files(spark, folder)), "line_no", "line")
+    assert sorted(merged) == list(enumerate(["A1", "A2", "B1", "B2", "Z"], 1))
+
+
 def test_lines_are_written_in_any_given_order(spark, output):
-    result = write_script(frame(spark, [("b", "second"), ("a", "first")], "key string, line string"), output, ["key"])
+    lines = frame(spark, [("b", "second"), ("a", "first")], "key string, line string")
+    result = write_script(lines, output, ["key"], single_file=True)
     assert files_in(result.folder, "scripts") == {"script.sql": "first\nsecond"}
 
 
-def test_a_long_script_is_written_in_parts_and_read_back_as_one(spark, output, monkeypatch):
-    monkeypatch.setattr("sheetwright.sinks.files.LINES_PER_FILE", 2)
-    lines = ["a", "", "", "b\r", "暫", "", ""]
-    result = write_script(frame(spark, list(enumerate(lines, 1)), "line_no long, line string"), output, name="x.sql")
-    parts = files_in(result.folder, "scripts")
-    assert len(parts) == 4
-    assert "".join(parts[name] for name in sorted(parts)) == "\n".join(lines)
-    read_back = read_lines(list_inputs(spark, f"{result.folder}/scripts/x.sql"), split_bytes=3)
+@pytest.mark.parametrize(("n_lines", "n_parts"), [(5, 1), (60_000, 2)])
+def test_the_layout_of_a_script_does_not_depend_on_its_length(spark, output, n_lines, n_parts):
+    lines = spark.range(n_lines).selectExpr("id + 1 AS line_no", "string(id) AS line")
+    text = "\n".join(map(str, range(n_lines)))
+    in_parts, whole = (write_script(lines, output, name="x.sql", single_file=single) for single in (False, True))
+    assert sorted(files_in(in_parts.folder, "scripts")) == [f"x.sql.parts/part-{part:09d}" for part in range(n_parts)]
+    assert scripts_in(in_parts.folder) == files_in(whole.folder, "scripts") == {"x.sql": text}
+    assert in_parts.report == whole.report == {"n_scripts": 1, "n_parts": n_parts, "n_lines": n_lines}
+    manifest = spark.read.parquet(f"{whole.folder}/scripts_manifest")
+    assert tuples_of(manifest, "n_bytes", "sha256") == [(len(text), sha256(text.encode()).hexdigest())]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_empty_lines_at_the_borders_of_parts_are_read_back(spark, output, monkeypatch, single_file):
+    monkeypatch.setattr("sheetwright.sinks.files.LINES_PER_PART", 2)
+    lines = ["", "", "", "b\r", "暫", "", ""]
+    numbered = frame(spark, list(enumerate(lines, 1)), "line_no long, line string")
+    assert write_script(numbered, output, name="x.sql", single_file=single_file).report["n_parts"] == 4
+    read_back = read_lines(published_files(spark, current_version(spark, output)), split_bytes=3)
     assert bag(read_back.drop("folder")) == lines_of({"x.sql": "\n".join(lines)})
