@@ -1,11 +1,13 @@
 """From a folder of .xlsx files to tables, rows files, INSERT batches and merged scripts.
 
-Every job here sets the workbooks that it cannot use aside in ``quarantine``, with the reason, and carries on.
+Every job here sets the files that it cannot use aside in ``quarantine``, with the reason, and carries on; without
+``allow_empty``, it fails if that leaves none. Its report counts in ``n_lost_cells`` the date-formatted numbers that lie
+beyond the year 9999, such as an eight-digit code, which are read as blanks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwright.functions.cells import Cell, view_column
@@ -18,7 +20,8 @@ from sheetwright.operators.ordering import Running, with_running
 from sheetwright.operators.scripts import TUPLES_ON_LINE, rows_script
 from sheetwright.operators.tasks import task_count
 from sheetwright.schema import COLUMNS, DATA_TAB, FIELD_TO_COLUMN, FIELDS, RULES_TABLE
-from sheetwright.sinks.output import JobResult, OutputFolder, Version, count_each
+from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, count_each, total
+from sheetwright.sinks.tables import GrowingTable
 from sheetwright.sources.files import read_texts
 from sheetwright.sources.workbooks import (
     data_rows,
@@ -44,15 +47,20 @@ def catalog_tabs(workbooks: DataFrame) -> DataFrame:
 
 
 def extract_cells(spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB) -> JobResult:
-    """Store every cell of a tab with its ``kind`` and its ``cell_text``, whatever the headers say."""
+    """Store every cell of a tab with its ``kind`` and its ``cell_text``, whatever the headers say.
+
+    The table ``lost_cells`` says where the lost ones are.
+    """
     version = OutputFolder(spark, output).begin()
-    decoded = version.write_table("cells", decode_cells(list_workbooks(spark, folder), tab))
+    decoded = materialize(decode_cells(list_workbooks(spark, folder), tab), "workbook-cells")
     faults = decoded.selectExpr("workbook_id", "file_name", "summary.fault AS status").where("status IS NOT NULL")
-    version.write_table("quarantine", faults, **count_each("status", "unreadable", "no_tab"))
+    rejected = version.write_table("quarantine", faults, **count_each("status", "unreadable", "no_tab"))
+    cells = data_rows(decoded, rejected)
+    version.write_table("lost_cells", cells.where("cell IS NULL").drop("cell"), n_lost_cells=F.count("*"))
     kind = """CASE WHEN cell.s IS NOT NULL THEN 'text' WHEN cell.n IS NOT NULL THEN 'number'
                    WHEN cell.ts IS NOT NULL THEN 'datetime' ELSE 'boolean' END"""
     described = {"kind": F.expr(kind), "cell_text": view_column(decoded, "cell", Cell.raw_text)}
-    return version.publish(data_rows(decoded).withColumns(described))
+    return version.publish(version.write_table("cells", cells.where("cell IS NOT NULL").withColumns(described)))
 
 
 def load_workbook_rows(spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB) -> JobResult:
@@ -61,13 +69,15 @@ def load_workbook_rows(spark: SparkSession, folder: str, output: str, tab: str =
     A run publishes its rows together with its ``intake`` log, so a stopped run has loaded nothing and a rerun
     loads no workbook twice. The result's rows are the whole table.
     """
-    table = OutputFolder(spark, output)
-    seen = table.read_all("intake", "workbook_id string")
-    unseen = list_workbooks(spark, folder).join(seen, "workbook_id", "left_anti")
-    version = table.begin()
-    rows, _ = take_in(version, unseen, tab)
-    added = version.write_table("rows", clean_text(rows, FIELDS), n_rows=F.count("*"))
-    return version.publish(added).with_rows(table.read_all("rows", added.schema))
+    versions = OutputFolder(spark, output)
+    seen = GrowingTable(versions, "seen", "file_name string")
+    unseen = list_workbooks(spark, folder).join(seen.read(), "file_name", "left_anti")
+    version = versions.begin()
+    rows, intake = take_in(version, unseen, tab)
+    seen.add(version, intake.select("file_name"))
+    texts = clean_text(rows, FIELDS)
+    table = GrowingTable(versions, "rows", texts.schema)
+    return version.publish(table.add(version, texts, n_rows=F.count("*"))).with_rows(table.read())
 
 
 def convert_workbooks(
@@ -77,6 +87,7 @@ def convert_workbooks(
     tab: str = DATA_TAB,
     table: str = RULES_TABLE,
     style: LiteralStyle = DEFAULT_STYLE,
+    allow_empty: bool = True,
 ) -> JobResult:
     """Turn a workbook, or each in a folder, into a rows file of its distinct rows: ``scripts/<workbook>.sql``.
 
@@ -84,9 +95,8 @@ def convert_workbooks(
     """
     workbooks = list_workbooks(spark, folder)
     version = OutputFolder(spark, output).begin()
-    rows, _ = take_in(version, workbooks, tab)
-    lines = rows_file_lines(rows, table, style)
-    write_rows_files(version, lines)
+    rows, _ = take_in(version, workbooks, tab, allow_empty)
+    lines, _ = write_rows_files(version, rows_file_lines(rows, table, style))
     return version.publish(lines)
 
 
@@ -99,6 +109,8 @@ def merge_workbook_batches(
     table: str = RULES_TABLE,
     style: LiteralStyle = DEFAULT_STYLE,
     arrivals: DataFrame | None = None,
+    single_file: bool = True,
+    allow_empty: bool = True,
 ) -> JobResult:
     """The whole workflow: ``batches/<workbook>/batch_<n>.sql``, merged into ``scripts/<work item>.sql``.
 
@@ -111,7 +123,7 @@ def merge_workbook_batches(
         noted = workbooks.join(arrivals.selectExpr("workbook_id", "received_at AS noted_at"), "workbook_id", "left")
         workbooks = noted.withColumn("received_at", F.coalesce("noted_at", "received_at")).drop("noted_at")
     version = OutputFolder(spark, output).begin()
-    rows, _ = take_in(version, workbooks, tab)
+    rows, _ = take_in(version, workbooks, tab, allow_empty)
 
     batched = batches_by_row_id(_distinct_tuples(rows, style, "work_item_id", "received_at"), "row_id", batch_size)
     batches = insert_statements(batched, table, COLUMNS, ["workbook_id", "work_item_id", "received_at"])
@@ -121,33 +133,41 @@ def merge_workbook_batches(
     in_script = ["received_at", "name_order", "workbook_id", "batch_id"]
     earlier = {"n_statements": Running("sum", "1"), "n_tuples": Running("sum", "n_rows")}
     placed = with_running(sortable, in_script, ["work_item_id"], earlier).fillna(0, list(earlier))
-    statements = read_texts(placed.withColumn("statement_no", F.col("n_statements") + 1), "statement")
-    version.write_scripts(
-        statements.withColumnsRenamed({"statement_no": "line_no", "statement": "line"}),
-        ["work_item_id"],
-        F.format_string("%s.sql", "work_item_id"),
-        lines_before="n_tuples",
-        n_files_merged="1",
-    )
-    return version.publish(statements.drop("name_order", *earlier))
+    statements = read_texts(placed.withColumn("line_no", F.col("n_statements") + 1), "line").drop("name_order")
+    name = F.format_string("%s.sql", "work_item_id")
+    stored, _ = version.write_scripts(statements, name, single_file, lines_before="n_tuples", n_files_merged="1")
+    return version.publish(stored.withColumnsRenamed({"line_no": "statement_no", "line": "statement"}).drop(*earlier))
 
 
-def take_in(version: Version, workbooks: DataFrame, tab: str) -> tuple[DataFrame, DataFrame]:
+def take_in(version: Version, workbooks: DataFrame, tab: str, allow_empty: bool = True) -> tuple[DataFrame, DataFrame]:
     """Decode each workbook once, and write ``intake`` and ``quarantine``. Returns the data rows and the intake log."""
     decoded = materialize(decode_sheet(workbooks, tab, FIELD_TO_COLUMN), "workbook-rows")
-    intake = version.write_table("intake", intake_report(decoded, COLUMNS), n_workbooks=F.count("*"))
-    version.write_table("quarantine", intake.where("status != 'ok'"), n_rejected=F.count("*"))
-    return data_rows(decoded), intake
+    intake = version.write_table(
+        "intake",
+        intake_report(decoded, COLUMNS),
+        n_workbooks=F.count("*"),
+        n_rows_read=total("if(status = 'ok', n_rows, 0)"),
+        n_lost_cells=total("n_lost_cells"),
+    )
+    rejected = version.write_table("quarantine", intake.where("status != 'ok'"), n_rejected=F.count("*"))
+    if not allow_empty and version.report["n_rejected"] == version.report["n_workbooks"]:
+        example = rejected.selectExpr("min(concat_ws(' ', concat(file_name, ':'), status, problem_columns))").first()[0]
+        found = f"{example}; all reasons are in {version.path}/quarantine" if example else "there is no file"
+        raise NothingToPublish(f"No workbook with a usable tab {tab!r} was found ({found})")
+    return data_rows(decoded, rejected), intake
 
 
 def rows_file_lines(rows: DataFrame, table: str, style: LiteralStyle = DEFAULT_STYLE) -> DataFrame:
     return rows_script(_distinct_tuples(rows, style), table, COLUMNS, ["workbook_id"])
 
 
-def write_rows_files(version: Version, lines: DataFrame) -> DataFrame:
-    """One file per workbook, which is never too long for a task. Returns the manifest."""
-    name = fill("{workbook}.sql", workbook=F.col("workbook_id"))
-    return version.write_scripts(lines, ["workbook_id"], name, lines_before=None, n_rows_written=TUPLES_ON_LINE)
+def rows_file_name() -> Column:
+    return fill("{workbook}.sql", workbook=F.col("workbook_id"))
+
+
+def write_rows_files(version: Version, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One file per workbook. Returns the stored lines and the manifest."""
+    return version.write_scripts(lines, rows_file_name(), single_file=True, n_rows_written=TUPLES_ON_LINE)
 
 
 def _distinct_tuples(rows: DataFrame, style: LiteralStyle, *keep: str) -> DataFrame:

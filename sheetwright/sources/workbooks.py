@@ -4,12 +4,15 @@ Each decoder takes a DataFrame with one row per workbook, holding either its byt
 and repeats that row's other columns on every row it returns. A zip stream cannot be split, so a workbook is
 decoded by one task, and the work is parallel across workbooks. A bad file never fails a task.
 
-The decoders of one tab return, besides its data, one *summary* row per workbook, on which ``row_no`` is null. That
-way one pass over the files yields both; ``data_rows`` and ``intake_report`` tell them apart.
+The decoders of one tab return, after its data, one *summary* row per workbook, on which ``row_no`` is null. That
+way one pass over the files yields both. Rows leave a task as they are parsed, so damage near the end of a file shows
+only in the summary, and ``data_rows`` then drops the rows that came before it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sheetwright.functions.fragments import string
+from sheetwright.functions.fragments import identifier, string
 from sheetwright.functions.tsql import Columns, outer_names
 from sheetwright.operators.headers import header_problems
 from sheetwright.operators.tasks import share_out
 from sheetwright.schema import CELL
 from sheetwright.sources.files import list_inputs
-from sheetwright.sources.xlsx import READ_ERRORS, Value, Workbook
+from sheetwright.sources.xlsx import Row, UnreadableWorkbook, Value, Workbook
 from sheetwright.storage import read_bytes
 
 UNASSIGNED = "unassigned"
 
 _EXTENSION = r"(?i)\.xls[xm]\z"
-_SUMMARY = T.StructType().add("fault", "string").add("headers", T.ArrayType(T.StringType())).add("n_rows", "long")
+_SUMMARY = T.StructType().add("fault", "string").add("headers", T.ArrayType(T.StringType()))
+_SUMMARY.add("n_rows", "long").add("n_lost_cells", "long")
 _CELL_FIELDS = {str: "s", float: "n", datetime: "ts", bool: "b"}
 _MISSING: dict[str, Value] = {}
 _ROWS_PER_BATCH = 10_000
 
-_Tab = dict[int, dict[int, Value]]
+
+class _Tab:
+    """One pass over the rows of a tab, which notes their summary on the way."""
+
+    def __init__(self, workbook: Workbook, name: str) -> None:
+        self.headers: dict[int, str] = {}
+        self.last_filled, self.n_lost_cells = -1, 0
+        self.rows = self._noting(workbook.rows(name))
+
+    def finish(self) -> "_Tab":
+        deque(self.rows, maxlen=0)
+        return self
+
+    def _noting(self, rows: Iterator[Row]) -> Iterator[Row]:
+        for row in rows:
+            if row.number == 0:
+                self.headers = {col_no: text.strip() for col_no, text in row.values.items() if isinstance(text, str)}
+            if row.values:
+                self.last_filled = row.number
+            self.n_lost_cells += len(row.lost)
+            yield row
 
 
 def read_sheet(spark: SparkSession, source: str, tab: str, columns: Columns) -> DataFrame:
@@ -55,7 +79,7 @@ def list_workbooks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def identify_workbooks(files: DataFrame) -> DataFrame:
-    """Keep the .xlsx and .xlsm files, and name each by where it lies.
+    """Name each file by where it lies. One that is not named .xlsx or .xlsm loses its path, and so is unreadable.
 
     ``workbook_id`` is its relative path without ``.xlsx``, ``work_item_id`` the first subfolder of that path
     (``unassigned`` if there is none), and ``received_at`` its modification time.
@@ -63,9 +87,9 @@ def identify_workbooks(files: DataFrame) -> DataFrame:
     identity = {
         "workbook_id": F.regexp_replace("file_name", r"\.xlsx\z", ""),
         "work_item_id": F.expr(f"if(contains(file_name, '/'), substring_index(file_name, '/', 1), '{UNASSIGNED}')"),
+        "path": F.when(F.col("file_name").rlike(_EXTENSION), F.col("path")),
     }
-    workbooks = files.where(F.col("file_name").rlike(_EXTENSION))
-    return workbooks.withColumns(identity).withColumnRenamed("modified_at", "received_at")
+    return files.withColumns(identity).withColumnRenamed("modified_at", "received_at")
 
 
 def decode_sheet(workbooks: DataFrame, tab: str, columns: Columns) -> DataFrame:
@@ -76,59 +100,66 @@ def decode_sheet(workbooks: DataFrame, tab: str, columns: Columns) -> DataFrame:
     """
     headers = outer_names(columns)
 
-    def table(rows: _Tab) -> list[tuple]:
-        header_row = _headers(rows)
-        places = [[col_no for col_no, text in header_row.items() if text == header] for header in headers]
+    def table(sheet: _Tab) -> Iterator[tuple]:
+        next(sheet.rows, None)
+        places = [[col_no for col_no, text in sheet.headers.items() if text == header] for header in headers]
         if any(len(found) != 1 for found in places):
-            return []
-        return [
-            (row_no, *(_cell(rows.get(row_no, {}).get(col_no)) for [col_no] in places))
-            for row_no in range(1, max(rows, default=0) + 1)
-        ]
+            return
+        last, empty = 0, [_MISSING] * len(places)
+        for row_no, values, _ in sheet.rows:
+            if values:
+                yield from ((skipped, *empty) for skipped in range(last + 1, row_no))
+                yield row_no, *(_cell(values.get(col_no)) for [col_no] in places)
+                last = row_no
 
     return _decode_tab(workbooks, tab, table, [T.StructField(name, CELL) for name in columns])
 
 
 def decode_cells(workbooks: DataFrame, tab: str) -> DataFrame:
-    """Every cell of a tab that holds a value, whatever its header: ``row_no`` and ``col_no`` from 0, and ``cell``."""
+    """Every cell of a tab that holds a value, whatever its header: ``row_no`` and ``col_no`` from 0, and ``cell``.
 
-    def cells(rows: _Tab) -> list[tuple]:
-        return [(row_no, col_no, _cell(value)) for row_no, values in rows.items() for col_no, value in values.items()]
+    ``cell`` is null where a date-formatted number was lost for lying beyond the year 9999.
+    """
+
+    def cells(sheet: _Tab) -> Iterator[tuple]:
+        for row_no, values, lost in sheet.rows:
+            yield from ((row_no, col_no, _cell(value)) for col_no, value in values.items())
+            yield from ((row_no, col_no, None) for col_no in lost)
 
     return _decode_tab(workbooks, tab, cells, [T.StructField("col_no", T.IntegerType()), T.StructField("cell", CELL)])
 
 
 def decode_summaries(workbooks: DataFrame, tab: str) -> DataFrame:
     """Only the summary rows, for an ``intake_report`` without the data."""
-    return _decode_tab(workbooks, tab, lambda rows: [], [])
+    return _decode_tab(workbooks, tab, lambda sheet: (), [])
 
 
 def decode_tabs(workbooks: DataFrame) -> DataFrame:
     """Every worksheet tab of the readable workbooks: ``tab_no``, ``tab_name``, ``n_rows`` and trimmed ``headers``."""
 
     def tabs(workbook: Workbook) -> list[tuple]:
-        found = []
-        for tab_no, tab in enumerate(workbook.tabs):
-            rows = {row_no: values if row_no == 0 else {} for row_no, values in workbook.rows(tab)}
-            found.append((tab_no, tab, max(rows, default=-1) + 1, list(_headers(rows).values())))
-        return found
+        sheets = {name: _Tab(workbook, name).finish() for name in workbook.tabs}
+        workbook.check_rest()
+        return [(i, name, tab.last_filled + 1, [*tab.headers.values()]) for i, (name, tab) in enumerate(sheets.items())]
 
     fields = T.StructType().add("tab_no", "integer").add("tab_name", "string").add("n_rows", "long")
     return _decode(workbooks, tabs, fields.add(_SUMMARY["headers"]), if_unreadable=[])
 
 
-def data_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where("row_no IS NOT NULL").drop("summary")
+def data_rows(decoded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows without the summaries, and without those of the workbooks whose ``file_name`` is in ``rejected``."""
+    rows = decoded.where("row_no IS NOT NULL").drop("summary")
+    return rows.join(rejected.select("file_name"), "file_name", "left_anti").select(*map(identifier, rows.columns))
 
 
 def intake_report(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per workbook: ``status``, ``problem_columns`` and ``n_rows`` below the header.
+    """One row per workbook: ``status``, ``problem_columns``, ``n_rows`` below the header, and ``n_lost_cells``.
 
     The status is the first that applies of unreadable, no_tab, missing_column, repeated_column and ok.
     """
     carried = decoded.columns[: decoded.columns.index("summary")]
     summaries = _with_status(decoded.where("row_no IS NULL"), headers)
-    return summaries.select(*carried, "status", "problem_columns", "summary.n_rows")
+    return summaries.select(*carried, "status", "problem_columns", "summary.n_rows", "summary.n_lost_cells")
 
 
 def _with_status(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
@@ -144,58 +175,56 @@ def _with_status(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def _decode_tab(
-    workbooks: DataFrame, tab: str, shape: Callable[[_Tab], list[tuple]], fields: Sequence[T.StructField]
+    workbooks: DataFrame, tab: str, shape: Callable[[_Tab], Iterable[tuple]], fields: Sequence[T.StructField]
 ) -> DataFrame:
-    """Decode one tab into a summary row and the rows that ``shape`` makes of it: ``row_no``, then ``fields``."""
+    """Decode one tab into the rows that ``shape`` makes of it, ``row_no`` and then ``fields``, and a summary row."""
     no_data = (None,) * (1 + len(fields))
 
-    def extract(workbook: Workbook) -> list[tuple]:
-        if tab not in workbook.tabs:
-            return [({"fault": "no_tab"}, *no_data)]
-        rows = dict(workbook.rows(tab))
-        summary = {"headers": list(_headers(rows).values()), "n_rows": max(rows, default=0)}
-        return [(summary, *no_data), *((None, *row) for row in shape(rows))]
+    def extract(workbook: Workbook) -> Iterator[tuple]:
+        summary = {"fault": "no_tab"}
+        if tab in workbook.tabs:
+            sheet = _Tab(workbook, tab)
+            yield from ((None, *row) for row in shape(sheet))
+            n_rows = max(sheet.finish().last_filled, 0)
+            summary = {"headers": list(sheet.headers.values()), "n_rows": n_rows, "n_lost_cells": sheet.n_lost_cells}
+        workbook.check_rest()
+        yield summary, *no_data
 
     schema = T.StructType([T.StructField("summary", _SUMMARY), T.StructField("row_no", T.LongType()), *fields])
     return _decode(workbooks, extract, schema, if_unreadable=[({"fault": "unreadable"}, *no_data)])
 
 
 def _decode(
-    workbooks: DataFrame, extract: Callable[[Workbook], list[tuple]], schema: T.StructType, if_unreadable: list[tuple]
+    workbooks: DataFrame,
+    extract: Callable[[Workbook], Iterable[tuple]],
+    schema: T.StructType,
+    if_unreadable: list[tuple],
 ) -> DataFrame:
     has_content = "content" in workbooks.columns
     carried = workbooks.drop("content", "path").schema
     arrow_schema = to_arrow_schema(schema)
 
-    def rows_of(source: bytes | str) -> list[tuple]:
+    def rows_of(source: bytes | str | None) -> Iterator[tuple]:
         # A failing store must fail the task, so that it is retried; only bad bytes make a workbook unreadable.
-        content = source if has_content else read_bytes(source)
+        content = read_bytes(source) if isinstance(source, str) else source or b""
         try:
-            return extract(Workbook(content))
-        except READ_ERRORS:
-            return if_unreadable
-
-    def as_table(carried_values: pa.RecordBatch, rows: list[tuple]) -> pa.Table:
-        decoded = pa.table(list(zip(*rows)), schema=arrow_schema)
-        return pa.table([*carried_values.columns, *decoded.columns], names=[*carried.names, *schema.names])
+            yield from extract(Workbook(content))
+        except UnreadableWorkbook:
+            yield from if_unreadable
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, rows = [], []
-            for index, source in enumerate(batch["content" if has_content else "path"]):
-                rows += rows_of(source.as_py())
-                origins += [index] * (len(rows) - len(origins))
-                if len(rows) >= _ROWS_PER_BATCH or (rows and index == batch.num_rows - 1):
-                    yield from as_table(batch.select(carried.names).take(origins), rows).to_batches(_ROWS_PER_BATCH)
-                    origins, rows = [], []
-
-    tasks = workbooks if has_content else share_out(workbooks, "path")
+            sources = enumerate(batch["content" if has_content else "path"])
+            rows = ((index, *row) for index, source in sources for row in rows_of(source.as_py()))
+            for some in batched(rows, _ROWS_PER_BATCH):
+                origins, *columns = zip(*some)
+                repeated = batch.select(carried.names).take(list(origins))
+                decoded = pa.record_batch(columns, schema=arrow_schema)
+                yield pa.record_batch([*repeated.columns, *decoded.columns], names=[*carried.names, *schema.names])
+
+    tasks = workbooks if has_content else share_out(workbooks, *workbooks.columns)
     return tasks.mapInArrow(decode, T.StructType([*carried, *schema]))
 
 
-def _headers(rows: _Tab) -> dict[int, str]:
-    return {col_no: value.strip() for col_no, value in rows.get(0, {}).items() if isinstance(value, str)}
-
-
 def _cell(value: Value | None) -> dict[str, Value]:
     return _MISSING if value is None else {_CELL_FIELDS[type(value)]: value}

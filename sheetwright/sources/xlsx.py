@@ -8,27 +8,31 @@ import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, time, timedelta
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 Value = str | float | datetime | bool
 
-# What reading a damaged, encrypted or foreign file can raise.
-READ_ERRORS = (
+# What the zip and XML libraries raise for a damaged, encrypted or foreign file. Caught only around calls into them.
+_ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     ElementTree.ParseError,
-    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
+_CHUNK_BYTES = 1 << 16
 
 # The largest worksheet that the format allows, which bounds all work that is done per workbook.
 MAX_ROWS = 1_048_576
@@ -51,60 +55,79 @@ _PHANTOM_LEAP_DAY = 60
 _MILLISECONDS_PER_DAY = 86_400_000
 
 
+class UnreadableWorkbook(Exception):
+    """The bytes are not an intact .xlsx file."""
+
+
+class Row(NamedTuple):
+    """A row's values by column, and the columns ``lost`` to a date format on a number beyond the year 9999."""
+
+    number: int
+    values: dict[int, Value]
+    lost: list[int]
+
+
 class Workbook:
-    """One .xlsx file in memory. Opening and reading it raise one of ``READ_ERRORS`` if it is not intact."""
+    """One .xlsx file, of which only the compressed bytes and the shared strings are held in memory."""
 
     def __init__(self, content: bytes) -> None:
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := self._archive.testzip():
-            raise zipfile.BadZipFile(f"{damaged} is damaged")
-        book_path = dict(self._relations("").values())["officeDocument"]
-        book, relations = self._parse(book_path), self._relations(book_path)
+        with _as_damage(*_ARCHIVE_ERRORS):
+            self._archive = zipfile.ZipFile(io.BytesIO(content))
+        self._unchecked = set(self._archive.namelist())
+        with _as_damage(KeyError):
+            book_path = dict(self._relations("").values())["officeDocument"]
+            book, relations = self._parse(book_path), self._relations(book_path)
+            self._tab_paths = dict(_worksheets(book, relations))
         parts = dict(relations.values())
-
-        self._tab_paths = {}
-        for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            kind, path = relations[attributes["id"]]
-            if kind == "worksheet":
-                self._tab_paths[_unescape(attributes["name"])] = path
         is_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self._epoch = _EPOCH_1904 if is_1904 else _EPOCH_1900
         self._ns = book.tag.removesuffix("workbook")
-        shared = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
+        shared = self._children(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self._strings = [self._rich_text(item) for item in shared]
-        self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
+        with _as_damage(KeyError, ValueError):
+            self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
 
     @property
     def tabs(self) -> list[str]:
         return list(self._tab_paths)
 
-    def rows(self, tab: str) -> Iterator[tuple[int, dict[int, Value]]]:
-        """Each row that holds a value: its number and its values by column, both counted from 0.
+    def rows(self, tab: str) -> Iterator[Row]:
+        """Each row that holds or has lost a value, as it is parsed. Rows and columns count from 0.
 
         Formulas give their cached value. Empty text and error cells hold no value.
         """
-        row_tag, row_no = f"{self._ns}row", -1
-        with self._archive.open(self._tab_paths[tab]) as sheet:
-            for _, row in ElementTree.iterparse(sheet):
-                if row.tag != row_tag:
-                    continue
-                row_no = int(row.get("r", row_no + 2)) - 1
-                if not 0 <= row_no < MAX_ROWS:
-                    raise ValueError(f"Row {row_no + 1} lies outside a worksheet")
-                if values := self._row_values(row):
-                    yield row_no, values
-                row.clear()
-
-    def _row_values(self, row: Element) -> dict[int, Value]:
-        values, col_no = {}, -1
-        for cell in row.findall(f"{self._ns}c"):
+        row_tag, last = f"{self._ns}row", -1
+        for element in self._children(self._tab_paths[tab], "*/{*}sheetData"):
+            if element.tag != row_tag:
+                continue
+            try:
+                row = self._row(element, last + 1)
+            except (ValueError, IndexError) as error:
+                raise UnreadableWorkbook(f"A malformed number or reference after row {last + 1}") from error
+            if not last < row.number < MAX_ROWS:
+                raise UnreadableWorkbook(f"Row {row.number + 1} is out of order or outside a worksheet")
+            last = row.number
+            if row.values or row.lost:
+                yield row
+
+    def check_rest(self) -> None:
+        """Verify the checksums of the parts that have not been read to their end."""
+        for path in sorted(self._unchecked):
+            deque(self._chunks(path), maxlen=0)
+
+    def _row(self, element: Element, implied_number: int) -> Row:
+        row, col_no = Row(int(element.get("r", implied_number + 1)) - 1, {}, []), -1
+        for cell in element.findall(f"{self._ns}c"):
             address = cell.get("r")
             col_no = _column_number(address) if address else col_no + 1
-            value = self._value(cell)
+            try:
+                value = self._value(cell)
+            except OverflowError:
+                row.lost.append(col_no)
+                continue
             if value is not None and value != "":
-                values[col_no] = value
-        return values
+                row.values[col_no] = value
+        return row
 
     def _value(self, cell: Element) -> Value | None:
         kind = cell.get("t", "n")
@@ -128,17 +151,14 @@ class Workbook:
                 return _from_iso(stored)
         return None
 
-    def _from_serial(self, serial: float) -> Value | None:
-        """A day count as a datetime, a count below 1 as ``HH:MM:SS``, and None if it is beyond the calendar."""
-        days, fraction = divmod(serial, 1)
+    def _from_serial(self, serial: float) -> Value:
+        """A day count as a datetime, and a count below 1 as ``HH:MM:SS``. Beyond the calendar it overflows."""
+        days = math.floor(serial)
+        # A double misses 23:59:59 by microseconds, so the time is rounded before it is cut to seconds.
+        clock = timedelta(seconds=round((serial - days) * _MILLISECONDS_PER_DAY) // 1000)
         if self._epoch == _EPOCH_1900 and days < _PHANTOM_LEAP_DAY:
             days += 1
-        try:
-            # A double misses 23:59:59 by microseconds, so the time is rounded before it is cut to seconds.
-            clock = timedelta(seconds=round(fraction * _MILLISECONDS_PER_DAY) // 1000)
-            return f"{self._epoch + clock:%H:%M:%S}" if serial < 1 else self._epoch + timedelta(days) + clock
-        except (OverflowError, ValueError):
-            return None
+        return f"{self._epoch + clock:%H:%M:%S}" if serial < 1 else self._epoch + timedelta(days) + clock
 
     def _rich_text(self, item: Element) -> str:
         """Plain text and formatted runs, without phonetic guides."""
@@ -157,7 +177,46 @@ class Workbook:
         }
 
     def _parse(self, path: str) -> Element:
-        return ElementTree.fromstring(self._archive.read(path))
+        content = b"".join(self._chunks(path))
+        with _as_damage(*_ARCHIVE_ERRORS):
+            return ElementTree.fromstring(content)
+
+    def _children(self, path: str, parent: str) -> Iterator[Element]:
+        """The children of one element of a part, each of them dropped from the tree once it is complete."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        for chunk in self._chunks(path):
+            with _as_damage(*_ARCHIVE_ERRORS):
+                parser.feed(chunk)
+            for found in document.findall(parent):
+                complete, found[:] = found[:-1], found[-1:]
+                yield from complete
+        with _as_damage(*_ARCHIVE_ERRORS):
+            parser.close()
+        yield from document.findall(f"{parent}/*")
+
+    def _chunks(self, path: str) -> Iterator[bytes]:
+        with _as_damage(*_ARCHIVE_ERRORS), self._archive.open(path) as part:
+            while chunk := part.read(_CHUNK_BYTES):
+                yield chunk
+        self._unchecked.discard(path)
+
+
+@contextmanager
+def _as_damage(*errors: type[Exception]) -> Iterator[None]:
+    try:
+        yield
+    except errors as error:
+        raise UnreadableWorkbook(str(error)) from error
+
+
+def _worksheets(book: Element, relations: dict[str, tuple[str, str]]) -> Iterator[tuple[str, str]]:
+    """The name and archive path of every tab that is a worksheet."""
+    for sheet in book.iterfind("{*}sheets/{*}sheet"):
+        attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
+        kind, path = relations[attributes["id"]]
+        if kind == "worksheet":
+            yield _unescape(attributes["name"]), path
 
 
 def _date_styles(styles: Element) -> set[str]:

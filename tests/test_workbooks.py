@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import tracemalloc
 import zipfile
 from contextlib import suppress
 from datetime import datetime
@@ -12,8 +13,8 @@ import pytest
 from sheetwright.plans import workbooks
 from sheetwright.schema import COLUMNS
 from sheetwright.sinks.output import Version
-from sheetwright.sources.workbooks import read_sheet
-from sheetwright.sources.xlsx import READ_ERRORS, Workbook
+from sheetwright.sources.workbooks import decode_sheet, list_workbooks, read_sheet
+from sheetwright.sources.xlsx import UnreadableWorkbook, Workbook
 from tests.helpers import COLS, END, files_in, frame, statement, stop_once, tuples_of, valid_tuple, write_files
 from tests.xlsx_builder import Raw, rule_workbook, workbook
 
@@ -28,8 +29,17 @@ REJECTED = {
 }
 
 
+def rows_of(content: bytes, tab: str = "Tab") -> dict:
+    return {row.number: row.values for row in Workbook(content).rows(tab)}
+
+
 def first_row(content: bytes) -> dict:
-    return dict(Workbook(content).rows("Tab")).get(0, {})
+    return rows_of(content).get(0, {})
+
+
+def damaged_at_its_end(n_rows: int) -> bytes:
+    """Made-up damage that only the checksum shows, once the whole tab has been read."""
+    return rule_workbook([*range(1, n_rows), "last"]).replace(b">last<", b">lost<")
 
 
 def test_every_way_of_storing_a_value_is_read():
@@ -71,10 +81,14 @@ def test_only_a_date_format_makes_a_number_a_date(number_format, is_date):
         ("2957003.999988426", True, END),
         ("46143.0000115", False, datetime(2026, 5, 1)),
         ("1", False, datetime(1900, 1, 1)),
+        ("59", False, datetime(1900, 2, 28)),
+        ("60", False, datetime(1900, 2, 28)),
         ("61", False, datetime(1900, 3, 1)),
         ("1", True, datetime(1904, 1, 2)),
         ("0.53125", False, "12:45:00"),
+        ("2958465.9999999999", False, None),
         ("1e12", False, None),
+        ("inf", False, None),
     ],
 )
 def test_day_counts_follow_the_workbooks_date_system(serial, date1904, expected):
@@ -83,12 +97,14 @@ def test_day_counts_follow_the_workbooks_date_system(serial, date1904, expected)
 
 def test_positions_may_be_implied_or_far_apart():
     sheet = '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row><row r="9"/><row><c><v>4</v></c></row>'
-    assert dict(Workbook(workbook({"Tab": sheet})).rows("Tab")) == {0: {0: 1, 27: 2, 28: 3}, 9: {0: 4}}
+    assert rows_of(workbook({"Tab": sheet})) == {0: {0: 1, 27: 2, 28: 3}, 9: {0: 4}}
 
 
-@pytest.mark.parametrize("sheet", ["<row>", '<row r="2000000"/>', '<row><c t="s"><v>5</v></c></row>'])
+@pytest.mark.parametrize(
+    "sheet", ["<row>", '<row r="2000000"/>', '<row r="2"/><row r="1"/>', '<row><c t="s"><v>5</v></c></row>']
+)
 def test_a_broken_sheet_is_a_read_error(sheet):
-    with pytest.raises(READ_ERRORS):
+    with pytest.raises(UnreadableWorkbook):
         first_row(workbook({"Tab": sheet}))
 
 
@@ -106,9 +122,48 @@ def test_random_damage_raises_nothing_but_read_errors():
             for name in archive.namelist():
                 copy.writestr(name, damaged(archive.read(name)) if name == victim else archive.read(name))
         for content in (damaged(intact), repacked.getvalue()):
-            with suppress(*READ_ERRORS):
-                rows = dict(Workbook(content).rows("InsertData"))
-                assert all(0 <= col_no < 2**31 for values in rows.values() for col_no in values)
+            with suppress(UnreadableWorkbook):
+                book = Workbook(content)
+                assert all(0 <= col_no < 2**31 for tab in book.tabs for row in book.rows(tab) for col_no in row.values)
+                book.check_rest()
+
+
+def test_rows_come_before_the_tab_is_read_and_are_not_kept():
+    rows = Workbook(damaged_at_its_end(5000)).rows("InsertData")
+    tracemalloc.start()
+    try:
+        assert [row.number for _, row in zip(range(4000), rows)][-1] == 3999
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 3_000_000
+    with pytest.raises(UnreadableWorkbook, match="CRC"):
+        list(rows)
+
+
+def test_a_workbook_damaged_near_its_end_gives_no_rows(spark, tmp_path, output):
+    other_tab = workbook({"InsertData": [list(COLUMNS), [1]], "Other": [["last"]]}).replace(b">last<", b">lost<")
+    files = {"late.xlsx": damaged_at_its_end(12_000), "elsewhere.xlsx": other_tab, "good.xlsx": rule_workbook([1])}
+    folder = write_files(tmp_path / "in", files)
+    assert decode_sheet(list_workbooks(spark, folder), "InsertData", COLUMNS).count() > 10_000
+    for job in (workbooks.convert_workbooks, workbooks.extract_cells):
+        assert set(tuples_of(job(spark, folder, output).rows, "workbook_id")) == {("good",)}
+
+
+def test_a_fault_in_the_decoder_is_not_blamed_on_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sheetwright.sources.workbooks._CELL_FIELDS", {})
+    folder = write_files(tmp_path, {"a.xlsx": rule_workbook([1])})
+    with pytest.raises(Exception, match="KeyError"):
+        decode_sheet(list_workbooks(spark, folder), "InsertData", COLUMNS).count()
+
+
+def test_numbers_beyond_the_calendar_are_reported_as_lost(spark, tmp_path, output):
+    code = Raw('s="1"', "<v>99038815</v>")
+    folder = write_files(tmp_path / "in", {"a.xlsx": workbook({"InsertData": [list(COLUMNS), [7, code], [code]]})})
+    cells = workbooks.extract_cells(spark, folder, output)
+    assert sorted(tuples_of(spark.read.parquet(f"{cells.folder}/lost_cells"), "row_no", "col_no")) == [(1, 1), (2, 0)]
+    converted = workbooks.convert_workbooks(spark, folder, output).report
+    assert (cells.report["n_lost_cells"], converted["n_lost_cells"], converted["n_rows_written"]) == (2, 2, 1)
 
 
 def test_the_strict_reader_gives_cells_or_names_the_bad_file(spark, tmp_path):
@@ -132,6 +187,7 @@ def test_the_intake_check_says_why_a_workbook_is_rejected(spark, tmp_path):
         ("good.XLSX", "ok", None, 3),
         ("lacking.xlsx", "missing_column", "HTSNum,ExportDate", 1),
         ("misnamed.xlsx", "no_tab", None, None),
+        ("notes.txt", "unreadable", None, None),
     ]
 
 
@@ -154,7 +210,7 @@ def test_cells_keep_their_kind_and_bad_files_are_reported(spark, tmp_path, outpu
         (2, 0, "datetime", "9999-12-31 23:59:59"),
         (2, 1, "boolean", "True"),
     ]
-    assert result.report == {"n_unreadable": 1, "n_no_tab": 1}
+    assert result.report == {"n_unreadable": 1, "n_no_tab": 1, "n_lost_cells": 0}
 
 
 def test_each_workbook_becomes_a_terminated_rows_file(spark, tmp_path, output):
@@ -165,7 +221,8 @@ def test_each_workbook_becomes_a_terminated_rows_file(spark, tmp_path, output):
     assert files_in(result.folder, "scripts") == {
         "item/_a.sql": header + "\n\t\t,".join(map(valid_tuple, [1, 1, 2])) + ");"
     }
-    assert result.report == {"n_workbooks": 8, "n_rejected": 6, "n_scripts": 1, "n_rows_written": 3}
+    read = {"n_workbooks": 8, "n_rejected": 6, "n_rows_read": 4, "n_lost_cells": 0}
+    assert result.report == read | {"n_scripts": 1, "n_parts": 1, "n_rows_written": 3}
     assert sorted(tuples_of(spark.read.parquet(f"{result.folder}/quarantine"), "file_name")) == sorted(zip(REJECTED))
 
 
@@ -176,7 +233,7 @@ def test_no_workbook_is_loaded_twice(spark, tmp_path, output, monkeypatch):
     with stop_once(monkeypatch, Version, "publish"):
         workbooks.load_workbook_rows(spark, folder, output)
     result = workbooks.load_workbook_rows(spark, folder, output)
-    assert result.report == {"n_workbooks": 1, "n_rejected": 0, "n_rows": 1}
+    assert result.report == {"n_workbooks": 1, "n_rejected": 0, "n_rows_read": 1, "n_lost_cells": 0, "n_rows": 1}
     assert sorted(tuples_of(result.rows, "workbook_id", "work_item_id", "row_no", "htsnum")) == [
         ("7/b", "7", 1, "2"),
         *(("a", "unassigned", row_no, code) for row_no, code in enumerate(["1", "", "1"], 1)),
