@@ -36,6 +36,17 @@ def datetime_literal(text: Fragment) -> Fragment:
     return wrap("CAST(N'", text, "' AS DATETIME)")
 
 
+def exact_text(column: str) -> str:
+    """A text column in T-SQL, with null as the empty string and compared by code point whatever its collation."""
+    return f"COALESCE({column}, N'') COLLATE Latin1_General_BIN2"
+
+
+def exactly_equal(left: str, right: str) -> str:
+    """T-SQL that compares two text columns as Spark does. Even a binary collation ignores trailing spaces."""
+    lengths = " = ".join(f"DATALENGTH(COALESCE({column}, N''))" for column in (left, right))
+    return f"{exact_text(left)} = {exact_text(right)}\n      AND {lengths}"
+
+
 def values_tuple(literals: Iterable[Column]) -> Column:
     """``(v1, v2)`` from literals that are never null."""
     return F.concat(F.lit("("), F.concat_ws(", ", *literals), F.lit(")"))

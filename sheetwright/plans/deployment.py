@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.cells import Cell, view_column
 from sheetwright.functions.text import fill
-from sheetwright.functions.tsql import column_list, comment_text, values_tuple
+from sheetwright.functions.tsql import column_list, comment_text, exactly_equal, values_tuple
 from sheetwright.operators.batching import (
     DEFAULT_BATCH_SIZE,
     VALUES_ROW_LIMIT,
@@ -110,6 +110,7 @@ def export_deployment_scripts(
     output: str,
     table: str = RULES_TABLE,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    single_file: bool = True,
 ) -> JobResult:
     """Write ``scripts/deploy_<work item>.sql``: backup, guarded insert, transaction and error handling.
 
@@ -131,14 +132,14 @@ def export_deployment_scripts(
     sections = body.union(frame)
 
     version = OutputFolder(staged.sparkSession, output).begin()
-    version.write_scripts(
+    stored, _ = version.write_scripts(
         sections.withColumnsRenamed({"section_no": "line_no", "sql_text": "line"}),
-        ["work_item_id"],
         F.format_string("deploy_%s.sql", "work_item_id"),
+        single_file,
         lines_before=f"(line_no - 1) * {batch_size}",
         n_rows_written="n_rows",
     )
-    return version.publish(sections)
+    return version.publish(stored.toDF(*sections.columns))
 
 
 def export_backup_script(
@@ -172,7 +173,7 @@ def _template_values(table: str) -> dict[str, Column | str]:
     stem, bracket = (table[:-1], "]") if table.endswith("]") else (table, "")
     backup = F.concat(F.lit(f"{stem}_backup_"), F.col("work_item_id").cast("string"), F.lit(bracket))
     key_columns = (FIELD_TO_COLUMN[name] for name in RULE_KEY)
-    key_tests = (f"COALESCE(existing.[{name}], N'') = approved.[{name}]" for name in key_columns)
+    key_tests = (exactly_equal(f"existing.[{name}]", f"approved.[{name}]") for name in key_columns)
     return {
         "work_item_id": F.col("work_item_id"),
         "title": comment_text(F.col("title")),

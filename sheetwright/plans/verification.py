@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.dates import OPEN_END_TIMESTAMP, timestamp_text
 from sheetwright.functions.text import fill, is_digits
-from sheetwright.functions.tsql import comment_text, string_literal
+from sheetwright.functions.tsql import comment_text, exact_text, string_literal
 from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import Running, add_row_id, with_running
 from sheetwright.plans.rule_table import stored_text
-from sheetwright.schema import FIELDS, OPEN_END, RULE_KEY, RULES_TABLE
+from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, OPEN_END, RULE_KEY, RULES_TABLE
 from sheetwright.sinks.output import JobResult, OutputFolder, total
 from sheetwright.storage import materialize
 
@@ -25,11 +25,12 @@ _DECLARED_ROWS = "if(min(declared_rows) = max(declared_rows), min(declared_rows)
 _SCRIPT_OPENING = """\
 -- Verifies work item {work_item_id}: {title}
 -- Read-only. Returns one row per check, and an overall PASS or FAIL.
+-- Lengths are compared too, because even a binary collation ignores trailing spaces.
 WITH loaded AS (
-    SELECT COALESCE([HTSNum], N'') COLLATE Latin1_General_BIN2 AS code,
-           COALESCE([Chapter99], N'') COLLATE Latin1_General_BIN2 AS heading,
-           COALESCE([CountryofOrigin], N'') COLLATE Latin1_General_BIN2 AS country,
-           COALESCE([TariffType], N'') COLLATE Latin1_General_BIN2 AS tariff_type,
+    SELECT {htsnum} AS code,
+           {chapter99} AS heading,
+           {countryoforigin} AS country,
+           {tarifftype} AS tariff_type,
            [EndEffDate] AS end_date
     FROM {table} WITH (NOLOCK)
     WHERE [work_item_id] = {work_item_id}
@@ -47,14 +48,19 @@ _SCRIPT_CLOSING = """\
     SELECT 2, CONCAT(N'Rules under heading ', COALESCE(declared.heading, counted.heading)),
            declared.n_rules, COALESCE(counted.n_rules, 0)
     FROM declared
-    FULL JOIN (SELECT heading, COUNT_BIG(*) AS n_rules FROM loaded GROUP BY heading) AS counted
-        ON counted.heading = declared.heading
+    FULL JOIN (SELECT heading, COUNT_BIG(*) AS n_rules FROM loaded GROUP BY heading, DATALENGTH(heading)) AS counted
+        ON counted.heading = declared.heading AND DATALENGTH(counted.heading) = DATALENGTH(declared.heading)
     UNION ALL
     SELECT 3, N'Rules that do not end at {open_end}', 0, COUNT_BIG(*)
     FROM loaded WHERE end_date IS NULL OR end_date <> CAST(N'{open_end}' AS DATETIME)
     UNION ALL
     SELECT 4, N'Rule keys loaded more than once', 0, COUNT_BIG(*)
-    FROM (SELECT code FROM loaded GROUP BY code, heading, country, tariff_type HAVING COUNT_BIG(*) > 1) AS repeated
+    FROM (
+        SELECT code FROM loaded
+        GROUP BY code, heading, country, tariff_type,
+                 DATALENGTH(code), DATALENGTH(heading), DATALENGTH(country), DATALENGTH(tariff_type)
+        HAVING COUNT_BIG(*) > 1
+    ) AS repeated
     UNION ALL
     SELECT 5, N'Codes with a dot or anything else but digits', 0, COUNT_BIG(*)
     FROM loaded WHERE code = N'' OR code LIKE N'%[^0-9]%'
@@ -109,6 +115,11 @@ def verify_code_digits(rules: DataFrame) -> DataFrame:
 
 def acceptance_rollup(work_items: DataFrame, rules: DataFrame, criteria: DataFrame) -> DataFrame:
     """All four checks in one pass over the rules. A work item passes if it loaded rules and none is at fault."""
+    return judge_work_items(work_items, heading_findings(rules, criteria))
+
+
+def heading_findings(rules: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Per work item and heading that was loaded or declared: ``declared_rows``, ``n_rules`` and the faults."""
     keys = (
         stored_text(_owned(rules), "work_item_id", "endeffdate", fields=RULE_KEY)
         .groupBy("work_item_id", *RULE_KEY)
@@ -123,12 +134,21 @@ def acceptance_rollup(work_items: DataFrame, rules: DataFrame, criteria: DataFra
             }
         )
     )
-    sums = [total(name).alias(name) for name in ("n_rules", *_FAULT_COUNTS[1:])]
+    return _by_heading(keys, criteria, *_finding_sums())
+
+
+def with_sound_rules(findings: DataFrame, added: DataFrame) -> DataFrame:
+    """``heading_findings`` after adding rules that have no fault of their own and repeat no key."""
+    both = findings.unionByName(added.selectExpr(*_HEADING, "1L AS n_rules"), allowMissingColumns=True)
+    return both.groupBy(*_HEADING).agg(F.max("declared_rows").alias("declared_rows"), *_finding_sums())
+
+
+def judge_work_items(work_items: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each work item's ``n_rules``, fault counts and ``verdict``, from its ``heading_findings``."""
     items = (
-        _by_heading(keys, criteria, *sums)
-        .withColumn("is_as_declared", F.expr("declared_rows <=> n_rules"))
+        findings.withColumn("is_as_declared", F.expr("declared_rows <=> n_rules"))
         .groupBy("work_item_id")
-        .agg(*sums, F.expr("count_if(NOT is_as_declared) AS n_bad_headings"))
+        .agg(*_finding_sums(), F.expr("count_if(NOT is_as_declared) AS n_bad_headings"))
     )
     counts = ["n_rules", *_FAULT_COUNTS]
     every_item = work_items.select("work_item_id").join(items, "work_item_id", "left").select("work_item_id", *counts)
@@ -175,7 +195,7 @@ def rule_period_overlaps(rules: DataFrame) -> DataFrame:
 
 
 def export_verification_scripts(
-    work_items: DataFrame, criteria: DataFrame, output: str, table: str = RULES_TABLE
+    work_items: DataFrame, criteria: DataFrame, output: str, table: str = RULES_TABLE, single_file: bool = True
 ) -> JobResult:
     """Write ``scripts/verify_<work item>.sql``: one read-only query that runs the same checks on the database.
 
@@ -197,6 +217,7 @@ def export_verification_scripts(
         "title": comment_text(F.col("title")),
         "table": table,
         "open_end": OPEN_END,
+        **{name: exact_text(f"[{FIELD_TO_COLUMN[name]}]") for name in RULE_KEY},
     }
     frame = (
         work_items.join(declared.groupBy("work_item_id").count(), "work_item_id", "left")
@@ -205,10 +226,13 @@ def export_verification_scripts(
     )
 
     version = OutputFolder(work_items.sparkSession, output).begin()
-    sections = version.write_table("sections", body.union(frame))
-    lines = sections.withColumnsRenamed({"section_no": "line_no", "sql_text": "line"})
-    version.write_scripts(lines, ["work_item_id"], F.format_string("verify_%s.sql", "work_item_id"))
-    return version.publish(sections)
+    lines = body.union(frame).withColumnsRenamed({"section_no": "line_no", "sql_text": "line"})
+    stored, _ = version.write_scripts(lines, F.format_string("verify_%s.sql", "work_item_id"), single_file)
+    return version.publish(stored.toDF(*body.columns))
+
+
+def _finding_sums() -> list[Column]:
+    return [total(name).alias(name) for name in ("n_rules", *_FAULT_COUNTS[1:])]
 
 
 def _owned(rules: DataFrame) -> DataFrame:

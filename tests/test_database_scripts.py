@@ -15,10 +15,12 @@ from sheetwright.plans.staging import staged_rows
 from sheetwright.queries.duckdb_sql import load_statement
 from sheetwright.schema import FIELDS
 from sheetwright.sources.tables import read_table
-from tests.helpers import bag, duckdb_over, files_in, frame, rules, sheet_row, sheet_rows, stored_rule
+from tests.helpers import bag, duckdb_over, files_in, frame, rules, sheet_row, sheet_rows, stored_rule, tuples_of
 
 _DIALECT = {
-    r"\[dbo\]\.| WITH \([A-Z, ]+\)| COLLATE \w+|#": "",
+    r"\[dbo\]\.| WITH \([A-Z, ]+\)|#": "",
+    r"Latin1_General_BIN2": '"binary"',
+    r"DATALENGTH": "strlen",
     r"\[(\w+)\]": r"\1",
     r"COUNT_BIG": "count",
     r"\bN$": "",
@@ -67,6 +69,28 @@ def test_a_deployment_script_inserts_each_new_key_once(spark, deployment_scripts
     assert Counter(database.sql("SELECT * FROM tariff_rules").fetchall()) == expected
 
 
+def test_a_deployment_script_inserts_what_the_preview_calls_new_whatever_the_collation(spark, output):
+    rows = [sheet_row(1, i, countryoforigin=country) for i, country in enumerate(["TW", "tw", "JP"])]
+    staged = staged_rows(sheet_rows(spark, rows), frame(spark, [(1, "approved")], "sheet_id long, review string"))
+    stored = rules(spark, [stored_rule(countryoforigin=country) for country in ("tw", "TW ", "jp")])
+    work_items = frame(spark, [(1, "", "open")], "work_item_id long, title string, item_state string")
+    [script] = files_in(deployment.export_deployment_scripts(staged, work_items, output).folder, "scripts").values()
+
+    def inserted_by(text: str) -> int:
+        database = database_with(tariff_rules=stored, approved_rules=stored.select(*FIELDS).limit(0))
+        for table in ("tariff_rules", "approved_rules"):
+            database.sql(f"ALTER TABLE {table} ALTER countryoforigin TYPE VARCHAR COLLATE NOCASE")
+        for insert in re.findall(r"^INSERT INTO .*?;$", text, re.MULTILINE | re.DOTALL):
+            database.sql(in_duckdb_dialect(insert))
+        return len(database.sql("FROM tariff_rules").fetchall()) - 3
+
+    assert [(inserted_by(script),)] == tuples_of(deployment.deployment_preview(staged, stored), "n_new") == [(2,)]
+    assert inserted_by(script.replace("Latin1_General_BIN2", "NOCASE")) == 0
+    # DuckDB never ignores trailing spaces, so the comparison that SQL Server needs for them can only be read.
+    for name in ("HTSNum", "Chapter99", "CountryofOrigin", "TariffType"):
+        assert f"DATALENGTH(COALESCE(existing.[{name}], N'')) = DATALENGTH(COALESCE(approved.[{name}], N''))" in script
+
+
 def test_a_deployment_script_backs_up_first_and_rolls_back_on_error(deployment_scripts):
     script = deployment_scripts["deploy_7.sql"]
     steps = [
@@ -92,6 +116,8 @@ def test_verification_scripts_find_what_the_acceptance_checks_find(spark, reques
     database = duckdb_over(data_dir)
     expected = database.sql(load_statement("acceptance_rollup")).fetchall()
     assert len(scripts) == len(expected)
+    lengths = [f"DATALENGTH({name})" for name in ("code", "heading", "country", "tariff_type", "declared.heading")]
+    assert all(length in script for script in scripts.values() for length in lengths)
     for work_item_id, *findings in expected:
         checks = database.sql(in_duckdb_dialect(scripts[f"verify_{work_item_id}.sql"])).fetchall()
         actual = {step: count for step, _, _, count, _ in checks}
