@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions.cells import Cell, map_cells, view_column
 from sheetwright.functions.dates import OPEN_END_TIMESTAMP
 from sheetwright.operators.dedup import first_per_key, last_per_key
-from sheetwright.operators.joins import lookup
+from sheetwright.operators.joins import lookup, salted_lookup
 from sheetwright.plans.staging import with_typed_dates
 from sheetwright.schema import FIELDS, RULE_KEY, SHEET_ORDER, TARIFF_RULES
 from sheetwright.sinks.output import JobResult, Version, count_each, total
@@ -110,15 +110,18 @@ def rollback_withdrawn_items(table: RuleTable, work_items: DataFrame) -> JobResu
     version = table.begin("rollback")
     rules = table.read()
     withdrawn = work_items.where("item_state = 'withdrawn'").select("work_item_id")
-    doomed, remaining = (rules.join(withdrawn, "work_item_id", how).select(*RULE_COLUMNS) for how in ("semi", "anti"))
-    version.write_table("backup", doomed, n_deleted=F.count("*"))
+    # Rules without a work item, often the majority, always stay and so go around the join.
+    owned, unowned = rules.where("work_item_id IS NOT NULL"), rules.where("work_item_id IS NULL")
+    marked = salted_lookup(owned, withdrawn.withColumn("is_withdrawn", F.lit(True)), ["work_item_id"], "htsnum", "left")
+    version.write_table("backup", marked.where("is_withdrawn").select(*RULE_COLUMNS), n_deleted=F.count("*"))
+    remaining = marked.where("is_withdrawn IS NULL").select(*RULE_COLUMNS).unionByName(unowned)
     return table.replace(version, remaining, n_remaining=F.count("*"))
 
 
 def undo_rollback(table: RuleTable, rollback_folder: str) -> JobResult:
     """Put back the rules that the rollback published in ``rollback_folder`` deleted. This works once."""
     label = f"undo-{rollback_folder.rstrip('/').rpartition('/')[2]}"
-    if table.has_published(label):
+    if any(version.label == label for version in table.history()):
         raise ValueError(f"{rollback_folder} has already been undone")
     deleted = table.spark.read.schema(table.schema).parquet(f"{rollback_folder}/backup")
     return table.append(table.begin_change(label), deleted, n_restored=F.count("*"))

@@ -21,6 +21,13 @@ def exactly(data_dir: str, sql: str) -> dict:
     return {key: figures for key, *figures in duckdb_over(data_dir).sql(with_shared_relations(sql)).fetchall()}
 
 
+def held_out_auc(risks: list[tuple]) -> float:
+    rejected, approved = (
+        [risk for _, verdict, held_out, risk in risks if held_out and verdict is v] for v in (True, False)
+    )
+    return fmean((high > low) + (high == low) / 2 for high in rejected for low in approved)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_distinct_counts_are_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -68,10 +75,13 @@ def test_suggested_groups_halve_the_error_of_always_guessing_the_commonest(spark
 def test_rejected_sheets_rank_above_approved_ones(spark, medium_dir):
     risks = tuples_of(models.learn_sheet_rejection(spark, medium_dir))
     assert all(0 <= risk <= 1 for *_, risk in risks)
-    rejected, approved = (
-        [risk for _, verdict, held_out, risk in risks if held_out and verdict is v] for v in (True, False)
-    )
-    assert fmean((high > low) + (high == low) / 2 for high in rejected for low in approved) >= 0.7
+    assert held_out_auc(risks) >= 0.7
+
+
+def test_the_reported_ranking_quality_is_that_of_the_held_out_sheets(spark, medium_dir, output):
+    rows, sheets = (read_table(spark, medium_dir, name) for name in ("sheet_rows", "sheets"))
+    result = learn_sheet_rejection(rows, sheets, F.col("sheet_id") % 2 == 0, output)
+    assert result.report["held_out_auc"] == pytest.approx(held_out_auc(tuples_of(result.rows)))
 
 
 def test_held_out_groups_are_never_learned(spark, output):

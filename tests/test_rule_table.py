@@ -5,11 +5,23 @@ from datetime import datetime
 
 import pytest
 
-from sheetwright.plans import rule_table, staging
+from sheetwright.operators.joins import salted_lookup
+from sheetwright.plans import deployment, rule_table, staging, verification
 from sheetwright.plans.rule_table import RuleTable
 from sheetwright.schema import DATE_FIELDS, TARIFF_RULES
 from sheetwright.sinks.output import Version
-from tests.helpers import bag, frame, rules, sheet_row, sheet_rows, stop_once, stored_rule, tuples_of
+from tests.helpers import (
+    bag,
+    files_in,
+    frame,
+    rules,
+    sheet_row,
+    sheet_rows,
+    statement,
+    stop_once,
+    stored_rule,
+    tuples_of,
+)
 
 
 @pytest.fixture
@@ -86,6 +98,33 @@ def test_a_rollback_can_be_undone_even_after_a_second_run(spark, table, original
     assert bag(table.read()) == bag(original)
 
 
+def test_rules_without_a_work_item_never_enter_the_shuffle_of_a_rollback(spark, output, monkeypatch):
+    session, joined = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(rule_table, "salted_lookup", lambda *sides: joined.append(sides[0]) or salted_lookup(*sides))
+    table = RuleTable(output, rules(session, [stored_rule(item) for item in (None, None, 1, 2, 3)]))
+    work_items = frame(session, [(1, "withdrawn"), (2, "open")], "work_item_id long, item_state string")
+    remaining = rule_table.rollback_withdrawn_items(table, work_items).rows
+    assert bag(remaining, "work_item_id") == {(None,): 2, (2,): 1, (3,): 1}
+    assert [bag(side, "work_item_id") for side in joined] == [{(1,): 1, (2,): 1, (3,): 1}]
+
+
+def test_delta_batches_are_one_file_each_under_their_work_item(spark, original, sheets, output):
+    rows = [sheet_row(1, code, item, htsnum=code) for item, code in [(7, 1), (8, 2), (7, 3), (7, 4), (8, 441710)]]
+    staged = staging.staged_rows(sheet_rows(spark, rows), sheets)
+    written = files_in(deployment.export_delta_batches(staged, original, output, batch_size=2).folder, "batches")
+    batches = {"7/batch_0.sql": [1, 3], "7/batch_1.sql": [4], "8/batch_0.sql": [2]}
+    assert written == {name: statement(codes).replace("N'')", "NULL)") for name, codes in batches.items()}
+
+
+@pytest.mark.parametrize(("items", "overall"), [([1], "PASS"), ([1, 2], "FAIL"), ([], "FAIL")])
+def test_the_overall_verdict_passes_only_if_every_work_item_does(spark, original, output, items, overall):
+    criteria = frame(spark, [(1, "99401001", 1)], "work_item_id long, chapter99 string, declared_rows long")
+    work_items = frame(spark, list(zip(items)), "work_item_id long")
+    report = verification.write_acceptance_report(work_items, original, criteria, output).report
+    assert report == {"n_work_items": len(items), "n_failed": items.count(2), "verdict": overall}
+
+
 def test_repair_and_dedup_keep_the_column_types_and_settle(table, original):
     fixes = ("n_code_fixed", "n_end_fixed", "n_export_fixed")
     first, second = (rule_table.repair_rule_table(table).report for _ in range(2))
