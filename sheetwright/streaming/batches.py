@@ -9,6 +9,7 @@ from sheetwright.operators.literals import values_tuples
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE, SHEET_ORDER
 from sheetwright.sinks.output import OutputFolder, Version
+from sheetwright.sinks.tables import GrowingTable
 from sheetwright.sources.files import read_texts
 from sheetwright.storage import materialize
 from sheetwright.streaming.job import StreamingJob
@@ -36,9 +37,10 @@ class BatchExport(StreamingJob):
         check_batch_size(batch_size)
         super().__init__(OutputFolder(spark, output))
         current = self.output.current()
-        if current and (started_with := current.published_report()["batch_size"]) != batch_size:
+        if current and (started_with := current.report["batch_size"]) != batch_size:
             raise ValueError(f"{output} holds batches of {started_with} rows, not {batch_size}")
         self._batch_size, self._table = batch_size, table
+        self._written = GrowingTable(self.output, "written", _MANIFEST)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return values_tuples(arrivals.select(_ITEM, *SHEET_ORDER, *FIELDS), FIELDS)
@@ -72,12 +74,12 @@ class BatchExport(StreamingJob):
 
     def read(self) -> DataFrame:
         """Every batch written so far, with the ``statement`` that its file holds."""
-        return read_texts(self.output.read_all("batches_manifest", _MANIFEST), "statement")
+        return read_texts(self._written.read(), "statement")
 
     def _publish_batches(self, version: Version, rows: DataFrame) -> None:
         batches = insert_statements(batches_by_row_id(rows, "row_id", self._batch_size), self._table, COLUMNS, [_ITEM])
         version.report["batch_size"] = self._batch_size
-        version.publish(version.write_batches(batches, F.col(_ITEM)))
+        version.publish(self._written.add(version, version.write_batches(batches, F.col(_ITEM))))
 
     def _state(self, name: str) -> DataFrame:
         current = self.output.current()

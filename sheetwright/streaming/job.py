@@ -1,5 +1,6 @@
 """What the streaming jobs share: each delivery, a micro-batch, becomes exactly one version of an output folder."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from sheetwright.schema import SHEET_ROWS
 from sheetwright.sinks.output import OutputFolder, Version
 from sheetwright.storage import scratch_scope
 
+_DELIVERY = "delivery-"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -39,6 +41,8 @@ class StreamingJob(ABC):
 
     def __init__(self, output: OutputFolder) -> None:
         self.output = output
+        # Held from beginning a version to publishing it, since an output folder has one writer at a time.
+        self.writing = threading.Lock()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -73,12 +77,13 @@ class StreamingJob(ABC):
             self.start(arrivals).awaitTermination()
 
     def _deliver_once(self, rows: DataFrame, delivery_id: int) -> None:
-        label = f"delivery-{delivery_id}"
-        if self.output.has_published(label):
+        label = f"{_DELIVERY}{delivery_id}"
+        delivered = (version.label for version in self.output.history() if version.label.startswith(_DELIVERY))
+        if label == next(delivered, None):
             # The stream's state advances only if the delivery is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            with scratch_scope():
+            with self.writing, scratch_scope():
                 self.deliver(rows, self.output.begin(label))
 
 

@@ -15,7 +15,8 @@ from sheetwright.plans.staging import STAGED_COLUMNS, check_rows, with_typed_dat
 from sheetwright.plans.worksheets import approved_rows, coded_rows
 from sheetwright.schema import FIELDS, OPEN_END, RULE_KEY, SHEET_ORDER, TARIFF_RULES
 from sheetwright.sinks.output import Version
-from sheetwright.sinks.tables import VersionedTable
+from sheetwright.sinks.tables import GrowingTable, VersionedTable
+from sheetwright.storage import materialize
 from sheetwright.streaming.job import StreamingJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -114,13 +115,15 @@ class LatestRules(StreamingJob):
 class RuleInserter(StreamingJob):
     """Insert the valid rows of approved sheets into the rule table unless it has their rule key already.
 
-    The table itself is the memory of what was inserted, so even rows that are sent again insert nothing. Each
-    delivery keeps its faulty rows under ``checked/status=quarantined``.
+    The table's keys are kept beside it in hash buckets, and a delivery reads only the buckets that it mentions. The
+    whole table is read for the first delivery, and again after another job has changed it, which keyed state would not
+    notice. Each delivery keeps its faulty rows under ``checked/status=quarantined``.
     """
 
     def __init__(self, table: RuleTable, sheets: DataFrame) -> None:
         super().__init__(table)
         self._sheets = sheets
+        self._keys = GrowingTable(table, "keys", ", ".join(f"{name} string" for name in RULE_KEY), RULE_KEY)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         self.output.backup()
@@ -129,10 +132,14 @@ class RuleInserter(StreamingJob):
     def deliver(self, rows: DataFrame, version: Version) -> None:
         checked = write_by_status(version, "checked", check_rows(approved_rows(rows, self._sheets)))
         staged = checked.where("status = 'valid'").select(*STAGED_COLUMNS)
+        if self._keys.is_current():
+            stored_keys, unlisted_keys = self._keys.rows_like(staged), staged.select(*RULE_KEY).limit(0)
+        else:
+            stored_keys = unlisted_keys = stored_text(self.output.read(), fields=RULE_KEY).distinct()
         # Only the stored keys that the delivery mentions are shuffled, as long as the delivery is small.
-        stored_keys = stored_text(self.output.read(), fields=RULE_KEY)
         mentioned = lookup(stored_keys, staged.select(*RULE_KEY).distinct(), RULE_KEY, "left_semi")
-        additions = with_typed_dates(not_yet_stored(first_of_each_key(staged), mentioned))
+        additions = materialize(with_typed_dates(not_yet_stored(first_of_each_key(staged), mentioned)), "new-rules")
+        self._keys.add(version, additions.select(*RULE_KEY).union(unlisted_keys))
         self.output.append(version, additions.select(*SHEET_ORDER, *RULE_COLUMNS), n_inserted=F.count("*"))
 
     def read(self) -> DataFrame:

@@ -1,54 +1,100 @@
 """Converting workbooks to rows files as they arrive in a folder."""
 
+import logging
+import threading
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from sheetwright.plans.workbooks import rows_file_lines, take_in, write_rows_files
+from sheetwright.plans.workbooks import rows_file_lines, rows_file_name, take_in, write_rows_files
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.sinks.output import OutputFolder, Version
+from sheetwright.sinks.tables import GrowingTable
 from sheetwright.sources.files import list_files
 from sheetwright.sources.workbooks import identify_workbooks
-from sheetwright.storage import qualify
+from sheetwright.storage import materialize, materialize_counted, qualify, scratch_scope
 from sheetwright.streaming.job import StreamingJob, file_stream
 
+_log = logging.getLogger(__name__)
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LOG = "workbook_id string, status string, problem_columns string, n_tuples long, sha256 string"
+_LOG = "workbook_id string, file_name string, status string, problem_columns string, n_tuples long, sha256 string"
 
 
 class WorkbookExport(StreamingJob):
     """Convert each workbook once: a delivery's version holds its ``scripts``, ``quarantine`` and ``log``.
 
-    Workbooks must be moved into the folder whole; a file is not read again when it changes. One whose name starts
-    with ``_`` or ``.`` starts no delivery of its own, and is converted with the next.
+    Workbooks must be moved into the folder whole; a file is not read again when it changes. Spark's file source gives
+    no row for an empty file or a name that starts with ``_`` or ``.``, so a *sweep* looks for those: at the end of
+    ``catch_up``, and every ``sweep_seconds`` while the job keeps watching.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, table: str = RULES_TABLE
+        self,
+        spark: SparkSession,
+        folder: str,
+        output: str,
+        tab: str = DATA_TAB,
+        table: str = RULES_TABLE,
+        sweep_seconds: float = 300,
     ) -> None:
         super().__init__(OutputFolder(spark, output))
-        self._folder, self._tab, self._table = qualify(spark, folder), tab, table
+        self._folder, self._tab, self._table, self._sweep_seconds = qualify(spark, folder), tab, table, sweep_seconds
+        self._converted = GrowingTable(self.output, "log", _LOG, key=["file_name"])
 
     def arrivals(self, files_per_delivery: int | None = None) -> DataFrame:
         """The stream of new files. Only their paths travel; the tasks that decode them read them."""
         reader = file_stream(self.output.spark, files_per_delivery)
         return reader.load(self._folder, "binaryFile", _BINARY_FILE).select("path")
 
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        query = super().start(arrivals, every)
+        if every:
+            threading.Thread(target=self._sweep_while_active, args=[query], name="workbook-sweeps", daemon=True).start()
+        return query
+
+    def catch_up(self, arrivals: DataFrame) -> None:
+        super().catch_up(arrivals)
+        self.sweep()
+
+    def sweep(self) -> None:
+        """Convert the files that the stream passes over. Nothing is published unless there are new ones."""
+        files = list_files(self.output.spark, self._folder, recursive=True)
+        overlooked = files.where((F.col("n_bytes") == 0) | F.col("file_name").rlike(r"(\A|/)[._]"))
+        with self.writing, scratch_scope():
+            unseen = self._unseen(materialize(overlooked.select("path", "file_name"), "overlooked"))
+            unseen, n_unseen = materialize_counted(unseen, "unseen")
+            if n_unseen:
+                self._convert(unseen, self.output.begin("sweep"))
+
     def deliver(self, rows: DataFrame, version: Version) -> None:
         delivered = rows.withColumn("file_name", F.expr(f"substr(path, {len(self._folder) + 2})"))
-        workbooks = identify_workbooks(delivered.unionByName(self._overlooked_files()).distinct())
-        data, intake = take_in(version, workbooks.join(self.read(), "workbook_id", "left_anti"), self._tab)
-        scripts = write_rows_files(version, rows_file_lines(data, self._table))
-        log = intake.join(scripts, "workbook_id", "left").selectExpr(
-            "workbook_id", "status", "problem_columns", "coalesce(n_rows_written, 0) AS n_tuples", "sha256"
-        )
-        version.publish(version.write_table("log", log))
+        self._convert(self._unseen(delivered), version)
 
     def read(self) -> DataFrame:
         """The conversion log: each workbook's status, and the tuples and checksum of its script."""
-        return self.output.read_all("log", _LOG)
+        return self._converted.read()
 
-    def _overlooked_files(self) -> DataFrame:
-        """Spark's file source gives no row for an empty file, nor for a name that it considers hidden."""
-        files = list_files(self.output.spark, self._folder, recursive=True)
-        is_hidden = F.col("file_name").rlike(r"(\A|/)[._]")
-        return files.where((F.col("n_bytes") == 0) | is_hidden).select("path", "file_name")
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        return files.join(self._converted.rows_like(files).select("file_name"), "file_name", "left_anti")
+
+    def _convert(self, files: DataFrame, version: Version) -> None:
+        data, intake = take_in(version, identify_workbooks(files), self._tab)
+        _, manifest = write_rows_files(version, rows_file_lines(data, self._table))
+        expected = intake.withColumn("script", F.when(F.col("status") == "ok", rows_file_name()))
+        log = expected.join(manifest.withColumnRenamed("file_name", "script"), "script", "left").selectExpr(
+            "workbook_id", "file_name", "status", "problem_columns", "coalesce(n_rows_written, 0) AS n_tuples", "sha256"
+        )
+        version.publish(self._converted.add(version, log))
+
+    def _sweep_while_active(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                if not query.awaitTermination(self._sweep_seconds):
+                    self.sweep()
+            except StreamingQueryException:
+                return
+            except Exception:
+                _log.exception("A sweep of %s failed; the next one will try again", self._folder)

@@ -2,11 +2,12 @@
 
 import hashlib
 import os
+import time
 from datetime import date, datetime
 
 import pytest
 
-from sheetwright.plans.rule_table import RuleTable
+from sheetwright.plans.rule_table import RuleTable, rollback_withdrawn_items
 from sheetwright.sinks.output import Version
 from sheetwright.streaming.batches import BatchExport
 from sheetwright.streaming.job import sheet_rows_stream
@@ -91,6 +92,18 @@ def test_a_rule_key_is_inserted_once(spark, output, deliver):
     assert tuples_of(spark.read.parquet(f"{table.current().path}/checked/status=quarantined"), "row_no") == [(3,)]
 
 
+def test_the_whole_table_is_read_only_at_first_and_after_another_job_changed_it(spark, output, deliver, monkeypatch):
+    table = RuleTable(output, rules(spark, [stored_rule(5)]))
+    job, reads = RuleInserter(table, frame(spark, [(1, "approved")], "sheet_id long, review string")), []
+    monkeypatch.setattr(table, "read", lambda: reads.append(True) or RuleTable.read(table))
+    for row_no in (1, 2):
+        deliver(job, [sheet_row(1, row_no)])
+    assert (len(reads), job.read().count()) == (1, 0)
+    rollback_withdrawn_items(table, frame(spark, [(5, "withdrawn")], "work_item_id long, item_state string"))
+    deliver(job, [sheet_row(1, 3)])
+    assert tuples_of(job.read(), "row_no") == [(3,)]
+
+
 def test_unfinished_batches_wait_across_deliveries_and_restarts(spark, output, deliver):
     def written() -> list[tuple]:
         return sorted(tuples_of(job.read(), "work_item_id", "batch_id", "statement"))
@@ -119,7 +132,7 @@ def test_each_arriving_workbook_is_converted_once(spark, tmp_path, output, monke
     write_files(inbox, {"alone.xlsx": b""})
     job.catch_up(job.arrivals())
 
-    first, second, _ = (files_in(version.path, "scripts") for version in job.output.published())
+    second, first = filter(None, (files_in(version.path, "scripts") for version in job.output.history()))
     assert (list(first), list(second)) == (["a 1%+.sql"], ["_c.sql"])
     assert sorted(tuples_of(job.read(), "workbook_id", "status", "n_tuples", "sha256")) == [
         ("7/old", "ok", 0, None),
@@ -128,3 +141,22 @@ def test_each_arriving_workbook_is_converted_once(spark, tmp_path, output, monke
         ("alone", "unreadable", 0, None),
         ("empty", "unreadable", 0, None),
     ]
+
+
+def test_a_hidden_workbook_that_arrives_last_is_converted(spark, tmp_path, output):
+    inbox = write_files(tmp_path / "in", {"_a.xlsx": rule_workbook([1])})
+    job = WorkbookExport(spark, inbox, output, sweep_seconds=0.2)
+    job.catch_up(job.arrivals())
+    job.catch_up(job.arrivals())
+    assert (job.output.current().number, tuples_of(job.read(), "workbook_id")) == (1, [("_a",)])
+
+    watching = job.start(job.arrivals(), every="1 second")
+    try:
+        write_files(tmp_path / "waiting", {".b.xlsx": rule_workbook([2])})
+        (tmp_path / "waiting/.b.xlsx").rename(tmp_path / "in/.b.xlsx")
+        deadline = time.monotonic() + 120
+        while job.output.current().number == 1 and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        watching.stop()
+    assert sorted(tuples_of(job.read(), "workbook_id", "n_tuples")) == [(".b", 1), ("_a", 1)]
