@@ -7,7 +7,7 @@ from sheetwright.operators.cleaning import clean_text
 from sheetwright.operators.literals import row_tuple
 from sheetwright.plans import exports
 from sheetwright.plans.worksheets import approved_rows
-from sheetwright.queries.inputs import spread_sheet_rows
+from sheetwright.queries.inputs import read_sheet_rows
 from sheetwright.schema import FIELDS, SHEET_ORDER
 from sheetwright.sinks import sql
 from sheetwright.sources.tables import read_table
@@ -18,39 +18,39 @@ _ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each distinct worksheet row, as clean text, with its number of copies."""
-    rows = spread_sheet_rows(spark, data_dir).select(*SHEET_ORDER, "work_item_id", *FIELDS)
+    rows = read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, "work_item_id", *FIELDS)
     return clean_text(dedup.dedup_keep_first(rows, FIELDS, SHEET_ORDER), FIELDS)
 
 
 def dedup_rendered_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work item's distinct tuples, however differently their rows were typed."""
-    return exports.dedup_rendered_tuples(spread_sheet_rows(spark, data_dir))
+    return exports.dedup_rendered_tuples(read_sheet_rows(spark, data_dir))
 
 
 def add_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worksheet row's position, from 1, in the whole table."""
-    return ordering.add_row_id(read_table(spark, data_dir, "sheet_rows").select(*SHEET_ORDER), SHEET_ORDER)
+    return ordering.add_row_id(read_sheet_rows(spark, data_dir).select(*SHEET_ORDER), SHEET_ORDER)
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worksheet row's batch within its work item, and its place in that batch."""
-    rows = read_table(spark, data_dir, "sheet_rows").select(*SHEET_ORDER, "work_item_id")
+    rows = read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, "work_item_id")
     return batching.assign_batches(rows, SHEET_ORDER, partition_by=["work_item_id"])
 
 
 def size_limited_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work item's batches, planned under both a row limit and a byte limit."""
-    return exports.size_limited_batches(spread_sheet_rows(spark, data_dir))
+    return exports.size_limited_batches(read_sheet_rows(spark, data_dir))
 
 
 def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets, rows, duplicates and batches of a full export."""
-    return exports.export_summary(read_table(spark, data_dir, "sheet_rows"))
+    return exports.export_summary(read_sheet_rows(spark, data_dir))
 
 
 def insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the distinct worksheet rows as INSERT batches in source order, and return the statements."""
-    job = exports.export_insert_batches(spread_sheet_rows(spark, data_dir), scratch_folder(spark, "insert-batches"))
+    job = exports.export_insert_batches(read_sheet_rows(spark, data_dir), scratch_folder(spark, "insert-batches"))
     return job.rows.select("batch_id", "n_rows", "statement")
 
 
@@ -70,7 +70,7 @@ def typed_table_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_into_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each work item's distinct rows as one SELECT INTO script, and return the lines."""
-    job = exports.export_select_into_scripts(spread_sheet_rows(spark, data_dir), scratch_folder(spark, "select-into"))
+    job = exports.export_select_into_scripts(read_sheet_rows(spark, data_dir), scratch_folder(spark, "select-into"))
     return job.rows.select("work_item_id", "line_no", "line")
 
 
@@ -84,7 +84,7 @@ def write_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resumable_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rows of approved sheets as batches of 1,000, and return the manifest."""
-    rows = approved_rows(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "sheets"))
+    rows = approved_rows(read_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))
     job = exports.export_resumably(rows, scratch_folder(spark, "approved-batches"))
     first_row = (f"first_row.{name} AS first_{name}" for name in SHEET_ORDER)
     return job.rows.selectExpr("batch_id", *first_row, "n_rows", "n_bytes", "sha256")

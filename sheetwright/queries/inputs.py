@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetwright.plans.staging import staged_rows
-from sheetwright.schema import SHEET_ORDER
 from sheetwright.sources.tables import read_table
 
 
-def spread_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sheet_rows``, for work that renders most of a row's cells."""
-    return read_table(spark, data_dir, "sheet_rows", spread_by=SHEET_ORDER)
+def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sheet_rows")
 
 
 def staged_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_rows(spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))
+    return staged_rows(read_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.learning import column_roles, sheet_rejection, tariff_group
-from sheetwright.queries.inputs import spread_sheet_rows
+from sheetwright.queries.inputs import read_sheet_rows
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_folder
 
@@ -20,12 +20,12 @@ def learn_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_tariff_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested tariff group for every row that has a code, with every fifth work item held out."""
-    rows, held_out = spread_sheet_rows(spark, data_dir), F.col("work_item_id") % 5 == 0
+    rows, held_out = read_sheet_rows(spark, data_dir), F.col("work_item_id") % 5 == 0
     return tariff_group.learn_tariff_group(rows, held_out, scratch_folder(spark, "tariff-groups")).rows
 
 
 def learn_sheet_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every worksheet's risk of rejection, with every third worksheet held out."""
-    rows, sheets = spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets")
+    rows, sheets = read_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets")
     held_out = F.col("sheet_id") % 3 == 0
     return sheet_rejection.learn_sheet_rejection(rows, sheets, held_out, scratch_folder(spark, "sheet-risks")).rows

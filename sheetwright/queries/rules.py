@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetwright.operators.cleaning import parse_dates
-from sheetwright.plans import deployment, reconciliation, rule_table, staging, verification
-from sheetwright.queries.inputs import spread_sheet_rows, staged_sheet_rows
+from sheetwright.plans import deployment, reconciliation, release, rule_table, staging, verification
+from sheetwright.queries.inputs import read_sheet_rows, staged_sheet_rows
 from sheetwright.schema import DATE_FIELDS, FIELDS
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_folder
@@ -13,7 +13,7 @@ from sheetwright.storage import scratch_folder
 def stage_approved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid rows of approved sheets into a typed staging table, and return them as text."""
     sheets = read_table(spark, data_dir, "sheets")
-    job = staging.stage_approved_rows(spread_sheet_rows(spark, data_dir), sheets, scratch_folder(spark, "staging"))
+    job = staging.stage_approved_rows(read_sheet_rows(spark, data_dir), sheets, scratch_folder(spark, "staging"))
     return _dates_as_text(job.rows)
 
 
@@ -29,6 +29,12 @@ def upsert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dates_as_text(job.rows)
 
 
+def verified_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy the open work items in turn, keep those that pass their checks, and return the verification report."""
+    tables = (read_table(spark, data_dir, name) for name in ("sheet_rows", "sheets", "work_items", "heading_criteria"))
+    return release.release_open_items(_copy_of_rules(spark, data_dir), *tables).rows
+
+
 def rollback_withdrawn_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule table without the rules of withdrawn work items."""
     work_items = read_table(spark, data_dir, "work_items")

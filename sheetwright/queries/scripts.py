@@ -10,13 +10,13 @@ from sheetwright.storage import scratch_folder
 
 def parse_rows_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuples of the rows files as a table of ten columns; broken ones are quarantined."""
-    lines = read_table(spark, data_dir, "rows_lines", spread_by=["file_id", "line_no"])
+    lines = read_table(spark, data_dir, "rows_lines")
     return rows_files.parse_rows_files(lines, scratch_folder(spark, "parsed-rows")).rows
 
 
 def executable_rows_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reframe each rows file as a SELECT INTO script that runs, and return the lines."""
-    lines = read_table(spark, data_dir, "rows_lines", spread_by=["file_id", "line_no"])
+    lines = read_table(spark, data_dir, "rows_lines")
     job = rows_files.make_rows_files_executable(lines, "file_id", scratch_folder(spark, "executable-scripts"))
     return job.rows.select("file_id", "line_no", "line")
 
@@ -53,4 +53,4 @@ def reconcile_scripts_with_rules(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _script_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "script_files", spread_by=["script_id"])
+    return read_table(spark, data_dir, "script_files")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetwright.functions.cells import Cell, map_cells
 from sheetwright.functions.tsql import values_tuple
 from sheetwright.operators import cleaning, literals
-from sheetwright.queries.inputs import spread_sheet_rows
+from sheetwright.queries.inputs import read_sheet_rows
 from sheetwright.schema import DATE_FIELDS, FIELDS, RULE_KEY, SHEET_ORDER
 from sheetwright.sources.tables import read_table
 
@@ -14,19 +14,19 @@ from sheetwright.sources.tables import read_table
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worksheet rows as text, exactly as typed, with every kind of blank turned into null."""
     columns = [*FIELDS, "notes"]
-    rows = spread_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *columns)
+    rows = read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *columns)
     return map_cells(cleaning.blank_to_null(rows, columns), columns, Cell.raw_text)
 
 
 def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three code columns as text, without the ``.0`` that a spreadsheet's floats would add."""
     codes = ["htsnum", "chapter99", "tarifftype"]
-    return cleaning.normalize_codes(read_table(spark, data_dir, "sheet_rows").select(*SHEET_ORDER, *codes), codes)
+    return cleaning.normalize_codes(read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *codes), codes)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three date columns parsed strictly, with the number of values per row that are no dates."""
-    rows = read_table(spark, data_dir, "sheet_rows").select(*SHEET_ORDER, *DATE_FIELDS)
+    rows = read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *DATE_FIELDS)
     return cleaning.parse_dates(rows, DATE_FIELDS, count_column="n_unparsed")
 
 
@@ -38,25 +38,25 @@ def datetime_literals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def string_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's free-text notes as a safely quoted literal."""
-    notes = read_table(spark, data_dir, "sheet_rows").selectExpr(*SHEET_ORDER, "notes AS notes_literal")
+    notes = read_sheet_rows(spark, data_dir).selectExpr(*SHEET_ORDER, "notes AS notes_literal")
     return literals.string_literals(notes, ["notes_literal"])
 
 
 def sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell as the literal that its kind calls for, and each row as a tuple."""
-    rendered = literals.sql_literals(spread_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *FIELDS), FIELDS)
+    rendered = literals.sql_literals(read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *FIELDS), FIELDS)
     return rendered.withColumn("row_tuple", values_tuple(map(F.col, FIELDS)))
 
 
 def values_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of an ordinary typed table, ``lineitem``, as a tuple of all its columns."""
-    items = read_table(spark, data_dir, "lineitem", spread_by=["l_orderkey", "l_partkey"])
+    items = read_table(spark, data_dir, "lineitem")
     return literals.values_tuples(items, items.columns)
 
 
 def null_aware_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row as a tuple in which blanks are NULL and only the date columns are read as dates."""
-    rows = spread_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *FIELDS)
+    rows = read_sheet_rows(spark, data_dir).select(*SHEET_ORDER, *FIELDS)
     style = literals.LiteralStyle(null_columns=FIELDS, date_columns=DATE_FIELDS)
     counted = rows.withColumn("n_nulls", cleaning.count_blanks(rows, FIELDS))
     return literals.values_tuples(counted, FIELDS, style).select(*SHEET_ORDER, "row_tuple", "n_nulls")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetwright.operators import headers
 from sheetwright.operators.cleaning import clean_text
 from sheetwright.plans import profiling, revisions, sheet_checks, staging, workbooks, worksheets
-from sheetwright.queries.inputs import spread_sheet_rows
+from sheetwright.queries.inputs import read_sheet_rows
 from sheetwright.schema import COLUMNS, FIELDS
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_folder
@@ -13,7 +13,7 @@ from sheetwright.storage import scratch_folder
 
 def workbook_tab_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tab of every readable workbook, with its length and how many of the ten headers it has."""
-    attached = read_table(spark, data_dir, "workbooks", spread_by=["workbook_id"])
+    attached = read_table(spark, data_dir, "workbooks")
     return workbooks.catalog_tabs(attached.select("workbook_id", "content"))
 
 
@@ -35,60 +35,60 @@ def select_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of cell each column holds, and how wide their values get."""
-    return profiling.column_type_profile(spread_sheet_rows(spark, data_dir))
+    return profiling.column_type_profile(read_sheet_rows(spark, data_dir))
 
 
 def na_token_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that would vanish if the customary missing-value words were read as blanks."""
-    return profiling.na_token_losses(read_table(spark, data_dir, "sheet_rows"))
+    return profiling.na_token_losses(read_sheet_rows(spark, data_dir))
 
 
 def lost_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that lost their leading zero by being stored as numbers, with the full code to propose."""
     return profiling.lost_leading_zeros(
-        read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "tariff_rules")
+        read_sheet_rows(spark, data_dir), read_table(spark, data_dir, "tariff_rules")
     )
 
 
 def literal_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that SQL Server or sqlcmd would refuse or silently change."""
-    return profiling.literal_hazards(spread_sheet_rows(spark, data_dir))
+    return profiling.literal_hazards(read_sheet_rows(spark, data_dir))
 
 
 def heading_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved rules per work item, heading and country, with subtotals."""
-    return profiling.heading_count_rollup(spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))
+    return profiling.heading_count_rollup(read_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))
 
 
 def approx_distinct_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct rules and codes each heading has."""
-    return profiling.approx_distinct_rules(spread_sheet_rows(spark, data_dir))
+    return profiling.approx_distinct_rules(read_sheet_rows(spark, data_dir))
 
 
 def approx_tuple_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how large each tariff type's tuples are."""
-    return profiling.approx_tuple_sizes(spread_sheet_rows(spark, data_dir))
+    return profiling.approx_tuple_sizes(read_sheet_rows(spark, data_dir))
 
 
 def validate_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and faulty rows apart, and return each fault with its position."""
-    return staging.validate_sheet_rows(spread_sheet_rows(spark, data_dir), scratch_folder(spark, "validated-rows")).rows
+    return staging.validate_sheet_rows(read_sheet_rows(spark, data_dir), scratch_folder(spark, "validated-rows")).rows
 
 
 def sheet_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule keys that one worksheet lists with contradicting values."""
-    return sheet_checks.sheet_key_conflicts(spread_sheet_rows(spark, data_dir))
+    return sheet_checks.sheet_key_conflicts(read_sheet_rows(spark, data_dir))
 
 
 def sheet_scope_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per worksheet, the rows outside its work item's country, tariff type or headings."""
     work_items, criteria = read_table(spark, data_dir, "work_items"), read_table(spark, data_dir, "heading_criteria")
-    return sheet_checks.sheet_scope_check(read_table(spark, data_dir, "sheet_rows"), work_items, criteria)
+    return sheet_checks.sheet_scope_check(read_sheet_rows(spark, data_dir), work_items, criteria)
 
 
 def sheet_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each revised worksheet adds, removes or changes."""
-    return revisions.sheet_revision_diff(spread_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))
+    return revisions.sheet_revision_diff(read_sheet_rows(spark, data_dir), read_table(spark, data_dir, "sheets"))
 
 
 def sheet_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +98,9 @@ def sheet_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worksheets that were submitted again with few changes."""
-    return revisions.near_duplicate_sheets(spread_sheet_rows(spark, data_dir))
+    return revisions.near_duplicate_sheets(read_sheet_rows(spark, data_dir))
 
 
 def linked_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of work items that share rule keys."""
-    return revisions.linked_work_items(spread_sheet_rows(spark, data_dir))
+    return revisions.linked_work_items(read_sheet_rows(spark, data_dir))

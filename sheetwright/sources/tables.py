@@ -1,27 +1,8 @@
 """Reading the Parquet tables of a data folder."""
 
-from collections.abc import Sequence
-
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetwright.storage import is_folder, open_filesystem, qualify
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them.
-
-    Ahead of heavy work per row, name columns that vary from row to row in ``spread_by``. A scan cannot split a row
-    group, so a single file with fewer of them than there are cores is then shared out. No other table is shuffled.
-    """
-    location = qualify(spark, f"{folder}/{name}.parquet")
-    table = spark.read.parquet(location)
-    n_cores = spark.sparkContext.defaultParallelism
-    if spread_by and not is_folder(location) and _count_row_groups(location) < n_cores:
-        return table.repartition(n_cores, *spread_by)
-    return table
-
 
-def _count_row_groups(location: str) -> int:
-    filesystem, path = open_filesystem(location)
-    return pq.read_metadata(path, filesystem=filesystem).num_row_groups
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")

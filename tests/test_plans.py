@@ -5,10 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwright.operators.joins import lookup, tiled_join
+from sheetwright.operators.joins import lookup, salted_lookup, tiled_join
 from sheetwright.queries import exports, rules, scripts, values, worksheets
 from sheetwright.sources.files import list_files
-from sheetwright.sources.tables import read_table
 from tests.helpers import write_files
 
 
@@ -21,19 +20,11 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def folder_tables(spark, small_dir, tmp_path_factory) -> str:
-    """``sheet_rows`` as a folder of files, the way a large table is stored."""
-    data_dir = tmp_path_factory.mktemp("tables")
-    read_table(spark, small_dir, "sheet_rows").write.parquet(f"{data_dir}/sheet_rows.parquet")
-    return str(data_dir)
-
-
 @pytest.mark.parametrize(
     "query", [values.blank_to_null, values.parse_dates, values.sql_literals, values.null_aware_tuples]
 )
-def test_rendering_needs_neither_a_shuffle_nor_python(spark, folder_tables, plan_of, query):
-    assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, folder_tables)))
+def test_rendering_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of, query):
+    assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, small_dir)))
 
 
 @pytest.mark.parametrize(
@@ -78,3 +69,14 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_aggregated(spark,
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_salted_join_spreads_a_hot_null_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 50_000, 1, 8).withColumn("key", F.expr("if(id % 2 = 0, id, NULL)"))
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], salt_by="id")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()
+    assert sum(total for *_, total in per_task) == 25_000 + 25_000**2
+    assert max(n_rows for _, n_rows, _ in per_task) < 50_000 / 5
