@@ -1,9 +1,14 @@
-"""Run the jobs from a shell or with spark-submit. Each prints its published folder and its report as JSON."""
+"""Run the jobs from a shell or with spark-submit. Each prints its published folder and its report as JSON.
+
+A command that reads SQL files takes the output folder of an earlier command as its source. One that finds no input,
+or rejects all of it, exits with 1 and leaves its last good output current.
+"""
 
 import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +17,7 @@ from sheetwright.operators.literals import LiteralStyle
 from sheetwright.plans import (
     deployment,
     exports,
+    release,
     rows_files,
     rule_table,
     script_folders,
@@ -23,12 +29,15 @@ from sheetwright.queries.inputs import staged_sheet_rows
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.session import session_builder
 from sheetwright.sinks.output import JobResult
-from sheetwright.sources.files import read_folder
+from sheetwright.sources.files import read_texts
+from sheetwright.sources.published import current_version
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_scope
 
 _Job = Callable[..., JobResult]
 
+_CURRENT = "current"
+
 
 def _names(text: str) -> list[str]:
     """``a,b`` or ``[a], [b]`` as a list of names."""
@@ -45,7 +54,14 @@ def _on_table(job: _Job) -> _Job:
 
 
 def _on_files(job: _Job) -> _Job:
-    return lambda spark, source, output, **options: job(read_folder(spark, source), output, **options)
+    def on_files(spark: SparkSession, source: str, output: str, **options: object) -> JobResult:
+        return job(read_texts(script_folders.list_script_folders(spark, source)), output, **options)
+
+    return on_files
+
+
+def _needing_input(job: _Job) -> _Job:
+    return partial(job, allow_empty=False)
 
 
 def _on_standard_tables(job: _Job, *names: str) -> _Job:
@@ -81,22 +97,39 @@ _OPTIONS = {
     "order-by": {"type": _names, "help": "the columns that give the source order (default: sheet_id,row_no)"},
     "script-key": {"help": "the column with one script per value (default: work_item_id)"},
     "order": {"choices": ["natural", "name"], "help": "natural, the default, puts batch_2 before batch_10"},
+    "in-parts": {
+        "action": "store_false",
+        "dest": "single_file",
+        "help": "write each script as a folder of ordered parts, all in parallel, instead of as one file",
+    },
 }
 
 # Each command's job, what it does, and its options besides the source and the output folder.
 _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
-    "convert": (workbooks.convert_workbooks, "turn workbooks into rows files", ["tab", "table", "null-columns"]),
-    "index": (rows_files.index_rows_files, "give the tuples of rows files a RowId", []),
-    "batch": (rows_files.batch_rows_files, "cut rows files into INSERT batches", ["batch-size", "table", "columns"]),
-    "merge": (script_folders.merge_script_folders, "concatenate the files of a folder", ["order"]),
+    "convert": (
+        _needing_input(workbooks.convert_workbooks),
+        "turn workbooks into rows files",
+        ["tab", "table", "null-columns"],
+    ),
+    "index": (_needing_input(rows_files.index_rows_files), "give the tuples of rows files a RowId", ["in-parts"]),
+    "batch": (
+        _needing_input(rows_files.batch_rows_files),
+        "cut rows files into INSERT batches",
+        ["batch-size", "table", "columns"],
+    ),
+    "merge": (
+        _needing_input(script_folders.merge_script_folders),
+        "concatenate the files of a folder, or of each folder that batch wrote",
+        ["order", "in-parts"],
+    ),
     "workflow": (
-        workbooks.merge_workbook_batches,
+        _needing_input(workbooks.merge_workbook_batches),
         "turn workbooks into INSERT batches and one merged script per work item",
-        ["batch-size", "tab", "table", "null-columns"],
+        ["batch-size", "tab", "table", "null-columns", "in-parts"],
     ),
     "load": (workbooks.load_workbook_rows, "add new workbooks to a Parquet table", ["tab"]),
     "rebatch": (
-        _on_files(script_folders.rebatch_script_folders),
+        _on_files(_needing_input(script_folders.rebatch_script_folders)),
         "cut a folder of INSERT batches anew",
         ["batch-size", "table"],
     ),
@@ -108,7 +141,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "select-into": (
         _on_table(exports.export_select_into_scripts),
         "write the distinct rows of a Parquet table as SELECT INTO scripts",
-        ["table", "script-key", "columns", "order-by"],
+        ["table", "script-key", "columns", "order-by", "in-parts"],
     ),
     "stage": (
         _on_standard_tables(staging.stage_approved_rows, "sheet_rows", "sheets"),
@@ -117,6 +150,11 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     ),
     "insert": (_on_rule_table(rule_table.idempotent_insert, "staged"), "insert the rule keys that are new", []),
     "upsert": (_on_rule_table(rule_table.upsert_rules, "staged"), "merge approved corrections", []),
+    "release": (
+        _on_rule_table(release.release_open_items, "sheet_rows", "sheets", "work_items", "heading_criteria"),
+        "deploy the open work items in turn, keeping those that pass their checks",
+        [],
+    ),
     "rollback": (
         _on_rule_table(rule_table.rollback_withdrawn_items, "work_items"),
         "take out the rules of withdrawn work items",
@@ -137,7 +175,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "deploy-scripts": (
         _on_standard_tables(deployment.export_deployment_scripts, "staged", "work_items"),
         "write each work item's production script",
-        ["batch-size", "table"],
+        ["batch-size", "table", "in-parts"],
     ),
     "verify-scripts": (
         _on_standard_tables(verification.export_verification_scripts, "work_items", "heading_criteria"),
@@ -147,25 +185,38 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
 }
 
 
+def run_command(spark: SparkSession, command: str, source: str, output: str, **options: object) -> JobResult:
+    """Run one command from Python, and remove its scratch tables."""
+    job, _, _ = _COMMANDS[command]
+    with scratch_scope():
+        return job(spark, source, output, **options)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
-    job, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     try:
-        with scratch_scope():
-            result = job(spark or session_builder().getOrCreate(), source, output, **options)
+        print(_answer(spark or session_builder().getOrCreate(), **options))
     except (FileNotFoundError, ValueError) as error:
         print(f"sheetwright: {error}", file=sys.stderr)
         return 1
-    print(json.dumps({"folder": result.folder, **result.report}))
     return 0
 
 
+def _answer(spark: SparkSession, command: str, output: str, **options: object) -> str:
+    if command != _CURRENT:
+        result = run_command(spark, command, output=output, **options)
+        return json.dumps({"folder": result.folder, **result.report})
+    if version := current_version(spark, output):
+        return version.path.removeprefix("file:")
+    raise FileNotFoundError(f"Not an output folder: {output}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, summary, options) in _COMMANDS.items():
+    commands = parser.add_subparsers(required=True, metavar="command", dest="command")
+    commands.add_parser(_CURRENT, help="print the folder of the current version").add_argument("output")
+    for name, (_, summary, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        command.set_defaults(job=job)
         command.add_argument("source", help="the file or folder to read")
         command.add_argument("output", help="the folder in which to publish a new version")
         for option in options:

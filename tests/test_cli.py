@@ -4,7 +4,8 @@ import pytest
 
 from sheetwright.cli import main
 from sheetwright.schema import COLUMNS
-from tests.helpers import COLS, coded_sheet, files_in, local, statement, valid_tuple, write_files
+from sheetwright.sinks.output import OutputFolder
+from tests.helpers import COLS, coded_sheet, files_in, local, statement, tuples_of, valid_tuple, write_files
 from tests.xlsx_builder import rule_workbook
 
 
@@ -25,11 +26,60 @@ def test_the_commands_chain_from_a_workbook_to_one_script(tmp_path, run):
     indexed = run("index", f"{converted}/scripts")
     columns = ",".join(["RowId", *COLUMNS])
     batched = run("batch", f"{indexed}/scripts/rows.sql", "--batch-size", "1", "--table", "t", "--columns", columns)
-    merged = run("merge", f"{batched}/batches/rows.sql")
+    merged = run("merge", f"{batched}/batches/rows")
     statements = [f"INSERT INTO t ([RowId], {COLS}) VALUES \n ({i}, {valid_tuple(i + 6)[1:]};" for i in (1, 2)]
     assert files_in(merged, "scripts") == {"merged.sql": "\n".join(statements)}
 
 
+@pytest.mark.parametrize("index_options", [[], ["--in-parts"]])
+def test_the_commands_chain_over_an_inbox_by_their_output_folders(spark, tmp_path, capsys, run, index_options):
+    files = {"7/a.xlsx": rule_workbook(range(1, 12)), "7/b.xlsx": rule_workbook([5]), "8/notes.txt": "no workbook"}
+    converted = run("convert", write_files(tmp_path / "in", files))
+    assert tuples_of(spark.read.parquet(f"{converted}/quarantine"), "file_name") == [("8/notes.txt",)]
+    run("index", str((tmp_path / "convert").rename(tmp_path / "handed on")), *index_options)
+    run("batch", str(tmp_path / "index"), "--batch-size", "1", "--table", "t")
+    run("merge", str(tmp_path / "batch"))
+
+    def script(codes) -> str:
+        rows = (f"({i}, {valid_tuple(code)[1:]}" for i, code in enumerate(codes, 1))
+        return "\n".join(f"INSERT INTO t ([RowId], {COLS}) VALUES \n {row};" for row in rows)
+
+    assert main(["current", str(tmp_path / "merge")], spark) == 0
+    current = capsys.readouterr().out.strip()
+    assert files_in(current, "scripts") == {"7/a.sql": script(range(1, 12)), "7/b.sql": script([5])}
+
+
+# The bad inputs are made up for the test.
+@pytest.mark.parametrize(
+    ("command", "good", "failures"),
+    [
+        ("convert", "ok.xlsx", [("ok.xlsx --tab Nope", "no_tab"), ("old.xls", "unreadable"), ("bad", "cut.sql")]),
+        ("index", "rows.sql", [("old.xls", "no tuple in the 1 files")]),
+        ("batch", "rows.sql", [("bad", "1 other tuple lines")]),
+        ("merge", "bad", []),
+        ("rebatch", "batches", [("bad", "no batch file")]),
+    ],
+)
+def test_a_command_without_input_fails_and_keeps_its_last_output(spark, tmp_path, capsys, command, good, failures):
+    files = {"ok.xlsx": rule_workbook([1]), "old.xls": rule_workbook([1]), "rows.sql": valid_tuple()}
+    folder = write_files(tmp_path / "in", files | {"bad/cut.sql": "(N'cut", "batches/batch_0.sql": statement([1])})
+    write_files(tmp_path / "in" / "empty", {})
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    assert main([command, f"{folder}/{good}", output.path], spark) == 0
+    last_good = output.current()
+    for arguments, message in [*failures, ("empty", "no ")]:
+        source, *options = arguments.split()
+        assert main([command, f"{folder}/{source}", output.path, *options], spark) == 1
+        assert message in capsys.readouterr().err
+        assert output.current() == last_good
+
+
+def test_what_a_failed_command_left_is_no_input_for_the_next(spark, tmp_path, output, capsys):
+    assert main(["index", write_files(tmp_path / "in", {"notes": "no tuple"}), output], spark) == 1
+    assert main(["merge", output, str(tmp_path / "merged")], spark) == main(["current", output], spark) == 1
+    assert capsys.readouterr().err.count("No run has published") == 2
+
+
 def test_a_blank_export_date_is_null_on_request(tmp_path, run):
     folder = write_files(tmp_path / "in", {"rows.xlsx": rule_workbook([7])})
     merged = run("workflow", folder, "--null-columns", "ExportDate")
@@ -59,6 +109,7 @@ def test_changes_to_one_rule_table_build_on_each_other(spark, small_dir, output,
     [
         ("stage", "rows"),
         ("verify", "report"),
+        ("release", "report"),
         ("delta-batches", "batches"),
         ("deploy-scripts", "scripts"),
         ("verify-scripts", "scripts"),
