@@ -36,8 +36,9 @@ def text_udf(
 ) -> Callable[[Column], Column]:
     """A vectorised function of texts without nulls, whose working memory does not grow with Spark's batch size."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(byte_lengths(texts), slice_bytes)])
+    def over_slices(all_texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in all_texts:
+            yield from (compute(texts[rows]) for rows in slices(byte_lengths(texts), slice_bytes))
 
     return F.arrow_udf(over_slices, return_type)
 

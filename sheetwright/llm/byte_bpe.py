@@ -2,8 +2,8 @@
 
 import base64
 from array import array
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,7 @@ _LONGEST_CACHED = 64
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # Large enough that most slices recur within it, and so reach Python once.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 
 _ENCODED = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("token_ends", T.ArrayType(T.IntegerType()))
 _DECODED = T.StructType().add("decoded", T.BinaryType()).add("aligned", T.BooleanType())
@@ -39,15 +39,22 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", decode: bool = False) -> DataFrame:
     """Add ``token_ids``, and ``token_ends``: the offset in the text's UTF-8 at which each token stops.
 
+    With ``decode``, the columns of ``decode_tokens`` are added too, without sending the ids to a second Python worker.
     There are no special tokens. A null text counts as empty and gets empty arrays. Texts of any length are encoded
-    whole. Every row is encoded by itself, repeated ones too; columns with these two names are replaced.
+    whole. Every row is encoded by itself, repeated ones too; columns with these names are replaced.
     """
-    encoder = batches.per_worker(docs.sparkSession, Encoder, dict(ranks))
-    encode = batches.text_udf(lambda texts: encoder().encode(texts), _ENCODED, _SLICE_BYTES)
-    return batches.with_fields(docs, encode(batches.valid_text(text)), _ENCODED)
+    codec = batches.per_worker(docs.sparkSession, lambda shared: (Encoder(shared), Decoder(shared)), dict(ranks))
+    schema = T.StructType([*_ENCODED, *(_DECODED if decode else ())])
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = codec()
+        fields = encoder.encode(texts).flatten()
+        return pa.StructArray.from_arrays(fields + (decoder.decode(*fields).flatten() if decode else []), schema.names)
+
+    return batches.with_fields(docs, batches.text_udf(encode, schema, _SLICE_BYTES)(batches.valid_text(text)), schema)
 
 
 def decode_tokens(
@@ -62,9 +69,10 @@ def decode_tokens(
     decoder = batches.per_worker(rows.sparkSession, Decoder, dict(ranks))
 
     @F.arrow_udf(_DECODED)
-    def decode(token_ids: pa.Array, token_ends: pa.Array) -> pa.Array:
-        parts = batches.slices(token_ids.value_lengths().to_numpy())
-        return pa.concat_arrays([decoder().decode(token_ids[part], token_ends[part]) for part in parts])
+    def decode(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for token_ids, token_ends in columns:
+            for part in batches.slices(token_ids.value_lengths().to_numpy()):
+                yield decoder().decode(token_ids[part], token_ends[part])
 
     token_ids = F.coalesce(F.col(identifier(ids)), F.array()).cast("array<int>")
     token_ends = (F.col(identifier(ends)) if ends else F.lit(None)).cast("array<int>")
@@ -73,9 +81,10 @@ def decode_tokens(
 
 class Encoder:
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
         self._pretokenizer = Pretokenizer()
         self._token_lengths = batches.byte_lengths(_vocabulary(ranks))
+        # Not a method, which would keep the cache alive in a cycle after the worker has moved on to another job.
+        self._merge = partial(_packed_ids, ranks)
         self._merge_cached = lru_cache(CACHED_SLICES)(self._merge)
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
@@ -101,11 +110,6 @@ class Encoder:
         offsets = batches.offsets_of(np.fromiter(map(len, merged), np.int64, len(merged))) // ids.itemsize
         return pa.ListArray.from_arrays(offsets, ids).take(coded.indices)
 
-    def _merge(self, piece: bytes) -> bytes:
-        """The ids of one slice, packed. A slice that is a token is taken whole, even if no merges lead to it."""
-        tokens = [piece] if piece in self._ranks else merge_pairs(piece, self._ranks)
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
-
 
 class Decoder:
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -126,6 +130,12 @@ class Decoder:
         return pa.StructArray.from_arrays([decoded, aligned], _DECODED.names)
 
 
+def _packed_ids(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
+    """The ids of one slice. A slice that is a token is taken whole, even if no merges lead to it."""
+    tokens = [piece] if piece in ranks else merge_pairs(piece, ranks)
+    return array("i", [ranks[token] for token in tokens]).tobytes()
+
+
 def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Array:
     """The bytes of each id, and after them one entry for the unknown ids."""
     tokens = {rank: token for token, rank in ranks.items()}

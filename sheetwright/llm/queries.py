@@ -54,8 +54,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that those ids decode to."""
     ranks = byte_bpe.load_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode_tokens(encoded, ranks, ends="token_ends").select(
+    return byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
