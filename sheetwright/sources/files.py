@@ -60,10 +60,10 @@ def list_inputs(spark: SparkSession, path: str, recursive: bool = False) -> Data
     if is_folder(path):
         return list_files(spark, path, recursive=recursive)
     filesystem, plain_path = open_filesystem(path)
-    if not filesystem.get_file_info(plain_path).is_file:
+    if not (info := filesystem.get_file_info(plain_path)).is_file:
         raise FileNotFoundError(f"No such file or folder: {path}")
-    folder, _, name = path.rpartition("/")
-    return list_files(spark, folder).where(F.col("file_name") == name)
+    entry = {"folder": "", "file_name": info.base_name, "path": path, "n_bytes": info.size, "modified_at": info.mtime}
+    return spark.createDataFrame(pa.Table.from_pylist([entry], _ARROW_ENTRY), _ENTRY).drop("is_file")
 
 
 def by_directory(files: DataFrame) -> DataFrame:
