@@ -7,6 +7,7 @@ from page to page goes too, and prose inside ``<article>`` stays even if the nei
 Pages are paired and aligned as hashes of lines. Only the numbers of the lines to delete are joined back to the texts.
 """
 
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -30,6 +31,12 @@ _LINES = pa.list_(pa.struct({"text": pa.string(), "is_article_prose": pa.bool_()
 # Pages of one host that have the same lines, such as one article under several URLs, are compared as one.
 _SAME_PAGE = ("host", "outline")
 
+# How many pages on either side may become a page's partner.
+_REACH = 2
+
+# A neighbour that leaves less than this share of what another one leaves is taken to hold the same article.
+_COPY_SHARE = 0.25
+
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """For each row: its id and URL, the main ``text`` with one block per line, and ``n_chars``.
@@ -58,9 +65,9 @@ def page_lines(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
 def shared_lines(lines: DataFrame) -> DataFrame:
     """For the pages that lose lines to their partner: ``row_key``, and the numbers of those ``shared`` lines.
 
-    The pages of a host are sorted by path. The partner is the neighbour whose path starts most like the page's own,
-    the earlier one if both do alike. A neighbour that would leave nothing of the page holds the same article, and is
-    passed over. Sorting is by ranges, so a very large host is spread over many tasks.
+    The pages of a host are sorted by path. The partner is the neighbour whose path starts most like the page's own;
+    ties go to the closer one, then the earlier. Near copies are passed over if another neighbour shows what the
+    template is. Sorting is by ranges, so a very large host is spread over many tasks.
     """
     url = string_column("url")
     hashed = lines.select(
@@ -69,6 +76,7 @@ def shared_lines(lines: DataFrame) -> DataFrame:
         F.xxhash64("lines").alias("outline"),
         path_of(url).alias("path"),
         F.transform("lines.text", lambda text: F.xxhash64(text)).alias("hashes"),
+        F.transform("lines.text", lambda text: F.length(text)).alias("lengths"),
         F.col("lines.is_article_prose").alias("protected"),
     )
     hashed = materialize(hashed.dropna(subset="host"), "line-hashes")
@@ -76,11 +84,12 @@ def shared_lines(lines: DataFrame) -> DataFrame:
     distinct, n_pages = materialize_counted(distinct, "distinct-pages")
     placed = add_row_id(distinct, ["path", "outline"], ["host"], "place", n_rows=n_pages)
 
-    # Each page visits its own place and the two beside it, so no more than three pages ever meet.
-    visitors = placed.select("*", F.explode(F.lit([-1, 0, 1])).alias("side"))
+    # Each page visits its own place and those within reach, so only a handful ever meet.
+    visitors = placed.select("*", F.explode(F.sequence(F.lit(-_REACH), F.lit(_REACH))).alias("side"))
+    visitor = F.struct(F.abs("side").alias("distance"), "side", "path", "hashes", "lengths", "protected")
     meetings = visitors.groupBy("host", F.col("place") - F.col("side")).agg(
         F.max(F.when(F.col("side") == 0, F.col("outline"))).alias("outline"),
-        F.sort_array(F.collect_list(F.struct("side", "path", "hashes", "protected"))).alias("pages"),
+        F.sort_array(F.collect_list(visitor)).alias("pages"),
     )
     shared = F.arrow_udf(_difference_all, "array<int>")("pages").alias("shared")
     losses = materialize(meetings.dropna(subset="outline").select(*_SAME_PAGE, shared), "differences").dropna()
@@ -92,12 +101,24 @@ def _difference_all(meetings: pa.Array) -> pa.Array:
 
 
 def _difference(pages: pa.StructArray) -> np.ndarray | None:
-    sides, paths, hashes, protected = pages.flatten()
-    own, paths = sides.to_pylist().index(0), paths.cast(pa.binary()).to_pylist()
-    neighbours = (i for i in range(len(pages)) if i != own)
-    for neighbour in sorted(neighbours, key=lambda i: -len(commonprefix([paths[i], paths[own]]))):
-        shared = common_subsequence(hashes[own].values.to_numpy(), hashes[neighbour].values.to_numpy())
-        if len(shared) < len(hashes[own]):
-            deleted = shared[~batches.as_mask(protected[own].values)[shared]]
-            return deleted.astype(np.int32) if len(deleted) else None
-    return None
+    """The lines to delete from the first of these pages, or None if there are none."""
+    *_, paths, hashes, lengths, protected = pages.flatten()
+    paths, own_hashes = paths.cast(pa.binary()).to_pylist(), hashes[0].values.to_numpy()
+    nearest_first = sorted(range(1, len(pages)), key=lambda i: -len(commonprefix([paths[i], paths[0]])))
+    alignments = (common_subsequence(own_hashes, hashes[i].values.to_numpy()) for i in nearest_first)
+    shared = _first_that_is_no_copy(alignments, lengths[0].values.to_numpy())
+    deleted = shared[~batches.as_mask(protected[0].values)[shared]]
+    return deleted.astype(np.int32) if len(deleted) else None
+
+
+def _first_that_is_no_copy(alignments: Iterator[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+    """The other neighbours are aligned only if the nearest leaves so little that it could be a copy."""
+
+    def chars_left(shared: np.ndarray) -> int:
+        return lengths.sum() - lengths[shared].sum()
+
+    nearest = next(alignments, np.empty(0, int))
+    if chars_left(nearest) >= _COPY_SHARE * lengths.sum():
+        return nearest
+    related = [shared for shared in (nearest, *alignments) if len(shared)]
+    return next(shared for shared in related if chars_left(shared) >= _COPY_SHARE * max(map(chars_left, related)))
