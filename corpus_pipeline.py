@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text."""
     ranks = llm.load_ranks(queries.tokenizer_file(queries.BYTE_RANKS))
-    decoded = llm.decode_tokens(llm.encode_texts(docs, ranks), ranks, ends="token_ends")
+    decoded = llm.encode_texts(docs, ranks, decode=True)
     restored = F.col("aligned") & (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
     n_tokens = F.size("token_ids").cast("long")
     return decoded.select("doc_id", "source", "token_ids", n_tokens.alias("n_tokens"), restored.alias("round_trips"))
