@@ -52,5 +52,7 @@ def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFr
 
     Repeated rows collapse into one before the shuffle, which the join shares, so a text moves once.
     """
-    rows = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
+    # The join would otherwise cast the key to make its fields nullable, and shuffle again by the result.
+    same_type = decisions.schema["row_key"].dataType.toNullable()
+    rows = docs.select(key.cast(same_type).alias("row_key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["row_key"]).join(decisions, "row_key")
