@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.llm.documents import text_or_empty
+from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import Running, with_running
-from sheetwright.storage import materialize
+from sheetwright.storage import materialize, materialize_counted
 
 ROLE_SLOT = "{role}"
+TURNS_PER_PART = 1000
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,8 @@ class ChatTemplate:
         markers = [self.begin, *(text for role in formats for text in (role.prefix, role.suffix))]
         if not all(opening.startswith(controls) and "\0".join(markers).count(opening) == 1 for opening in openings):
             raise ValueError("Every prefix must start with a control string and occur nowhere else in the template")
+        if self.begin and any(opening.startswith(self.begin) for opening in openings):
+            raise ValueError("No prefix may start like the beginning of a conversation")
         if not self.other.prefix.partition(ROLE_SLOT)[2].startswith(controls):
             raise ValueError(f"The prefix of other roles needs {ROLE_SLOT}, followed by a control string")
         if unknown := {*self.first, *(name for role in formats for name in role.then)} - set(self.roles):
@@ -85,20 +89,31 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """One row per conversation: its ``segments`` of (text, loss), their ``formatted`` whole, and its validation.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Each conversation with its validation, its ``segments`` of (text, loss), and their ``formatted`` whole.
 
-    Invalid conversations are formatted too, so filter on ``valid`` as needed. For conversations that are too long to
-    be one row, use ``emit_segments`` and ``validate_conversations``, which never gather one.
+    A conversation of more than ``turns_per_part`` turns goes on in further rows, so that no task gathers it: ``part``
+    counts from 0, ``n_parts`` says how many there are, and turns of equal number and role stay together. Invalid
+    conversations are formatted too, so filter on ``valid`` as needed.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "segments")))
-    segments = F.concat(F.array(_segment(F.lit(template.begin), False)), F.flatten(in_order["segments"]))
-    # Grouping by the key that the join uses lets both share one shuffle of the texts.
-    conversation = F.struct("conv_id").alias("conversation")
-    gathered = emit_segments(turns, template).groupBy(conversation).agg(segments.alias("segments"))
-    verdicts = validate_conversations(turns, template)
-    joined = gathered.join(verdicts.select(conversation, "*"), "conversation")
-    return joined.select(*verdicts.columns, "segments", F.array_join("segments.text", "").alias("formatted"))
+    steps = _run_machine(turns, template).withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
+    steps = materialize(steps, "chat-states")
+    verdicts = _verdicts(steps, F.count_distinct("part").alias("n_parts"))
+    parts = lookup(steps.select("conv_id", "part").distinct(), verdicts, ["conv_id"])
+    # Stored by itself so that Spark sees how small it usually is, and need not shuffle the texts to join it.
+    later_turns = materialize(steps.where("part > 0").select("conv_id", "place", "part"), "later-turns")
+    emitted = emit_segments(turns, template).withColumn("place", _place())
+    placed = lookup(emitted, later_turns, ["conv_id", "place"], "left").fillna(0, ["part"])
+
+    # Grouping by the very key that the join uses lets both share one shuffle of the texts.
+    key = F.struct("conv_id", "part").cast(parts.select("conv_id", "part").schema.toNullable()).alias("key")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "segments")))["segments"])
+    gathered = placed.groupBy(key).agg(in_order.alias("segments")).join(parts.select(key, "*"), "key")
+    begin = F.when(F.col("part") == 0, F.array(_segment(F.lit(template.begin), False))).otherwise(F.array())
+    begun = gathered.select(*parts.columns, F.concat(begin, "segments").alias("segments"))
+    return begun.withColumn("formatted", F.array_join("segments.text", ""))
 
 
 def emit_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -122,28 +137,11 @@ def validate_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT)
     ``first_bad_turn`` counts from 1 and is null if every transition is allowed. ``complete`` tells whether the last
     role may end a conversation. Only roles are read, and a very long conversation is spread over many tasks.
     """
-    place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role").alias("place")
-    steps = materialize(_standard(turns).groupBy("conv_id", place).agg(F.count("*").alias("n")), "chat-steps")
-    running = {"n_before": Running("sum", "n"), "previous": Running("max", "place")}
-    walked = with_running(steps, ["place"], ["conv_id"], running)
-
-    role, position = F.col("place.role"), F.coalesce("n_before", F.lit(0)) + 1
-
-    def allowed_after(state: Column) -> Column:
-        return _by_state(state, template, lambda before: role.isin(*before.then))
-
-    allowed = F.when(F.isnull("previous"), role.isin(*template.first)).otherwise(allowed_after(F.col("previous.role")))
-    bad_turn = F.when(~allowed, position).when((F.col("n") > 1) & ~allowed_after(role), position + 1)
-    verdicts = walked.groupBy("conv_id").agg(
-        F.sum("n").alias("n_turns"),
-        F.min(bad_turn).alias("first_bad_turn"),
-        F.max_by(_by_state(role, template, lambda last: F.lit(last.may_end)), position).alias("complete"),
-    )
-    return verdicts.withColumn("valid", F.isnull("first_bad_turn") & F.col("complete"))
+    return _verdicts(_run_machine(turns, template))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """Read formatted text back into an array of (role, text)."""
+    """Read a formatted conversation, or a part of one, back into an array of (role, text)."""
 
     def body(piece: Column, n_before: Column, role: RoleFormat) -> Column:
         return unescape(piece.substr(n_before + 1, F.length(piece) - n_before - len(role.suffix)), template)
@@ -158,7 +156,8 @@ def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
             parsed = F.when(piece.startswith(role.prefix), as_known).otherwise(parsed)
         return parsed
 
-    after_begin = F.substr(formatted, F.lit(len(template.begin) + 1))
+    n_begin = F.when(formatted.startswith(template.begin), len(template.begin)).otherwise(0)
+    after_begin = F.substr(formatted, n_begin + 1)
     pieces = F.split(after_begin, f"(?={'|'.join(map(re.escape, template.openings()))})")
     return F.transform(F.array_remove(pieces, ""), turn)
 
@@ -180,6 +179,33 @@ def unescape(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return F.regexp_replace(text, f"(?s){re.escape(template.escape)}(.)", "$1")
 
 
+def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For the ``n`` turns at each place: their ``position`` from 1, the first ``bad_turn`` among them, ``may_end``."""
+    counted = _standard(turns).groupBy("conv_id", _place()).agg(F.count("*").alias("n"))
+    steps, n_steps = materialize_counted(counted, "chat-steps")
+    running = {"n_before": Running("sum", "n"), "previous": Running("max", "place")}
+    walked = with_running(steps, ["place"], ["conv_id"], running, n_steps)
+    role, position = F.col("place.role"), F.coalesce("n_before", F.lit(0)) + 1
+
+    def allowed_after(state: Column) -> Column:
+        return _by_state(state, template, lambda before: role.isin(*before.then))
+
+    allowed = F.when(F.isnull("previous"), role.isin(*template.first)).otherwise(allowed_after(F.col("previous.role")))
+    bad_turn = F.when(~allowed, position).when((F.col("n") > 1) & ~allowed_after(role), position + 1)
+    may_end = _by_state(role, template, lambda state: F.lit(state.may_end))
+    return walked.withColumns({"position": position, "bad_turn": bad_turn, "may_end": may_end}).drop(*running)
+
+
+def _verdicts(steps: DataFrame, *more: Column) -> DataFrame:
+    figures = [F.sum("n").alias("n_turns"), F.min("bad_turn").alias("first_bad_turn")]
+    verdicts = steps.groupBy("conv_id").agg(*more, *figures, F.max_by("may_end", "position").alias("complete"))
+    return verdicts.withColumn("valid", F.isnull("first_bad_turn") & F.col("complete"))
+
+
+def _place() -> Column:
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role").alias("place")
+
+
 def _standard(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
 

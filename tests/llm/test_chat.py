@@ -85,6 +85,15 @@ def test_a_conversation_that_spans_many_tasks_is_validated_as_one(spark):
     assert tuples_of(validate_conversations(turns)) == [(7, 50_000, 40_002, True, False)]
 
 
+def test_a_long_conversation_goes_on_in_parts_that_join_up_to_it(spark):
+    turns = conversations(spark, [[(("user", "assistant")[i % 2], f"<s>{i}") for i in range(n)] for n in (8, 3)])
+    [(whole,), _] = tuples_of(format_conversations(turns).orderBy("conv_id"), "formatted")
+    parts = format_conversations(turns, turns_per_part=3).orderBy("conv_id", "part")
+    rows = tuples_of(parts.select("formatted", "part", "n_parts", "valid", F.size(parse_turns(F.col("formatted")))))
+    assert [row[1:] for row in rows] == [(0, 3, True, 3), (1, 3, True, 3), (2, 3, True, 2), (0, 1, False, 3)]
+    assert "".join(row[0] for row in rows[:3]) == whole
+
+
 def test_ties_repeats_and_nulls_have_one_order(spark):
     rows = [(None, None, "user", "last"), (None, 5, "user", "b"), (None, 5, "user", "a"), (None, 5, "user", "a")]
     formatted = format_conversations(frame(spark, rows, TURNS).withColumns({"segments": F.lit(1), "valid": F.lit(2)}))
