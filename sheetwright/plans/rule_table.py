@@ -6,7 +6,7 @@ padding matter, null equals the empty string, and timestamps count to the second
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetwright.functions.cells import Cell, map_cells, view_column
@@ -75,12 +75,14 @@ def idempotent_insert(table: RuleTable, staged: DataFrame) -> JobResult:
     """
     version = table.begin_change("insert")
     before = table.read()
-    offered = version.write_table("offered", first_of_each_key(staged), n_staged=total("n_staged"))
-    additions = with_typed_dates(not_yet_stored(offered, before)).select(*RULE_COLUMNS)
-    n_inserted = F.count("*")
-    result = table.append(version, additions, n_inserted=n_inserted, n_skipped=version.report["n_staged"] - n_inserted)
-    stored, inserted = before.withColumn("inserted", F.lit(False)), result.rows.withColumn("inserted", F.lit(True))
-    return result.with_rows(stored.union(inserted))
+    stored_keys = stored_text(before, fields=RULE_KEY).distinct().withColumn("is_stored", F.lit(True))
+    # Counted in the stage that writes, where a retried task counts only once.
+    seen = Observation()
+    offered = first_of_each_key(staged).join(stored_keys, list(RULE_KEY), "left")
+    lacking = offered.observe(seen, total("n_staged").alias("n_staged")).where("is_stored IS NULL")
+    added = table.rows.add(version, with_typed_dates(lacking).select(*RULE_COLUMNS), n_inserted=F.count("*"))
+    version.report |= seen.get | {"n_skipped": seen.get["n_staged"] - version.report["n_inserted"]}
+    return version.publish(before.withColumn("inserted", F.lit(False)).union(added.withColumn("inserted", F.lit(True))))
 
 
 def upsert_rules(table: RuleTable, staged: DataFrame) -> JobResult:

@@ -112,22 +112,22 @@ class VersionedTable(OutputFolder):
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
         super().__init__(spark, path)
         self.schema = schema
-        self._rows = GrowingTable(self, "rows", schema)
+        self.rows = GrowingTable(self, "rows", schema)
 
     def parts(self) -> list[Part]:
-        return self._rows.parts()
+        return self.rows.parts()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or at the version numbered ``as_of``."""
-        return self._rows.read(as_of)
+        return self.rows.read(as_of)
 
     def replace(self, version: Version, rows: DataFrame, **figures: Column) -> JobResult:
         """Publish ``version`` with these rows as the whole table."""
-        return version.publish(self._rows.add(version, rows, replace=True, **figures))
+        return version.publish(self.rows.add(version, rows, replace=True, **figures))
 
     def append(self, version: Version, rows: DataFrame, **figures: Column) -> JobResult:
         """Publish ``version`` with these rows added to the table."""
-        return version.publish(self._rows.add(version, rows, **figures))
+        return version.publish(self.rows.add(version, rows, **figures))
 
     def restore(self, as_of: int) -> JobResult:
         """Make the table again what it was at an earlier version."""
