@@ -34,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OPEN_MARKUP = re.compile(r"<[A-Za-z!/?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A numeric reference beyond Unicode, which Python could refuse to convert for its length.
@@ -120,6 +121,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Browsers drop a tag or comment that never ends. The base class would make text of it, in quadratic time."""
+        if _OPEN_MARKUP.match(self.rawdata):
+            self.reset()
         super().close()
         self._end_line()
 

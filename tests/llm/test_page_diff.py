@@ -45,9 +45,11 @@ def extracted(spark, pages: dict[str, str]) -> list[str]:
         ("<p><a href=a>Home</a> | <a href=b>About</a><p>See <a href=c>this</a>.", ["See this."]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         ("a<![if !IE]>b<![odd]>c", ["abc"]),
+        ("<p>text" + "<a " * 50_000, ["text"]),
+        ("<p>text" + "<!--" * 50_000, ["text"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_markup_alone_removes_what_it_labels(markup, lines):
     assert [line.text for line in read_page(markup)] == lines
