@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import compress, count, pairwise
 
 
 def merge_pairs[Word: (str, bytes)](word: Word, ranks: Mapping[Word, float]) -> list[Word]:
     """The parts that are left of a word when no more of them can be joined."""
-    joined = {middle for _, _, middle, _ in merges(word, ranks)}
-    return [word[start:stop] for start, stop in pairwise([i for i in range(len(word) + 1) if i not in joined])]
+    is_border = [True] * (len(word) + 1)
+    for _, _, middle, _ in merges(word, ranks):
+        is_border[middle] = False
+    return [word[start:stop] for start, stop in pairwise(compress(count(), is_border))]
 
 
 def merges[Word: (str, bytes)](word: Word, ranks: Mapping[Word, float]) -> Iterator[tuple[float, int, int, int]]:
@@ -19,7 +21,8 @@ def merges[Word: (str, bytes)](word: Word, ranks: Mapping[Word, float]) -> Itera
     size = len(word)
     stop_of = list(range(1, size + 2))  # by the start of a part; 0 once the part has been absorbed
     start_of = list(range(-1, size))  # by the stop of a part
-    joins = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    pairs = zip(start_of[1:], stop_of, stop_of[1:size])
+    joins = [(rank, i, j, k) for i, j, k in pairs if (rank := ranks.get(word[i:k])) is not None]
     heapify(joins)
     while joins:
         _, start, middle, stop = join = heappop(joins)
