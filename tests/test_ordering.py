@@ -44,6 +44,13 @@ def test_text_is_ordered_by_code_point_with_nulls_first(spark, texts):
     assert bag(numbered) == Counter((text, i) for i, text in enumerate(in_order, 1))
 
 
+@pytest.mark.parametrize("n_rows", [None, 0, 10**6])
+def test_ids_depend_neither_on_shortened_cut_points_nor_on_the_count_given(spark, n_rows):
+    rows = [("x" * (398 + i % 5), i, 0) for i in range(600)]
+    numbered = add_row_id(frame(spark, rows, SCHEMA), ["position"], ["grp"], n_rows=n_rows)
+    assert bag(numbered) == Counter((*row, i) for members in by_group(rows) for i, row in enumerate(members, 1))
+
+
 def test_a_group_of_any_type_can_span_ranges(spark):
     groups = {
         "moment": "TIMESTAMP_NTZ '2026-03-08 02:30:00.123456'",
