@@ -4,6 +4,7 @@ A host whose documents mostly fail the rules is likely to be a poor source even
 documents prove little, so each host's failure rate is shrunk towards a beta prior that is fitted to all hosts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,14 +71,14 @@ def measure_documents(
         host_of(string_column(host)).alias("host"),
         text_or_empty(text).alias("text"),
         words_of(text_or_empty(text)).alias("words"),
-    )
+    ).withColumn("windows", _sorted_windows(F.col("words")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("windows")),
     }
     counted = texts.select("id", "host", *(count.cast("long").alias(name) for name, count in counts.items()))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -114,23 +115,40 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
     return BetaPrior(mean, min(max(strength, weakest), strongest))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so the time stays near linear however long the text."""
+def _sorted_windows(words: Column) -> Column:
+    """One integer per window, its hash in the high half and its start in the low one, so that they sort quickly."""
     n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    shifted = [F.slice(words, shift + 1, n_windows).alias(f"w{shift}") for shift in range(WINDOW_WORDS)]
 
-    def window(zipped: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", *(zipped[f"w{shift}"] for shift in range(WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, start)), 32) + start
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            return (one["words"] == F.get(windows, i - 1)["words"]) | (one["words"] == F.get(windows, i + 1)["words"])
+    return F.sort_array(F.transform(F.slice(words, 1, n_windows), packed))
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Only the windows that share a hash are compared by their words. The time is near linear in the text."""
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_at(words, start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return let(let(F.sort_array(F.transform(F.arrays_zip(*shifted), window)), repeated_starts), covered)
+    suspects = F.sort_array(F.transform(_with_twin(windows, lambda packed: F.shiftright(packed, 32)), spelled))
+    repeated = let(suspects, lambda bound: _with_twin(bound, lambda window: window["words"]))
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start + shift) for shift in range(WINDOW_WORDS)]
+
+
+def _with_twin(in_order: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key equals that of a neighbour."""
+
+    def has_twin(one: Column, i: Column) -> Column:
+        return (key(one) == key(F.get(in_order, i - 1))) | (key(one) == key(F.get(in_order, i + 1)))
+
+    return F.filter(in_order, has_twin)

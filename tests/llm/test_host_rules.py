@@ -31,6 +31,12 @@ def test_counts_equal_plain_loops(spark):
     assert tuples_of(measured) == list(map(plain_counts, texts))
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    """Among this many different windows, about twenty pairs agree in the 32 bits that they are sorted by."""
+    text = " ".join(map(str, range(400_000)))
+    assert tuples_of(measure_documents(documents(spark, [text])), "n_words", "n_repeat_words") == [(400_000, 0)]
+
+
 def test_a_bad_host_loses_its_good_documents_but_bad_luck_does_not(spark):
     hosts = {f"site{i}.example": (40, i % 8) for i in range(30)}
     hosts |= {"https://user@SPAM.example:8080/a?b": (5, 95), "unlucky.example": (1, 2), None: (1, 30)}
