@@ -36,8 +36,8 @@ class SimHashSettings:
     """Only the first two change the result.
 
     With 3 ``matching_blocks`` and a distance of 3, a fingerprint enters 20 buckets with keys of about 32 bits, which
-    suits up to some tens of billions of fingerprints. Buckets of up to ``max_joined`` members are joined pair by pair,
-    and those of up to ``max_gathered`` are linked within a task.
+    suits up to a few billion fingerprints; 4 gives 35 buckets and 36 bits. Buckets of up to ``max_joined`` members are
+    joined pair by pair, and those of up to ``max_gathered`` are linked within a task.
     """
 
     shingle_words: int = 3
