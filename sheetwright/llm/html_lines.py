@@ -158,15 +158,18 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Plac
         changes |= {"in_main": True, "furniture_depth": 0}
     elif tag == "header" and (outer.in_article or outer.in_main):
         changes["in_article_header"] = True
-    elif tag in _FURNITURE_TAGS or tag not in ("html", "body") and _is_named_as_furniture(attributes, outer):
+    elif tag in _FURNITURE_TAGS or _is_named_as_furniture(tag, attributes, outer):
         changes["furniture_depth"] = outer.furniture_depth + 1
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         changes["in_article"] = True
     return replace(outer, **changes) if changes else outer
 
 
-def _is_named_as_furniture(attributes: dict[str, str | None], outer: _Place) -> bool:
-    for attribute in ("class", "id", "role"):
+def _is_named_as_furniture(tag: str, attributes: dict[str, str | None], outer: _Place) -> bool:
+    """Names say nothing on the whole page or in highlighted code, and a heading's id merely repeats its words."""
+    if not attributes or tag in ("html", "body") or outer.block == "pre":
+        return False
+    for attribute in ("class", "role") if tag in _HEADINGS else ("class", "id", "role"):
         for name in (attributes.get(attribute) or "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS:

@@ -47,9 +47,10 @@ def extracted(spark, pages: dict[str, str]) -> list[str]:
         ("a<![if !IE]>b<![odd]>c", ["abc"]),
         ("<p>text" + "<a " * 50_000, ["text"]),
         ("<p>text" + "<!--" * 50_000, ["text"]),
+        ("<h2 id=related-work>Related</h2><pre>x <span class=comment># why</span></pre>", ["Related", "x # why"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(16),
+    ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
 def test_markup_alone_removes_what_it_labels(markup, lines):
     assert [line.text for line in read_page(markup)] == lines
