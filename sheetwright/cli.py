@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE
@@ -196,7 +197,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     try:
         print(_answer(spark or session_builder().getOrCreate(), **options))
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"sheetwright: {error}", file=sys.stderr)
         return 1
     return 0

@@ -119,7 +119,9 @@ def test_commands_on_the_standard_tables_publish_their_output(small_dir, run, co
     assert any((local(run(command, small_dir)) / written).iterdir())
 
 
-@pytest.mark.parametrize(("options", "message"), [([], "No such file"), (["--batch-size", "0"], "batch size")])
-def test_bad_input_is_reported_without_a_traceback(spark, tmp_path, output, capsys, options, message):
-    assert main(["batch", str(tmp_path / "absent"), output, *options], spark) == 1
+@pytest.mark.parametrize(
+    ("command", "message"), [("batch", "No such file"), ("batch --batch-size 0", "batch size"), ("export", "not exist")]
+)
+def test_bad_input_is_reported_without_a_traceback(spark, tmp_path, output, capsys, command, message):
+    assert main([*command.split(), str(tmp_path / "absent"), output], spark) == 1
     assert message in capsys.readouterr().err
