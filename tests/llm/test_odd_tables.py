@@ -80,18 +80,23 @@ def test_the_last_stage_encodes_every_row_and_flags_bytes_that_are_not_text(spar
     assert corpus_pipeline.encode_tokens(spark, no_docs, small_dir).collect() == []
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir):
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, tmp_path):
     def ids(rows) -> set[int]:
         return {doc_id for (doc_id,) in tuples_of(rows, "doc_id")}
 
-    docs = read_table(spark, medium_dir, "documents")
-    good = docs.where(F.col("doc_id").isin(ids(queries.quality_scores(spark, medium_dir).where("predicted = 1"))))
+    given, data_dir = read_table(spark, small_dir, "documents"), str(tmp_path)
+    near_copies = given.withColumns({"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" again"))})
+    given.union(near_copies).write.parquet(f"{data_dir}/documents.parquet")
+    read_table(spark, small_dir, "labels").write.parquet(f"{data_dir}/labels.parquet")
+
+    docs = read_table(spark, data_dir, "documents")
+    good = docs.where(F.col("doc_id").isin(ids(queries.quality_scores(spark, data_dir).where("predicted = 1"))))
     distinct = good.where(F.col("doc_id").isin(ids(good.groupBy("text").agg(F.max("doc_id").alias("doc_id")))))
     unlike = distinct.where(F.col("doc_id").isin(ids(llm.find_near_copies(distinct).where("doc_id = component_id"))))
     planned = Counter(dict(tuples_of(llm.plan_mixture(unlike, queries.SOURCE_WEIGHTS), "doc_id", "taken")))
     assert docs.count() > good.count() > distinct.count() > unlike.count()
 
-    encoded, taken = corpus_pipeline.run(spark, medium_dir), Counter()
+    encoded, taken = corpus_pipeline.run(spark, data_dir), Counter()
     decoded = llm.decode_tokens(encoded, llm.load_ranks(tokenizer_path(queries.BYTE_RANKS)))
     for doc_id, text in tuples_of(decoded, "doc_id", "decoded"):
         taken[doc_id] += len(words_in(text.decode()))
