@@ -111,7 +111,7 @@ def rollback_withdrawn_items(table: RuleTable, work_items: DataFrame) -> JobResu
     """Delete the rules that withdrawn work items loaded, after saving them in the version's ``backup`` table."""
     version = table.begin("rollback")
     rules = table.read()
-    withdrawn = work_items.where("item_state = 'withdrawn'").select("work_item_id")
+    withdrawn = work_items.where("item_state = 'withdrawn'").select("work_item_id").distinct()
     # Rules without a work item, often the majority, always stay and so go around the join.
     owned, unowned = rules.where("work_item_id IS NOT NULL"), rules.where("work_item_id IS NULL")
     marked = salted_lookup(owned, withdrawn.withColumn("is_withdrawn", F.lit(True)), ["work_item_id"], "htsnum", "left")

@@ -64,8 +64,8 @@ class _Tab:
 def read_sheet(spark: SparkSession, source: str, tab: str, columns: Columns) -> DataFrame:
     """One tab of a workbook, or of all in a folder, as one table of cells with each row's origin.
 
-    A strict reader for use in a chain of operators: computing it fails, naming the file, if a workbook is
-    unreadable or lacks the tab or a column. The jobs in ``plans.workbooks`` quarantine such workbooks instead.
+    A strict reader for use in a chain of operators: computing it fails, naming the file, if one is no readable
+    workbook or lacks the tab or a column. The jobs in ``plans.workbooks`` quarantine such files instead.
     """
     decoded = _with_status(decode_sheet(list_workbooks(spark, source), tab, columns), outer_names(columns))
     problem = "raise_error(concat_ws(' ', 'Cannot read', concat(file_name, ':'), status, problem_columns))"
