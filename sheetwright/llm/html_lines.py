@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -48,8 +47,7 @@ class Line(NamedTuple):
     is_article_prose: bool
 
 
-@dataclass(frozen=True, slots=True)
-class _Place:
+class _Place(NamedTuple):
     """What the enclosing elements say about the text inside them."""
 
     block: str = "body"
@@ -116,6 +114,10 @@ class _LineReader(HTMLParser):
         if not place.unread:
             self._parts.append((data, place))
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line and column numbers are never asked for, so they are not counted."""
+        return j
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers skip ``<![...>`` like a comment, whereas the base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(i, report)
@@ -150,7 +152,7 @@ class _LineReader(HTMLParser):
 
 def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place:
     changes: dict[str, object] = {"block": tag} if tag in _BLOCKS else {}
-    if tag in _UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
+    if tag in _UNREAD or "hidden" in attributes or (style := attributes.get("style")) and _INVISIBLE.search(style):
         changes["unread"] = True
     if tag == "a" and "href" in attributes:
         changes["in_link"] = True
@@ -162,7 +164,7 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Plac
         changes["furniture_depth"] = outer.furniture_depth + 1
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         changes["in_article"] = True
-    return replace(outer, **changes) if changes else outer
+    return outer._replace(**changes) if changes else outer
 
 
 def _is_named_as_furniture(tag: str, attributes: dict[str, str | None], outer: _Place) -> bool:
