@@ -3,7 +3,6 @@
 import base64
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -83,9 +82,7 @@ class Encoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._pretokenizer = Pretokenizer()
         self._token_lengths = batches.byte_lengths(_vocabulary(ranks))
-        # Not a method, which would keep the cache alive in a cycle after the worker has moved on to another job.
-        self._merge = partial(_packed_ids, ranks)
-        self._merge_cached = lru_cache(CACHED_SLICES)(self._merge)
+        self._merged = _MergeCache(ranks)
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         utf8, text_offsets = batches.joined_bytes(texts), batches.offsets_of(batches.byte_lengths(texts))
@@ -102,10 +99,7 @@ class Encoder:
     def _merge_all(self, slices: pa.Array) -> pa.ListArray:
         """The ids of each slice. Only the distinct slices are looked up, and only those not in the cache are merged."""
         coded = slices.dictionary_encode()
-        merged = [
-            self._merge_cached(piece) if len(piece) <= _LONGEST_CACHED else self._merge(piece)
-            for piece in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        merged = list(map(self._merged.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
         ids = np.frombuffer(b"".join(merged), np.int32)
         offsets = batches.offsets_of(np.fromiter(map(len, merged), np.int64, len(merged))) // ids.itemsize
         return pa.ListArray.from_arrays(offsets, ids).take(coded.indices)
@@ -130,10 +124,21 @@ class Decoder:
         return pa.StructArray.from_arrays([decoded, aligned], _DECODED.names)
 
 
-def _packed_ids(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
-    """The ids of one slice. A slice that is a token is taken whole, even if no merges lead to it."""
-    tokens = [piece] if piece in ranks else merge_pairs(piece, ranks)
-    return array("i", [ranks[token] for token in tokens]).tobytes()
+class _MergeCache(dict):
+    """The packed ids of each slice. It starts afresh when full, since keeping an order of use would double its size."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+
+    def __missing__(self, piece: bytes) -> bytes:
+        # A slice that is a token is taken whole, even if no merges lead to it.
+        tokens = [piece] if piece in self._ranks else merge_pairs(piece, self._ranks)
+        ids = array("i", [self._ranks[token] for token in tokens]).tobytes()
+        if len(self) >= CACHED_SLICES:
+            self.clear()
+        if len(piece) <= _LONGEST_CACHED:
+            self[piece] = ids
+        return ids
 
 
 def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Array:

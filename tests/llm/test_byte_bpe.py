@@ -67,6 +67,13 @@ def test_very_long_slices_and_texts_are_encoded_whole(encode, library):
     assert encode(texts) == list(map(library.encode_ordinary, texts))
 
 
+def test_a_full_cache_changes_no_id(ranks, library, monkeypatch):
+    monkeypatch.setattr("sheetwright.llm.byte_bpe.CACHED_SLICES", 5)
+    encoder, text = Encoder(ranks), prose(0)
+    for _ in range(2):
+        assert encoder.encode(pa.array([text])).field("token_ids").to_pylist() == [library.encode_ordinary(text)]
+
+
 def test_odd_texts_round_trip_with_their_offsets(spark, ranks, library):
     decoded = decode_tokens(encode_texts(documents(spark, ODD_TEXTS), ranks), ranks, ends="token_ends")
     for text, ids, ends, content, aligned in tuples_of(decoded.drop("doc_id", "lang", "source")):
