@@ -23,10 +23,11 @@ _ENDED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related search share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies dialog footer masthead menu menubar modal nav navbar navigation newsletter notice pagination popup "
+    "related replies search share sidebar sidenav social subnav subscribe topbar topnav widget".split()
 )
 
 # First words of names that describe the layout or the topic instead, such as has-sidebar or tag-cookies.
@@ -48,7 +49,10 @@ class Line(NamedTuple):
 
 
 class _Place(NamedTuple):
-    """What the enclosing elements say about the text inside them."""
+    """What the enclosing elements say about the text inside them.
+
+    ``furniture_start`` is the line at which the outermost furniture began, which tells such elements apart.
+    """
 
     block: str = "body"
     unread: bool = False
@@ -56,7 +60,15 @@ class _Place(NamedTuple):
     in_main: bool = False
     in_article: bool = False
     in_article_header: bool = False
+    in_advert: bool = False
     furniture_depth: int = 0
+    furniture_start: int | None = None
+
+
+class _PlacedLine(NamedTuple):
+    text: str
+    place: _Place
+    only_links: bool
 
 
 def read_page(html: str) -> list[Line]:
@@ -68,28 +80,49 @@ def read_page(html: str) -> list[Line]:
     reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
 
-    # Some sites wrap the whole page in a form or in an element named after a sidebar. That level does not count.
-    places = [place for _, place, _ in reader.lines]
-    level = min((place.furniture_depth for place in places if place.in_article or not place.furniture_depth), default=0)
-    has_article = any(place.in_article and place.furniture_depth <= level for place in places)
-    has_main = any(place.in_main and place.furniture_depth <= level for place in places)
+    level = _content_level(reader.lines)
+    lines = [line for line in reader.lines if line.place.furniture_depth <= level and not _is_byline_or_menu(line)]
+    return [Line(text, place.in_article and place.block in _PROSE) for text, place, _ in _within_landmarks(lines)]
+
+
+def _content_level(lines: list[_PlacedLine]) -> int:
+    """How many levels of furniture do not count, since some sites wrap a page in a form or name it after its sidebar.
+
+    Such a wrapper holds the only article, or else all text but links, with furniture of its own.
+    """
+    worded = [place for _, place, only_links in lines if place.in_article or not only_links]
+    if vouched := [place.furniture_depth for place in worded if place.in_article or not place.furniture_depth]:
+        return min(vouched)
+    if len({place.furniture_start for place in worded}) != 1:
+        return 0
+    outermost = min(place.furniture_depth for place in worded)
+    return outermost if any(line.place.furniture_depth > outermost for line in lines) else 0
 
-    def is_furniture(place: _Place, only_links: bool) -> bool:
-        outside = not place.in_article if has_article else has_main and not place.in_main
-        byline_or_menu = place.in_article_header or only_links and not place.in_article
-        return outside or place.furniture_depth > level or byline_or_menu and place.block not in _HEADINGS
 
-    return [
-        Line(text, place.in_article and place.block in _PROSE)
-        for text, place, only_links in reader.lines
-        if not is_furniture(place, only_links)
-    ]
+def _is_byline_or_menu(line: _PlacedLine) -> bool:
+    place = line.place
+    return place.block not in _HEADINGS and (place.in_article_header or line.only_links and not place.in_article)
+
+
+def _within_landmarks(lines: list[_PlacedLine]) -> list[_PlacedLine]:
+    """The lines in ``<main>`` if there are any, and of those the title and the lines in ``<article>``, if any.
+
+    Where ``<main>`` has the title and most of the text outside its articles, they are no guide to where the story is.
+    """
+    lines = [line for line in lines if line.place.in_main] or lines
+    inside = [line for line in lines if line.place.in_article]
+    beside = [line for line in lines if line.place.in_main and not line.place.in_article]
+    if not any(line.place.block == "h1" for line in beside):
+        return inside or lines
+    if sum(len(line.text) for line in beside if line.place.block != "h1") >= sum(len(line.text) for line in inside):
+        return lines
+    return [line for line in lines if line.place.in_article or line.place.block == "h1"]
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[tuple[str, _Place, bool]] = []
+        self.lines: list[_PlacedLine] = []
         self._open = [("", _Place())]
         self._n_open = Counter()
         self._parts: list[tuple[str, _Place]] = []
@@ -101,7 +134,7 @@ class _LineReader(HTMLParser):
             if block == "p" and tag != "br" or block == tag and tag in _ENDED_BY_SIBLING:
                 self._close(block)
         if tag not in _VOID:
-            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs))))
+            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs), len(self.lines))))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -142,40 +175,51 @@ class _LineReader(HTMLParser):
             return
         parts, self._parts = self._parts, []
         if filled := [place for data, place in parts if data.strip()]:
-            # Furniture within a line, such as an advert in a span, is left out of it.
             place = min(filled, key=lambda place: place.furniture_depth)
-            own = [(data, inner.in_link) for data, inner in parts if inner.furniture_depth <= place.furniture_depth]
-            unlinked = (character for data, in_link in own if not in_link for character in data)
-            only_links = any(in_link for _, in_link in own) and not any(map(str.isalnum, unlinked))
-            self.lines.append((" ".join("".join(data for data, _ in own).split()), place, only_links))
+            own = _own_parts(parts, place) if len(filled) > 1 else parts
+            unlinked = (character for data, inner in own if not inner.in_link for character in data)
+            only_links = any(inner.in_link for _, inner in own) and not any(map(str.isalnum, unlinked))
+            self.lines.append(_PlacedLine(" ".join("".join(data for data, _ in own).split()), place, only_links))
 
 
-def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place:
+def _own_parts(parts: list[tuple[str, _Place]], line: _Place) -> list[tuple[str, _Place]]:
+    """A line without adverts, and without furniture at its ends. Within a sentence, a label only styles its words."""
+    own = [i for i, (data, place) in enumerate(parts) if place.furniture_depth <= line.furniture_depth and data.strip()]
+    return [(data, place) for data, place in parts[own[0] : own[-1] + 1] if line.in_advert or not place.in_advert]
+
+
+def _inside(outer: _Place, tag: str, attributes: dict[str, str | None], line_no: int) -> _Place:
     changes: dict[str, object] = {"block": tag} if tag in _BLOCKS else {}
     if tag in _UNREAD or "hidden" in attributes or (style := attributes.get("style")) and _INVISIBLE.search(style):
         changes["unread"] = True
     if tag == "a" and "href" in attributes:
         changes["in_link"] = True
     if tag == "main" or attributes.get("role") == "main":
-        changes |= {"in_main": True, "furniture_depth": 0}
+        changes |= {"in_main": True, "in_advert": False, "furniture_depth": 0, "furniture_start": None}
     elif tag == "header" and (outer.in_article or outer.in_main):
         changes["in_article_header"] = True
-    elif tag in _FURNITURE_TAGS or _is_named_as_furniture(tag, attributes, outer):
+    elif (labels := _furniture_labels(tag, attributes, outer)) or tag in _FURNITURE_TAGS:
         changes["furniture_depth"] = outer.furniture_depth + 1
+        changes["furniture_start"] = outer.furniture_start if outer.furniture_depth else line_no
+        changes["in_advert"] = outer.in_advert or not _ADVERT_WORDS.isdisjoint(labels)
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         changes["in_article"] = True
     return outer._replace(**changes) if changes else outer
 
 
-def _is_named_as_furniture(tag: str, attributes: dict[str, str | None], outer: _Place) -> bool:
-    """Names say nothing on the whole page or in highlighted code, and a heading's id merely repeats its words."""
+def _furniture_labels(tag: str, attributes: dict[str, str | None], outer: _Place) -> set[str]:
+    """The words in an element's names that mark it as furniture.
+
+    Names say nothing on the whole page or in highlighted code, and a heading's id merely repeats its words.
+    """
+    labels: set[str] = set()
     if not attributes or tag in ("html", "body") or outer.block == "pre":
-        return False
+        return labels
     for attribute in ("class", "role") if tag in _HEADINGS else ("class", "id", "role"):
         for name in (attributes.get(attribute) or "").split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS:
-                return True
             if words in (["header"], ["site", "header"]) and not (outer.in_article or outer.in_main):
-                return True
-    return False
+                labels.add("header")
+            elif words and words[0] not in _QUALIFIERS:
+                labels |= _FURNITURE_WORDS.intersection(words)
+    return labels

@@ -42,6 +42,16 @@ def extracted(spark, pages: dict[str, str]) -> list[str]:
         ("<body class=sidebar><div class=has-sidebar><p>text</div><div class=header>h</div>", ["text"]),
         ("<form><nav>n</nav><article><p>text</p><aside>a</aside></article></form>", ["text"]),
         ("<p>outside</p><div class=menu-layout><main><p>text</main></div>", ["text"]),
+        ("<main><p>text</p></main><div><article><p>teaser</article></div>", ["text"]),
+        ("<main><h1>Title</h1><article><p>the story</article><p>top</main>", ["Title", "the story"]),
+        ("<main><h1>Title</h1><p>the story</p><article><p>box</article></main>", ["Title", "the story", "box"]),
+        ("<form><div><p>text</div><footer>f</footer></form>", ["text"]),
+        ("<a href=#c>Skip</a><form><article><p>text</article></form>", ["text"]),
+        ("<a href=#c>Skip</a><div class=sidebar-right><p>text</p><div class=sidebar>s</div></div>", ["text"]),
+        ("<nav><a href=a>Home</a></nav><footer><p>f</footer>", []),
+        ("<div class=sidebar><p>s</p><div class=widget>w</div></div><footer><p>f</footer>", []),
+        ("<p>Open <span class=menu>File</span> first. <a class=share href=s>Share</a>", ["Open File first."]),
+        ("<div class=topnav>n</div><p>text<div role=dialog>d</div><ol class=commentlist><li>c", ["text"]),
         ("<p><a href=a>Home</a> | <a href=b>About</a><p>See <a href=c>this</a>.", ["See this."]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         ("a<![if !IE]>b<![odd]>c", ["abc"]),
