@@ -24,7 +24,7 @@ _SHA256_BYTES = 32
 def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", id_bytes: int = 12) -> DataFrame:
     """For each row: its id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``row_key``.
 
-    Texts are compared whole and unchanged, null counting as empty. Of equal texts the largest id is kept, and a null
+    Texts are compared whole and by bytes, null counting as empty. Of equal texts the largest id is kept, and a null
     id only if there is no other. Repeated rows each count in ``group_size`` and share one verdict. Other columns are
     ignored; no rows give no rows. ``id_bytes`` is the first width tried for identifiers, and never affects the result.
     """
@@ -57,6 +57,7 @@ def chunks_of(text: Column) -> Column:
     """Cut a text into chunks that join up to it again.
 
     A chunk starts at a sentence whose hash is a multiple of ``SENTENCES_PER_CHUNK``, or when the one before is full.
+    A text that is not valid UTF-8 is one chunk, since a pattern would read all its stray bytes as the same character.
     """
 
     def chunks(sentences: Column) -> Column:
@@ -76,7 +77,8 @@ def chunks_of(text: Column) -> Column:
 
         return let(F.filter(F.sequence(F.lit(0), F.size(sentences)), is_anchor), cut_at)
 
-    return let(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), chunks)
+    found = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    return let(F.when(F.is_valid_utf8(text), found).otherwise(F.array(text)), chunks)
 
 
 def chunk_store(docs: DataFrame, text: str = "text", id_bytes: int = 12) -> DataFrame:

@@ -54,6 +54,13 @@ def test_each_text_stays_once_whatever_its_ids(spark):
     assert bag(drop_exact_copies(docs), "doc_id", "text") == Counter(expected)
 
 
+def test_texts_that_are_not_utf8_are_compared_by_their_bytes(spark):
+    # Made up to be invalid UTF-8: two words in Latin-1, and what a decoder would turn both of them into.
+    texts = [b"caf\xe9", b"caf\xe8", b"caf\xe9", "caf\N{REPLACEMENT CHARACTER}".encode()]
+    docs = frame(spark, list(enumerate(texts)), "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
+    assert dict(tuples_of(find_exact_copies(docs), "doc_id", "keep_id")) == {0: 2, 1: 1, 2: 2, 3: 3}
+
+
 def test_the_query_matches_its_sql(spark, medium_dir):
     rows, expected = queries.exact_copies(spark, medium_dir), duckdb_over(medium_dir).sql(queries.EXACT_COPIES_SQL)
     assert rows.columns == expected.columns
