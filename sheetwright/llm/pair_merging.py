@@ -1,11 +1,14 @@
 """The merge step of byte-pair encoding, for bytes and for characters alike."""
 
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterator, Mapping, MutableSequence
 from heapq import heapify, heappop, heappush
 from itertools import compress, count, pairwise
 
+_LONGEST_LIST = 256
 
-def merge_pairs[Word: (str, bytes)](word: Word, ranks: Mapping[Word, float]) -> list[Word]:
+
+def merge_pairs[Word: (str, bytes)](word: Word, ranks: Mapping[Word, int]) -> list[Word]:
     """The parts that are left of a word when no more of them can be joined."""
     is_border = [True] * (len(word) + 1)
     for _, _, middle, _ in merges(word, ranks):
@@ -13,24 +16,30 @@ def merge_pairs[Word: (str, bytes)](word: Word, ranks: Mapping[Word, float]) ->
     return [word[start:stop] for start, stop in pairwise(compress(count(), is_border))]
 
 
-def merges[Word: (str, bytes)](word: Word, ranks: Mapping[Word, float]) -> Iterator[tuple[float, int, int, int]]:
+def merges[Word: (str, bytes)](word: Word, ranks: Mapping[Word, int]) -> Iterator[tuple[int, int, int, int]]:
     """Start from single units, and keep joining the two neighbours whose union has the lowest rank, leftmost first.
 
-    Yields each join as (rank, start, middle, stop). A heap keeps the time near linear, even for a word of megabytes.
+    Yields each join as (rank, start, middle, stop). A heap keeps the time near linear even for a word of megabytes,
+    and holds a possible join as one integer, ``rank * size + start``, which keeps the memory small too.
     """
     size = len(word)
-    stop_of = list(range(1, size + 2))  # by the start of a part; 0 once the part has been absorbed
-    start_of = list(range(-1, size))  # by the stop of a part
-    pairs = zip(start_of[1:], stop_of, stop_of[1:size])
-    joins = [(rank, i, j, k) for i, j, k in pairs if (rank := ranks.get(word[i:k])) is not None]
+    stop_of = _positions(1, size + 1)  # by the start of a part; ``size`` once the part has been absorbed
+    start_of = _positions(-1, size)  # by the stop of a part
+    joins = [rank * size + i for i in range(size - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
     heapify(joins)
     while joins:
-        _, start, middle, stop = join = heappop(joins)
-        if stop_of[start] != middle or stop_of[middle] != stop:
+        rank, start = divmod(heappop(joins), size)
+        middle = stop_of[start]
+        if middle == size or ranks.get(word[start : (stop := stop_of[middle])]) != rank:
             continue
-        yield join
-        stop_of[start], stop_of[middle], start_of[stop] = stop, 0, start
+        yield rank, start, middle, stop
+        stop_of[start], stop_of[middle], start_of[stop] = stop, size, start
         if start > 0 and (rank := ranks.get(word[start_of[start] : stop])) is not None:
-            heappush(joins, (rank, start_of[start], start, stop))
+            heappush(joins, rank * size + start_of[start])
         if stop < size and (rank := ranks.get(word[start : stop_of[stop]])) is not None:
-            heappush(joins, (rank, start, stop, stop_of[stop]))
+            heappush(joins, rank * size + start)
+
+
+def _positions(start: int, stop: int) -> MutableSequence[int]:
+    """A list is faster for an ordinary word, but takes ten times the memory of an array for a long one."""
+    return list(range(start, stop)) if stop <= _LONGEST_LIST else array("i", range(start, stop))

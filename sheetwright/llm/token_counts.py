@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     )
 
 
-def load_piece_ranks(model_path: str) -> dict[str, float]:
+def load_piece_ranks(model_path: str) -> dict[str, int]:
     """The ordinary pieces of a model, lowest rank merging first. The file is read where the job is submitted.
 
     The model must be BPE with byte fallback and a leading space, and must not normalise text.
@@ -48,7 +48,9 @@ def load_piece_ranks(model_path: str) -> dict[str, float]:
     model = SentencePieceProcessor(model_file=str(model_path))
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     ordinary = (i for i in range(model.get_piece_size()) if not any(test(i) for test in special))
-    ranks = {model.id_to_piece(i): -model.get_score(i) for i in ordinary}
+    scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
+    rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    ranks = {piece: rank_of[score] for piece, score in scores.items()}
     expected = []
     for piece in merge_pairs(f" {_PROBE}".replace(" ", SPACE_PIECE), ranks):
         expected += [piece] if piece in ranks else [f"<0x{byte:02X}>" for byte in piece.encode()]

@@ -49,7 +49,7 @@ class PieceAutomaton:
     Pieces are numbered in sorted order, so those with a common beginning are a run of bits.
     """
 
-    def __init__(self, ranks: Mapping[str, float]):
+    def __init__(self, ranks: Mapping[str, int]):
         histories = {piece: list(merges(piece, ranks)) for piece in sorted(ranks)}
         self.pieces = [piece for piece, joins in histories.items() if len(joins) == len(piece) - 1]
         self._runs: dict[str, tuple[int, int]] = {}
@@ -118,7 +118,7 @@ class CountingTransducer:
     begin with the next character, and so stands for the encoding of the text if it ended here.
     """
 
-    def __init__(self, ranks: Mapping[str, float], max_transitions: int = 1_500_000):
+    def __init__(self, ranks: Mapping[str, int], max_transitions: int = 1_500_000):
         self._automaton = PieceAutomaton(ranks)
         self._max_transitions = max_transitions
         self._merging = sorted({character for piece in ranks if len(piece) > 1 for character in piece})
