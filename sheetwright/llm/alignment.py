@@ -1,7 +1,11 @@
 """The longest common subsequence of two sequences of integers, in linear memory."""
 
+from functools import lru_cache
+
 import numpy as np
 
+_CACHED_MASKS = 256
+
 
 def common_subsequence(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """The ascending positions in ``ours`` of one longest subsequence that ``theirs`` has too."""
@@ -31,8 +35,19 @@ def _equal_run(ours: np.ndarray, theirs: np.ndarray) -> int:
 
 
 def _lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``ours`` and each beginning of ``theirs``."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
-    for value in ours:
-        np.maximum.accumulate(np.where(theirs == value, lengths[:-1] + 1, lengths[1:]), out=lengths[1:])
-    return lengths
+    """The length of the longest common subsequence of ``ours`` and each beginning of ``theirs``.
+
+    A row of the usual table is one long integer, with a zero bit wherever the length grows (Crochemore et al.,
+    "A Fast and Practical Bit-Vector Algorithm for the Longest Common Subsequence Problem", 2001).
+    """
+
+    @lru_cache(_CACHED_MASKS)
+    def places_of(value: int) -> int:
+        return int.from_bytes(np.packbits(theirs == value, bitorder="little"), "little")
+
+    row = all_ones = (1 << len(theirs)) - 1
+    for value in ours.tolist():
+        matches = row & places_of(value)
+        row = ((row + matches) | (row - matches)) & all_ones
+    growth = np.frombuffer((row ^ all_ones).to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.unpackbits(growth, count=len(theirs), bitorder="little").cumsum(dtype=np.int64))
