@@ -6,7 +6,7 @@ Each pass is stored under ``spark.checkpoint.dir``, so a lost executor costs at
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.operators.joins import lookup
+from sheetwright.operators.joins import lookup, salted_lookup
 from sheetwright.storage import materialize, scratch_table, write_table
 
 _JUMPS_PER_PASS = 3
@@ -66,9 +66,10 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand every node's larger neighbours to its lowest one."""
+    """Hand every node's larger neighbours to its lowest one. A large component's links gather on one leader."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "leader")
-    return lookup(links, lowest, ["leader"], "left").selectExpr("node", "coalesce(lowest, leader) AS leader")
+    with_lowest = salted_lookup(links, lowest, ["leader"], salt_by="node", how="left")
+    return with_lowest.selectExpr("node", "coalesce(lowest, leader) AS leader")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
