@@ -4,7 +4,7 @@ import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -160,6 +160,13 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, figures["n_rows"]
 
 
+def materialize_step(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and then remove the scratch tables that it made on the way."""
+    location = scratch_table(spark, label)
+    with scratch_scope():
+        return write_table(build(), location)[0]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch tables that were made inside, and nothing else. Published output stays."""
