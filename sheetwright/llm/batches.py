@@ -21,12 +21,12 @@ def valid_text(name: str) -> Column:
     return F.make_valid_utf8(text_or_empty(name))
 
 
-def slices(sizes: np.ndarray, max_size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows into runs of at most ``SLICE_ROWS`` whose sizes add up to ``max_size``; a larger row stands alone."""
+def slices(sizes: np.ndarray, max_size: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Cut rows into runs of at most ``max_rows`` whose sizes add up to ``max_size``; a larger row stands alone."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_size, side="right")) - 1
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
 
