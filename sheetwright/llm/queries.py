@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from sheetwright.llm import byte_bpe, exact_dedup, host_rules, language, mixing, page_diff, quality, simhash
 from sheetwright.llm.boosting import Forest
+from sheetwright.llm.filter_audit import audit_filters, flag_documents
+from sheetwright.llm.search import rank_documents
+from sheetwright.llm.suffix_dedup import remove_repeated_passages
 from sheetwright.llm.token_counts import count_tokens
 from sheetwright.sources.tables import read_table
 
@@ -15,8 +18,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = mixing.cycling_weights((5, 2, 1))
+AUDITED_FILTERS = {"A": "is_short", "B": "is_repetitive", "C": "is_shouted", "D": "has_symbols", "E": "is_copy"}
 
-# ``exact_copies`` restated for DuckDB, over the same table registered as a view.
+# Queries restated for DuckDB, over the same tables registered as views.
 EXACT_COPIES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,
@@ -27,6 +31,78 @@ FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), flagged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 5 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')
+    ) AS failed
+    FROM texts
+), kinds AS (
+    SELECT part, failed, quality = 1 AS is_good, toxic = 1 AS is_toxic, count(*) AS n
+    FROM flagged LEFT JOIN labels USING (doc_id)
+    GROUP BY ALL
+), steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, filter_order[:step - 1], '') != failed AS is_gone
+    FROM kinds, (SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5)
+)
+SELECT part, filter_order, step,
+       sum(if(NOT fails AND NOT is_gone, n, 0))::BIGINT AS kept,
+       sum(if(fails AND NOT is_gone, n, 0))::BIGINT AS removed,
+       sum(if(fails AND is_gone, n, 0))::BIGINT AS redundant,
+       sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+       sum(if(fails AND NOT is_gone AND is_good, n, 0))::BIGINT AS good_lost,
+       sum(if(fails AND NOT is_gone AND is_toxic, n, 0))::BIGINT AS toxic_lost,
+       (sum(sum(if(fails AND NOT is_gone, n, 0))) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms
+    WHERE NOT is_item
+    GROUP BY id, term
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+                         * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))) AS impact
+    FROM postings, (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings)
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM terms JOIN impacts USING (term)
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -95,5 +171,30 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.find_near_copies(read_table(spark, data_dir, "documents")).drop("row_key")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in each of their orders, and how much of that is good or toxic."""
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    verdicts = labels.agg(F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic"))
+    flagged = flag_documents(read_table(spark, data_dir, "documents")).join(verdicts, "doc_id", "left")
+    failures = {name: F.col(flag) for name, flag in AUDITED_FILTERS.items()}
+    return audit_filters(flagged, failures, {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")})
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % n_folds

@@ -16,7 +16,10 @@ from tests.helpers import frame, tuples_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, tokenizer_path, words_in
 
 # Names that the operators give to results and to their own working columns, and two that need quoting.
-CLASHING = "Score predicted lang_pred n_tokens token_ids decoded kept size taken row row_key _key _salt a.b c`d".split()
+CLASHING = (
+    "Score predicted lang_pred n_tokens token_ids decoded kept size taken row row_key _key _salt part content spans "
+    "word bits a.b c`d"
+).split()
 
 
 def round_trip(docs):
@@ -38,6 +41,8 @@ OPERATORS = {
     "host rules": llm.apply_host_rules,
     "classifier": classify,
     "near copies": llm.find_near_copies,
+    "filter flags": llm.flag_documents,
+    "repeated passages": llm.remove_repeated_passages,
 }
 
 
