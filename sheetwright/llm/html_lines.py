@@ -1,7 +1,13 @@
-"""Reading a page as lines of text, one per block, with what the markup says about each."""
+"""Reading a page as lines of text, one per block, with what the markup says about each.
+
+Only plain evidence removes text here: an element such as ``<nav>``, a role, or a name that says nothing but furniture,
+such as ``cookie-notice``. A name that merely has such a word in it, such as ``comments-open``, is a *hint*. No hint
+counts against the element that holds the story, and most are left for the host's other pages to decide.
+"""
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -30,9 +36,19 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "related replies search share sidebar sidenav social subnav subscribe topbar topnav widget".split()
 )
 
+# Those of them that mark furniture even as an id within the story.
+_NEVER_TITLES = _ADVERT_WORDS | {word for word in _FURNITURE_WORDS if word.startswith("comment")}
+
 # First words of names that describe the layout or the topic instead, such as has-sidebar or tag-cookies.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# What an article within an article is called as a hint. It is usually a reader's comment.
+_NESTED = "<article>"
+
+# A byline has at most so many words, and a line that only points to furniture at most so many characters.
+_BYLINE_WORDS, _PROMPT_CHARS = 8, 200
+
+_SENTENCE_END = re.compile(r"[.!?…。！？]\W*\Z")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OPEN_MARKUP = re.compile(r"<[A-Za-z!/?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -42,27 +58,60 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Line(NamedTuple):
-    """``is_article_prose`` tells that the markup vouches for the line, whatever other pages have it too."""
+    """``is_article_prose`` tells that the markup vouches for the line, even if a neighbouring page has it too.
+
+    ``hint`` is the name of an element around it that is furniture if the host's other pages have it as well. Where
+    there is no page to ask, ``is_presumed_furniture`` decides.
+    """
 
     text: str
     is_article_prose: bool
+    hint: str | None = None
+    is_presumed_furniture: bool = False
+
+
+class _Doubt(IntEnum):
+    """When a hint counts: if another page has it too, unless another page lacks it, or in any case."""
+
+    SLIGHT, STRONG, CERTAIN = range(3)
+
+
+class _Hint(NamedTuple):
+    """``start`` is the line at which the element began, which tells apart those of one name."""
+
+    doubt: _Doubt
+    name: str
+    start: int
 
 
 class _Place(NamedTuple):
     """What the enclosing elements say about the text inside them.
 
-    ``furniture_start`` is the line at which the outermost furniture began, which tells such elements apart.
+    ``furniture_start`` and ``article_start`` are the lines at which the outermost of these elements began.
     """
 
     block: str = "body"
     unread: bool = False
     in_link: bool = False
     in_main: bool = False
-    in_article: bool = False
     in_article_header: bool = False
     in_advert: bool = False
     furniture_depth: int = 0
     furniture_start: int | None = None
+    article_start: int | None = None
+    hint: _Hint | None = None
+
+    @property
+    def in_article(self) -> bool:
+        return self.article_start is not None
+
+    @property
+    def in_landmark(self) -> bool:
+        return self.in_main or self.in_article
+
+    @property
+    def is_suspect(self) -> bool:
+        return self.hint is not None and self.hint.doubt > _Doubt.SLIGHT
 
 
 class _PlacedLine(NamedTuple):
@@ -82,7 +131,20 @@ def read_page(html: str) -> list[Line]:
 
     level = _content_level(reader.lines)
     lines = [line for line in reader.lines if line.place.furniture_depth <= level and not _is_byline_or_menu(line)]
-    return [Line(text, place.in_article and place.block in _PROSE) for text, place, _ in _within_landmarks(lines)]
+    # An element may hold most of the story without holding most of the page, so hints are weighed for both.
+    return list(map(_described, _weigh_hints(_within_landmarks(_weigh_hints(lines)))))
+
+
+def _described(line: _PlacedLine) -> Line:
+    text, place, _ = line
+    if place.hint:
+        return Line(text, False, place.hint.name, place.is_suspect)
+    return Line(text, place.in_article and place.block in _PROSE and not _is_prompt(text))
+
+
+def _is_prompt(text: str) -> bool:
+    """Whether a short line speaks of furniture twice over, as in "Subscribe to our newsletter"."""
+    return len(text) <= _PROMPT_CHARS and len(_FURNITURE_WORDS.intersection(_words_of(text))) > 1
 
 
 def _content_level(lines: list[_PlacedLine]) -> int:
@@ -100,23 +162,49 @@ def _content_level(lines: list[_PlacedLine]) -> int:
 
 
 def _is_byline_or_menu(line: _PlacedLine) -> bool:
-    place = line.place
-    return place.block not in _HEADINGS and (place.in_article_header or line.only_links and not place.in_article)
+    """In an article's header, a few words that make no sentence are a byline, and anything else is its lead."""
+    text, place, only_links = line
+    is_byline = place.in_article_header and text.count(" ") < _BYLINE_WORDS and not _SENTENCE_END.search(text)
+    is_menu = only_links and (place.in_article_header or not place.in_article)
+    return place.block not in _HEADINGS and (is_byline or is_menu)
+
+
+def _weigh_hints(lines: list[_PlacedLine]) -> list[_PlacedLine]:
+    """Clear the name of the element that holds the story, and then drop the lines whose hints are certain.
+
+    That is the heaviest element with a hint, if it has twice the prose of all that has none. Lines weigh by the
+    square of their length, since menus and notes are many short lines and a story is a few long ones.
+    """
+    if not any(line.place.hint for line in lines):
+        return lines
+    weights = Counter()
+    for text, place, _ in lines:
+        weights[place.hint] += len(text) ** 2 * (place.block not in _HEADINGS)
+    unhinted = weights.pop(None, 0)
+    cleared = {hint.name for hint, weight in weights.most_common(1) if weight > 2 * unhinted}
+    kept = []
+    for line in lines:
+        if line.place.hint and line.place.hint.name in cleared:
+            kept.append(line._replace(place=line.place._replace(hint=None)))
+        elif not line.place.hint or line.place.hint.doubt is not _Doubt.CERTAIN:
+            kept.append(line)
+    return kept
 
 
 def _within_landmarks(lines: list[_PlacedLine]) -> list[_PlacedLine]:
-    """The lines in ``<main>`` if there are any, and of those the title and the lines in ``<article>``, if any.
+    """The lines in ``<main>`` if there are any, and of those the title and the lines in ``<article>``.
 
-    Where ``<main>`` has the title and most of the text outside its articles, they are no guide to where the story is.
+    Articles are no guide to where the story is unless one of them holds more text than lies outside them all.
     """
     lines = [line for line in lines if line.place.in_main] or lines
-    inside = [line for line in lines if line.place.in_article]
-    beside = [line for line in lines if line.place.in_main and not line.place.in_article]
-    if not any(line.place.block == "h1" for line in beside):
-        return inside or lines
-    if sum(len(line.text) for line in beside if line.place.block != "h1") >= sum(len(line.text) for line in inside):
+    sizes = Counter()
+    for text, place, _ in lines:
+        sizes[place.article_start] += len(text) * (not place.is_suspect and (place.in_article or place.block != "h1"))
+    if sizes.pop(None, 0) >= max(sizes.values(), default=0):
         return lines
-    return [line for line in lines if line.place.in_article or line.place.block == "h1"]
+    has_title = any(place.in_article and place.block == "h1" for _, place, _ in lines)
+    titles = ("h1",) if lines[0].place.in_main or not has_title else ()
+    return [line for line in lines if line.place.in_article or line.place.block in titles]
 
 
 class _LineReader(HTMLParser):
@@ -175,7 +263,7 @@ class _LineReader(HTMLParser):
             return
         parts, self._parts = self._parts, []
         if filled := [place for data, place in parts if data.strip()]:
-            place = min(filled, key=lambda place: place.furniture_depth)
+            place = min(filled, key=lambda place: (place.furniture_depth, place.hint is not None))
             own = _own_parts(parts, place) if len(filled) > 1 else parts
             unlinked = (character for data, inner in own if not inner.in_link for character in data)
             only_links = any(inner.in_link for _, inner in own) and not any(map(str.isalnum, unlinked))
@@ -184,7 +272,11 @@ class _LineReader(HTMLParser):
 
 def _own_parts(parts: list[tuple[str, _Place]], line: _Place) -> list[tuple[str, _Place]]:
     """A line without adverts, and without furniture at its ends. Within a sentence, a label only styles its words."""
-    own = [i for i, (data, place) in enumerate(parts) if place.furniture_depth <= line.furniture_depth and data.strip()]
+
+    def is_furniture(place: _Place) -> bool:
+        return place.furniture_depth > line.furniture_depth or place.is_suspect and place.hint != line.hint
+
+    own = [i for i, (data, place) in enumerate(parts) if data.strip() and not is_furniture(place)]
     return [(data, place) for data, place in parts[own[0] : own[-1] + 1] if line.in_advert or not place.in_advert]
 
 
@@ -195,31 +287,51 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None], line_no:
     if tag == "a" and "href" in attributes:
         changes["in_link"] = True
     if tag == "main" or attributes.get("role") == "main":
-        changes |= {"in_main": True, "in_advert": False, "furniture_depth": 0, "furniture_start": None}
-    elif tag == "header" and (outer.in_article or outer.in_main):
+        changes |= {"in_main": True, "in_advert": False, "furniture_depth": 0, "furniture_start": None, "hint": None}
+    elif tag == "header" and outer.in_landmark:
         changes["in_article_header"] = True
-    elif (labels := _furniture_labels(tag, attributes, outer)) or tag in _FURNITURE_TAGS:
-        changes["furniture_depth"] = outer.furniture_depth + 1
-        changes["furniture_start"] = outer.furniture_start if outer.furniture_depth else line_no
-        changes["in_advert"] = outer.in_advert or not _ADVERT_WORDS.isdisjoint(labels)
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        changes["in_article"] = True
+    else:
+        labels, hint = _read_names(tag, attributes, outer, line_no)
+        if labels or tag in _FURNITURE_TAGS:
+            changes["furniture_depth"] = outer.furniture_depth + 1
+            changes["furniture_start"] = outer.furniture_start if outer.furniture_depth else line_no
+            changes["in_advert"] = outer.in_advert or not _ADVERT_WORDS.isdisjoint(labels)
+        elif tag == "article":
+            changes["hint"] = _Hint(_Doubt.CERTAIN, _NESTED, line_no) if outer.in_article else outer.hint
+        elif hint and (not outer.hint or hint.doubt >= outer.hint.doubt):
+            changes["hint"] = hint
+    if not outer.in_article and (tag == "article" or attributes.get("itemprop") == "articleBody"):
+        changes["article_start"] = line_no
     return outer._replace(**changes) if changes else outer
 
 
-def _furniture_labels(tag: str, attributes: dict[str, str | None], outer: _Place) -> set[str]:
-    """The words in an element's names that mark it as furniture.
+def _read_names(
+    tag: str, attributes: dict[str, str | None], outer: _Place, line_no: int
+) -> tuple[set[str], _Hint | None]:
+    """The words of an element's names that plainly mark it as furniture, and its strongest hint.
 
-    Names say nothing on the whole page or in highlighted code, and a heading's id merely repeats its words.
+    Names say nothing on the whole page or in highlighted code. On a heading, on a section or within the story, an id is
+    mostly there to be linked to and repeats a title, such as ``related-work``.
     """
     labels: set[str] = set()
     if not attributes or tag in ("html", "body") or outer.block == "pre":
-        return labels
+        return labels, None
+    hints, in_story = [], outer.in_landmark or tag in ("article", "section")
     for attribute in ("class", "role") if tag in _HEADINGS else ("class", "id", "role"):
+        may_be_title = attribute == "id" and in_story
         for name in (attributes.get(attribute) or "").split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if words in (["header"], ["site", "header"]) and not (outer.in_article or outer.in_main):
+            words = _words_of(name)
+            if words in (["header"], ["site", "header"]) and not outer.in_landmark:
                 labels.add("header")
-            elif words and words[0] not in _QUALIFIERS:
-                labels |= _FURNITURE_WORDS.intersection(words)
-    return labels
+            elif _FURNITURE_WORDS.isdisjoint(words) or words[0] in _QUALIFIERS:
+                continue
+            elif (_NEVER_TITLES if may_be_title else _FURNITURE_WORDS).issuperset(words):
+                labels.update(words)
+            elif not may_be_title or _FURNITURE_WORDS.issuperset(words):
+                doubt = _Doubt.SLIGHT if in_story else _Doubt.STRONG if attribute == "id" else _Doubt.CERTAIN
+                hints.append(_Hint(doubt, "-".join(words), line_no))
+    return labels, max(hints, default=None)
+
+
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]

@@ -1,14 +1,19 @@
 """Extracting the main text of web pages by differencing each with the page nearest to it on its host.
 
 Neighbouring URLs tend to share a template. The lines of both pages are aligned by their longest common subsequence,
-and the shared ones are deleted. Two checks on the markup cover what a comparison cannot know: furniture that changes
-from page to page goes too, and prose inside ``<article>`` stays even if the neighbour quotes it.
+and the shared ones are deleted. A near copy would share the story as well, so a run of near copies, however long,
+counts as one page: each of them is paired with the nearest page beyond the run.
+
+The markup covers what one comparison cannot know. Furniture that changes from page to page goes by its label, or by a
+hint that the partner has too. Prose inside ``<article>`` may be a quotation, so it goes only if it is a habit of the
+whole host.
 
 Pages are paired and aligned as hashes of lines. Only the numbers of the lines to delete are joined back to the texts.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,37 +25,50 @@ from sheetwright.functions.fragments import identifier
 from sheetwright.llm import batches
 from sheetwright.llm.alignment import common_subsequence
 from sheetwright.llm.documents import host_of, path_of, row_key, string_column
-from sheetwright.llm.html_lines import read_page
+from sheetwright.llm.html_lines import Line, read_page
 from sheetwright.operators.dedup import first_per_key
 from sheetwright.operators.joins import salted_lookup
-from sheetwright.operators.ordering import add_row_id
-from sheetwright.storage import materialize, materialize_counted
+from sheetwright.operators.ordering import Running, add_row_id, with_running
+from sheetwright.storage import materialize, materialize_counted, materialize_step
+
+# Two pages are near copies if each has less than this share of its weight in lines that the other lacks.
+COPY_SHARE = 0.25
+
+# A line is a habit of a host if this share of its stories has it, and at least so many.
+HABIT_SHARE, HABIT_STORIES = 0.8, 5
 
-_LINES = pa.list_(pa.struct({"text": pa.string(), "is_article_prose": pa.bool_()}))
+_LINES = pa.list_(pa.struct(zip(Line._fields, (pa.string(), pa.bool_(), pa.string(), pa.bool_()))))
 
 # Pages of one host that have the same lines, such as one article under several URLs, are compared as one.
 _SAME_PAGE = ("host", "outline")
+_PLACE = ("host", "place")
 
-# How many pages on either side may become a page's partner.
-_REACH = 2
 
-# A neighbour that leaves less than this share of what another one leaves is taken to hold the same article.
-_COPY_SHARE = 0.25
+class _Page(NamedTuple):
+    """A page's path and, for each of its lines, a hash and what ``Line`` says about it."""
+
+    path: bytes
+    hashes: list[int]
+    lengths: list[int]
+    protected: list[bool]
+    hints: list[str | None]
+    presumed: list[bool]
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """For each row: its id and URL, the main ``text`` with one block per line, and ``n_chars``.
 
-    Null or empty html gives an empty text. A page without a URL, or alone on its host, is cleaned by its markup only.
-    Pages of any length are read whole. Repeated rows are compared as one page and each get the result. Other columns
-    are ignored; no rows give no rows.
+    Null or empty html gives an empty text. A page without a URL, or with nothing but near copies on its host, is
+    cleaned by its markup only. Pages of any length are read whole. Repeated rows are compared as one page and each get
+    the result. Other columns are ignored; no rows give no rows.
     """
     lines = page_lines(pages, page_id, url, html)
-    to_delete = materialize(shared_lines(lines), "shared-lines")
+    verdicts = materialize_step(pages.sparkSession, "deleted-lines", lambda: deleted_lines(lines))
 
-    staying = F.array_except(F.transform("lines", lambda _, i: i), F.coalesce("shared", F.array()))
-    text = F.array_join(F.transform(staying, lambda i: F.col("lines")[i]["text"]), "\n")
-    cleaned = lines.join(to_delete, "row_key", "left").select("row_key", "url", text.alias("text"))
+    undisputed = F.filter("lines", lambda line: ~line["is_presumed_furniture"])
+    staying = F.array_except(F.transform("lines", lambda _, i: i), F.col("deleted"))
+    text = F.array_join(F.coalesce(F.transform(staying, lambda i: F.col("lines")[i]), undisputed)["text"], "\n")
+    cleaned = lines.join(verdicts, "row_key", "left").select("row_key", "url", text.alias("text"))
     identity = F.col("row_key.id").alias(page_id)
     return cleaned.select(identity, F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -62,63 +80,99 @@ def page_lines(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
     return pages.select(key.alias("row_key"), F.col(identifier(url)).alias("url"), lines.alias("lines"))
 
 
-def shared_lines(lines: DataFrame) -> DataFrame:
-    """For the pages that lose lines to their partner: ``row_key``, and the numbers of those ``shared`` lines.
+def deleted_lines(lines: DataFrame) -> DataFrame:
+    """``row_key`` and the numbers of the ``deleted`` lines, for the pages on which a partner changes anything.
 
-    The pages of a host are sorted by path. The partner is the neighbour whose path starts most like the page's own;
-    ties go to the closer one, then the earlier. Near copies are passed over if another neighbour shows what the
-    template is. Sorting is by ranges, so a very large host is spread over many tasks.
+    The pages of a host are sorted by path and URL. Of the two pages next to a page's run, its partner is the one whose
+    path starts most like its own; ties go to the closer one, then the earlier. Sorting is by ranges and the joins are
+    salted, so a very large host or run is spread over many tasks.
     """
     url = string_column("url")
     hashed = lines.select(
         "row_key",
         host_of(url).alias("host"),
         F.xxhash64("lines").alias("outline"),
+        url.alias("url"),
         path_of(url).alias("path"),
         F.transform("lines.text", lambda text: F.xxhash64(text)).alias("hashes"),
         F.transform("lines.text", lambda text: F.length(text)).alias("lengths"),
         F.col("lines.is_article_prose").alias("protected"),
+        F.col("lines.hint").alias("hints"),
+        F.col("lines.is_presumed_furniture").alias("presumed"),
     )
     hashed = materialize(hashed.dropna(subset="host"), "line-hashes")
-    distinct = first_per_key(hashed.where(F.size("hashes") > 0).drop("row_key"), _SAME_PAGE, ["path"])
+    distinct = first_per_key(hashed.where(F.size("hashes") > 0).drop("row_key"), _SAME_PAGE, ["path", "url"])
     distinct, n_pages = materialize_counted(distinct, "distinct-pages")
-    placed = add_row_id(distinct, ["path", "outline"], ["host"], "place", n_rows=n_pages)
-
-    # Each page visits its own place and those within reach, so only a handful ever meet.
-    visitors = placed.select("*", F.explode(F.sequence(F.lit(-_REACH), F.lit(_REACH))).alias("side"))
-    visitor = F.struct(F.abs("side").alias("distance"), "side", "path", "hashes", "lengths", "protected")
-    meetings = visitors.groupBy("host", F.col("place") - F.col("side")).agg(
-        F.max(F.when(F.col("side") == 0, F.col("outline"))).alias("outline"),
-        F.sort_array(F.collect_list(visitor)).alias("pages"),
+    placed = add_row_id(distinct, ["path", "url", "outline"], ["host"], "place", n_rows=n_pages)
+    placed = materialize(placed.drop("url").withColumn("path", F.col("path").cast("binary")), "placed-pages")
+
+    runs = materialize(_find_runs(placed, n_pages), "runs")
+    wishes = runs.selectExpr("host", "place AS own_place", "explode(array(place, before, after)) AS place")
+    met = salted_lookup(wishes.where("place > 0"), placed, _PLACE, salt_by="own_place")
+    visitor = F.struct(F.abs(F.col("place") - F.col("own_place")), "place", F.struct(*_Page._fields).alias("page"))
+    meetings = met.groupBy("host", "own_place").agg(
+        F.max(F.when(F.col("place") == F.col("own_place"), F.col("outline"))).alias("outline"),
+        F.sort_array(F.collect_list(visitor))["page"].alias("pages"),
     )
-    shared = F.arrow_udf(_difference_all, "array<int>")("pages").alias("shared")
-    losses = materialize(meetings.dropna(subset="outline").select(*_SAME_PAGE, shared), "differences").dropna()
-    return salted_lookup(hashed, losses, _SAME_PAGE, salt_by="row_key").select("row_key", "shared").distinct()
+    differences = meetings.select(*_SAME_PAGE, F.arrow_udf(_difference_all, "array<int>")("pages").alias("shared"))
+    differences = materialize(differences, "differences").dropna()
 
+    compared = salted_lookup(hashed, differences, _SAME_PAGE, salt_by="row_key")
+    informed = salted_lookup(compared, _habits(placed, runs), ["host"], salt_by="row_key", how="left")
+    deleted = "filter(shared, i -> NOT protected[i] OR array_contains(habits, hashes[i]) IS TRUE) AS deleted"
+    presumed = "filter(sequence(0, size(presumed) - 1), i -> presumed[i]) AS presumed"
+    return informed.selectExpr("row_key", deleted, presumed).where("deleted != presumed").drop("presumed").distinct()
 
-def _difference_all(meetings: pa.Array) -> pa.Array:
-    return pa.array([_difference(meeting.values) for meeting in meetings], pa.list_(pa.int32()))
+
+def _find_runs(placed: DataFrame, n_pages: int) -> DataFrame:
+    """For each place, those ``before`` and ``after`` its run: of pages that are each a near copy of the one before."""
+    pages = placed.select(*_PLACE, F.struct("hashes", "lengths").alias("page"))
+    pairs = pages.join(pages.selectExpr("host", "place + 1 AS place", "page AS previous"), list(_PLACE), "left")
+    continues_run = F.arrow_udf(_are_near_copies_all, "boolean")("page", "previous")
+    marked = materialize(pairs.select(*_PLACE, F.when(~continues_run, F.col("place")).alias("start")), "run-starts")
+    around = {"last_start": Running("max", "start"), "after": Running("min", "start", following=True)}
+    bounded = with_running(marked, ["place"], ["host"], around, n_pages)
+    return bounded.selectExpr(*_PLACE, "coalesce(start, last_start) - 1 AS before", "after")
 
 
-def _difference(pages: pa.StructArray) -> np.ndarray | None:
-    """The lines to delete from the first of these pages, or None if there are none."""
-    *_, paths, hashes, lengths, protected = pages.flatten()
-    paths, own_hashes = paths.cast(pa.binary()).to_pylist(), hashes[0].values.to_numpy()
-    nearest_first = sorted(range(1, len(pages)), key=lambda i: -len(commonprefix([paths[i], paths[0]])))
-    alignments = (common_subsequence(own_hashes, hashes[i].values.to_numpy()) for i in nearest_first)
-    shared = _first_that_is_no_copy(alignments, lengths[0].values.to_numpy())
-    deleted = shared[~batches.as_mask(protected[0].values)[shared]]
-    return deleted.astype(np.int32) if len(deleted) else None
+def _habits(placed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The hashes of each host's ``habits``. Most stories have each of them, so they are about as few as one's lines."""
+    stories = runs.where("place = before + 1")
+    prose = F.array_distinct(F.filter("hashes", lambda _, i: F.col("protected")[i]))
+    uses = placed.join(stories, list(_PLACE), "left_semi").select("host", F.explode(prose).alias("hash"))
+    frequent = uses.groupBy("host", "hash").count().where(F.col("count") >= HABIT_STORIES)
+    hosts = stories.groupBy("host").agg(F.count("*").alias("n_stories"))
+    habits = frequent.join(hosts, "host").where(F.col("count") / F.col("n_stories") >= HABIT_SHARE)
+    return materialize(habits.groupBy("host").agg(F.collect_list("hash").alias("habits")), "habits")
 
 
-def _first_that_is_no_copy(alignments: Iterator[np.ndarray], lengths: np.ndarray) -> np.ndarray:
-    """The other neighbours are aligned only if the nearest leaves so little that it could be a copy."""
+def _are_near_copies_all(pages: pa.Array, others: pa.Array) -> pa.Array:
+    pairs = zip(pages.to_pylist(), others.to_pylist())
+    return pa.array([bool(other) and _are_near_copies(*one.values(), *other.values()) for one, other in pairs], "bool")
 
-    def chars_left(shared: np.ndarray) -> int:
-        return lengths.sum() - lengths[shared].sum()
 
-    nearest = next(alignments, np.empty(0, int))
-    if chars_left(nearest) >= _COPY_SHARE * lengths.sum():
-        return nearest
-    related = [shared for shared in (nearest, *alignments) if len(shared)]
-    return next(shared for shared in related if chars_left(shared) >= _COPY_SHARE * max(map(chars_left, related)))
+def _are_near_copies(hashes: list[int], lengths: list[int], other_hashes: list[int], other_lengths: list[int]) -> bool:
+    return max(_own_share(hashes, lengths, other_hashes), _own_share(other_hashes, other_lengths, hashes)) < COPY_SHARE
+
+
+def _own_share(hashes: list[int], lengths: list[int], others: list[int]) -> float:
+    """Lines weigh by the square of their length, since a template is many short lines and a story a few long ones."""
+    shared, weights = set(others), [length**2 for length in lengths]
+    return sum(weight for line, weight in zip(hashes, weights) if line not in shared) / sum(weights)
+
+
+def _difference_all(meetings: pa.Array) -> pa.Array:
+    shared = (_difference(*(_Page(**page) for page in meeting.as_py())) for meeting in meetings)
+    return pa.array(shared, pa.list_(pa.int32()))
+
+
+def _difference(page: _Page, *neighbours: _Page) -> list[int] | None:
+    """The lines that the page shares with its partner, or whose hint it shares. None if it has no partner."""
+    # The ends of a long run can differ more than its steps, so a page beyond it may be a near copy once again.
+    is_copy = partial(_are_near_copies, page.hashes, page.lengths)
+    others = [other for other in neighbours if not is_copy(other.hashes, other.lengths)]
+    if not others:
+        return None
+    partner = max(others, key=lambda other: len(commonprefix([page.path, other.path])))
+    aligned, hints = common_subsequence(np.array(page.hashes), np.array(partner.hashes)), set(partner.hints) - {None}
+    return sorted({*aligned.tolist(), *(i for i, hint in enumerate(page.hints) if hint in hints)})

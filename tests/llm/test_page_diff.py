@@ -1,9 +1,11 @@
 """Reading markup, aligning lines, and differencing pages. All pages and hosts are made up for the tests."""
 
 import html
+import random
 import re
 from collections import Counter
 from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -15,8 +17,12 @@ from sheetwright.llm import extract_main_text, queries
 from sheetwright.llm.alignment import common_subsequence
 from sheetwright.llm.html_lines import read_page
 from tests.helpers import bag, frame, records_of, tuples_of
+from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
+STORY = "A story that is told at some length, and under more than one address."
+SECTION_IDS = ["binary-search", "social-impact", "related-work"]
+SECTIONS = "".join(f"<section id={name}><p>{name}</section>" for name in SECTION_IDS)
 
 
 def plain_page(*lines: str) -> str:
@@ -63,13 +69,35 @@ def extracted(spark, pages: dict[str, str]) -> list[str]:
     ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
 def test_markup_alone_removes_what_it_labels(markup, lines):
-    assert [line.text for line in read_page(markup)] == lines
+    assert [line.text for line in read_page(markup) if not line.is_presumed_furniture] == lines
+
+
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        (f"<div><p>{STORY}</div><article><p>Teaser</article>", [STORY, "Teaser"]),
+        (f"<div><p>{STORY}</div>" + "<article><h1>One more teaser</article>" * 9, [STORY, *["One more teaser"] * 9]),
+        (f"<h1>Title</h1><article class='post comments-open'><p>{STORY}</article>", ["Title", STORY]),
+        (f"<p>Site<h1>Title</h1><div class='post comments-open'><p>{STORY}</div>", ["Site", "Title", STORY]),
+        (f"<div class=top-menu>Site</div><div class=search-hit>{STORY}</div><p class=site-footer>Imprint", [STORY]),
+        (f"<article><h1>Title</h1>{SECTIONS}</article>", ["Title", *SECTION_IDS]),
+        (f"<div><p>{STORY}</p>{SECTIONS}</div>", [STORY, *SECTION_IDS]),
+        (f"<main><p>{STORY}<div id=cookies><p>Bake.</div><p class=social-impact>More.", [STORY, "Bake.", "More."]),
+        ("<article><header><h1>T</h1><p>By A. Writer<p>The lead.</header><p>text", ["T", "The lead.", "text"]),
+        (f"<article><p>{STORY}<article><p>First!</article><article><p>I agree.</article></article>", [STORY]),
+        (f"<article><p>text<section id=comments><p>{STORY}</section></article>", ["text"]),
+        (f"<article><h1>Live</h1><article><p>{STORY}</article><article><p>Over.</article>", ["Live", STORY, "Over."]),
+    ],
+    ids=lambda value: value[:30] if isinstance(value, str) else "",
+)
+def test_no_teaser_and_no_word_in_a_name_costs_a_page_its_story(markup, lines):
+    assert [line.text for line in read_page(markup) if not line.is_presumed_furniture] == lines
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- [ ]] & &# ; = ' p a li article script CDATA x".split() + [" "])))
 def test_no_markup_is_too_broken_to_read(pieces):
-    assert all(text == " ".join(text.split()) != "" for text, _ in read_page("".join(pieces)))
+    assert all(text == " ".join(text.split()) != "" for text, *_ in read_page("".join(pieces)))
 
 
 @settings(deadline=None)
@@ -102,8 +130,8 @@ def test_lines_shared_with_the_nearest_page_of_the_host_are_deleted(spark):
 def test_a_copy_or_a_quotation_next_door_costs_an_article_nothing(spark):
     story, licence = plain_page("Menu", "story"), "<article><p>{}</p><p>Licensed freely.</p><div>Print</div></article>"
     pages = {"a.example/1": plain_page("Menu", "other"), "a.example/2": story, "a.example/2/": story}
-    pages |= {"a.example/2/amp": story, "b.example/1": licence.format("x"), "b.example/2": licence.format("y")}
-    assert extracted(spark, pages) == ["other", *["story"] * 3, "x\nLicensed freely.", "y\nLicensed freely."]
+    pages |= {"a.example/2/amp": story} | {f"b.example/{x}": licence.format(x * 20) for x in "xy"}
+    assert extracted(spark, pages) == ["other", *["story"] * 3, *(x * 20 + "\nLicensed freely." for x in "xy")]
 
 
 def test_near_copies_keep_their_article_and_a_bare_template_is_empty(spark):
@@ -113,6 +141,78 @@ def test_near_copies_keep_their_article_and_a_bare_template_is_empty(spark):
     assert extracted(spark, pages) == [*(f"{story}\n#{i}" for i in range(3)), "other", ""]
 
 
+def test_any_number_of_variants_keep_their_story_with_or_without_other_pages(spark):
+    pages, expected = {}, []
+    for n_variants in (2, 5, 9, 1000):
+        for host in (f"alone{n_variants}.example", f"among{n_variants}.example"):
+            variants = [[STORY, f"Viewed {i} times"] for i in range(n_variants)]
+            pages |= {f"{host}/b?from={i}": plain_page("Menu", *lines, "End") for i, lines in enumerate(variants)}
+            expected += ["\n".join(lines if "among" in host else ["Menu", *lines, "End"]) for lines in variants]
+        pages[f"{host}/c"] = plain_page("Menu", "Another story.", "End")
+        expected.append("Another story.")
+    assert extracted(spark, pages) == expected
+
+
+def test_equally_near_pages_go_by_distance_and_then_by_order(spark):
+    pages = {"a.example/1": plain_page("one", "Before"), "a.example/3": plain_page("three", "After")}
+    pages |= {f"a.example/2?{i}": plain_page("Before", STORY, str(i), "After") for i in range(3)}
+    assert extracted(spark, pages)[2:] == [f"{STORY}\n0\nAfter", f"{STORY}\n1\nAfter", f"Before\n{STORY}\n2"]
+
+
+def test_the_other_pages_of_the_host_decide_about_hints_and_about_prose_in_articles(spark):
+    hinted = "<article><p>{0}<div class=related-posts><p>Also read {1}</div>{2}<p>Subscribe to our newsletter</article>"
+    pages = {f"a.example/{i}": hinted.format(prose(i, 30), i, SECTIONS.replace("<p>", f"<p>{i} ")) for i in range(2)}
+    expected = [[" ".join(prose(i, 30).split()), *(f"{i} {name}" for name in SECTION_IDS)] for i in range(2)]
+
+    named = "<p>{0}, told in a long line.<div id={1}>part {0}</div><div id=userComments>reply {0}</div>"
+    pages |= {f"b.example/{i}": named.format(i, name) for i, name in enumerate(SECTION_IDS)}
+    expected += [[f"{i}, told in a long line.", f"part {i}"] for i in range(3)]
+
+    for i in range(6):
+        quoted = ["As they say."] * (i < 4)
+        pages[f"c.example/{i}"] = "<article><p>" + "<p>".join([f"{STORY} {i}", *quoted, "Thanks for reading."])
+        expected.append([f"{STORY} {i}", *quoted])
+    assert extracted(spark, pages) == list(map("\n".join, expected))
+
+
+def differenced_in_turn(pages: dict[str, list[str]]) -> dict[str, list[str]]:
+    """One host's pages by URL. Lines must be distinct and in one order throughout, which makes the alignment unique."""
+
+    def are_copies(one: list[str], other: list[str]) -> bool:
+        shared, *weights = (sum(len(line) ** 2 for line in lines) for lines in (set(one) & set(other), one, other))
+        return 4 * shared > 3 * max(weights)
+
+    firsts = {}
+    for path, url in sorted((url.partition("?")[0], url) for url in pages):
+        firsts.setdefault(tuple(pages[url]), path)
+    lines, paths, kept = list(firsts), list(firsts.values()), {}
+    for place, own in enumerate(lines):
+        before, after = place - 1, place + 1
+        while before >= 0 and are_copies(lines[before], lines[before + 1]):
+            before -= 1
+        while after < len(lines) and are_copies(lines[after], lines[after - 1]):
+            after += 1
+        others = [other for other in (before, after) if 0 <= other < len(lines) and not are_copies(own, lines[other])]
+        others.sort(key=lambda other: (-len(commonprefix([paths[other], paths[place]])), abs(other - place), other))
+        kept[own] = [line for line in own if not others or line not in lines[others[0]]]
+    return {url: kept[tuple(own)] for url, own in pages.items()}
+
+
+def test_random_hosts_are_differenced_as_a_plain_loop_does_it(spark):
+    rng, pages, expected = random.Random(0), {}, {}
+    all_lines = [letter * rng.choice([2, 3, 5, 8, 12]) for letter in "abcdefghij"]
+    for host in range(60):
+        chosen, own = {0}, {}
+        for url in sorted(f"{''.join(rng.choices('ab/', k=3))}?{rng.randrange(9)}" for _ in range(rng.randint(1, 40))):
+            chosen = chosen ^ set(rng.sample(range(10), rng.choice([0, 1, 1, 2, 5]))) or {0}
+            own[f"h{host}.example/{url}"] = [all_lines[i] for i in sorted(chosen)]
+        pages |= own
+        expected |= differenced_in_turn(own)
+    assert 0.2 < sum(expected[url] != pages[url] for url in pages) / len(pages) < 1
+    marked_up = {url: plain_page(*lines) for url, lines in pages.items()}
+    assert extracted(spark, marked_up) == ["\n".join(expected[url]) for url in pages]
+
+
 def test_a_large_host_and_long_pages_are_differenced_whole(spark):
     bodies = [[f"line {i} of {page}" for i in range(20_000 if page < 2 else 1)] for page in range(3000)]
     pages = {f"https://big.example/{page}": plain_page("Menu", *lines, "End") for page, lines in enumerate(bodies)}
@@ -120,12 +220,12 @@ def test_a_large_host_and_long_pages_are_differenced_whole(spark):
 
 
 def test_nulls_repeats_and_clashing_columns_have_a_result(spark):
-    repeated = (1, "a.example/1", plain_page("Menu", "𝔘"))
-    rows = [repeated, repeated, (None, "a.example/2", plain_page("Menu", "y"))]
+    repeated = (1, "a.example/1", plain_page("Menu", "𝔘𝔘𝔘"))
+    rows = [repeated, repeated, (None, "a.example/2", plain_page("Menu", "yes"))]
     rows += [(3, None, "<p>Menu"), (4, "a.example", None)]
     pages = frame(spark, rows, PAGES).withColumns({name: F.lit(0) for name in ("text", "lines", "host", "row_key")})
     assert bag(extract_main_text(pages), "page_id", "text", "n_chars") == Counter(
-        [(1, "𝔘", 1), (1, "𝔘", 1), (None, "y", 1), (3, "Menu", 4), (4, "", 0)]
+        [(1, "𝔘𝔘𝔘", 3), (1, "𝔘𝔘𝔘", 3), (None, "yes", 3), (3, "Menu", 4), (4, "", 0)]
     )
     assert extract_main_text(frame(spark, [], PAGES)).count() == 0
 
