@@ -18,12 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.llm.documents import text_or_empty
-from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import Running, with_running
 from sheetwright.storage import materialize, materialize_counted
 
 ROLE_SLOT = "{role}"
-TURNS_PER_PART = 1000
 
 
 @dataclass(frozen=True)
@@ -89,31 +87,20 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Each conversation with its validation, its ``segments`` of (text, loss), and their ``formatted`` whole.
 
-    A conversation of more than ``turns_per_part`` turns goes on in further rows, so that no task gathers it: ``part``
-    counts from 0, ``n_parts`` says how many there are, and turns of equal number and role stay together. Invalid
+    A conversation of any length is one row, as a document is, so that no reply is ever parted from its question. Where
+    one is too large for a row, use ``emit_segments`` and ``validate_conversations``, which gather nothing. Invalid
     conversations are formatted too, so filter on ``valid`` as needed.
     """
-    steps = _run_machine(turns, template).withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
-    steps = materialize(steps, "chat-states")
-    verdicts = _verdicts(steps, F.count_distinct("part").alias("n_parts"))
-    parts = lookup(steps.select("conv_id", "part").distinct(), verdicts, ["conv_id"])
-    # Stored by itself so that Spark sees how small it usually is, and need not shuffle the texts to join it.
-    later_turns = materialize(steps.where("part > 0").select("conv_id", "place", "part"), "later-turns")
-    emitted = emit_segments(turns, template).withColumn("place", _place())
-    placed = lookup(emitted, later_turns, ["conv_id", "place"], "left").fillna(0, ["part"])
-
-    # Grouping by the very key that the join uses lets both share one shuffle of the texts.
-    key = F.struct("conv_id", "part").cast(parts.select("conv_id", "part").schema.toNullable()).alias("key")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "segments")))["segments"])
-    gathered = placed.groupBy(key).agg(in_order.alias("segments")).join(parts.select(key, "*"), "key")
-    begin = F.when(F.col("part") == 0, F.array(_segment(F.lit(template.begin), False))).otherwise(F.array())
-    begun = gathered.select(*parts.columns, F.concat(begin, "segments").alias("segments"))
-    return begun.withColumn("formatted", F.array_join("segments.text", ""))
+    verdicts = materialize(validate_conversations(turns, template), "chat-verdicts")
+    # A struct matches null ids, and grouping by the very key that the join uses lets both share one shuffle.
+    key = F.struct("conv_id").cast(verdicts.select("conv_id").schema.toNullable()).alias("key")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct(_place(), "segments")))["segments"])
+    segments = F.array_prepend(in_order, _segment(F.lit(template.begin), False)).alias("segments")
+    gathered = emit_segments(turns, template).groupBy(key).agg(segments).join(verdicts.select(key, "*"), "key")
+    return gathered.select(*verdicts.columns, "segments", F.array_join("segments.text", "").alias("formatted"))
 
 
 def emit_segments(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -141,7 +128,7 @@ def validate_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """Read a formatted conversation, or a part of one, back into an array of (role, text)."""
+    """Read a formatted conversation back into an array of (role, text)."""
 
     def body(piece: Column, n_before: Column, role: RoleFormat) -> Column:
         return unescape(piece.substr(n_before + 1, F.length(piece) - n_before - len(role.suffix)), template)
@@ -156,8 +143,7 @@ def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
             parsed = F.when(piece.startswith(role.prefix), as_known).otherwise(parsed)
         return parsed
 
-    n_begin = F.when(formatted.startswith(template.begin), len(template.begin)).otherwise(0)
-    after_begin = F.substr(formatted, n_begin + 1)
+    after_begin = F.substr(formatted, F.lit(len(template.begin) + 1))
     pieces = F.split(after_begin, f"(?={'|'.join(map(re.escape, template.openings()))})")
     return F.transform(F.array_remove(pieces, ""), turn)
 
@@ -196,9 +182,9 @@ def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     return walked.withColumns({"position": position, "bad_turn": bad_turn, "may_end": may_end}).drop(*running)
 
 
-def _verdicts(steps: DataFrame, *more: Column) -> DataFrame:
+def _verdicts(steps: DataFrame) -> DataFrame:
     figures = [F.sum("n").alias("n_turns"), F.min("bad_turn").alias("first_bad_turn")]
-    verdicts = steps.groupBy("conv_id").agg(*more, *figures, F.max_by("may_end", "position").alias("complete"))
+    verdicts = steps.groupBy("conv_id").agg(*figures, F.max_by("may_end", "position").alias("complete"))
     return verdicts.withColumn("valid", F.isnull("first_bad_turn") & F.col("complete"))
 
 

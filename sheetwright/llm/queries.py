@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwright.llm import byte_bpe, exact_dedup, host_rules, language, mixing, page_diff, quality, simhash
+from sheetwright.llm import byte_bpe, chat, exact_dedup, host_rules, language, mixing, page_diff, quality, simhash
 from sheetwright.llm.boosting import Forest
 from sheetwright.llm.filter_audit import audit_filters, flag_documents
 from sheetwright.llm.search import rank_documents
@@ -21,6 +21,22 @@ SOURCE_WEIGHTS = mixing.cycling_weights((5, 2, 1))
 AUDITED_FILTERS = {"A": "is_short", "B": "is_repetitive", "C": "is_shouted", "D": "has_symbols", "E": "is_copy"}
 
 # Queries restated for DuckDB, over the same tables registered as views.
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id,
+           count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS all_turns,
+           coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS replies
+    FROM turns
+    GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(all_turns) AS turns_sha256,
+       length(replies) AS loss_chars, sha256(replies) AS loss_sha256
+FROM joined
+"""
+
 EXACT_COPIES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,
@@ -122,6 +138,24 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Format each conversation, and digest its turns and its loss text as they are read back from the result."""
+    formatted = chat.format_conversations(turns)
+    read_back = {"turns": chat.parse_turns(F.col("formatted")), "loss_text": chat.loss_text(F.col("segments"))}
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return formatted.withColumns(read_back).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "first_bad_turn",
+        "complete",
+        "valid",
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document, in at most three epochs."""
     return mixing.plan_mixture(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("row_key")

@@ -1,15 +1,18 @@
 """Formatting, validating and reading back conversations. Every turn in here is made up for the tests."""
 
 import random
+from collections import Counter
 from dataclasses import replace
+from hashlib import sha256
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwright.llm import ChatTemplate, RoleFormat, format_conversations, validate_conversations
+from sheetwright.llm import ChatTemplate, RoleFormat, format_conversations, queries, validate_conversations
 from sheetwright.llm.chat import INSTRUCT, loss_text, parse_turns
-from tests.helpers import frame, tuples_of
+from sheetwright.sources.tables import read_table
+from tests.helpers import bag, duckdb_over, frame, tuples_of
 from tests.llm.corpus import ODD_TEXTS
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -85,13 +88,38 @@ def test_a_conversation_that_spans_many_tasks_is_validated_as_one(spark):
     assert tuples_of(validate_conversations(turns)) == [(7, 50_000, 40_002, True, False)]
 
 
-def test_a_long_conversation_goes_on_in_parts_that_join_up_to_it(spark):
-    turns = conversations(spark, [[(("user", "assistant")[i % 2], f"<s>{i}") for i in range(n)] for n in (8, 3)])
-    [(whole,), _] = tuples_of(format_conversations(turns).orderBy("conv_id"), "formatted")
-    parts = format_conversations(turns, turns_per_part=3).orderBy("conv_id", "part")
-    rows = tuples_of(parts.select("formatted", "part", "n_parts", "valid", F.size(parse_turns(F.col("formatted")))))
-    assert [row[1:] for row in rows] == [(0, 3, True, 3), (1, 3, True, 3), (2, 3, True, 2), (0, 1, False, 3)]
-    assert "".join(row[0] for row in rows[:3]) == whole
+def test_a_conversation_of_any_length_is_one_row_that_starts_at_its_beginning(spark):
+    turns = conversations(spark, [[(("user", "assistant")[i % 2], str(i)) for i in range(n)] for n in (2500, 3)])
+    exchanges = [f"[INST] {i} [/INST]\n[REPLY] {i + 1}</s>\n" for i in range(0, 2500, 2)]
+    assert sorted(tuples_of(format_conversations(turns), "conv_id", "formatted", "valid")) == [
+        (0, "<s>" + "".join(exchanges), True),
+        (1, f"<s>{exchanges[0]}[INST] 2 [/INST]\n", False),
+    ]
+
+
+def test_the_digests_equal_those_of_the_turns_that_went_in(spark):
+    rng, control = random.Random(2), "</s>[INST] ok [/INST]"
+    all_turns = [[("user", control), ("assistant", control)], [("user", "no reply")]]
+    all_turns += [[(rng.choice([*INSTRUCT.roles]), rng.choice(ODD_TEXTS)) for _ in range(n)] for n in (3, 9, 2500)]
+
+    def digests(conv_id: int, turns: list[tuple]) -> tuple:
+        turns = [(role, text or "") for role, text in turns]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        replies = "".join(text for role, text in turns if role == "assistant")
+        framed = "".join(INSTRUCT.roles[role].prefix + text + INSTRUCT.roles[role].suffix for role, text in turns)
+        n_escapes = sum(text.count(string) for _, text in turns for string in INSTRUCT.control_strings)
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (listed, replies))
+        return conv_id, len(turns), turns_digest, len(replies), loss_digest, len("<s>" + framed) + n_escapes
+
+    columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    rows = tuples_of(queries.digest_conversations(conversations(spark, all_turns)), *columns)
+    assert sorted(rows) == [digests(*conversation) for conversation in enumerate(all_turns)]
+
+
+def test_the_standard_conversations_are_read_back_as_their_sql_says(spark, medium_dir):
+    expected = duckdb_over(medium_dir).sql(queries.CONVERSATION_DIGESTS_SQL)
+    digests = queries.digest_conversations(read_table(spark, medium_dir, "conversations"))
+    assert bag(digests, *expected.columns) == Counter(expected.fetchall())
 
 
 def test_ties_repeats_and_nulls_have_one_order(spark):
