@@ -43,7 +43,8 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
 
     With ``decode``, the columns of ``decode_tokens`` are added too, without sending the ids to a second Python worker.
     There are no special tokens. A null text counts as empty and gets empty arrays. Texts of any length are encoded
-    whole. Every row is encoded by itself, repeated ones too; columns with these names are replaced.
+    whole. Every row is encoded by itself, repeated ones too; columns with these names are replaced. No rows give no
+    rows.
     """
     codec = batches.per_worker(docs.sparkSession, lambda shared: (Encoder(shared), Decoder(shared)), dict(ranks))
     schema = T.StructType([*_ENCODED, *(_DECODED if decode else ())])
@@ -63,7 +64,8 @@ def decode_tokens(
 
     Given the encoder's offsets in ``ends``, ``aligned`` tells whether every token lands where it was found, which
     exposes a wrong vocabulary or damaged ids without the original text; otherwise it is null. A null array counts as
-    empty, and a null or unknown id decodes to U+FFFD. Columns with these two names are replaced.
+    empty, and a null or unknown id decodes to U+FFFD. Columns with these two names are replaced. Repeated rows are each
+    decoded, and no rows give no rows.
     """
     decoder = batches.per_worker(rows.sparkSession, Decoder, dict(ranks))
 

@@ -65,7 +65,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text: str = "text",
     Each n-gram adds to the distance how far it is out of place in the language's profile, or the length of a full
     profile if it is absent. The score falls from 1, for equal profiles, to 0 when nothing is shared. A tie goes to the
     name that sorts first. Null texts, texts without a letter, and all texts when there are no profiles get ``und``
-    and 0. Every row is judged by itself, without a shuffle; columns with these two names are replaced.
+    and 0. Every row is judged by itself, without a shuffle; columns with these two names are replaced. Repeated rows
+    each get their result, and no rows give no rows.
     """
     plain = {language: list(grams) for language, grams in profiles.items()}
     matcher = batches.per_worker(docs.sparkSession, _Matcher, plain, document_size)

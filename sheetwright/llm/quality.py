@@ -52,7 +52,7 @@ def score_quality(docs: DataFrame, forest: Forest, threshold: float = THRESHOLD,
     """Add ``score``, the probability that the whole text is good, and ``predicted``: 1 from the threshold up, else 0.
 
     A null text is scored as an empty one. Every row is scored by itself, repeated ones too, and nothing is shuffled;
-    columns with these two names are replaced.
+    columns with these two names are replaced. No rows give no rows.
     """
     score = _score(docs.sparkSession, forest, text)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

@@ -31,7 +31,8 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, which leaves out begin and end tokens. Nothing is shuffled.
 
     A null text counts as empty and has no tokens. Strings such as ``<s>`` are ordinary text. Texts of any length are
-    read whole. Every row is counted by itself, repeated ones too; columns with these two names are replaced.
+    read whole. Every row is counted by itself, repeated ones too; columns with these two names are replaced. No rows
+    give no rows.
     """
     transducer = per_worker(docs.sparkSession, CountingTransducer, load_piece_ranks(model_path))
     n_tokens = text_udf(lambda texts: pa.array(token_counts(texts, transducer())), "long")

@@ -1,8 +1,11 @@
 """Language profiles and distances against a plain count of n-grams."""
 
+import zlib
 from collections import Counter
 from statistics import fmean
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from sheetwright.llm import identify_languages, learn_language_profiles, queries
@@ -66,3 +69,12 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     rows = tuples_of(queries.document_languages(spark, medium_dir))
     assert len(rows) == len(known)
     assert fmean(known[doc_id] == lang for doc_id, held_out, lang, _ in rows if held_out) >= 0.98
+
+
+def test_a_quarter_is_held_out_by_checksum_and_its_labels_are_never_read(spark, small_dir, tmp_path):
+    docs, rows = records_of(small_dir, "documents"), sorted(tuples_of(queries.document_languages(spark, small_dir)))
+    held_out = {doc["doc_id"]: zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in docs}
+    assert [row[:2] for row in rows] == sorted(held_out.items())
+    relabelled = [doc | {"lang": "aa"} if held_out[doc["doc_id"]] else doc for doc in docs]
+    pq.write_table(pa.Table.from_pylist(relabelled), tmp_path / "documents.parquet")
+    assert sorted(tuples_of(queries.document_languages(spark, str(tmp_path)))) == rows

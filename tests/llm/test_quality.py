@@ -11,13 +11,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from sheetwright.llm import drop_low_quality, queries, score_quality, train_quality_classifier
-from sheetwright.llm.boosting import fit_forest
+from sheetwright.llm.boosting import BoostingSettings, fit_forest
 from sheetwright.llm.text_statistics import STATISTICS, character_kinds, text_statistics
 from tests.helpers import bag, frame, records_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_in
 
 LABELS = "doc_id long, quality int"
 
+KINDS = {
+    "spaces": str.isspace,
+    "capitals": str.isupper,
+    "other_letters": str.isalpha,
+    "digits": str.isnumeric,
+    "full_stops": lambda character: character in ".。",
+    "commas": lambda character: character in ",;:，、",
+    "exclamations": lambda character: character in "!?！？",
+    "symbols": lambda character: True,
+}
+
+
+def kind_of(character: str) -> str:
+    return next(kind for kind, fits in KINDS.items() if fits(character))
+
 
 def good_and_junk(n_texts: int) -> list[str]:
     """Prose at the odd positions, and at the even ones junk that is made up to look like spam."""
@@ -25,21 +40,25 @@ def good_and_junk(n_texts: int) -> list[str]:
 
 
 def test_statistics_equal_plain_counts_and_ignore_the_neighbouring_texts():
-    texts = [*ODD_TEXTS[1:], prose(0), "go go go\n\ngo go go\nStop!"]
+    texts = [*ODD_TEXTS[1:], prose(0), "go go go\n\ngo go go\nStop!", "x" * 19 + " " + "y" * 20 + " why: so?"]
     for text, row in zip(texts, text_statistics(pa.array(texts), character_kinds()), strict=True):
         words, lines = words_in(text), list(filter(None, text.split("\n")))
         expected = {
             "n_chars": len(text),
             "n_words": len(words),
             "chars_per_word": sum(map(len, words)) / max(len(words), 1),
-            "share_exclamations": text.count("!") / max(len(text), 1),
+            "n_lines": len(lines),
+            "words_per_line": len(words) / max(len(lines), 1),
+            **{f"share_{kind}": sum(kind_of(c) == kind for c in text) / max(len(text), 1) for kind in KINDS},
+            "share_short_words": sum(len(word) <= 3 for word in words) / max(len(words), 1),
+            "share_long_words": sum(len(word) >= 20 for word in words) / max(len(words), 1),
             "share_distinct_words": len(set(words)) / max(len(words), 1),
             "share_commonest_word": max(Counter(words).values(), default=0) / max(len(words), 1),
             "share_doubled_words": sum(a == b for a, b in pairwise(words)) / max(len(words) - 1, 1),
             "share_distinct_word_pairs": len(set(pairwise(words))) / max(len(words) - 1, 1),
             "share_distinct_lines": len(set(lines)) / max(len(lines), 1),
         }
-        assert {name: row[STATISTICS.index(name)] for name in expected} == pytest.approx(expected)
+        assert dict(zip(STATISTICS, row)) == pytest.approx(expected)
 
 
 def test_the_trees_learn_an_interaction_and_are_walked_as_a_loop_would_walk_them():
@@ -89,3 +108,34 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_pat
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     assert sorted(tuples_of(queries.quality_scores(spark, str(tmp_path)))) == rows
+
+
+def test_every_split_gains_as_much_as_the_best_of_an_exhaustive_search():
+    rng = np.random.default_rng(1)
+    rows = rng.integers(0, 9, (300, 4)).astype(np.float32)
+    labels = (rows[:, 0] * rows[:, 2] + rng.normal(0, 9, len(rows)) > 15).astype(int)
+    settings = BoostingSettings(n_trees=3, depth=3, min_leaf_rows=12)
+    forest = fit_forest(rows, labels, settings)
+    margins = np.full(len(rows), forest.base_margin)
+
+    def step(members: np.ndarray) -> tuple[float, float]:
+        """The Newton step of a leaf with these rows, and by how much it lowers the loss."""
+        predicted = 1 / (1 + np.exp(-margins[members]))
+        pull, curvature = (labels[members] - predicted).sum(), (predicted * (1 - predicted)).sum()
+        return pull / (curvature + settings.leaf_penalty), pull**2 / (curvature + settings.leaf_penalty)
+
+    def halves(members: np.ndarray, feature: int, threshold: float) -> list[np.ndarray]:
+        return [members & (rows[:, feature] <= threshold), members & (rows[:, feature] > threshold)]
+
+    def gain(members: np.ndarray, *split) -> float:
+        allowed = min(half.sum() for half in halves(members, *split)) >= settings.min_leaf_rows
+        return allowed * (sum(step(half)[1] for half in halves(members, *split)) - step(members)[1])
+
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        nodes = [np.full(len(rows), True)]
+        for members, *split in zip(nodes, features, thresholds):
+            best = max(gain(members, feature, value) for feature in range(4) for value in range(9))
+            assert gain(members, *split) == pytest.approx(best)
+            nodes += halves(members, *split)
+        assert leaves == pytest.approx([settings.learning_rate * step(members)[0] for members in nodes[-8:]])
+        margins += leaves @ np.array(nodes[-8:])
