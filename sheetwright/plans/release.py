@@ -1,16 +1,18 @@
 """Releasing the open work items: deploy each in turn, verify it, and keep or undo it as a whole.
 
 Running the items one by one would take a Spark job apiece. But an item depends on earlier ones only through the rule
-keys that both offer, and only on whether those earlier ones passed. So all items are judged at once against the
-verdicts of the pass before, until no verdict changes. The first item is right after one pass, and any other at most one
-pass after those it depends on, so the verdicts settle, and on exactly those of the run in turn.
+keys that both offer, and only on whether those earlier ones passed. So everything else about an item is checked for all
+of them at once, which leaves how many of its contested keys it needs under each heading. ``settle_claims`` then finds
+exactly the verdicts of the run in turn.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetwright.operators.claims import settle_claims
 from sheetwright.operators.dedup import first_per_key
-from sheetwright.operators.joins import lookup
+from sheetwright.operators.joins import salted_lookup
+from sheetwright.operators.ordering import add_row_id
 from sheetwright.plans.rule_table import RULE_COLUMNS, RuleTable, not_yet_stored
 from sheetwright.plans.staging import STAGED_COLUMNS, check_rows, with_typed_dates, write_by_status
 from sheetwright.plans.verification import heading_findings, judge_work_items, with_sound_rules
@@ -34,16 +36,19 @@ def release_open_items(
     """
     version = table.begin_change("release")
     rules = table.read()
-    queue = work_items.where("item_state = 'open'").select(_ITEM, F.struct("opened_at", _ITEM).alias("turn"))
-    due = lookup(approved_rows(rows, sheets), queue, [_ITEM], "left_semi")
+    opened = work_items.where("item_state = 'open'").select(_ITEM, "opened_at")
+    queue = materialize(add_row_id(opened, ["opened_at", _ITEM], name="turn").drop("opened_at"), "queue")
+    due = approved_rows(salted_lookup(rows, queue, [_ITEM], salt_by="row_no", how="left_semi"), sheets)
     staged = write_by_status(version, "checked", check_rows(due)).where("status = 'valid'").select(*STAGED_COLUMNS)
     offers = _offers(staged, rules, queue)
 
-    earlier_rules = lookup(rules.where(f"{_ITEM} IS NOT NULL"), queue, [_ITEM], "left_semi")
-    certain = with_sound_rules(heading_findings(earlier_rules, criteria), offers.where("NOT is_contested"))
-    verdicts = _settle(queue, materialize(certain, "findings"), offers.where("is_contested"))
+    earlier_rules = salted_lookup(rules.dropna(subset=_ITEM), queue, [_ITEM], salt_by="htsnum", how="left_semi")
+    uncontested, contested = offers.where("NOT is_contested"), offers.where("is_contested")
+    certain = materialize(with_sound_rules(heading_findings(earlier_rules, criteria), uncontested), "findings")
+    won = materialize(_still_lacking(contested, _passing_turns(queue, certain, contested)), "contested-insertions")
+    verdicts = materialize(judge_work_items(queue, with_sound_rules(certain, won)), "verdicts")
 
-    inserted = lookup(_still_lacking(offers, verdicts), verdicts.select(_ITEM, "verdict"), [_ITEM])
+    inserted = salted_lookup(uncontested.unionByName(won), verdicts.select(_ITEM, "verdict"), [_ITEM], salt_by="htsnum")
     inserted = materialize(inserted, "insertions")
     n_committed = F.count_if(F.col("verdict") == "PASS").alias("n_committed")
     counts = inserted.groupBy(_ITEM).agg(F.count("*").alias("n_new"), n_committed)
@@ -60,27 +65,26 @@ def release_open_items(
 
 def _offers(staged: DataFrame, rules: DataFrame, queue: DataFrame) -> DataFrame:
     """Each item's first row of each key that is not stored, with its ``turn`` and whether others offer the key too."""
-    lacking = not_yet_stored(first_per_key(staged, [*RULE_KEY, _ITEM], SHEET_ORDER), rules)
-    lacking = materialize(lookup(lacking, queue, [_ITEM]), "lacking")
+    queued = salted_lookup(staged, queue, [_ITEM], salt_by="row_no")
+    lacking = materialize(not_yet_stored(first_per_key(queued, [*RULE_KEY, _ITEM], SHEET_ORDER), rules), "lacking")
     rivalry = lacking.groupBy(*RULE_KEY).agg(F.expr("count(*) > 1 AS is_contested"))
-    folder = scratch_table(staged.sparkSession, "offers")
-    return write_table(lookup(lacking, rivalry, RULE_KEY), folder, partition_by=["is_contested"])[0]
+    offers = salted_lookup(lacking, rivalry, RULE_KEY, salt_by=_ITEM)
+    return write_table(offers, scratch_table(staged.sparkSession, "offers"), partition_by=["is_contested"])[0]
 
 
-def _settle(queue: DataFrame, findings: DataFrame, contested: DataFrame) -> DataFrame:
-    """The final acceptance figures. A pass reads only the contested offers and one row per heading."""
-    verdicts = queue.select(_ITEM, F.lit("FAIL").alias("verdict"))
-    while True:
-        judged = judge_work_items(queue, with_sound_rules(findings, _still_lacking(contested, verdicts)))
-        compared = judged.join(verdicts.selectExpr(_ITEM, "verdict AS assumed"), _ITEM)
-        folder = scratch_table(queue.sparkSession, "verdicts")
-        verdicts, figures = write_table(compared, folder, n_changed=F.expr("count_if(verdict != assumed)"))
-        if not figures["n_changed"]:
-            return verdicts.drop("assumed")
+def _passing_turns(queue: DataFrame, findings: DataFrame, contested: DataFrame) -> DataFrame:
+    """The turns in which contested keys are kept. A heading that is undeclared or has a fault can never be right."""
+    claims = contested.select("turn", F.col("chapter99").alias("kind"), F.to_json(F.array(*RULE_KEY)).alias("key"))
+    is_sound = "n_bad_end_dates + n_duplicate_keys + n_bad_codes = 0"
+    n_needed = f"if({is_sound} AND declared_rows >= n_rules, declared_rows - n_rules, -1) AS n_needed"
+    headings = salted_lookup(findings, queue, [_ITEM], salt_by="chapter99")
+    needs = headings.selectExpr("turn", "chapter99 AS kind", n_needed)
+    return settle_claims(claims, needs).where("succeeds").select("turn")
 
 
-def _still_lacking(offers: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _still_lacking(contested: DataFrame, passing: DataFrame) -> DataFrame:
     """The offers whose key no earlier item that passed has offered."""
-    kept = lookup(offers.where("is_contested"), verdicts.where("verdict = 'PASS'"), [_ITEM], "left_semi")
-    claims = kept.groupBy(*RULE_KEY).agg(F.min("turn").alias("claimed_in"))
-    return lookup(offers, claims, RULE_KEY, "left").where("claimed_in IS NULL OR turn <= claimed_in").drop("claimed_in")
+    kept = salted_lookup(contested, passing, ["turn"], salt_by="htsnum", how="left_semi")
+    firsts = kept.groupBy(*RULE_KEY).agg(F.min("turn").alias("claimed_in"))
+    compared = salted_lookup(contested, firsts, RULE_KEY, salt_by="turn", how="left")
+    return compared.where("claimed_in IS NULL OR turn <= claimed_in").drop("claimed_in")

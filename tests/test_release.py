@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import Mock
 
+from sheetwright.operators import claims, graphs
 from sheetwright.plans.release import release_open_items
 from sheetwright.plans.rule_table import RuleTable
 from sheetwright.plans.staging import staged_rows
@@ -86,6 +88,24 @@ def test_rival_items_are_released_as_if_in_turn_even_after_a_stop(spark, output,
     assert set(tuples_of(spark.read.parquet(f"{result.folder}/checked/status=quarantined"), "htsnum")) == {("1.5",)}
 
 
+def test_a_long_chain_of_rivals_is_settled_in_a_few_passes(spark, output, monkeypatch):
+    chain = range(500)
+    stored, *tables = (
+        rules(spark, []),
+        sheet_rows(spark, [sheet_row(item, i, item, htsnum=100 + item + i) for item in chain for i in range(2)]),
+        frame(spark, [(item, "approved") for item in chain], "sheet_id long, review string"),
+        frame(spark, [(item, "open", START) for item in chain], ITEMS),
+        frame(spark, [(item, HEADING, 2) for item in chain], CRITERIA),
+    )
+    settling, linking = Mock(wraps=claims._still_open), Mock(wraps=graphs._is_stars)
+    monkeypatch.setattr(claims, "_still_open", settling)
+    monkeypatch.setattr(graphs, "_is_stars", linking)
+    report = bag(release_open_items(RuleTable(output, stored), *tables).rows)
+    assert report == release_in_turn(stored, *tables)[0]
+    assert [row[-1] for row in sorted(report)] == ["PASS", "FAIL"] * 250
+    assert settling.call_count == 2 and linking.call_count <= len(chain).bit_length() + 1
+
+
 def test_the_standard_work_items_are_released_as_if_in_turn(spark, medium_dir):
     names = ("tariff_rules", "sheet_rows", "sheets", "work_items", "heading_criteria")
     expected, _ = release_in_turn(*(read_table(spark, medium_dir, name) for name in names))
