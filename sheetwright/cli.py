@@ -1,7 +1,8 @@
 """Run the jobs from a shell or with spark-submit. Each prints its published folder and its report as JSON.
 
 A command that reads SQL files takes the output folder of an earlier command as its source. One that finds no input,
-or rejects all of it, exits with 1 and leaves its last good output current.
+rejects all of it or meets text that is not UTF-8 exits with 1 and leaves its last good output current. With --file, a
+command that makes one script also writes it to that new file, and the output folder defaults to <file>.runs.
 """
 
 import argparse
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE
 from sheetwright.operators.literals import LiteralStyle
 from sheetwright.plans import (
+    bundle,
     deployment,
+    encoding,
     exports,
     release,
     rows_files,
@@ -29,8 +32,9 @@ from sheetwright.plans import (
 from sheetwright.queries.inputs import staged_sheet_rows
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.session import session_builder
-from sheetwright.sinks.output import JobResult
+from sheetwright.sinks.output import JobResult, OutputFolder
 from sheetwright.sources.files import read_texts
+from sheetwright.sources.lines import read_lines
 from sheetwright.sources.published import current_version
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_scope
@@ -54,13 +58,21 @@ def _on_table(job: _Job) -> _Job:
     return lambda spark, source, output, **options: job(spark.read.parquet(source), output, **options)
 
 
-def _on_files(job: _Job) -> _Job:
+def _on_batch_files(job: _Job) -> _Job:
     def on_files(spark: SparkSession, source: str, output: str, **options: object) -> JobResult:
-        return job(read_texts(script_folders.list_script_folders(spark, source)), output, **options)
+        files = script_folders.batch_files(script_folders.list_script_folders(spark, source))
+        encoding.refuse_bad_lines(OutputFolder(spark, output).begin(), read_lines(files, strict=False))
+        return job(read_texts(files), output, **options)
 
     return on_files
 
 
+def _bundle(spark: SparkSession, source: str, output: str | None, file: str | None = None) -> JobResult:
+    if not file:
+        raise ValueError("Name the release file with --file")
+    return bundle.publish_release_file(spark, source, file, output, allow_empty=False)
+
+
 def _needing_input(job: _Job) -> _Job:
     return partial(job, allow_empty=False)
 
@@ -98,6 +110,7 @@ _OPTIONS = {
     "order-by": {"type": _names, "help": "the columns that give the source order (default: sheet_id,row_no)"},
     "script-key": {"help": "the column with one script per value (default: work_item_id)"},
     "order": {"choices": ["natural", "name"], "help": "natural, the default, puts batch_2 before batch_10"},
+    "file": {"help": "write the script, if there is exactly one, to this new file"},
     "in-parts": {
         "action": "store_false",
         "dest": "single_file",
@@ -110,9 +123,13 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "convert": (
         _needing_input(workbooks.convert_workbooks),
         "turn workbooks into rows files",
-        ["tab", "table", "null-columns"],
+        ["tab", "table", "null-columns", "file"],
+    ),
+    "index": (
+        _needing_input(rows_files.index_rows_files),
+        "give the tuples of rows files a RowId",
+        ["in-parts", "file"],
     ),
-    "index": (_needing_input(rows_files.index_rows_files), "give the tuples of rows files a RowId", ["in-parts"]),
     "batch": (
         _needing_input(rows_files.batch_rows_files),
         "cut rows files into INSERT batches",
@@ -121,7 +138,13 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "merge": (
         _needing_input(script_folders.merge_script_folders),
         "concatenate the files of a folder, or of each folder that batch wrote",
-        ["order", "in-parts"],
+        ["order", "in-parts", "file"],
+    ),
+    "bundle": (_bundle, "join the runnable batches of all folders into one release file, with an index", ["file"]),
+    "check-encoding": (
+        partial(encoding.check_encoding, allow_refused=False),
+        "list the lines that are not UTF-8, and fail if there are any",
+        [],
     ),
     "workflow": (
         _needing_input(workbooks.merge_workbook_batches),
@@ -130,7 +153,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     ),
     "load": (workbooks.load_workbook_rows, "add new workbooks to a Parquet table", ["tab"]),
     "rebatch": (
-        _on_files(_needing_input(script_folders.rebatch_script_folders)),
+        _on_batch_files(_needing_input(script_folders.rebatch_script_folders)),
         "cut a folder of INSERT batches anew",
         ["batch-size", "table"],
     ),
@@ -186,7 +209,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
 }
 
 
-def run_command(spark: SparkSession, command: str, source: str, output: str, **options: object) -> JobResult:
+def run_command(spark: SparkSession, command: str, source: str, output: str | None, **options: object) -> JobResult:
     """Run one command from Python, and remove its scratch tables."""
     job, _, _ = _COMMANDS[command]
     with scratch_scope():
@@ -197,13 +220,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     try:
         print(_answer(spark or session_builder().getOrCreate(), **options))
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"sheetwright: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _answer(spark: SparkSession, command: str, output: str, **options: object) -> str:
+def _answer(spark: SparkSession, command: str, output: str | None = None, **options: object) -> str:
     if command != _CURRENT:
         result = run_command(spark, command, output=output, **options)
         return json.dumps({"folder": result.folder, **result.report})
@@ -219,7 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (_, summary, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         command.add_argument("source", help="the file or folder to read")
-        command.add_argument("output", help="the folder in which to publish a new version")
+        n_outputs = "?" if "file" in options else None
+        command.add_argument("output", nargs=n_outputs, help="the folder in which to publish a new version")
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser

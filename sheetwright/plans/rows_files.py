@@ -9,30 +9,41 @@ from sheetwright.functions import tuples
 from sheetwright.functions.text import fill
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_size, insert_statements
 from sheetwright.operators.scripts import TUPLES_ON_LINE, extract_tuples, index_tuples, select_into_script, split_tuples
+from sheetwright.plans.encoding import refuse_bad_lines
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
+from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, require_distinct_names
-from sheetwright.sources.files import list_inputs, read_texts
+from sheetwright.sources.files import read_texts
 from sheetwright.sources.lines import read_lines
-from sheetwright.sources.published import current_version, published_files
+from sheetwright.sources.published import current_version, source_files
 from sheetwright.storage import materialize_counted
 
 _INDEXED = "indexed"
 
 
 def index_rows_files(
-    spark: SparkSession, source: str, output: str, single_file: bool = True, allow_empty: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    single_file: bool = True,
+    allow_empty: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """Give every tuple of some rows files its RowId, and write them as ``scripts/<same name>``.
 
-    ``source`` is a file, a folder with its subfolders, or the output folder of a job that wrote rows files.
+    ``source`` is a file, a folder with its subfolders, or the output folder of a job that wrote rows files. If it has a
+    single rows file, that can also be written to a new ``file``. The job fails if any of them is not UTF-8.
     """
     lines, n_lines = materialize_counted(_read_rows_files(spark, source), "lines")
-    indexed = index_tuples(lines, ["line_no"], ["rows_file"], n_lines)
-    version = OutputFolder(spark, output).begin(_INDEXED)
+    version = OutputFolder.beside(spark, file, output).begin(_INDEXED)
+    _refuse_bad_lines(version, lines)
+    indexed = index_tuples(lines.drop("bad_offset"), ["line_no"], ["rows_file"], n_lines)
     counts = {"n_files_read": "int(line_no = 1)", "n_lines": "1", "n_tuples": TUPLES_ON_LINE}
-    stored, _ = version.write_scripts(indexed, F.col("rows_file"), single_file, **counts)
+    stored, manifest = version.write_scripts(indexed, F.col("rows_file"), single_file, **counts)
     if not (allow_empty or version.report["n_tuples"]):
         raise NothingToPublish(f"Found no tuple in the {version.report['n_files_read']} files of {source}")
+    if file:
+        version.report["file"] = write_named_file(manifest, file)
     return version.publish(stored)
 
 
@@ -49,7 +60,7 @@ def batch_rows_files(
 
     ``source`` is as for ``index_rows_files``. Tuples keep their text. A tuple line that lacks a complete tuple of
     ``columns`` is quarantined, so that it cannot break a whole statement. By default the columns are those of a rule,
-    led by ``RowId`` if the source is the output folder of ``index_rows_files``.
+    led by ``RowId`` if the source is the output folder of ``index_rows_files``. The job fails if a file is not UTF-8.
     """
     check_batch_size(batch_size)
     lines = _read_rows_files(spark, source)
@@ -57,7 +68,9 @@ def batch_rows_files(
         earlier = current_version(spark, source)
         columns = [tuples.ROW_ID_COLUMN, *COLUMNS] if earlier and earlier.label == _INDEXED else COLUMNS
     version = OutputFolder(spark, output).begin()
-    complete = _write_by_kind(version, extract_tuples(lines, columns), n_files_read=F.expr("count_if(line_no = 1)"))
+    stored = _write_by_kind(version, extract_tuples(lines, columns), n_files_read=F.expr("count_if(line_no = 1)"))
+    _refuse_bad_lines(version, stored)
+    complete = _complete_tuples(stored.drop("bad_offset"))
     if not (allow_empty or version.report["n_tuples"]):
         found = "{n_files_read} files and {n_quarantined} other tuple lines".format_map(version.report)
         raise NothingToPublish(f"Found no complete tuple of {len(columns)} columns in {source}, which has {found}")
@@ -77,7 +90,7 @@ def make_rows_files_executable(
     Only its complete tuples are taken over; broken ones are quarantined.
     """
     version = OutputFolder(lines.sparkSession, output).begin()
-    complete = _write_by_kind(version, extract_tuples(lines, COLUMNS))
+    complete = _complete_tuples(_write_by_kind(version, extract_tuples(lines, COLUMNS)))
     script = select_into_script(complete, table, COLUMNS, ["line_no"], [file_key], version.report["n_tuples"])
     name = fill("{key}.sql", key=F.col(file_key))
     stored, _ = version.write_scripts(script, name, single_file, n_rows_written=TUPLES_ON_LINE)
@@ -87,7 +100,8 @@ def make_rows_files_executable(
 def parse_rows_files(lines: DataFrame, output: str) -> JobResult:
     """Read the lines of rows files back into a table of the ten columns, quarantining broken tuples."""
     version = OutputFolder(lines.sparkSession, output).begin()
-    return version.publish(_write_by_kind(version, split_tuples(extract_tuples(lines, COLUMNS), FIELDS)))
+    stored = _write_by_kind(version, split_tuples(extract_tuples(lines, COLUMNS), FIELDS))
+    return version.publish(_complete_tuples(stored))
 
 
 def lint_rows_files(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -116,14 +130,17 @@ def lint_rows_files(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 
 def _read_rows_files(spark: SparkSession, source: str) -> DataFrame:
-    earlier = current_version(spark, source)
-    files = published_files(spark, earlier) if earlier else list_inputs(spark, source, recursive=True)
-    return read_lines(files, byte_offsets=False).selectExpr("file_name AS rows_file", "line_no", "line")
+    lines = read_lines(source_files(spark, source), byte_offsets=False, strict=False)
+    return lines.selectExpr("file_name AS rows_file", "line_no", "line", "bad_offset")
+
+
+def _refuse_bad_lines(version: Version, lines: DataFrame) -> None:
+    refuse_bad_lines(version, lines.withColumns({"folder": F.lit(""), "file_name": F.col("rows_file")}))
 
 
 def _write_by_kind(version: Version, lines: DataFrame, **figures: Column) -> DataFrame:
-    """Store complete tuples and broken ones apart in one pass, the latter as the quarantine; return the former."""
-    stored = version.write_table(
+    """Store complete tuples and broken ones apart in one pass, the latter as the quarantine."""
+    return version.write_table(
         "lines",
         lines.withColumn("kind", F.expr("if(kind = 'broken', 'quarantined', kind)")),
         partition_by=["kind"],
@@ -132,4 +149,7 @@ def _write_by_kind(version: Version, lines: DataFrame, **figures: Column) -> Dat
         n_tuples=F.expr("count_if(kind = 'tuple')"),
         n_quarantined=F.expr("count_if(kind = 'quarantined')"),
     )
+
+
+def _complete_tuples(stored: DataFrame) -> DataFrame:
     return stored.where("kind = 'tuple'").drop("kind", "line")

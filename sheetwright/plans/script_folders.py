@@ -21,7 +21,9 @@ from sheetwright.operators.batching import (
 from sheetwright.operators.joins import lookup
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import split_tuples
+from sheetwright.plans.encoding import refuse_bad_lines
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
+from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder
 from sheetwright.sinks.sql import write_batches
 from sheetwright.sources.files import Subfolders, by_directory, list_files
@@ -41,20 +43,22 @@ def list_script_folders(spark: SparkSession, source: str, subfolders: Subfolders
 def merge_script_folders(
     spark: SparkSession,
     folder: str,
-    output: str,
+    output: str | None = None,
     subfolders: Subfolders = ("",),
     order: Literal["natural", "name"] = "natural",
     single_file: bool = True,
     allow_empty: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """Concatenate the files directly in a folder, joined by newlines, as ``scripts/merged.sql``.
 
     Each of the named ``subfolders`` is merged into ``scripts/<subfolder>.sql`` instead, and so is every subfolder if
-    ``folder`` is a job's output folder. The result's rows are the merged lines, each with the file it came from.
+    ``folder`` is a job's output folder. If that makes a single script, it can also be written to a new ``file``. The
+    job fails if an input is not UTF-8. The result's rows are the merged lines, each with the file it came from.
     """
-    lines = merge_files(list_script_folders(spark, folder, subfolders), order)
-    version = OutputFolder(spark, output).begin()
-    stored, _ = version.write_scripts(
+    lines = merge_files(list_script_folders(spark, folder, subfolders), order, strict=False)
+    version = OutputFolder.beside(spark, file, output).begin()
+    stored, manifest = version.write_scripts(
         lines.withColumn("is_tuple_line", tuples.is_tuple_line(F.col("line"))),
         F.expr("concat(if(folder = '', 'merged', folder), '.sql')"),
         single_file,
@@ -63,11 +67,14 @@ def merge_script_folders(
         n_lines="1",
         n_tuple_lines="int(is_tuple_line)",
     )
+    refuse_bad_lines(version, _numbered_by_file(stored))
     if version.report["n_folders"] > version.report["n_scripts"]:
         raise ValueError("A subfolder named 'merged' cannot be merged together with the folder's own files")
     if not (allow_empty or version.report["n_files_found"]):
         raise NothingToPublish(f"Found no file directly in {folder}")
-    return version.publish(stored)
+    if file:
+        version.report["file"] = write_named_file(manifest, file)
+    return version.publish(stored.drop("bad_offset"))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -92,18 +99,8 @@ def audit_batch_folders(files: DataFrame) -> DataFrame:
     folder's first. It is malformed unless it starts as an INSERT and ends with a tuple and one semicolon.
     """
     numbered = files.withColumn("batch_no", _batch_number())
-    script = F.when(F.col("batch_no").isNotNull(), trimmed(F.col("content")))
-    inspected = (
-        numbered.withColumn("script", script)
-        .withColumn("gaps", tuples.text_around_tuples(F.col("script"), COLUMNS))
-        .selectExpr(
-            "folder",
-            "batch_no",
-            "if(batch_no IS NULL, NULL, modified_at) AS modified_at",
-            "array_size(gaps) - 1 AS n_found",
-            "startswith(script, 'INSERT INTO ') AND element_at(gaps, -1) = ';' AS is_well_formed",
-        )
-    )
+    batch_time = F.expr("if(batch_no IS NULL, NULL, modified_at)")
+    inspected = inspect_batches(numbered).drop("content").withColumn("modified_at", batch_time)
     starts = numbered.groupBy("folder").agg(F.min_by("modified_at", "batch_no").alias("started_at"))
     return (
         lookup(inspected, starts, ["folder"])
@@ -120,12 +117,28 @@ def audit_batch_folders(files: DataFrame) -> DataFrame:
     )
 
 
+def inspect_batches(files: DataFrame) -> DataFrame:
+    """Add ``n_found``, a file's tuples, and whether it ``is_well_formed``. Both are null without a ``batch_no``."""
+    script = F.when(F.col("batch_no").isNotNull(), trimmed(F.col("content")))
+    findings = {
+        "n_found": F.expr("array_size(gaps) - 1"),
+        "is_well_formed": F.expr("startswith(script, 'INSERT INTO ') AND element_at(gaps, -1) = ';'"),
+    }
+    split = files.withColumn("script", script).withColumn("gaps", tuples.text_around_tuples(F.col("script"), COLUMNS))
+    return split.withColumns(findings).drop("script", "gaps")
+
+
+def batch_files(files: DataFrame) -> DataFrame:
+    """The batch files among these, each with its ``batch_no``."""
+    return files.withColumn("batch_no", _batch_number()).where("batch_no IS NOT NULL")
+
+
 def batch_file_rows(files: DataFrame) -> DataFrame:
     """The ten values of each tuple in the batch files, with ``tuple_no`` from 1 in its file.
 
     A batch file without tuples gives one row, with a null ``tuple_no``.
     """
-    found = _batch_files(files).select("*", F.posexplode_outer(_file_tuples()).alias("tuple_no", "row_tuple"))
+    found = batch_files(files).select("*", F.posexplode_outer(_file_tuples()).alias("tuple_no", "row_tuple"))
     return split_tuples(found.drop("content", "batch_no").withColumn("tuple_no", F.expr("tuple_no + 1L")), FIELDS)
 
 
@@ -154,7 +167,7 @@ def rebatch_script_folders(
     Only the files' tuple counts are put in order; each tuple then goes straight to its new batch.
     """
     check_batch_size(batch_size)
-    old_batches = _batch_files(files).select("folder", "batch_no", _file_tuples().alias("tuples"))
+    old_batches = batch_files(files).select("folder", "batch_no", _file_tuples().alias("tuples"))
     sizes = materialize(old_batches.selectExpr("folder", "batch_no", "size(tuples) AS n_tuples"), "tuple-counts")
     if not allow_empty and sizes.where("n_tuples > 0").isEmpty():
         raise NothingToPublish("Found no batch file with a complete tuple")
@@ -168,14 +181,15 @@ def rebatch_script_folders(
     return write_batches(batches, output, F.col("folder"))
 
 
+def _numbered_by_file(merged: DataFrame) -> DataFrame:
+    firsts = merged.where("opens_file").selectExpr("folder", "file_name", "line_no - 1 AS n_before")
+    return merged.join(firsts, ["folder", "file_name"]).withColumn("line_no", F.expr("line_no - n_before"))
+
+
 def _batch_number() -> Column:
     name = F.col("file_name")
     return F.when(name.rlike(_BATCH_FILE_NAME), F.regexp_extract(name, _BATCH_FILE_NAME, 1).cast("long"))
 
 
-def _batch_files(files: DataFrame) -> DataFrame:
-    return files.withColumn("batch_no", _batch_number()).where("batch_no IS NOT NULL")
-
-
 def _file_tuples() -> Column:
     return tuples.find_tuples(F.col("content"), COLUMNS)

@@ -20,6 +20,7 @@ from sheetwright.operators.ordering import Running, with_running
 from sheetwright.operators.scripts import TUPLES_ON_LINE, rows_script
 from sheetwright.operators.tasks import task_count
 from sheetwright.schema import COLUMNS, DATA_TAB, FIELD_TO_COLUMN, FIELDS, RULES_TABLE
+from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, count_each, total
 from sheetwright.sinks.tables import GrowingTable
 from sheetwright.sources.files import read_texts
@@ -64,39 +65,54 @@ def extract_cells(spark: SparkSession, folder: str, output: str, tab: str = DATA
 
 
 def load_workbook_rows(spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB) -> JobResult:
-    """Add the workbooks that earlier runs have not seen to one table of clean text that says where each row is from.
+    """Add the workbooks that are not loaded yet to one table of clean text that says where each row is from.
 
-    A run publishes its rows together with its ``intake`` log, so a stopped run has loaded nothing and a rerun
-    loads no workbook twice. The result's rows are the whole table.
+    A run publishes its rows together with its part of the ``intake_log``, so a stopped run has loaded nothing and a
+    rerun loads no workbook twice. A rejected file is tried again by every run, so one that was still being copied, or
+    has been repaired, is loaded as soon as it can be. The result's rows are the whole table.
     """
     versions = OutputFolder(spark, output)
-    seen = GrowingTable(versions, "seen", "file_name string")
-    unseen = list_workbooks(spark, folder).join(seen.read(), "file_name", "left_anti")
+    log = _log_of(versions)
+    # An entry without a status may stand for loaded rows, which must not be loaded again.
+    loaded = log.read().where("coalesce(status, 'ok') = 'ok'")
+    pending = list_workbooks(spark, folder).join(loaded, "file_name", "left_anti")
     version = versions.begin()
-    rows, intake = take_in(version, unseen, tab)
-    seen.add(version, intake.select("file_name"))
+    rows, intake = take_in(version, pending, tab)
+    log.add(version, intake.selectExpr("file_name", f"{version.number}L AS run", "status", "problem_columns", "n_rows"))
     texts = clean_text(rows, FIELDS)
     table = GrowingTable(versions, "rows", texts.schema)
     return version.publish(table.add(version, texts, n_rows=F.count("*"))).with_rows(table.read())
 
 
+def intake_log(spark: SparkSession, output: str) -> DataFrame:
+    """Every attempt to load a file: ``file_name``, ``run``, ``status``, ``problem_columns`` and ``n_rows``.
+
+    The status is ``ok`` for the one run that loaded the file, and otherwise the reason for which it was rejected.
+    """
+    return _log_of(OutputFolder(spark, output)).read()
+
+
 def convert_workbooks(
     spark: SparkSession,
     folder: str,
-    output: str,
+    output: str | None = None,
     tab: str = DATA_TAB,
     table: str = RULES_TABLE,
     style: LiteralStyle = DEFAULT_STYLE,
     allow_empty: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """Turn a workbook, or each in a folder, into a rows file of its distinct rows: ``scripts/<workbook>.sql``.
 
-    The manifest tells the rows written per script. The result's rows are the lines.
+    If that makes a single script, it can also be written to a new ``file``. The manifest tells the rows written per
+    script. The result's rows are the lines.
     """
     workbooks = list_workbooks(spark, folder)
-    version = OutputFolder(spark, output).begin()
+    version = OutputFolder.beside(spark, file, output).begin()
     rows, _ = take_in(version, workbooks, tab, allow_empty)
-    lines, _ = write_rows_files(version, rows_file_lines(rows, table, style))
+    lines, manifest = write_rows_files(version, rows_file_lines(rows, table, style))
+    if file:
+        version.report["file"] = write_named_file(manifest, file)
     return version.publish(lines)
 
 
@@ -170,6 +186,11 @@ def write_rows_files(version: Version, lines: DataFrame) -> tuple[DataFrame, Dat
     return version.write_scripts(lines, rows_file_name(), single_file=True, n_rows_written=TUPLES_ON_LINE)
 
 
+def _log_of(versions: OutputFolder) -> GrowingTable:
+    schema = "file_name string, run long, status string, problem_columns string, n_rows long"
+    return GrowingTable(versions, "seen", schema)
+
+
 def _distinct_tuples(rows: DataFrame, style: LiteralStyle, *keep: str) -> DataFrame:
     """Each workbook's distinct rows in tab order: ``row_tuple``, ``row_id`` from 1, and ``is_last``."""
 

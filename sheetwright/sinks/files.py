@@ -11,7 +11,6 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -23,12 +22,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheetwright.operators.tasks import task_count
-from sheetwright.storage import open_file, open_filesystem, read_bytes, write_bytes
+from sheetwright.storage import open_filesystem, read_bytes, read_in_pieces, write_bytes
 
 # How much of a script one task prepares. It decides how the work is shared out, never what a script's name holds.
 LINES_PER_PART = 50_000
 
-_COPY_BYTES = 8 << 20
 _RECEIPT = (
     T.StructField("path", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
@@ -164,8 +162,7 @@ def _contents(runs: Iterable[dict], totals: Counter) -> Iterator[bytes]:
     for position, run in enumerate(runs):
         totals.update(run["counts"])
         if run["stored_at"]:
-            with open_file(run["stored_at"]) as part:
-                yield from iter(partial(part.read, _COPY_BYTES), b"")
+            yield from read_in_pieces(run["stored_at"])
         else:
             yield run["content"][1:] if position == run["part"] == 0 else run["content"]
 

@@ -118,7 +118,7 @@ class Version:
         numbers = [F.expr(count).alias(figure) for figure, count in counts.items()]
         placed = lines.select(name.alias("file_name"), part.alias("part"), "line_no", "line", *numbers)
         if single_file:
-            later_parts = _in_scratch(placed.where("part > 0"), list(counts)) if measured["is_divided"] else None
+            later_parts = parts_in_scratch(placed.where("part > 0"), list(counts)) if measured["is_divided"] else None
             manifest = writing_scripts(placed.where("part = 0"), later_parts, self._create("scripts"), list(counts))
             figures = {"n_scripts": F.count("*"), "n_parts": total("n_parts")}
         else:
@@ -149,6 +149,11 @@ class OutputFolder:
         self.spark = spark
         self.path = qualify(spark, path)
 
+    @classmethod
+    def beside(cls, spark: SparkSession, file: str | None, path: str | None = None) -> "OutputFolder":
+        """The folder at ``path``. A job that is only given a ``file`` keeps its reports in ``<file>.runs``."""
+        return cls(spark, path or file and f"{file}.runs")
+
     def version(self, number: int) -> Version:
         if not exists(_marker(self.path, number)):
             raise LookupError(f"{self.path} has no published version {number}")
@@ -197,7 +202,8 @@ def require_distinct_names(manifest: DataFrame) -> None:
         raise ValueError(f"Several inputs would be written to {clash['path']}; rename one of them")
 
 
-def _in_scratch(lines: DataFrame, counts: Sequence[str]) -> DataFrame:
+def parts_in_scratch(lines: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """The stored manifest of ``writing_parts`` into a scratch folder."""
     folder = scratch_table(lines.sparkSession, "script-parts")
     return materialize(writing_parts(lines, Destination(f"{folder}/parts", f"{folder}/drafts"), counts), "parts")
 

@@ -4,6 +4,7 @@ Spark's own file sources pass over empty files and names that start with ``_`` o
 empty workbook must be reported and a ``_prologue.sql`` must be merged, so the listing is a DataFrame of its own.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.operators.tasks import share_out
-from sheetwright.storage import is_folder, open_filesystem, qualify, read_bytes
+from sheetwright.storage import is_folder, open_file, open_filesystem, qualify, read_bytes
 
 Subfolders = Sequence[str] | DataFrame
 
@@ -74,16 +75,35 @@ def by_directory(files: DataFrame) -> DataFrame:
     )
 
 
-def read_texts(files: DataFrame, name: str = "content") -> DataFrame:
-    """Add the whole UTF-8 text of the file at each ``path``, for a listing or a manifest."""
+def read_texts(files: DataFrame, name: str = "content", strict: bool = True) -> DataFrame:
+    """Add the whole UTF-8 text of the file at each ``path``, for a listing or a manifest.
+
+    Computing the text of a file that is not UTF-8 fails, naming the file. Without ``strict``, its stray bytes become
+    U+FFFD instead, and ``is_utf8`` tells which files were left as they are.
+    """
     schema = files.withColumn("_bytes", F.lit(None).cast("binary")).schema
-    read = share_out(files, "path").mapInArrow(_with_contents, schema)
-    return read.withColumn(name, F.expr("make_valid_utf8(string(_bytes))")).drop("_bytes")
+    read, text = share_out(files, "path").mapInArrow(_with_contents, schema), F.col("_bytes").cast("string")
+    if strict:
+        refusal = F.raise_error(F.concat(F.lit("Not UTF-8: "), "path"))
+        return read.withColumn(name, F.coalesce(F.try_validate_utf8(text), refusal)).drop("_bytes")
+    return read.withColumns({name: F.make_valid_utf8(text), "is_utf8": F.is_valid_utf8(text)}).drop("_bytes")
+
+
+def read_folder(spark: SparkSession, root: str, subfolders: Subfolders = ("",), strict: bool = True) -> DataFrame:
+    """The files directly in a folder, as ``list_files`` lists them, each with its ``content`` from ``read_texts``."""
+    return read_texts(list_files(spark, root, subfolders), strict=strict)
+
+
+def digest_stretches(rows: DataFrame, location: str) -> DataFrame:
+    """Add the ``sha256`` of the ``n_bytes`` at each row's ``byte_offset`` in one file, read by many tasks."""
 
+    @F.arrow_udf("string")
+    def digest(sizes: pa.Array, offsets: pa.Array) -> pa.Array:
+        with open_file(location) as source:
+            stretches = map(source.read_at, sizes.to_pylist(), offsets.to_pylist())
+            return pa.array([hashlib.sha256(stretch).hexdigest() for stretch in stretches], pa.string())
 
-def read_folder(spark: SparkSession, root: str, subfolders: Subfolders = ("",)) -> DataFrame:
-    """The files directly in a folder, as ``list_files`` lists them, each with its UTF-8 text as ``content``."""
-    return read_texts(list_files(spark, root, subfolders))
+    return share_out(rows, "byte_offset").withColumn("sha256", digest("n_bytes", "byte_offset"))
 
 
 def _expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:

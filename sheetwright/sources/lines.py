@@ -6,6 +6,9 @@ the next reads them knowing their numbers, so the text itself is never shuffled.
 bytes, because Spark's text source passes over empty and hidden files; Spark splits them into lines.
 
 ``files`` is a listing, or a manifest in which a ``part`` column orders the pieces of each script. Names mean nothing.
+
+Bytes that are not UTF-8 never pass unnoticed. Computing the lines fails, naming the file and line, unless ``strict`` is
+off; then they become U+FFFD, and ``bad_offset`` says where in the file a line's first such byte is.
 """
 
 import io
@@ -23,11 +26,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sheetwright.functions.text import natural_sort_key
 from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.tasks import share_out
-from sheetwright.storage import materialize_counted, open_file
+from sheetwright.storage import materialize_counted, open_file, read_range
 
 SPLIT_BYTES = 32 << 20
 
-# Whole lines, the number of the first, whether that is its file's first, and where in the file each line starts.
+# Whole lines, the number of the first, whether that is its file's first, and where each line starts and goes wrong.
 _BLOCKS = pa.schema(
     {
         "folder": pa.string(),
@@ -36,24 +39,27 @@ _BLOCKS = pa.schema(
         "first_line": pa.int64(),
         "opens_file": pa.bool_(),
         "byte_offsets": pa.list_(pa.int64()),
+        "bad_offsets": pa.list_(pa.int64()),
     }
 )
 _BLOCK_BYTES = 1 << 16
 _BLOCKS_PER_BATCH = 64
 
 
-def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES, byte_offsets: bool = True) -> DataFrame:
+def read_lines(
+    files: DataFrame, split_bytes: int = SPLIT_BYTES, byte_offsets: bool = True, strict: bool = True
+) -> DataFrame:
     """The files' lines: ``folder``, ``file_name``, ``line_no`` from 1, ``byte_offset`` if wanted, and ``line``."""
     splits = _splits(files, split_bytes)
     in_file = Window.partitionBy("folder", "file_name").orderBy("part", "start")
     # No line number depends on a file's last range, so small files are not read twice.
     counted = _with_line_counts(splits, only_if="NOT closes_file")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    return _read_splits(counted.withColumn("first_line", lines_before + 1), byte_offsets).drop("opens_file")
+    return _read_splits(counted.withColumn("first_line", lines_before + 1), byte_offsets, strict).drop("opens_file")
 
 
 def merge_files(
-    files: DataFrame, order: Literal["natural", "name"] = "natural", split_bytes: int = SPLIT_BYTES
+    files: DataFrame, order: Literal["natural", "name"] = "natural", split_bytes: int = SPLIT_BYTES, strict: bool = True
 ) -> DataFrame:
     """The lines of each folder's files, one file after another, with ``line_no`` counting through the folder.
 
@@ -67,7 +73,7 @@ def merge_files(
     counted, n_splits = materialize_counted(_with_line_counts(splits), "line-counts")
     in_folder = ["sort_key", "file_name", "part", "start"]
     placed = add_row_id(counted, in_folder, ["folder"], name="first_line", weight="n_lines", n_rows=n_splits)
-    return _read_splits(placed, byte_offsets=False)
+    return _read_splits(placed, byte_offsets=False, strict=strict)
 
 
 def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
@@ -105,21 +111,26 @@ def _with_line_counts(splits: DataFrame, only_if: str = "true") -> DataFrame:
     @F.arrow_udf("long")
     def count_newlines(paths: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         ranges = zip(paths.to_pylist(), starts.to_pylist(), stops.to_pylist())
-        return pa.array([_read_range(*extent).count(b"\n") for extent in ranges], pa.int64())
+        return pa.array([read_range(*extent).count(b"\n") for extent in ranges], pa.int64())
 
     n_newlines = count_newlines("path", "start", F.expr(f"if({only_if}, stop, start)"))
     return share_out(splits, "path", "start").withColumn("n_lines", n_newlines + F.col("opens_file").cast("long"))
 
 
-def _read_splits(splits: DataFrame, byte_offsets: bool) -> DataFrame:
+def _read_splits(splits: DataFrame, byte_offsets: bool, strict: bool) -> DataFrame:
     fetch = partial(_block_batches, byte_offsets=byte_offsets)
     blocks = share_out(splits, "path", "start").mapInArrow(fetch, from_arrow_schema(_BLOCKS))
+    if strict:
+        line_no = "first_line + array_position(bad_offsets, array_min(bad_offsets)) - 1"
+        problem = f"concat('Not UTF-8: ', concat_ws('/', nullif(folder, ''), file_name), ' (line ', {line_no}, ')')"
+        blocks = blocks.where(f"bad_offsets IS NULL OR boolean(raise_error({problem}))")
     return blocks.selectExpr("*", r"posexplode(split(make_valid_utf8(string(block)), '\n')) AS (pos, line)").selectExpr(
         "folder",
         "file_name",
         "first_line + pos AS line_no",
         *(["byte_offsets[pos] AS byte_offset"] if byte_offsets else []),
         "line",
+        *([] if strict else ["bad_offsets[pos] AS bad_offset"]),
         "opens_file AND pos = 0 AS opens_file",
     )
 
@@ -132,7 +143,7 @@ def _block_batches(batches: Iterator[pa.RecordBatch], byte_offsets: bool) -> Ite
 
 def _blocks_of(split: dict, byte_offsets: bool) -> Iterator[tuple]:
     """The lines that a range owns, in blocks that end at a newline and leave it out."""
-    content = _read_range(split["path"], split["start"], split["stop"])
+    content = read_range(split["path"], split["start"], split["stop"])
     if not split["opens_file"] and b"\n" not in content:
         return
     if not split["closes_file"]:
@@ -141,8 +152,9 @@ def _blocks_of(split: dict, byte_offsets: bool) -> Iterator[tuple]:
     while start <= len(content):
         stop = content.find(b"\n", start + _BLOCK_BYTES)
         block = content[start : stop if stop >= 0 else None]
-        offsets = split["part_offset"] + split["start"] + start + _line_starts(block) if byte_offsets else None
-        yield split["folder"], split["file_name"], block, line_no, start == 0, offsets
+        offset = split["part_offset"] + split["start"] + start
+        offsets = offset + _line_starts(block) if byte_offsets else None
+        yield split["folder"], split["file_name"], block, line_no, start == 0, offsets, _bad_offsets(block, offset)
         start, line_no = start + len(block) + 1, line_no + block.count(b"\n") + 1
 
 
@@ -150,11 +162,19 @@ def _line_starts(block: bytes) -> np.ndarray:
     return np.append(0, np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n")) + 1)
 
 
-def _read_range(location: str, start: int, stop: int) -> bytes:
-    if start == stop:
-        return b""
-    with open_file(location) as source:
-        return source.read_at(stop - start, start)
+def _bad_offsets(block: bytes, offset: int) -> list[int | None] | None:
+    """Where each line of a block stops being UTF-8, or None if the whole block is well-formed."""
+    if _first_bad_byte(block, offset) is None:
+        return None
+    return list(map(_first_bad_byte, block.split(b"\n"), offset + _line_starts(block)))
+
+
+def _first_bad_byte(content: bytes, offset: int) -> int | None:
+    try:
+        content.decode()
+    except UnicodeDecodeError as error:
+        return offset + error.start
+    return None
 
 
 def _rest_of_line(location: str, start: int) -> bytes:

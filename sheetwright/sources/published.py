@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.sinks.output import OutputFolder, Version
+from sheetwright.sources.files import list_inputs
 from sheetwright.storage import exists
 
 
@@ -19,6 +20,12 @@ def current_version(spark: SparkSession, source: str) -> Version | None:
     return version
 
 
+def source_files(spark: SparkSession, source: str) -> DataFrame:
+    """A listing of one file, of a folder with its subfolders, or of what a job has published in its output folder."""
+    earlier = current_version(spark, source)
+    return published_files(spark, earlier) if earlier else list_inputs(spark, source, recursive=True)
+
+
 def published_files(spark: SparkSession, version: Version) -> DataFrame:
     """A version's scripts or else its batches, like a listing. They come from its manifest, so nothing is listed."""
     if "n_scripts" in version.report:

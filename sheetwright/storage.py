@@ -5,9 +5,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from itertools import chain, islice
 from os.path import abspath
 from typing import Any
@@ -27,6 +27,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # These have no folders to create, and show an object only once its upload is complete.
 _OBJECT_STORES = ("s3", "gcs")
 
+_PIECE_BYTES = 8 << 20
+
 _filesystems: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
@@ -90,6 +92,18 @@ def read_bytes(location: str) -> bytes:
         return source.read()
 
 
+def read_range(location: str, start: int, stop: int) -> bytes:
+    if start == stop:
+        return b""
+    with open_file(location) as source:
+        return source.read_at(stop - start, start)
+
+
+def read_in_pieces(location: str) -> Iterator[bytes]:
+    with open_file(location) as source:
+        yield from iter(partial(source.read, _PIECE_BYTES), b"")
+
+
 def write_bytes(location: str, pieces: Iterable[bytes], drafts: str) -> int:
     """Write a file in ``drafts`` and move it into place, so nobody sees it half written. Returns its size."""
     filesystem, path = open_filesystem(location)
@@ -100,10 +114,15 @@ def write_bytes(location: str, pieces: Iterable[bytes], drafts: str) -> int:
         return _put(filesystem, path, at_hand)
     _, draft_folder = open_filesystem(drafts)
     filesystem.create_dir(draft_folder)
-    filesystem.create_dir(path.rpartition("/")[0])
-    draft = f"{draft_folder}/{uuid.uuid4().hex}"
-    n_bytes = _put(filesystem, draft, chain(at_hand, pieces))
-    filesystem.move(draft, path)
+    filesystem.create_dir(path.rpartition("/")[0] or "/")
+    draft = f"{draft_folder.rstrip('/')}/.draft-{uuid.uuid4().hex}"
+    try:
+        n_bytes = _put(filesystem, draft, chain(at_hand, pieces))
+        filesystem.move(draft, path)
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
     return n_bytes
 
 

@@ -51,3 +51,19 @@ def values_tuple(cells) -> str:
 
 def row_tuple(row: dict) -> str:
     return values_tuple(row[name] for name in FIELDS)
+
+
+def bad_lines_of(content: bytes) -> list[tuple[int, int]]:
+    """Each line that is not UTF-8: its number, and the offset in the file of its first stray byte."""
+    found, offset = [], 0
+    for line_no, line in enumerate(content.split(b"\n"), 1):
+        well_formed, *rest = re.split("[\udc80-\udcff]", line.decode(errors="surrogateescape"))
+        found += [(line_no, offset + len(well_formed.encode()))] if rest else []
+        offset += len(line) + 1
+    return found
+
+
+def encoding_findings(content: bytes) -> tuple:
+    bad = bad_lines_of(content)
+    first, status = (bad[0], "refused") if bad else ((None, None), "ok")
+    return len(content), content.count(b"\n") + 1, len(bad), *first, status

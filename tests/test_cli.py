@@ -54,14 +54,14 @@ def test_the_commands_chain_over_an_inbox_by_their_output_folders(spark, tmp_pat
     ("command", "good", "failures"),
     [
         ("convert", "ok.xlsx", [("ok.xlsx --tab Nope", "no_tab"), ("old.xls", "unreadable"), ("bad", "cut.sql")]),
-        ("index", "rows.sql", [("old.xls", "no tuple in the 1 files")]),
+        ("index", "rows.sql", [("old.xls", "Not UTF-8: old.xls"), ("notes", "no tuple in the 1 files")]),
         ("batch", "rows.sql", [("bad", "1 other tuple lines")]),
         ("merge", "bad", []),
         ("rebatch", "batches", [("bad", "no batch file")]),
     ],
 )
 def test_a_command_without_input_fails_and_keeps_its_last_output(spark, tmp_path, capsys, command, good, failures):
-    files = {"ok.xlsx": rule_workbook([1]), "old.xls": rule_workbook([1]), "rows.sql": valid_tuple()}
+    files = {"ok.xlsx": rule_workbook([1]), "old.xls": rule_workbook([1]), "rows.sql": valid_tuple(), "notes": "text"}
     folder = write_files(tmp_path / "in", files | {"bad/cut.sql": "(N'cut", "batches/batch_0.sql": statement([1])})
     write_files(tmp_path / "in" / "empty", {})
     output = OutputFolder(spark, str(tmp_path / "out"))

@@ -7,7 +7,7 @@ from sheetwright.queries import exports, rules
 from sheetwright.sinks import output as output_module
 from sheetwright.sinks.output import OutputFolder
 from sheetwright.sinks.tables import GrowingTable
-from sheetwright.storage import exists, materialize, qualify, scratch_folder, scratch_scope
+from sheetwright.storage import exists, materialize, materialize_step, qualify, scratch_folder, scratch_scope
 from tests.helpers import local, tuples_of, write_files
 from tests.xlsx_builder import rule_workbook
 
@@ -44,6 +44,17 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_step_leaves_nothing_but_its_result(spark):
+    made = []
+
+    def build():
+        made.extend(materialize(spark.range(3), "inside").inputFiles())
+        return spark.read.parquet(*made)
+
+    assert materialize_step(spark, "result", build).count() == 3
+    assert made and not any(map(exists, made))
+
+
 def test_the_rows_of_a_job_outlast_its_scratch_tables(spark, small_dir, tmp_path, output):
     inbox = write_files(tmp_path / "in", {"a.xlsx": rule_workbook([1, 2])})
     with scratch_scope():

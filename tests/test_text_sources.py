@@ -39,8 +39,10 @@ def test_lines_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes
 def test_a_folder_is_read_whole_without_its_subfolders(spark, tmp_path):
     # The last file is made up to be invalid UTF-8.
     folder = write_files(tmp_path, FILES | {"latin": b"caf\xe9"})
-    expected = {name: text for name, text in FILES.items() if "/" not in name} | {"latin": "caf�"}
-    assert dict(tuples_of(read_folder(spark, folder), "file_name", "content")) == expected
+    expected = [(name, text, True) for name, text in FILES.items() if "/" not in name] + [("latin", "caf�", False)]
+    assert bag(read_folder(spark, folder, strict=False), "file_name", "content", "is_utf8") == Counter(expected)
+    with pytest.raises(Exception, match="Not UTF-8: .*/latin"):
+        read_folder(spark, folder).collect()
 
 
 def test_a_missing_folder_fails(spark, tmp_path):

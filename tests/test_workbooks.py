@@ -233,13 +233,30 @@ def test_no_workbook_is_loaded_twice(spark, tmp_path, output, monkeypatch):
     with stop_once(monkeypatch, Version, "publish"):
         workbooks.load_workbook_rows(spark, folder, output)
     result = workbooks.load_workbook_rows(spark, folder, output)
-    assert result.report == {"n_workbooks": 1, "n_rejected": 0, "n_rows_read": 1, "n_lost_cells": 0, "n_rows": 1}
+    assert result.report == {"n_workbooks": 2, "n_rejected": 1, "n_rows_read": 1, "n_lost_cells": 0, "n_rows": 1}
     assert sorted(tuples_of(result.rows, "workbook_id", "work_item_id", "row_no", "htsnum")) == [
         ("7/b", "7", 1, "2"),
         *(("a", "unassigned", row_no, code) for row_no, code in enumerate(["1", "", "1"], 1)),
     ]
 
 
+def test_a_rejected_workbook_is_loaded_once_as_soon_as_it_is_repaired(spark, tmp_path, output):
+    whole = rule_workbook([1, 2])
+    # Made up to look like a copy that is still under way.
+    folder = write_files(tmp_path / "in", {"7/a.xlsx": whole[: len(whole) // 2], "7/b.xlsx": rule_workbook([3])})
+    assert tuples_of(workbooks.load_workbook_rows(spark, folder, output).rows, "htsnum") == [("3",)]
+    write_files(tmp_path / "in", {"7/a.xlsx": whole})
+    for n_added in (2, 0):
+        result = workbooks.load_workbook_rows(spark, folder, output)
+        assert result.report["n_rows"] == n_added
+        assert sorted(tuples_of(result.rows, "workbook_id", "htsnum")) == [("7/a", "1"), ("7/a", "2"), ("7/b", "3")]
+    assert sorted(tuples_of(workbooks.intake_log(spark, output), "file_name", "run", "status")) == [
+        ("7/a.xlsx", 1, "unreadable"),
+        ("7/a.xlsx", 2, "ok"),
+        ("7/b.xlsx", 1, "ok"),
+    ]
+
+
 def test_a_work_items_batches_are_merged_in_order_of_arrival(spark, tmp_path, output):
     files = {
         "w/10.xlsx": rule_workbook([1]),
