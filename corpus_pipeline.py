@@ -16,11 +16,14 @@ from sheetwright import llm
 from sheetwright.llm import queries
 from sheetwright.session import session_builder
 from sheetwright.sources.tables import read_table
-from sheetwright.storage import materialize, scratch_scope
+from sheetwright.storage import materialize_step, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It is learned from the folder's documents and labels."""
+    """Drop what the classifier rejects. It is learned from the folder's documents and labels.
+
+    Rows are scored one by one, so repeated ones all stay or all go. A score at the threshold stays.
+    """
     return llm.drop_low_quality(docs, queries.quality_classifier(spark, sf_dir))
 
 
@@ -35,13 +38,19 @@ def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a document one row for each epoch that takes it. One row per source may be cut short by the budget."""
+    """Give a document one row for each epoch that takes it. One row per source may be cut short by the budget.
+
+    Repeated rows are merged into one document, and a document without words is never taken.
+    """
     mixed = llm.apply_mixture(docs, llm.plan_mixture(docs, queries.SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text."""
+    """For each row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text.
+
+    Repeated rows, such as the epochs of one document, are each encoded. Other columns are dropped.
+    """
     ranks = llm.load_ranks(queries.tokenizer_file(queries.BYTE_RANKS))
     decoded = llm.encode_texts(docs, ranks, decode=True)
     restored = F.col("aligned") & (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
@@ -59,11 +68,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored under ``spark.checkpoint.dir`` and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents. Each result is stored under ``spark.checkpoint.dir`` and reread.
+
+    Once a stage's result is written, its scratch tables and the result of the stage before it are removed.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return materialize_step(spark, name, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:

@@ -32,9 +32,8 @@ from sheetwright.plans import (
 from sheetwright.queries.inputs import staged_sheet_rows
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.session import session_builder
-from sheetwright.sinks.output import JobResult, OutputFolder
+from sheetwright.sinks.output import JobResult
 from sheetwright.sources.files import read_texts
-from sheetwright.sources.lines import read_lines
 from sheetwright.sources.published import current_version
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import scratch_scope
@@ -61,7 +60,7 @@ def _on_table(job: _Job) -> _Job:
 def _on_batch_files(job: _Job) -> _Job:
     def on_files(spark: SparkSession, source: str, output: str, **options: object) -> JobResult:
         files = script_folders.batch_files(script_folders.list_script_folders(spark, source))
-        encoding.refuse_bad_lines(OutputFolder(spark, output).begin(), read_lines(files, strict=False))
+        encoding.refuse_bad_files(files, output)
         return job(read_texts(files), output, **options)
 
     return on_files

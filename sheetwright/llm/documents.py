@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import identifier
+from sheetwright.llm.key_filter import KeyFilter
+from sheetwright.storage import materialize_counted
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -47,12 +49,24 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(F.col(identifier(id_column)).alias("id"), F.xxhash64(*hashes).alias("content"))
 
 
-def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
-    """Add to each decision the ``row`` of ``docs`` that its ``row_key`` names, as a struct of all its columns.
+def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each distinct ``row`` of ``docs``, as a struct of all its columns, to the decision with its ``row_key``.
 
     Repeated rows collapse into one before the shuffle, which the join shares, so a text moves once.
     """
     # The join would otherwise cast the key to make its fields nullable, and shuffle again by the result.
     same_type = decisions.schema["row_key"].dataType.toNullable()
     rows = docs.select(key.cast(same_type).alias("row_key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["row_key"]).join(decisions, "row_key")
+    return rows.dropDuplicates(["row_key"]).join(decisions, "row_key", how)
+
+
+def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The rows whose verdict, found by ``row_key``, is ``kept``; a repeated row stays once.
+
+    Only the rows that may be dropped or repeated are shuffled to meet their verdicts. The others stay where they are.
+    """
+    by_row = verdicts.groupBy("row_key").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n_rows"))
+    exceptions, n_exceptions = materialize_counted(by_row.where("NOT kept OR n_rows > 1"), "exceptions")
+    exceptional = KeyFilter(exceptions, F.col("row_key"), n_exceptions)
+    examined = join_decisions(exceptional.suspects(docs, key), key, exceptions.where("NOT kept"), "left_anti")
+    return exceptional.cleared(docs, key).union(examined.select("row.*"))

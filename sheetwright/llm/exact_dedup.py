@@ -1,16 +1,17 @@
 """Exact de-duplication by recipes of content-defined chunks. Built-in functions only.
 
-Texts are cut where their content says so, so a passage gives the same chunks wherever it stands. The distinct chunks
-cross the network once, to verify that no identifier stands for two of them. From then on a text is its recipe, the
-ordered list of its chunks' identifiers: equal recipes prove equal texts, and only recipes are shuffled.
+Texts are cut where their content says so, so a passage gives the same chunks wherever it stands. A text is stood for
+by its recipe, the ordered list of its chunks' identifiers. Only the chunks whose identifier is used more than once
+cross the network, to verify that it always stands for the same content. Equal recipes then prove equal texts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.llm.documents import join_decisions, let, row_key, text_or_empty
+from sheetwright.llm.documents import keep_once, let, row_key, text_or_empty
+from sheetwright.llm.key_filter import KeyFilter
 from sheetwright.operators.joins import salted_lookup
-from sheetwright.storage import materialize
+from sheetwright.storage import materialize, materialize_counted
 
 SENTENCES_PER_CHUNK = 16
 MAX_SENTENCES_PER_CHUNK = 128
@@ -28,14 +29,7 @@ def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     id only if there is no other. Repeated rows each count in ``group_size`` and share one verdict. Other columns are
     ignored; no rows give no rows. ``id_bytes`` is the first width tried for identifiers, and never affects the result.
     """
-    width = verified_width(docs, text, id_bytes)
-    whole = text_or_empty(text)
-    recipes = docs.select(
-        row_key(doc_id, text).alias("row_key"),
-        F.unhex(F.array_join(F.transform(chunks_of(whole), lambda chunk: _chunk_id(chunk, width)), "")).alias("recipe"),
-        F.sha2(whole, 256).alias("text_sha256"),
-    )
-    recipes = materialize(recipes, "recipes")
+    recipes, _ = verified_recipes(docs, doc_id, text, id_bytes)
     groups = recipes.groupBy("recipe").agg(F.max("row_key.id").alias("keep_id"), F.count("*").alias("group_size"))
     return salted_lookup(recipes, groups, ["recipe"], salt_by="row_key").select(
         F.col("row_key.id").alias(doc_id),
@@ -49,8 +43,7 @@ def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` for each distinct text, with all its columns; a repeated row stays once."""
-    kept = find_exact_copies(docs, doc_id, text).where("kept").select("row_key").distinct()
-    return join_decisions(docs, row_key(doc_id, text), kept).select("row.*")
+    return keep_once(docs, row_key(doc_id, text), find_exact_copies(docs, doc_id, text))
 
 
 def chunks_of(text: Column) -> Column:
@@ -81,21 +74,48 @@ def chunks_of(text: Column) -> Column:
     return let(F.when(F.is_valid_utf8(text), found).otherwise(F.array(text)), chunks)
 
 
-def chunk_store(docs: DataFrame, text: str = "text", id_bytes: int = 12) -> DataFrame:
+def verified_recipes(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", id_bytes: int = 12
+) -> tuple[DataFrame, int]:
+    """Each row's ``row_key``, ``recipe`` and ``text_sha256``; and the width of the identifiers in those recipes.
+
+    That is widened until, by comparison of contents, no two chunks of these documents share an identifier.
+    """
+    whole, key, id_bytes = text_or_empty(text), row_key(doc_id, text), min(max(id_bytes, 1), _SHA256_BYTES)
+    while True:
+        recipe = F.unhex(F.array_join(F.transform(chunks_of(whole), lambda chunk: _hex_id(chunk, id_bytes)), ""))
+        recipes = docs.select(key.alias("row_key"), recipe.alias("recipe"), F.sha2(whole, 256).alias("text_sha256"))
+        recipes = materialize(recipes, "recipes")
+        reused, reusing = _reuse(recipes, id_bytes)
+        store = chunk_store(reusing.suspects(docs, key), text, id_bytes, only_ids=reused)
+        if not store.where(F.size("contents") > 1).count():
+            return recipes, id_bytes
+        if id_bytes == _SHA256_BYTES:
+            raise RuntimeError("Two different chunks have the same SHA-256")
+        id_bytes = min(2 * id_bytes + 1, _SHA256_BYTES)
+
+
+def chunk_store(
+    docs: DataFrame, text: str = "text", id_bytes: int = 12, only_ids: KeyFilter | None = None
+) -> DataFrame:
     """Each ``chunk_id`` with its ``n_uses`` and the distinct ``contents`` it stands for: one, unless ids collide."""
     chunks = docs.select(F.explode(chunks_of(text_or_empty(text))).alias("chunk"))
-    by_id = chunks.groupBy(_chunk_id(F.col("chunk"), id_bytes).alias("chunk_id"))
-    return by_id.agg(F.count("*").alias("n_uses"), F.collect_set("chunk").alias("contents"))
+    chunks = chunks.withColumn("chunk_id", F.unhex(_hex_id(F.col("chunk"), id_bytes)))
+    if only_ids:
+        chunks = only_ids.suspects(chunks, F.col("chunk_id"))
+    return chunks.groupBy("chunk_id").agg(F.count("*").alias("n_uses"), F.collect_set("chunk").alias("contents"))
 
 
-def verified_width(docs: DataFrame, text: str = "text", id_bytes: int = 12) -> int:
-    """A width of identifier at which, by comparison of contents, no two chunks of these documents share one."""
-    while chunk_store(docs, text, id_bytes).where(F.size("contents") > 1).count():
-        if id_bytes >= _SHA256_BYTES:
-            raise RuntimeError("Two different chunks have the same SHA-256")
-        id_bytes = min(2 * id_bytes + 1, _SHA256_BYTES)
-    return id_bytes
+def _reuse(recipes: DataFrame, id_bytes: int) -> tuple[KeyFilter, KeyFilter]:
+    """Filters of the identifiers that are used more than once, and of the keys of the rows that use those."""
+    starts = F.explode(F.sequence(F.lit(1), F.length("recipe"), F.lit(id_bytes))).alias("start")
+    uses = recipes.where(F.length("recipe") > 0).select("row_key", "recipe", starts)
+    uses = uses.select("row_key", F.substring("recipe", "start", id_bytes).alias("chunk_id"))
+    ids, n_ids = materialize_counted(uses.groupBy("chunk_id").count().where("count > 1"), "reused-chunks")
+    reused = KeyFilter(ids, F.col("chunk_id"), n_ids)
+    rows, n_rows = materialize_counted(reused.suspects(uses, F.col("chunk_id")).select("row_key").distinct(), "reusers")
+    return reused, KeyFilter(rows, F.col("row_key"), n_rows)
 
 
-def _chunk_id(chunk: Column, id_bytes: int) -> Column:
-    return F.substring(F.sha2(chunk, 256), 1, 2 * max(id_bytes, 1))
+def _hex_id(chunk: Column, id_bytes: int) -> Column:
+    return F.substring(F.sha2(chunk, 256), 1, 2 * id_bytes)

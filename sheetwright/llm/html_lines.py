@@ -36,8 +36,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "related replies search share sidebar sidenav social subnav subscribe topbar topnav widget".split()
 )
 
-# Those of them that mark furniture even as an id within the story.
-_NEVER_TITLES = _ADVERT_WORDS | {word for word in _FURNITURE_WORDS if word.startswith("comment")}
+# Those of them for what is never a part of the story, and changes from page to page.
+_FOREIGN_WORDS = _ADVERT_WORDS | {word for word in _FURNITURE_WORDS if word.startswith("comment")}
 
 # First words of names that describe the layout or the topic instead, such as has-sidebar or tag-cookies.
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -48,6 +48,9 @@ _NESTED = "<article>"
 # A byline has at most so many words, and a line that only points to furniture at most so many characters.
 _BYLINE_WORDS, _PROMPT_CHARS = 8, 200
 
+# The least share of a page's prose that can be its story.
+_STORY_SHARE = 0.2
+
 _SENTENCE_END = re.compile(r"[.!?…。！？]\W*\Z")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OPEN_MARKUP = re.compile(r"<[A-Za-z!/?]")
@@ -132,7 +135,8 @@ def read_page(html: str) -> list[Line]:
     level = _content_level(reader.lines)
     lines = [line for line in reader.lines if line.place.furniture_depth <= level and not _is_byline_or_menu(line)]
     # An element may hold most of the story without holding most of the page, so hints are weighed for both.
-    return list(map(_described, _weigh_hints(_within_landmarks(_weigh_hints(lines)))))
+    lines = _clear_story(_within_landmarks(_clear_story(lines)))
+    return [_described(line) for line in lines if not line.place.hint or line.place.hint.doubt < _Doubt.CERTAIN]
 
 
 def _described(line: _PlacedLine) -> Line:
@@ -169,26 +173,30 @@ def _is_byline_or_menu(line: _PlacedLine) -> bool:
     return place.block not in _HEADINGS and (is_byline or is_menu)
 
 
-def _weigh_hints(lines: list[_PlacedLine]) -> list[_PlacedLine]:
-    """Clear the name of the element that holds the story, and then drop the lines whose hints are certain.
+def _clear_story(lines: list[_PlacedLine]) -> list[_PlacedLine]:
+    """Take away the hints of the name under which the story stands.
 
-    That is the heaviest element with a hint, if it has twice the prose of all that has none. Lines weigh by the
-    square of their length, since menus and notes are many short lines and a story is a few long ones.
+    Such a name covers a good share of all prose, and one of its elements has twice the prose that precedes it. Lines
+    weigh by the square of their length, since menus and notes are many short lines and a story is a few long ones.
     """
     if not any(line.place.hint for line in lines):
         return lines
-    weights = Counter()
-    for text, place, _ in lines:
-        weights[place.hint] += len(text) ** 2 * (place.block not in _HEADINGS)
-    unhinted = weights.pop(None, 0)
-    cleared = {hint.name for hint, weight in weights.most_common(1) if weight > 2 * unhinted}
-    kept = []
-    for line in lines:
-        if line.place.hint and line.place.hint.name in cleared:
-            kept.append(line._replace(place=line.place._replace(hint=None)))
-        elif not line.place.hint or line.place.hint.doubt is not _Doubt.CERTAIN:
-            kept.append(line)
-    return kept
+    weighed = [(place.hint, len(text) ** 2) for text, place, _ in lines if place.block not in _HEADINGS]
+    by_element, by_name = Counter(), Counter()
+    for hint, weight in weighed:
+        by_element[hint] += weight
+        by_name[hint and hint.name] += weight
+
+    cleared, before, enough = set(), 0, _STORY_SHARE * by_name.total()
+    for hint, weight in weighed:
+        if hint and by_element[hint] > 2 * before and by_name[hint.name] >= enough:
+            cleared.add(hint.name)
+        before += weight * (not hint or hint.name in cleared)
+
+    def without_hint(line: _PlacedLine) -> _PlacedLine:
+        return line._replace(place=line.place._replace(hint=None))
+
+    return [without_hint(line) if line.place.hint and line.place.hint.name in cleared else line for line in lines]
 
 
 def _within_landmarks(lines: list[_PlacedLine]) -> list[_PlacedLine]:
@@ -296,8 +304,8 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None], line_no:
             changes["furniture_depth"] = outer.furniture_depth + 1
             changes["furniture_start"] = outer.furniture_start if outer.furniture_depth else line_no
             changes["in_advert"] = outer.in_advert or not _ADVERT_WORDS.isdisjoint(labels)
-        elif tag == "article":
-            changes["hint"] = _Hint(_Doubt.CERTAIN, _NESTED, line_no) if outer.in_article else outer.hint
+        elif tag == "article" and outer.in_article:
+            changes["hint"] = _Hint(_Doubt.CERTAIN, _NESTED, line_no)
         elif hint and (not outer.hint or hint.doubt >= outer.hint.doubt):
             changes["hint"] = hint
     if not outer.in_article and (tag == "article" or attributes.get("itemprop") == "articleBody"):
@@ -310,28 +318,43 @@ def _read_names(
 ) -> tuple[set[str], _Hint | None]:
     """The words of an element's names that plainly mark it as furniture, and its strongest hint.
 
-    Names say nothing on the whole page or in highlighted code. On a heading, on a section or within the story, an id is
-    mostly there to be linked to and repeats a title, such as ``related-work``.
+    Names say nothing on the whole page or in highlighted code, and a heading's id merely repeats its words.
     """
-    labels: set[str] = set()
+    labels, hints = set(), []
     if not attributes or tag in ("html", "body") or outer.block == "pre":
         return labels, None
-    hints, in_story = [], outer.in_landmark or tag in ("article", "section")
     for attribute in ("class", "role") if tag in _HEADINGS else ("class", "id", "role"):
-        may_be_title = attribute == "id" and in_story
-        for name in (attributes.get(attribute) or "").split():
+        names = attributes.get(attribute) or ""
+        for name in names.split():
             words = _words_of(name)
+            doubt = _doubt_of(words, attribute, tag, outer)
+            # One word among a block's other classes, as in "post sponsored", may only describe it.
+            telling = _words_of(names) if len(words) == 1 and tag in _BLOCKS else words
             if words in (["header"], ["site", "header"]) and not outer.in_landmark:
                 labels.add("header")
-            elif _FURNITURE_WORDS.isdisjoint(words) or words[0] in _QUALIFIERS:
-                continue
-            elif (_NEVER_TITLES if may_be_title else _FURNITURE_WORDS).issuperset(words):
+            elif doubt is _Doubt.CERTAIN and _FURNITURE_WORDS.issuperset(telling):
                 labels.update(words)
-            elif not may_be_title or _FURNITURE_WORDS.issuperset(words):
-                doubt = _Doubt.SLIGHT if in_story else _Doubt.STRONG if attribute == "id" else _Doubt.CERTAIN
-                hints.append(_Hint(doubt, "-".join(words), line_no))
+            elif doubt is not None:
+                hints.append(_Hint(doubt, names if doubt is _Doubt.CERTAIN else name, line_no))
     return labels, max(hints, default=None)
 
 
+def _doubt_of(words: list[str], attribute: str, tag: str, outer: _Place) -> _Doubt | None:
+    """What one name says against its element.
+
+    On a section or within the story, an id is mostly there to be linked to and repeats a title, such as
+    ``related-work``. A class of one word on its prose may likewise be a topic.
+    """
+    is_plain, in_story = _FURNITURE_WORDS.issuperset(words), outer.in_landmark or tag in ("article", "section")
+    may_be_title = attribute == "id" and in_story
+    if _FURNITURE_WORDS.isdisjoint(words) or words[0] in _QUALIFIERS or may_be_title and not is_plain:
+        return None
+    holds_prose = tag == "article" or outer.in_landmark and (tag == "section" or tag in _PROSE)
+    may_be_topic = may_be_title or holds_prose and attribute == "class" and len(words) == 1
+    if is_plain and not may_be_topic or not _FOREIGN_WORDS.isdisjoint(words):
+        return _Doubt.CERTAIN
+    return _Doubt.SLIGHT if in_story else _Doubt.STRONG
+
+
 def _words_of(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)]

@@ -9,28 +9,32 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most 8 MB of bits. That clears 99% of the other rows for 4 million keys, 80% for 16 million, and ever fewer beyond.
+# At most 8 MB of bits. That clears 99% of the other rows for 4 million keys, 80% for 16 million and 45% for 32 million.
 MAX_WORDS = 1 << 20
 
-_KEYS_PER_WORD = 4
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 32
 _BITS_PER_KEY = 4
 
 
 class KeyFilter:
-    """The values of ``key`` in a stored table of about ``n_keys`` rows. Probe it with keys of the same type."""
+    """The values of ``key`` in a stored table of about ``n_keys`` rows. Probe it with keys of the same type.
+
+    A filter that would be too full to repay a second scan of the rows is never built, and makes every row a suspect.
+    """
 
     def __init__(self, table: DataFrame, key: Column, n_keys: int, max_words: int = MAX_WORDS) -> None:
         self._n_words = min(max_words, 1 + n_keys // _KEYS_PER_WORD)
+        self._is_full = n_keys > _MAX_KEYS_PER_WORD * max_words
         word_no, bits = self._place(key)
         self._words = table.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
 
     def suspects(self, rows: DataFrame, key: Column) -> DataFrame:
         """Every row whose key is in the table, and a few others."""
-        return self._probe(rows, key, "left_semi")
+        return rows if self._is_full else self._probe(rows, key, "left_semi")
 
     def cleared(self, rows: DataFrame, key: Column) -> DataFrame:
         """Exactly the rows that are not ``suspects``."""
-        return self._probe(rows, key, "left_anti")
+        return rows.limit(0) if self._is_full else self._probe(rows, key, "left_anti")
 
     def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         word_no, bits = self._place(key)

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import identifier
 from sheetwright.llm.documents import WORD, join_decisions, row_key, string_column, text_or_empty
+from sheetwright.llm.key_filter import KeyFilter
 from sheetwright.operators.joins import lookup, salted_lookup
 from sheetwright.operators.ordering import Running, add_row_id, with_running
-from sheetwright.storage import materialize
+from sheetwright.storage import materialize, materialize_counted
+
+# The columns of a plan that only ``apply_mixture`` needs.
+BOOKKEEPING = ("row_key", "n_rows", "seed")
 
 # Takes one row per source, with ``source`` and ``source_size``, and adds ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -56,7 +60,7 @@ def plan_mixture(
 
     The sources divide ``share`` times all words by weight. A target stops at ``max_epochs`` times its source's size,
     and the others share the excess. A source gives its target rounded to a word, so at most one of its documents is
-    taken in part. ``source`` and ``row_key`` follow. The same seed gives the same mix under any partitioning.
+    taken in part. ``source`` and ``BOOKKEEPING`` follow. The same seed gives the same mix under any partitioning.
 
     A null text has size 0, and null is a source like any other. A weight that is null or not positive leaves its source
     out. Rows equal in id, text and source are one document. Other columns are ignored; no rows give no rows.
@@ -68,7 +72,8 @@ def plan_mixture(
         string_column(source).alias("source"),
         F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long").alias("size"),
     )
-    sized = materialize(sized.distinct(), "sizes").withColumn("draw", F.xxhash64(F.lit(seed), "row_key"))
+    sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows")), "sizes")
+    sized = sized.withColumn("seed", F.lit(seed)).withColumn("draw", _draw())
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = source_targets(materialize(weights(sources), "weights"), share, max_epochs)
     queued = with_running(sized, ["draw", "row_key"], ["source"], {"ahead": Running("sum", "size")})
@@ -79,7 +84,7 @@ def plan_mixture(
     taken = whole_epochs * F.col("size") + F.least("size", F.greatest(last_epoch, F.lit(0)))
     planned = salted_lookup(queued, targets.withColumn("budget", budget), ["source"], salt_by="draw")
     identity = F.col("row_key.id").alias(doc_id)
-    return planned.select(identity, "size", "source_size", "target", taken.alias("taken"), "source", "row_key")
+    return planned.select(identity, "size", "source_size", "target", taken.alias("taken"), "source", *BOOKKEEPING)
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -107,10 +112,31 @@ def apply_mixture(
     """The mix that ``plan_mixture`` planned for these documents, with their columns: a row each time one is taken.
 
     Where a budget ends inside a document, that copy's text stops after its last word taken. Documents without words
-    are never taken.
+    are never taken. Most rows are not shuffled: a source's plan comes down to its whole epochs and the key at which it
+    is cut, and a row can draw its own key again. Only the rows at a cut and repeated ones are joined to the plan.
     """
-    taken = plan.where("taken > 0").select("row_key", "size", "taken")
-    chosen = join_decisions(docs, row_key(doc_id, text, source), taken)
+    plan = materialize(plan.where("size > 0").select("source", "size", "taken", *BOOKKEEPING), "mixture")
+    first_short = F.min(F.struct(F.expr("taken div size AS epochs"), _draw().alias("cut"), "seed"))
+    cuts = materialize(plan.groupBy("source").agg(first_short.alias("rule")).select("source", "rule.*"), "cuts")
+    at_cuts = salted_lookup(plan, cuts.drop("seed"), ["source"], salt_by="row_key")
+    exceptions = at_cuts.where((_draw() == F.col("cut")) | (F.col("n_rows") > 1)).select("row_key")
+    exceptions, n_exceptions = materialize_counted(exceptions, "exceptions")
+    exceptional, key = KeyFilter(exceptions, F.col("row_key"), n_exceptions), row_key(doc_id, text, source)
+
+    rows = docs.select(key.alias("row_key"), string_column(source).alias("source"), F.struct("*").alias("row"))
+    ruled = exceptional.cleared(salted_lookup(rows, cuts, ["source"], salt_by="row_key"), F.col("row_key"))
+    has_word = F.col(f"row.{identifier(text)}").cast("string").rlike(WORD)
+    n_copies = F.when(has_word, F.col("epochs") + (_draw() < F.col("cut")).cast("int")).cast("int")
+    regular = ruled.select("row", F.explode(F.array_repeat(F.lit(0), n_copies))).select("row.*")
+    irregular = join_decisions(exceptional.suspects(docs, key), key, plan.where("taken > 0"))
+    return regular.union(_as_planned(irregular, text))
+
+
+def _draw() -> Column:
+    return F.xxhash64("seed", "row_key")
+
+
+def _as_planned(chosen: DataFrame, text: str) -> DataFrame:
     copies = chosen.select("row", "size", F.explode(F.expr("sequence(taken, 1, -size)")).alias("words_left"))
     whole = F.col(f"row.{identifier(text)}")
     cut = F.when(F.col("words_left") < F.col("size"), _first_words(whole, F.col("words_left"))).otherwise(whole)

@@ -31,7 +31,7 @@ from sheetwright.operators.joins import salted_lookup
 from sheetwright.operators.ordering import Running, add_row_id, with_running
 from sheetwright.storage import materialize, materialize_counted, materialize_step
 
-# Two pages are near copies if each has less than this share of its weight in lines that the other lacks.
+# A page is contained in another if less than this share of its weight lies in lines that the other lacks.
 COPY_SHARE = 0.25
 
 # A line is a habit of a host if this share of its stories has it, and at least so many.
@@ -152,7 +152,14 @@ def _are_near_copies_all(pages: pa.Array, others: pa.Array) -> pa.Array:
 
 
 def _are_near_copies(hashes: list[int], lengths: list[int], other_hashes: list[int], other_lengths: list[int]) -> bool:
-    return max(_own_share(hashes, lengths, other_hashes), _own_share(other_hashes, other_lengths, hashes)) < COPY_SHARE
+    """Whether each page contains the other.
+
+    One way is enough if they have the same longest line, as a story has with and without its comments. A bare template
+    is contained in every page too, but lacks their longest lines.
+    """
+    shares = _own_share(hashes, lengths, other_hashes), _own_share(other_hashes, other_lengths, hashes)
+    is_same_story = hashes[lengths.index(max(lengths))] == other_hashes[other_lengths.index(max(other_lengths))]
+    return (min if is_same_story else max)(shares) < COPY_SHARE
 
 
 def _own_share(hashes: list[int], lengths: list[int], others: list[int]) -> float:

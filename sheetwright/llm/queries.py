@@ -158,7 +158,8 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document, in at most three epochs."""
-    return mixing.plan_mixture(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("row_key")
+    plan = mixing.plan_mixture(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return plan.drop(*mixing.BOOKKEEPING)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sheetwright.llm import batches
-from sheetwright.llm.documents import join_decisions, row_key
+from sheetwright.llm.documents import keep_once, row_key
 from sheetwright.operators.graphs import connected_components
 from sheetwright.operators.joins import salted_lookup
-from sheetwright.storage import materialize, scratch_table, write_table
+from sheetwright.storage import materialize, materialize_counted, scratch_table, write_table
 
 BITS = 64
 HASH_SEED = 42
 
+# At a distance of 3, so many blocks make keys of 46 bits, which is enough for ten trillion fingerprints.
+MAX_MATCHING_BLOCKS = 8
+
+# Meeting another fingerprint in a bucket costs about so many times as much as entering the bucket.
+_MEETING_COST = 4
+
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -35,19 +42,20 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 class SimHashSettings:
     """Only the first two change the result.
 
-    With 3 ``matching_blocks`` and a distance of 3, a fingerprint enters 20 buckets with keys of about 32 bits, which
-    suits up to a few billion fingerprints; 4 gives 35 buckets and 36 bits. Buckets of up to ``max_joined`` members are
-    joined pair by pair, and those of up to ``max_gathered`` are linked within a task.
+    A bucket's key consists of ``matching_blocks`` blocks, by default as many as ``choose_matching_blocks`` finds best.
+    Buckets of up to ``max_joined`` members are joined pair by pair, and those of up to ``max_gathered`` are linked
+    within a task.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
-    matching_blocks: int = 3
+    matching_blocks: int | None = None
     max_joined: int = 8
     max_gathered: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.matching_blocks, self.max_distance + 1) < 1:
+        n_matching = 1 if self.matching_blocks is None else self.matching_blocks
+        if min(self.shingle_words, n_matching, self.max_distance + 1) < 1:
             raise ValueError("Shingles need a word, buckets need a block, and the distance must not be negative")
         if self.max_gathered < max(self.max_joined, 2**self.max_distance):
             raise ValueError("max_gathered must be at least max_joined, and 2 to the power of max_distance")
@@ -66,9 +74,11 @@ def find_near_copies(
     prints = docs.select(row_key(doc_id, text).alias("row_key"), fingerprint(batches.valid_text(text)).alias("bits"))
     prints = materialize(prints, "fingerprints")
     precedence = F.struct(F.isnull("row_key.id").alias("unnamed"), "row_key")
-    distinct = materialize(prints.groupBy("bits").agg(F.min(precedence).alias("first")), "distinct-fingerprints")
+    distinct = prints.groupBy("bits").agg(F.min(precedence).alias("first"))
+    distinct, n_distinct = materialize_counted(distinct, "distinct-fingerprints")
 
-    leaders = connected_components(close_links(distinct.select("bits"), settings)).withColumnRenamed("node", "bits")
+    links = close_links(distinct.select("bits"), settings, n_distinct)
+    leaders = connected_components(links).withColumnRenamed("node", "bits")
     grouped = distinct.join(leaders, "bits", "left").withColumn("leader", F.coalesce("leader", "bits"))
     grouped = materialize(grouped, "components")
     firsts = grouped.groupBy("leader").agg(F.min("first")["row_key"].alias("keeper"))
@@ -86,8 +96,7 @@ def drop_near_copies(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of ``docs`` for each group of near copies, with all its columns; a repeated row stays once."""
-    kept = find_near_copies(docs, settings, doc_id, text).where("kept").select("row_key").distinct()
-    return join_decisions(docs, row_key(doc_id, text), kept).select("row.*")
+    return keep_once(docs, row_key(doc_id, text), find_near_copies(docs, settings, doc_id, text))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -111,11 +120,32 @@ def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
 
 
-def close_links(distinct: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def choose_matching_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """The cheapest number of blocks in a key. More of them mean more buckets, but fewer chance meetings in each."""
+
+    def cost(n_matching: int) -> float:
+        n_buckets = comb(max_distance + n_matching, n_matching)
+        return n_buckets * (1 + _MEETING_COST * expected_bucket_size(n_fingerprints, max_distance, n_matching))
+
+    return min(range(1, MAX_MATCHING_BLOCKS + 1), key=cost)
+
+
+def expected_bucket_size(n_fingerprints: int, max_distance: int, n_matching: int) -> float:
+    """How many unrelated fingerprints have a given key, for the keys that consist of the narrowest blocks."""
+    n_blocks = max_distance + n_matching
+    key_bits = sum(len(range(block, BITS, n_blocks)) for block in range(max_distance, n_blocks))
+    return n_fingerprints / 2**key_bits
+
+
+def close_links(
+    distinct: DataFrame, settings: SimHashSettings = SimHashSettings(), n_distinct: int | None = None
+) -> DataFrame:
     """Pairs of the distinct fingerprints in ``bits`` that connect exactly what all close pairs would connect."""
-    n_blocks = settings.max_distance + settings.matching_blocks
+    n_distinct = distinct.count() if n_distinct is None else n_distinct
+    n_matching = settings.matching_blocks or choose_matching_blocks(n_distinct, settings.max_distance)
+    n_blocks = settings.max_distance + n_matching
     blocks = [sum(1 << bit for bit in range(block, BITS, n_blocks)) for block in range(n_blocks)]
-    masks = np.array([sum(chosen) for chosen in combinations(blocks, settings.matching_blocks)], np.uint64)
+    masks = np.array([sum(chosen) for chosen in combinations(blocks, n_matching)], np.uint64)
     members = _enter_buckets(distinct.withColumn("bucket", F.lit(0)), F.lit(masks.view(np.int64).tolist()))
     links = []
     while True:

@@ -41,7 +41,10 @@ def salted_lookup(
     n_pieces = F.split(F.lit(pieces), ",").cast("array<int>")[slot]
     salted = rows.withColumn("_salt", F.pmod(F.hash(identifier(salt_by)), n_pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    # The salt gives the table a shuffle of its own, so the keys can stay apart, which is leaner and sorts faster.
+    theirs = {name: f"_key_{i}" for i, name in enumerate([*keys, "_salt"])}
+    same_keys = F.expr(" AND ".join(f"{identifier(name)} <=> {other}" for name, other in theirs.items()))
+    return salted.join(repeated.withColumnsRenamed(theirs), same_keys, how).drop("_salt", *theirs.values())
 
 
 def tiled_join(

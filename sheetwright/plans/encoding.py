@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetwright.sinks.output import JobResult, OutputFolder, Version, count_each, total
 from sheetwright.sources.lines import read_lines
 from sheetwright.sources.published import source_files
-from sheetwright.storage import materialize
+from sheetwright.storage import materialize, materialize_counted
 
 _FILE = ("folder", "file_name")
 _FILES_NAMED = 5
@@ -53,11 +53,20 @@ def check_encoding(spark: SparkSession, source: str, output: str, allow_refused:
 
 
 def refuse_bad_lines(version: Version, lines: DataFrame) -> None:
-    """Fail if any of these stored lines, which were not read strictly, is bad. The version then lists them all."""
-    if lines.dropna(subset="bad_offset").count():
+    """Fail if the version's report counts any ``n_bad_lines`` among these stored lines. It then lists them all."""
+    if version.report["n_bad_lines"]:
         raise _refusal(version, _write_bad_lines(version, lines))
 
 
+def refuse_bad_files(files: DataFrame, output: str) -> None:
+    """The same in a pass of its own, ahead of a job that will read these files whole."""
+    bad_lines = read_lines(files, byte_offsets=False, strict=False).dropna(subset="bad_offset")
+    bad_lines, n_bad_lines = materialize_counted(bad_lines, "bad-lines")
+    if n_bad_lines:
+        version = OutputFolder(files.sparkSession, output).begin()
+        raise _refusal(version, _write_bad_lines(version, bad_lines))
+
+
 def _write_bad_lines(version: Version, lines: DataFrame) -> DataFrame:
     bad_lines = lines.dropna(subset="bad_offset").select(*_FILE, "line_no", "bad_offset")
     return version.write_table("bad_lines", bad_lines, n_bad_lines=F.count("*"))

@@ -16,7 +16,7 @@ from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder,
 from sheetwright.sources.files import read_texts
 from sheetwright.sources.lines import read_lines
 from sheetwright.sources.published import current_version, source_files
-from sheetwright.storage import materialize_counted
+from sheetwright.storage import scratch_table, write_table
 
 _INDEXED = "indexed"
 
@@ -34,10 +34,12 @@ def index_rows_files(
     ``source`` is a file, a folder with its subfolders, or the output folder of a job that wrote rows files. If it has a
     single rows file, that can also be written to a new ``file``. The job fails if any of them is not UTF-8.
     """
-    lines, n_lines = materialize_counted(_read_rows_files(spark, source), "lines")
+    figures = {"n_lines": F.count("*"), "n_bad_lines": F.count("bad_offset")}
+    lines, measured = write_table(_read_rows_files(spark, source), scratch_table(spark, "lines"), **figures)
     version = OutputFolder.beside(spark, file, output).begin(_INDEXED)
+    version.report |= measured
     _refuse_bad_lines(version, lines)
-    indexed = index_tuples(lines.drop("bad_offset"), ["line_no"], ["rows_file"], n_lines)
+    indexed = index_tuples(lines.drop("bad_offset"), ["line_no"], ["rows_file"], measured["n_lines"])
     counts = {"n_files_read": "int(line_no = 1)", "n_lines": "1", "n_tuples": TUPLES_ON_LINE}
     stored, manifest = version.write_scripts(indexed, F.col("rows_file"), single_file, **counts)
     if not (allow_empty or version.report["n_tuples"]):
@@ -68,7 +70,8 @@ def batch_rows_files(
         earlier = current_version(spark, source)
         columns = [tuples.ROW_ID_COLUMN, *COLUMNS] if earlier and earlier.label == _INDEXED else COLUMNS
     version = OutputFolder(spark, output).begin()
-    stored = _write_by_kind(version, extract_tuples(lines, columns), n_files_read=F.expr("count_if(line_no = 1)"))
+    figures = {"n_files_read": F.expr("count_if(line_no = 1)"), "n_bad_lines": F.count("bad_offset")}
+    stored = _write_by_kind(version, extract_tuples(lines, columns), **figures)
     _refuse_bad_lines(version, stored)
     complete = _complete_tuples(stored.drop("bad_offset"))
     if not (allow_empty or version.report["n_tuples"]):

@@ -66,6 +66,7 @@ def merge_script_folders(
         n_folders="int(line_no = 1)",
         n_lines="1",
         n_tuple_lines="int(is_tuple_line)",
+        n_bad_lines="int(bad_offset IS NOT NULL)",
     )
     refuse_bad_lines(version, _numbered_by_file(stored))
     if version.report["n_folders"] > version.report["n_scripts"]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwright.llm import drop_exact_copies, find_exact_copies, queries
-from sheetwright.llm.exact_dedup import chunk_store, chunks_of, verified_width
+from sheetwright.llm.exact_dedup import chunk_store, chunks_of, verified_recipes
 from tests.helpers import bag, duckdb_over, frame, tuples_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
 
@@ -43,7 +43,7 @@ def test_only_identical_texts_are_grouped_even_if_identifiers_collide(spark, id_
         (i, last[text], sizes[text], i == last[text], sha256(text.encode()).hexdigest())
         for i, text in enumerate(text or "" for text in texts)
     ]
-    assert verified_width(docs, id_bytes=id_bytes) > 1
+    assert verified_recipes(docs, id_bytes=id_bytes)[1] > 1
 
 
 def test_each_text_stays_once_whatever_its_ids(spark):

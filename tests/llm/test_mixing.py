@@ -61,7 +61,10 @@ def test_the_standard_documents_are_mixed(spark, small_dir):
     check_plan(queries.source_mixture(spark, small_dir), docs)
 
 
-def test_the_mix_holds_the_words_that_were_planned(docs, plan):
+@pytest.mark.parametrize("seed", [0, 2**40])
+def test_the_mix_holds_the_words_that_were_planned_even_if_rows_are_repeated(docs, seed):
+    docs = docs.union(docs.where(f"doc_id < {seed} AND doc_id % 7 = 0"))
+    plan = plan_mixture(docs, queries.SOURCE_WEIGHTS, seed=seed)
     texts, taken = dict(tuples_of(docs, "doc_id", "text")), Counter()
     for doc_id, text in tuples_of(apply_mixture(docs, plan), "doc_id", "text"):
         assert texts[doc_id].startswith(text)
@@ -72,7 +75,7 @@ def test_the_mix_holds_the_words_that_were_planned(docs, plan):
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(docs, plan):
     assert bag(plan_mixture(docs.repartition(7), queries.SOURCE_WEIGHTS).drop("row_key")) == bag(plan.drop("row_key"))
-    assert bag(plan_mixture(docs, queries.SOURCE_WEIGHTS, seed=1).drop("row_key")) != bag(plan.drop("row_key"))
+    assert bag(plan_mixture(docs, queries.SOURCE_WEIGHTS, seed=1), "doc_id", "taken") != bag(plan, "doc_id", "taken")
 
 
 def test_unnamed_and_wordless_sources_give_nothing_and_caps_hold_when_words_run_out(spark):

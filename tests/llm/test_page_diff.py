@@ -80,6 +80,12 @@ def test_markup_alone_removes_what_it_labels(markup, lines):
         (f"<h1>Title</h1><article class='post comments-open'><p>{STORY}</article>", ["Title", STORY]),
         (f"<p>Site<h1>Title</h1><div class='post comments-open'><p>{STORY}</div>", ["Site", "Title", STORY]),
         (f"<div class=top-menu>Site</div><div class=search-hit>{STORY}</div><p class=site-footer>Imprint", [STORY]),
+        (f"<h1>Title</h1><div class='post sponsored'><p>{STORY}</div><div class='wide ad'>buy", ["Title", STORY]),
+        (f"<div class=comments-open><p>{STORY}</div><div class=comment-list><p>{STORY} Indeed.</div>", [STORY]),
+        (f"<article class=comments-open><p>{STORY}</article><p>{STORY} Indeed.", [STORY, f"{STORY} Indeed."]),
+        (f"<article><p>{STORY}<section class=search><p>Seek.</section><div class=ad-slot>buy", [STORY, "Seek."]),
+        (f"<div class='cookie-banner open'>{STORY}</div><div class='ad banner'>{STORY}</div><p>text", ["text"]),
+        (f"<div class='widget Blog'>{STORY}</div><div class='widget Profile'>About me</div>", [STORY]),
         (f"<article><h1>Title</h1>{SECTIONS}</article>", ["Title", *SECTION_IDS]),
         (f"<div><p>{STORY}</p>{SECTIONS}</div>", [STORY, *SECTION_IDS]),
         (f"<main><p>{STORY}<div id=cookies><p>Bake.</div><p class=social-impact>More.", [STORY, "Bake.", "More."]),
@@ -153,6 +159,13 @@ def test_any_number_of_variants_keep_their_story_with_or_without_other_pages(spa
     assert extracted(spark, pages) == expected
 
 
+def test_a_story_with_and_without_its_comments_is_one_page(spark):
+    comments = [f"Reader {i} has rather a lot to say about this." for i in range(3)]
+    pages = {"a.example/1": plain_page("Menu", STORY), "a.example/1/all": plain_page("Menu", STORY, *comments)}
+    pages["a.example/2"] = plain_page("Menu", "Another story.")
+    assert extracted(spark, pages) == [STORY, "\n".join([STORY, *comments]), "Another story."]
+
+
 def test_equally_near_pages_go_by_distance_and_then_by_order(spark):
     pages = {"a.example/1": plain_page("one", "Before"), "a.example/3": plain_page("three", "After")}
     pages |= {f"a.example/2?{i}": plain_page("Before", STORY, str(i), "After") for i in range(3)}
@@ -180,7 +193,7 @@ def differenced_in_turn(pages: dict[str, list[str]]) -> dict[str, list[str]]:
 
     def are_copies(one: list[str], other: list[str]) -> bool:
         shared, *weights = (sum(len(line) ** 2 for line in lines) for lines in (set(one) & set(other), one, other))
-        return 4 * shared > 3 * max(weights)
+        return 4 * shared > 3 * (min(weights) if max(one, key=len) == max(other, key=len) else max(weights))
 
     firsts = {}
     for path, url in sorted((url.partition("?")[0], url) for url in pages):

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from sheetwright.llm import SimHashSettings, drop_near_copies, find_near_copies, queries
-from sheetwright.llm.simhash import close_links
+from sheetwright.llm.simhash import MAX_MATCHING_BLOCKS, choose_matching_blocks, close_links, expected_bucket_size
 from tests.helpers import bag, frame, records_of, tuples_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, words_in
 
@@ -62,6 +62,7 @@ def clustered_fingerprints() -> set[int]:
     "settings",
     [
         SimHashSettings(),
+        *(SimHashSettings(matching_blocks=n) for n in range(2, MAX_MATCHING_BLOCKS + 1)),
         SimHashSettings(matching_blocks=1, max_joined=2, max_gathered=40),
         SimHashSettings(max_distance=5, matching_blocks=2),
     ],
@@ -72,6 +73,14 @@ def test_joined_gathered_and_split_buckets_lose_no_connection(spark, settings):
     assert smallest_reachable(prints, links) == by_all_pairs(dict(zip(prints, prints)), settings.max_distance)
 
 
+def test_keys_lengthen_with_the_corpus_so_that_unrelated_fingerprints_seldom_meet():
+    sizes = [0, *(factor * 10**power for power in range(13) for factor in (1, 2, 5))]
+    chosen = [choose_matching_blocks(n, 3) for n in sizes]
+    assert chosen == sorted(chosen) and chosen[0] == 1
+    assert all(expected_bucket_size(n, 3, n_matching) < 1 for n, n_matching in zip(sizes, chosen))
+    assert expected_bucket_size(5 * 10**10, 3, choose_matching_blocks(5 * 10**10, 3)) == 5 * 10**10 / 2**40
+
+
 def test_links_grow_with_the_members_of_a_group_and_not_with_its_pairs(spark):
     cube = spark.range(2**11).selectExpr("id AS bits")
     assert close_links(cube).count() <= 20 * 2**11

@@ -12,7 +12,8 @@ def test_indexing_numbers_tuples_rather_than_lines(spark, tmp_path, output):
     folder = write_files(tmp_path / "in", {"ROWS": text.format("", "", ""), "other": "(N'z')"})
     result = rows_files.index_rows_files(spark, f"{folder}/ROWS", output)
     assert files_in(result.folder, "scripts") == {"ROWS": text.format("1, ", "2, ", "3, ")}
-    assert result.report == {"n_scripts": 1, "n_parts": 1, "n_files_read": 1, "n_lines": 8, "n_tuples": 3}
+    read = {"n_files_read": 1, "n_lines": 8, "n_bad_lines": 0, "n_tuples": 3}
+    assert result.report == read | {"n_scripts": 1, "n_parts": 1}
 
 
 def test_batching_makes_whole_statements_and_quarantines_broken_tuples(spark, tmp_path, output):
@@ -20,7 +21,7 @@ def test_batching_makes_whole_statements_and_quarantines_broken_tuples(spark, tm
     result = rows_files.batch_rows_files(spark, write_files(tmp_path / "in", {"ROWS": "\n".join(lines)}), output, 2)
     assert files_in(result.folder, "batches") == {"ROWS/batch_0.sql": statement([1, 2])}
     read = {"n_files_read": 1, "n_lines_read": 6, "n_tuples": 2, "n_quarantined": 1}
-    assert result.report == read | {"n_batches": 1, "n_rows_written": 2}
+    assert result.report == read | {"n_bad_lines": 0, "n_batches": 1, "n_rows_written": 2}
     quarantine = spark.read.parquet(f"{result.folder}/lines/kind=quarantined")
     assert tuples_of(quarantine, "rows_file", "line_no", "line") == [("ROWS", 4, lines[3])]
 
