@@ -2,7 +2,8 @@
 
 Only plain evidence removes text here: an element such as ``<nav>``, a role, or a name that says nothing but furniture,
 such as ``cookie-notice``. A name that merely has such a word in it, such as ``comments-open``, is a *hint*. No hint
-counts against the element that holds the story, and most are left for the host's other pages to decide.
+counts against the element that holds the story or against its paragraphs, and most of the others are left for the
+host's other pages to decide.
 """
 
 import re
@@ -14,7 +15,8 @@ from typing import NamedTuple
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that hold running text, and those that only arrange it. Each of them starts and ends a line.
-_PROSE = _HEADINGS | frozenset("article blockquote caption dd dt figcaption li p pre summary td th".split())
+_PARAGRAPHS = frozenset("blockquote p pre".split())
+_PROSE = _HEADINGS | _PARAGRAPHS | frozenset("article caption dd dt figcaption li summary td th".split())
 _BLOCKS = _PROSE | frozenset(
     "address aside body br center details dialog div dl fieldset figure footer form header hgroup hr html legend main "
     "menu nav ol section table tbody tfoot thead tr ul".split()
@@ -51,7 +53,7 @@ _BYLINE_WORDS, _PROMPT_CHARS = 8, 200
 # The least share of a page's prose that can be its story.
 _STORY_SHARE = 0.2
 
-_SENTENCE_END = re.compile(r"[.!?…。！？]\W*\Z")
+_SENTENCE_END = re.compile(r"[.!?…。！？][^\w.!?…。！？]*\Z")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OPEN_MARKUP = re.compile(r"<[A-Za-z!/?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -68,15 +70,23 @@ class Line(NamedTuple):
     """
 
     text: str
+    is_heading: bool
     is_article_prose: bool
     hint: str | None = None
     is_presumed_furniture: bool = False
 
 
+class Page(NamedTuple):
+    """The ``headline`` is the text of the page's ``<title>`` and ``<h1>`` elements, if there is any."""
+
+    lines: list[Line]
+    headline: str | None
+
+
 class _Doubt(IntEnum):
-    """When a hint counts: if another page has it too, unless another page lacks it, or in any case."""
+    """When a hint counts: if another page has the very line, if it has the hint, unless it lacks that, or always."""
 
-    SLIGHT, STRONG, CERTAIN = range(3)
+    FAINT, SLIGHT, STRONG, CERTAIN = range(4)
 
 
 class _Hint(NamedTuple):
@@ -96,7 +106,9 @@ class _Place(NamedTuple):
     block: str = "body"
     unread: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_main: bool = False
+    in_section: bool = False
     in_article_header: bool = False
     in_advert: bool = False
     furniture_depth: int = 0
@@ -123,7 +135,7 @@ class _PlacedLine(NamedTuple):
     only_links: bool
 
 
-def read_page(html: str) -> list[Line]:
+def read_page(html: str) -> Page:
     """The page's lines in order, except those that its markup labels as furniture or places outside the article.
 
     References are decoded and white space is collapsed. Broken markup is tolerated.
@@ -136,14 +148,19 @@ def read_page(html: str) -> list[Line]:
     lines = [line for line in reader.lines if line.place.furniture_depth <= level and not _is_byline_or_menu(line)]
     # An element may hold most of the story without holding most of the page, so hints are weighed for both.
     lines = _clear_story(_within_landmarks(_clear_story(lines)))
-    return [_described(line) for line in lines if not line.place.hint or line.place.hint.doubt < _Doubt.CERTAIN]
+    lines = _spare_prose([line for line in lines if not line.place.hint or line.place.hint.doubt < _Doubt.CERTAIN])
+    titles = [reader.title, *(text for text, place, _ in lines if place.block == "h1" and not place.hint)]
+    return Page(list(map(_described, lines)), "\n".join(filter(None, titles)) or None)
 
 
 def _described(line: _PlacedLine) -> Line:
     text, place, _ = line
-    if place.hint:
-        return Line(text, False, place.hint.name, place.is_suspect)
-    return Line(text, place.in_article and place.block in _PROSE and not _is_prompt(text))
+    is_heading = place.block in _HEADINGS
+    if not place.hint:
+        return Line(text, is_heading, place.in_article and place.block in _PROSE and not _is_prompt(text))
+    if place.hint.doubt is _Doubt.FAINT:
+        return Line(text, is_heading, place.in_article and is_heading)
+    return Line(text, is_heading, False, place.hint.name, place.is_suspect)
 
 
 def _is_prompt(text: str) -> bool:
@@ -192,11 +209,28 @@ def _clear_story(lines: list[_PlacedLine]) -> list[_PlacedLine]:
         if hint and by_element[hint] > 2 * before and by_name[hint.name] >= enough:
             cleared.add(hint.name)
         before += weight * (not hint or hint.name in cleared)
+    return _with_hints(lines, {hint: None for hint in by_element if hint and hint.name in cleared})
+
+
+def _spare_prose(lines: list[_PlacedLine]) -> list[_PlacedLine]:
+    """Weaken the hints on elements of sentences without bare links, if they lie in the story or are named by a title.
+
+    Many articles have a ``share-price`` or their ``related-work``, so finding that name next door proves nothing.
+    """
+    hinted = [(line.place.hint, line) for line in lines if line.place.hint]
+    worded = {hint for hint, line in hinted if _SENTENCE_END.search(line.text)}
+    worded -= {hint for hint, line in hinted if line.only_links}
+    titles = ((hint, line.text) for hint, line in hinted if line.place.block in _HEADINGS)
+    named = {hint for hint, title in titles if _words_of(title) == _words_of(hint.name)}
+    spared = (hint for hint in worded if hint.doubt is _Doubt.SLIGHT or hint in named)
+    return _with_hints(lines, {hint: hint._replace(doubt=_Doubt.FAINT) for hint in spared})
+
 
-    def without_hint(line: _PlacedLine) -> _PlacedLine:
-        return line._replace(place=line.place._replace(hint=None))
+def _with_hints(lines: list[_PlacedLine], replacements: dict[_Hint, _Hint | None]) -> list[_PlacedLine]:
+    def replaced(line: _PlacedLine) -> _PlacedLine:
+        return line._replace(place=line.place._replace(hint=replacements[line.place.hint]))
 
-    return [without_hint(line) if line.place.hint and line.place.hint.name in cleared else line for line in lines]
+    return [replaced(line) if line.place.hint in replacements else line for line in lines]
 
 
 def _within_landmarks(lines: list[_PlacedLine]) -> list[_PlacedLine]:
@@ -219,6 +253,7 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[_PlacedLine] = []
+        self.title = ""
         self._open = [("", _Place())]
         self._n_open = Counter()
         self._parts: list[tuple[str, _Place]] = []
@@ -239,9 +274,11 @@ class _LineReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        _, place = self._open[-1]
+        tag, place = self._open[-1]
         if not place.unread:
             self._parts.append((data, place))
+        elif tag == "title":
+            self.title = self.title or " ".join(data.split())
 
     def updatepos(self, i: int, j: int) -> int:
         """Line and column numbers are never asked for, so they are not counted."""
@@ -294,9 +331,13 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None], line_no:
         changes["unread"] = True
     if tag == "a" and "href" in attributes:
         changes["in_link"] = True
+    elif tag in ("code", "pre"):
+        changes["in_code"] = True
+    elif tag == "section":
+        changes["in_section"] = True
     if tag == "main" or attributes.get("role") == "main":
         changes |= {"in_main": True, "in_advert": False, "furniture_depth": 0, "furniture_start": None, "hint": None}
-    elif tag == "header" and outer.in_landmark:
+    elif tag == "header" and (outer.in_landmark or outer.in_section):
         changes["in_article_header"] = True
     else:
         labels, hint = _read_names(tag, attributes, outer, line_no)
@@ -321,7 +362,7 @@ def _read_names(
     Names say nothing on the whole page or in highlighted code, and a heading's id merely repeats its words.
     """
     labels, hints = set(), []
-    if not attributes or tag in ("html", "body") or outer.block == "pre":
+    if not attributes or tag in ("html", "body") or outer.in_code:
         return labels, None
     for attribute in ("class", "role") if tag in _HEADINGS else ("class", "id", "role"):
         names = attributes.get(attribute) or ""
@@ -343,7 +384,8 @@ def _doubt_of(words: list[str], attribute: str, tag: str, outer: _Place) -> _Dou
     """What one name says against its element.
 
     On a section or within the story, an id is mostly there to be linked to and repeats a title, such as
-    ``related-work``. A class of one word on its prose may likewise be a topic.
+    ``related-work``. A class of one word on its prose may likewise be a topic, and one word in a longer name never
+    condemns a paragraph of the story, such as an ``expert-comment``.
     """
     is_plain, in_story = _FURNITURE_WORDS.issuperset(words), outer.in_landmark or tag in ("article", "section")
     may_be_title = attribute == "id" and in_story
@@ -351,7 +393,8 @@ def _doubt_of(words: list[str], attribute: str, tag: str, outer: _Place) -> _Dou
         return None
     holds_prose = tag == "article" or outer.in_landmark and (tag == "section" or tag in _PROSE)
     may_be_topic = may_be_title or holds_prose and attribute == "class" and len(words) == 1
-    if is_plain and not may_be_topic or not _FOREIGN_WORDS.isdisjoint(words):
+    is_foreign = not _FOREIGN_WORDS.isdisjoint(words) and (is_plain or not (outer.in_landmark and tag in _PARAGRAPHS))
+    if is_plain and not may_be_topic or is_foreign:
         return _Doubt.CERTAIN
     return _Doubt.SLIGHT if in_story else _Doubt.STRONG
 

@@ -1,66 +1,61 @@
 """Extracting the main text of web pages by differencing each with the page nearest to it on its host.
 
 Neighbouring URLs tend to share a template. The lines of both pages are aligned by their longest common subsequence,
-and the shared ones are deleted. A near copy would share the story as well, so a run of near copies, however long,
-counts as one page: each of them is paired with the nearest page beyond the run.
+and the shared ones are deleted. A page with the same story would share that as well, so a run of such pages, however
+long, counts as one: each of them is paired with the nearest page beyond the run.
 
 The markup covers what one comparison cannot know. Furniture that changes from page to page goes by its label, or by a
 hint that the partner has too. Prose inside ``<article>`` may be a quotation, so it goes only if it is a habit of the
-whole host.
+whole host, and a heading there only with the line below it.
 
 Pages are paired and aligned as hashes of lines. Only the numbers of the lines to delete are joined back to the texts.
 """
 
-from functools import partial
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sheetwright.functions.fragments import identifier
 from sheetwright.llm import batches
 from sheetwright.llm.alignment import common_subsequence
-from sheetwright.llm.documents import host_of, path_of, row_key, string_column
+from sheetwright.llm.documents import host_of, let, path_of, row_key, string_column
 from sheetwright.llm.html_lines import Line, read_page
+from sheetwright.llm.same_story import Outline, tell_one_story, usual_lines, with_host_evidence
 from sheetwright.operators.dedup import first_per_key
 from sheetwright.operators.joins import salted_lookup
 from sheetwright.operators.ordering import Running, add_row_id, with_running
 from sheetwright.storage import materialize, materialize_counted, materialize_step
 
-# A page is contained in another if less than this share of its weight lies in lines that the other lacks.
-COPY_SHARE = 0.25
+# It takes so many stories with the same prose in their articles to show that it is a habit of their host.
+HABIT_STORIES = 5
 
-# A line is a habit of a host if this share of its stories has it, and at least so many.
-HABIT_SHARE, HABIT_STORIES = 0.8, 5
-
-_LINES = pa.list_(pa.struct(zip(Line._fields, (pa.string(), pa.bool_(), pa.string(), pa.bool_()))))
+_LINE = pa.struct(zip(Line._fields, (pa.string(), pa.bool_(), pa.bool_(), pa.string(), pa.bool_())))
+_PAGE = pa.struct({"lines": pa.list_(_LINE), "headline": pa.string()})
 
 # Pages of one host that have the same lines, such as one article under several URLs, are compared as one.
-_SAME_PAGE = ("host", "outline")
+_SAME_PAGE = ("host", "digest")
 _PLACE = ("host", "place")
 
 
-class _Page(NamedTuple):
-    """A page's path and, for each of its lines, a hash and what ``Line`` says about it."""
+class _Neighbour(NamedTuple):
+    """A page as it is compared, with the hint of each line."""
 
     path: bytes
-    hashes: list[int]
-    lengths: list[int]
-    protected: list[bool]
+    outline: Outline
     hints: list[str | None]
-    presumed: list[bool]
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """For each row: its id and URL, the main ``text`` with one block per line, and ``n_chars``.
 
-    Null or empty html gives an empty text. A page without a URL, or with nothing but near copies on its host, is
-    cleaned by its markup only. Pages of any length are read whole. Repeated rows are compared as one page and each get
-    the result. Other columns are ignored; no rows give no rows.
+    Null or empty html gives an empty text. A page without a URL, or with no other story on its host, is cleaned by its
+    markup only. Pages of any length are read whole. Repeated rows are compared as one page and each get the result;
+    ``deleted_lines`` says how ties between partners go. Other columns are ignored; no rows give no rows.
     """
     lines = page_lines(pages, page_id, url, html)
     verdicts = materialize_step(pages.sparkSession, "deleted-lines", lambda: deleted_lines(lines))
@@ -74,10 +69,10 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
 
 
 def page_lines(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Each page's ``row_key``, ``url`` and ``lines``."""
-    read = batches.text_udf(lambda part: pa.array(map(read_page, part.to_pylist()), _LINES), from_arrow_type(_LINES))
-    key, lines = row_key(page_id, url, html), read(batches.valid_text(html))
-    return pages.select(key.alias("row_key"), F.col(identifier(url)).alias("url"), lines.alias("lines"))
+    """Each page's ``row_key``, ``url``, ``lines`` and ``headline``."""
+    read = batches.text_udf(lambda part: pa.array(map(read_page, part.to_pylist()), _PAGE), from_arrow_type(_PAGE))
+    key, page = row_key(page_id, url, html).alias("row_key"), read(batches.valid_text(html)).alias("page")
+    return pages.select(key, F.col(identifier(url)).alias("url"), page).select("row_key", "url", "page.*")
 
 
 def deleted_lines(lines: DataFrame) -> DataFrame:
@@ -87,99 +82,136 @@ def deleted_lines(lines: DataFrame) -> DataFrame:
     path starts most like its own; ties go to the closer one, then the earlier. Sorting is by ranges and the joins are
     salted, so a very large host or run is spread over many tasks.
     """
+    hashed = materialize(_hashed(lines).dropna(subset="host"), "line-hashes")
+    distinct = first_per_key(hashed.where(F.size("hashes") > 0).drop("row_key", "presumed"), _SAME_PAGE, ["path", "url"])
+    distinct, n_pages = materialize_counted(distinct, "distinct-pages")
+    placed = add_row_id(distinct, ["path", "url", "digest"], ["host"], "place", n_rows=n_pages).drop("url")
+    placed = materialize_step(lines.sparkSession, "outlines", lambda: with_host_evidence(materialize(placed, "places")))
+
+    runs = materialize(_find_runs(placed, n_pages), "runs")
+    differences = materialize(_meet_neighbours(placed, runs), "differences").dropna()
+    compared = salted_lookup(hashed, differences, _SAME_PAGE, salt_by="row_key")
+    informed = salted_lookup(compared, _habits(placed, runs), ["host"], salt_by="row_key", how="left")
+    presumed = F.expr("filter(sequence(0, size(presumed) - 1), i -> presumed[i]) AS presumed")
+    decided = informed.select("row_key", _unvouched(F.col("shared")).alias("deleted"), presumed)
+    return decided.where("deleted != presumed").drop("presumed").distinct()
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Numbers do not count in a headline, where they are often a counter or the number of a page."""
     url = string_column("url")
-    hashed = lines.select(
+    headline = F.when(F.isnotnull("headline"), F.xxhash64(F.regexp_replace("headline", "[0-9]+", "0")))
+
+    def hashes(some: Column) -> Column:
+        return F.transform(some["text"], lambda text: F.xxhash64(text))
+
+    return lines.select(
         "row_key",
         host_of(url).alias("host"),
-        F.xxhash64("lines").alias("outline"),
+        F.xxhash64("lines").alias("digest"),
         url.alias("url"),
         path_of(url).alias("path"),
-        F.transform("lines.text", lambda text: F.xxhash64(text)).alias("hashes"),
+        headline.alias("headline"),
+        hashes(F.col("lines")).alias("hashes"),
         F.transform("lines.text", lambda text: F.length(text)).alias("lengths"),
+        hashes(F.filter("lines", lambda line: line["is_heading"])).alias("headings"),
         F.col("lines.is_article_prose").alias("protected"),
         F.col("lines.hint").alias("hints"),
         F.col("lines.is_presumed_furniture").alias("presumed"),
     )
-    hashed = materialize(hashed.dropna(subset="host"), "line-hashes")
-    distinct = first_per_key(hashed.where(F.size("hashes") > 0).drop("row_key"), _SAME_PAGE, ["path", "url"])
-    distinct, n_pages = materialize_counted(distinct, "distinct-pages")
-    placed = add_row_id(distinct, ["path", "url", "outline"], ["host"], "place", n_rows=n_pages)
-    placed = materialize(placed.drop("url").withColumn("path", F.col("path").cast("binary")), "placed-pages")
-
-    runs = materialize(_find_runs(placed, n_pages), "runs")
-    wishes = runs.selectExpr("host", "place AS own_place", "explode(array(place, before, after)) AS place")
-    met = salted_lookup(wishes.where("place > 0"), placed, _PLACE, salt_by="own_place")
-    visitor = F.struct(F.abs(F.col("place") - F.col("own_place")), "place", F.struct(*_Page._fields).alias("page"))
-    meetings = met.groupBy("host", "own_place").agg(
-        F.max(F.when(F.col("place") == F.col("own_place"), F.col("outline"))).alias("outline"),
-        F.sort_array(F.collect_list(visitor))["page"].alias("pages"),
-    )
-    differences = meetings.select(*_SAME_PAGE, F.arrow_udf(_difference_all, "array<int>")("pages").alias("shared"))
-    differences = materialize(differences, "differences").dropna()
-
-    compared = salted_lookup(hashed, differences, _SAME_PAGE, salt_by="row_key")
-    informed = salted_lookup(compared, _habits(placed, runs), ["host"], salt_by="row_key", how="left")
-    deleted = "filter(shared, i -> NOT protected[i] OR array_contains(habits, hashes[i]) IS TRUE) AS deleted"
-    presumed = "filter(sequence(0, size(presumed) - 1), i -> presumed[i]) AS presumed"
-    return informed.selectExpr("row_key", deleted, presumed).where("deleted != presumed").drop("presumed").distinct()
 
 
 def _find_runs(placed: DataFrame, n_pages: int) -> DataFrame:
-    """For each place, those ``before`` and ``after`` its run: of pages that are each a near copy of the one before."""
-    pages = placed.select(*_PLACE, F.struct("hashes", "lengths").alias("page"))
+    """For each place, those ``before`` and ``after`` its run: of pages that each carry the story of the one before."""
+    pages = placed.select(*_PLACE, F.struct(*Outline._fields).alias("page"))
     pairs = pages.join(pages.selectExpr("host", "place + 1 AS place", "page AS previous"), list(_PLACE), "left")
-    continues_run = F.arrow_udf(_are_near_copies_all, "boolean")("page", "previous")
+    continues_run = F.arrow_udf(_tell_one_story_all, "boolean")("page", "previous")
     marked = materialize(pairs.select(*_PLACE, F.when(~continues_run, F.col("place")).alias("start")), "run-starts")
     around = {"last_start": Running("max", "start"), "after": Running("min", "start", following=True)}
     bounded = with_running(marked, ["place"], ["host"], around, n_pages)
     return bounded.selectExpr(*_PLACE, "coalesce(start, last_start) - 1 AS before", "after")
 
 
+def _meet_neighbours(placed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The numbers of the lines that each page has ``shared`` with its partner, or null if it has none."""
+    wishes = runs.selectExpr("host", "place AS own_place", "explode(array(place, before, after)) AS place")
+    met = salted_lookup(wishes.where("place > 0"), placed, _PLACE, salt_by="own_place")
+    page = F.struct(F.col("path").cast("binary").alias("path"), F.struct(*Outline._fields).alias("outline"), "hints")
+    visitor = F.struct(F.abs(F.col("place") - F.col("own_place")), "place", page.alias("page"))
+    meetings = met.groupBy("host", "own_place").agg(
+        F.max(F.when(F.col("place") == F.col("own_place"), F.col("digest"))).alias("digest"),
+        F.sort_array(F.collect_list(visitor))["page"].alias("pages"),
+    )
+    return meetings.select(*_SAME_PAGE, F.arrow_udf(_difference_all, "array<int>")("pages").alias("shared"))
+
+
 def _habits(placed: DataFrame, runs: DataFrame) -> DataFrame:
-    """The hashes of each host's ``habits``. Most stories have each of them, so they are about as few as one's lines."""
+    """The hashes of the prose that is ``usual`` in the articles of each host."""
     stories = runs.where("place = before + 1")
     prose = F.array_distinct(F.filter("hashes", lambda _, i: F.col("protected")[i]))
     uses = placed.join(stories, list(_PLACE), "left_semi").select("host", F.explode(prose).alias("hash"))
-    frequent = uses.groupBy("host", "hash").count().where(F.col("count") >= HABIT_STORIES)
     hosts = stories.groupBy("host").agg(F.count("*").alias("n_stories"))
-    habits = frequent.join(hosts, "host").where(F.col("count") / F.col("n_stories") >= HABIT_SHARE)
-    return materialize(habits.groupBy("host").agg(F.collect_list("hash").alias("habits")), "habits")
+    return materialize(usual_lines(uses, hosts, HABIT_STORIES), "habits")
 
 
-def _are_near_copies_all(pages: pa.Array, others: pa.Array) -> pa.Array:
-    pairs = zip(pages.to_pylist(), others.to_pylist())
-    return pa.array([bool(other) and _are_near_copies(*one.values(), *other.values()) for one, other in pairs], "bool")
+def _unvouched(shared: Column) -> Column:
+    """Those of the shared lines that no article needs. Many recipes are headed "Ingredients", and all keep that."""
+    hashes, protected = F.col("hashes"), F.col("protected")
 
+    def is_among(name: str, i: Column) -> Column:
+        return F.array_contains(name, hashes[i]).eqNullSafe(True)
 
-def _are_near_copies(hashes: list[int], lengths: list[int], other_hashes: list[int], other_lengths: list[int]) -> bool:
-    """Whether each page contains the other.
+    def without_needed_headings(going: Column) -> Column:
+        def next_goes(i: Column, position: Column) -> Column:
+            return F.coalesce(F.get(going, position + 1), F.size(hashes)) == i + 1
 
-    One way is enough if they have the same longest line, as a story has with and without its comments. A bare template
-    is contained in every page too, but lacks their longest lines.
-    """
-    shares = _own_share(hashes, lengths, other_hashes), _own_share(other_hashes, other_lengths, hashes)
-    is_same_story = hashes[lengths.index(max(lengths))] == other_hashes[other_lengths.index(max(other_lengths))]
-    return (min if is_same_story else max)(shares) < COPY_SHARE
+        return F.filter(going, lambda i, position: ~(protected[i] & is_among("headings", i)) | next_goes(i, position))
 
+    going = F.filter(shared, lambda i: ~protected[i] | is_among("usual", i) | is_among("headings", i))
+    return let(going, without_needed_headings)
 
-def _own_share(hashes: list[int], lengths: list[int], others: list[int]) -> float:
-    """Lines weigh by the square of their length, since a template is many short lines and a story a few long ones."""
-    shared, weights = set(others), [length**2 for length in lengths]
-    return sum(weight for line, weight in zip(hashes, weights) if line not in shared) / sum(weights)
+
+def _tell_one_story_all(pages: pa.Array, others: pa.Array) -> pa.Array:
+    pairs = zip(pages.to_pylist(), others.to_pylist())
+    return pa.array([bool(other) and tell_one_story(Outline(**one), Outline(**other)) for one, other in pairs], "bool")
 
 
 def _difference_all(meetings: pa.Array) -> pa.Array:
-    shared = (_difference(*(_Page(**page) for page in meeting.as_py())) for meeting in meetings)
+    def neighbour(path: bytes, outline: dict, hints: list[str | None]) -> _Neighbour:
+        return _Neighbour(path, Outline(**outline), hints)
+
+    shared = (_difference(*(neighbour(**page) for page in meeting.as_py())) for meeting in meetings)
     return pa.array(shared, pa.list_(pa.int32()))
 
 
-def _difference(page: _Page, *neighbours: _Page) -> list[int] | None:
+def _difference(page: _Neighbour, *neighbours: _Neighbour) -> list[int] | None:
     """The lines that the page shares with its partner, or whose hint it shares. None if it has no partner."""
-    # The ends of a long run can differ more than its steps, so a page beyond it may be a near copy once again.
-    is_copy = partial(_are_near_copies, page.hashes, page.lengths)
-    others = [other for other in neighbours if not is_copy(other.hashes, other.lengths)]
+    # The ends of a long run can differ more than its steps, so a page beyond it may carry the same story once again.
+    others = [other for other in neighbours if not tell_one_story(page.outline, other.outline)]
     if not others:
         return None
-    partner = max(others, key=lambda other: len(commonprefix([page.path, other.path])))
-    aligned, hints = common_subsequence(np.array(page.hashes), np.array(partner.hashes)), set(partner.hints) - {None}
-    return sorted({*aligned.tolist(), *(i for i, hint in enumerate(page.hints) if hint in hints)})
+    partner, *witnesses = sorted(others, key=lambda other: -len(_common_path(page, other)))
+    ours = np.array(page.outline.hashes)
+    aligned = common_subsequence(ours, np.array(partner.outline.hashes)).tolist()
+    quoted, hints = _quoted(page, partner, witnesses) if aligned else (), set(partner.hints) - {None}
+    hinted = (i for i, hint in enumerate(page.hints) if hint in hints)
+    return sorted({*(i for i in aligned if ours[i] not in quoted), *hinted})
+
+
+def _quoted(page: _Neighbour, partner: _Neighbour, witnesses: list[_Neighbour]) -> set[int]:
+    """The lines that are the page's own even if its partner has them, as an index has its lead or a sequel its title.
+
+    These are its headings if both have one subject, and the headings and prose that are missing from its other
+    neighbour, provided that this lies in as near a folder and shares something else with it.
+    """
+    outline, depth = page.outline, _common_path(page, partner).count(b"/")
+    quoted = set(outline.headings if outline.has_subject_of(partner.outline) else ())
+    for witness in witnesses:
+        seen = set(witness.outline.hashes)
+        if _common_path(page, witness).count(b"/") == depth and not seen.isdisjoint(outline.hashes):
+            quoted |= {*outline.headings, *outline.prose()} - seen
+    return quoted
+
+
+def _common_path(page: _Neighbour, other: _Neighbour) -> bytes:
+    return commonprefix([page.path, other.path])

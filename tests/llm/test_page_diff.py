@@ -30,6 +30,10 @@ def plain_page(*lines: str) -> str:
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
+def sentence(seed: int, n_words: int) -> str:
+    return " ".join(prose(seed, n_words).split())
+
+
 def extracted(spark, pages: dict[str, str]) -> list[str]:
     rows = frame(spark, [(i, *page) for i, page in enumerate(pages.items())], PAGES)
     return [text for (text,) in tuples_of(extract_main_text(rows).orderBy("page_id"), "text")]
@@ -69,7 +73,7 @@ def extracted(spark, pages: dict[str, str]) -> list[str]:
     ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
 def test_markup_alone_removes_what_it_labels(markup, lines):
-    assert [line.text for line in read_page(markup) if not line.is_presumed_furniture] == lines
+    assert [line.text for line in read_page(markup).lines if not line.is_presumed_furniture] == lines
 
 
 @pytest.mark.parametrize(
@@ -92,18 +96,23 @@ def test_markup_alone_removes_what_it_labels(markup, lines):
         ("<article><header><h1>T</h1><p>By A. Writer<p>The lead.</header><p>text", ["T", "The lead.", "text"]),
         (f"<article><p>{STORY}<article><p>First!</article><article><p>I agree.</article></article>", [STORY]),
         (f"<article><p>text<section id=comments><p>{STORY}</section></article>", ["text"]),
+        (f"<article><p>{STORY}<p class=ad-hoc>One.<blockquote class=expert-comment>Two.", [STORY, "One.", "Two."]),
+        (f"<p>{STORY}<div id=related-work><h2>Related work</h2><p>More.</div>", [STORY, "Related work", "More."]),
+        ("<section><header><h1>Title</h1><p>The lead.</header><p>text</section>", ["Title", "The lead.", "text"]),
+        (f"<p>{STORY}<p>Use <code><span class=hljs-comment># this</span></code>", [STORY, "Use # this"]),
+        ("<article><p>text<p class=share-price>" + "." * 100_000 + "x", ["text", "." * 100_000 + "x"]),
         (f"<article><h1>Live</h1><article><p>{STORY}</article><article><p>Over.</article>", ["Live", STORY, "Over."]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
 def test_no_teaser_and_no_word_in_a_name_costs_a_page_its_story(markup, lines):
-    assert [line.text for line in read_page(markup) if not line.is_presumed_furniture] == lines
+    assert [line.text for line in read_page(markup).lines if not line.is_presumed_furniture] == lines
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- [ ]] & &# ; = ' p a li article script CDATA x".split() + [" "])))
 def test_no_markup_is_too_broken_to_read(pieces):
-    assert all(text == " ".join(text.split()) != "" for text, *_ in read_page("".join(pieces)))
+    assert all(text == " ".join(text.split()) != "" for text, *_ in read_page("".join(pieces)).lines)
 
 
 @settings(deadline=None)
@@ -175,7 +184,7 @@ def test_equally_near_pages_go_by_distance_and_then_by_order(spark):
 def test_the_other_pages_of_the_host_decide_about_hints_and_about_prose_in_articles(spark):
     hinted = "<article><p>{0}<div class=related-posts><p>Also read {1}</div>{2}<p>Subscribe to our newsletter</article>"
     pages = {f"a.example/{i}": hinted.format(prose(i, 30), i, SECTIONS.replace("<p>", f"<p>{i} ")) for i in range(2)}
-    expected = [[" ".join(prose(i, 30).split()), *(f"{i} {name}" for name in SECTION_IDS)] for i in range(2)]
+    expected = [[sentence(i, 30), *(f"{i} {name}" for name in SECTION_IDS)] for i in range(2)]
 
     named = "<p>{0}, told in a long line.<div id={1}>part {0}</div><div id=userComments>reply {0}</div>"
     pages |= {f"b.example/{i}": named.format(i, name) for i, name in enumerate(SECTION_IDS)}
@@ -188,41 +197,115 @@ def test_the_other_pages_of_the_host_decide_about_hints_and_about_prose_in_artic
     assert extracted(spark, pages) == list(map("\n".join, expected))
 
 
-def differenced_in_turn(pages: dict[str, list[str]]) -> dict[str, list[str]]:
-    """One host's pages by URL. Lines must be distinct and in one order throughout, which makes the alignment unique."""
+def test_a_name_that_the_next_article_has_too_deletes_no_prose_and_no_heading_above_it(spark):
+    recipe = (
+        "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{1} {0}<p class=share-price>It costs {0}."
+        "<section class=related-work><h2>Related work</h2><p>See dish {0}.</section>"
+        "<div class=related-posts><p><a href=x>Dish {0}b</a><p>Another dish, {0}b.</div>"
+        "<div class=newsletter-box><h3>Stay in touch</h3><p>We write every week.</div><h2>Replies</h2></article>"
+    )
+    kept = "Dish {0}\nIngredients\n{1} {0}\nIt costs {0}.\nRelated work\nSee dish {0}."
+    pages = {f"a.example/{i}": recipe.format(i, STORY) for i in range(6)}
+    assert extracted(spark, pages) == [kept.format(i, STORY) for i in range(6)]
+
+
+def test_headlines_paths_and_the_rest_of_the_host_tell_a_story_from_its_template(spark):
+    pages, expected, disclaimer = {}, [], sentence(0, 200)
+
+    def add(url: str, title: str | None, lines: list[str], template=("Menu",), has_partner: bool = True) -> None:
+        pages[url] = (f"<h1>{title}</h1>" if title else "") + plain_page(*lines, *template)
+        expected.append("\n".join(filter(None, [title, *lines, *(() if has_partner else template)])))
+
+    for i in range(9):
+        beside_advert = [STORY, sentence(i + 1, 25)]
+        add(f"by-headline.example/{i}", "Bridge", beside_advert)
+        add(f"by-path.example/story?from={i}", None, beside_advert)
+        add(f"by-both.example/story?from={i}", "Bridge", beside_advert, has_partner=False)
+        add(f"by-query.example/show?id={i}", None, [sentence(i + 1, 25)], ["Menu", STORY])
+        pages[f"one-title.example/{i}"] = "<h1>Our site</h1>" + plain_page(sentence(i + 1, 25), STORY)
+        expected.append(sentence(i + 1, 25))
+    for host in ("by-headline", "by-path"):
+        add(f"{host}.example/z", "Tunnel" if host == "by-headline" else None, ["Another story."])
+    for i, title in enumerate(["Bridge", "Tunnel", "Ferry"]):
+        add(f"heavy.example/{i}", title, [sentence(i + 1, 12)], ["Menu", disclaimer])
+        add(f"retitled.example/{i}", title, [disclaimer, f"Viewed {i} times"], has_partner=False)
+        add(f"serial.example/story?page={i}", "Bridge", [sentence(i + 1, 12)])
+    assert dict(zip(pages, extracted(spark, pages))) == dict(zip(pages, expected))
+
+
+def test_an_index_page_does_not_take_the_title_and_the_lead_that_it_shows(spark):
+    stories = [[title, sentence(i, 12), sentence(i + 9, 60)] for i, title in enumerate(["Bridge", "Tunnel", "Ferry"])]
+    pages = {f"a.example/news/{i}": f"Menu<h1>{title}</h1>{plain_page(*rest)}" for i, (title, *rest) in enumerate(stories)}
+    pages["a.example/news/"] = "Menu" + "".join(f"<h2>{title}</h2><p>{lead}" for title, lead, _ in stories)
+    assert extracted(spark, pages)[:3] == list(map("\n".join, stories))
 
-    def are_copies(one: list[str], other: list[str]) -> bool:
-        shared, *weights = (sum(len(line) ** 2 for line in lines) for lines in (set(one) & set(other), one, other))
-        return 4 * shared > 3 * (min(weights) if max(one, key=len) == max(other, key=len) else max(weights))
 
-    firsts = {}
-    for path, url in sorted((url.partition("?")[0], url) for url in pages):
-        firsts.setdefault(tuple(pages[url]), path)
-    lines, paths, kept = list(firsts), list(firsts.values()), {}
-    for place, own in enumerate(lines):
+def differenced_in_turn(pages: dict[str, list[str]]) -> dict[str, list[str]]:
+    """One host's pages by URL; a line in capitals is a headline.
+
+    Lines must be distinct and in one order throughout, which makes the alignment unique.
+    """
+    paths = {}
+    for path, url in sorted(("/" + url.partition("?")[0].partition("/")[2], url) for url in pages):
+        paths.setdefault(tuple(pages[url]), path)
+    headlines = {page: tuple(filter(str.isupper, page)) for page in paths}
+    n_headlines = len(set(headlines.values()))
+    uses = Counter(line for line, _ in {(line, headlines[page]) for page in paths for line in page})
+    template = {line for line, n in uses.items() if n >= 3 and 5 * n >= 4 * n_headlines}
+
+    def subject(page: tuple) -> object:
+        if headlines[page] and n_headlines > 1:
+            return headlines[page]
+        return paths[page] if headlines[page] or len(set(paths.values())) > 1 else object()
+
+    def prose_of(page) -> list[str]:
+        return [line for line in page if len(line) >= 40]
+
+    def weights(one, other) -> list[int]:
+        return [sum(len(line) ** 2 for line in lines) for lines in (set(one) & set(other), one, other)]
+
+    def are_one(one: tuple, other: tuple) -> bool:
+        shared, *own = weights(prose_of(one), prose_of(other))
+        if subject(one) == subject(other) and shared and 10 * shared >= min(own):
+            return True
+        bare = [[line for line in page if line not in template] for page in (one, other)]
+        one, other = bare if all(map(prose_of, bare)) else (one, other)
+        shared, *own = weights(one, other)
+        return 4 * shared > 3 * (min(own) if max(one, key=len) == max(other, key=len) else max(own))
+
+    def kept(place: int, own: tuple) -> list[str]:
         before, after = place - 1, place + 1
-        while before >= 0 and are_copies(lines[before], lines[before + 1]):
+        while before >= 0 and are_one(order[before], order[before + 1]):
             before -= 1
-        while after < len(lines) and are_copies(lines[after], lines[after - 1]):
+        while after < len(order) and are_one(order[after], order[after - 1]):
             after += 1
-        others = [other for other in (before, after) if 0 <= other < len(lines) and not are_copies(own, lines[other])]
-        others.sort(key=lambda other: (-len(commonprefix([paths[other], paths[place]])), abs(other - place), other))
-        kept[own] = [line for line in own if not others or line not in lines[others[0]]]
-    return {url: kept[tuple(own)] for url, own in pages.items()}
+        near = sorted((other for other in (before, after) if 0 <= other < len(order)), key=lambda i: abs(i - place))
+        common = {order[i]: commonprefix([paths[order[i]], paths[own]]) for i in near if not are_one(own, order[i])}
+        if not common:
+            return list(own)
+        partner, *rest = sorted(common, key=lambda page: -len(common[page]))
+        going = set(partner) - set(headlines[own] if subject(own) == subject(partner) else ())
+        if rest and common[rest[0]].count("/") == common[partner].count("/") and set(rest[0]) & set(own):
+            going -= {*headlines[own], *prose_of(own)} - set(rest[0])
+        return [line for line in own if line not in going]
+
+    order = list(paths)
+    return {url: kept(order.index(tuple(own)), tuple(own)) for url, own in pages.items()}
 
 
 def test_random_hosts_are_differenced_as_a_plain_loop_does_it(spark):
     rng, pages, expected = random.Random(0), {}, {}
-    all_lines = [letter * rng.choice([2, 3, 5, 8, 12]) for letter in "abcdefghij"]
-    for host in range(60):
-        chosen, own = {0}, {}
-        for url in sorted(f"{''.join(rng.choices('ab/', k=3))}?{rng.randrange(9)}" for _ in range(rng.randint(1, 40))):
-            chosen = chosen ^ set(rng.sample(range(10), rng.choice([0, 1, 1, 2, 5]))) or {0}
-            own[f"h{host}.example/{url}"] = [all_lines[i] for i in sorted(chosen)]
+    for host in range(240):
+        lengths, headlines = rng.choice([[2, 3, 5, 8, 12], [5, 39, 40, 60, 150]]), rng.choice(["-", "A", "-ABCD"])
+        all_lines, chosen, own = [letter * rng.choice(lengths) for letter in "abcdefghij"], {0, 1}, {}
+        paths = ("".join(rng.choices("ab/", k=host % 4)) for _ in range(rng.randint(1, 30)))
+        for url in sorted(f"{path}?{rng.randrange(9)}" for path in paths):
+            chosen = chosen ^ set(rng.sample(range(host % 3, 10), rng.choice([0, 1, 1, 2, 5]))) or {0}
+            own[f"h{host}.example/{url}"] = [*rng.choice(headlines).strip("-"), *(all_lines[i] for i in sorted(chosen))]
         pages |= own
         expected |= differenced_in_turn(own)
     assert 0.2 < sum(expected[url] != pages[url] for url in pages) / len(pages) < 1
-    marked_up = {url: plain_page(*lines) for url, lines in pages.items()}
+    marked_up = {url: re.sub("<div>([A-Z])</div>", r"<h1>\1</h1>", plain_page(*lines)) for url, lines in pages.items()}
     assert extracted(spark, marked_up) == ["\n".join(expected[url]) for url in pages]
 
 
