@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import identifier
+from sheetwright.llm.file_filter import origin_of, split_by_file
 from sheetwright.llm.key_filter import KeyFilter
 from sheetwright.storage import materialize_counted
 
@@ -60,13 +61,18 @@ def join_decisions(docs: DataFrame, key: Column, decisions: DataFrame, how: str
     return rows.dropDuplicates(["row_key"]).join(decisions, "row_key", how)
 
 
-def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame, by_file: bool = False) -> DataFrame:
     """The rows whose verdict, found by ``row_key``, is ``kept``; a repeated row stays once.
 
     Only the rows that may be dropped or repeated are shuffled to meet their verdicts. The others stay where they are.
+    A broadcast filter tells them apart for up to some millions of such rows. Beyond that all rows are shuffled, unless
+    they come straight from Parquet files and ``by_file`` allows ``split_by_file``, which serves any number.
     """
     by_row = verdicts.groupBy("row_key").agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS n_rows"))
     exceptions, n_exceptions = materialize_counted(by_row.where("NOT kept OR n_rows > 1"), "exceptions")
     exceptional = KeyFilter(exceptions, F.col("row_key"), n_exceptions)
-    examined = join_decisions(exceptional.suspects(docs, key), key, exceptions.where("NOT kept"), "left_anti")
-    return exceptional.cleared(docs, key).union(examined.select("row.*"))
+    if by_file and exceptional.is_crowded and origin_of(docs) is not None:
+        suspects, cleared = split_by_file(docs, key["id"], exceptions.select("row_key.id"), n_exceptions)
+    else:
+        suspects, cleared = exceptional.suspects(docs, key), exceptional.cleared(docs, key)
+    return cleared.union(join_decisions(suspects, key, exceptions.where("NOT kept"), "left_anti").select("row.*"))

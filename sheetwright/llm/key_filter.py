@@ -19,11 +19,13 @@ _BITS_PER_KEY = 4
 class KeyFilter:
     """The values of ``key`` in a stored table of about ``n_keys`` rows. Probe it with keys of the same type.
 
-    A filter that would be too full to repay a second scan of the rows is never built, and makes every row a suspect.
+    A filter ``is_crowded`` once it can grow no more. One that would be too full to repay a second scan of the rows is
+    never built, and makes every row a suspect.
     """
 
     def __init__(self, table: DataFrame, key: Column, n_keys: int, max_words: int = MAX_WORDS) -> None:
         self._n_words = min(max_words, 1 + n_keys // _KEYS_PER_WORD)
+        self.is_crowded = n_keys > _KEYS_PER_WORD * max_words
         self._is_full = n_keys > _MAX_KEYS_PER_WORD * max_words
         word_no, bits = self._place(key)
         self._words = table.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))

@@ -93,10 +93,17 @@ def find_near_copies(
 
 
 def drop_near_copies(
-    docs: DataFrame, settings: SimHashSettings = SimHashSettings(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    settings: SimHashSettings = SimHashSettings(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+    by_file: bool = False,
 ) -> DataFrame:
-    """One row of ``docs`` for each group of near copies, with all its columns; a repeated row stays once."""
-    return keep_once(docs, row_key(doc_id, text), find_near_copies(docs, settings, doc_id, text))
+    """One row of ``docs`` for each group of near copies, with all its columns; a repeated row stays once.
+
+    For rows that come straight from Parquet files, ``by_file`` keeps the texts that stay out of the shuffle at any size.
+    """
+    return keep_once(docs, row_key(doc_id, text), find_near_copies(docs, settings, doc_id, text), by_file)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

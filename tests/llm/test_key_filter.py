@@ -1,13 +1,13 @@
-"""The filter that keeps rows out of joins, and acting on verdicts through it."""
+"""The filters that keep rows out of joins, and acting on verdicts through them."""
 
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwright.llm import documents
+from sheetwright.llm import documents, file_filter
 from sheetwright.llm.key_filter import MAX_WORDS, KeyFilter
-from tests.helpers import tuples_of
+from tests.helpers import bag, tuples_of
 
 
 def test_the_filter_misses_no_key_and_clears_nearly_all_others(spark):
@@ -24,3 +24,31 @@ def test_the_same_rows_are_kept_however_full_the_filter_is(spark, monkeypatch, m
     docs, key = spark.range(1300).selectExpr("id % 1000 AS id", "'' AS text"), documents.row_key("id", "text")
     verdicts = docs.select(key.alias("row_key"), F.expr("id % 3 > 0 AS kept"))
     assert sorted(tuples_of(documents.keep_once(docs, key, verdicts), "id")) == [(i,) for i in range(1000) if i % 3]
+
+
+@pytest.fixture
+def stored_docs(spark, tmp_path, monkeypatch):
+    """Made-up rows in several files, with repeats, null ids and a column named like Spark's own."""
+    monkeypatch.setattr(documents, "KeyFilter", partial(KeyFilter, max_words=1))
+    monkeypatch.setattr(file_filter, "KEYS_PER_SHARD", 10)
+    monkeypatch.setattr(file_filter, "_ROWS_PER_STRETCH", 100)
+    rows = spark.range(1300, numPartitions=5).selectExpr("nullif(id % 1000, 0) AS id", "'' AS text", "7 AS _metadata")
+    rows.write.parquet(str(tmp_path / "docs"))
+    return spark.read.parquet(str(tmp_path / "docs"))
+
+
+def test_beyond_the_broadcast_filter_only_the_rows_concerned_are_suspects(spark, stored_docs):
+    keys = spark.range(0, 1000, 3).selectExpr("nullif(id, 0) AS id")
+    suspects, cleared = file_filter.split_by_file(stored_docs, F.col("id"), keys, 334)
+    assert bag(suspects) == bag(stored_docs.where("id % 3 = 0 OR id IS NULL"))
+    assert bag(cleared) == bag(stored_docs.where("id % 3 > 0"))
+
+
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_the_same_rows_are_kept_by_file_and_by_shuffle(stored_docs, capsys, is_stored):
+    docs = stored_docs.where("id != 1") if is_stored else stored_docs.where("id > 1").union(stored_docs.where("id = 2"))
+    key = documents.row_key("id", "text")
+    kept = documents.keep_once(docs, key, docs.select(key.alias("row_key"), F.expr("id % 3 > 0 AS kept")), by_file=True)
+    kept.explain()
+    assert ("is_stored" in capsys.readouterr().out) == is_stored
+    assert sorted(tuples_of(kept)) == [(i, "", 7) for i in range(2, 1000) if i % 3]
