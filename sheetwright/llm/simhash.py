@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from sheetwright.llm import batches
 from sheetwright.llm.documents import keep_once, row_key
+from sheetwright.llm.groups import with_group_totals
 from sheetwright.operators.graphs import connected_components
 from sheetwright.operators.joins import salted_lookup
 from sheetwright.storage import materialize, materialize_counted, scratch_table, write_table
@@ -101,7 +102,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of ``docs`` for each group of near copies, with all its columns; a repeated row stays once.
 
-    For rows that come straight from Parquet files, ``by_file`` keeps the texts that stay out of the shuffle at any size.
+    For rows straight from Parquet files, ``by_file`` keeps the texts that stay out of the shuffle at any size.
     """
     return keep_once(docs, row_key(doc_id, text), find_near_copies(docs, settings, doc_id, text), by_file)
 
@@ -154,17 +155,20 @@ def close_links(
     blocks = [sum(1 << bit for bit in range(block, BITS, n_blocks)) for block in range(n_blocks)]
     masks = np.array([sum(chosen) for chosen in combinations(blocks, n_matching)], np.uint64)
     members = _enter_buckets(distinct.withColumn("bucket", F.lit(0)), F.lit(masks.view(np.int64).tolist()))
-    links = []
+    is_crowded = F.col("size").between(settings.max_joined + 1, settings.max_gathered)
+    is_oversized = F.col("size") > settings.max_gathered
+    counts = {"n_crowded": F.count_if(is_crowded), "n_oversized": F.count_if(is_oversized)}
+    links, n_members = [], n_distinct * len(masks)
     while True:
-        members, largest = _in_shared_buckets(members)
+        folder = scratch_table(distinct.sparkSession, "buckets")
+        members, figures = write_table(_in_shared_buckets(members, n_members), folder, **counts)
         links.append(_join_pairs(members.where(F.col("size") <= settings.max_joined), settings.max_distance))
-        if largest > settings.max_joined:
-            crowded = members.where(F.col("size").between(settings.max_joined + 1, settings.max_gathered))
-            links.append(_span_buckets(crowded, settings.max_distance))
-        if largest <= settings.max_gathered:
+        if figures.get("n_crowded"):
+            links.append(_span_buckets(members.where(is_crowded), settings.max_distance))
+        if not figures.get("n_oversized"):
             return reduce(DataFrame.union, links)
-        oversized = members.where(F.col("size") > settings.max_gathered)
-        members = _enter_buckets(oversized, _deal_bits(F.col("varying"), settings.max_distance + 1))
+        members = _enter_buckets(members.where(is_oversized), _deal_bits(F.col("varying"), settings.max_distance + 1))
+        n_members = figures["n_oversized"] * (settings.max_distance + 1)
 
 
 def _enter_buckets(members: DataFrame, masks: Column) -> DataFrame:
@@ -173,13 +177,11 @@ def _enter_buckets(members: DataFrame, masks: Column) -> DataFrame:
     return masked.select("bits", F.xxhash64("bucket", "mask", F.expr("bits & mask")).alias("bucket"))
 
 
-def _in_shared_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """Members that are not alone, with their bucket's ``size`` and ``varying`` bits; and the largest size."""
-    varying = F.bit_or("bits").bitwiseXOR(F.bit_and("bits"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying")).where("size > 1")
-    shared = salted_lookup(members, buckets, ["bucket"], salt_by="bits")
-    shared, figures = write_table(shared, scratch_table(members.sparkSession, "buckets"), largest=F.max("size"))
-    return shared, figures.get("largest") or 0
+def _in_shared_buckets(members: DataFrame, n_members: int) -> DataFrame:
+    """Members that are not alone, with their bucket's ``size`` and ``varying`` bits."""
+    totals = {"size": F.count("*"), "in_any": F.bit_or("bits"), "in_all": F.bit_and("bits")}
+    shared = with_group_totals(members, "bucket", n_members, **totals).where("size > 1")
+    return shared.selectExpr("bits", "bucket", "size", "in_any ^ in_all AS varying")
 
 
 def _deal_bits(bits: Column, n_masks: int) -> Column:
