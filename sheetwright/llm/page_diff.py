@@ -83,8 +83,8 @@ def deleted_lines(lines: DataFrame) -> DataFrame:
     salted, so a very large host or run is spread over many tasks.
     """
     hashed = materialize(_hashed(lines).dropna(subset="host"), "line-hashes")
-    distinct = first_per_key(hashed.where(F.size("hashes") > 0).drop("row_key", "presumed"), _SAME_PAGE, ["path", "url"])
-    distinct, n_pages = materialize_counted(distinct, "distinct-pages")
+    worded = hashed.where(F.size("hashes") > 0).drop("row_key", "presumed")
+    distinct, n_pages = materialize_counted(first_per_key(worded, _SAME_PAGE, ["path", "url"]), "distinct-pages")
     placed = add_row_id(distinct, ["path", "url", "digest"], ["host"], "place", n_rows=n_pages).drop("url")
     placed = materialize_step(lines.sparkSession, "outlines", lambda: with_host_evidence(materialize(placed, "places")))
 

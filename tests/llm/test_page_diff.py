@@ -235,7 +235,7 @@ def test_headlines_paths_and_the_rest_of_the_host_tell_a_story_from_its_template
 
 def test_an_index_page_does_not_take_the_title_and_the_lead_that_it_shows(spark):
     stories = [[title, sentence(i, 12), sentence(i + 9, 60)] for i, title in enumerate(["Bridge", "Tunnel", "Ferry"])]
-    pages = {f"a.example/news/{i}": f"Menu<h1>{title}</h1>{plain_page(*rest)}" for i, (title, *rest) in enumerate(stories)}
+    pages = {f"a.example/news/{title}": f"Menu<h1>{title}</h1>{plain_page(*rest)}" for title, *rest in stories}
     pages["a.example/news/"] = "Menu" + "".join(f"<h2>{title}</h2><p>{lead}" for title, lead, _ in stories)
     assert extracted(spark, pages)[:3] == list(map("\n".join, stories))
 
