@@ -32,7 +32,7 @@ from sheetwright.plans import (
 from sheetwright.queries.inputs import staged_sheet_rows
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.session import session_builder
-from sheetwright.sinks.output import JobResult
+from sheetwright.sinks.output import JobResult, NothingToPublish
 from sheetwright.sources.files import read_texts
 from sheetwright.sources.published import current_version
 from sheetwright.sources.tables import read_table
@@ -77,7 +77,17 @@ def _needing_input(job: _Job) -> _Job:
 
 
 def _on_standard_tables(job: _Job, *names: str) -> _Job:
-    return lambda spark, source, output, **options: job(*_standard_tables(spark, source, names), output, **options)
+    def on_tables(
+        spark: SparkSession, source: str, output: str | None, work_item: int | None = None, **options: object
+    ) -> JobResult:
+        tables = _standard_tables(spark, source, names)
+        if work_item is not None:
+            tables = [table.where(table["work_item_id"] == work_item) for table in tables]
+            if tables[0].isEmpty():
+                raise NothingToPublish(f"Found nothing to write for work item {work_item}")
+        return job(*tables, output, **options)
+
+    return on_tables
 
 
 def _on_rule_table(change: _Job, *names: str) -> _Job:
@@ -110,6 +120,7 @@ _OPTIONS = {
     "script-key": {"help": "the column with one script per value (default: work_item_id)"},
     "order": {"choices": ["natural", "name"], "help": "natural, the default, puts batch_2 before batch_10"},
     "file": {"help": "write the script, if there is exactly one, to this new file"},
+    "work-item": {"type": int, "help": "write the script of this work item only"},
     "in-parts": {
         "action": "store_false",
         "dest": "single_file",
@@ -148,7 +159,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "workflow": (
         _needing_input(workbooks.merge_workbook_batches),
         "turn workbooks into INSERT batches and one merged script per work item",
-        ["batch-size", "tab", "table", "null-columns", "in-parts"],
+        ["batch-size", "tab", "table", "null-columns", "in-parts", "file"],
     ),
     "load": (workbooks.load_workbook_rows, "add new workbooks to a Parquet table", ["tab"]),
     "rebatch": (
@@ -164,7 +175,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "select-into": (
         _on_table(exports.export_select_into_scripts),
         "write the distinct rows of a Parquet table as SELECT INTO scripts",
-        ["table", "script-key", "columns", "order-by", "in-parts"],
+        ["table", "script-key", "columns", "order-by", "in-parts", "file"],
     ),
     "stage": (
         _on_standard_tables(staging.stage_approved_rows, "sheet_rows", "sheets"),
@@ -198,12 +209,12 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
     "deploy-scripts": (
         _on_standard_tables(deployment.export_deployment_scripts, "staged", "work_items"),
         "write each work item's production script",
-        ["batch-size", "table", "in-parts"],
+        ["batch-size", "table", "in-parts", "work-item", "file"],
     ),
     "verify-scripts": (
         _on_standard_tables(verification.export_verification_scripts, "work_items", "heading_criteria"),
         "write each work item's verification script",
-        ["table"],
+        ["table", "work-item", "file"],
     ),
 }
 

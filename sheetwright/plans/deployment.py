@@ -107,15 +107,17 @@ def export_delta_batches(
 def export_deployment_scripts(
     staged: DataFrame,
     work_items: DataFrame,
-    output: str,
+    output: str | None = None,
     table: str = RULES_TABLE,
     batch_size: int = DEFAULT_BATCH_SIZE,
     single_file: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """Write ``scripts/deploy_<work item>.sql``: backup, guarded insert, transaction and error handling.
 
     A script holds the first staged row of each of its work item's rule keys. That of a withdrawn work item refuses
-    to run. The result's rows are the scripts' sections in order: an opening, the batches of rows, and a closing.
+    to run. A single script can also be written to a new ``file``. The result's rows are the scripts' sections in order:
+    an opening, the batches of rows, and a closing.
     """
     check_batch_size(batch_size)
     approved = materialize(first_per_key(staged, [*RULE_KEY, "work_item_id"], SHEET_ORDER), "approved-rules")
@@ -131,14 +133,15 @@ def export_deployment_scripts(
     )
     sections = body.union(frame)
 
-    version = OutputFolder(staged.sparkSession, output).begin()
-    stored, _ = version.write_scripts(
+    version = OutputFolder.beside(staged.sparkSession, file, output).begin()
+    stored, manifest = version.write_scripts(
         sections.withColumnsRenamed({"section_no": "line_no", "sql_text": "line"}),
         F.format_string("deploy_%s.sql", "work_item_id"),
         single_file,
         lines_before=f"(line_no - 1) * {batch_size}",
         n_rows_written="n_rows",
     )
+    version.hand_over(manifest, file)
     return version.publish(stored.toDF(*sections.columns))
 
 

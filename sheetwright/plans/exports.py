@@ -83,24 +83,27 @@ def export_resumably(
 
 def export_select_into_scripts(
     rows: DataFrame,
-    output: str,
+    output: str | None = None,
     table: str = RULES_TABLE,
     script_key: str = "work_item_id",
     columns: Columns = FIELD_TO_COLUMN,
     order_by: Sequence[str] = SHEET_ORDER,
     single_file: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """Write one executable SELECT INTO script of distinct rows per ``script_key``, as ``scripts/<key>.sql``.
 
-    The manifest tells the rows written per script. The result's rows are the lines.
+    If that makes a single script, it can also be written to a new ``file``. The manifest tells the rows written per
+    script. The result's rows are the lines.
     """
     rows = select_contract(normalize_headers(rows), columns, keep=[script_key, *order_by])
     keyed = rows.withColumn("_script", rows[script_key])
     tuples, positions, n_rows = _distinct_tuples(keyed, columns, order_by, ["_script"])
     lines = select_into_script(tuples, table, columns, positions, ["_script"], n_rows)
-    version = OutputFolder(rows.sparkSession, output).begin()
+    version = OutputFolder.beside(rows.sparkSession, file, output).begin()
     name, lines = fill("{key}.sql", key=F.col(script_key)), lines.withColumnRenamed("_script", script_key)
-    stored, _ = version.write_scripts(lines, name, single_file, n_rows_written=TUPLES_ON_LINE)
+    stored, manifest = version.write_scripts(lines, name, single_file, n_rows_written=TUPLES_ON_LINE)
+    version.hand_over(manifest, file)
     return version.publish(stored)
 
 

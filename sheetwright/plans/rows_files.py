@@ -11,7 +11,6 @@ from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, c
 from sheetwright.operators.scripts import TUPLES_ON_LINE, extract_tuples, index_tuples, select_into_script, split_tuples
 from sheetwright.plans.encoding import refuse_bad_lines
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
-from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, require_distinct_names
 from sheetwright.sources.files import read_texts
 from sheetwright.sources.lines import read_lines
@@ -44,8 +43,7 @@ def index_rows_files(
     stored, manifest = version.write_scripts(indexed, F.col("rows_file"), single_file, **counts)
     if not (allow_empty or version.report["n_tuples"]):
         raise NothingToPublish(f"Found no tuple in the {version.report['n_files_read']} files of {source}")
-    if file:
-        version.report["file"] = write_named_file(manifest, file)
+    version.hand_over(manifest, file)
     return version.publish(stored)
 
 

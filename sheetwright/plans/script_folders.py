@@ -23,7 +23,6 @@ from sheetwright.operators.ordering import add_row_id
 from sheetwright.operators.scripts import split_tuples
 from sheetwright.plans.encoding import refuse_bad_lines
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
-from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder
 from sheetwright.sinks.sql import write_batches
 from sheetwright.sources.files import Subfolders, by_directory, list_files
@@ -73,8 +72,7 @@ def merge_script_folders(
         raise ValueError("A subfolder named 'merged' cannot be merged together with the folder's own files")
     if not (allow_empty or version.report["n_files_found"]):
         raise NothingToPublish(f"Found no file directly in {folder}")
-    if file:
-        version.report["file"] = write_named_file(manifest, file)
+    version.hand_over(manifest, file)
     return version.publish(stored.drop("bad_offset"))
 
 

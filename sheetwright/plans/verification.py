@@ -195,11 +195,17 @@ def rule_period_overlaps(rules: DataFrame) -> DataFrame:
 
 
 def export_verification_scripts(
-    work_items: DataFrame, criteria: DataFrame, output: str, table: str = RULES_TABLE, single_file: bool = True
+    work_items: DataFrame,
+    criteria: DataFrame,
+    output: str | None = None,
+    table: str = RULES_TABLE,
+    single_file: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """Write ``scripts/verify_<work item>.sql``: one read-only query that runs the same checks on the database.
 
-    The result's rows are the scripts' sections in order: an opening, one per declared heading, and a closing.
+    A single script can also be written to a new ``file``. The result's rows are the scripts' sections in order: an
+    opening, one per declared heading, and a closing.
     """
     declared = _declared(criteria).groupBy(*_HEADING).agg(F.expr(_DECLARED_ROWS))
     declared = materialize(lookup(declared, work_items.select("work_item_id"), ["work_item_id"]), "declared-headings")
@@ -225,9 +231,10 @@ def export_verification_scripts(
         .selectExpr("work_item_id", "stack(2, 1L, 'opening', opening, coalesce(count, 0) + 2, 'closing', closing)")
     )
 
-    version = OutputFolder(work_items.sparkSession, output).begin()
+    version = OutputFolder.beside(work_items.sparkSession, file, output).begin()
     lines = body.union(frame).withColumnsRenamed({"section_no": "line_no", "sql_text": "line"})
-    stored, _ = version.write_scripts(lines, F.format_string("verify_%s.sql", "work_item_id"), single_file)
+    stored, manifest = version.write_scripts(lines, F.format_string("verify_%s.sql", "work_item_id"), single_file)
+    version.hand_over(manifest, file)
     return version.publish(stored.toDF(*body.columns))
 
 

@@ -20,7 +20,6 @@ from sheetwright.operators.ordering import Running, with_running
 from sheetwright.operators.scripts import TUPLES_ON_LINE, rows_script
 from sheetwright.operators.tasks import task_count
 from sheetwright.schema import COLUMNS, DATA_TAB, FIELD_TO_COLUMN, FIELDS, RULES_TABLE
-from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, count_each, total
 from sheetwright.sinks.tables import GrowingTable
 from sheetwright.sources.files import read_texts
@@ -111,15 +110,14 @@ def convert_workbooks(
     version = OutputFolder.beside(spark, file, output).begin()
     rows, _ = take_in(version, workbooks, tab, allow_empty)
     lines, manifest = write_rows_files(version, rows_file_lines(rows, table, style))
-    if file:
-        version.report["file"] = write_named_file(manifest, file)
+    version.hand_over(manifest, file)
     return version.publish(lines)
 
 
 def merge_workbook_batches(
     spark: SparkSession,
     folder: str,
-    output: str,
+    output: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     tab: str = DATA_TAB,
     table: str = RULES_TABLE,
@@ -127,18 +125,20 @@ def merge_workbook_batches(
     arrivals: DataFrame | None = None,
     single_file: bool = True,
     allow_empty: bool = True,
+    file: str | None = None,
 ) -> JobResult:
     """The whole workflow: ``batches/<workbook>/batch_<n>.sql``, merged into ``scripts/<work item>.sql``.
 
     A work item's workbooks are merged in the order of their modification times. ``arrivals``, a table of
-    ``workbook_id`` and ``received_at``, overrides those times. The result's rows are the merged statements.
+    ``workbook_id`` and ``received_at``, overrides those times. A single merged script can also be written to a new
+    ``file``. The result's rows are the merged statements.
     """
     check_batch_size(batch_size)
     workbooks = list_workbooks(spark, folder)
     if arrivals is not None:
         noted = workbooks.join(arrivals.selectExpr("workbook_id", "received_at AS noted_at"), "workbook_id", "left")
         workbooks = noted.withColumn("received_at", F.coalesce("noted_at", "received_at")).drop("noted_at")
-    version = OutputFolder(spark, output).begin()
+    version = OutputFolder.beside(spark, file, output).begin()
     rows, _ = take_in(version, workbooks, tab, allow_empty)
 
     batched = batches_by_row_id(_distinct_tuples(rows, style, "work_item_id", "received_at"), "row_id", batch_size)
@@ -151,7 +151,8 @@ def merge_workbook_batches(
     placed = with_running(sortable, in_script, ["work_item_id"], earlier).fillna(0, list(earlier))
     statements = read_texts(placed.withColumn("line_no", F.col("n_statements") + 1), "line").drop("name_order")
     name = F.format_string("%s.sql", "work_item_id")
-    stored, _ = version.write_scripts(statements, name, single_file, lines_before="n_tuples", n_files_merged="1")
+    stored, scripts = version.write_scripts(statements, name, single_file, lines_before="n_tuples", n_files_merged="1")
+    version.hand_over(scripts, file)
     return version.publish(stored.withColumnsRenamed({"line_no": "statement_no", "line": "statement"}).drop(*earlier))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import Fragment
 from sheetwright.sinks.files import Destination, part_number, writing_files, writing_parts, writing_scripts
+from sheetwright.sinks.named_file import write_named_file
 from sheetwright.storage import (
     create_folder,
     exists,
@@ -127,6 +128,11 @@ class Version:
         totals = {figure: total(figure) for figure in counts}
         return lines, self.write_table("scripts_manifest", manifest, **figures, **totals)
 
+    def hand_over(self, manifest: DataFrame, file: str | None) -> None:
+        """If a ``file`` is named, write the manifest's one script there too, as ``write_named_file`` does."""
+        if file:
+            self.report["file"] = write_named_file(manifest, file)
+
     def publish(self, rows: DataFrame) -> JobResult:
         """Make this version the current one."""
         marker = _marker(self.root, self.number)

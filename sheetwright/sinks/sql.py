@@ -22,15 +22,22 @@ def write_batches(batches: DataFrame, output: str, subfolder: Column | None = No
 
 
 def write_script(
-    lines: DataFrame, output: str, order_by: Sequence[str] = (), name: str = "script.sql", single_file: bool = False
+    lines: DataFrame,
+    output: str | None = None,
+    order_by: Sequence[str] = (),
+    name: str = "script.sql",
+    single_file: bool = False,
+    file: str | None = None,
 ) -> JobResult:
     """Write every ``line``, by ``order_by`` or else by a ``line_no`` that counts from 1.
 
     However long it is, the script becomes the ordered files of ``scripts/<name>.parts`` or, with ``single_file``, the
-    one file ``scripts/<name>``. The result's rows are the lines as they are read back.
+    one file ``scripts/<name>``. It can also be written to a new ``file`` at any path. The result's rows are the lines
+    as they are read back.
     """
     spark = lines.sparkSession
     numbered = add_row_id(lines, order_by, name="line_no") if order_by else lines
-    version = OutputFolder(spark, output).begin()
-    version.write_scripts(numbered.select("line_no", "line"), F.lit(name), single_file, n_lines="1")
+    version = OutputFolder.beside(spark, file, output).begin()
+    _, manifest = version.write_scripts(numbered.select("line_no", "line"), F.lit(name), single_file, n_lines="1")
+    version.hand_over(manifest, file)
     return version.publish(read_lines(published_files(spark, version), byte_offsets=False))

@@ -5,11 +5,13 @@ from hashlib import sha256
 
 import pytest
 
+from sheetwright import write_script
 from sheetwright.cli import main
 from sheetwright.plans.bundle import batch_at_line, publish_release_file
+from sheetwright.queries.inputs import staged_sheet_rows
 from sheetwright.sinks.named_file import write_named_file
 from sheetwright.sinks.output import OutputFolder, Version
-from tests.helpers import frame, statement, stop_once, tuples_of, valid_tuple, write_files
+from tests.helpers import coded_sheet, files_in, frame, statement, stop_once, tuples_of, valid_tuple, write_files
 from tests.xlsx_builder import rule_workbook
 
 # In the order of the release file.
@@ -50,6 +52,29 @@ def test_the_commands_hand_on_files_by_the_names_that_the_caller_gives(spark, tm
     assert (tmp_path / "ROWS_indexed.sql").read_text().endswith(f",(11, {valid_tuple(11)[1:]});")
 
 
+def test_a_script_of_many_parts_becomes_one_named_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sheetwright.sinks.files.LINES_PER_PART", 7)
+    result = write_script(spark.range(100).selectExpr("id + 1 AS line_no", "string(id) AS line"), file=f"{tmp_path}/x")
+    assert result.report["n_parts"] == 15
+    assert (tmp_path / "x").read_text() == "\n".join(map(str, range(100)))
+
+
+@pytest.mark.parametrize("command", ["workflow", "select-into", "deploy-scripts", "verify-scripts"])
+def test_the_named_file_is_the_script_that_a_command_publishes(spark, small_dir, tmp_path, output, command):
+    source, options = str(tmp_path / "in"), ["--file", str(tmp_path / "script.sql")]
+    if command == "workflow":
+        write_files(tmp_path / "in", {"a.xlsx": rule_workbook([1]), "b.xlsx": rule_workbook([2])})
+    elif command == "select-into":
+        coded_sheet(spark, [1, 2]).write.parquet(source)
+    else:
+        source = small_dir
+        assert main([command, source, output, "--work-item", "-1"], spark) == 1
+        options += ["--work-item", str(staged_sheet_rows(spark, small_dir).select("work_item_id").first()[0])]
+    assert main([command, source, output, *options], spark) == 0
+    [published] = files_in(OutputFolder(spark, output).current().path, "scripts").values()
+    assert (tmp_path / "script.sql").read_bytes().decode() == published
+
+
 def test_no_file_is_overwritten_and_none_takes_several_scripts(spark, tmp_path, output, capsys):
     folder = write_files(tmp_path / "in", {"a.sql": valid_tuple(1), "b.sql": valid_tuple(2)})
     longer = f"{valid_tuple(1)}\n{valid_tuple(2)} and more"
