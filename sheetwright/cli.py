@@ -120,6 +120,10 @@ _OPTIONS = {
     "script-key": {"help": "the column with one script per value (default: work_item_id)"},
     "order": {"choices": ["natural", "name"], "help": "natural, the default, puts batch_2 before batch_10"},
     "file": {"help": "write the script, if there is exactly one, to this new file"},
+    "replace-changed": {
+        "action": "store_true",
+        "help": "replace the rows of workbooks that were modified after they had been loaded",
+    },
     "work-item": {"type": int, "help": "write the script of this work item only"},
     "in-parts": {
         "action": "store_false",
@@ -161,7 +165,7 @@ _COMMANDS: dict[str, tuple[_Job, str, Sequence[str]]] = {
         "turn workbooks into INSERT batches and one merged script per work item",
         ["batch-size", "tab", "table", "null-columns", "in-parts", "file"],
     ),
-    "load": (workbooks.load_workbook_rows, "add new workbooks to a Parquet table", ["tab"]),
+    "load": (workbooks.load_workbook_rows, "add new workbooks to a Parquet table", ["tab", "replace-changed"]),
     "rebatch": (
         _on_batch_files(_needing_input(script_folders.rebatch_script_folders)),
         "cut a folder of INSERT batches anew",

@@ -63,30 +63,41 @@ def extract_cells(spark: SparkSession, folder: str, output: str, tab: str = DATA
     return version.publish(version.write_table("cells", cells.where("cell IS NOT NULL").withColumns(described)))
 
 
-def load_workbook_rows(spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB) -> JobResult:
+def load_workbook_rows(
+    spark: SparkSession, folder: str, output: str, tab: str = DATA_TAB, replace_changed: bool = False
+) -> JobResult:
     """Add the workbooks that are not loaded yet to one table of clean text that says where each row is from.
 
     A run publishes its rows together with its part of the ``intake_log``, so a stopped run has loaded nothing and a
     rerun loads no workbook twice. A rejected file is tried again by every run, so one that was still being copied, or
     has been repaired, is loaded as soon as it can be. The result's rows are the whole table.
+
+    The table ``changed`` lists the files that were modified after they had been loaded. With ``replace_changed``, their
+    rows are replaced by what they now hold, which rewrites the table; one that is now rejected keeps its earlier rows.
     """
     versions = OutputFolder(spark, output)
     log = _log_of(versions)
-    # An entry without a status may stand for loaded rows, which must not be loaded again.
-    loaded = log.read().where("coalesce(status, 'ok') = 'ok'")
-    pending = list_workbooks(spark, folder).join(loaded, "file_name", "left_anti")
+    files = materialize(_with_load_state(list_workbooks(spark, folder), log.read()), "workbooks")
     version = versions.begin()
-    rows, intake = take_in(version, pending, tab)
-    log.add(version, intake.selectExpr("file_name", f"{version.number}L AS run", "status", "problem_columns", "n_rows"))
+    changed = files.where("state = 'changed'").select("file_name", "loaded_as_of", "received_at")
+    version.write_table("changed", changed, n_changed=F.count("*"))
+
+    due = files.where(F.col("state").isin("new", "changed") if replace_changed else F.col("state") == "new")
+    rows, intake = take_in(version, due.drop("state", "loaded_as_of"), tab)
+    log.add(version, intake.withColumn("run", F.lit(version.number).cast("long")).select(*log.read().columns))
     texts = clean_text(rows, FIELDS)
     table = GrowingTable(versions, "rows", texts.schema)
-    return version.publish(table.add(version, texts, n_rows=F.count("*"))).with_rows(table.read())
+    reloaded = intake.where("status = 'ok'").join(changed, "file_name", "left_semi")
+    if rewrites := replace_changed and not reloaded.isEmpty():
+        texts = texts.unionByName(table.read().join(reloaded, "file_name", "left_anti"))
+    return version.publish(table.add(version, texts, rewrites, n_rows=F.count("*"))).with_rows(table.read())
 
 
 def intake_log(spark: SparkSession, output: str) -> DataFrame:
     """Every attempt to load a file: ``file_name``, ``run``, ``status``, ``problem_columns`` and ``n_rows``.
 
-    The status is ``ok`` for the one run that loaded the file, and otherwise the reason for which it was rejected.
+    The status is ``ok`` for a run that loaded the file, and otherwise the reason for which it was rejected.
+    ``received_at`` follows, the modification time that the file then had.
     """
     return _log_of(OutputFolder(spark, output)).read()
 
@@ -188,10 +199,19 @@ def write_rows_files(version: Version, lines: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _log_of(versions: OutputFolder) -> GrowingTable:
-    schema = "file_name string, run long, status string, problem_columns string, n_rows long"
+    schema = "file_name string, run long, status string, problem_columns string, n_rows long, received_at timestamp_ntz"
     return GrowingTable(versions, "seen", schema)
 
 
+def _with_load_state(workbooks: DataFrame, log: DataFrame) -> DataFrame:
+    """Add each file's ``state``, which is new, loaded or changed, and the modification time it was ``loaded_as_of``."""
+    # An entry without a status may stand for loaded rows, which must not be loaded again.
+    loads = log.where("coalesce(status, 'ok') = 'ok'").groupBy("file_name")
+    latest = loads.agg(F.max_by("received_at", "run").alias("loaded_as_of"), F.lit("loaded").alias("state"))
+    state = "CASE WHEN received_at != loaded_as_of THEN 'changed' ELSE coalesce(state, 'new') END"
+    return workbooks.join(latest, "file_name", "left").withColumn("state", F.expr(state))
+
+
 def _distinct_tuples(rows: DataFrame, style: LiteralStyle, *keep: str) -> DataFrame:
     """Each workbook's distinct rows in tab order: ``row_tuple``, ``row_id`` from 1, and ``is_last``."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetwright.operators.dedup import last_per_key
 from sheetwright.plans.workbooks import rows_file_lines, rows_file_name, take_in, write_rows_files
 from sheetwright.schema import DATA_TAB, RULES_TABLE
 from sheetwright.sinks.output import OutputFolder, Version
@@ -20,15 +21,17 @@ from sheetwright.streaming.job import StreamingJob, file_stream
 _log = logging.getLogger(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_LOG = "workbook_id string, file_name string, status string, problem_columns string, n_tuples long, sha256 string"
+_LOG = """workbook_id string, file_name string, status string, problem_columns string, n_tuples long, sha256 string,
+          attempt long, file_bytes long, file_millis long"""
 
 
 class WorkbookExport(StreamingJob):
     """Convert each workbook once: a delivery's version holds its ``scripts``, ``quarantine`` and ``log``.
 
-    Workbooks must be moved into the folder whole; a file is not read again when it changes. Spark's file source gives
-    no row for an empty file or a name that starts with ``_`` or ``.``, so a *sweep* looks for those: at the end of
-    ``catch_up``, and every ``sweep_seconds`` while the job keeps watching.
+    Spark's file source offers a file only once, and gives no row for an empty one or a name that starts with ``_`` or
+    ``.``. So a *sweep* takes up the files that are not in the log, and the rejected ones whose size or modification
+    time has changed, such as a copy that was still under way. It runs at the end of ``catch_up``, and every
+    ``sweep_seconds`` while the job keeps watching. A workbook that has been converted is never read again.
     """
 
     def __init__(
@@ -45,9 +48,9 @@ class WorkbookExport(StreamingJob):
         self._converted = GrowingTable(self.output, "log", _LOG, key=["file_name"])
 
     def arrivals(self, files_per_delivery: int | None = None) -> DataFrame:
-        """The stream of new files. Only their paths travel; the tasks that decode them read them."""
-        reader = file_stream(self.output.spark, files_per_delivery)
-        return reader.load(self._folder, "binaryFile", _BINARY_FILE).select("path")
+        """The stream of new files. Their contents do not travel; the tasks that decode them read them."""
+        files = file_stream(self.output.spark, files_per_delivery).load(self._folder, "binaryFile", _BINARY_FILE)
+        return files.selectExpr("path", "length AS file_bytes", "unix_millis(modificationTime) AS file_millis")
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         query = super().start(arrivals, every)
@@ -61,31 +64,35 @@ class WorkbookExport(StreamingJob):
 
     def sweep(self) -> None:
         """Convert the files that the stream passes over. Nothing is published unless there are new ones."""
-        files = list_files(self.output.spark, self._folder, recursive=True)
-        overlooked = files.where((F.col("n_bytes") == 0) | F.col("file_name").rlike(r"(\A|/)[._]"))
+        millis = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', modified_at) AS file_millis"
+        listing = list_files(self.output.spark, self._folder, recursive=True)
         with self.writing, scratch_scope():
-            unseen = self._unseen(materialize(overlooked.select("path", "file_name"), "overlooked"))
-            unseen, n_unseen = materialize_counted(unseen, "unseen")
-            if n_unseen:
-                self._convert(unseen, self.output.begin("sweep"))
+            files = materialize(listing.selectExpr("path", "n_bytes AS file_bytes", millis, "file_name"), "inbox")
+            due, n_due = materialize_counted(self._due(files), "due")
+            if n_due:
+                self._convert(due, self.output.begin("sweep"))
 
     def deliver(self, rows: DataFrame, version: Version) -> None:
         delivered = rows.withColumn("file_name", F.expr(f"substr(path, {len(self._folder) + 2})"))
-        self._convert(self._unseen(delivered), version)
+        self._convert(self._due(delivered), version)
 
     def read(self) -> DataFrame:
-        """The conversion log: each workbook's status, and the tuples and checksum of its script."""
-        return self._converted.read()
+        """The conversion log: each workbook's latest status, and the tuples and checksum of its script."""
+        return last_per_key(self._converted.read(), ["file_name"], ["attempt"])
 
-    def _unseen(self, files: DataFrame) -> DataFrame:
-        return files.join(self._converted.rows_like(files).select("file_name"), "file_name", "left_anti")
+    def _due(self, files: DataFrame) -> DataFrame:
+        """The files that have been neither converted nor rejected as they now stand."""
+        is_unchanged = "file.file_bytes = log.file_bytes AND file.file_millis = log.file_millis"
+        is_settled = F.expr(f"file.file_name = log.file_name AND (log.status = 'ok' OR {is_unchanged})")
+        return files.alias("file").join(self._converted.rows_like(files).alias("log"), is_settled, "left_anti")
 
     def _convert(self, files: DataFrame, version: Version) -> None:
         data, intake = take_in(version, identify_workbooks(files), self._tab)
         _, manifest = write_rows_files(version, rows_file_lines(data, self._table))
         expected = intake.withColumn("script", F.when(F.col("status") == "ok", rows_file_name()))
         log = expected.join(manifest.withColumnRenamed("file_name", "script"), "script", "left").selectExpr(
-            "workbook_id", "file_name", "status", "problem_columns", "coalesce(n_rows_written, 0) AS n_tuples", "sha256"
+            *("workbook_id", "file_name", "status", "problem_columns", "coalesce(n_rows_written, 0) AS n_tuples"),
+            *("sha256", f"{version.number}L AS attempt", "file_bytes", "file_millis"),
         )
         version.publish(self._converted.add(version, log))
 

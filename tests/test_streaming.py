@@ -143,6 +143,21 @@ def test_each_arriving_workbook_is_converted_once(spark, tmp_path, output, monke
     ]
 
 
+def test_a_workbook_that_arrives_in_pieces_is_converted_once_it_is_whole(spark, tmp_path, output):
+    whole = rule_workbook([1, 2])
+    # Made up to look like two copies that are still under way, and a file that will never be a workbook.
+    inbox = write_files(tmp_path / "in", {"a.xlsx": whole[:99], "b.xlsx": b"", "c": "text"})
+    job = WorkbookExport(spark, inbox, output)
+    job.catch_up(job.arrivals())
+    write_files(tmp_path / "in", {"a.xlsx": whole, "b.xlsx": whole})
+    job.catch_up(job.arrivals())
+    write_files(tmp_path / "in", {"a.xlsx": rule_workbook([3])})
+    job.catch_up(job.arrivals())
+    assert [version.report["n_workbooks"] for version in job.output.history()] == [2, 1, 2]
+    expected = [("a", "ok", 2), ("b", "ok", 2), ("c", "unreadable", 0)]
+    assert sorted(tuples_of(job.read(), "workbook_id", "status", "n_tuples")) == expected
+
+
 def test_a_hidden_workbook_that_arrives_last_is_converted(spark, tmp_path, output):
     inbox = write_files(tmp_path / "in", {"_a.xlsx": rule_workbook([1])})
     job = WorkbookExport(spark, inbox, output, sweep_seconds=0.2)

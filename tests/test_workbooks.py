@@ -233,7 +233,8 @@ def test_no_workbook_is_loaded_twice(spark, tmp_path, output, monkeypatch):
     with stop_once(monkeypatch, Version, "publish"):
         workbooks.load_workbook_rows(spark, folder, output)
     result = workbooks.load_workbook_rows(spark, folder, output)
-    assert result.report == {"n_workbooks": 2, "n_rejected": 1, "n_rows_read": 1, "n_lost_cells": 0, "n_rows": 1}
+    files = {"n_workbooks": 2, "n_rejected": 1, "n_changed": 0}
+    assert result.report == files | {"n_rows_read": 1, "n_lost_cells": 0, "n_rows": 1}
     assert sorted(tuples_of(result.rows, "workbook_id", "work_item_id", "row_no", "htsnum")) == [
         ("7/b", "7", 1, "2"),
         *(("a", "unassigned", row_no, code) for row_no, code in enumerate(["1", "", "1"], 1)),
@@ -257,6 +258,24 @@ def test_a_rejected_workbook_is_loaded_once_as_soon_as_it_is_repaired(spark, tmp
     ]
 
 
+def test_a_workbook_that_changes_after_its_load_is_reported_and_on_request_replaced(spark, tmp_path, output):
+    def load(**options) -> tuple[list[str], list[str]]:
+        result = workbooks.load_workbook_rows(spark, folder, output, **options)
+        changed = tuples_of(spark.read.parquet(f"{result.folder}/changed"), "file_name")
+        assert result.report["n_changed"] == len(changed)
+        return sorted(name for (name,) in changed), sorted(code for (code,) in tuples_of(result.rows, "htsnum"))
+
+    folder = write_files(tmp_path / "in", {f"{name}.xlsx": rule_workbook([i]) for i, name in enumerate("abc", 1)})
+    for name in "abc":
+        os.utime(f"{folder}/{name}.xlsx", (1000, 1000))
+    assert load() == ([], ["1", "2", "3"])
+    # One is corrected, and one is made up to be damaged.
+    write_files(tmp_path / "in", {"a.xlsx": rule_workbook([7, 8]), "b.xlsx": b"cut"})
+    assert load() == (["a.xlsx", "b.xlsx"], ["1", "2", "3"])
+    assert load(replace_changed=True) == (["a.xlsx", "b.xlsx"], ["2", "3", "7", "8"])
+    assert load(replace_changed=True) == (["b.xlsx"], ["2", "3", "7", "8"])
+
+
 def test_a_work_items_batches_are_merged_in_order_of_arrival(spark, tmp_path, output):
     files = {
         "w/10.xlsx": rule_workbook([1]),
