@@ -88,6 +88,26 @@ FROM steps
 GROUP BY part, filter_order, step, letter
 """
 
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS content, octet_length(content) AS n_bytes FROM documents
+), repeats AS (
+    SELECT doc_id, start
+    FROM (SELECT doc_id, content, unnest(range(n_bytes - 99)) AS start FROM texts)
+    QUALIFY row_number() OVER (PARTITION BY content[start + 1:start + 100] ORDER BY doc_id, start) > 1
+), gaps AS (
+    SELECT doc_id, coalesce(lag(start) OVER (PARTITION BY doc_id ORDER BY start) + 100, 0) AS opens, start AS closes,
+           is_repeat AND (opens = 0 OR opens < closes) AS precedes_span
+    FROM (SELECT *, true AS is_repeat FROM repeats UNION ALL SELECT doc_id, n_bytes, false FROM texts)
+)
+SELECT doc_id, n_bytes, (n_bytes - sum(closes - opens))::BIGINT AS n_removed,
+       count_if(precedes_span)::BIGINT AS n_spans,
+       sha256(unhex(string_agg(hex(content[opens + 1:closes]), '' ORDER BY opens))) AS kept_sha256
+FROM gaps JOIN texts USING (doc_id)
+WHERE opens <= closes
+GROUP BY doc_id, n_bytes
+"""
+
 BENCHMARK_MATCHES_SQL = r"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
