@@ -34,7 +34,7 @@ def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies by SimHash, keep the one with the smallest id, once."""
-    return llm.drop_near_copies(docs)
+    return llm.drop_near_copies(docs, by_file=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
