@@ -7,11 +7,12 @@ host's other pages to decide.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from enum import IntEnum
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from sheetwright.llm.html_tokens import attributes_of, decoded, tokens
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that hold running text, and those that only arrange it. Each of them starts and ends a line.
@@ -55,11 +56,10 @@ _STORY_SHARE = 0.2
 
 _SENTENCE_END = re.compile(r"[.!?…。！？][^\w.!?…。！？]*\Z")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_OPEN_MARKUP = re.compile(r"<[A-Za-z!/?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A numeric reference beyond Unicode, which Python could refuse to convert for its length.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# How a tag ends that closes itself. Any other slash at its end belongs to an unquoted value.
+_SELF_CLOSING = (" /", '"/', "'/")
 
 
 class Line(NamedTuple):
@@ -140,10 +140,7 @@ def read_page(html: str) -> Page:
 
     References are decoded and white space is collapsed. Broken markup is tolerated.
     """
-    reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
-
+    reader = _LineReader(html)
     level = _content_level(reader.lines)
     lines = [line for line in reader.lines if line.place.furniture_depth <= level and not _is_byline_or_menu(line)]
     # An element may hold most of the story without holding most of the page, so hints are weighed for both.
@@ -218,6 +215,8 @@ def _spare_prose(lines: list[_PlacedLine]) -> list[_PlacedLine]:
     Many articles have a ``share-price`` or their ``related-work``, so finding that name next door proves nothing.
     """
     hinted = [(line.place.hint, line) for line in lines if line.place.hint]
+    if not hinted:
+        return lines
     worded = {hint for hint, line in hinted if _SENTENCE_END.search(line.text)}
     worded -= {hint for hint, line in hinted if line.only_links}
     titles = ((hint, line.text) for hint, line in hinted if line.place.block in _HEADINGS)
@@ -249,51 +248,49 @@ def _within_landmarks(lines: list[_PlacedLine]) -> list[_PlacedLine]:
     return [line for line in lines if line.place.in_article or line.place.block in titles]
 
 
-class _LineReader(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
+class _LineReader:
+    def __init__(self, html: str) -> None:
         self.lines: list[_PlacedLine] = []
         self.title = ""
         self._open = [("", _Place())]
-        self._n_open = Counter()
+        self._n_open = defaultdict(int)
         self._parts: list[tuple[str, _Place]] = []
+        self._plain_places: dict[tuple[_Place, str], _Place] = {}
+        for text, slash, name, rest in tokens(html):
+            if text := text and decoded(text):
+                self._add_text(text)
+            if name:
+                tag = name.lower()
+                if self._parts and tag in _BLOCKS:
+                    self._end_line()
+                if not slash:
+                    self._enter(tag, rest)
+                if slash or rest.endswith(_SELF_CLOSING) or rest == "/":
+                    self._close(tag)
+        self._end_line()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            block = self._open[-1][1].block
-            if block == "p" and tag != "br" or block == tag and tag in _ENDED_BY_SIBLING:
-                self._close(block)
-        if tag not in _VOID:
-            self._open.append((tag, _inside(self._open[-1][1], tag, dict(attrs), len(self.lines))))
-            self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         tag, place = self._open[-1]
         if not place.unread:
-            self._parts.append((data, place))
+            self._parts.append((text, place))
         elif tag == "title":
-            self.title = self.title or " ".join(data.split())
-
-    def updatepos(self, i: int, j: int) -> int:
-        """Line and column numbers are never asked for, so they are not counted."""
-        return j
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Browsers skip ``<![...>`` like a comment, whereas the base class raises on keywords that it does not know."""
-        return self.parse_bogus_comment(i, report)
+            self.title = self.title or " ".join(text.split())
 
-    def close(self) -> None:
-        """Browsers drop a tag or comment that never ends. The base class would make text of it, in quadratic time."""
-        if _OPEN_MARKUP.match(self.rawdata):
-            self.reset()
-        super().close()
-        self._end_line()
+    def _enter(self, tag: str, rest: str) -> None:
+        if tag in _BLOCKS:
+            block = self._open[-1][1].block
+            if block == "p" and tag != "br" or block == tag and tag in _ENDED_BY_SIBLING:
+                self._close(block)
+        if tag in _VOID:
+            return
+        _, outer = self._open[-1]
+        if rest or tag in _FURNITURE_TAGS or tag == "article":
+            place = _inside(outer, tag, attributes_of(rest), len(self.lines))
+        elif not (place := self._plain_places.get((outer, tag))):
+            # Most tags are bare paragraphs and items, whose place does not depend on the line at which they begin.
+            place = self._plain_places[outer, tag] = _inside(outer, tag, {}, 0)
+        self._open.append((tag, place))
+        self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of this name, if there is one, and all that were left open inside it."""
@@ -304,15 +301,17 @@ class _LineReader(HTMLParser):
                 break
 
     def _end_line(self) -> None:
-        if not self._parts:
-            return
         parts, self._parts = self._parts, []
-        if filled := [place for data, place in parts if data.strip()]:
-            place = min(filled, key=lambda place: (place.furniture_depth, place.hint is not None))
-            own = _own_parts(parts, place) if len(filled) > 1 else parts
+        filled = [part for part in parts if not part[0].isspace()]
+        if len(filled) > 1:
+            _, place = min(filled, key=lambda part: (part[1].furniture_depth, part[1].hint is not None))
+            own = _own_parts(parts, place)
             unlinked = (character for data, inner in own if not inner.in_link for character in data)
             only_links = any(inner.in_link for _, inner in own) and not any(map(str.isalnum, unlinked))
             self.lines.append(_PlacedLine(" ".join("".join(data for data, _ in own).split()), place, only_links))
+        elif filled:
+            [(text, place)] = filled
+            self.lines.append(_PlacedLine(" ".join(text.split()), place, place.in_link))
 
 
 def _own_parts(parts: list[tuple[str, _Place]], line: _Place) -> list[tuple[str, _Place]]:

@@ -11,6 +11,8 @@ whole host, and a heading there only with the line below it.
 Pages are paired and aligned as hashes of lines. Only the numbers of the lines to delete are joined back to the texts.
 """
 
+from collections.abc import Iterator
+from itertools import islice, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -172,18 +174,29 @@ def _unvouched(shared: Column) -> Column:
 
 
 def _tell_one_story_all(pages: pa.Array, others: pa.Array) -> pa.Array:
-    pairs = zip(pages.to_pylist(), others.to_pylist())
-    return pa.array([bool(other) and tell_one_story(Outline(**one), Outline(**other)) for one, other in pairs], "bool")
+    pairs = zip(_outlines(pages), _outlines(others))
+    return pa.array([bool(other.hashes) and tell_one_story(one, other) for one, other in pairs], "bool")
 
 
 def _difference_all(meetings: pa.Array) -> pa.Array:
-    def neighbour(path: bytes, outline: dict, hints: list[str | None]) -> _Neighbour:
-        return _Neighbour(path, Outline(**outline), hints)
-
-    shared = (_difference(*(neighbour(**page) for page in meeting.as_py())) for meeting in meetings)
+    paths, outlines, hints = meetings.flatten().flatten()
+    pages = map(_Neighbour, paths.to_pylist(), _outlines(outlines), _lists(hints))
+    shared = (_difference(*islice(pages, n_pages)) for n_pages in meetings.value_lengths().to_pylist())
     return pa.array(shared, pa.list_(pa.int32()))
 
 
+def _outlines(structs: pa.StructArray) -> Iterator[Outline]:
+    subjects, *lists = structs.flatten()
+    return map(Outline, subjects.to_pylist(), *map(_lists, lists))
+
+
+def _lists(lists: pa.ListArray) -> Iterator[list]:
+    """One list after another, an empty one for null. Going through NumPy is many times faster than ``to_pylist``."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    bounds = batches.offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+    return (values[start:stop].tolist() for start, stop in pairwise(bounds))
+
+
 def _difference(page: _Neighbour, *neighbours: _Neighbour) -> list[int] | None:
     """The lines that the page shares with its partner, or whose hint it shares. None if it has no partner."""
     # The ends of a long run can differ more than its steps, so a page beyond it may carry the same story once again.
@@ -191,11 +204,12 @@ def _difference(page: _Neighbour, *neighbours: _Neighbour) -> list[int] | None:
     if not others:
         return None
     partner, *witnesses = sorted(others, key=lambda other: -len(_common_path(page, other)))
-    ours = np.array(page.outline.hashes)
-    aligned = common_subsequence(ours, np.array(partner.outline.hashes)).tolist()
-    quoted, hints = _quoted(page, partner, witnesses) if aligned else (), set(partner.hints) - {None}
-    hinted = (i for i, hint in enumerate(page.hints) if hint in hints)
-    return sorted({*(i for i in aligned if ours[i] not in quoted), *hinted})
+    ours, theirs, hints = page.outline.hashes, partner.outline.hashes, set(partner.hints) - {None}
+    shared = {i for i, hint in enumerate(page.hints) if hint in hints}
+    if not set(ours).isdisjoint(theirs):
+        quoted = _quoted(page, partner, witnesses)
+        shared |= {i for i in common_subsequence(np.array(ours), np.array(theirs)).tolist() if ours[i] not in quoted}
+    return sorted(shared)
 
 
 def _quoted(page: _Neighbour, partner: _Neighbour, witnesses: list[_Neighbour]) -> set[int]:

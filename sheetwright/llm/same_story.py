@@ -88,6 +88,8 @@ def tell_one_story(one: Outline, other: Outline) -> bool:
 
     If both have prose of their own, the template does not count towards that.
     """
+    if set(one.hashes).isdisjoint(other.hashes):
+        return False
     if one.has_subject_of(other) and max(_shares(one.prose(), other.prose())) >= VERSION_SHARE:
         return True
     with_template = not (one.prose(with_template=False) and other.prose(with_template=False))

@@ -64,6 +64,11 @@ def extracted(spark, pages: dict[str, str]) -> list[str]:
         ("<div class=topnav>n</div><p>text<div role=dialog>d</div><ol class=commentlist><li>c", ["text"]),
         ("<p><a href=a>Home</a> | <a href=b>About</a><p>See <a href=c>this</a>.", ["See this."]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        ("<P title='a>b' CLASS=it's>one<A HREF=/x/>two</A><p class = ad>no<nav/><i class='ad'/>3", ["onetwo", "3"]),
+        ("<script src='x'/>a<!-->b<SCRIPT>if (a<b) '</scripts>'</Script\n>c<style>never closed", ["abc"]),
+        ("<p>text" + "<script " * 50_000, ["text"]),
+        ("<p>text<a " + "b='" * 50_000, ["text"]),
+        ("<p>&#1;<p> <b>&#1;</b>", []),
         ("a<![if !IE]>b<![odd]>c", ["abc"]),
         ("<p>text" + "<a " * 50_000, ["text"]),
         ("<p>text" + "<!--" * 50_000, ["text"]),
