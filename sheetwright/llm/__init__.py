@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: cleaning, de-duplicating, mixing and tokenising.
+"""Preparing text corpora for training language models: cleaning, de-duplicating, auditing, mixing and tokenising.
 
 Nothing else in sheetwright imports this package, which needs the ``llm`` extra.
 """

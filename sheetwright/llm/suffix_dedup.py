@@ -25,9 +25,10 @@ from sheetwright.llm import batches
 from sheetwright.llm.anchors import anchor_runs
 from sheetwright.llm.bwt import common_prefix_lengths, sort_rotations
 from sheetwright.llm.documents import let, row_key, text_or_empty
+from sheetwright.llm.groups import with_group_totals
 from sheetwright.llm.key_filter import KeyFilter
 from sheetwright.operators.joins import lookup, salted_lookup
-from sheetwright.storage import materialize, materialize_counted, materialize_step, scratch_table, write_table
+from sheetwright.storage import materialize_counted, materialize_step, scratch_table, write_table
 
 _BLOCK_BYTES = 1 << 17
 
@@ -52,11 +53,12 @@ class PassageSettings:
 def remove_repeated_passages(
     docs: DataFrame, settings: PassageSettings = PassageSettings(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """For each row: its id, ``n_bytes``, the removed ``spans`` of (start, stop), and the bytes that are ``kept``.
+    """For each row: its id, ``n_bytes``, the removed ``spans`` of (start, stop), the bytes ``kept`` and ``kept_text``.
 
     A byte is removed if it lies in a window of ``min_bytes`` that also starts earlier: in a document with a smaller id,
     or further left in its own. Windows never cross documents, and are judged on the input. Spans are maximal and count
-    bytes from 0; as they may cut through a character, ``kept`` is binary.
+    bytes from 0. As they may cut through a character, ``kept`` is binary; ``kept_text`` is the same without the
+    remains of such characters, or any other U+FFFD that would stand next to a cut.
 
     Texts of any length are read whole, null counting as empty. Null ids come last, and rows that share an id are
     ordered by a hash of their texts. Repeated rows are one document and each get its result. Other columns are
@@ -69,11 +71,13 @@ def remove_repeated_passages(
     affected, key = KeyFilter(repeats, F.col("row_key"), n_affected), F.col("row_key")
     marked = lookup(affected.suspects(texts, key), repeats, ["row_key"], "left")
     marked = marked.unionByName(affected.cleared(texts, key), allowMissingColumns=True)
+    gaps = _gaps(F.col("content"), F.col("spans"))
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         F.col("row_key.id").alias(doc_id),
         F.length("content").cast("long").alias("n_bytes"),
         "spans",
-        _without(F.col("content"), F.col("spans")).alias("kept"),
+        F.array_join(gaps, "").cast("binary").alias("kept"),
+        F.array_join(F.transform(gaps, partial(_whole_characters, F.size("spans"))), "").alias("kept_text"),
     )
 
 
@@ -98,11 +102,9 @@ def find_repeats(texts: DataFrame, settings: PassageSettings = PassageSettings()
 
 def _route(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The stretches that may hold a repeat: ``piece``, its bytes from ``start`` to ``stop``, and their ``home``."""
-    runs = materialize(anchor_runs(pieces, window, anchor_bytes), "anchors")
-    anchors = runs.groupBy("anchor").agg(F.min("piece").alias("home"), F.sum("n_places").alias("n_places"))
-    homes = materialize(anchors.where("n_places > 1").drop("n_places"), "homes")
-    housed = salted_lookup(runs.drop("n_places"), homes, ["anchor"], salt_by="piece")
-    stretches = housed.groupBy("piece", "home").agg(_united_spans().alias("spans"))
+    runs, n_runs = materialize_counted(anchor_runs(pieces, window, anchor_bytes), "anchors")
+    housed = with_group_totals(runs, "anchor", n_runs, home=F.min("piece"), n_in_corpus=F.sum("n_places"))
+    stretches = housed.where("n_in_corpus > 1").groupBy("piece", "home").agg(_united_spans().alias("spans"))
     return stretches.select("piece", "home", F.inline("spans")).withColumn("stop", F.col("stop") + window - 1)
 
 
@@ -203,7 +205,13 @@ def _between(content: Column, start: Column, stop: Column) -> Column:
     return F.substring(content, start + 1, stop - start)
 
 
-def _without(content: Column, spans: Column) -> Column:
+def _gaps(content: Column, spans: Column) -> Column:
+    """The bytes before, between and after the spans. The text is fetched once, since each fetch copies all of it."""
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(content))
-    gaps = F.zip_with(starts, stops, lambda start, stop: _between(content, start, stop).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+    return let(content, lambda whole: F.zip_with(starts, stops, partial(_between, whole))).cast("array<string>")
+
+
+def _whole_characters(n_spans: Column, gap: Column, position: Column) -> Column:
+    text, broken = F.make_valid_utf8(gap), F.lit("\N{REPLACEMENT CHARACTER}")
+    text = F.when(position > 0, F.ltrim(text, broken)).otherwise(text)
+    return F.when(position < n_spans, F.rtrim(text, broken)).otherwise(text)

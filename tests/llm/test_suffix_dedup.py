@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from sheetwright.llm import PassageSettings, queries, remove_repeated_passages, suffix_dedup
 from sheetwright.llm.anchors import anchor_runs
 from sheetwright.llm.bwt import common_prefix_lengths, sort_rotations
-from tests.helpers import bag, frame, records_of, tuples_of
+from tests.helpers import bag, duckdb_over, frame, records_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 small_alphabets = st.sampled_from([b"a", b"ab", b"\x00\xff", b"abc\x00\x80"])
@@ -107,6 +107,13 @@ def test_a_passage_in_most_documents_is_spread_over_shards_of_bounded_size(spark
     assert len(largest) > 1 and max(filter(None, largest)) < 60_000
 
 
+def test_the_kept_text_has_no_part_of_a_character_that_was_cut(spark):
+    # The repeat takes the second byte of the currency sign and the first of the è, and their remains spell a diaeresis.
+    texts = ["äabcdé", "�1¤abcdè2�"]
+    result = remove_repeated_passages(documents(spark, texts), PassageSettings(min_bytes=4)).orderBy("doc_id")
+    assert tuples_of(result, "kept", "kept_text") == [(texts[0].encode(), texts[0]), ("�1¨2�".encode(), "�12�")]
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(5, 150_000)
     texts = [long, f"{long[400_000:]} and again {long[:300_000]}", long[-100:]]
@@ -133,3 +140,10 @@ def test_the_standard_documents_lose_exactly_their_repeated_windows(spark, mediu
         n_bytes = len(doc["text"].encode())
         expected[doc["doc_id"], n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()] += 1
     assert bag(queries.repeated_passages(spark, medium_dir)) == expected
+
+
+def test_the_query_matches_its_sql(spark, small_dir):
+    rows = queries.repeated_passages(spark, small_dir)
+    expected = duckdb_over(small_dir).sql(queries.REPEATED_PASSAGES_SQL)
+    assert rows.columns == expected.columns
+    assert bag(rows) == Counter(expected.fetchall())
