@@ -21,7 +21,7 @@ from sheetwright.sources.lines import merge_files, read_lines
 from sheetwright.sources.workbooks import read_sheet
 from sheetwright.storage import materialize, scratch_scope
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = [
     "ColumnError",
