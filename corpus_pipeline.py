@@ -18,12 +18,24 @@ from sheetwright.session import session_builder
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import materialize_step, scratch_scope
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python a few megabytes at a time. No result depends on it.
+
+    They are worked on in slices anyway, and each task keeps several copies of its batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It is learned from the folder's documents and labels.
 
     Rows are scored one by one, so repeated ones all stay or all go. A score at the threshold stays.
     """
+    _prefer_small_batches(spark)
     return llm.drop_low_quality(docs, queries.quality_classifier(spark, sf_dir))
 
 
@@ -34,6 +46,7 @@ def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies by SimHash, keep the one with the smallest id, once."""
+    _prefer_small_batches(spark)
     return llm.drop_near_copies(docs, by_file=True)
 
 
@@ -51,6 +64,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Repeated rows, such as the epochs of one document, are each encoded. Other columns are dropped.
     """
+    _prefer_small_batches(spark)
     ranks = llm.load_ranks(queries.tokenizer_file(queries.BYTE_RANKS))
     decoded = llm.encode_texts(docs, ranks, decode=True)
     restored = F.col("aligned") & (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
