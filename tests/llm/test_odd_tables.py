@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sheetwright import llm
+from sheetwright import llm, storage
 from sheetwright.llm import exact_dedup, host_rules, queries
 from sheetwright.llm.documents import join_decisions, row_key
 from sheetwright.sources.tables import read_table
 from sheetwright.storage import materialize, scratch_folder
-from tests.helpers import frame, local, tuples_of
+from tests.helpers import frame, tuples_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, tokenizer_path, words_in
 
 # Names that the operators give to results and to their own working columns, and two that need quoting.
@@ -85,7 +85,7 @@ def test_the_last_stage_encodes_every_row_and_flags_bytes_that_are_not_text(spar
     assert corpus_pipeline.encode_tokens(spark, no_docs, small_dir).collect() == []
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, tmp_path, monkeypatch):
     def ids(rows) -> set[int]:
         return {doc_id for (doc_id,) in tuples_of(rows, "doc_id")}
 
@@ -101,10 +101,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir, tmp_pa
     planned = Counter(dict(tuples_of(llm.plan_mixture(unlike, queries.SOURCE_WEIGHTS), "doc_id", "taken")))
     assert docs.count() > good.count() > distinct.count() > unlike.count()
 
-    scratch = local(scratch_folder(spark, "any")).parent
-    tables_before = set(scratch.iterdir())
+    labels = {}
+
+    def noted_folder(session, label: str) -> str:
+        labels[folder := scratch_folder(session, label)] = label
+        return folder
+
+    monkeypatch.setattr(storage, "scratch_folder", noted_folder)
     encoded, taken = corpus_pipeline.run(spark, data_dir), Counter()
-    assert [table.name.partition("-")[0] for table in set(scratch.iterdir()) - tables_before] == ["byte_bpe"]
+    assert [label for folder, label in labels.items() if storage.exists(folder)] == ["byte_bpe"]
     decoded = llm.decode_tokens(encoded, llm.load_ranks(tokenizer_path(queries.BYTE_RANKS)))
     for doc_id, text in tuples_of(decoded, "doc_id", "decoded"):
         taken[doc_id] += len(words_in(text.decode()))
