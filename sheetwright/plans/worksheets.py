@@ -12,7 +12,7 @@ from sheetwright.sinks.output import JobResult, OutputFolder
 
 
 def approved_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The rows of the sheets that a person has approved."""
+    """The rows of the sheets that a person has approved. A worksheet has a million rows at most, so no key is hot."""
     return rows.join(sheets.where("review = 'approved'").select("sheet_id"), "sheet_id", "left_semi")
 
 
