@@ -51,6 +51,13 @@ class Running:
         return f"{self.aggregate}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {keys} {frame})"
 
 
+class _Next(Running):
+    """For a constant ``value``: that value if any row follows. Unlike a reversed frame, it needs no second sort."""
+
+    def over(self, value: Fragment, partition: Sequence[Fragment], order: Sequence[Fragment]) -> Fragment:
+        return f"lead({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
+
+
 def add_row_id(
     rows: DataFrame,
     order_by: Sequence[str],
@@ -58,13 +65,17 @@ def add_row_id(
     name: str = "row_id",
     weight: Fragment = "1",
     n_rows: int | None = None,
+    is_last: str | None = None,
 ) -> DataFrame:
     """Number each partition's rows 1 to n by ``order_by``, which must be unique within it.
 
     With ``weight``, a SQL expression, a row takes up that many numbers and is given the first of them.
+    ``is_last`` names a further column, which is true on each partition's last row.
     """
-    counted = with_running(rows, order_by, partition_by, {name: Running("sum", weight)}, n_rows)
-    return counted.withColumn(name, F.expr(f"coalesce({identifier(name)}, 0) + 1"))
+    aggregates, results = {name: Running("sum", weight)}, {name: F.expr(f"coalesce({identifier(name)}, 0) + 1")}
+    if is_last:
+        aggregates[is_last], results[is_last] = _Next("max", "1"), F.expr(f"{identifier(is_last)} IS NULL")
+    return with_running(rows, order_by, partition_by, aggregates, n_rows).withColumns(results)
 
 
 def with_running(

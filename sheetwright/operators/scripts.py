@@ -17,6 +17,9 @@ HEADER_LINES = 2
 # 1 on a framed or indexed line that holds a tuple, and 0 on any other.
 TUPLES_ON_LINE = "int(row_id IS NOT NULL)"
 
+# True on the last line of a framed script. Its other lines end in a space or a parenthesis.
+CLOSES_FRAME = "endswith(line, ';')"
+
 
 def select_into_script(
     rows: DataFrame,
@@ -28,17 +31,19 @@ def select_into_script(
 ) -> DataFrame:
     """One executable ``SELECT ... INTO table FROM (VALUES ...)`` per partition, with a RowId in every ``row_tuple``.
 
-    ``row_id`` is null on the lines that hold no tuple. Without rows there is no script.
+    ``row_id`` is null on the lines that hold no tuple. Without rows there is no script. The first and the last row
+    bring the frame along, so every task's lines come out in order.
     """
-    numbered = add_row_id(rows, order_by, partition_by, name="_row_id", n_rows=n_rows)
+    numbered = add_row_id(rows, order_by, partition_by, name="_row_id", n_rows=n_rows, is_last="_is_last")
     row_id = F.col("_row_id")
     line = _tuple_line(tuples.insert_row_id(F.col("row_tuple"), row_id), row_id)
-    body = numbered.select(*partition_by, *_line(row_id + HEADER_LINES, line, row_id))
-
     closing = f") AS T([{tuples.ROW_ID_COLUMN}], {column_list(columns)});"
-    frame = [*_header(table, columns), F.struct(*_line(F.col("count") + HEADER_LINES + 1, F.lit(closing)))]
-    scripts = rows.groupBy(*partition_by).count().where("count > 0")
-    return body.unionByName(scripts.select(*partition_by, F.inline(F.array(*frame))))
+    lines = [
+        *(F.when(row_id == 1, header_line) for header_line in _header(table, columns)),
+        F.struct(*_line(row_id + HEADER_LINES, line, row_id)),
+        F.when(F.col("_is_last"), F.struct(*_line(row_id + HEADER_LINES + 1, F.lit(closing)))),
+    ]
+    return numbered.select(*partition_by, F.inline(F.array(*lines))).where(F.isnotnull("line_no"))
 
 
 def rows_script(numbered: DataFrame, table: str, columns: Columns, partition_by: Sequence[str]) -> DataFrame:
@@ -54,15 +59,19 @@ def rows_script(numbered: DataFrame, table: str, columns: Columns, partition_by:
 
 
 def index_tuples(
-    lines: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), n_rows: int | None = None
+    lines: DataFrame,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    n_rows: int | None = None,
+    is_last: str | None = None,
 ) -> DataFrame:
     """Number each script's tuple lines from 1 in ``row_id``, and make that number the tuple's first value.
 
-    Other lines pass through unchanged, with a null ``row_id``.
+    Other lines pass through unchanged, with a null ``row_id``. ``is_last`` is as for ``add_row_id``.
     """
     line, row_id = F.col("line"), F.col("row_id")
     marked = lines.withColumn("_is_tuple", tuples.is_tuple_line(line))
-    numbered = add_row_id(marked, order_by, partition_by, weight="int(_is_tuple)", n_rows=n_rows)
+    numbered = add_row_id(marked, order_by, partition_by, weight="int(_is_tuple)", n_rows=n_rows, is_last=is_last)
     return numbered.withColumns(
         {
             "line": F.when(F.col("_is_tuple"), tuples.insert_row_id(line, row_id)).otherwise(line),

@@ -24,7 +24,7 @@ from sheetwright.operators.batching import (
 from sheetwright.operators.dedup import dedup_keep_first, spelling_hash
 from sheetwright.operators.headers import normalize_headers, select_contract
 from sheetwright.operators.literals import DEFAULT_STYLE, LiteralStyle, row_tuple, values_tuples
-from sheetwright.operators.scripts import TUPLES_ON_LINE, select_into_script
+from sheetwright.operators.scripts import CLOSES_FRAME, TUPLES_ON_LINE, select_into_script
 from sheetwright.schema import FIELD_TO_COLUMN, FIELDS, RULES_TABLE, SHEET_ORDER
 from sheetwright.sinks.output import JobResult, OutputFolder
 from sheetwright.sinks.sql import write_batches
@@ -102,7 +102,9 @@ def export_select_into_scripts(
     lines = select_into_script(tuples, table, columns, positions, ["_script"], n_rows)
     version = OutputFolder.beside(rows.sparkSession, file, output).begin()
     name, lines = fill("{key}.sql", key=F.col(script_key)), lines.withColumnRenamed("_script", script_key)
-    stored, manifest = version.write_scripts(lines, name, single_file, n_rows_written=TUPLES_ON_LINE)
+    stored, manifest = version.write_scripts(
+        lines, name, single_file, is_last=CLOSES_FRAME, n_rows_written=TUPLES_ON_LINE
+    )
     version.hand_over(manifest, file)
     return version.publish(stored)
 

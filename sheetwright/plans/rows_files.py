@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from sheetwright.functions import tuples
 from sheetwright.functions.text import fill
 from sheetwright.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_size, insert_statements
-from sheetwright.operators.scripts import TUPLES_ON_LINE, extract_tuples, index_tuples, select_into_script, split_tuples
+from sheetwright.operators.scripts import (
+    CLOSES_FRAME,
+    TUPLES_ON_LINE,
+    extract_tuples,
+    index_tuples,
+    select_into_script,
+    split_tuples,
+)
 from sheetwright.plans.encoding import refuse_bad_lines
 from sheetwright.schema import COLUMNS, FIELDS, RULES_TABLE
 from sheetwright.sinks.output import JobResult, NothingToPublish, OutputFolder, Version, require_distinct_names
@@ -38,13 +45,13 @@ def index_rows_files(
     version = OutputFolder.beside(spark, file, output).begin(_INDEXED)
     version.report |= measured
     _refuse_bad_lines(version, lines)
-    indexed = index_tuples(lines.drop("bad_offset"), ["line_no"], ["rows_file"], measured["n_lines"])
+    indexed = index_tuples(lines.drop("bad_offset"), ["line_no"], ["rows_file"], measured["n_lines"], is_last="is_last")
     counts = {"n_files_read": "int(line_no = 1)", "n_lines": "1", "n_tuples": TUPLES_ON_LINE}
-    stored, manifest = version.write_scripts(indexed, F.col("rows_file"), single_file, **counts)
+    stored, manifest = version.write_scripts(indexed, F.col("rows_file"), single_file, is_last="is_last", **counts)
     if not (allow_empty or version.report["n_tuples"]):
         raise NothingToPublish(f"Found no tuple in the {version.report['n_files_read']} files of {source}")
     version.hand_over(manifest, file)
-    return version.publish(stored)
+    return version.publish(stored.drop("is_last"))
 
 
 def batch_rows_files(
@@ -94,7 +101,7 @@ def make_rows_files_executable(
     complete = _complete_tuples(_write_by_kind(version, extract_tuples(lines, COLUMNS)))
     script = select_into_script(complete, table, COLUMNS, ["line_no"], [file_key], version.report["n_tuples"])
     name = fill("{key}.sql", key=F.col(file_key))
-    stored, _ = version.write_scripts(script, name, single_file, n_rows_written=TUPLES_ON_LINE)
+    stored, _ = version.write_scripts(script, name, single_file, is_last=CLOSES_FRAME, n_rows_written=TUPLES_ON_LINE)
     return version.publish(stored)
 
 

@@ -11,6 +11,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -27,7 +28,7 @@ from sheetwright.storage import open_filesystem, read_bytes, read_in_pieces, wri
 # How much of a script one task prepares. It decides how the work is shared out, never what a script's name holds.
 LINES_PER_PART = 50_000
 
-_RECEIPT = (
+RECEIPT = (
     T.StructField("path", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
     T.StructField("sha256", T.StringType()),
@@ -83,7 +84,7 @@ def writing_files(files: DataFrame, destination: Destination) -> DataFrame:
             kept = batch.drop_columns(["content"])
             yield pa.record_batch(kept.columns + receipts.columns, names=kept.column_names + receipts.column_names)
 
-    manifest = T.StructType([*files.drop("content").schema, *_RECEIPT])
+    manifest = T.StructType([*files.drop("content").schema, *RECEIPT])
     return files.withColumn("content", F.col("content").cast("binary")).mapInArrow(write, manifest)
 
 
@@ -91,15 +92,27 @@ def part_number(lines_before: Column) -> Column:
     return F.floor(lines_before / LINES_PER_PART)
 
 
+def part_name() -> Column:
+    return F.format_string("%s.parts/part-%09d", "file_name", "part")
+
+
+def line_content() -> Column:
+    """The bytes of a ``line``, with the newline before it."""
+    return F.concat(F.lit("\n"), F.coalesce("line", F.lit(""))).cast("binary").alias("content")
+
+
+def as_counts(names: Sequence[str]) -> list[Column]:
+    return [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in names]
+
+
 def writing_parts(lines: DataFrame, destination: Destination, counts: Sequence[str] = ()) -> DataFrame:
     """Write each script as ``<file_name>.parts/part-<number>``, in parallel. Concatenated, the parts are the script.
 
     ``lines`` has ``file_name``, ``part``, ``line_no`` and ``line``. The manifest has a row per part, with the sum of
     each column in ``counts``.
     """
-    target = F.format_string("%s.parts/part-%09d", "file_name", "part")
     pieces = lines.withColumn("stored_at", F.lit(None))
-    return _writing_lines(pieces, destination, ["file_name", "part"], target, counts)
+    return writing_pieces(pieces, destination, ["file_name", "part"], part_name(), counts)
 
 
 def writing_scripts(
@@ -114,20 +127,21 @@ def writing_scripts(
     if later_parts is not None:
         stored = later_parts.selectExpr("file_name", "part", *counts, "path AS stored_at", "1 AS n_parts")
         pieces = pieces.unionByName(stored, allowMissingColumns=True)
-    manifest = _writing_lines(pieces, destination, ["file_name"], F.col("file_name"), [*counts, "n_parts"])
+    manifest = writing_pieces(pieces, destination, ["file_name"], F.col("file_name"), [*counts, "n_parts"])
     return manifest.withColumn("n_parts", F.col("n_parts") + 1)
 
 
-def _writing_lines(
+def writing_pieces(
     pieces: DataFrame, destination: Destination, file_key: Sequence[str], target: Column, counts: Sequence[str]
 ) -> DataFrame:
     """Write one file per key from its pieces, each of which is a ``line`` or the bytes ``stored_at`` some path."""
-    sums = [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in counts]
-    manifest = T.StructType([*pieces.select(*file_key, *sums).schema, *_RECEIPT])
+    sums = as_counts(counts)
+    manifest = T.StructType([*pieces.select(*file_key, *sums).schema, *RECEIPT])
     arrow_manifest = to_arrow_schema(manifest)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in filter(len, batches) for run in _runs(batch, counts))
+        same_piece = ["target", "part", "stored_at"]
+        runs = (run for batch in filter(len, batches) for run in runs_of(batch, same_piece, counts))
         entries = []
         for (name, *key), own_runs in groupby(runs, lambda run: [run[column] for column in ("target", *file_key)]):
             totals = Counter(dict.fromkeys(counts, 0))
@@ -140,15 +154,14 @@ def _writing_lines(
     n_tasks = task_count(pieces.sparkSession)
     task = F.pmod(F.hash("file_name") + (F.col("part") if "part" in file_key else 0), F.lit(n_tasks)).cast("int")
     in_order = pieces.repartitionById(n_tasks, task).sortWithinPartitions("file_name", "part", "line_no")
-    content = F.concat(F.lit("\n"), F.coalesce("line", F.lit(""))).cast("binary").alias("content")
-    described = [target.alias("target"), "file_name", "part", F.col("stored_at").cast("string"), *sums, content]
+    described = [target.alias("target"), "file_name", "part", F.col("stored_at").cast("string"), *sums, line_content()]
     return in_order.select(*described).mapInArrow(write, manifest)
 
 
-def _runs(batch: pa.RecordBatch, counts: Sequence[str]) -> Iterator[dict]:
-    """Fold the neighbouring rows of each part into one. Arrow already holds their contents end to end."""
-    changes = (pc.run_end_encode(batch[column].cast(pa.string())).run_ends for column in ("target", "part"))
-    bounds = np.append(0, np.union1d(*changes))
+def runs_of(batch: pa.RecordBatch, key: Sequence[str], counts: Sequence[str]) -> Iterator[dict]:
+    """Fold neighbouring rows with the same ``key`` into one. Arrow already holds their contents end to end."""
+    changes = (pc.run_end_encode(batch[column].cast(pa.string())).run_ends for column in key)
+    bounds = reduce(np.union1d, changes, np.zeros(1, np.int64))
     _, offsets, data = (contents := batch["content"].cast(pa.large_binary())).buffers()
     byte_bounds = np.frombuffer(offsets, np.int64)[contents.offset + bounds].tolist()
     sums = {name: np.add.reduceat(batch[name].to_numpy(), bounds[:-1]).tolist() for name in counts}

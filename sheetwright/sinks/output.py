@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import Fragment
 from sheetwright.sinks.files import Destination, part_number, writing_files, writing_parts, writing_scripts
+from sheetwright.sinks.in_place import writing_in_place
 from sheetwright.sinks.named_file import write_named_file
 from sheetwright.storage import (
     create_folder,
@@ -106,6 +107,7 @@ class Version:
         name: Column,
         single_file: bool = False,
         lines_before: Fragment = "line_no - 1",
+        is_last: Fragment | None = None,
         **counts: Fragment,
     ) -> tuple[DataFrame, DataFrame]:
         """Write each script's lines by ``line_no``, joined by newlines. Returns the stored lines and the manifest.
@@ -113,17 +115,25 @@ class Version:
         A script of any length becomes the folder ``scripts/<name>.parts`` or, with ``single_file``, the file
         ``scripts/<name>``. ``counts`` are numbers per line: the manifest sums them per file, and the report in total.
         Where one ``line`` is a whole statement, ``lines_before`` says about how many lines of text precede it.
+
+        Lines that have just been numbered still lie in order. If ``is_last`` tells each script's last line, they are
+        written from where they lie, without a shuffle; ``lines_before`` must then keep its default.
         """
         part = part_number(F.expr(lines_before))
         lines, measured = write_table(lines, f"{self.path}/script_lines", is_divided=F.max(part) > 0)
         numbers = [F.expr(count).alias(figure) for figure, count in counts.items()]
-        placed = lines.select(name.alias("file_name"), part.alias("part"), "line_no", "line", *numbers)
-        if single_file:
+        ends = [F.expr(is_last).alias("is_last")] if is_last else []
+        placed = lines.select(name.alias("file_name"), part.alias("part"), "line_no", "line", *numbers, *ends)
+        if is_last:
+            manifest = writing_in_place(placed, self._create("scripts"), single_file, list(counts))
+        elif single_file:
             later_parts = parts_in_scratch(placed.where("part > 0"), list(counts)) if measured["is_divided"] else None
             manifest = writing_scripts(placed.where("part = 0"), later_parts, self._create("scripts"), list(counts))
-            figures = {"n_scripts": F.count("*"), "n_parts": total("n_parts")}
         else:
             manifest = writing_parts(placed, self._create("scripts"), list(counts))
+        if single_file:
+            figures = {"n_scripts": F.count("*"), "n_parts": total("n_parts")}
+        else:
             figures = {"n_scripts": F.expr("count_if(part = 0)"), "n_parts": F.count("*")}
         totals = {figure: total(figure) for figure in counts}
         return lines, self.write_table("scripts_manifest", manifest, **figures, **totals)

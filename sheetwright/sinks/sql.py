@@ -36,8 +36,12 @@ def write_script(
     as they are read back.
     """
     spark = lines.sparkSession
-    numbered = add_row_id(lines, order_by, name="line_no") if order_by else lines
+    if order_by:
+        numbered, is_last = add_row_id(lines, order_by, name="line_no", is_last="_is_last"), "_is_last"
+        numbered = numbered.select("line_no", "line", is_last)
+    else:
+        numbered, is_last = lines.select("line_no", "line"), None
     version = OutputFolder.beside(spark, file, output).begin()
-    _, manifest = version.write_scripts(numbered.select("line_no", "line"), F.lit(name), single_file, n_lines="1")
+    _, manifest = version.write_scripts(numbered, F.lit(name), single_file, is_last=is_last, n_lines="1")
     version.hand_over(manifest, file)
     return version.publish(read_lines(published_files(spark, version), byte_offsets=False))
