@@ -9,6 +9,7 @@ host's other pages to decide.
 import re
 from collections import Counter, defaultdict
 from enum import IntEnum
+from itertools import pairwise
 from typing import NamedTuple
 
 from sheetwright.llm.html_tokens import attributes_of, decoded, tokens
@@ -128,6 +129,10 @@ class _Place(NamedTuple):
     def is_suspect(self) -> bool:
         return self.hint is not None and self.hint.doubt > _Doubt.SLIGHT
 
+    @property
+    def is_condemned(self) -> bool:
+        return self.hint is not None and self.hint.doubt is _Doubt.CERTAIN
+
 
 class _PlacedLine(NamedTuple):
     text: str
@@ -145,7 +150,7 @@ def read_page(html: str) -> Page:
     lines = [line for line in reader.lines if line.place.furniture_depth <= level and not _is_byline_or_menu(line)]
     # An element may hold most of the story without holding most of the page, so hints are weighed for both.
     lines = _clear_story(_within_landmarks(_clear_story(lines)))
-    lines = _spare_prose([line for line in lines if not line.place.hint or line.place.hint.doubt < _Doubt.CERTAIN])
+    lines = [line for line in _spare_topics(_spare_prose(lines)) if not line.place.is_condemned]
     titles = [reader.title, *(text for text, place, _ in lines if place.block == "h1" and not place.hint)]
     return Page(list(map(_described, lines)), "\n".join(filter(None, titles)) or None)
 
@@ -214,17 +219,54 @@ def _spare_prose(lines: list[_PlacedLine]) -> list[_PlacedLine]:
 
     Many articles have a ``share-price`` or their ``related-work``, so finding that name next door proves nothing.
     """
-    hinted = [(line.place.hint, line) for line in lines if line.place.hint]
+    hinted = [(line.place.hint, line) for line in lines if line.place.hint and not line.place.is_condemned]
     if not hinted:
         return lines
-    worded = {hint for hint, line in hinted if _SENTENCE_END.search(line.text)}
-    worded -= {hint for hint, line in hinted if line.only_links}
     titles = ((hint, line.text) for hint, line in hinted if line.place.block in _HEADINGS)
     named = {hint for hint, title in titles if _words_of(title) == _words_of(hint.name)}
-    spared = (hint for hint in worded if hint.doubt is _Doubt.SLIGHT or hint in named)
+    spared = (hint for hint in _worded(hinted) if hint.doubt is _Doubt.SLIGHT or hint in named)
     return _with_hints(lines, {hint: hint._replace(doubt=_Doubt.FAINT) for hint in spared})
 
 
+def _spare_topics(lines: list[_PlacedLine]) -> list[_PlacedLine]:
+    """Weaken the hints on sentences in the story whose name only happens to have an advert or comment word in it.
+
+    Readers comment below a story, so an ``expert-comment`` in its midst belongs to it. Adverts stand anywhere, but a
+    page that speaks of "ad hoc" may have a section on ``ad-hoc-networks``, which goes only if the next page has one.
+    """
+    doubted = [(line.place.hint, line) for line in lines if line.place.is_condemned and line.place.in_landmark]
+    names = {hint: _words_of(hint.name) for hint in _worded(doubted) if hint.name != _NESTED}
+    names = {hint: words for hint, words in names.items() if not _FURNITURE_WORDS.issuperset(words)}
+    if not names:
+        return lines
+    sentences = (text for text, _, _ in lines if _SENTENCE_END.search(text))
+    topics = {pair for text in sentences for pair in pairwise(_words_of(text)) if not _ADVERT_WORDS.isdisjoint(pair)}
+    amid, weakened = _amid_story(lines), {}
+    for hint, words in names.items():
+        if not topics.isdisjoint(pairwise(words)):
+            weakened[hint] = hint._replace(doubt=_Doubt.SLIGHT)
+        elif hint in amid and _ADVERT_WORDS.isdisjoint(words):
+            weakened[hint] = hint._replace(doubt=_Doubt.FAINT)
+    return _with_hints(lines, weakened)
+
+
+def _amid_story(lines: list[_PlacedLine]) -> set[_Hint]:
+    """The hints that have some of the story's sentences before them, and a good share of them still to come."""
+    weights = [len(text) ** 2 * bool(not place.is_suspect and _SENTENCE_END.search(text)) for text, place, _ in lines]
+    amid, before, latest = set(), 0, (1 - _STORY_SHARE) * sum(weights)
+    for line, weight in zip(lines, weights):
+        if line.place.hint and 0 < before <= latest:
+            amid.add(line.place.hint)
+        before += weight
+    return amid
+
+
+def _worded(hinted: list[tuple[_Hint, _PlacedLine]]) -> set[_Hint]:
+    """The hints on elements that have a sentence and no bare link."""
+    with_sentences = {hint for hint, line in hinted if _SENTENCE_END.search(line.text)}
+    return with_sentences - {hint for hint, line in hinted if line.only_links}
+
+
 def _with_hints(lines: list[_PlacedLine], replacements: dict[_Hint, _Hint | None]) -> list[_PlacedLine]:
     def replaced(line: _PlacedLine) -> _PlacedLine:
         return line._replace(place=line.place._replace(hint=replacements[line.place.hint]))

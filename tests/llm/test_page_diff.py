@@ -114,6 +114,35 @@ def test_no_teaser_and_no_word_in_a_name_costs_a_page_its_story(markup, lines):
     assert [line.text for line in read_page(markup).lines if not line.is_presumed_furniture] == lines
 
 
+@pytest.mark.parametrize(
+    ("element", "stays_amid", "stays_below"),
+    [
+        ("<div class=expert-comment><p>It holds.</div>", True, False),
+        ("<section class=public-comment-period><p>It ends in May.</section>", True, False),
+        ("<section class=ad-hoc-networks><p>Ad hoc networks need no mast.</section>", True, True),
+        ("<div class=sponsorBank><p>The sponsor bank pays.</div>", True, True),
+        ("<div class=ad-slot><p>Buy it now.</div>", False, False),
+        ("<div class=ad-banner><p>This ad banner is for sale.</div>", False, False),
+        ("<div class=comment><p>I agree.</div>", False, False),
+        ("<div class=comment-links><p><a href=x>Have your say.</a></div>", False, False),
+    ],
+)
+def test_the_story_tells_what_an_advert_or_comment_word_in_a_longer_name_means(element, stays_amid, stays_below):
+    text = re.sub("<.*?>", "", element)
+    amid, below = f"<article><p>{STORY}{element}<p>{STORY}", f"<article><p>{STORY}{element}<p>Replies are closed."
+    assert [line.text for line in read_page(amid).lines] == [STORY, *[text] * stays_amid, STORY]
+    assert [line.text for line in read_page(below).lines] == [STORY, *[text] * stays_below, "Replies are closed."]
+
+
+def test_a_name_that_may_be_a_topic_is_an_advert_if_the_next_page_has_it_too(spark):
+    page = "<article><p>{0}<div class={1}-{2}><p>This {1} {2} is number {3}.</div></article>"
+    names = [("ad", "hoc"), ("sponsored", "content"), ("sponsored", "content")]
+    urls = ["a.example/a", "a.example/b1", "a.example/b2"]
+    pages = {url: page.format(prose(i, 30), *name, i) for i, (url, name) in enumerate(zip(urls, names))}
+    expected = [f"{sentence(0, 30)}\nThis ad hoc is number 0.", sentence(1, 30), sentence(2, 30)]
+    assert extracted(spark, pages) == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <! <![ <? -- [ ]] & &# ; = ' p a li article script CDATA x".split() + [" "])))
 def test_no_markup_is_too_broken_to_read(pieces):
