@@ -360,6 +360,11 @@ def test_nulls_repeats_and_clashing_columns_have_a_result(spark):
     assert extract_main_text(frame(spark, [], PAGES)).count() == 0
 
 
+def test_the_texts_are_put_together_without_reading_the_markup_again(spark, small_dir, capsys):
+    queries.page_texts(spark, small_dir).explain("formatted")
+    assert not re.search(r"Python|pages\.parquet", capsys.readouterr().out)
+
+
 def test_every_page_gives_exactly_its_article(spark, medium_dir):
     def article(page: dict) -> tuple:
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
