@@ -6,6 +6,8 @@ the next reads them knowing their numbers, so the text itself is never shuffled.
 bytes, because Spark's text source passes over empty and hidden files; Spark splits them into lines.
 
 ``files`` is a listing, or a manifest in which a ``part`` column orders the pieces of each script. Names mean nothing.
+Spark estimates the size of the lines from that of ``files``, so a join with them needs a hint that keeps them from
+being broadcast, such as ``shuffle_hash`` on its other side.
 
 Bytes that are not UTF-8 never pass unnoticed. Computing the lines fails, naming the file and line, unless ``strict`` is
 off; then they become U+FFFD, and ``bad_offset`` says where in the file a line's first such byte is.
