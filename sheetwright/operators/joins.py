@@ -18,11 +18,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle, and a
     table that was just aggregated by the keys would skip its own. Joining on the keys packed into one struct
-    keeps that shuffle.
+    keeps that shuffle. A struct sorts slowly, so the first key leads it on its own, and should be the most varied.
     """
-    packed = F.struct(*map(identifier, keys))
-    joined = rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how)
-    return joined.drop("_key")
+    packed, first = F.struct(*map(identifier, keys)), map(identifier, keys[:1])
+    same_keys = F.expr(" AND ".join([*(f"_key.{name} <=> _their_key.{name}" for name in first), "_key = _their_key"]))
+    joined = rows.withColumn("_key", packed).join(table.withColumn("_their_key", packed).drop(*keys), same_keys, how)
+    return joined.drop("_key", "_their_key")
 
 
 def salted_lookup(

@@ -31,8 +31,14 @@ def reconcile_scripts_with_rules(files: DataFrame, rules: DataFrame) -> DataFram
     ``progress`` is empty, applied, not_applied or partial. The files' columns other than ``content`` are kept.
     """
     file_key = files.drop("content").columns
-    stored = stored_text(rules).distinct().withColumn("is_stored", F.lit(True))
-    tuples = lookup(batch_file_rows(files).fillna("", list(FIELDS)), stored, FIELDS, "left")
+    # One text is cheaper to shuffle and compare than ten. With quotes doubled, equal texts mean equal values.
+    as_text = F.concat_ws("','", *(F.replace(name, F.lit("'"), F.lit("''")) for name in FIELDS)).alias("_text")
+    # Rules start much alike; a leading hash lets the join's sort tell them apart by eight bytes.
+    hashed = {"_hash": F.xxhash64("_text")}
+    stored = stored_text(rules).select(as_text).distinct().withColumns(hashed | {"is_stored": F.lit(True)})
+    listed = batch_file_rows(files).fillna("", list(FIELDS)).select(*file_key, "tuple_no", as_text).withColumns(hashed)
+    # Rules compress so well that Spark would take millions of them for a table small enough to broadcast.
+    tuples = lookup(listed, stored.hint("merge"), ["_hash", "_text"], "left")
     counted = tuples.groupBy(*file_key).agg(
         F.count("tuple_no").alias("n_tuples"), F.expr("count(tuple_no) FILTER (WHERE is_stored) AS n_found")
     )
