@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Their results do not depend on any of them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -20,3 +23,19 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "sheetwright") -> SparkSession.Builder:
     """Call ``getOrCreate`` on the result, after any settings of your own."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for what is computed or started inside. On leaving, the session has its own again."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -28,6 +28,9 @@ from sheetwright.storage import open_filesystem, read_bytes, read_in_pieces, wri
 # How much of a script one task prepares. It decides how the work is shared out, never what a script's name holds.
 LINES_PER_PART = 50_000
 
+# Rows that are whole files fill Spark's default Arrow batch of 64 MB, and each Python worker holds several batches.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 RECEIPT = (
     T.StructField("path", T.StringType()),
     T.StructField("n_bytes", T.LongType()),
@@ -75,7 +78,10 @@ class Destination:
 
 
 def writing_files(files: DataFrame, destination: Destination) -> DataFrame:
-    """Write each row's ``content``, text or bytes, under its ``file_name``. The manifest keeps the other columns."""
+    """Write each row's ``content``, text or bytes, under its ``file_name``. The manifest keeps the other columns.
+
+    Compute it under the settings ``SMALL_BATCHES``, so that Python holds a few megabytes of content at a time.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.functions.fragments import Fragment
-from sheetwright.sinks.files import Destination, part_number, writing_files, writing_parts, writing_scripts
+from sheetwright.session import temporary_settings
+from sheetwright.sinks.files import (
+    SMALL_BATCHES,
+    Destination,
+    part_number,
+    writing_files,
+    writing_parts,
+    writing_scripts,
+)
 from sheetwright.sinks.in_place import writing_in_place
 from sheetwright.sinks.named_file import write_named_file
 from sheetwright.storage import (
@@ -99,7 +107,8 @@ class Version:
             attempt = 1 + sum(entry.startswith(manifest) for entry in names_in(self.path))
             manifest = self.report["manifest"] = f"{manifest}-{attempt}"
             figures["n_batches_kept"] = F.expr("count_if(NOT was_written)")
-        return self.write_table(manifest, writing_files(files, self._create("batches", keep_finished)), **figures)
+        with temporary_settings(files.sparkSession, SMALL_BATCHES):
+            return self.write_table(manifest, writing_files(files, self._create("batches", keep_finished)), **figures)
 
     def write_scripts(
         self,

@@ -2,14 +2,14 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sheetwright.schema import SHEET_ROWS
+from sheetwright.session import temporary_settings
 from sheetwright.sinks.output import OutputFolder, Version
 from sheetwright.storage import scratch_scope
 
@@ -66,14 +66,14 @@ class StreamingJob(ABC):
             .foreachBatch(self._deliver_once)
         )
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        with _temporary_settings(arrivals.sparkSession, self.settings):
+        with temporary_settings(arrivals.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Handle what has arrived since the last run, and return when that is done."""
         spark = arrivals.sparkSession
         # Left alone, Spark starts one task per arriving file just to look up its size.
-        with _temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        with temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
             self.start(arrivals).awaitTermination()
 
     def _deliver_once(self, rows: DataFrame, delivery_id: int) -> None:
@@ -85,18 +85,3 @@ class StreamingJob(ABC):
         else:
             with self.writing, scratch_scope():
                 self.deliver(rows, self.output.begin(label))
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
