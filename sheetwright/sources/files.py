@@ -30,7 +30,8 @@ _ARROW_ENTRY = pa.schema(
     }
 )
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 << 20
+# A worker holds several copies of a batch of contents on its way to Spark, and keeps that memory afterwards.
+_BYTES_PER_BATCH = 2 << 20
 
 
 def list_files(spark: SparkSession, root: str, subfolders: Subfolders = ("",), recursive: bool = False) -> DataFrame:
