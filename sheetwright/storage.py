@@ -17,6 +17,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwright.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
@@ -29,6 +31,10 @@ _OBJECT_STORES = ("s3", "gcs")
 
 _PIECE_BYTES = 8 << 20
 
+# By default a task sorts all its rows to fill one partition after another. With this, it keeps a file open for each of
+# up to three partitions, and sorts only once it meets a fourth.
+_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 _filesystems: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
@@ -138,7 +144,8 @@ def write_table(
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    rows.write.parquet(location, mode="errorifexists", partitionBy=list(partition_by) or None)
+    with temporary_settings(rows.sparkSession, _SIDE_BY_SIDE if partition_by else {}):
+        rows.write.parquet(location, mode="errorifexists", partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
     return stored, observation.get if figures else {}
 
